@@ -33,11 +33,16 @@ def leading_share(count: Column, fraction: float) -> Column:
     return F.floor(count * F.lit(str(fraction)).cast("decimal(10,9)")).cast("long")
 
 
-def value_range(col: str) -> Column:
-    """Aggregate: the largest value minus the smallest."""
-    return F.max(col) - F.min(col)
+def varies(col: str, min_range: float = 0.0) -> Column:
+    """Aggregate: whether the values differ, by at least ``min_range``.
 
+    A variance cannot tell: merging the partial moments of a constant column leaves it slightly above zero.
+    """
+    extent = F.max(col) - F.min(col)
+    return extent >= min_range if min_range else extent > 0
 
-def correlation(x: str, y: str) -> Column:
-    """Aggregate: Pearson's correlation. Unlike ``corr`` it does not fail on a constant column in ANSI mode."""
-    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+
+def correlation(x: str, y: str, min_range: float = 0.0) -> Column:
+    """Aggregate: Pearson's correlation; null unless both columns vary, where ``corr`` would fail in ANSI mode."""
+    ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(varies(x, min_range) & varies(y, min_range), ratio)

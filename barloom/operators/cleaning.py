@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barloom.columns import BAR_KEYS, BAR_VALUES, KEYS, PRICES, Names
 from barloom.functions import parsing
-from barloom.functions.numeric import finite
+from barloom.functions.numeric import all_present, finite
 from barloom.functions.windows import whole_series
 
 
@@ -77,6 +77,12 @@ def clean_bars(downloads: DataFrame) -> DataFrame:
     return drop_incomplete(first_arrivals(downloads))
 
 
+def blank_incomplete(bars: DataFrame) -> DataFrame:
+    """Clear the values of bars that lack a price but keep the rows, for tables in which they hide later versions."""
+    is_complete = all_present(PRICES)
+    return _replace(bars, BAR_VALUES, lambda value: F.when(is_complete, value))
+
+
 def clean_ticks(ticks: DataFrame, carried: Names = ("quantity",)) -> DataFrame:
     """Each trade with a finite price once. Redeliveries are exact copies."""
     priced = ticks.where(finite(F.col("price")).isNotNull())

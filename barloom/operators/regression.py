@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.columns import KEYS, Names
 from barloom.functions.distributions import student_t_two_sided
-from barloom.functions.numeric import NEGLIGIBLE
+from barloom.functions.numeric import NEGLIGIBLE, varies
 from barloom.functions.windows import in_time_order, whole_series
 
 # A fit is perfect if it leaves at most this share of the variance unexplained; the rest is floating-point noise.
@@ -41,10 +41,11 @@ def durbin_watson(df: DataFrame, col: str, keys: Names = KEYS, ts: str = "ts") -
 
 def ols_fit(df: DataFrame, y: str, x: str, keys: Names = KEYS) -> DataFrame:
     """The least-squares ``intercept`` and ``slope`` of ``y`` on ``x`` per series; null if ``x`` is constant."""
-    return df.groupBy(*keys).agg(
-        F.regr_count(y, x).alias("n_values"),
-        F.regr_intercept(y, x).alias("intercept"),
-        F.regr_slope(y, x).alias("slope"),
+    pairs = df.dropna(subset=[y, x])
+    return pairs.groupBy(*keys).agg(
+        F.count("*").alias("n_values"),
+        F.when(varies(x), F.regr_intercept(y, x)).alias("intercept"),
+        F.when(varies(x), F.regr_slope(y, x)).alias("slope"),
     )
 
 
@@ -82,6 +83,8 @@ def ols_coef_test(
     )
     moments = excess.groupBy(*keys).agg(
         F.expr("count(*) AS n_values"),
+        varies("x").alias("x_varies"),
+        varies("y").alias("y_varies"),
         F.expr("avg(x) AS mean_x"),
         F.expr("regr_sxx(excess, x) AS sxx"),
         F.expr("regr_syy(y, x) AS syy"),
@@ -89,12 +92,12 @@ def ols_coef_test(
         F.expr("regr_intercept(excess, x) AS intercept_excess"),
         F.expr("regr_syy(excess, x) - regr_slope(excess, x) * regr_sxy(excess, x) AS sse"),
     )
-    noise = f"IF(syy > 0 AND sse > {PERFECT_FIT} * syy, sse / (n_values - 2), NULL)"
+    noise = f"IF(y_varies AND sse > {PERFECT_FIT} * syy, sse / (n_values - 2), NULL)"
     slope_t = F.expr(f"try_divide(slope_excess, sqrt({noise} / sxx))")
     intercept_t = F.expr(f"try_divide(intercept_excess, sqrt({noise} * (1 / n_values + mean_x * mean_x / sxx)))")
     degrees = F.col("n_values") - 2
     return (
-        moments.where("n_values >= 3 AND sxx > 0")
+        moments.where("n_values >= 3 AND x_varies")
         .withColumns({"slope_t": slope_t, "intercept_t": intercept_t})
         .select(
             *keys,

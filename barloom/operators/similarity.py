@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.columns import KEYS, Names
-from barloom.functions.numeric import NEGLIGIBLE, correlation, value_range
+from barloom.functions.numeric import NEGLIGIBLE, correlation, varies
 from barloom.functions.windows import in_time_order
 from barloom.operators.changes import difference
 
@@ -26,18 +26,13 @@ def currency_similarity(
     # Shuffling before the pairs are formed moves each price once.
     paired = wide.repartition(*keys).select(*keys, ts, F.expr(f"inline(array({pairs}))"))
     shared = paired.dropna(subset=["price_a", "price_b"])
-
-    def correlate(measure: str) -> Column:
-        a, b = f"{measure}_a", f"{measure}_b"
-        return F.when(F.least(value_range(a), value_range(b)) >= NEGLIGIBLE, correlation(a, b))
-
     return (
         difference(shared, {"change_a": "price_a", "change_b": "price_b"}, pair_keys, ts)
         .groupBy(*pair_keys)
         .agg(
             F.count("*").alias("n_dates"),
-            correlate("price").alias("level_corr"),
-            correlate("change").alias("change_corr"),
+            correlation("price_a", "price_b", NEGLIGIBLE).alias("level_corr"),
+            correlation("change_a", "change_b", NEGLIGIBLE).alias("change_corr"),
         )
         .where(F.col("n_dates") >= min_dates)
     )
@@ -71,7 +66,7 @@ def proxy_similarity(bars: DataFrame, instruments: DataFrame, min_moves: int = 2
         .agg(
             F.count("move").alias("n_moves"),
             correlation("move", "proxy_move").alias("move_corr"),
-            F.expr("try_divide(stddev_samp(move), stddev_samp(proxy_move)) AS sd_ratio"),
+            F.when(varies("proxy_move"), F.try_divide(F.stddev("move"), F.stddev("proxy_move"))).alias("sd_ratio"),
             F.expr("max(abs(excess)) / count(move) AS ks_distance"),
         )
         .where(F.col("n_moves") >= min_moves)

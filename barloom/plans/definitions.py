@@ -1,6 +1,7 @@
 """Plain SQL statements of what the plans return, in DuckDB's dialect. The tests compare the plans with them.
 
-A file in ``sql/`` reads the input tables by name, and other files that it lists in a ``-- uses:`` line.
+A file in ``sql/`` reads the input tables by name, and the other files that it lists in a ``-- uses:`` line.
+There, ``source as alias`` feeds one file into another that reads ``alias``.
 """
 
 import re
@@ -20,7 +21,8 @@ def _with_dependencies(name: str) -> dict[str, str]:
     text, texts = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8"), {}
     for line in _USES.findall(text):
         for used in line.split(", "):
-            texts |= _with_dependencies(used)
+            source, _, alias = used.partition(" as ")
+            texts |= _with_dependencies(source) | ({alias: f"SELECT * FROM {source}"} if alias else {})
     return texts | {name: text}
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barloom.columns import BAR_KEYS, BAR_VALUES, INDICATORS, doubles
 from barloom.functions.windows import so_far
-from barloom.operators.cleaning import dedupe_keep_first, drop_incomplete, first_arrivals
+from barloom.operators.cleaning import blank_incomplete, dedupe_keep_first, drop_incomplete, first_arrivals
 from barloom.operators.indicators import STATE, resume_indicators
 from barloom.operators.ordering import last_observation
 from barloom.session import cached
@@ -33,7 +33,7 @@ class EnrichedHistory(LiveTable):
         with cached(batch.groupBy("series_id").agg(F.min("ts").alias("since"))) as starts:
             # Counting fills the cache, so Spark knows its true size and broadcasts it only if it is small.
             starts.count()
-            rows = self._rows_to_replay(first_arrivals(batch), starts)
+            rows = self._rows_to_replay(blank_incomplete(first_arrivals(batch)), starts)
             marked = rows.withColumn("is_changed", F.bool_or("is_changed").over(so_far()))
             replayed = resume_indicators(marked.sortWithinPartitions(*BAR_KEYS))
             self.bars.upsert(replayed.where("is_changed").drop("is_changed"), label)

@@ -9,11 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.columns import BAR_KEYS, KEYS, PRICES, doubles
-from barloom.functions.numeric import all_present
+from barloom.columns import BAR_KEYS, KEYS, doubles
 from barloom.functions.times import Moment
 from barloom.models.linear import LINE_SCHEMA, fit_ar, linear_prediction
-from barloom.operators.cleaning import dedupe_keep_first, first_arrivals
+from barloom.operators.cleaning import blank_incomplete, dedupe_keep_first, first_arrivals
 from barloom.operators.lags import lag_matrix
 from barloom.operators.metrics import regression_metrics
 from barloom.operators.ordering import tail_per_series
@@ -24,6 +23,12 @@ from barloom.sources.stored_table import StoredTable
 from barloom.streaming.runner import LiveTable
 
 
+def _arrivals(downloads: DataFrame, cutoff: Moment, col: str) -> DataFrame:
+    """One value of each first arrival from ``cutoff`` on; null if the bar is incomplete."""
+    recent = first_arrivals(filter_time_range(downloads, cutoff, inclusive="left"))
+    return blank_incomplete(recent).select(*BAR_KEYS, "bar_id", col)
+
+
 def _lowest_bar_id(rows: DataFrame) -> DataFrame:
     return dedupe_keep_first(rows, "bar_id")
 
@@ -52,10 +57,8 @@ class VolumeOutlierMonitor(LiveTable):
         return self.spark.read.schema(f"series_id string, {doubles(FENCES)}").parquet(f"{self.folder}/fences")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        arrivals = first_arrivals(filter_time_range(batch, self.cutoff, inclusive="left"))
-        is_outlier = (all_present(PRICES) & outside_fences("volume")).alias("is_outlier")
-        judged = arrivals.join(self.fences(), "series_id").select(*BAR_KEYS, "bar_id", "volume", *FENCES, is_outlier)
-        self.bars.merge(judged, _lowest_bar_id, label)
+        fenced = _arrivals(batch, self.cutoff, "volume").join(self.fences(), "series_id")
+        self.bars.merge(fenced.withColumn("is_outlier", outside_fences("volume")), _lowest_bar_id, label)
 
     def read(self) -> DataFrame:
         return self.bars.read().where("is_outlier").drop("bar_id", "is_outlier")
@@ -93,9 +96,7 @@ class ForecastErrorMonitor(LiveTable):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         models = self.models()
-        arrivals = first_arrivals(filter_time_range(batch, self.cutoff, inclusive="left"))
-        close = F.when(all_present(PRICES), F.col("close_price")).alias("close_price")
-        self.closes.merge(arrivals.select(*BAR_KEYS, "bar_id", close), _lowest_bar_id, label)
+        self.closes.merge(_arrivals(batch, self.cutoff, "close_price"), _lowest_bar_id, label)
 
         # A late bar shifts the lags of the bars after it, so the series in the batch are scored anew.
         touched = self.closes.read_batch(label).select("series_id").distinct()
