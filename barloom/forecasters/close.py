@@ -60,7 +60,8 @@ class CloseForecaster(TableForecaster):
     """Four models per series, trained on enriched bars: ARIMA for "high" and "low", trees for "volume" and "close".
 
     Step by step, the next bar opens at the previous close, takes its high, low and volume from their forecasts and
-    its close from the predicted change, and advances the indicators.
+    its close from the predicted change, and advances the indicators. The close is held within the bar's other
+    prices, so that errors which feed on each other cannot run away over a long horizon.
     """
 
     lags: int = HOURLY_LAGS
@@ -116,10 +117,11 @@ def _roll_out(rows: DataFrame, models: DataFrame, design: LagDesign) -> DataFram
         trees, state, matrix = Trees.from_row(settings[0]), np.array(settings[0][STATE]), design.matrix(series)
         last_close = state[CLOSE]
         for row in range(lags, len(matrix)):
-            matrix[row, open_at] = state[CLOSE]
-            matrix[row, 0] = change = trees.predict(design.features(matrix[row - lags : row + 1]))[0]
-            prices = np.array([[state[CLOSE] + change, series["high_price"][row], series["low_price"][row]]])
-            (state,) = STANDARD_WINDOWS.advance(state, prices)
+            opening, high, low = bar = state[CLOSE], series["high_price"][row], series["low_price"][row]
+            matrix[row, open_at] = opening
+            (change,) = trees.predict(design.features(matrix[row - lags : row + 1]))
+            matrix[row, 0] = change = min(max(change, min(bar) - opening), max(bar) - opening)
+            (state,) = STANDARD_WINDOWS.advance(state, np.array([[opening + change, high, low]]))
             matrix[row, indicators_at] = np.ravel(STANDARD_WINDOWS.indicators(state[None]))
         known = {name: series[col][lags:] for name, col in passed_on.items()}
         yield {**known, "last_close": last_close, "close_change": design.labels(matrix)}

@@ -5,22 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.columns import BAR_KEYS
 from barloom.forecasters.base import TableForecaster
 from barloom.models.arima import arima_forecast, fit_arima, pack_series
 from barloom.models.arima_estimation import Order
-from barloom.operators.reshape import melt
 
 RANGE_TARGETS = {"high": "high_price", "low": "low_price"}
 RANGE_ORDER = Order(1, 1, 1)
 TARGET_KEYS = ("series_id", "target")
 
 
-def pack_highs_and_lows(bars: DataFrame) -> DataFrame:
-    """The packed hourly grid of each series and ``target``, "high" or "low"."""
-    return pack_series(melt(bars, BAR_KEYS, RANGE_TARGETS, "target", "price"), "price", keys=TARGET_KEYS)
-
-
 @dataclass(frozen=True)
 class PriceRangeForecaster(TableForecaster):
     """Forecasts the targets "high" and "low" independently, so they may cross.
@@ -33,13 +26,13 @@ class PriceRangeForecaster(TableForecaster):
     model_columns = "params array<double>, log_likelihood double, converged boolean"
 
     def fit(self, bars: DataFrame) -> DataFrame:
-        fitted = fit_arima(pack_highs_and_lows(bars), self.order)
+        fitted = fit_arima(pack_series(bars, RANGE_TARGETS), self.order, keep_all=True)
         return fitted.select(*TARGET_KEYS, "params", "log_likelihood", "converged")
 
     def predict(self, model: DataFrame, bars: DataFrame, horizon: DataFrame) -> DataFrame:
         lengths = horizon.groupBy("series_id").agg(F.max("step_no").alias("n_steps"))
         settings = model.select(*TARGET_KEYS, "params").join(lengths, "series_id")
-        fitted = pack_highs_and_lows(bars).join(settings, list(TARGET_KEYS))
+        fitted = pack_series(bars, RANGE_TARGETS).join(settings, list(TARGET_KEYS))
         forecasts = arima_forecast(fitted, self.order, F.col("n_steps")).select(*TARGET_KEYS, "step_no", "forecast")
         # After a last bar that is off the grid, each step takes the forecast of the grid hour in which it falls.
         return horizon.join(forecasts, ["series_id", "step_no"])

@@ -3,6 +3,8 @@
 A plain cast is too forgiving here: it takes ``1d`` and ``Infinity`` for numbers and ``2024`` for a time.
 """
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -64,3 +66,11 @@ def utc_time(text: Column) -> Column:
     sign = F.substring(text, 20, 1)
     offset = F.when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0)
     return F.when(_is(text, _OFFSET_TIME), local - F.expr("INTERVAL 1 MINUTE") * offset)
+
+
+def tidy_label(text: Column) -> Column:
+    """A hand-typed label, trimmed and in lower case; null if nothing is left."""
+    text = F.trim(text)
+    # The first call of ``lower`` in a JVM spends seconds on loading Unicode tables, which ASCII text does not need.
+    simple = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) > F.length(text), F.lower(text)).when(text != "", simple)

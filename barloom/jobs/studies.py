@@ -1,5 +1,8 @@
 """The model studies: backtests that show which kind of model is worth putting into production."""
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,84 +10,73 @@ from barloom.columns import BAR_KEYS, KEYS, PANEL_KEYS, Names
 from barloom.forecasters.close import close_design
 from barloom.forecasters.volume import volume_design
 from barloom.functions.times import Moment
+from barloom.functions.windows import in_time_order, so_far
 from barloom.models import arima, backtest
 from barloom.models.arima_estimation import Order
+from barloom.models.backtest import Candidate, Cutoffs, WalkForward, holdout
 from barloom.models.boosting import Boosting
-from barloom.models.least_squares import fit_lines
+from barloom.models.least_squares import Line, fit_lines
 from barloom.operators.changes import integrate
-from barloom.operators.features import volume_features
+from barloom.operators.features import close_history, volume_features
 from barloom.operators.grids import Grid
+from barloom.operators.grouped import spread
 from barloom.operators.lags import LagDesign
-from barloom.operators.metrics import METRICS, regression_metrics
-from barloom.operators.ordering import head_per_series, last_observation
-from barloom.operators.reshape import melt
-from barloom.operators.slices import filter_time_range
+from barloom.operators.metrics import METRICS
 from barloom.operators.splits import new_years
-from barloom.session import cut_lineage
 from barloom.sources.folders import write_table
 
+
+def _predict_no_change(features: np.ndarray, _labels: np.ndarray, train_sizes: Sequence[int]) -> Iterator[Line]:
+    return (Line(0.0, np.zeros(features.shape[1])) for _ in train_sizes)
+
+
 # The close models are compared on three lags.
 STUDY_LAGS = 3
-CLOSE_MODELS: dict[str, tuple[LagDesign, backtest.Learner]] = {
-    "linear": (close_design(STUDY_LAGS), fit_lines),
-    "trees": (close_design(STUDY_LAGS, for_trees=True), Boosting().fit_folds),
+CLOSE_MODELS = {
+    "no_change": Candidate(close_design(STUDY_LAGS), _predict_no_change),
+    "linear": Candidate(close_design(STUDY_LAGS), fit_lines),
+    "trees": Candidate(close_design(STUDY_LAGS, for_trees=True), Boosting().fit_folds),
 }
 
 
-def min_examples(design: LagDesign) -> int:
-    """The training examples that a fold needs to count: two for each value in the rows that an example spans."""
-    return 2 * (design.lags + 1) * len(design.columns)
-
-
 def backtest_panel(
     panel: DataFrame, col: str, lags: int, holdout_start: Moment, first_year: int = 2010, n_years: int = 10
 ) -> DataFrame:
     """Test an autoregression on expanding yearly folds before ``holdout_start``, and on the holdout itself."""
-    design, series = LagDesign(col, lags), {"keys": PANEL_KEYS, "ts": "price_date"}
-    rows = cut_lineage(panel.select(*PANEL_KEYS, "price_date", col))
-    development = filter_time_range(rows, end=holdout_start, ts="price_date")
-    yearly = backtest.cutoff_plan(development, design, new_years(first_year, n_years), "cross_validation", **series)
-    plan = yearly.unionByName(backtest.cutoff_plan(rows, design, [holdout_start], "holdout", **series))
-    return backtest.cross_validate(rows, plan, design, fit_lines, min_examples(design), **series)
+    schemes = [Cutoffs("cross_validation", new_years(first_year, n_years), end=holdout_start), holdout(holdout_start)]
+    return backtest.cross_validate(panel, Candidate(LagDesign(col, lags), fit_lines), schemes, PANEL_KEYS, "price_date")
 
 
 def backtest_linear_volume(bars: DataFrame, holdout_start: Moment) -> DataFrame:
     """Test a linear model on the volume model's features, on walk-forward folds and on the holdout."""
-    design = volume_design()
-    rows = cut_lineage(volume_features(bars).where("volume IS NOT NULL"))
-    holdout = backtest.cutoff_plan(rows, design, [holdout_start], "holdout")
-    plan = backtest.walk_forward_plan(rows, design).unionByName(holdout)
-    return backtest.cross_validate(rows, plan, design, fit_lines, min_examples(design))
+    rows = volume_features(spread(bars, KEYS))
+    return backtest.cross_validate(rows, Candidate(volume_design(), fit_lines), [WalkForward(), holdout(holdout_start)])
 
 
-def close_holdout(history: DataFrame, model_name: str, holdout_start: Moment) -> DataFrame:
-    """One-step predictions of the close change over the holdout, by one of the ``CLOSE_MODELS``."""
-    design, learner = CLOSE_MODELS[model_name]
-    return backtest.holdout_evaluate(history, holdout_start, design, learner, min_examples(design))
+def close_holdout(enriched: DataFrame, model_name: str, holdout_start: Moment) -> DataFrame:
+    """One-step predictions of the close change over the holdout by one of the ``CLOSE_MODELS``.
 
-
-def close_fold_scores(history: DataFrame, model_name: str) -> DataFrame:
-    """The metrics of one of the ``CLOSE_MODELS`` on each walk-forward fold."""
-    design, learner = CLOSE_MODELS[model_name]
-    plan = backtest.walk_forward_plan(history, design)
-    return backtest.score_folds(backtest.predict_folds(history, plan, design, learner, min_examples(design)))
+    ``predicted_price`` is the close before the first of them plus their running sum.
+    """
+    history = close_history(spread(enriched, KEYS)).withColumn("before", F.lag("close_price").over(in_time_order()))
+    candidates = {model_name: CLOSE_MODELS[model_name]}
+    predictions = backtest.predict_folds(history, candidates, [holdout(holdout_start)], carried=["before"])
+    anchored = predictions.withColumn("anchor", F.first("before").over(so_far()))
+    return integrate(anchored, "prediction", "anchor", "predicted_price").select(
+        *BAR_KEYS, "n_train", "n_trees", "label", "prediction", "predicted_price"
+    )
 
 
-def rebuild_prices(predictions: DataFrame, history: DataFrame, holdout_start: Moment) -> DataFrame:
-    """Add ``predicted_price`` to holdout predictions: the close before the first one plus their running sum."""
-    holdout = filter_time_range(history, holdout_start, inclusive="left").selectExpr(*BAR_KEYS, "close_price AS anchor")
-    anchors = last_observation(head_per_series(holdout, STUDY_LAGS)).drop("ts")
-    return integrate(predictions.join(anchors, "series_id"), "prediction", "anchor", "predicted_price").drop("anchor")
+def close_fold_scores(enriched: DataFrame, model_name: str) -> DataFrame:
+    """The metrics of one of the ``CLOSE_MODELS`` on each walk-forward fold."""
+    history, candidates = close_history(spread(enriched, KEYS)), {model_name: CLOSE_MODELS[model_name]}
+    scores = backtest.score_folds(backtest.predict_folds(history, candidates, [WalkForward()]))
+    return scores.select("series_id", "fold_no", "n_train", "test_start", "zero_mse", "n_trees", *METRICS)
 
 
-def compare_close_models(history: DataFrame, holdout_start: Moment) -> DataFrame:
-    """Rank the no-change forecast and the ``CLOSE_MODELS`` per series by their MSE on the same holdout."""
-    ids, no_change = ["series_id", "n_train", "label"], {"no_change": F.lit(0.0)}
-    linear, trees = (
-        melt(close_holdout(history, name, holdout_start), ids, {name: "prediction", **extra}, "model_name", "guess")
-        for name, extra in {"linear": no_change, "trees": {}}.items()
-    )
-    scores = regression_metrics(linear.unionByName(trees), "label", "guess", ["series_id", "model_name", "n_train"])
+def compare_close_models(enriched: DataFrame, holdout_start: Moment) -> DataFrame:
+    """Rank the ``CLOSE_MODELS`` per series by their MSE on the same holdout."""
+    scores = backtest.holdout_evaluate(close_history(spread(enriched, KEYS)), CLOSE_MODELS, holdout_start)
     rank = F.row_number().over(Window.partitionBy("series_id").orderBy("mse", "model_name"))
     columns = ["series_id", "model_name", "n_train", "n_scored AS n_test", "zero_mse", *METRICS]
     return scores.selectExpr(*columns).withColumn("model_rank", rank)
@@ -104,8 +96,8 @@ def arima_holdout(
 
     The ``models`` and their training ``residuals`` are written to ``output_folder``.
     """
-    packed = arima.pack_series(df.dropna(subset=[col]), col, grid, train_share, keys, ts)
-    models = write_table(arima.fit_arima(arima.keep_fittable(packed), order), f"{output_folder}/models")
+    packed = arima.pack_series(df.dropna(subset=[col]), {col: col}, grid, train_share, keys, ts)
+    models = write_table(arima.fit_arima(packed, order), f"{output_folder}/models")
     residuals = arima.arima_fitted(models, order, grid).where("residual IS NOT NULL")
     write_table(residuals.select(*keys, "ts", "actual", "prediction", "residual"), f"{output_folder}/residuals")
-    return arima.arima_forecast(models, order, grid=grid).select(*keys, "ts", "actual", "params", "forecast")
+    return arima.arima_forecast(models, order, grid=grid).select(*keys, "target", "ts", "actual", "params", "forecast")

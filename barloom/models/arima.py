@@ -1,11 +1,12 @@
 """ARIMA models for every series of a table, on regular grids whose gaps stay unobserved.
 
-Spark packs each series, or each backtest window, into one row: its ``observations`` (grid position and value)
-and ``n_known``, the number of grid positions that the model may see. Later observations serve only as actual
-values. Tasks then work on many such rows at once, which is what makes thousands of short fits cheap.
+Spark packs each series into one row: the grid ``positions`` and ``values`` of its observations, which the grid
+bounds, and the range of positions that the model may see, from ``known_from`` to before ``known_until``. Other
+observations serve only as actual values. Tasks then work on many such rows at once, which is what makes thousands
+of short fits cheap.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from barloom.models.arima_estimation import Order, Sample
 from barloom.operators.cleaning import impute_mean
 from barloom.operators.grids import HOURS, Grid, place_on_grid
 from barloom.operators.grouped import extended_schema, spread
+from barloom.operators.reshape import melt
 
 MIN_OBSERVATIONS = 30
 
@@ -28,103 +30,126 @@ MIN_OBSERVATIONS = 30
 _CHUNK_OBSERVATIONS = 6_000
 
 
-def _pack(placed: DataFrame, col: str, keys: Names) -> DataFrame:
-    observation = F.when(F.isnotnull(col), F.struct("position", F.col(col).alias("value")))
-    observations = F.sort_array(F.collect_list(observation)).alias("observations")
-    return placed.groupBy(*keys, "origin", "n_grid").agg(observations)
+def _pack(placed: DataFrame, targets: Mapping[str, str], keys: Names) -> DataFrame:
+    # NaN holds the place of a null, which would otherwise be skipped and shift the values against their positions.
+    lists = [F.collect_list(F.coalesce(col, F.lit(np.nan))).alias(col) for col in targets.values()]
+    series = [*keys, "origin", "n_grid"]
+    packed = placed.groupBy(*series).agg(F.collect_list("position").alias("positions"), *lists)
+    return melt(packed, [*series, "positions"], targets, "target", "values")
 
 
 def pack_series(
-    df: DataFrame, col: str, grid: Grid = HOURS, train_share: float = 1.0, keys: Names = KEYS, ts: str = "ts"
+    df: DataFrame,
+    targets: Mapping[str, str],
+    grid: Grid = HOURS,
+    train_share: float = 1.0,
+    keys: Names = KEYS,
+    ts: str = "ts",
 ) -> DataFrame:
-    """One row per series, with its grid's ``origin`` and size ``n_grid``; its leading ``train_share`` is known."""
-    packed = _pack(place_on_grid(df.select(*keys, ts, col), grid, keys, ts), col, keys)
-    return spread(packed.withColumn("n_known", leading_share(F.col("n_grid"), train_share)), keys)
-
-
-def keep_fittable(packed: DataFrame, min_observations: int = MIN_OBSERVATIONS) -> DataFrame:
-    """The rows with enough known values, not all equal; ``n_obs`` counts them."""
-    known = packed.withColumn("_known", F.expr("filter(observations, seen -> seen.position < n_known).value"))
-    fittable = known.where(f"size(_known) >= {min_observations} AND array_min(_known) < array_max(_known)")
-    return fittable.withColumn("n_obs", F.size("_known").cast("long")).drop("_known")
-
-
-def _samples(batch: pa.RecordBatch, known_only: bool = True) -> list[Sample]:
-    observations = batch["observations"]
-    bounds = np.cumsum(observations.value_lengths().to_numpy())[:-1]
-    positions, values = (np.split(part.to_numpy(), bounds) for part in observations.flatten().flatten())
-    sizes = map(np.searchsorted, positions, batch["n_known"].to_numpy()) if known_only else map(len, positions)
-    return [Sample(at[:size], seen[:size]) for at, seen, size in zip(positions, values, sizes)]
-
+    """One row per series and ``target: column``, with the ``origin`` and the size ``n_grid`` of the series' grid.
 
-def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Regroup rows by length, so that little padding is needed."""
-    lengths = batch["observations"].value_lengths().to_numpy()
-    remaining = np.argsort(-lengths)
-    while len(remaining):
-        count = max(1, _CHUNK_OBSERVATIONS // lengths[remaining[0]])
-        yield batch.take(remaining[:count])
-        remaining = remaining[count:]
-
-
-def _extend(packed: DataFrame, kept: Names, added: str, compute: Callable[[pa.RecordBatch], list[dict]]) -> DataFrame:
-    """The ``kept`` columns of each row that has a known value, followed by what ``compute`` finds for it."""
+    The leading ``train_share`` of the grid is known.
+    """
+    packed = _pack(place_on_grid(df.select(*keys, ts, *targets.values()), grid, keys, ts), targets, keys)
+    known = {"known_from": F.lit(0).cast("long"), "known_until": leading_share(F.col("n_grid"), train_share)}
+    return spread(packed.withColumns(known), [*keys, "target"])
+
+
+def _observations(batch: pa.RecordBatch, start: str = "known_from", stop: str = "known_until") -> Iterator[Sample]:
+    """Per row, its observations from position ``start`` to before ``stop``, in order."""
+    for positions, values, first, last in zip(batch["positions"], batch["values"], batch[start], batch[stop]):
+        positions, values = positions.values.to_numpy(), values.values.to_numpy()
+        wanted = np.flatnonzero((positions >= first.as_py()) & (positions < last.as_py()) & ~np.isnan(values))
+        wanted = wanted[np.argsort(positions[wanted], kind="stable")]
+        yield Sample(positions[wanted], values[wanted])
+
+
+def _extend(
+    packed: DataFrame,
+    kept: Names,
+    added: str,
+    compute: Callable[[pa.RecordBatch, list[Sample]], list[dict]],
+    accept: Callable[[np.ndarray], object] = len,
+) -> DataFrame:
+    """The ``kept`` columns of each row whose known values are accepted, followed by what ``compute`` finds for it."""
     schema, added_schema = extended_schema(packed, kept, added), to_arrow_schema(StructType.fromDDL(added))
 
     def extend(batches):
         for batch in batches:
-            for chunk in _chunks(batch):
-                results = pa.RecordBatch.from_pylist(compute(chunk), schema=added_schema)
+            samples = {row: sample for row, sample in enumerate(_observations(batch)) if accept(sample.values)}
+            # Rows of similar length go together, so that little padding is needed.
+            remaining = sorted(samples, key=lambda row: -len(samples[row].values))
+            while remaining:
+                count = max(1, _CHUNK_OBSERVATIONS // len(samples[remaining[0]].values))
+                rows, remaining = remaining[:count], remaining[count:]
+                chunk = batch.take(rows)
+                results = pa.RecordBatch.from_pylist(compute(chunk, [samples[row] for row in rows]), added_schema)
                 yield pa.record_batch(chunk.select(kept).columns + results.columns, names=schema.names)
 
-    return packed.where("get(observations, 0).position < n_known").mapInArrow(extend, schema)
+    return packed.mapInArrow(extend, schema)
 
 
-def fit_arima(packed: DataFrame, order: Order) -> DataFrame:
-    """Add the maximum-likelihood ``params``, their ``log_likelihood`` and whether the search ``converged``.
+def fit_arima(packed: DataFrame, order: Order, keep_all: bool = False) -> DataFrame:
+    """Add ``n_obs``, the maximum-likelihood ``params``, their ``log_likelihood`` and whether the search ``converged``.
 
     ``params`` holds the mean (0 if d is 1), the AR coefficients, the MA coefficients, whose terms are added, and
-    the noise variance. A series that cannot be fitted never fails the job: it gets zero coefficients.
+    the noise variance. Rows with fewer than 30 known values, or only equal ones, are left out unless ``keep_all``.
+    A row that cannot be fitted never fails the job: it gets zero coefficients.
     """
-    added = "params array<double>, log_likelihood double, converged boolean"
-    return _extend(packed, packed.columns, added, lambda chunk: arima_estimation.estimate(_samples(chunk), order))
+
+    def accept(values: np.ndarray) -> bool:
+        return len(values) > 0 if keep_all else len(values) >= MIN_OBSERVATIONS and values.min() < values.max()
+
+    added = "n_obs long, params array<double>, log_likelihood double, converged boolean"
+    return _extend(packed, packed.columns, added, lambda _, samples: arima_estimation.estimate(samples, order), accept)
 
 
 def arima_predict(fitted: DataFrame, order: Order, start: Column, stop: Column, grid: Grid = HOURS) -> DataFrame:
     """One row per model and grid ``position`` from ``start`` to before ``stop``, at time ``ts``.
 
-    ``prediction`` is the conditional mean given the known values before that position; ``actual`` is null in a gap.
+    ``prediction`` is the conditional mean given the known values before that position, of which ``last_known`` is
+    the very last. ``actual`` is null in a gap.
     """
 
-    def predict(chunk: pa.RecordBatch) -> list[dict]:
-        targets = list(map(np.arange, chunk["_start"].to_numpy(), chunk["_stop"].to_numpy()))
-        means = arima_estimation.predict(_samples(chunk), np.array(chunk["params"].to_pylist()), targets, order)
+    def predict(chunk: pa.RecordBatch, known: list[Sample]) -> list[dict]:
+        starts = chunk["_start"].to_numpy()
+        targets = list(map(np.arange, starts, chunk["_stop"].to_numpy()))
+        means = arima_estimation.predict(known, np.array(chunk["params"].to_pylist()), targets, order)
         results = []
-        for (positions, values), wanted, mean in zip(_samples(chunk, known_only=False), targets, means):
-            nearest = np.minimum(np.searchsorted(positions, wanted), len(positions) - 1)
-            actual = np.where(positions[nearest] == wanted, values[nearest], np.nan)
-            results.append({"position": wanted, "actual": actual, "prediction": mean})
+        for sample, seen, first, mean in zip(known, _observations(chunk, "_start", "_stop"), starts, means):
+            actual = np.full(len(mean), np.nan)
+            actual[seen.positions - first] = seen.values
+            results.append({"last_known": sample.values[-1], "actuals": actual, "predictions": mean})
         return results
 
-    kept = [col for col in fitted.columns if col != "observations"]
+    kept = [col for col in fitted.columns if col not in ("positions", "values")]
     bounded = fitted.withColumns({"_start": start.cast("long"), "_stop": stop.cast("long")})
-    arrays = _extend(bounded, kept, "position array<long>, actual array<double>, prediction array<double>", predict)
-    rows = arrays.selectExpr(*kept, "inline(arrays_zip(position, actual, prediction))")
-    values = {col: F.expr(f"nanvl({col}, NULL)") for col in ("actual", "prediction")}
-    return rows.withColumns({**values, "ts": grid.time_at(F.col("origin"), F.col("position"))})
+    added = "last_known double, actuals array<double>, predictions array<double>"
+    return (
+        _extend(bounded, [*kept, "_start"], added, predict)
+        .selectExpr("*", "posexplode(arrays_zip(actuals, predictions)) AS (_offset, _pair)")
+        .selectExpr(
+            *kept,
+            "last_known",
+            "_start + _offset AS position",
+            "nanvl(_pair.actuals, NULL) AS actual",
+            "nanvl(_pair.predictions, NULL) AS prediction",
+        )
+        .withColumn("ts", grid.time_at(F.col("origin"), F.col("position")))
+    )
 
 
 def arima_fitted(fitted: DataFrame, order: Order, grid: Grid = HOURS) -> DataFrame:
-    """In-sample one-step predictions and their ``residual``, gaps included. An integrated model starts at position 1."""
-    predictions = arima_predict(fitted, order, F.lit(order.d), F.col("n_known"), grid)
+    """In-sample one-step predictions and their ``residual``, gaps included. An integrated model skips the first."""
+    predictions = arima_predict(fitted, order, F.col("known_from") + order.d, F.col("known_until"), grid)
     return predictions.withColumn("residual", F.expr("actual - prediction"))
 
 
 def arima_forecast(fitted: DataFrame, order: Order, steps: Column | int | None = None, grid: Grid = HOURS) -> DataFrame:
     """Forecasts of the ``steps`` positions after the known ones, by default the rest of the grid, by ``step_no``."""
-    start = F.col("n_known")
+    start = F.col("known_until")
     forecasts = arima_predict(fitted, order, start, F.col("n_grid") if steps is None else start + steps, grid)
-    numbered = forecasts.withColumn("step_no", F.expr("int(position - n_known + 1)"))
+    numbered = forecasts.withColumn("step_no", F.expr("int(position - known_until + 1)"))
     return numbered.withColumnRenamed("prediction", "forecast")
 
 
@@ -143,19 +168,17 @@ def rolling_origin_backtest(
 
     The origins are the hours after the leading ``train_share`` of the grid from which a whole ``horizon`` still
     fits into it. An origin in a gap takes the mean ``actual`` of the series' other origins, or without
-    ``fill_gaps`` is left out. Each window is a row of its own, so even a single series uses the whole cluster.
+    ``fill_gaps`` is left out. Each window is a row of its own, so even a single series uses many tasks.
     """
-    first_origin = leading_share(F.col("n_grid"), train_share)
-    last_origin = F.col("n_grid") - horizon
+    first_origin, last_origin = leading_share(F.col("n_grid"), train_share), F.col("n_grid") - horizon
     placed = place_on_grid(df.select(*keys, ts, col), HOURS, keys, ts)
-    recent = placed.where((F.col("position") >= first_origin - window) & (first_origin <= last_origin))
-    in_window = f"filter(observations, seen -> seen.position BETWEEN n_known - {window} AND n_known)"
+    recent = placed.where(F.col("position").between(first_origin - window, last_origin) & (first_origin <= last_origin))
     windows = (
-        _pack(recent, col, keys)
-        .withColumn("n_known", F.explode(F.sequence(first_origin, last_origin)))
-        .withColumn("observations", F.expr(in_window))
+        _pack(recent, {col: col}, keys)
+        .withColumn("known_until", F.explode(F.sequence(first_origin, last_origin)))
+        .withColumn("known_from", F.col("known_until") - window)
     )
-    fitted = fit_arima(spread(keep_fittable(windows), [*keys, "n_known"]), order)
+    fitted = fit_arima(spread(windows, [*keys, "known_until"]), order)
     forecasts = arima_forecast(fitted, order, steps=1).select(
         *keys, "ts", "n_obs", F.isnull("actual").alias("is_gap"), "actual", "params", "forecast"
     )

@@ -127,8 +127,8 @@ def estimate(samples: Sequence[Sample], order: Order) -> list[dict]:
     fitted = np.isfinite(heights)
     converged = fitted & ~np.isin(np.arange(len(samples)), active)
     return [
-        {"params": row, "log_likelihood": height if has_fit else None, "converged": done}
-        for row, height, has_fit, done in zip(params.tolist(), heights, fitted, converged.tolist())
+        {"n_obs": len(sample.values), "params": row, "log_likelihood": height if has_fit else None, "converged": done}
+        for sample, row, height, has_fit, done in zip(samples, params.tolist(), heights, fitted, converged.tolist())
     ]
 
 

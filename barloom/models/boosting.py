@@ -11,6 +11,9 @@ import numpy as np
 
 TREES_SCHEMA = "n_trees int, base double, split_on array<int>, split_at array<double>, leaves array<double>"
 
+# Feature values are summed in chunks of this many, which fit in the CPU's cache.
+_CACHED_VALUES = 65_536
+
 
 @dataclass(frozen=True)
 class Trees:
@@ -44,22 +47,35 @@ class Trees:
 
 
 class _Candidates:
-    """The splits worth trying, at quantiles of each feature, in one flat list; and the bin of every value."""
+    """The splits worth trying, at quantiles of each feature, in one flat list; and the bin of every value.
+
+    Calendar features keep their value over long runs of examples, so those are stored and summed run by run.
+    """
 
     def __init__(self, features: np.ndarray, n_bins: int):
-        self.columns = np.ascontiguousarray(features.T)
-        ranks = np.linspace(0, len(features) - 1, n_bins + 1).astype(int)
+        self.columns, n_examples = np.ascontiguousarray(features.T), len(features)
+        ranks = np.linspace(0, n_examples - 1, n_bins + 1).astype(int)
         edges = [np.unique(quantiles) for quantiles in np.sort(self.columns)[:, ranks]]
         self.threshold = np.concatenate(edges)
         self.feature = np.repeat(np.arange(len(edges)), [len(edge) for edge in edges])
-        first_bins = np.searchsorted(self.feature, np.arange(len(edges)))
-        self.bins = np.column_stack([edge.searchsorted(col) for edge, col in zip(edges, self.columns)]) + first_bins
-        self.counts = self.left_of(self.bins, None, len(features))
+        self._first_bins = np.searchsorted(self.feature, np.arange(len(edges)))
+        bins = np.stack(list(map(np.searchsorted, edges, self.columns))) + self._first_bins[:, None]
+
+        is_steady = np.count_nonzero(np.diff(bins), axis=1) < n_examples / 8
+        self._bins = bins[~is_steady].T.astype(np.min_scalar_type(len(self.feature)), order="C")
+        steady = bins[is_steady].ravel()
+        starts = np.flatnonzero(np.diff(steady, prepend=-1))
+        self._runs = steady[starts], starts % n_examples, starts % n_examples + np.diff(starts, append=len(steady))
 
-    def left_of(self, bins: np.ndarray, weights: np.ndarray | None, total: float) -> np.ndarray:
+    def left_of(self, weights: np.ndarray) -> np.ndarray:
         """For every split, the summed weight of the examples that it sends left."""
-        repeated = None if weights is None else np.repeat(weights, bins.shape[1])
-        return np.cumsum(np.bincount(bins.ravel(), repeated, len(self.feature))) - self.feature * total
+        running, (run_bins, starts, ends) = np.append(0, np.cumsum(weights)), self._runs
+        sums = np.bincount(run_bins, running[ends] - running[starts], len(self.feature)).astype(float)
+        members, width = np.flatnonzero(weights > 0), self._bins.shape[1]
+        for chunk in np.array_split(members, 1 + len(members) * width // _CACHED_VALUES):
+            sums += np.bincount(self._bins.take(chunk, axis=0).ravel(), weights[chunk].repeat(width), len(sums))
+        sums[self._first_bins[1:]] -= running[-1]
+        return np.cumsum(sums)
 
 
 @dataclass(frozen=True)
@@ -96,28 +112,30 @@ class Boosting:
 
     def _grow(self, candidates: _Candidates, residuals: np.ndarray) -> tuple[list[int], np.ndarray]:
         """One tree, level by level: its splits, and the leaf of each example."""
-        node, splits = np.zeros(len(residuals), dtype=np.intp), []
-        level = [np.stack([candidates.left_of(candidates.bins, residuals, residuals.sum()), candidates.counts])]
+        # A weight is one large unit plus the residual as a whole number. Its sums are exact, and one pass over the
+        # examples yields both their count (the units) and their residual sum (the remainder).
+        unit = 2.0 ** (51 - len(residuals).bit_length())
+        weights = unit + np.rint(residuals / (abs(residuals).sum() or 1) * unit / 4)
+        node, splits, level = np.zeros(len(residuals), dtype=np.intp), [], [candidates.left_of(weights)]
         for depth in range(1, self.max_depth + 1):
-            best = [self._best_split(*left) for left in level]
+            best = [self._best_split(left, unit) for left in level]
             splits += best
             values = candidates.columns[candidates.feature[best][node], np.arange(len(node))]
             node = 2 * node + (values > candidates.threshold[best][node])
             if depth < self.max_depth:
-                level = list(self._children(level, candidates, residuals, node))
+                level = list(self._children(level, candidates, weights, node))
         return splits, node
 
-    def _best_split(self, sums: np.ndarray, counts: np.ndarray) -> int:
+    def _best_split(self, left: np.ndarray, unit: float) -> int:
+        counts = np.rint(left * (1 / unit))
+        sums, penalty = left - counts * unit, self.leaf_penalty
         # The last split sends every example left, so it holds the node's totals.
-        penalty = self.leaf_penalty
         return int(np.argmax(sums**2 / (counts + penalty) + (sums[-1] - sums) ** 2 / (counts[-1] + penalty - counts)))
 
     @staticmethod
-    def _children(level: list, candidates: _Candidates, residuals: np.ndarray, node: np.ndarray) -> Iterator:
+    def _children(level: list, candidates: _Candidates, weights: np.ndarray, node: np.ndarray) -> Iterator:
         """Sum up the smaller child of each node; its sibling is what remains of the parent."""
         sizes = np.bincount(node, minlength=2 * len(level)).reshape(-1, 2)
         for number, (parent, side) in enumerate(zip(level, sizes.argmin(axis=1))):
-            members = np.flatnonzero(node == 2 * number + side)
-            bins, weights = candidates.bins[members], residuals[members]
-            smaller = np.stack([candidates.left_of(bins, weights, weights.sum()), candidates.left_of(bins, None, len(bins))])
+            smaller = candidates.left_of(weights * (node == 2 * number + side))
             yield from (parent - smaller, smaller) if side else (smaller, parent - smaller)

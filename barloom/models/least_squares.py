@@ -40,13 +40,22 @@ def fit_lines(features: np.ndarray, labels: np.ndarray, train_sizes: Sequence[in
         yield Line(means[-1] - means[:-1] @ slopes, slopes)
 
 
+def _svd(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    try:
+        return np.linalg.svd(matrix)
+    except np.linalg.LinAlgError:
+        # With hundreds of zero singular values LAPACK now and then gives up; the transpose takes another path.
+        right, strengths, left = np.linalg.svd(matrix.T)
+        return left.T, strengths, right.T
+
+
 def _smallest_solution(design: np.ndarray, target: np.ndarray, noise: np.ndarray) -> np.ndarray:
     """Judge the rank on standardised columns, where units do not matter, but minimise the norm in the given units."""
     lengths = np.linalg.norm(design, axis=0)
     varies, slopes = lengths > noise, np.zeros(len(lengths))
     if varies.any():
         lengths = lengths[varies]
-        left, strengths, right = np.linalg.svd(design[:, varies] / lengths)
+        left, strengths, right = _svd(design[:, varies] / lengths)
         rank = np.count_nonzero(strengths > _RANK_TOLERANCE * strengths[0])
         solution = (target @ left[:, :rank] / strengths[:rank]) @ right[:rank] / lengths
         free = np.linalg.qr((right[rank:] / lengths).T).Q

@@ -12,8 +12,8 @@ from barloom.operators.lags import LagDesign
 LINE_SCHEMA = "n_train long, train_mse double, intercept double, slopes array<double>"
 
 
-def fit_arx(df: DataFrame, design: LagDesign, min_train: int, keys: Names = KEYS, ts: str = "ts") -> DataFrame:
-    """Fit each series that has ``min_train`` examples; ``slopes`` follow the order of the design's features.
+def fit_arx(df: DataFrame, design: LagDesign, keys: Names = KEYS, ts: str = "ts") -> DataFrame:
+    """Fit each series that has the design's ``min_examples``; ``slopes`` follow the order of its features.
 
     Rows with a null in the design's columns are left out before lagging.
     """
@@ -21,7 +21,7 @@ def fit_arx(df: DataFrame, design: LagDesign, min_train: int, keys: Names = KEYS
     def fit(series: Series) -> Results:
         matrix = design.matrix(series)
         n_train = len(matrix) - design.lags
-        if n_train >= max(min_train, 1):
+        if n_train >= design.min_examples:
             features, labels = design.features(matrix), design.labels(matrix)
             (line,) = fit_lines(features, labels, [n_train])
             train_mse = np.mean((labels - line.predict(features)) ** 2)
@@ -32,8 +32,8 @@ def fit_arx(df: DataFrame, design: LagDesign, min_train: int, keys: Names = KEYS
 
 
 def fit_ar(df: DataFrame, col: str, lags: int = 9, keys: Names = KEYS, ts: str = "ts") -> DataFrame:
-    """``fit_arx`` on the column's own lags, oldest first, for series with two examples per coefficient."""
-    return fit_arx(df, LagDesign(col, lags), 2 * (lags + 1), keys, ts)
+    """``fit_arx`` on the column's own lags, oldest first."""
+    return fit_arx(df, LagDesign(col, lags), keys, ts)
 
 
 def linear_prediction(features: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.columns import BAR_KEYS
+from barloom.functions.parsing import tidy_label
 from barloom.functions.times import add_hours
 from barloom.operators.reshape import salted_join
 
@@ -61,7 +62,7 @@ def review_requests(requests: DataFrame, bars: DataFrame, modelled: DataFrame |
              WHEN has_model IS NULL THEN 'no_model' END"""
     return (
         salted_join(requests.distinct(), offered, ["series_id"], salt_by="request_id", how="left")
-        .withColumn("unit_hours", F.expr(f"map({units})[lower(trim(horizon_unit))]"))
+        .withColumn("unit_hours", F.expr(f"map({units})")[tidy_label(F.col("horizon_unit"))])
         .withColumn("hours", F.expr("bigint(horizon_value) * unit_hours"))
         .withColumn("refusal", F.expr(refusal))
         .drop("unit_hours", "has_model")

@@ -81,6 +81,9 @@ class _Scan:
                     columns.append(pa.ListArray.from_arrays(offsets, states.ravel()))
                 yield pa.record_batch(batch.select(kept).columns + columns, names=schema.names)
 
+        if STATE in ordered.columns:
+            # Spark converts long runs of null arrays to Arrow many times more slowly than empty ones.
+            ordered = ordered.withColumn(STATE, F.coalesce(STATE, F.array()))
         return ordered.mapInArrow(append, schema)
 
     def edge_blocks(self, ordered: DataFrame) -> DataFrame:

@@ -39,6 +39,11 @@ class LagDesign:
         """The column behind each feature."""
         return self.columns * self.lags + self.current
 
+    @property
+    def min_examples(self) -> int:
+        """The training examples that a fit needs: two for each value in the rows that one example spans."""
+        return 2 * (self.lags + 1) * len(self.columns)
+
     def matrix(self, series: Series) -> np.ndarray:
         """A series' ``columns`` side by side."""
         return np.column_stack([series[col] for col in self.columns]).astype(float)

@@ -7,6 +7,7 @@ from barloom.columns import KEYS, Names
 from barloom.functions.windows import whole_series
 from barloom.operators.grids import interpolate_time
 from barloom.operators.reshape import salted_join
+from barloom.session import cut_lineage
 
 FENCES = ("low_fence", "high_fence")
 
@@ -56,7 +57,8 @@ def approx_fence_summary(
     """
     values = df.where(F.isnotnull(col)).select(*keys, F.col(col).cast("double"))
     sketch = F.percentile_approx(col, _QUARTILES, int(1 / rank_error))
-    fences = _with_fences(values.groupBy(*keys).agg(sketch.alias("_quartiles")), k)
+    # A sketch depends on the order of its merges, so a retried task must not get to compute other fences.
+    fences = cut_lineage(_with_fences(values.groupBy(*keys).agg(sketch.alias("_quartiles")), k))
     histogram = values.groupBy(*keys, col).count()
     outliers = F.when(outside_fences(col), F.col("count")).otherwise(0)
     return (

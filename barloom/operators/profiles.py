@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barloom.columns import BAR_KEYS, BAR_VALUES, KEYS, PRICES, Names
 from barloom.functions import times
 from barloom.functions.numeric import all_present
+from barloom.functions.parsing import tidy_label
 from barloom.functions.windows import whole_series
 from barloom.operators.cleaning import coerce_numeric, dedupe_keep_first
 from barloom.operators.reshape import melt
@@ -25,7 +26,7 @@ def list_series(bars: DataFrame, instruments: DataFrame) -> DataFrame:
         F.max("ts").alias("last_ts"),
         F.max_by("close_price", "ts").alias("last_close"),
     )
-    metals = instruments.selectExpr("series_id", "nullif(lower(trim(metal)), '') AS metal")
+    metals = instruments.select("series_id", tidy_label(F.col("metal")).alias("metal"))
     return metals.join(coverage, "series_id", "right")
 
 

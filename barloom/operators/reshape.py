@@ -17,9 +17,9 @@ def melt(df: DataFrame, ids: Names, values: Mapping[str, Column | str], name: st
     return df.select(*ids, F.inline(F.array(*entries)))
 
 
-def evaluate_once(df: DataFrame) -> DataFrame:
-    """Keep later filters above the projections of ``df``, where pushing them down would parse the text again."""
-    return df.select(F.struct("*").alias("row")).select(F.inline(F.array("row")))
+def evaluate_once(value: Column) -> Column:
+    """``value`` as a generated column. A filter on it stays above it, where pushing it down would parse text twice."""
+    return F.explode(F.array(value))
 
 
 def salted_join(

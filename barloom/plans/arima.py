@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.forecasters.price_range import RANGE_ORDER, TARGET_KEYS, pack_highs_and_lows
+from barloom.forecasters.price_range import RANGE_ORDER, RANGE_TARGETS, TARGET_KEYS
 from barloom.functions.numeric import leading_share
 from barloom.jobs.studies import arima_holdout
 from barloom.models import arima
@@ -23,7 +23,7 @@ _COEFFICIENTS = ("params[1] AS phi", "params[2] AS theta")
 
 
 def _high_low_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arima.fit_arima(arima.keep_fittable(pack_highs_and_lows(inputs.bars(spark, data_dir))), RANGE_ORDER)
+    return arima.fit_arima(arima.pack_series(inputs.bars(spark, data_dir), RANGE_TARGETS), RANGE_ORDER)
 
 
 def _standardized_closes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +49,8 @@ def high_low_arima_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_low_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highs and lows for the next 24 hours, from models that were saved and loaded again."""
     saved = write_table(_high_low_models(spark, data_dir), new_work_folder(spark, "arima-models"))
-    models = saved.withColumn("last_observed", F.expr("element_at(observations, -1).value"))
-    return arima.arima_forecast(models, RANGE_ORDER, steps=25).selectExpr(
-        *TARGET_KEYS, "step_no", "ts", "last_observed", *_COEFFICIENTS, "forecast"
+    return arima.arima_forecast(saved, RANGE_ORDER, steps=25).selectExpr(
+        *TARGET_KEYS, "step_no", "ts", "last_known AS last_observed", *_COEFFICIENTS, "forecast"
     )
 
 
@@ -59,20 +58,17 @@ def panel_arima_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 40% of each monthly series as forecast from the rest, once as levels and once as normalised changes."""
     measures = standardize(inputs.panel_changes(spark, data_dir), {"level": "price"}, **MONTHLY)
     folder = new_work_folder(spark, "panel-arima")
-
-    def forecast(measure: str, order: Order) -> DataFrame:
-        rows = arima_holdout(measures, measure, order, MONTH_ENDS, _MONTHLY_TRAIN_SHARE, f"{folder}/{measure}", **MONTHLY)
-        return rows.selectExpr(
-            *MONTHLY["keys"], f"'{measure}' AS measure", "ts AS month_end", "actual", "params", "forecast"
-        )
-
-    return forecast("level", Order(2, 1, 2)).unionByName(forecast("normalized_change", _ARMA))
+    levels, changes = (
+        arima_holdout(measures, col, order, MONTH_ENDS, _MONTHLY_TRAIN_SHARE, f"{folder}/{col}", **MONTHLY)
+        for col, order in {"level": Order(2, 1, 2), "normalized_change": _ARMA}.items()
+    )
+    return levels.unionByName(changes).withColumnsRenamed({"target": "measure", "ts": "month_end"})
 
 
 def close_arma_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 2% of each instrument's standardised hourly close as forecast by ARIMA(2,0,2) from the rest."""
     closes, folder = _standardized_closes(spark, data_dir), new_work_folder(spark, "close-arma")
-    return arima_holdout(closes, "z_score", _ARMA, HOURS, _HOURLY_TRAIN_SHARE, folder)
+    return arima_holdout(closes, "z_score", _ARMA, HOURS, _HOURLY_TRAIN_SHARE, folder).drop("target")
 
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

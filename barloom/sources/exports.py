@@ -46,7 +46,7 @@ def read_currency_panel(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _first_per_date(typed: DataFrame, date_col: str, row_id: str) -> DataFrame:
-    dated = evaluate_once(typed).dropna(subset=[date_col])
+    dated = typed.withColumn(date_col, evaluate_once(F.col(date_col))).dropna(subset=[date_col])
     return cleaning.dedupe_keep_first(dated, row_id, keys=("series_id", date_col))
 
 

@@ -50,7 +50,12 @@ def replacing(df: DataFrame, folder: str) -> DataFrameWriter:
     )
 
 
+def parquet_options(df: DataFrame) -> dict[str, bool]:
+    """Skip dictionary encoding for measurements: they rarely repeat, and trying it doubles the time to write them."""
+    return {f"parquet.enable.dictionary#{name}": False for name, kind in df.dtypes if kind == "double"}
+
+
 def write_table(df: DataFrame, folder: str) -> DataFrame:
     """Replace ``folder`` with ``df`` as Parquet and return the written table, which no longer depends on ``df``."""
-    replacing(df, folder).parquet(folder)
+    replacing(df, folder).options(**parquet_options(df)).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

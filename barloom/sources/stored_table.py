@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from barloom.columns import Names
 from barloom.operators.slices import filter_time_range
 from barloom.session import cached
-from barloom.sources.folders import create_marker, list_names
+from barloom.sources.folders import create_marker, list_names, parquet_options
 
 VERSION = "version"
 
@@ -124,5 +124,5 @@ class StoredTable:
         commit = _Commit(f"{len(commits):012d}", uuid.uuid4().hex, kind, label)
         # Time order lets Parquet's statistics skip the row groups outside a later batch's span.
         ordered = rows.sortWithinPartitions(self.ts) if self.ts else rows
-        ordered.write.parquet(self._path(commit))
+        ordered.write.options(**parquet_options(rows)).parquet(self._path(commit))
         create_marker(self.spark, f"{self.folder}/_commits/{'.'.join(commit)}")

@@ -70,7 +70,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
     values = {col: scientific_number(F.get("fields", place)) for place, col in enumerate(BAR_VALUES, start=1)}
     typed = coerce_numeric(lines.withColumns({"ts": utc_time(F.get("fields", 0)), **values}))
     outcome = F.when(F.isnull("ts"), "bad_time").when(~all_present(PRICES), "bad_price").otherwise("kept")
-    return evaluate_once(typed.withColumn("outcome", F.when(F.col("at") > 0, outcome)).drop("at", "fields"))
+    return typed.withColumn("outcome", evaluate_once(F.when(F.col("at") > 0, outcome))).drop("at", "fields")
 
 
 def kept_bars(lines: DataFrame) -> DataFrame:
