@@ -7,22 +7,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.columns import BAR_KEYS, KEYS, PANEL_KEYS, Names
+from barloom.forecasters.base import Forecaster, create_forecast, train_model
 from barloom.forecasters.close import close_design
 from barloom.forecasters.volume import volume_design
 from barloom.functions.times import Moment
 from barloom.functions.windows import in_time_order, so_far
-from barloom.models import arima, backtest
+from barloom.models import arima, backtest, shared
 from barloom.models.arima_estimation import Order
 from barloom.models.backtest import Candidate, Cutoffs, WalkForward, holdout
 from barloom.models.boosting import Boosting
 from barloom.models.least_squares import Line, fit_lines
 from barloom.operators.changes import integrate
-from barloom.operators.features import close_history, volume_features
+from barloom.operators.features import (
+    SCALE_FREE_INDICATORS,
+    SCALE_FREE_INPUTS,
+    close_history,
+    scale_free_history,
+    volume_features,
+)
 from barloom.operators.grids import Grid
 from barloom.operators.grouped import spread
-from barloom.operators.lags import LagDesign
-from barloom.operators.metrics import METRICS
-from barloom.operators.splits import new_years
+from barloom.operators.lags import LagDesign, lag_matrix_multi
+from barloom.operators.metrics import METRICS, regression_metrics
+from barloom.operators.ordering import last_observation
+from barloom.operators.slices import filter_time_range
+from barloom.operators.splits import new_years, split_by_date
 from barloom.sources.folders import write_table
 
 
@@ -82,6 +91,35 @@ def compare_close_models(enriched: DataFrame, holdout_start: Moment) -> DataFram
     return scores.selectExpr(*columns).withColumn("model_rank", rank)
 
 
+def score_shared_close_models(enriched: DataFrame, holdout_start: Moment) -> DataFrame:
+    """Score a linear and a boosted model, each shared by all series, on every series' holdout."""
+    rows = scale_free_history(split_by_date(close_history(enriched), holdout_start), F.col("role") == "train")
+    design = LagDesign("change", STUDY_LAGS, (*SCALE_FREE_INPUTS, *SCALE_FREE_INDICATORS), tuple(SCALE_FREE_INPUTS))
+    examples = lag_matrix_multi(rows, design, ["series_id", "role"]).select(
+        *BAR_KEYS, "role", "label", "features", "close_change", "typical_change"
+    )
+    estimators = {"shared_linear": shared.shared_line(), "shared_trees": shared.shared_trees()}
+    predictions = shared.predict_holdout(examples, estimators).withColumn("guess", F.expr("prediction * typical_change"))
+    scores = regression_metrics(predictions, "close_change", "guess", ["series_id", "model_name"])
+    return scores.withColumnRenamed("n_scored", "n_test")
+
+
+def backtest_forecaster(
+    forecaster: Forecaster, bars: DataFrame, origin: Moment, models_dir: str, value: int = 24, unit: str = "h"
+) -> DataFrame:
+    """Train on the bars before ``origin``, forecast from there, and compare with the closes that followed.
+
+    Unlike the one-step studies this scores the whole forecast, in which every step builds on predicted ones.
+    ``no_change_mae`` is the error of repeating the last known close over the same hours.
+    """
+    known = filter_time_range(bars, end=origin)
+    forecasts = create_forecast(forecaster, train_model(forecaster, known, models_dir), known, value, unit)
+    last_known = last_observation(known.selectExpr(*BAR_KEYS, "close_price AS no_change")).drop("ts")
+    outcomes = forecasts.select(*BAR_KEYS, "forecast").join(bars, list(BAR_KEYS)).join(last_known, "series_id")
+    no_change_mae = F.expr("avg(abs(close_price - no_change))")
+    return regression_metrics(outcomes, "close_price", "forecast", no_change_mae=no_change_mae).drop("zero_mse")
+
+
 def arima_holdout(
     df: DataFrame,
     col: str,

@@ -27,7 +27,7 @@ from barloom.operators.reshape import melt
 MIN_OBSERVATIONS = 30
 
 # Series are estimated together up to this many padded observations, which keeps the arrays in the CPU's cache.
-_CHUNK_OBSERVATIONS = 6_000
+_CHUNK_OBSERVATIONS = 12_000
 
 
 def _pack(placed: DataFrame, targets: Mapping[str, str], keys: Names) -> DataFrame:

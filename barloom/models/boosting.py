@@ -91,7 +91,8 @@ class Boosting:
 
     def fit(self, train: tuple[np.ndarray, np.ndarray], valid: tuple[np.ndarray, np.ndarray]) -> Trees:
         """The trees up to the best validation error. Either side is a pair of features and labels."""
-        candidates, base = _Candidates(train[0], self.n_bins), float(train[1].mean())
+        candidates = _Candidates(train[0], self.n_bins)
+        base = float(train[1].mean() if np.ptp(train[1]) else train[1][0])
         residuals, valid_residuals = train[1] - base, valid[1] - base
         trees, errors = [], []
         while len(trees) < self.max_trees and (not errors or len(errors) - 1 - np.argmin(errors) < self.patience):

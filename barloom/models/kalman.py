@@ -1,8 +1,8 @@
 """The exact Gaussian likelihood and conditional means of ARIMA models on series with gaps.
 
-A Kalman filter that loops over time would be far too slow in Python. Instead, each observation becomes a
-``_Stretch``, and neighbouring stretches are joined pairwise (Särkkä and García-Fernández, 2021). A series of any
-length then takes a logarithmic number of array operations, shared by all the series and parameters of a batch.
+A Kalman filter that loops over time would be far too slow in Python. Instead, short stretches of a series are
+filtered side by side and then joined pairwise (Särkkä and García-Fernández, 2021). A series of any length takes a
+logarithmic number of array operations, shared by all the series and candidate parameters of a batch.
 
 Matrices keep their rows and columns in the first two axes; the others run over candidates, series and time.
 """
@@ -12,6 +12,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+_STRETCH_LENGTH = 32
+
 
 class Process(NamedTuple):
     """AR and MA coefficients of shape (order, candidates, series), and whether the series is their running sum."""
@@ -37,6 +39,10 @@ class _Stretch(NamedTuple):
         return _Stretch(*(part[..., times] for part in self))
 
 
+def _blank(size: int, width: int, batch: tuple[int, ...]) -> _Stretch:
+    return _Stretch(*(np.zeros(shape + batch) for shape in [(size, width), (size, size), (width, width), ()]))
+
+
 def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     product = left[:, 0, None] * right[0]
     for inner in range(1, len(right)):
@@ -78,11 +84,12 @@ def _join_pairs(stretches: _Stretch) -> _Stretch:
 
 
 def _join_all(stretches: _Stretch) -> _Stretch:
-    count = stretches.log_det.shape[-1]
-    if count == 1:
-        return stretches
-    joined = _join_all(_join_pairs(stretches))
-    return _join(joined, stretches.at(slice(-1, None))) if count % 2 else joined
+    """Join all times. An unpaired last stretch waits for the next pass, so padding cannot change the result."""
+    while (count := stretches.log_det.shape[-1]) > 1:
+        last, stretches = stretches.at(slice(-1, None)), _join_pairs(stretches)
+        if count % 2:
+            stretches = _Stretch(*(np.concatenate(parts, axis=-1) for parts in zip(stretches, last)))
+    return stretches
 
 
 def _join_prefixes(stretches: _Stretch) -> _Stretch:
@@ -115,49 +122,62 @@ def _stationary_start(process: Process, width: int) -> _Stretch:
     batch = step.shape[:-2]
     lyapunov = np.eye(size * size) - np.einsum("...ik,...jl->...ijkl", step, step).reshape(*batch, size * size, -1)
     spread = np.linalg.solve(lyapunov, noise.reshape(*batch, -1, 1)).reshape(*batch, 1, size, size)
-    move, cost = np.zeros((size, width, *batch, 1)), np.zeros((width, width, *batch, 1))
-    return _Stretch(move, np.moveaxis(spread, (-2, -1), (0, 1)), cost, np.zeros((*batch, 1)))
+    return _blank(size, width, (*batch, 1))._replace(spread=np.moveaxis(spread, (-2, -1), (0, 1)))
 
 
-def _observe(process: Process, gaps: np.ndarray, data: np.ndarray) -> _Stretch:
-    """One stretch per observation. ``gaps`` (series, time) counts grid steps since the previous one; 0 is padding."""
+def _jumps(process: Process, lengths: np.ndarray) -> list[np.ndarray]:
+    """The ``transition`` over each number of grid steps in ``lengths``. Zero steps change and tell nothing."""
     size, one_step = len(process.ar), transition(process)
+    standstill = np.zeros_like(one_step)
+    standstill[0, range(size), range(size)] = standstill[1, size, size] = 1
 
     @cache
     def steps(count: int) -> tuple[np.ndarray, np.ndarray]:
         if count <= 1:
-            return one_step
+            return one_step if count else standstill
         head = 1 << (count - 1).bit_length() - 1
         (first, first_noise), (second, second_noise) = steps(head), steps(count - head)
         return _dot(second, first), _dot(_dot(second, first_noise), _transposed(second)) + second_noise
 
-    lengths, which = np.unique(gaps, return_inverse=True)
     step, noise = (np.stack(parts, axis=-1) for parts in zip(*map(steps, lengths.tolist())))
-    expected, variance = step[size, :size], noise[size, size]
-    gain = noise[:size, size] / variance
-    carry = step[:size, :size] - gain[:, None] * expected
-    spread = noise[:size, :size] - gain[:, None] * noise[size, :size]
-    if lengths[0] == 0:
-        carry[..., 0], spread[..., 0], expected[..., 0] = np.eye(size)[:, :, None, None], 0, 0
-    which = which + len(lengths) * np.arange(len(gaps))[:, None]
-    carry, spread, gain, expected, deviation = (
-        part.reshape(*part.shape[:-2], -1).take(which, axis=-1)
-        for part in (carry, spread, gain, expected, np.sqrt(variance))
-    )
-    error = np.concatenate([-expected / deviation, data[:, None] / deviation])
-    move = np.concatenate([carry, gain[:, None] * data[:, None]], axis=1)
-    return _Stretch(move, spread, error[:, None] * error, 2 * np.log(deviation))
+    return [part.reshape(*part.shape[:3], -1) for part in (step[:, :size], noise)]
+
+
+def _filter(process: Process, gaps: np.ndarray, data: np.ndarray, length: int) -> _Stretch:
+    """Cut the series into stretches of ``length`` observations and run the Kalman filter on all side by side.
+
+    ``gaps`` (series, time) counts the grid steps since the previous observation; 0 marks padding.
+    """
+    size, padding = len(process.ar), [(0, 0), (0, -gaps.shape[1] % length)]
+    gaps = np.pad(gaps, padding).reshape(len(gaps), -1, length)
+    data = np.pad(data, [(0, 0), *padding]).reshape(len(data), 1, *gaps.shape)
+    lengths, which = np.unique(gaps, return_inverse=True)
+    jumps, which = _jumps(process, lengths), which + len(lengths) * np.arange(len(gaps))[:, None, None]
+
+    move, spread, cost, log_det = _blank(size, size + len(data), (*process.ar.shape[1:], gaps.shape[1]))
+    move[range(size), range(size)] = 1
+    for time in range(length):
+        step, noise = (part.take(which[..., time], axis=-1) for part in jumps)
+        mean, joint = _dot(step, move), _dot(_dot(step, spread), _transposed(step)) + noise
+        error, variance = -mean[size], joint[size, size]
+        error[size:] += data[..., time]
+        gain = joint[:size, size, None] / variance
+        move, spread = mean[:size] + gain * error, joint[:size, :size] - gain * joint[size, :size]
+        cost += error[:, None] * (error / variance)
+        log_det += np.log(variance)
+    return _Stretch(move, spread, cost, log_det)
 
 
 def squared_errors(process: Process, gaps: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The summed products of the standardised one-step errors of the ``data`` columns, and their log variances."""
     size = len(process.ar)
-    whole = _join(_stationary_start(process, size + len(data)), _join_all(_observe(process, gaps, data)))
+    observed = _join_all(_filter(process, gaps, data, _STRETCH_LENGTH))
+    whole = _join(_stationary_start(process, size + len(data)), observed)
     return whole.cost[size:, size:, ..., 0], whole.log_det[..., 0]
 
 
 def filtered_states(process: Process, gaps: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The mean of the state after each observation, given it and all earlier ones."""
     size = len(process.ar)
-    prefixes = _join_prefixes(_observe(process, gaps, values[None]))
+    prefixes = _join_prefixes(_filter(process, gaps, values[None], length=1))
     return _join(_stationary_start(process, size + 1), prefixes).move[:, size]

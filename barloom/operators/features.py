@@ -2,12 +2,13 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.columns import BAR_KEYS, INDICATORS
 from barloom.functions import times
 from barloom.functions.numeric import NEGLIGIBLE
+from barloom.functions.windows import whole_series
 from barloom.operators.changes import difference
 from barloom.operators.cleaning import drop_incomplete
 from barloom.operators.ordering import last_observation
@@ -29,6 +30,19 @@ VOLUME_CALENDAR = (
 )
 # What the close model knows about a bar besides its close and its indicators, in the order of its inputs.
 BAR_INPUTS = ("high_price", "low_price", "open_price", "volume")
+# The same knowledge, and the indicators, in a form that is comparable across instruments.
+SCALE_FREE_INPUTS = {
+    "rise": "(high_price - open_price) / typical_change",
+    "fall": "(open_price - low_price) / typical_change",
+    "activity": "coalesce(try_divide(volume, typical_volume), 0)",
+}
+SCALE_FREE_INDICATORS = {
+    "stretch": "(close_price - ema20) / typical_change",
+    "strength": "rsi14 / 100",
+    "unrest": "atr14 / typical_change",
+    "trend": "macd / typical_change",
+    "momentum": "macd_hist / typical_change",
+}
 
 _SCALED = {"year_scaled": "year_no"} | {col: col for col in ("month_sin", "month_cos", "hour_sin", "hour_cos")}
 
@@ -88,6 +102,22 @@ def close_history(enriched: DataFrame) -> DataFrame:
     return drop_incomplete(changed, ["close_change", *BAR_INPUTS, *INDICATORS])
 
 
+def scale_free_history(history: DataFrame, learn_on: Column, limit: float = 25.0) -> DataFrame:
+    """Add ``change`` and the ``SCALE_FREE`` columns to a ``close_history``, for models that all series share.
+
+    Their unit is ``typical_change``, the mean size of the series' close changes where ``learn_on`` holds. Series
+    that never move there are left out. Values are held within ``limit`` units, so that a misprinted price in one
+    series cannot spoil the model for all the others.
+    """
+    sizes = {"typical_change": F.abs("close_change"), "typical_volume": F.col("volume")}
+    typical = {name: F.avg(F.when(learn_on, size)).over(whole_series()) for name, size in sizes.items()}
+    formulas = {"change": "close_change / typical_change", **SCALE_FREE_INPUTS, **SCALE_FREE_INDICATORS}
+    moving = history.withColumns(typical).where("typical_change > 0")
+    return moving.withColumns(
+        {name: F.expr(f"least(greatest({formula}, -{limit}), {limit})") for name, formula in formulas.items()}
+    )
+
+
 def seed_next_bar(bars: DataFrame, history: DataFrame) -> DataFrame:
     """A first guess at the hour after each series' last bar.
 

@@ -30,6 +30,18 @@ def list_series(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     return metals.join(coverage, "series_id", "right")
 
 
+def list_metals(catalog: DataFrame) -> DataFrame:
+    """The metals of ``list_series``, each with the instrument that has the most bars and so best stands for it."""
+    lead = F.min_by(F.struct("series_id", "last_ts", "last_close"), F.struct(-F.col("n_bars"), "series_id"))
+    return (
+        catalog.where("metal IS NOT NULL")
+        .groupBy("metal")
+        .agg(F.count("*").alias("n_series"), F.sum("n_bars").alias("n_bars"), lead.alias("lead"))
+        .select("metal", "n_series", "n_bars", "lead.*")
+        .withColumnRenamed("series_id", "lead_series_id")
+    )
+
+
 def profile_table(df: DataFrame, cols: Names, keys: Names = KEYS, ts: str = "ts") -> DataFrame:
     """Per series and numeric column: the series' length and span, and the count, mean and extremes of the values."""
     per_column = [

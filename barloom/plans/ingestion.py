@@ -46,6 +46,11 @@ def series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.list_series(inputs.bars(spark, data_dir), read_table(spark, data_dir, "instruments"))
 
 
+def metal_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metals on offer, each with its leading instrument and that instrument's latest close."""
+    return profiles.list_metals(series_catalog(spark, data_dir))
+
+
 def read_vendor_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable line of the vendor files as a typed bar, traceable to its file and line."""
     return vendor_files.kept_bars(vendor_files.parse_lines(read_table(spark, data_dir, "bar_files")))

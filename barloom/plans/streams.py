@@ -9,7 +9,7 @@ from barloom.operators.cleaning import clean_bars
 from barloom.plans.inputs import HOURLY_HOLDOUT
 from barloom.session import new_work_folder
 from barloom.sources.tables import read_table
-from barloom.sources.vendor_files import land_files, watch_landed_files
+from barloom.sources.vendor_files import batched_listing, land_files, watch_landed_files
 from barloom.streaming.bars import BarHistory, VendorFileHistory
 from barloom.streaming.indicators import EnrichedHistory
 from barloom.streaming.monitors import ForecastErrorMonitor, VolumeOutlierMonitor
@@ -42,8 +42,9 @@ def stream_vendor_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A bar history kept from the vendor files that appear in a landing folder."""
     files, landing = read_table(spark, data_dir, "bar_files"), new_work_folder(spark, "landing")
     land_files(files, landing)
-    arriving = watch_landed_files(spark, landing, max(1, math.ceil(files.count() / _BATCHES)))
-    return catch_up(arriving, VendorFileHistory(spark, new_work_folder(spark, "history")))
+    with batched_listing(spark):
+        arriving = watch_landed_files(spark, landing, max(1, math.ceil(files.count() / _BATCHES)))
+        return catch_up(arriving, VendorFileHistory(spark, new_work_folder(spark, "history")))
 
 
 def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:

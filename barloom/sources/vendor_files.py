@@ -8,6 +8,8 @@
 The functions work on a table of ``file_id`` and ``body``. No line and no file, however damaged, makes them fail.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from barloom.functions.numeric import all_present
 from barloom.functions.parsing import scientific_number, utc_time
 from barloom.operators.cleaning import coerce_numeric, dedupe_keep_first
 from barloom.operators.reshape import evaluate_once
+from barloom.session import setting
 
 _HEADER_LINES = 3
 _LINE_END = r"\r?\n|\r\z"
@@ -31,6 +34,12 @@ def land_files(files: DataFrame, folder: str) -> None:
     bodies.repartition(tasks, "file_id").write.mode("append").partitionBy("file_id").text(folder)
 
 
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block Spark lists many paths with one task per core, instead of one task per path."""
+    parallelism = spark.sparkContext.defaultParallelism
+    return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", parallelism)
+
+
 def _identify(texts: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
     landed_id = F.regexp_extract(path, _ID_IN_PATH, 1).try_cast("long")
@@ -40,7 +49,8 @@ def _identify(texts: DataFrame) -> DataFrame:
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files below ``folder``. One that is not in a ``file_id=<id>`` folder gets a hash of its path as its id."""
-    return _identify(spark.read.text(folder, wholetext=True, recursiveFileLookup=True))
+    with batched_listing(spark):
+        return _identify(spark.read.text(folder, wholetext=True, recursiveFileLookup=True))
 
 
 def watch_landed_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.columns import BAR_KEYS, BAR_VALUES, INDICATORS, doubles
-from barloom.functions.windows import so_far
+from barloom.functions.windows import in_time_order, so_far
 from barloom.operators.cleaning import blank_incomplete, dedupe_keep_first, drop_incomplete, first_arrivals
 from barloom.operators.indicators import STATE, resume_indicators
 from barloom.operators.ordering import last_observation
@@ -16,9 +16,9 @@ from barloom.streaming.runner import LiveTable
 class EnrichedHistory(LiveTable):
     """The clean bars of all downloads with their six indicators.
 
-    Every stored row carries the state of the averages after it. A batch therefore recomputes a series only from
-    its earliest new bar, rewrites only the rows from the first real change on, and leaves other series alone.
-    Incomplete first arrivals are stored too, because they go on hiding later versions.
+    The last row of each day carries the state of the averages after it. A batch therefore recomputes a series only
+    from the day of its earliest new bar, rewrites only the rows from the first real change on, and leaves other
+    series alone. Incomplete first arrivals are stored too, because they go on hiding later versions.
     """
 
     @property
@@ -30,18 +30,22 @@ class EnrichedHistory(LiveTable):
     def apply(self, batch: DataFrame, label: str) -> None:
         if self.bars.has_batch(label):
             return
-        with cached(batch.groupBy("series_id").agg(F.min("ts").alias("since"))) as starts:
+        with cached(batch.groupBy("series_id").agg(F.expr("date(min(ts)) AS since"))) as starts:
             # Counting fills the cache, so Spark knows its true size and broadcasts it only if it is small.
             starts.count()
             rows = self._rows_to_replay(blank_incomplete(first_arrivals(batch)), starts)
-            marked = rows.withColumn("is_changed", F.bool_or("is_changed").over(so_far()))
-            replayed = resume_indicators(marked.sortWithinPartitions(*BAR_KEYS))
-            self.bars.upsert(replayed.where("is_changed").drop("is_changed"), label)
+            marks = {
+                "is_changed": F.bool_or("is_changed").over(so_far()),
+                "next_ts": F.lead("ts").over(in_time_order()),
+            }
+            replayed = resume_indicators(rows.withColumns(marks).sortWithinPartitions(*BAR_KEYS)).where("is_changed")
+            at_end_of_day = F.expr(f"IF(date(next_ts) = date(ts), NULL, {STATE})")
+            self.bars.upsert(replayed.withColumn(STATE, at_end_of_day).drop(*marks), label)
 
     def _rows_to_replay(self, arrivals: DataFrame, starts: DataFrame) -> DataFrame:
         """The winning bars of each series from its start on, led by a row that holds only the state before them."""
         stored = self.bars.versions().join(starts, "series_id")
-        earlier = stored.where("ts < since").select(*BAR_KEYS, VERSION, STATE)
+        earlier = stored.where(f"ts < since AND {STATE} IS NOT NULL").select(*BAR_KEYS, VERSION, STATE)
         anchors = last_observation(earlier, ts=F.struct("ts", VERSION)).drop(VERSION)
         later = stored.where("ts >= since").select(*arrivals.columns, F.col("bar_id").alias("stored_id"))
         is_changed = F.expr("min(bar_id) IS DISTINCT FROM min(stored_id)")
