@@ -15,14 +15,13 @@ from barloom.functions.windows import in_time_order
 from barloom.models.boosting import Boosting, Trees
 from barloom.models.trees import GBT_SCHEMA, fit_gbt
 from barloom.operators.changes import integrate
-from barloom.operators.features import BAR_INPUTS, close_history
-from barloom.operators.grouped import Results, Series, apply_with_settings
+from barloom.operators.features import BAR_INPUTS, close_history, usable_bars
+from barloom.operators.grouped import Results, Series, apply_with_settings, spread
 from barloom.operators.horizons import align_forecasts
 from barloom.operators.indicators import STATE, final_states
 from barloom.operators.lags import LagDesign
 from barloom.operators.ordering import tail_per_series
 from barloom.operators.running_averages import CLOSE, STANDARD_WINDOWS
-from barloom.session import cut_lineage
 
 _PRICE_LEVELS = ("high_price", "low_price", "open_price", "ema20")
 
@@ -67,29 +66,31 @@ class CloseForecaster(TableForecaster):
     lags: int = HOURLY_LAGS
     boosting: Boosting = Boosting()
 
-    model_columns = f"model_kind string, trained_until timestamp_ntz, {PriceRangeForecaster.model_columns}, {GBT_SCHEMA}"
+    model_columns = (
+        f"model_kind string, trained_until timestamp_ntz, {PriceRangeForecaster.model_columns}, {GBT_SCHEMA}"
+    )
 
     @property
     def _volume(self) -> VolumeForecaster:
         return VolumeForecaster(self.lags, self.boosting, backfill=True)
 
     def fit(self, bars: DataFrame) -> DataFrame:
-        history = cut_lineage(close_history(bars))
+        usable, design = usable_bars(bars), close_design(self.lags, for_trees=True)
         # The last fifth of the rows validates the trees and must hold an example.
-        sizes = history.groupBy("series_id").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 5 * self.lags)
-        ranges = PriceRangeForecaster().fit(history).join(sizes, "series_id").withColumn("model_kind", F.lit("arima"))
-        closes = fit_gbt(history, close_design(self.lags, for_trees=True), self.boosting)
-        trees = self._volume.fit(history).unionByName(closes.withColumn("target", F.lit("close")))
+        sizes = usable.groupBy("series_id").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 5 * self.lags)
+        ranges = PriceRangeForecaster().fit(usable).join(sizes, "series_id").withColumn("model_kind", F.lit("arima"))
+        closes = fit_gbt(close_history(spread(bars, KEYS)), design, self.boosting)
+        trees = self._volume.fit(usable).unionByName(closes.withColumn("target", F.lit("close")))
         models = trees.withColumn("model_kind", F.lit("trees")).unionByName(ranges, allowMissingColumns=True)
         return models.join(bars.groupBy("series_id").agg(F.max("ts").alias("trained_until")), "series_id")
 
     def predict(self, model: DataFrame, bars: DataFrame, horizon: DataFrame) -> DataFrame:
         """The close ``forecast`` with its ``close_change``, the ``last_close`` and the other forecasts of its bar."""
-        history, design = cut_lineage(close_history(bars)), close_design(self.lags, for_trees=True)
-        ranges = PriceRangeForecaster().predict(model, history, horizon)
-        inputs = ranges.unionByName(self._volume.predict(model, history, horizon))
+        usable, design = usable_bars(bars), close_design(self.lags, for_trees=True)
+        ranges = PriceRangeForecaster().predict(model, usable, horizon)
+        inputs = ranges.unionByName(self._volume.predict(model, usable, horizon))
         future = align_forecasts(horizon, inputs, {**RANGE_TARGETS, "volume": "volume"})
-        recent = tail_per_series(history.select(*BAR_KEYS, *design.columns), self.lags)
+        recent = tail_per_series(close_history(bars).select(*BAR_KEYS, *design.columns), self.lags)
         changes = _roll_out(
             recent.unionByName(future, allowMissingColumns=True),
             model.where("target = 'close'").join(final_states(bars), "series_id"),

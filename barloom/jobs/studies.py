@@ -99,7 +99,8 @@ def score_shared_close_models(enriched: DataFrame, holdout_start: Moment) -> Dat
         *BAR_KEYS, "role", "label", "features", "close_change", "typical_change"
     )
     estimators = {"shared_linear": shared.shared_line(), "shared_trees": shared.shared_trees()}
-    predictions = shared.predict_holdout(examples, estimators).withColumn("guess", F.expr("prediction * typical_change"))
+    in_price_units = F.expr("prediction * typical_change")
+    predictions = shared.predict_holdout(examples, estimators).withColumn("guess", in_price_units)
     scores = regression_metrics(predictions, "close_change", "guess", ["series_id", "model_name"])
     return scores.withColumnRenamed("n_scored", "n_test")
 

@@ -46,36 +46,85 @@ class Trees:
         return cls(row["base"], *arrays)
 
 
-class _Candidates:
+class _Splits:
     """The splits worth trying, at quantiles of each feature, in one flat list; and the bin of every value.
 
     Calendar features keep their value over long runs of examples, so those are stored and summed run by run.
     """
 
     def __init__(self, features: np.ndarray, n_bins: int):
-        self.columns, n_examples = np.ascontiguousarray(features.T), len(features)
+        columns, n_examples = np.ascontiguousarray(features.T), len(features)
         ranks = np.linspace(0, n_examples - 1, n_bins + 1).astype(int)
-        edges = [np.unique(quantiles) for quantiles in np.sort(self.columns)[:, ranks]]
+        edges = [np.unique(np.sort(values)[ranks]) for values in columns]
         self.threshold = np.concatenate(edges)
         self.feature = np.repeat(np.arange(len(edges)), [len(edge) for edge in edges])
         self._first_bins = np.searchsorted(self.feature, np.arange(len(edges)))
-        bins = np.stack(list(map(np.searchsorted, edges, self.columns))) + self._first_bins[:, None]
+        self._bins = np.empty(columns.shape, np.min_scalar_type(len(self.feature)))
+        for bins, values, edge, first in zip(self._bins, columns, edges, self._first_bins):
+            bins[:] = first + edge.searchsorted(values)
 
-        is_steady = np.count_nonzero(np.diff(bins), axis=1) < n_examples / 8
-        self._bins = bins[~is_steady].T.astype(np.min_scalar_type(len(self.feature)), order="C")
-        steady = bins[is_steady].ravel()
-        starts = np.flatnonzero(np.diff(steady, prepend=-1))
+        is_steady = np.count_nonzero(np.diff(self._bins), axis=1) < n_examples / 8
+        self._unsteady, steady = self._bins[~is_steady].T.copy(), self._bins[is_steady].ravel()
+        starts = np.flatnonzero(np.append(steady[:1] >= 0, steady[1:] != steady[:-1]))
         self._runs = steady[starts], starts % n_examples, starts % n_examples + np.diff(starts, append=len(steady))
 
-    def left_of(self, weights: np.ndarray) -> np.ndarray:
-        """For every split, the summed weight of the examples that it sends left."""
-        running, (run_bins, starts, ends) = np.append(0, np.cumsum(weights)), self._runs
-        sums = np.bincount(run_bins, running[ends] - running[starts], len(self.feature)).astype(float)
-        members, width = np.flatnonzero(weights > 0), self._bins.shape[1]
-        for chunk in np.array_split(members, 1 + len(members) * width // _CACHED_VALUES):
-            sums += np.bincount(self._bins.take(chunk, axis=0).ravel(), weights[chunk].repeat(width), len(sums))
-        sums[self._first_bins[1:]] -= running[-1]
-        return np.cumsum(sums)
+    def sends_right(self, split: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """Whether each example goes right at the split of its node."""
+        places = (self.feature[split] * len(node)).take(node) + np.arange(len(node))
+        return self._bins.take(places) > split.take(node)
+
+    def left_sums(self, weights: np.ndarray, is_member: np.ndarray) -> np.ndarray:
+        """For every split, the summed weight of the members that it sends left."""
+        members, width, (run_bins, starts, ends) = np.flatnonzero(is_member), self._unsteady.shape[1], self._runs
+        own, sums = weights.take(members), np.zeros(len(self.feature))
+        if len(run_bins):
+            running = np.append(0, np.cumsum(weights * is_member))
+            sums += np.bincount(run_bins, running.take(ends) - running.take(starts), len(sums))
+        size = 1 + _CACHED_VALUES // (width + 1)
+        for first in range(0, len(members), size):
+            bins = self._unsteady.take(members[first : first + size], axis=0)
+            sums += np.bincount(bins.ravel(), own[first : first + size].repeat(width), len(sums))
+        sums[self._first_bins[1:]] -= own.sum()
+        return sums.cumsum()
+
+
+class _Residuals:
+    """What is left to learn, kept together with its sums left of every split.
+
+    An example weighs one large unit plus its residual as a whole number. Sums of such weights are exact, and one
+    pass yields both the count of the examples (the units) and their residual sum (the remainder).
+    """
+
+    def __init__(self, splits: _Splits, residuals: np.ndarray):
+        self._splits, self._unit = splits, 2.0 ** (51 - len(residuals).bit_length())
+        self._quantum = 4 * np.sqrt(len(residuals) * np.square(residuals).sum()) / self._unit or 1.0
+        self._weights = self._unit + np.rint(residuals / self._quantum)
+        self._root = splits.left_sums(self._weights, np.ones(len(residuals), dtype=bool))
+
+    def subtract_tree(self, depth: int, rate: float, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+        """Grow the best tree level by level and subtract its predictions; return its splits and its leaves."""
+        node, level, chosen = np.zeros(len(self._weights), dtype=np.intp), self._root[None], []
+        for _ in range(depth):
+            counts, sums = self._unpack(level)
+            # The last split sends every example left, so it holds the node's totals.
+            gains = sums**2 / (counts + penalty) + (sums[:, -1:] - sums) ** 2 / (counts[:, -1:] + penalty - counts)
+            chosen.append(gains.argmax(axis=1))
+            node = 2 * node + self._splits.sends_right(chosen[-1], node)
+            # Only the smaller child is summed up; its sibling is what remains of the parent.
+            smaller = 2 * np.arange(len(level)) + (2 * counts[range(len(level)), chosen[-1]] > counts[:, -1])
+            level = level.repeat(2, axis=0)
+            for child in smaller:
+                level[child] = self._splits.left_sums(self._weights, node == child)
+                level[child ^ 1] -= level[child]
+        counts, sums = self._unpack(level)
+        steps = np.rint(rate * sums[:, -1] / (counts[:, -1] + penalty))
+        self._weights -= steps.take(node)
+        self._root -= steps @ counts
+        return np.concatenate(chosen), steps * self._quantum
+
+    def _unpack(self, weight_sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        counts = np.rint(weight_sums * (1 / self._unit))
+        return counts, weight_sums - counts * self._unit
 
 
 @dataclass(frozen=True)
@@ -91,52 +140,21 @@ class Boosting:
 
     def fit(self, train: tuple[np.ndarray, np.ndarray], valid: tuple[np.ndarray, np.ndarray]) -> Trees:
         """The trees up to the best validation error. Either side is a pair of features and labels."""
-        candidates = _Candidates(train[0], self.n_bins)
-        base = float(train[1].mean() if np.ptp(train[1]) else train[1][0])
-        residuals, valid_residuals = train[1] - base, valid[1] - base
-        trees, errors = [], []
-        while len(trees) < self.max_trees and (not errors or len(errors) - 1 - np.argmin(errors) < self.patience):
-            splits, leaf = self._grow(candidates, residuals)
-            sums, counts = (np.bincount(leaf, weights, len(splits) + 1) for weights in (residuals, None))
-            leaves = self.learning_rate * sums / (counts + self.leaf_penalty)
-            trees.append((candidates.feature[splits], candidates.threshold[splits], leaves))
-            residuals = residuals - leaves[leaf]
-            valid_residuals = valid_residuals - Trees(0.0, *(part[None] for part in trees[-1])).predict(valid[0])
+        (features, labels), (valid_features, valid_labels) = train, valid
+        splits, base = _Splits(features, self.n_bins), float(labels.mean() if np.ptp(labels) else labels[0])
+        residuals, valid_residuals = _Residuals(splits, labels - base), valid_labels - base
+        trees, errors, best = [], [], 0
+        while len(trees) < min(self.max_trees, best + 1 + self.patience):
+            chosen, leaves = residuals.subtract_tree(self.max_depth, self.learning_rate, self.leaf_penalty)
+            trees.append((splits.feature[chosen], splits.threshold[chosen], leaves))
+            valid_residuals -= Trees(0.0, *(part[None] for part in trees[-1])).predict(valid_features)
             errors.append(np.square(valid_residuals).sum())
-        return Trees(base, *map(np.stack, zip(*trees[: np.argmin(errors) + 1])))
+            if errors[-1] < errors[best]:
+                best = len(errors) - 1
+        return Trees(base, *map(np.stack, zip(*trees[: best + 1])))
 
     def fit_folds(self, features: np.ndarray, labels: np.ndarray, train_sizes: Sequence[int]) -> Iterator[Trees]:
         """Fit on the first ``size`` examples for each size; the last fifth of them only decides when to stop."""
         for size in train_sizes:
             cut = size * 4 // 5
             yield self.fit((features[:cut], labels[:cut]), (features[cut:size], labels[cut:size]))
-
-    def _grow(self, candidates: _Candidates, residuals: np.ndarray) -> tuple[list[int], np.ndarray]:
-        """One tree, level by level: its splits, and the leaf of each example."""
-        # A weight is one large unit plus the residual as a whole number. Its sums are exact, and one pass over the
-        # examples yields both their count (the units) and their residual sum (the remainder).
-        unit = 2.0 ** (51 - len(residuals).bit_length())
-        weights = unit + np.rint(residuals / (abs(residuals).sum() or 1) * unit / 4)
-        node, splits, level = np.zeros(len(residuals), dtype=np.intp), [], [candidates.left_of(weights)]
-        for depth in range(1, self.max_depth + 1):
-            best = [self._best_split(left, unit) for left in level]
-            splits += best
-            values = candidates.columns[candidates.feature[best][node], np.arange(len(node))]
-            node = 2 * node + (values > candidates.threshold[best][node])
-            if depth < self.max_depth:
-                level = list(self._children(level, candidates, weights, node))
-        return splits, node
-
-    def _best_split(self, left: np.ndarray, unit: float) -> int:
-        counts = np.rint(left * (1 / unit))
-        sums, penalty = left - counts * unit, self.leaf_penalty
-        # The last split sends every example left, so it holds the node's totals.
-        return int(np.argmax(sums**2 / (counts + penalty) + (sums[-1] - sums) ** 2 / (counts[-1] + penalty - counts)))
-
-    @staticmethod
-    def _children(level: list, candidates: _Candidates, weights: np.ndarray, node: np.ndarray) -> Iterator:
-        """Sum up the smaller child of each node; its sibling is what remains of the parent."""
-        sizes = np.bincount(node, minlength=2 * len(level)).reshape(-1, 2)
-        for number, (parent, side) in enumerate(zip(level, sizes.argmin(axis=1))):
-            smaller = candidates.left_of(weights * (node == 2 * number + side))
-            yield from (parent - smaller, smaller) if side else (smaller, parent - smaller)

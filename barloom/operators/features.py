@@ -96,10 +96,14 @@ def volume_features(bars: DataFrame, horizon: DataFrame | None = None, backfill:
     return scaled.select(*rows.columns, *VOLUME_CALENDAR)
 
 
+def usable_bars(enriched: DataFrame) -> DataFrame:
+    """The enriched bars that models learn from: those with a volume and all indicators, so none of the first 33."""
+    return drop_incomplete(enriched, [*BAR_INPUTS, *INDICATORS])
+
+
 def close_history(enriched: DataFrame) -> DataFrame:
-    """Enriched bars with their ``close_change``, less those that lack it, a volume or an indicator."""
-    changed = difference(enriched, {"close_change": "close_price"})
-    return drop_incomplete(changed, ["close_change", *BAR_INPUTS, *INDICATORS])
+    """The ``usable_bars`` with their ``close_change`` from the bar before, whether that one is usable or not."""
+    return usable_bars(difference(enriched, {"close_change": "close_price"})).dropna(subset=["close_change"])
 
 
 def scale_free_history(history: DataFrame, learn_on: Column, limit: float = 25.0) -> DataFrame:

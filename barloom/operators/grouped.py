@@ -22,7 +22,10 @@ _TASKS_PER_CORE = 3
 
 
 def spread(df: DataFrame, keys: Names) -> DataFrame:
-    """Partition by ``keys`` for work that is heavy per byte, which adaptive execution would pack into few tasks."""
+    """Partition by ``keys`` for work that is heavy per byte, which adaptive execution would pack into few tasks.
+
+    Windows and groupings by the same keys that follow need no further shuffle.
+    """
     spark = df.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(max(configured, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism), *keys)

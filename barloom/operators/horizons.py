@@ -44,7 +44,7 @@ def forecast_horizon(bars: DataFrame, value: int = 24, unit: str = "h") -> DataF
     return _steps(_last_times(bars), F.lit(duration_hours(value, unit))).select("series_id", "step_no", "ts")
 
 
-def review_requests(requests: DataFrame, bars: DataFrame, modelled: DataFrame | None = None) -> DataFrame:
+def validate_requests(requests: DataFrame, bars: DataFrame, modelled: DataFrame | None = None) -> DataFrame:
     """Each request once, with its ``hours``, its series' ``last_ts`` and a ``refusal`` that is null if it is valid.
 
     If a table of the ``modelled`` series is given, requests for other series are refused too.
@@ -69,19 +69,31 @@ def review_requests(requests: DataFrame, bars: DataFrame, modelled: DataFrame |
     )
 
 
-def requested_steps(reviewed: DataFrame) -> DataFrame:
+def requested_steps(validated: DataFrame) -> DataFrame:
     """The horizon of every valid request, with its ``request_id``."""
     # One request grows into thousands of rows, so they are dealt out evenly first, whatever their series.
-    valid = reviewed.where("refusal IS NULL").repartition("request_id")
+    valid = validated.where("refusal IS NULL").repartition("request_id")
     return _steps(valid, F.col("hours")).select("request_id", "step_no", "series_id", "ts")
 
 
-def longest_horizons(reviewed: DataFrame) -> DataFrame:
+def longest_horizons(validated: DataFrame) -> DataFrame:
     """One horizon per series that covers all its valid requests, so that it is forecast only once."""
-    longest = reviewed.where("refusal IS NULL").groupBy("series_id", "last_ts").agg(F.max("hours").alias("hours"))
+    longest = validated.where("refusal IS NULL").groupBy("series_id", "last_ts").agg(F.max("hours").alias("hours"))
     return _steps(longest, F.col("hours")).select("series_id", "step_no", "ts")
 
 
+def answer_requests(validated: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """For every valid request, as many leading steps of its series' ``forecasts`` as it asks for.
+
+    Requests meet a forecast while it is one array of at most ``MAX_HOURS + 1`` steps, so the answers, which far
+    outnumber both, are never shuffled.
+    """
+    step = F.struct("step_no", *forecasts.drop("series_id", "step_no").columns)
+    paths = forecasts.groupBy("series_id").agg(F.sort_array(F.collect_list(step)).alias("steps"))
+    matched = salted_join(validated.where("refusal IS NULL"), paths, ["series_id"], salt_by="request_id")
+    return matched.selectExpr("request_id", "series_id", "inline(slice(steps, 1, int(hours) + 1))")
+
+
 def align_forecasts(horizon: DataFrame, forecasts: DataFrame, targets: Mapping[str, str]) -> DataFrame:
     """Attach forecasts to a horizon by time: the ``forecast`` of each ``target: column`` becomes that column."""
     columns = [F.max(F.when(F.col("target") == name, F.col("forecast"))).alias(col) for name, col in targets.items()]

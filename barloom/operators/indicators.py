@@ -149,7 +149,9 @@ def add_indicators(
     return scan.append_indicators(ordered.join(entries, "_row", "left").drop("_row"), keep_state)
 
 
-def resume_indicators(ordered: DataFrame, windows: IndicatorWindows = STANDARD_WINDOWS, keys: Names = KEYS) -> DataFrame:
+def resume_indicators(
+    ordered: DataFrame, windows: IndicatorWindows = STANDARD_WINDOWS, keys: Names = KEYS
+) -> DataFrame:
     """Continue each series from the ``STATE`` on its first row, or from nothing if that is null.
 
     The bars must already be partitioned by series and sorted by time within partitions.

@@ -14,12 +14,6 @@ def number_rows(df: DataFrame, keys: Names = KEYS, ts: str = "ts") -> DataFrame:
     return df.withColumns({"row_no": position, "n_rows": F.count("*").over(whole_series(keys, ts))})
 
 
-def keep_long_series(df: DataFrame, min_rows: int, keys: Names = KEYS, ts: str = "ts") -> DataFrame:
-    """The series that have at least ``min_rows`` rows."""
-    counted = df.withColumn("_length", F.count("*").over(whole_series(keys, ts)))
-    return counted.where(F.col("_length") >= min_rows).drop("_length")
-
-
 def sort_by_time(df: DataFrame, keys: Names = KEYS, ts: str = "ts") -> DataFrame:
     """Order the table by series and time. The sort is by ranges, so a long series spans several partitions."""
     return df.orderBy(*keys, ts)

@@ -22,6 +22,12 @@ def evaluate_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a table that is stored in fewer pieces than there are cores. A large table is left as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if not scan.isStreaming and scan.rdd.getNumPartitions() < cores else scan
+
+
 def salted_join(
     rows: DataFrame, per_key: DataFrame, keys: Names, salt_by: str, how: str = "inner", salts: int = 16
 ) -> DataFrame:

@@ -73,7 +73,7 @@ def next_step_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly times that each valid forecast request asks for."""
     requests = read_table(spark, data_dir, "forecast_requests")
-    return horizons.requested_steps(horizons.review_requests(requests, inputs.bars(spark, data_dir)))
+    return horizons.requested_steps(horizons.validate_requests(requests, inputs.bars(spark, data_dir)))
 
 
 def train_test_splits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,5 +12,6 @@ WITH centred AS (
     GROUP BY ALL
 )
 SELECT series_id, measure, lag_no, acf,
-       1.96 * sqrt((1 + 2 * (sum(acf ^ 2) OVER (PARTITION BY series_id, measure ORDER BY lag_no) - acf ^ 2)) / n) AS band
+       1.96 * sqrt((1 + 2 * (sum(acf ^ 2) OVER by_lag - acf ^ 2)) / n) AS band
 FROM correlations
+WINDOW by_lag AS (PARTITION BY series_id, measure ORDER BY lag_no)

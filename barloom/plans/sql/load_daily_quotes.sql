@@ -5,7 +5,8 @@ WITH texts AS (
     FROM daily_quotes
 ), typed AS (
     SELECT series_id, try_strptime(day, '%m/%d/%Y')::DATE AS quote_date,
-           [IF(regexp_full_match(cell, '[+-]?\d+(\.\d+)?'), TRY_CAST(cell AS DOUBLE), NULL) FOR cell IN cells] AS numbers,
+           [IF(regexp_full_match(cell, '[+-]?\d+(\.\d+)?'), TRY_CAST(cell AS DOUBLE), NULL)
+            FOR cell IN cells] AS numbers,
            CASE units[-1] WHEN 'K' THEN 1e3 WHEN 'M' THEN 1e6 ELSE 1 END AS unit
     FROM texts
     WHERE regexp_full_match(day, '\d\d?/\d\d?/\d{4}') AND year(quote_date) >= 1

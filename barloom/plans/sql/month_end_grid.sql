@@ -1,6 +1,7 @@
 -- uses: load_currency_panel
 WITH days AS (
-    SELECT series_id, currency, unnest(generate_series(min(price_date), max(price_date), INTERVAL 1 DAY))::DATE AS month_end
+    SELECT series_id, currency,
+           unnest(generate_series(min(price_date), max(price_date), INTERVAL 1 DAY))::DATE AS month_end
     FROM load_currency_panel GROUP BY series_id, currency
 ), months AS (
     SELECT series_id, currency, last_day(price_date) AS month_end,

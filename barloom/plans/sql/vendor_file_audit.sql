@@ -9,7 +9,8 @@ WITH all_lines AS (
     FROM read_vendor_files GROUP BY ALL
 )
 SELECT file_id,
-       CASE WHEN body IS NULL OR body = '' THEN 'empty' WHEN series_id IS NULL THEN 'bad_header' ELSE 'ok' END AS status,
+       CASE WHEN body IS NULL OR body = '' THEN 'empty'
+            WHEN series_id IS NULL THEN 'bad_header' ELSE 'ok' END AS status,
        series_id, coalesce(n_lines, 0) AS n_lines, coalesce(n_bad_time, 0) AS n_bad_time,
        coalesce(n_bad_price, 0) AS n_bad_price, coalesce(n_kept, 0) AS n_kept,
        coalesce(n_no_volume, 0) AS n_no_volume, coalesce(n_repeated, 0) AS n_repeated, first_ts, last_ts

@@ -35,7 +35,8 @@ class StoredTable:
     """The table in ``folder`` with the declared ``schema``, unique by ``keys``.
 
     Each write has a ``label``; a second write with the same label is skipped. If the table has a time column
-    ``ts`` that never changes for a key, merges read only the span of time that their batch touches.
+    ``ts`` that never changes for a key, merges read only the span of time that their batch touches. The table
+    compacts itself whenever readers would have to open more than ``compact_after`` batches.
     """
 
     spark: SparkSession
@@ -43,6 +44,7 @@ class StoredTable:
     schema: str
     keys: Names
     ts: str | None = "ts"
+    compact_after: int = 256
 
     def has_batch(self, label: str) -> bool:
         """Whether the write with this label is part of the table."""
@@ -87,7 +89,8 @@ class StoredTable:
     def compact(self) -> list[str]:
         """Write the current rows as one batch, so that reads need no shuffle. Returns the folders this supersedes."""
         superseded = [self._path(commit) for commit in self._live_commits()]
-        self._write(self.read(), "snapshot", f"compaction-{uuid.uuid4().hex}")
+        rows = self.read().repartitionByRange(self.ts, *self.keys) if self.ts else self.read()
+        self._write(rows, "snapshot", f"compaction-{uuid.uuid4().hex}")
         return superseded
 
     def _versions_matching(self, cached_rows: DataFrame) -> DataFrame:
@@ -126,3 +129,5 @@ class StoredTable:
         ordered = rows.sortWithinPartitions(self.ts) if self.ts else rows
         ordered.write.options(**parquet_options(rows)).parquet(self._path(commit))
         create_marker(self.spark, f"{self.folder}/_commits/{'.'.join(commit)}")
+        if len(commits) >= self.compact_after and len(self._live_commits()) > self.compact_after:
+            self.compact()

@@ -13,11 +13,11 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.columns import BAR_VALUES, PRICES
+from barloom.columns import BAR_KEYS, BAR_VALUES, PRICES
 from barloom.functions.numeric import all_present
 from barloom.functions.parsing import scientific_number, utc_time
-from barloom.operators.cleaning import coerce_numeric, dedupe_keep_first
-from barloom.operators.reshape import evaluate_once
+from barloom.operators.cleaning import coerce_numeric
+from barloom.operators.reshape import evaluate_once, use_all_cores
 from barloom.session import setting
 
 _HEADER_LINES = 3
@@ -29,9 +29,8 @@ _ID_IN_PATH = r"/file_id=(-?[0-9]+)/[^/]*\z"
 def land_files(files: DataFrame, folder: str) -> None:
     """Add each ``body`` to a landing folder as a file of its own, under ``file_id=<id>``."""
     bodies = files.select("file_id", F.coalesce("body", F.lit("")).alias("body"))
-    tasks = files.sparkSession.sparkContext.defaultParallelism
     # The line end that the writer appends only adds a blank line, which readers ignore.
-    bodies.repartition(tasks, "file_id").write.mode("append").partitionBy("file_id").text(folder)
+    use_all_cores(bodies).write.mode("append").partitionBy("file_id").text(folder)
 
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
@@ -69,9 +68,8 @@ def parse_lines(files: DataFrame) -> DataFrame:
     ticker = F.trim(F.regexp_extract(F.get("lines", 1), _TICKER_LINE, 1))
     status = "CASE WHEN is_empty THEN 'empty' WHEN series_id IS NULL THEN 'bad_header' ELSE 'ok' END AS status"
     lines = (
-        files.select(
-            "file_id", F.expr("coalesce(body, '') = '' AS is_empty"), F.split("body", _LINE_END).alias("lines")
-        )
+        use_all_cores(files.select("file_id", "body"))
+        .select("file_id", F.expr("coalesce(body, '') = '' AS is_empty"), F.split("body", _LINE_END).alias("lines"))
         .withColumn("series_id", F.nullif(ticker, F.lit("")))
         .selectExpr("file_id", status, "series_id", "posexplode(IF(series_id IS NULL, array(''), lines)) AS (at, line)")
         .where(f"at = 0 OR (at >= {_HEADER_LINES} AND line != '')")
@@ -90,7 +88,8 @@ def kept_bars(lines: DataFrame) -> DataFrame:
 
 def first_good_lines(bars: DataFrame) -> DataFrame:
     """One of the ``kept_bars`` per series and time: that of the lowest file, then the lowest line."""
-    return dedupe_keep_first(bars, F.struct("file_id", "line_no"))
+    first = F.min(F.struct("file_id", "line_no", *BAR_VALUES)).alias("line")
+    return bars.groupBy(*BAR_KEYS).agg(first).select(*BAR_KEYS, "line.*")
 
 
 def rejects(lines: DataFrame) -> DataFrame:

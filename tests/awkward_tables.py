@@ -1,4 +1,4 @@
-"""Small input tables that hold every edge case we know of. All of it, the damaged text too, is made up for the tests."""
+"""Small input tables full of edge cases. All of it, the damaged text too, is made up for the tests."""
 
 from datetime import date, datetime, timedelta
 from itertools import cycle
@@ -24,7 +24,8 @@ _TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
-_BAD_DATES = [None, "", "Date", "2/30/2020", "13/1/2020", "1/1/20", "01.02.2020", "1/1/0000", "001/1/2020", "1/2/2020\n"]
+_BAD_DATES = [None, "", "Date", "2/30/2020", "13/1/2020", "1/1/0000"]
+_BAD_DATES += ["1/1/20", "01.02.2020", "001/1/2020", "1/2/2020\n"]
 
 
 def write_table(folder: Path, name: str, rows: list[tuple]) -> None:
@@ -78,11 +79,14 @@ def _hourly_bars(random: np.random.Generator) -> list[tuple]:
 
     runs = [datetime(2025, 5, 11, 23), datetime(2025, 5, 12), datetime(2025, 6, 1), datetime(2025, 6, 10)]
     rows = [(key, *bar, at % 3, runs[at % 7 == 0]) for key, bars in series.items() for at, bar in enumerate(bars)]
-    late = [rows.pop(at) for at in (2100, 2000, 1200, 20)]
+    late = [(*rows.pop(at)[:-1], runs[2]) for at in (2100, 2000, 1200, 20)]
     revised = [("MAIN", bar[0], 2001.0, 2003.0, 1999.0, 2000.0, 7e6, 4, runs[3]) for bar in main[55:65] + main[-9:]]
     # The lowest ids go to rows of the latest run, so they overturn bars that were stored before.
-    overturning = [("MAIN", main[1800][0], None, *main[1800][2:], 5, runs[3]), ("MAIN", *main[1900][:5], 8e6, 5, runs[2])]
-    return _with_ids([*overturning, *rows, *((*row[:-1], runs[2]) for row in late), *revised, *revised, *rows[:9]], random)
+    overturning = [
+        ("MAIN", main[1800][0], None, *main[1800][2:], 5, runs[3]),
+        ("MAIN", *main[1900][:5], 8e6, 5, runs[2]),
+    ]
+    return _with_ids([*overturning, *rows, *late, *revised, *revised, *rows[:9]], random)
 
 
 def _trade_ticks(random: np.random.Generator) -> list[tuple]:
@@ -90,7 +94,10 @@ def _trade_ticks(random: np.random.Generator) -> list[tuple]:
     minutes = np.sort(random.integers(0, 3600, 2500)).tolist()
     prices = np.round(100 + np.cumsum(random.normal(0, 0.1, 2500)), 1).tolist()
     prices[900:1700] = [prices[900]] * 800
-    rows = [("HOT", start + timedelta(minutes=at), price, int(random.pareto(1.5) * 10)) for at, price in zip(minutes, prices)]
+    rows = [
+        ("HOT", start + timedelta(minutes=minute), price, int(random.pareto(1.5) * 10))
+        for minute, price in zip(minutes, prices)
+    ]
     rows += [("FLAT", start + timedelta(seconds=at), 0.3, None) for at in range(80)]
     rows += [("BAD", start, price, 3) for price in (None, nan, inf, -inf)]
     rows += [("ZERO", start, 0.0, 0), ("ZERO", start, -0.0, 2**62), ("ZERO", start + timedelta(days=3), -4.0, -1)]
@@ -109,7 +116,8 @@ def _bar_files(random: np.random.Generator) -> list[tuple]:
     times += ["2024-03-10 02:30:00", " 2024-03-10 02:30:00+05:30 ", "2024-03-10 23:30:00-00:45", "2024-03-10 02:00:60"]
     damaged = [f"2024-04-01 {at:02}:00:00,1,2,{text},1,{text}" for at, text in enumerate(numbers)]
     damaged += [f"{time},1,2,0.5,1" for time in times]
-    damaged += ["", " ", "Datetime,,,,,", "2024-04-02 00:00:00", "2024-04-02 01:00:00,1,1,1,1,1,extra", good[0] + "\r\r"]
+    damaged += ["", " ", "Datetime,,,,,", good[0] + "\r\r"]
+    damaged += ["2024-04-02 00:00:00", "2024-04-02 01:00:00,1,1,1,1,1,extra"]
     bodies = [
         file("AG", [good[3].replace(",", ",x", 1), *good[:50][::-1], good[0], ""]),
         "\N{ZERO WIDTH NO-BREAK SPACE}" + file(" AG ", [line + "1" for line in good[40:]], "\r\n") + "\r",
@@ -160,7 +168,8 @@ def _monthly_prices(random: np.random.Generator) -> list[tuple]:
 def _forecast_requests() -> list[tuple]:
     durations = [(1, "d"), (24, "h"), (0, "h"), (2, " D "), (-1, "h"), (731, "d"), (2**31 - 1, "d"), (None, "h")]
     durations += [(5, "m"), (5, None), (5, "\th")]
-    asked = [(series, *duration) for series in ("MAIN", "FLAT", "Main", None, "", "INCOMPLETE") for duration in durations]
+    tickers = ["MAIN", "FLAT", "Main", None, "", "INCOMPLETE"]
+    asked = [(ticker, *duration) for ticker in tickers for duration in durations]
     asked.append(("BOUNDS", 730, "d"))
     rows = [(FIRST_ID + at, *request, datetime(2025, 6, 19)) for at, request in enumerate(asked)]
     return rows + rows[:5]
@@ -169,9 +178,9 @@ def _forecast_requests() -> list[tuple]:
 def write_awkward_tables(folder: Path) -> None:
     """Write all input tables."""
     random = np.random.default_rng(7)
-    catalogue = [("MAIN", " Gold ", "MAIN"), ("main", "SILVER", "MAIN"), ("FLAT", " ", "MAIN"), ("UNTRADED", "tin", None)]
+    catalogue = [("MAIN", " Gold ", "MAIN"), ("main", "SILVER", "MAIN"), ("FLAT", " ", "MAIN"), ("IDLE", "tin", None)]
     catalogue += [("NO-VOLUME", None, "FLAT"), ("ENDS-OFF-GRID", "gold", "UNKNOWN"), ("NEW-YEAR", "\tzinc", "MAIN")]
-    events = [(date(2019, 12, 2), "first day"), (date(2020, 3, 6), None), (date(2020, 3, 6), " twin "), (None, "undated")]
+    events = [(date(2019, 12, 2), "first"), (date(2020, 3, 6), None), (date(2020, 3, 6), " twin "), (None, "undated")]
     events += [(date(2020, 1, 4), "Saturday"), (date(2020, 2, 29), "leap day"), (date(1999, 1, 1), "too early")]
     tables = {
         "instruments": [(series, metal, None, None, proxy, None) for series, metal, proxy in catalogue],

@@ -124,7 +124,8 @@ def kalman_filter(grid: np.ndarray, params: np.ndarray, integrated: bool) -> tup
     noise = variance[:, None, None] * loading * loading.mT
     state, spread = np.zeros((count, size + 1)), np.zeros_like(noise)
     for own_step, own_noise, own_spread in zip(step[:, :size, :size], noise[:, :size, :size], spread[:, :size, :size]):
-        own_spread[:] = np.linalg.solve(np.eye(size**2) - np.kron(own_step, own_step), own_noise.ravel()).reshape(size, -1)
+        lyapunov = np.eye(size**2) - np.kron(own_step, own_step)
+        own_spread[:] = np.linalg.solve(lyapunov, own_noise.ravel()).reshape(size, size)
 
     first = np.flatnonzero(~np.isnan(grid))[0] + 1 if integrated else 0
     state[:, size] = grid[first - 1] if integrated else 0

@@ -74,7 +74,8 @@ def test_monthly_holdout(spark, data_dir, defined):
             if _is_fittable(grid[:n_train]):
                 params = all_params[(*key, measure)]
                 means, _, gain = _examine(grid[:n_train], len(grid) - n_train, params, measure == "level")
-                expected += [(*key, measure, months[at], grid[at], params, means[at]) for at in range(n_train, len(grid))]
+                later = range(n_train, len(grid))
+                expected += [(*key, measure, months[at], grid[at], params, means[at]) for at in later]
                 gains.append(gain)
     assert np.mean(np.array(gains) <= SLACK) >= 0.9
     assert_rows(result, expected, atol=1e-6)
@@ -88,7 +89,8 @@ def test_hourly_holdout(spark, data_dir, defined):
         n_train = len(grid) * 98 // 100
         if _is_fittable(grid[:n_train]):
             means, _, gain = _examine(grid[:n_train], len(grid) - n_train, all_params[series], False)
-            expected += [(series, times[at], grid[at], all_params[series], means[at]) for at in range(n_train, len(grid))]
+            later = range(n_train, len(grid))
+            expected += [(series, times[at], grid[at], all_params[series], means[at]) for at in later]
             gains.append(gain)
     assert np.mean(np.array(gains) <= SLACK) >= 0.9
     assert_rows(result, expected, atol=1e-6)

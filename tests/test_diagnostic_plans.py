@@ -103,7 +103,8 @@ def test_bar_unit_roots(spark, data_dir, defined):
 
 
 def test_panel_unit_roots(spark, data_dir, defined):
-    panel = defined("load_currency_panel", data_dir).merge(defined("volatility_normalized_changes", data_dir), how="left")
+    changes = defined("volatility_normalized_changes", data_dir)
+    panel = defined("load_currency_panel", data_dir).merge(changes, how="left")
     measures = {"level": "price", "change": "price_change", "normalized_change": "normalized_change"}
     expected = []
     for key, rows in each_series(panel, *PANEL):

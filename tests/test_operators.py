@@ -22,7 +22,8 @@ VALUES = [10, 11, 13, 12, 12, 15]
 
 
 def test_coercion_nulls_everything_that_is_not_a_finite_number(spark):
-    raw = spark.createDataFrame([(1, "1.5", 2.0), (2, "oops", nan), (3, "Infinity", -inf)], "id int, a string, b double")
+    rows = [(1, "1.5", 2.0), (2, "oops", nan), (3, "Infinity", -inf)]
+    raw = spark.createDataFrame(rows, "id int, a string, b double")
     assert sorted(cleaning.coerce_numeric(raw, ["a", "b"]).collect()) == [(1, 1.5, 2), (2, None, None), (3, None, None)]
 
 
@@ -123,7 +124,8 @@ def test_r2_of_constant_labels(spark):
 
 
 def test_salting_changes_no_row(spark):
-    rows, per_key = hourly(spark, hot=range(200), other=[1]), spark.createDataFrame([("hot", 5)], "series_id string, y int")
+    rows = hourly(spark, hot=range(200), other=[1])
+    per_key = spark.createDataFrame([("hot", 5)], "series_id string, y int")
     assert_same_rows(salted_join(rows, per_key, ["series_id"], "ts", "left"), rows.join(per_key, "series_id", "left"))
 
 

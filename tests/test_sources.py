@@ -1,5 +1,6 @@
 """Reading and writing files. The file contents are made up for the tests."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from types import SimpleNamespace
 
@@ -103,8 +104,11 @@ def test_upserts_replace_and_inserts_do_not(spark, table):
 
 
 def test_a_batch_counts_once(spark, table):
+    def add_up(rows):
+        return rows.groupBy(*BAR_KEYS).agg(F.sum("x").alias("x"))
+
     for _ in range(2):
-        table.merge(hourly(spark, a=[10], b=[5]), lambda rows: rows.groupBy(*BAR_KEYS).agg(F.sum("x").alias("x")), "v1.2")
+        table.merge(hourly(spark, a=[10], b=[5]), add_up, "v1.2")
     assert column(table.read(), "x") == [11, 2, 5]
 
 
@@ -126,6 +130,15 @@ def test_compaction_keeps_the_rows_and_the_memory_of_batches(spark, table):
     assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
 
 
+def test_a_table_with_many_batches_compacts_itself(spark, table):
+    eager = replace(table, compact_after=2)
+    for value in (3, 4):
+        eager.upsert(hourly(spark, a=[value]), f"batch-{value}")
+    assert len({file.rpartition("/")[0] for file in eager.read().inputFiles()}) == 1
+    assert column(eager.read(), "x") == [4, 2]
+    assert column(eager.read_batch("batch-4"), "x") == [4]
+
+
 def test_work_folders_lie_in_the_configured_shared_folder(spark):
     assert new_work_folder(spark, "models").startswith(spark.conf.get(SHARED_FOLDER_SETTING))
 
