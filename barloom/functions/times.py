@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,9 +30,15 @@ SEASON_NAMES = ("Winter", "Spring", "Summer", "Fall")
 MICROS_PER_HOUR = 3_600_000_000
 
 
+def on_utc_clock(moment: Moment) -> datetime:
+    """ISO text, a date or a datetime as a zone-less datetime. One that has an offset is moved to UTC first."""
+    parsed = datetime.fromisoformat(str(moment))
+    return parsed.astimezone(timezone.utc).replace(tzinfo=None) if parsed.tzinfo else parsed
+
+
 def timestamp(moment: Moment) -> Column:
-    """A zone-less timestamp literal from ISO text, a date or a naive datetime."""
-    return F.lit(str(moment)).cast("timestamp_ntz")
+    """A zone-less timestamp literal."""
+    return F.lit(str(on_utc_clock(moment))).cast("timestamp_ntz")
 
 
 def add_hours(ts: Column, hours: Column | int) -> Column:
@@ -51,6 +57,11 @@ def micros_between(start: Column, end: Column) -> Column:
     return periods_between(start, end, "1 microsecond")
 
 
+def micros_since_1970(ts: Column) -> Column:
+    """A date or zone-less timestamp as a number. ``unix_micros`` would read it in the session's zone."""
+    return micros_between(timestamp("1970-01-01"), ts)
+
+
 def season(ts: Column | str) -> Column:
     """1 for December to February, then 2, 3 and 4 for each following three months."""
     return (F.month(ts) % 12 / 3).cast("int") + 1

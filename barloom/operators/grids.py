@@ -6,49 +6,64 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.columns import KEYS, Names
-from barloom.functions.times import add_hours, micros_between, periods_between
+from barloom.functions.times import MICROS_PER_HOUR, micros_since_1970, timestamp
 from barloom.functions.windows import in_time_order, next_present, so_far, whole_series
 
 
 class Grid(ABC):
-    """Regularly spaced times, numbered from 0 at the first one that is not before a series' ``origin``."""
+    """Regularly spaced times. A series' grid begins at its ``origin``, which has position 0.
+
+    Times are first turned into whole numbers on which grid times lie ``step`` apart. The rest is integer arithmetic,
+    which Spark does far faster than calendar arithmetic.
+    """
+
+    step: int
 
     @abstractmethod
-    def time_at(self, origin: Column, position: Column) -> Column:
-        """The time of a grid position."""
+    def number(self, ts: Column) -> Column:
+        """The number of a time."""
 
     @abstractmethod
-    def position_from(self, origin: Column, ts: Column) -> Column:
-        """The position of the first grid time at or after ``ts``."""
+    def time(self, number: Column) -> Column:
+        """The grid time that has a number."""
 
-    def holds(self, origin: Column, ts: Column) -> Column:
-        """Whether ``ts`` is a grid time."""
-        return self.time_at(origin, self.position_from(origin, ts)) == ts
+    @abstractmethod
+    def origin(self, first: Column) -> Column:
+        """The number of the first grid time of a series whose first time has the number ``first``."""
 
-    def size(self, origin: Column, last: Column) -> Column:
-        """How many grid times lie from ``origin`` to ``last``, both included."""
-        return self.position_from(origin, last) + self.holds(origin, last).cast("int")
+    def time_at(self, origin: Column, position: Column) -> Column:
+        """The time of a grid position."""
+        return self.time(origin + position * self.step)
 
 
 class HourlyGrid(Grid):
-    """Every hour from the origin, which need not be a full hour."""
+    """Every hour from a series' first time, which need not be a full hour."""
 
-    def time_at(self, origin: Column, position: Column) -> Column:
-        return add_hours(origin, position)
+    step = MICROS_PER_HOUR
+
+    def number(self, ts: Column) -> Column:
+        return micros_since_1970(ts)
 
-    def position_from(self, origin: Column, ts: Column) -> Column:
-        hours = periods_between(origin, ts, "1 hour")
-        return hours + (add_hours(origin, hours) < ts).cast("int")
+    def time(self, number: Column) -> Column:
+        return timestamp("1970-01-01") + F.expr("INTERVAL 1 MICROSECOND") * number
+
+    def origin(self, first: Column) -> Column:
+        return first
 
 
 class MonthEndGrid(Grid):
-    """The last calendar day of every month, for series whose times are dates."""
+    """The last calendar day of every month. Month ends get even numbers, and the days between them odd ones."""
 
-    def time_at(self, origin: Column, position: Column) -> Column:
-        return F.last_day(F.add_months(origin, position.cast("int")))
+    step = 2
+
+    def number(self, ts: Column) -> Column:
+        return ((F.year(ts) - 1970) * 12 + F.month(ts)) * 2 - (ts < F.last_day(ts)).cast("long")
 
-    def position_from(self, origin: Column, ts: Column) -> Column:
-        return ((F.year(ts) - F.year(origin)) * 12 + F.month(ts) - F.month(origin)).cast("long")
+    def time(self, number: Column) -> Column:
+        return F.last_day(F.add_months(F.expr("DATE '1969-12-01'"), (number / 2).cast("int")))
+
+    def origin(self, first: Column) -> Column:
+        return first + F.pmod(first, F.lit(2))
 
 
 HOURS = HourlyGrid()
@@ -61,12 +76,15 @@ def place_on_grid(df: DataFrame, grid: Grid = HOURS, keys: Names = KEYS, ts: str
     This is the sparse form of ``regularize``: gaps show as skipped positions and cost no rows.
     """
     series = whole_series(keys, ts)
-    spanned = df.withColumns({"origin": F.min(ts).over(series), "_last": F.max(ts).over(series)})
-    origin, time = F.col("origin"), F.col(ts)
-    placed = spanned.withColumns(
-        {"n_grid": grid.size(origin, F.col("_last")), "position": grid.position_from(origin, time)}
+    span = {"origin": grid.origin(F.min("_at").over(series)), "_last": F.max("_at").over(series)}
+    return (
+        df.withColumn("_at", grid.number(F.col(ts)))
+        .withColumns(span)
+        .where(f"(_at - origin) % {grid.step} = 0")
+        .withColumn("n_grid", F.expr(f"(_last - origin) DIV {grid.step} + 1"))
+        .withColumn("position", F.expr(f"(_at - origin) DIV {grid.step}"))
+        .drop("_at", "_last")
     )
-    return placed.where(grid.time_at(origin, F.col("position")) == time).drop("_last")
 
 
 def regularize(
@@ -77,20 +95,26 @@ def regularize(
     With ``snap``, ``snapped_<col>`` holds the latest value since the previous grid time, which keeps the prices of
     months that end on a weekend. Each row emits the grid times up to its successor, so no join is needed.
     """
-    neighbours = {"_origin": F.min(ts).over(so_far(keys, ts)), "_next": F.lead(ts).over(in_time_order(keys, ts))}
-    origin, time = F.col("_origin"), F.col(ts)
-    until = F.coalesce(grid.position_from(origin, F.col("_next")), grid.size(origin, time))
+
+    def first_position_from(number: str) -> Column:
+        return F.expr(f"({number} - _origin + {grid.step - 1}) DIV {grid.step}")
+
+    neighbours = {
+        "_origin": grid.origin(F.min("_at").over(so_far(keys, ts))),
+        "_next": F.lead("_at").over(in_time_order(keys, ts)),
+    }
     points = (
-        df.withColumns(neighbours)
-        .withColumns({"_from": grid.position_from(origin, time), "_until": until})
+        df.withColumn("_at", grid.number(F.col(ts)))
+        .withColumns(neighbours)
+        .withColumns({"_from": first_position_from("_at"), "_until": first_position_from("coalesce(_next, _at + 1)")})
         .withColumn("_position", F.expr("explode(IF(_from < _until, sequence(_from, _until - 1), NULL))"))
-        .withColumn("_time", grid.time_at(origin, F.col("_position")))
     )
-    exact = F.col("_time") == time
+    exact = F.expr(f"_origin + _position * {grid.step} = _at")
     values = [F.when(exact, F.col(col)).alias(col) for col in cols]
     if snap:
         values += [F.when(F.expr("_position = _from"), F.col(col)).alias(f"snapped_{col}") for col in cols]
-    return points.select(*keys, F.col("_time").alias(ts), *values, (~exact).alias("is_gap"))
+    time = grid.time_at(F.col("_origin"), F.col("_position"))
+    return points.select(*keys, time.alias(ts), *values, (~exact).alias("is_gap"))
 
 
 def interpolate_time(df: DataFrame, col: str, backfill: bool = False, keys: Names = KEYS, ts: str = "ts") -> DataFrame:
@@ -101,16 +125,15 @@ def interpolate_time(df: DataFrame, col: str, backfill: bool = False, keys: Name
     earlier, order = so_far(keys, ts), in_time_order(keys, ts)
     neighbours = {
         "_before": F.last(col, ignorenulls=True).over(earlier),
-        "_before_ts": F.last("_known_ts", ignorenulls=True).over(earlier),
+        "_before_at": F.last("_known_at", ignorenulls=True).over(earlier),
         "_after": next_present(col).over(order),
-        "_after_ts": next_present("_known_ts").over(order),
+        "_after_at": next_present("_known_at").over(order),
     }
-    before, before_ts, after, after_ts = map(F.col, neighbours)
-    share = F.try_divide(micros_between(before_ts, F.col(ts)), micros_between(before_ts, after_ts))
-    choices = [col, before + (after - before) * share, before] + ([after] if backfill else [])
+    between = F.expr("_before + (_after - _before) * try_divide(_at - _before_at, _after_at - _before_at)")
     return (
-        df.withColumn("_known_ts", F.when(F.isnotnull(col), F.col(ts)))
+        df.withColumn("_at", micros_since_1970(F.col(ts)))
+        .withColumn("_known_at", F.when(F.isnotnull(col), F.col("_at")))
         .withColumns(neighbours)
-        .withColumn(col, F.coalesce(*choices))
-        .drop("_known_ts", *neighbours)
+        .withColumn(col, F.coalesce(col, between, "_before", *(["_after"] if backfill else [])))
+        .drop("_at", "_known_at", *neighbours)
     )

@@ -11,6 +11,9 @@ from barloom.functions.windows import in_time_order
 from barloom.operators.grouped import Series
 from barloom.operators.ordering import tail_per_series
 
+# Only corrupt values are larger. Their squares would overflow, and one such series must not fail a whole job.
+_LARGEST = 1e100
+
 
 @dataclass(frozen=True)
 class LagDesign:
@@ -46,7 +49,7 @@ class LagDesign:
 
     def matrix(self, series: Series) -> np.ndarray:
         """A series' ``columns`` side by side."""
-        return np.column_stack([series[col] for col in self.columns]).astype(float)
+        return np.column_stack([series[col] for col in self.columns]).astype(float).clip(-_LARGEST, _LARGEST)
 
     def features(self, matrix: np.ndarray) -> np.ndarray:
         """The features of every row of ``matrix`` that has enough rows before it.

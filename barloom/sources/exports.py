@@ -7,6 +7,7 @@ from barloom.columns import Names
 from barloom.functions.parsing import decimal_comma_number, month_day_year
 from barloom.operators import cleaning
 from barloom.operators.reshape import evaluate_once, melt
+from barloom.sources.series_csv import series_of_file
 
 CURRENCIES = ("USD", "EUR", "JPY", "CNY", "RUB")
 QUOTE_PRICES = ("price", "open_price", "high_price", "low_price")
@@ -27,10 +28,9 @@ _PANEL_HEADINGS = {"Date": "price_date"} | {currency: currency.lower() for curre
 def _read_export_files(spark: SparkSession, path: str, row_id: str, headings: dict[str, str]) -> DataFrame:
     # Reading each file in one piece makes the row ids rise in file order.
     text = spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
-    file_stem = F.regexp_replace("_metadata.file_name", r"\.[^.]*\z", "")
     return text.select(
         F.monotonically_increasing_id().alias(row_id),
-        F.url_decode(F.replace(file_stem, F.lit("+"), F.lit("%2B"))).alias("series_id"),
+        series_of_file(),
         *(F.col(f"`{heading}`").alias(name) for heading, name in headings.items()),
     )
 

@@ -1,10 +1,14 @@
 """Headed CSV with the time in its first column. It reads back exactly as it was written."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.columns import KEYS, Names
+from barloom.functions.parsing import utc_time
+from barloom.operators.cleaning import coerce_numeric
 from barloom.operators.ordering import sort_by_time
+from barloom.operators.reshape import evaluate_once
 from barloom.sources.folders import replacing
 
 _DIALECT = {"header": True, "escape": '"'}
@@ -32,3 +36,17 @@ def read_series_csv(spark: SparkSession, path: str, schema: StructType | str, ke
     rows = spark.read.csv(path, schema=schema, multiLine=True, enforceSchema=False, mode="FAILFAST", **_DIALECT)
     # CSV cannot tell an empty key from a null one, and keys are never null.
     return rows.fillna("", subset=[key for key in keys if key in rows.columns])
+
+
+def series_of_file() -> Column:
+    """For files that hold one instrument each and are named after it: the file's name without its extension."""
+    stem = F.regexp_replace("_metadata.file_name", r"\.[^.]*\z", "")
+    # Spark reports the name in URL encoding, but leaves a plus sign as it is.
+    return F.url_decode(F.replace(stem, F.lit("+"), F.lit("%2B"))).alias("series_id")
+
+
+def read_instrument_csv(spark: SparkSession, path: str, cols: Names) -> DataFrame:
+    """Read files of one instrument each, as other tools write them: a header, then a time and ``cols`` by position."""
+    text = spark.read.csv(path, schema=", ".join(f"`{col}` string" for col in ("ts", *cols)))
+    timed = text.select(series_of_file(), evaluate_once(utc_time(F.col("ts"))).alias("ts"), *cols)
+    return coerce_numeric(timed.dropna(subset=["ts"]), cols)

@@ -110,6 +110,13 @@ def test_trees_need_an_example_on_both_sides(spark):
     assert flat.valid_ratio is None
 
 
+def test_a_corrupt_series_does_not_fail_the_job(spark):
+    values = _arma([0.8], [], 200)
+    rows, design = hourly(spark, corrupt=np.sign(values) * 1.7e308, sound=values), LagDesign("x", 2)
+    assert np.isfinite(column(fit_arx(rows, design), "slopes", "series_id")).all()
+    assert all(np.isfinite(leaves).all() for leaves in column(fit_gbt(rows, design), "leaves", "series_id"))
+
+
 @pytest.mark.parametrize("fit", [fit_lines, Boosting().fit_folds], ids=["linear", "trees"])
 def test_test_rows_never_affect_the_model(spark, fit):
     values = list(_arma([0.8], [], 200))

@@ -73,6 +73,10 @@ def test_time_range_bounds(spark, inclusive, kept):
     assert column(filter_time_range(hourly(spark, a=VALUES), hour(1), hour(3), inclusive), "x") == kept
 
 
+def test_a_bound_with_an_offset_is_moved_to_utc(spark):
+    assert column(filter_time_range(hourly(spark, a=VALUES), end="2024-01-01T04:00:00+02:00"), "x") == [10, 11]
+
+
 def test_overlapping_slices_each_get_their_rows(spark):
     sliced = slice_time_ranges(hourly(spark, a=[1, 2, 3]), [(None, hour(2)), (hour(0), None)])
     assert sorted(sliced.select("slice_no", "x").collect()) == [(0, 1), (0, 2), (1, 2), (1, 3)]

@@ -13,7 +13,7 @@ from barloom.columns import BAR_KEYS
 from barloom.session import SHARED_FOLDER_SETTING, new_work_folder, shared_folder
 from barloom.sources import exports, vendor_files
 from barloom.sources.folders import write_table
-from barloom.sources.series_csv import read_series_csv, write_series
+from barloom.sources.series_csv import read_instrument_csv, read_series_csv, write_series
 from barloom.sources.stored_table import StoredTable
 from barloom.sources.tables import read_table
 from tests.awkward_tables import NBSP, QUOTED_KEY
@@ -38,6 +38,12 @@ def test_csv_has_a_header_and_is_in_time_order(spark, tmp_path):
     assert [float(line.split(",")[2]) for lines in files for line in lines[1:]] == list(range(300))
 
 
+def test_files_of_one_instrument_are_read_by_position(spark, tmp_path):
+    (tmp_path / "AU.csv").write_text("Datetime,Close,EMA20\n2024-01-02 01:00:00+01:00,101.5,\n")
+    rows = read_instrument_csv(spark, str(tmp_path), ["close_price", "ema20"]).collect()
+    assert rows == [("AU", datetime(2024, 1, 2), 101.5, None)]
+
+
 def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError, match="notes.txt"):
