@@ -1,6 +1,8 @@
 """Column names shared by the whole library."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column
 
 Names = Sequence[str]
 
@@ -13,6 +15,11 @@ BAR_VALUES = (*PRICES, "volume")
 INDICATORS = ("ema20", "rsi14", "atr14", "macd", "macd_signal", "macd_hist")
 
 
+def named(expressions: Mapping[str, Column]) -> list[Column]:
+    """Each expression under its name."""
+    return [expression.alias(name) for name, expression in expressions.items()]
+
+
 def doubles(names: Names) -> str:
     """Schema text that declares every name as a double."""
     return ", ".join(f"`{name}` double" for name in names)

@@ -12,8 +12,8 @@ from barloom.forecasters.base import TableForecaster
 from barloom.forecasters.price_range import RANGE_TARGETS, PriceRangeForecaster
 from barloom.forecasters.volume import HOURLY_LAGS, VolumeForecaster
 from barloom.functions.windows import in_time_order
-from barloom.models.boosting import Boosting, Trees
-from barloom.models.trees import GBT_SCHEMA, fit_gbt
+from barloom.models.boosting import Boosting
+from barloom.models.trees import GBT_SCHEMA, fit_gbt, restore_trees
 from barloom.operators.changes import integrate
 from barloom.operators.features import BAR_INPUTS, close_history, usable_bars
 from barloom.operators.grouped import Results, Series, apply_with_settings, spread
@@ -113,15 +113,18 @@ def _roll_out(rows: DataFrame, models: DataFrame, design: LagDesign) -> DataFram
     }
 
     def roll_out(series: Series, settings: list[dict]) -> Results:
-        if np.isnan(series["step_no"]).sum() < lags:
+        n_past = np.isnan(series["step_no"]).sum()
+        if n_past < lags:
             return
-        trees, state, matrix = Trees.from_row(settings[0]), np.array(settings[0][STATE]), design.matrix(series)
+        trees, matrix = restore_trees(settings[0], design), design.matrix(series)
+        state = np.array(settings[0][STATE])
         last_close = state[CLOSE]
         for row in range(lags, len(matrix)):
-            opening, high, low = bar = state[CLOSE], series["high_price"][row], series["low_price"][row]
+            opening, high, low = state[CLOSE], series["high_price"][row], series["low_price"][row]
             matrix[row, open_at] = opening
             (change,) = trees.predict(design.features(matrix[row - lags : row + 1]))
-            matrix[row, 0] = change = min(max(change, min(bar) - opening), max(bar) - opening)
+            change = np.clip(change, min(opening, high, low) - opening, max(opening, high, low) - opening)
+            matrix[row, 0] = change
             (state,) = STANDARD_WINDOWS.advance(state, np.array([[opening + change, high, low]]))
             matrix[row, indicators_at] = np.ravel(STANDARD_WINDOWS.indicators(state[None]))
         known = {name: series[col][lags:] for name, col in passed_on.items()}

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.columns import BAR_KEYS, BAR_VALUES, KEYS, PRICES, Names
+from barloom.columns import BAR_KEYS, BAR_VALUES, KEYS, PRICES, Names, named
 from barloom.functions import parsing
 from barloom.functions.numeric import all_present, finite
 from barloom.functions.windows import whole_series
@@ -62,8 +62,8 @@ def dedupe_keep_first(df: DataFrame, order: Column | str, keys: Names = BAR_KEYS
     ``totals`` are aggregates over all rows of the key, added as columns or replacing them. Copies collapse before
     the shuffle, so a key repeated a billion times sends one row per task.
     """
-    kept = [F.min_by(col, order).alias(col) for col in df.columns if col not in keys and col not in totals]
-    return df.groupBy(*keys).agg(*kept, *(total.alias(name) for name, total in totals.items()))
+    first = {col: F.min_by(col, order) for col in df.columns if col not in keys}
+    return df.groupBy(*keys).agg(*named(first | totals))
 
 
 def first_arrivals(downloads: DataFrame, **totals: Column) -> DataFrame:

@@ -13,7 +13,7 @@ from barloom.operators.changes import difference
 from barloom.operators.cleaning import drop_incomplete
 from barloom.operators.ordering import last_observation
 from barloom.operators.outliers import repair_outliers
-from barloom.operators.scaling import minmax_scale
+from barloom.operators.scaling import minmax_scale, minmax_stats
 
 WEEKDAY_MARKS = tuple(f"dow_{day}" for day in range(7))
 SEASON_MARKS = tuple(f"season_{season}" for season in range(1, 5))
@@ -81,19 +81,24 @@ def calendar_features(df: DataFrame, ts: str = "ts") -> DataFrame:
     )
 
 
-def volume_features(bars: DataFrame, horizon: DataFrame | None = None, backfill: bool = False) -> DataFrame:
-    """Per bar, its repaired ``volume`` and the ``VOLUME_CALENDAR`` columns, scaled to the series' own range.
+def scaled_calendar(df: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """Add the ``VOLUME_CALENDAR`` columns, scaled to their range over each series' ``history``, by default ``df``.
 
-    The hours of a ``horizon`` are appended with their ``step_no`` and no volume. They are scaled by the range of
-    the bars, so the model sees them as it saw its training rows.
+    Future hours must be scaled by the history, so that a model sees them as it saw its training rows.
     """
-    repaired = repair_outliers(bars.select(*BAR_KEYS, "volume"), "volume", backfill=backfill)
-    rows, learn_on = repaired.selectExpr(*BAR_KEYS, "repaired_volume AS volume"), None
-    if horizon is not None:
-        rows = rows.unionByName(horizon.select(*BAR_KEYS, "step_no"), allowMissingColumns=True)
-        learn_on = F.isnull("step_no")
-    scaled = minmax_scale(calendar_features(rows), _SCALED, learn_on, min_range=NEGLIGIBLE)
-    return scaled.select(*rows.columns, *VOLUME_CALENDAR)
+    stats = None if history is None else minmax_stats(calendar_features(history), list(_SCALED.values()))
+    scaled = minmax_scale(calendar_features(df), _SCALED, stats=stats, min_range=NEGLIGIBLE)
+    return scaled.select(*df.columns, *VOLUME_CALENDAR)
+
+
+def repaired_volumes(bars: DataFrame, backfill: bool = False) -> DataFrame:
+    """The ``volume`` of each bar, with outliers and gaps interpolated."""
+    return repair_outliers(bars, "volume", backfill=backfill).selectExpr(*BAR_KEYS, "repaired_volume AS volume")
+
+
+def volume_features(bars: DataFrame, backfill: bool = False) -> DataFrame:
+    """The 18 columns of the volume model: ``repaired_volumes`` and the ``scaled_calendar``."""
+    return scaled_calendar(repaired_volumes(bars, backfill))
 
 
 def usable_bars(enriched: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.columns import KEYS, Names
+from barloom.columns import KEYS, Names, named
 from barloom.functions.windows import in_time_order, whole_series
 from barloom.operators.reshape import melt
 
@@ -34,16 +34,20 @@ def tail_per_series(df: DataFrame, n: int = 5, keys: Names = KEYS, ts: str = "ts
     return _leading(df, n, keys, F.desc(ts))
 
 
-def last_observation(df: DataFrame, keys: Names = KEYS, ts: Column | str = "ts") -> DataFrame:
-    """The latest row of each series, whole: its nulls are not filled from earlier rows."""
-    return df.groupBy(*keys).agg(*(F.max_by(col, ts).alias(col) for col in df.columns if col not in keys))
+def last_observation(df: DataFrame, keys: Names = KEYS, ts: Column | str = "ts", **totals: Column) -> DataFrame:
+    """The latest row of each series, whole: its nulls are not filled from earlier rows.
+
+    ``totals`` are aggregates over all rows of the series, added as columns.
+    """
+    latest = {col: F.max_by(col, ts) for col in df.columns if col not in keys}
+    return df.groupBy(*keys).agg(*named(latest | totals))
 
 
 def series_ends(df: DataFrame, n: int = 5, keys: Names = KEYS, ts: str = "ts") -> DataFrame:
     """The first ``n`` rows (``side`` "head") and the last row ("last") of each series, with their ``row_no``."""
-    sides = {"head": F.col("row_no") < n, "last": F.expr("row_no = n_rows - 1")}
-    numbered = number_rows(df, keys, ts).where(sides["head"] | sides["last"])
-    return melt(numbered, [*df.columns, "row_no"], sides, "side", "_applies").where("_applies").drop("_applies")
+    head = number_rows(head_per_series(df, n, keys, ts), keys, ts).drop("n_rows")
+    last = last_observation(df, keys, ts, row_no=F.count("*") - 1)
+    return head.withColumn("side", F.lit("head")).unionByName(last.withColumn("side", F.lit("last")))
 
 
 def _rank_swings(df: DataFrame, col: str, n: int, keys: Names, ts: str) -> DataFrame:

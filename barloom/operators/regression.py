@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.columns import KEYS, Names
+from barloom.columns import KEYS, Names, named
 from barloom.functions.distributions import student_t_two_sided
 from barloom.functions.numeric import NEGLIGIBLE, varies
 from barloom.functions.windows import in_time_order, whole_series
@@ -30,7 +30,7 @@ def ttest_mean(df: DataFrame, col: str, mu: float = 0.0, keys: Names = KEYS, **e
     count, mean, spread = F.count(col), F.avg(col), F.stddev_samp(col)
     t_stat = F.when(spread >= NEGLIGIBLE, F.try_divide(mean - mu, spread) * F.sqrt(count))
     aggregates = {"n_values": count, "mean_value": mean, "t_stat": t_stat, **extras}
-    tested = df.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    tested = df.groupBy(*keys).agg(*named(aggregates))
     return tested.withColumn("p_value", student_t_two_sided(F.col("t_stat"), F.col("n_values") - 1))
 
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.columns import KEYS, Names
+from barloom.columns import KEYS, Names, named
 from barloom.functions.numeric import NEGLIGIBLE
 from barloom.functions.windows import whole_series
 
@@ -20,30 +20,46 @@ def standardize(df: DataFrame, cols: Mapping[str, str], keys: Names = KEYS, ts:
     return df.withColumns({name: z_score(col) for name, col in cols.items()})
 
 
+def _bounds(cols: Names, learn_on: Column | None) -> dict[str, Column]:
+    learned = {col: F.col(col) if learn_on is None else F.when(learn_on, F.col(col)) for col in cols}
+    lowest = {f"min_{col}": F.min(value) for col, value in learned.items()}
+    return lowest | {f"max_{col}": F.max(value) for col, value in learned.items()}
+
+
+def minmax_stats(df: DataFrame, cols: Names, keys: Names = KEYS) -> DataFrame:
+    """``min_<col>`` and ``max_<col>`` per series, with which ``minmax_scale`` can scale other rows."""
+    return df.groupBy(*keys).agg(*named(_bounds(cols, None)))
+
+
 def minmax_scale(
     df: DataFrame,
     cols: Mapping[str, str],
     learn_on: Column | None = None,
+    stats: DataFrame | None = None,
     min_range: float = 0.0,
     keys: Names = KEYS,
     ts: str = "ts",
 ) -> DataFrame:
     """Add, for each ``name: column``, ``(x - min) / (max - min)``; 0 if the range is empty or below ``min_range``.
 
-    The range is that of the series' rows where ``learn_on`` holds, by default all of them. Other rows are scaled
-    without clipping, and a series without a value to learn on gives nulls.
+    The range comes from ``stats``, or else from the series' rows where ``learn_on`` holds, by default all of them.
+    Other rows are scaled without clipping, and a series without a value to learn on gives nulls.
     """
-    series = whole_series(keys, ts)
-    bounds, scaled = {}, {}
-    for name, col in cols.items():
-        learned = df[col] if learn_on is None else F.when(learn_on, df[col])
-        bounds[f"_min_{name}"], bounds[f"_max_{name}"] = F.min(learned).over(series), F.max(learned).over(series)
-        offset, extent = f"(`{col}` - `_min_{name}`)", f"(`_max_{name}` - `_min_{name}`)"
-        scaled[name] = F.expr(
+
+    def scaled(col: str) -> Column:
+        offset, extent = f"(`{col}` - `min_{col}`)", f"(`max_{col}` - `min_{col}`)"
+        return F.expr(
             f"CASE WHEN {extent} > 0 AND {extent} >= {min_range}D THEN {offset} / {extent}"
             f" WHEN {offset} IS NOT NULL THEN 0D END"
         )
-    return df.withColumns(bounds).withColumns(scaled).drop(*bounds)
+
+    bounds = _bounds(list(cols.values()), learn_on)
+    if stats is None:
+        series = whole_series(keys, ts)
+        bounded = df.withColumns({name: bound.over(series) for name, bound in bounds.items()})
+    else:
+        bounded = df.join(stats.select(*keys, *bounds), list(keys), "left")
+    return bounded.withColumns({name: scaled(col) for name, col in cols.items()}).drop(*bounds)
 
 
 def normalize_by_volatility(

@@ -38,8 +38,7 @@ def volume_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def future_volume_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume model's calendar columns for the next 24 hours, on the scale of each instrument's history."""
     bars = inputs.bars(spark, data_dir)
-    rows = features.volume_features(bars, horizons.forecast_horizon(bars))
-    return rows.where("step_no IS NOT NULL").select("series_id", "step_no", "ts", *features.VOLUME_CALENDAR)
+    return features.scaled_calendar(horizons.forecast_horizon(bars), history=bars)
 
 
 def minmax_scale_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,21 +6,26 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from barloom.cli import main
 from barloom.forecasters.base import create_forecast, load_model, save_model, train_model
-from barloom.forecasters.close import CloseForecaster
+from barloom.forecasters.close import CloseForecaster, close_design
+from barloom.forecasters.volume import volume_design
 from barloom.jobs import enrich, exploration, forecasting, ingest
 from barloom.jobs.full_run import ForecastRun
 from barloom.jobs.studies import arima_holdout
 from barloom.models.arima_estimation import Order
+from barloom.models.trees import restore_trees
+from barloom.operators.features import close_history, repaired_volumes, scaled_calendar, usable_bars
 from barloom.operators.grids import HOURS
+from barloom.operators.indicators import add_indicators
 from barloom.plans import inputs
 from barloom.session import cut_lineage
 from barloom.sources.tables import read_table, table_path
 from barloom.sources.vendor_files import land_files
-from tests.support import assert_same_rows, column
+from tests.support import assert_same_rows, column, to_pandas
 
 
 def _files(folder: Path) -> dict[Path, bytes]:
@@ -127,6 +132,34 @@ def test_loaded_models_forecast_like_unsaved_ones_and_stay_unchanged(
     assert _files(models_dir) == saved
 
 
+def test_a_model_refuses_other_lags_than_it_was_trained_on(enriched, unsaved_model):
+    with pytest.raises(PythonException, match="trained on 25 lags"):
+        create_forecast(CloseForecaster(lags=30), unsaved_model, enriched).collect()
+
+
+def test_each_forecast_step_is_a_prediction_from_the_steps_before(spark, enriched, unsaved_model):
+    """Taking the forecast for real bars and enriching them from scratch must lead to the same predictions."""
+    bars = enriched.where("series_id = 'ENDS-OFF-GRID'")
+    forecast = cut_lineage(create_forecast(CloseForecaster(), unsaved_model, bars, 40, "h"))
+    prices = [f"{price}_forecast AS {price}_price" for price in ("high", "low", "open")]
+    future = forecast.selectExpr("series_id", "ts", "forecast AS close_price", *prices, "volume_forecast AS volume")
+    volumes = repaired_volumes(usable_bars(bars), backfill=True).unionByName(future.select("series_id", "ts", "volume"))
+    tables = {
+        "close": (close_history(add_indicators(bars.select(future.columns).union(future))), close_design(25, True)),
+        "volume": (scaled_calendar(volumes, history=usable_bars(bars)), volume_design()),
+    }
+    predicted = {}
+    for target, (rows, design) in tables.items():
+        model = unsaved_model.where(f"series_id = 'ENDS-OFF-GRID' AND target = '{target}'").first()
+        features = design.features(design.matrix(to_pandas(rows).sort_values("ts")))
+        predicted[target] = restore_trees(model.asDict(), design).predict(features[-41:])
+
+    steps = to_pandas(forecast).sort_values("ts")
+    reach = steps[["open_forecast", "high_forecast", "low_forecast"]].sub(steps.open_forecast, axis=0)
+    assert steps.volume_forecast.tolist() == pytest.approx(predicted["volume"])
+    assert steps.close_change.tolist() == pytest.approx(predicted["close"].clip(reach.min(axis=1), reach.max(axis=1)))
+
+
 def test_a_missing_model_folder_is_named_in_the_error(enriched, models_dir):
     with pytest.raises(FileNotFoundError, match="No saved model in .*other_model"):
         forecasting.forecast_close(enriched, str(models_dir), "other_model")
