@@ -5,8 +5,6 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barloom.functions.numeric import finite
-
 
 def _special(family: str, function: str, *arguments: Column) -> Column:
     arguments = [argument.cast("double") for argument in arguments]
@@ -15,7 +13,7 @@ def _special(family: str, function: str, *arguments: Column) -> Column:
 
 def normal_cdf(z: Column) -> Column:
     """The standard normal distribution function."""
-    return F.when(finite(z).isNotNull(), _special("Erf", "erfc", z / -math.sqrt(2)) / 2)
+    return F.when(F.abs(z) < math.inf, _special("Erf", "erfc", z / -math.sqrt(2)) / 2)
 
 
 def student_t_two_sided(t: Column, degrees: Column) -> Column:
@@ -29,4 +27,4 @@ def student_t_two_sided(t: Column, degrees: Column) -> Column:
 
 def chi_squared_upper_tail(statistic: Column, degrees: Column) -> Column:
     """The probability of a chi-squared value of at least ``statistic``."""
-    return F.when(finite(statistic).isNotNull(), _special("Gamma", "regularizedGammaQ", degrees / 2, statistic / 2))
+    return F.when(statistic < math.inf, _special("Gamma", "regularizedGammaQ", degrees / 2, statistic / 2))

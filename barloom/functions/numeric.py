@@ -1,9 +1,5 @@
 """Arithmetic that gives null, never an error, NaN or infinity, where a result is undefined."""
 
-import math
-import operator
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,14 +9,15 @@ from barloom.columns import Names
 NEGLIGIBLE = 1e-9
 
 
-def finite(value: Column) -> Column:
-    """``value``, with null in place of NaN and infinities. Spark orders NaN above infinity."""
-    return F.when(F.abs(value) < math.inf, value)
+def finite(col: str) -> Column:
+    """The column as a double, with null in place of bad text, NaN and infinities. Spark orders NaN above infinity."""
+    value = f"try_cast(`{col}` AS double)"
+    return F.expr(f"IF(abs({value}) < double('inf'), {value}, NULL)")
 
 
 def all_present(cols: Names) -> Column:
     """True where none of the columns is null."""
-    return reduce(operator.and_, map(F.isnotnull, cols))
+    return F.expr(" AND ".join(f"`{col}` IS NOT NULL" for col in cols))
 
 
 def percent_move(value: Column, previous: Column) -> Column:

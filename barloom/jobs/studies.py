@@ -27,7 +27,7 @@ from barloom.operators.features import (
 )
 from barloom.operators.grids import Grid
 from barloom.operators.grouped import spread
-from barloom.operators.lags import LagDesign, lag_matrix_multi
+from barloom.operators.lags import Examples, LagDesign, lag_matrix_multi
 from barloom.operators.metrics import METRICS, regression_metrics
 from barloom.operators.ordering import last_observation
 from barloom.operators.slices import filter_time_range
@@ -35,8 +35,8 @@ from barloom.operators.splits import new_years, split_by_date
 from barloom.sources.folders import write_table
 
 
-def _predict_no_change(features: np.ndarray, _labels: np.ndarray, train_sizes: Sequence[int]) -> Iterator[Line]:
-    return (Line(0.0, np.zeros(features.shape[1])) for _ in train_sizes)
+def _predict_no_change(examples: Examples, train_sizes: Sequence[int]) -> Iterator[Line]:
+    return (Line(0.0, np.zeros(len(examples.design.feature_sources))) for _ in train_sizes)
 
 
 # The close models are compared on three lags.

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from barloom.operators.lags import Examples
+
 TREES_SCHEMA = "n_trees int, base double, split_on array<int>, split_at array<double>, leaves array<double>"
 
 # Feature values are summed in chunks of this many, which fit in the CPU's cache.
@@ -153,8 +155,8 @@ class Boosting:
                 best = len(errors) - 1
         return Trees(base, *map(np.stack, zip(*trees[: best + 1])))
 
-    def fit_folds(self, features: np.ndarray, labels: np.ndarray, train_sizes: Sequence[int]) -> Iterator[Trees]:
+    def fit_folds(self, examples: Examples, train_sizes: Sequence[int]) -> Iterator[Trees]:
         """Fit on the first ``size`` examples for each size; the last fifth of them only decides when to stop."""
         for size in train_sizes:
             cut = size * 4 // 5
-            yield self.fit((features[:cut], labels[:cut]), (features[cut:size], labels[cut:size]))
+            yield self.fit(examples.between(0, cut), examples.between(cut, size))

@@ -2,9 +2,12 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
+from barloom.operators.lags import Examples
+
 # Directions of the standardised features that are weaker than this, relative to the strongest, are collinear.
 _RANK_TOLERANCE = 3e-9
 # A feature that varies by less than this share of its size is constant.
@@ -23,19 +26,21 @@ class Line:
         return self.intercept + features @ self.slopes
 
 
-def fit_lines(features: np.ndarray, labels: np.ndarray, train_sizes: Sequence[int]) -> Iterator[Line]:
+def fit_lines(examples: Examples, train_sizes: Sequence[int]) -> Iterator[Line]:
     """Fit, with an intercept, on the first ``size`` examples for each of the rising ``train_sizes``.
 
     Among equally good fits the one with the smallest slopes is taken. The examples so far are held as one small
     triangular factor, so each is read once however many folds train on it.
     """
-    origin = np.append(features[0], labels[0])
-    factor, done = np.zeros((1, len(origin) + 1)), 0
-    for size in train_sizes:
-        # Measuring from the first example makes a constant column exactly zero.
-        added = np.column_stack([features[done:size], labels[done:size]]) - origin
-        factor = np.linalg.qr(np.vstack([factor, np.insert(added, 0, 1.0, axis=1)]), mode="r")
-        means, done = origin + factor[0, 1:] / factor[0, 0], size
+    # Measuring from the first example makes a constant column exactly zero.
+    origin = np.append(*examples.between(0, 1))
+    factor = np.zeros((1, len(origin) + 1))
+    for done, size in pairwise([0, *train_sizes]):
+        for chunk in examples.in_chunks(done, size):
+            rows = np.insert(np.column_stack(chunk) - origin, 0, 1.0, axis=1)
+            factor = np.linalg.qr(np.vstack([factor, rows]), mode="r")
+        # The first row of the factor holds the means, and the others the centred columns.
+        means = origin + factor[0, 1:] / factor[0, 0]
         slopes = _smallest_solution(factor[1:, 1:-1], factor[1:, -1], _CONSTANT * abs(means[:-1]) * np.sqrt(size))
         yield Line(means[-1] - means[:-1] @ slopes, slopes)
 

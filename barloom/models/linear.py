@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from barloom.columns import KEYS, Names
 from barloom.models.least_squares import fit_lines
 from barloom.operators.grouped import Results, Series, apply_to_series
-from barloom.operators.lags import LagDesign
+from barloom.operators.lags import Examples, LagDesign
 
 LINE_SCHEMA = "n_train long, train_mse double, intercept double, slopes array<double>"
 
@@ -19,12 +19,12 @@ def fit_arx(df: DataFrame, design: LagDesign, keys: Names = KEYS, ts: str = "ts"
     """
 
     def fit(series: Series) -> Results:
-        matrix = design.matrix(series)
-        n_train = len(matrix) - design.lags
+        examples = Examples(design, design.matrix(series))
+        n_train = len(examples)
         if n_train >= design.min_examples:
-            features, labels = design.features(matrix), design.labels(matrix)
-            (line,) = fit_lines(features, labels, [n_train])
-            train_mse = np.mean((labels - line.predict(features)) ** 2)
+            (line,) = fit_lines(examples, [n_train])
+            errors = [labels - line.predict(features) for features, labels in examples.in_chunks(0, n_train)]
+            train_mse = np.mean(np.concatenate(errors) ** 2)
             yield {"n_train": n_train, "train_mse": train_mse, "intercept": line.intercept, "slopes": list(line.slopes)}
 
     rows = df.select(*keys, ts, *design.columns).dropna(subset=design.columns)

@@ -18,7 +18,7 @@ def _replace(df: DataFrame, cols: Names, function: Callable[[Column], Column]) -
 
 def coerce_numeric(df: DataFrame, cols: Names = BAR_VALUES) -> DataFrame:
     """Cast columns to finite doubles; bad text, NaN and infinities become null."""
-    return _replace(df, cols, lambda value: finite(value.try_cast("double")))
+    return df.withColumns({col: finite(col) for col in cols})
 
 
 def clean_locale_numbers(df: DataFrame, cols: Names) -> DataFrame:
@@ -56,20 +56,20 @@ def union_batches(batches: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, numbered)
 
 
-def dedupe_keep_first(df: DataFrame, order: Column | str, keys: Names = BAR_KEYS, **totals: Column) -> DataFrame:
-    """Keep, whole, the row of each key that comes first in ``order``.
+def dedupe_keep_first(df: DataFrame, order: str, keys: Names = BAR_KEYS, **totals: Column) -> DataFrame:
+    """Keep, whole, the row of each key that has the lowest value in the column ``order``.
 
     ``totals`` are aggregates over all rows of the key, added as columns or replacing them. Copies collapse before
     the shuffle, so a key repeated a billion times sends one row per task.
     """
-    first = {col: F.min_by(col, order) for col in df.columns if col not in keys}
-    return df.groupBy(*keys).agg(*named(first | totals))
+    first = [F.expr(f"min_by(`{col}`, `{order}`) AS `{col}`") for col in df.columns if col not in (*keys, *totals)]
+    return df.groupBy(*keys).agg(*first, *named(totals))
 
 
 def first_arrivals(downloads: DataFrame, **totals: Column) -> DataFrame:
     """The version of each bar that was downloaded first, complete or not, with nulls for unusable numbers."""
     winners = dedupe_keep_first(downloads, "bar_id", **totals)
-    return coerce_numeric(winners.select(*BAR_KEYS, "bar_id", *BAR_VALUES, *totals))
+    return coerce_numeric(winners.selectExpr(*BAR_KEYS, "bar_id", *BAR_VALUES, *totals))
 
 
 def clean_bars(downloads: DataFrame) -> DataFrame:
@@ -85,5 +85,5 @@ def blank_incomplete(bars: DataFrame) -> DataFrame:
 
 def clean_ticks(ticks: DataFrame, carried: Names = ("quantity",)) -> DataFrame:
     """Each trade with a finite price once. Redeliveries are exact copies."""
-    priced = ticks.where(finite(F.col("price")).isNotNull())
+    priced = ticks.where(finite("price").isNotNull())
     return priced.select("tick_id", "series_id", "ts", "price", *carried).distinct()

@@ -19,6 +19,15 @@ Series = dict[str, np.ndarray]
 Results = Iterable[Mapping[str, object]]
 
 _TASKS_PER_CORE = 3
+_MIN_TASK_BYTES = 1 << 20
+
+
+def _task_count(df: DataFrame) -> int:
+    """A few tasks for every core, and for a large table the session's full number of shuffle partitions."""
+    spark = df.sparkSession
+    estimated_bytes = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    by_size = min(estimated_bytes // _MIN_TASK_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(by_size, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
 def spread(df: DataFrame, keys: Names) -> DataFrame:
@@ -26,9 +35,7 @@ def spread(df: DataFrame, keys: Names) -> DataFrame:
 
     Windows and groupings by the same keys that follow need no further shuffle.
     """
-    spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(configured, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism), *keys)
+    return df.repartition(_task_count(df), *keys)
 
 
 def extended_schema(df: DataFrame, kept: Names, added: str) -> StructType:
@@ -69,8 +76,9 @@ def apply_with_settings(
         results = task(_to_series(rows, keys, ts), own_settings.to_pylist())
         return _to_table(dict(zip(keys, key)), results, arrow_schema)
 
+    tasks = _task_count(df)
     # Fresh column identities let both sides descend from the same DataFrame.
-    left, right = (spread(side.toDF(*side.columns), keys).groupBy(*keys) for side in (df, settings))
+    left, right = (side.toDF(*side.columns).repartition(tasks, *keys).groupBy(*keys) for side in (df, settings))
     return left.cogroup(right).applyInArrow(run, schema)
 
 

@@ -1,5 +1,6 @@
 """Turning a series into supervised examples: each row is predicted from the rows before it."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -65,6 +66,26 @@ class LagDesign:
         return matrix[self.lags :, 0]
 
 
+@dataclass(frozen=True)
+class Examples:
+    """The examples of one series, numbered from 0. Only the stretch that is asked for is ever expanded."""
+
+    design: LagDesign
+    matrix: np.ndarray
+
+    def __len__(self) -> int:
+        return max(len(self.matrix) - self.design.lags, 0)
+
+    def between(self, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
+        """The features and labels of the examples from ``start`` to before ``stop``."""
+        rows = self.matrix[start : stop + self.design.lags]
+        return self.design.features(rows), self.design.labels(rows)
+
+    def in_chunks(self, start: int, stop: int, size: int = 4096) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``between`` in pieces, so that memory does not grow with the number of features times the examples."""
+        return (self.between(first, min(first + size, stop)) for first in range(start, stop, size))
+
+
 def lag_matrix_multi(df: DataFrame, design: LagDesign, keys: Names = KEYS, ts: str = "ts") -> DataFrame:
     """The rows that have enough rows before them, with ``label`` and ``features``, which end in a constant 1."""
     earlier = in_time_order(keys, ts).rowsBetween(-design.lags, -1)

@@ -19,6 +19,7 @@ MIN_VALUES = 30
 
 # A regressor is redundant if the ones before it leave less than this share of its length unexplained.
 _SINGULAR = 1e-9
+_CHUNK_ROWS = 2048
 
 
 @dataclass(frozen=True)
@@ -48,9 +49,13 @@ _TWO_SERIES = _ResponseSurface(-18.86, -2.62, 0.92, (2.92, 1.5012, 0.039796), (2
 def _regression(values: np.ndarray, lags: int, constant: bool) -> np.ndarray:
     """The triangular QR factor of the columns: constant, previous value, ``lags`` earlier changes, change."""
     changes = sliding_window_view(np.diff(values), lags + 1)[:, ::-1]
-    level = values[lags:-1]
-    fixed = [np.ones_like(level), level - level[0]] if constant else [level]
-    return np.linalg.qr(np.vstack([*fixed, changes[:, 1:].T, changes[:, 0]]).T, mode="r")
+    level, factor = values[lags:-1], np.empty((0, lags + 2 + constant))
+    fixed = np.column_stack([np.ones_like(level), level - level[0]] if constant else [level])
+    for first in range(0, len(level), _CHUNK_ROWS):
+        rows = slice(first, first + _CHUNK_ROWS)
+        chunk = np.hstack([fixed[rows], changes[rows, 1:], changes[rows, :1]])
+        factor = np.linalg.qr(np.vstack([factor, chunk]), mode="r")
+    return factor
 
 
 def _dickey_fuller(values: np.ndarray, max_lag: int | None, choose_lag: bool, constant: bool) -> dict:

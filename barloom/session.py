@@ -62,7 +62,9 @@ def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` in the executors' cache while several actions read it."""
-    df.persist()
+    # Otherwise a small batch keeps all its shuffle partitions, and is later written as that many tiny files.
+    with setting(df.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True):
+        df.persist()
     try:
         yield df
     finally:

@@ -66,8 +66,9 @@ class StoredTable:
 
     def newest(self, versions: DataFrame) -> DataFrame:
         """The newest of the given versions of each key."""
-        values = [F.max_by(col, VERSION).alias(col) for col in versions.columns if col not in (*self.keys, VERSION)]
-        return versions.groupBy(*self.keys).agg(*values).select(*versions.drop(VERSION).columns)
+        columns = [col for col in versions.columns if col != VERSION]
+        values = [F.expr(f"max_by(`{col}`, {VERSION}) AS `{col}`") for col in columns if col not in self.keys]
+        return versions.groupBy(*self.keys).agg(*values).select(*columns)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Store ``rows``, which are unique by key, in place of any earlier rows with their keys."""

@@ -56,7 +56,7 @@ class LatestPrices(LiveTable):
             return _last_two_closes(rows.select("series_id", F.explode("closes").alias("tick")))
 
         # Taking the latest trade is not disturbed by copies, so they need not be removed.
-        priced = batch.where(finite(F.col("price")).isNotNull())
+        priced = batch.where(finite("price").isNotNull())
         ticks = priced.select("series_id", F.struct("ts", "tick_id", "price").alias("tick"))
         self.closes.merge(_last_two_closes(ticks), combine, label)
 

@@ -9,7 +9,7 @@ from barloom.models.boosting import Boosting, Trees
 from barloom.models.least_squares import fit_lines
 from barloom.models.linear import fit_arx
 from barloom.models.trees import fit_gbt
-from barloom.operators.lags import LagDesign
+from barloom.operators.lags import Examples, LagDesign
 from tests.support import column, hour, hourly
 
 
@@ -60,9 +60,10 @@ def test_unsupported_orders_are_refused():
 
 
 def test_collinear_features_share_their_slope_in_their_own_units():
-    x = np.arange(10.0)
-    (line,) = fit_lines(np.column_stack([x, 2 * x, np.full(10, 0.1)]), 1 + 5 * x, [10])
-    assert [line.intercept, *line.slopes] == pytest.approx([1, 1, 2, 0])
+    x = _arma([], [], 10)
+    design = LagDesign("y", 1, ("x", "double", "constant"), ("x", "double", "constant"))
+    (line,) = fit_lines(Examples(design, np.column_stack([1 + 5 * x, x, 2 * x, np.full(10, 0.1)])), [9])
+    assert [line.intercept, *line.slopes] == pytest.approx([1, 0, 0, 0, 0, 1, 2, 0])
 
 
 def test_a_linear_model_finds_the_effect_of_another_column(spark):
