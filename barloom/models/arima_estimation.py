@@ -1,6 +1,7 @@
 """Maximum-likelihood estimates and predictions of ARIMA models for the batch of series that a task holds."""
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,8 +14,11 @@ from barloom.models import kalman
 _LIMIT = 6.0
 _STARTS = [(ar, ma) for ar in (0.0, -0.5, 0.5, 1.5, 3.0) for ma in (0.0, -0.4, 0.4, 1.2)]
 _PROBE = 1e-3
+_FLATTEST_BEND = 1e-4
+_LONGEST_STRIDE = 0.75
 _STEP_LENGTHS = np.array([1.0, 2.0, 0.4, 0.08])
 _MAX_ITERATIONS = 60
+# A series has converged once a step gains less log-likelihood than this.
 _TOLERANCE = 5e-4
 
 
@@ -76,59 +80,76 @@ def _profile(order: Order, points: np.ndarray, gaps: np.ndarray, data: np.ndarra
     return np.where(np.isfinite(log_likelihood), log_likelihood, -np.inf), shift, variance
 
 
-def _newton_directions(gain_at: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
-    """An uphill step per series from finite differences; ``gain_at`` scores offsets from the current points."""
-    unit, (first, second) = np.eye(size), np.triu_indices(size, 1)
-    gains = gain_at(_PROBE * np.hstack([unit, -unit, unit[:, first] + unit[:, second]])[..., None])
-    ahead, behind, diagonal = np.split(np.where(np.isfinite(gains), gains, 0.0), [size, 2 * size])
-    curvature = np.zeros((gains.shape[1], size, size))
-    curvature[:, range(size), range(size)] = (ahead + behind).T
-    curvature[:, second, first] = (diagonal - ahead[first] - ahead[second]).T
-    bends, axes = np.linalg.eigh(curvature / _PROBE**2)
-    slopes = (axes * ((ahead - behind).T / (2 * _PROBE))[:, :, None]).sum(axis=1)
-    # Treating every bend as downward turns saddles into climbs.
-    strides = np.clip(slopes / np.maximum(abs(bends), 1e-4), -0.75, 0.75)
-    return (axes * strides[:, None]).sum(axis=2).T
+class _Search:
+    """Newton's method for several series in step. A series stays ``active`` until its moves stop gaining."""
+
+    def __init__(self, order: Order, gaps: np.ndarray, data: np.ndarray):
+        self._order, self._gaps, self._data = order, gaps, data
+        self.points = np.zeros((order.p + order.q, len(gaps)))
+        self.heights = np.full(len(gaps), -np.inf)
+        self.active = np.arange(len(gaps))
+
+    def run(self) -> None:
+        """Climb from the best of a fixed set of starting points, which includes white noise."""
+        starts = [[*(ar, 0.0)[: self._order.p], *(ma, 0.0)[: self._order.q]] for ar, ma in _STARTS]
+        self._take_best(np.transpose(starts)[..., None])
+        for _ in range(_MAX_ITERATIONS):
+            if not len(self.active):
+                break
+            self._take_best(self._newton_steps()[:, None] * _STEP_LENGTHS[:, None])
+
+    def _heights_at(self, candidates: np.ndarray) -> np.ndarray:
+        return _profile(self._order, candidates, self._gaps[self.active], self._data[self.active])[0]
+
+    def _take_best(self, moves: np.ndarray) -> None:
+        """Make the best of the candidate moves of each active series, if it leads uphill."""
+        active = self.active
+        candidates = np.clip(self.points[:, None, active] + moves, -_LIMIT, _LIMIT)
+        reached, before = self._heights_at(candidates), self.heights[active]
+        best, top = reached.argmax(axis=0), reached.max(axis=0)
+        rises = np.flatnonzero(top > before)
+        self.points[:, active[rises]] = candidates[:, best[rises], rises]
+        self.heights[active[rises]] = top[rises]
+        self.active = active[top > before + _TOLERANCE]
+
+    def _newton_steps(self) -> np.ndarray:
+        """An uphill step for each active series, from finite differences around its point."""
+        size = len(self.points)
+        unit, (first, second) = np.eye(size), np.triu_indices(size, 1)
+        probes = _PROBE * np.hstack([unit, -unit, unit[:, first] + unit[:, second]])
+        gains = self._heights_at(self.points[:, None, self.active] + probes[..., None]) - self.heights[self.active]
+        ahead, behind, diagonal = np.split(np.where(np.isfinite(gains), gains, 0.0), [size, 2 * size])
+
+        gradient = (ahead - behind).T / (2 * _PROBE)
+        curvature = np.zeros((len(self.active), size, size))
+        curvature[:, range(size), range(size)] = (ahead + behind).T / _PROBE**2
+        curvature[:, second, first] = (diagonal - ahead[first] - ahead[second]).T / _PROBE**2
+        bends, axes = np.linalg.eigh(curvature)
+        slopes = (axes * gradient[:, :, None]).sum(axis=1)
+        # Treating every bend as downward turns saddles into climbs.
+        strides = np.clip(slopes / np.maximum(abs(bends), _FLATTEST_BEND), -_LONGEST_STRIDE, _LONGEST_STRIDE)
+        return (axes * strides[:, None]).sum(axis=2).T
 
 
 def estimate(samples: Sequence[Sample], order: Order) -> list[dict]:
-    """Per sample: ``params`` (mean, AR and MA coefficients, noise variance), ``log_likelihood`` and ``converged``.
+    """Per sample: ``n_obs``, ``params`` (mean, AR, MA, noise variance), ``log_likelihood`` and ``converged``.
 
     A sample without a likelihood, such as a constant one, gets zero coefficients and is not converged.
     """
     centres = np.array([0.0 if order.d else sample.values.mean() for sample in samples])
     gaps, data = _align(samples, order, centres)
-    size = order.p + order.q
-    points, heights = np.zeros((size, len(samples))), np.full(len(samples), -np.inf)
-    active = np.arange(len(samples))
-
-    def height_at(candidates: np.ndarray) -> np.ndarray:
-        return _profile(order, candidates, gaps[active], data[active])[0]
-
-    def climb(offsets: np.ndarray) -> np.ndarray:
-        """Move each active series by its best offset, if that is uphill; return those that gained enough."""
-        candidates = np.clip(points[:, None, active] + offsets, -_LIMIT, _LIMIT)
-        reached, before = height_at(candidates), heights[active]
-        best, top = reached.argmax(axis=0), reached.max(axis=0)
-        rises = np.flatnonzero(top > before)
-        points[:, active[rises]], heights[active[rises]] = candidates[:, best[rises], rises], top[rises]
-        return active[top > before + _TOLERANCE]
-
-    starts = [[*(ar, 0.0)[: order.p], *(ma, 0.0)[: order.q]] for ar, ma in _STARTS]
-    active = climb(np.transpose(starts)[..., None])
-    for _ in range(_MAX_ITERATIONS):
-        if not len(active):
-            break
-        directions = _newton_directions(lambda step: height_at(points[:, None, active] + step) - heights[active], size)
-        active = climb(directions[:, None] * _STEP_LENGTHS[:, None])
-
-    _, shift, variance = (np.nan_to_num(part[0]) for part in _profile(order, points[:, None], gaps, data))
-    params = np.vstack([centres + shift, order.coefficients(points), variance]).T
-    fitted = np.isfinite(heights)
-    converged = fitted & ~np.isin(np.arange(len(samples)), active)
+    search = _Search(order, gaps, data)
+    search.run()
+    _, shift, variance = (np.nan_to_num(part[0]) for part in _profile(order, search.points[:, None], gaps, data))
+    params = np.vstack([centres + shift, order.coefficients(search.points), variance]).T
     return [
-        {"n_obs": len(sample.values), "params": row, "log_likelihood": height if has_fit else None, "converged": done}
-        for sample, row, height, has_fit, done in zip(samples, params.tolist(), heights, fitted, converged.tolist())
+        {
+            "n_obs": len(sample.values),
+            "params": params[row].tolist(),
+            "log_likelihood": height if math.isfinite(height) else None,
+            "converged": math.isfinite(height) and row not in search.active,
+        }
+        for row, (sample, height) in enumerate(zip(samples, search.heights.tolist()))
     ]
 
 

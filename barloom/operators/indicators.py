@@ -97,7 +97,7 @@ class _Scan:
                 for run in runs:
                     if run.opens_series:
                         identity = {col: batch[col][run.first_row].as_py() for col in (*self.keys, "_row")}
-                        edges[1:] = [{**identity, "head": []}]
+                        edges = [*edges[:1], {**identity, "head": []}]
                     block = edges[-1]
                     block["head"] += run.prices.ravel()[: head_size - len(block["head"])].tolist()
                     block["end_state"] = run.states[-1].tolist()

@@ -55,19 +55,13 @@ def ols_residuals(df: DataFrame, lines: Mapping[str, tuple[str, str]], keys: Nam
     It is exactly 0 where the fit is perfect, and null where ``x`` is constant.
     """
     series = whole_series(keys, ts)
-    fits, residuals = {}, {}
+    residuals, denoised = {}, {}
     for name, (y, x) in lines.items():
-        fit = {
-            f"_slope_{name}": F.regr_slope(y, x),
-            f"_intercept_{name}": F.regr_intercept(y, x),
-            f"_covariance_{name}": F.covar_pop(y, x),
-            f"_variance_{name}": F.var_pop(y),
-        }
-        fits |= {col: aggregate.over(series) for col, aggregate in fit.items()}
-        slope, intercept, covariance, variance = map(F.col, fit)
-        is_perfect = variance - slope * covariance <= variance * PERFECT_FIT
-        residuals[name] = F.when(is_perfect, 0.0).otherwise(F.col(y) - intercept - slope * F.col(x))
-    return df.withColumns(fits).withColumns(residuals).drop(*fits)
+        line = F.regr_intercept(y, x).over(series) + F.regr_slope(y, x).over(series) * F.col(x)
+        residuals[name] = F.col(y) - line
+        is_perfect = F.var_pop(name).over(series) <= F.var_pop(y).over(series) * PERFECT_FIT
+        denoised[name] = F.when(is_perfect, 0.0).otherwise(F.col(name))
+    return df.withColumns(residuals).withColumns(denoised)
 
 
 def ols_coef_test(

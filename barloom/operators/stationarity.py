@@ -58,23 +58,31 @@ def _regression(values: np.ndarray, lags: int, constant: bool) -> np.ndarray:
     return factor
 
 
+def _is_degenerate(values: np.ndarray, factor: np.ndarray) -> bool:
+    """Whether the values are constant up to rounding, or their regression is singular or perfect."""
+    unexplained, lengths = abs(np.diag(factor)), np.linalg.norm(factor, axis=0)
+    is_constant = np.ptp(values) <= _SINGULAR * abs(values[0])
+    is_singular = (unexplained <= _SINGULAR * lengths).any()
+    return is_constant or is_singular or unexplained[-1] ** 2 <= PERFECT_FIT * lengths[-1] ** 2
+
+
 def _dickey_fuller(values: np.ndarray, max_lag: int | None, choose_lag: bool, constant: bool) -> dict:
-    n, level = len(values), int(constant)
+    n, level_column = len(values), int(constant)
     # Schwert's rule for the longest lag, within what the series can support.
     lags = min(math.ceil(12 * (n / 100) ** 0.25) if max_lag is None else max_lag, n // 2 - 2)
     factor = _regression(values, lags, constant)
-    unexplained, lengths = abs(np.diag(factor)), np.linalg.norm(factor, axis=0)
-    if (unexplained <= _SINGULAR * lengths).any() or unexplained[-1] ** 2 <= PERFECT_FIT * lengths[-1] ** 2:
+    if _is_degenerate(values, factor):
         return {"used_lag": None, "n_obs": None, "tau": None}
     if choose_lag:
         # The candidates are nested, so the last column of one factor holds the residual sums of them all.
-        residual_sums = np.cumsum(factor[::-1, -1] ** 2)[::-1][level + 1 :]
+        residual_sums = np.cumsum(factor[::-1, -1] ** 2)[::-1][level_column + 1 :]
         lags = int(np.argmin((n - 1 - lags) * np.log(residual_sums) + 2 * np.arange(lags + 1)))
         factor = _regression(values, lags, constant)
     n_obs = n - 1 - lags
-    level_row = np.linalg.inv(factor[:-1, :-1])[level]
-    noise = abs(factor[-1, -1]) / math.sqrt(n_obs - len(level_row))
-    return {"used_lag": lags, "n_obs": n_obs, "tau": level_row @ factor[:-1, -1] / (noise * np.linalg.norm(level_row))}
+    inverse_row = np.linalg.inv(factor[:-1, :-1])[level_column]
+    coefficient = inverse_row @ factor[:-1, -1]
+    standard_error = abs(factor[-1, -1]) / math.sqrt(n_obs - len(inverse_row)) * np.linalg.norm(inverse_row)
+    return {"used_lag": lags, "n_obs": n_obs, "tau": coefficient / standard_error}
 
 
 def _unit_root_statistics(
