@@ -1,8 +1,12 @@
 """Output folders on any file system that Spark can write to."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _SUCCESS_MARKER = "_SUCCESS"
+# How the entries of a finished or an interrupted write begin.
+_RESULT_NAMES = ("part-", "target=", "_temporary", ".spark-staging", _SUCCESS_MARKER)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -10,12 +14,17 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in ``folder``; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def _entries(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, or the name of a file."""
+    file_system, location = _locate(spark, path)
+    statuses = file_system.listStatus(location) if file_system.exists(location) else []
+    return [status.getPath().getName() for status in statuses]
+
+
+def matching_names(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names of the paths that match a glob, last first. They are fetched one by one, so stopping early is cheap."""
+    file_system, location = _locate(spark, pattern)
+    return (status.getPath().getName() for status in reversed(file_system.globStatus(location) or []))
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -38,13 +47,9 @@ def require_complete(spark: SparkSession, folder: str, content: str) -> None:
 
 def replacing(df: DataFrame, folder: str) -> DataFrameWriter:
     """A writer that replaces an earlier result in ``folder``, and refuses a folder that holds anything else."""
-    foreign = [
-        name
-        for name in list_names(df.sparkSession, folder)
-        if not name.startswith(("part-", "target=", "_temporary", ".spark-staging", _SUCCESS_MARKER))
-    ]
-    if foreign:
-        raise FileExistsError(f"{folder} holds {foreign[0]!r}, which is not an earlier result; choose another folder")
+    for name in _entries(df.sparkSession, folder):
+        if not name.startswith(_RESULT_NAMES):
+            raise FileExistsError(f"{folder} holds {name!r}, which is not an earlier result; choose another folder")
     return df.write.mode("overwrite").options(
         **{"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
     )

@@ -5,8 +5,9 @@ it changes and not what the table holds, a stopped write leaves the table as it
 or removed. Readers take the newest version of each key. One writer at a time is assumed.
 """
 
+import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from barloom.columns import Names
 from barloom.operators.slices import filter_time_range
 from barloom.session import cached
-from barloom.sources.folders import create_marker, list_names, parquet_options
+from barloom.sources.folders import create_marker, matching_names, parquet_options
 
 VERSION = "version"
 
@@ -48,7 +49,7 @@ class StoredTable:
 
     def has_batch(self, label: str) -> bool:
         """Whether the write with this label is part of the table."""
-        return any(commit.label == label for commit in self._commits())
+        return bool(self._labelled(label))
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change what the returned DataFrame holds."""
@@ -58,7 +59,7 @@ class StoredTable:
 
     def read_batch(self, label: str) -> DataFrame:
         """The rows that one write added or changed."""
-        return self._scan([commit for commit in self._commits() if commit.label == label]).drop(VERSION)
+        return self._scan(self._labelled(label)).drop(VERSION)
 
     def versions(self) -> DataFrame:
         """Every stored ``VERSION`` of every row. Narrowing these before ``newest`` keeps its shuffle small."""
@@ -103,12 +104,24 @@ class StoredTable:
             stored = filter_time_range(stored, first, last, "both", self.ts)
         return stored.join(cached_rows.select(*self.keys), list(self.keys), "semi")
 
-    def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split(".", 3)) for name in list_names(self.spark, f"{self.folder}/_commits")]
+    def _commits(self, pattern: str = "*") -> Iterator[_Commit]:
+        """Newest first."""
+        names = matching_names(self.spark, f"{self.folder}/_commits/{pattern}")
+        return (_Commit(*name.split(".", 3)) for name in names)
+
+    def _labelled(self, label: str) -> list[_Commit]:
+        if not re.fullmatch(r"[\w.-]+", label):
+            raise ValueError(f"A batch label may hold only letters, digits, '_', '-' and '.', unlike {label!r}")
+        return [commit for commit in self._commits(f"*.{label}") if commit.label == label]
 
     def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        return commits[max((at for at, commit in enumerate(commits) if commit.kind == "snapshot"), default=0) :]
+        """The latest snapshot and the commits after it, oldest first."""
+        live = []
+        for commit in self._commits():
+            live.append(commit)
+            if commit.kind == "snapshot":
+                break
+        return live[::-1]
 
     def _path(self, commit: _Commit) -> str:
         return f"{self.folder}/{VERSION}={int(commit.version)}/attempt={commit.attempt}"
@@ -120,15 +133,14 @@ class StoredTable:
         return reader.option("basePath", self.folder).parquet(*map(self._path, commits)).drop("attempt")
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        if not label or set(label) & set("/:"):
-            raise ValueError(f"A batch label must be usable in a file name, unlike {label!r}")
-        commits = self._commits()
-        if any(commit.label == label for commit in commits):
+        if self.has_batch(label):
             return
-        commit = _Commit(f"{len(commits):012d}", uuid.uuid4().hex, kind, label)
+        live = self._live_commits()
+        version = int(live[-1].version) + 1 if live else 0
+        commit = _Commit(f"{version:012d}", uuid.uuid4().hex, kind, label)
         # Time order lets Parquet's statistics skip the row groups outside a later batch's span.
         ordered = rows.sortWithinPartitions(self.ts) if self.ts else rows
         ordered.write.options(**parquet_options(rows)).parquet(self._path(commit))
         create_marker(self.spark, f"{self.folder}/_commits/{'.'.join(commit)}")
-        if len(commits) >= self.compact_after and len(self._live_commits()) > self.compact_after:
+        if kind != "snapshot" and len(live) >= self.compact_after:
             self.compact()

@@ -44,11 +44,15 @@ def test_files_of_one_instrument_are_read_by_position(spark, tmp_path):
     assert rows == [("AU", datetime(2024, 1, 2), 101.5, None)]
 
 
-def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep me")
-    with pytest.raises(FileExistsError, match="notes.txt"):
-        write_table(hourly(spark, a=[1]), str(tmp_path))
-    assert (tmp_path / "notes.txt").read_text() == "keep me"
+@pytest.mark.parametrize("folder", ["plain", "odd [1] {a,b}*"])
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path, folder):
+    notes = tmp_path / folder / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep me")
+    for target in (notes.parent, notes):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write_table(hourly(spark, a=[1]), str(target))
+    assert notes.read_text() == "keep me"
 
 
 def test_daily_export_files_are_read_by_heading(spark, tmp_path):
