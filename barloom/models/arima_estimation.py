@@ -124,8 +124,10 @@ class _Search:
         curvature = np.zeros((len(self.active), size, size))
         curvature[:, range(size), range(size)] = (ahead + behind).T / _PROBE**2
         curvature[:, second, first] = (diagonal - ahead[first] - ahead[second]).T / _PROBE**2
-        bends, axes = np.linalg.eigh(curvature)
-        slopes = (axes * gradient[:, :, None]).sum(axis=1)
+        # A coordinate that presses against the limit stays there, and the others are optimised without it.
+        is_free = self.points[:, self.active].T * np.sign(gradient) < _LIMIT - 0.05
+        bends, axes = np.linalg.eigh(curvature * is_free[:, :, None] * is_free[:, None])
+        slopes = (axes * (gradient * is_free)[:, :, None]).sum(axis=1)
         # Treating every bend as downward turns saddles into climbs.
         strides = np.clip(slopes / np.maximum(abs(bends), _FLATTEST_BEND), -_LONGEST_STRIDE, _LONGEST_STRIDE)
         return (axes * strides[:, None]).sum(axis=2).T

@@ -9,6 +9,9 @@ from barloom.columns import KEYS, Names
 from barloom.functions.times import MICROS_PER_HOUR, micros_since_1970, timestamp
 from barloom.functions.windows import in_time_order, next_present, so_far, whole_series
 
+# A gap is filled in pieces of this many grid times, so that one mistyped year cannot make a huge array.
+_PIECE = 4096
+
 
 class Grid(ABC):
     """Regularly spaced times. A series' grid begins at its ``origin``, which has position 0.
@@ -107,7 +110,8 @@ def regularize(
         df.withColumn("_at", grid.number(F.col(ts)))
         .withColumns(neighbours)
         .withColumns({"_from": first_position_from("_at"), "_until": first_position_from("coalesce(_next, _at + 1)")})
-        .withColumn("_position", F.expr("explode(IF(_from < _until, sequence(_from, _until - 1), NULL))"))
+        .withColumn("_piece", F.expr(f"explode(IF(_from < _until, sequence(_from, _until - 1, {_PIECE}), NULL))"))
+        .withColumn("_position", F.expr(f"explode(sequence(_piece, least(_piece + {_PIECE}, _until) - 1))"))
     )
     exact = F.expr(f"_origin + _position * {grid.step} = _at")
     values = [F.when(exact, F.col(col)).alias(col) for col in cols]

@@ -10,6 +10,7 @@ from barloom.models.least_squares import fit_lines
 from barloom.models.linear import fit_arx
 from barloom.models.trees import fit_gbt
 from barloom.operators.lags import Examples, LagDesign
+from tests import brute_force
 from tests.support import column, hour, hourly
 
 
@@ -36,6 +37,15 @@ def test_an_estimate_does_not_depend_on_the_rest_of_its_batch():
     assert estimate(samples, Order(2, 0, 2)) == [estimate([sample], Order(2, 0, 2))[0] for sample in samples]
 
 
+@pytest.mark.parametrize("seed", range(8))
+def test_a_coefficient_at_its_bound_does_not_stall_the_others(seed):
+    steep_trend = np.cumsum(50 + _arma([], [], 700, seed))
+    (fit,) = estimate([Sample(np.arange(700), steep_trend)], Order(1, 1, 1))
+    _, heights = brute_force.kalman_filter(steep_trend, brute_force.neighbours(np.array(fit["params"]), True), True)
+    assert fit["params"][1] > 0.9999
+    assert heights.max() - heights[0] < 0.01
+
+
 def test_series_that_cannot_be_fitted_forecast_their_last_value(spark):
     packed = arima.pack_series(hourly(spark, flat=[4] * 50, huge=[1e200, -1e200] * 20, one=[3]), {"x": "x"})
     order = Order(1, 1, 1)

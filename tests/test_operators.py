@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barloom.functions.distributions import chi_squared_upper_tail, normal_cdf, student_t_two_sided
+from barloom.functions.times import add_hours, timestamp
 from barloom.models.backtest import WalkForward
 from barloom.operators import autocorrelation, changes, cleaning, grids, horizons, lags, ordering, outliers, regression
 from barloom.operators.metrics import regression_metrics
@@ -60,6 +61,12 @@ def test_interpolation_follows_elapsed_time(spark, backfill, leading):
     assert column(grids.interpolate_time(values, "x", backfill), "x") == [leading, 10, 20, 50, 50]
 
 
+def test_a_gap_of_years_is_filled_hour_by_hour(spark):
+    far_apart = hourly(spark, a=[0, 20_000]).withColumn("ts", add_hours(timestamp(hour(0)), F.col("x").cast("int")))
+    grid = grids.regularize(far_apart, ["x"])
+    assert grid.selectExpr("count(*)", "count(DISTINCT ts)", "count(x)").first() == (20_001, 20_001, 2)
+
+
 def test_fences_and_repair(spark):
     values = hourly(spark, a=[1, 2, 3, 10])
     assert outliers.iqr_fences(values, "x").collect() == [("a", 1.75, 4.75, -2.75, 9.25)]
