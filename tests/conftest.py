@@ -7,17 +7,19 @@ from pathlib import Path
 import duckdb
 import pytest
 
+from barloom.plans.catalog import all_plans
 from barloom.plans.definitions import sql_definition
 from barloom.session import SHARED_FOLDER_SETTING, build_session
 from barloom.sources.tables import SCHEMAS, table_path
 from tests.awkward_tables import write_awkward_tables
-from tests.support import to_pandas
+from tests.support import side_by_side, to_pandas
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "2g",
         # A zone with daylight saving time, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
         # Small batches and partitions, so that even test data crosses their boundaries.
@@ -50,6 +52,24 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def selected_plans(request) -> list[str]:
+    """The plans that the module's selected tests name, in a parameter ``name`` or a ``plans`` mark."""
+    names = []
+    for test in request.session.items:
+        if test.module is request.module:
+            names += [name for mark in test.iter_markers("plans") for name in mark.args]
+            names += [test.callspec.params["name"]] if "name" in test.fixturenames else []
+    return list(dict.fromkeys(names))
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir, selected_plans):
+    """The rows of one of the ``selected_plans`` over the data folder."""
+    with side_by_side(lambda name: to_pandas(all_plans()[name](spark, data_dir)), selected_plans) as result:
+        yield result
+
+
 @pytest.fixture(scope="session")
 def defined():
     """The rows of a SQL definition over a data folder, computed by DuckDB."""

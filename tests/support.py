@@ -1,6 +1,8 @@
 """Helpers for building small inputs and comparing tables."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -31,6 +33,17 @@ def column(df: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in df.orderBy(*(order or ("series_id", "ts"))).collect()]
 
 
+@contextmanager
+def side_by_side(compute: Callable[[str], object], names: list[str]) -> Iterator[Callable[[str], object]]:
+    """Start ``compute`` for all names and give a way to wait for each. On small tables one job leaves cores idle."""
+    pool = ThreadPoolExecutor(4)
+    try:
+        started = {name: pool.submit(compute, name) for name in names}
+        yield lambda name: started[name].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def to_pandas(table: DataFrame | pa.Table | pd.DataFrame) -> pd.DataFrame:
     """Any of the three kinds of table as pandas, with dates as timestamps."""
     if isinstance(table, DataFrame):

@@ -32,8 +32,9 @@ def _standardized_grids(defined, data_dir: str):
             yield series, rows.ts.tolist(), (rows.close_price.to_numpy() - closes.mean()[series]) / closes.std()[series]
 
 
-def test_high_and_low_models(spark, data_dir, defined):
-    fits = to_pandas(arima.high_low_arima_fit(spark, data_dir)).set_index(["series_id", "target"])
+@pytest.mark.plans("high_low_arima_fit", "high_low_arima_fitted", "high_low_arima_forecast")
+def test_high_and_low_models(result_of, data_dir, defined):
+    fits = result_of("high_low_arima_fit").set_index(["series_id", "target"])
     sizes, fitted, forecasts = [], [], []
     for (series,), rows in each_series(defined("hourly_grid", data_dir)):
         for target in ("high", "low"):
@@ -58,12 +59,13 @@ def test_high_and_low_models(spark, data_dir, defined):
             ]
     assert fits.converged.mean() >= 0.9
     assert_rows(fits[["n_grid", "n_obs"]].reset_index(), sizes)
-    assert_rows(arima.high_low_arima_fitted(spark, data_dir), fitted, atol=1e-7)
-    assert_rows(arima.high_low_arima_forecast(spark, data_dir), forecasts)
+    assert_rows(result_of("high_low_arima_fitted"), fitted, atol=1e-7)
+    assert_rows(result_of("high_low_arima_forecast"), forecasts)
 
 
-def test_monthly_holdout(spark, data_dir, defined):
-    result = to_pandas(arima.panel_arima_holdout(spark, data_dir))
+@pytest.mark.plans("panel_arima_holdout")
+def test_monthly_holdout(result_of, data_dir, defined):
+    result = result_of("panel_arima_holdout")
     all_params = result.groupby(["series_id", "currency", "measure"]).params.first()
     sources = {"level": "standardize_panel", "normalized_change": "volatility_normalized_changes"}
     expected, gains = [], []
@@ -81,8 +83,9 @@ def test_monthly_holdout(spark, data_dir, defined):
     assert_rows(result, expected, atol=1e-6)
 
 
-def test_hourly_holdout(spark, data_dir, defined):
-    result = to_pandas(arima.close_arma_holdout(spark, data_dir))
+@pytest.mark.plans("close_arma_holdout")
+def test_hourly_holdout(result_of, data_dir, defined):
+    result = result_of("close_arma_holdout")
     all_params = result.groupby("series_id").params.first()
     expected, gains = [], []
     for series, times, grid in _standardized_grids(defined, data_dir):

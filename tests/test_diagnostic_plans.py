@@ -4,10 +4,10 @@ from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
+import pytest
 
-from barloom.plans import diagnostics, trades
 from tests import brute_force
-from tests.support import assert_rows, each_series, to_pandas
+from tests.support import assert_rows, each_series
 
 PANEL = (["series_id", "currency"], "price_date")
 PRICES = ("close", "high", "low")
@@ -31,17 +31,19 @@ def _unit_root_test(x: np.ndarray) -> tuple:
     return lag, n_obs, tau, p_value
 
 
-def test_noise_tests(spark, data_dir, defined):
+@pytest.mark.plans("open_close_noise_tests")
+def test_noise_tests(result_of, data_dir, defined):
     expected = []
     for key, bars in each_series(defined("price_spreads", data_dir)):
         e, n = bars.open_spread.to_numpy(), len(bars)
         t = e.mean() / e.std(ddof=1) * n**0.5 if n > 1 and e.std(ddof=1) >= 1e-9 else None
         durbin_watson = np.sum(np.diff(e) ** 2) / (e @ e) if n > 1 and e.any() else None
         expected.append((*key, n, e.mean(), t, None if t is None else brute_force.t_two_sided(t, n - 1), durbin_watson))
-    assert_rows(diagnostics.open_close_noise_tests(spark, data_dir), expected)
+    assert_rows(result_of("open_close_noise_tests"), expected)
 
 
-def test_ljung_box(spark, data_dir, defined):
+@pytest.mark.plans("spread_ljung_box")
+def test_ljung_box(result_of, data_dir, defined):
     expected = []
     for key, bars in each_series(defined("price_spreads", data_dir)):
         x, n = bars.open_spread.to_numpy(), len(bars)
@@ -49,10 +51,11 @@ def test_ljung_box(spark, data_dir, defined):
             r = brute_force.autocorrelations(x, min(20, n - 1))
             statistics = n * (n + 2) * np.cumsum(r**2 / (n - np.arange(1, len(r) + 1)))
             expected += [(*key, lag, q, brute_force.chi_squared_tail(q, lag)) for lag, q in enumerate(statistics, 1)]
-    assert_rows(diagnostics.spread_ljung_box(spark, data_dir), expected)
+    assert_rows(result_of("spread_ljung_box"), expected)
 
 
-def test_regressions_and_their_residuals(spark, data_dir, defined):
+@pytest.mark.plans("close_regressions", "residual_acf")
+def test_regressions_and_their_residuals(result_of, data_dir, defined):
     lines, correlations = [], []
     for key, pairs in each_series(defined("compared_prices", data_dir), ["series_id", "compared_price"], "row_no"):
         x, y, n = pairs.x.to_numpy(), pairs.close_price.to_numpy(), len(pairs)
@@ -66,11 +69,12 @@ def test_regressions_and_their_residuals(spark, data_dir, defined):
             r = brute_force.autocorrelations(residuals, min(20, n - 1))
             correlations += [(*key, *row) for row in zip(range(1, n), r, brute_force.bartlett_bands(r, n))]
         lines.append((*key, n, *coefficients, *tests))
-    assert_rows(diagnostics.close_regressions(spark, data_dir), lines, atol=1e-7)
-    assert_rows(diagnostics.residual_acf(spark, data_dir), correlations)
+    assert_rows(result_of("close_regressions"), lines, atol=1e-7)
+    assert_rows(result_of("residual_acf"), correlations)
 
 
-def test_partial_autocorrelations(spark, data_dir, defined):
+@pytest.mark.plans("bar_pacf")
+def test_partial_autocorrelations(result_of, data_dir, defined):
     volumes = dict(each_series(defined("repair_volume_outliers", data_dir)))
     expected = []
     for key, bars in each_series(defined("clean_hourly_bars", data_dir)):
@@ -79,10 +83,11 @@ def test_partial_autocorrelations(spark, data_dir, defined):
             if len(x) and np.ptp(x) >= 1e-9:
                 partials = brute_force.partial_autocorrelations(brute_force.autocorrelations(x, min(lags, len(x) // 2)))
                 expected += [(*key, measure, lag, value, 1.96 / len(x) ** 0.5) for lag, value in enumerate(partials, 1)]
-    assert_rows(diagnostics.bar_pacf(spark, data_dir), expected)
+    assert_rows(result_of("bar_pacf"), expected)
 
 
-def test_panel_correlogram(spark, data_dir, defined):
+@pytest.mark.plans("panel_correlogram")
+def test_panel_correlogram(result_of, data_dir, defined):
     expected = []
     for key, changes in each_series(defined("volatility_normalized_changes", data_dir).dropna(), *PANEL):
         x, n = changes.normalized_change.to_numpy(), len(changes)
@@ -90,19 +95,21 @@ def test_panel_correlogram(spark, data_dir, defined):
         partials = [(value, 1.96 / n**0.5) for value in brute_force.partial_autocorrelations(r[: n // 2])]
         rows = zip(range(1, n), r, brute_force.bartlett_bands(r, n), partials + [(None, None)] * n)
         expected += [(*key, lag, value, band, *partial) for lag, value, band, partial in rows]
-    assert_rows(diagnostics.panel_correlogram(spark, data_dir), expected)
+    assert_rows(result_of("panel_correlogram"), expected)
 
 
-def test_bar_unit_roots(spark, data_dir, defined):
+@pytest.mark.plans("bar_unit_root_tests")
+def test_bar_unit_roots(result_of, data_dir, defined):
     expected = []
     for key, bars in each_series(defined("clean_hourly_bars", data_dir)):
         levels = {price: bars[f"{price}_price"].to_numpy() for price in PRICES}
         measures = {**levels, **_changes(bars), "volume": bars.volume.dropna().to_numpy()}
         expected += [(*key, measure, *_unit_root_test(x)) for measure, x in measures.items() if len(x) >= 30]
-    assert_rows(diagnostics.bar_unit_root_tests(spark, data_dir), expected, atol=1e-7)
+    assert_rows(result_of("bar_unit_root_tests"), expected, atol=1e-7)
 
 
-def test_panel_unit_roots(spark, data_dir, defined):
+@pytest.mark.plans("panel_unit_root_tests")
+def test_panel_unit_roots(result_of, data_dir, defined):
     changes = defined("volatility_normalized_changes", data_dir)
     panel = defined("load_currency_panel", data_dir).merge(changes, how="left")
     measures = {"level": "price", "change": "price_change", "normalized_change": "normalized_change"}
@@ -112,10 +119,11 @@ def test_panel_unit_roots(spark, data_dir, defined):
             if rows[col].count() >= 30:
                 *test, p_value = _unit_root_test(rows[col].dropna().to_numpy())
                 expected.append((*key, measure, *test, p_value, None if p_value is None else p_value < 0.05))
-    assert_rows(diagnostics.panel_unit_root_tests(spark, data_dir), expected, atol=1e-7)
+    assert_rows(result_of("panel_unit_root_tests"), expected, atol=1e-7)
 
 
-def test_cointegration(spark, data_dir, defined):
+@pytest.mark.plans("high_low_cointegration")
+def test_cointegration(result_of, data_dir, defined):
     surface = (-18.86, -2.62, 0.92), [2.92, 1.5012, 0.039796], [2.1945, 0.64695, -0.29198, -0.042377]
     expected = []
     for key, bars in each_series(defined("clean_hourly_bars", data_dir)):
@@ -123,7 +131,7 @@ def test_cointegration(spark, data_dir, defined):
             residuals = brute_force.line_residuals(bars[f"{target}_price"].to_numpy(), bars.close_price.to_numpy())
             lag, _, tau = [None] * 3 if residuals is None else brute_force.dickey_fuller(residuals, constant=False)
             expected.append((*key, target, lag, tau, _p_value(tau, *surface)))
-    assert_rows(diagnostics.high_low_cointegration(spark, data_dir), expected, atol=1e-7)
+    assert_rows(result_of("high_low_cointegration"), expected, atol=1e-7)
 
 
 def _assert_near_quantile(values: np.ndarray, estimate: float, share: float) -> None:
@@ -132,9 +140,10 @@ def _assert_near_quantile(values: np.ndarray, estimate: float, share: float) ->
     assert np.sum(values <= estimate) >= (share - 0.002) * len(values) - 1
 
 
-def test_sketched_fences_are_within_their_rank_error(spark, data_dir):
+@pytest.mark.plans("approx_trade_size_fences")
+def test_sketched_fences_are_within_their_rank_error(result_of, data_dir):
     ticks = pd.read_parquet(f"{data_dir}/trade_ticks.parquet").drop_duplicates("tick_id").dropna(subset="quantity")
-    fences = to_pandas(trades.approx_trade_size_fences(spark, data_dir)).set_index("series_id")
+    fences = result_of("approx_trade_size_fences").set_index("series_id")
     assert sorted(fences.index) == sorted(set(ticks.series_id))
     for series, sizes in ticks.groupby("series_id").quantity:
         row = fences.loc[series]
@@ -144,10 +153,11 @@ def test_sketched_fences_are_within_their_rank_error(spark, data_dir):
         assert (row.n_ticks, row.n_outliers) == (len(sizes), np.sum(~sizes.between(row.low_fence, row.high_fence)))
 
 
-def test_sketched_profile_is_within_its_errors(spark, data_dir, defined):
+@pytest.mark.plans("approx_tick_profile")
+def test_sketched_profile_is_within_its_errors(result_of, data_dir, defined):
     ticks = defined("ordered_ticks", data_dir)
     days = ticks.groupby(["series_id", ticks.ts.dt.normalize()]).price
-    profile = to_pandas(trades.approx_tick_profile(spark, data_dir)).set_index(["series_id", "trade_date"])
+    profile = result_of("approx_tick_profile").set_index(["series_id", "trade_date"])
     assert len(profile) == days.ngroups
     for day, prices in days:
         row = profile.loc[day]

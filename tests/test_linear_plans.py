@@ -4,10 +4,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from barloom.plans import backtests, forecasts, streams
 from tests import brute_force
 from tests.brute_force import examples
-from tests.support import assert_rows, each_series, to_pandas
+from tests.support import assert_rows, each_series
 
 PANEL = (["series_id", "currency"], "price_date")
 HOLDOUT = "2025-05-01"
@@ -27,7 +26,8 @@ def _split(values: np.ndarray, is_train: pd.Series, lags: int, n_current: int =
     return examples(values[is_train], lags, n_current), examples(values[~is_train], lags, n_current)
 
 
-def test_panel_coefficients(spark, data_dir, defined):
+@pytest.mark.plans("panel_ar_fit")
+def test_panel_coefficients(result_of, data_dir, defined):
     expected = []
     for key, rows in each_series(defined("load_currency_panel", data_dir).query("price_date < '2022'"), *PANEL):
         features, labels = examples(rows.price.to_numpy(), 9)
@@ -35,18 +35,18 @@ def test_panel_coefficients(spark, data_dir, defined):
             intercept, slopes = brute_force.smallest_line(features, labels)
             mse = np.mean((labels - intercept - features @ slopes) ** 2)
             expected += [(*key, lag, value, len(labels), mse) for lag, value in enumerate([intercept, *slopes[::-1]])]
-    assert_rows(backtests.panel_ar_fit(spark, data_dir), expected)
+    assert_rows(result_of("panel_ar_fit"), expected)
 
 
 @pytest.mark.parametrize(
-    "plan, source, col, lags, kept",
+    "name, source, col, lags, kept",
     [
-        (backtests.panel_ar_backtest, "load_currency_panel", "price", 9, [0, 1, 2, 3, 4]),
-        (backtests.smoothed_ar_backtest, "panel_moving_average", "smoothed", 11, [0, 1, 3]),
+        ("panel_ar_backtest", "load_currency_panel", "price", 9, [0, 1, 2, 3, 4]),
+        ("smoothed_ar_backtest", "panel_moving_average", "smoothed", 11, [0, 1, 3]),
     ],
     ids=["levels", "smoothed"],
 )
-def test_panel_backtests(spark, data_dir, defined, plan, source, col, lags, kept):
+def test_panel_backtests(result_of, data_dir, defined, name, source, col, lags, kept):
     expected = []
     for key, rows in each_series(defined(source, data_dir), *PANEL):
         early = rows[rows.price_date < "2022"]
@@ -56,12 +56,13 @@ def test_panel_backtests(spark, data_dir, defined, plan, source, col, lags, kept
                 _split(early[col].to_numpy(), early.price_date < str(year), lags) for year in range(2010, 2020)
             ],
         }
-        for name, folds in evaluations.items():
-            expected += [(*key, name, *(row[at] for at in kept)) for row in _fold_means(folds, 2 * lags + 2)]
-    assert_rows(plan(spark, data_dir), expected)
+        for evaluation, folds in evaluations.items():
+            expected += [(*key, evaluation, *(row[at] for at in kept)) for row in _fold_means(folds, 2 * lags + 2)]
+    assert_rows(result_of(name), expected)
 
 
-def test_volume_backtest(spark, data_dir, defined):
+@pytest.mark.plans("volume_linear_backtest")
+def test_volume_backtest(result_of, data_dir, defined):
     expected = []
     for key, rows in each_series(defined("volume_features", data_dir).dropna()):
         values = rows.drop(columns=["series_id", "ts"]).to_numpy(float)
@@ -70,18 +71,20 @@ def test_volume_backtest(spark, data_dir, defined):
             "cross_validation": brute_force.walk_forward(*examples(values, 25, 17), 936).values(),
         }
         expected += [(*key, name, *row) for name, folds in evaluations.items() for row in _fold_means(folds, 936)]
-    assert_rows(backtests.volume_linear_backtest(spark, data_dir), expected, rtol=1e-8)
+    assert_rows(result_of("volume_linear_backtest"), expected, rtol=1e-8)
 
 
-def test_close_cross_validation(spark, data_dir, defined):
+@pytest.mark.plans("close_linear_cross_validation")
+def test_close_cross_validation(result_of, data_dir, defined):
     expected = []
     for key, rows in each_series(defined("close_history", data_dir)):
         folds = brute_force.walk_forward(*examples(np.stack(rows.x), 3, 4), 88).values()
         expected += [(*key, *row) for row in _fold_means(folds, 88)]
-    assert_rows(backtests.close_linear_cross_validation(spark, data_dir), expected, rtol=1e-7)
+    assert_rows(result_of("close_linear_cross_validation"), expected, rtol=1e-7)
 
 
-def test_close_holdout_and_model_comparison(spark, data_dir, defined):
+@pytest.mark.plans("close_linear_holdout", "close_model_comparison")
+def test_close_holdout_and_model_comparison(result_of, data_dir, defined):
     history = defined("close_history", data_dir).merge(defined("clean_hourly_bars", data_dir))
     predictions, scores = [], []
     for key, rows in each_series(history):
@@ -93,15 +96,16 @@ def test_close_holdout_and_model_comparison(spark, data_dir, defined):
             for name, guess in {"linear": guesses, "no_change": 0}.items():
                 sizes = len(train[1]), len(labels), np.mean(labels**2)
                 scores.append((*key, name, *sizes, *brute_force.metrics(labels, guess)))
-    assert_rows(backtests.close_linear_holdout(spark, data_dir), predictions, atol=1e-6)
+    assert_rows(result_of("close_linear_holdout"), predictions, atol=1e-6)
 
-    ranking = to_pandas(backtests.close_model_comparison(spark, data_dir))
+    ranking = result_of("close_model_comparison")
     assert_rows(ranking.query("model_name != 'trees'").drop(columns="model_rank"), scores, rtol=1e-7)
     in_order = ranking.sort_values(["series_id", "mse", "model_name"])
     assert in_order.model_rank.tolist() == [1, 2, 3] * (len(scores) // 2)
 
 
-def test_autoregression_forecast(spark, data_dir, defined):
+@pytest.mark.plans("forecast_with_plugin_model")
+def test_autoregression_forecast(result_of, data_dir, defined):
     expected = []
     for key, bars in each_series(defined("clean_hourly_bars", data_dir)):
         if len(bars) >= 29:
@@ -110,14 +114,15 @@ def test_autoregression_forecast(spark, data_dir, defined):
             for step in range(1, 26):
                 path.append(intercept + slopes @ path[-9:])
                 expected.append((*key, step, bars.ts.max() + pd.Timedelta(hours=step), len(bars) - 9, path[-1]))
-    assert_rows(forecasts.forecast_with_plugin_model(spark, data_dir), expected)
+    assert_rows(result_of("forecast_with_plugin_model"), expected)
 
 
-def test_streamed_forecast_errors(spark, data_dir, defined):
+@pytest.mark.plans("stream_forecast_errors")
+def test_streamed_forecast_errors(result_of, data_dir, defined):
     expected = []
     for key, bars in each_series(defined("clean_hourly_bars", data_dir)):
         (features, labels), early = examples(bars.close_price.to_numpy(), 9), (bars.ts[9:] < HOLDOUT).to_numpy()
         if early.sum() >= 20 and not early.all():
             guesses = brute_force.line_predictions((features[early], labels[early]), features[~early])
             expected.append((*key, len(guesses), bars.ts.max(), *brute_force.metrics(labels[~early], guesses)[:2]))
-    assert_rows(streams.stream_forecast_errors(spark, data_dir), expected)
+    assert_rows(result_of("stream_forecast_errors"), expected)
