@@ -8,14 +8,29 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.forecasters.base import DEFAULT_MODEL_NAME
-from barloom.jobs import enrich, forecasting, ingest
+from barloom.jobs import enrich, exploration, forecasting, ingest
 from barloom.jobs.full_run import ForecastRun
 from barloom.operators.horizons import UNIT_HOURS
 from barloom.plans.catalog import all_plans
 from barloom.session import build_session
 from barloom.sources.downloads import LOOKBACK_DAYS
+from barloom.sources.exports import type_daily_quotes
 from barloom.sources.folders import write_table
-from barloom.sources.tables import SCHEMAS
+from barloom.sources.tables import SCHEMAS, read_table
+from barloom.sources.vendor_files import read_landed_files, watch_landed_files
+from barloom.streaming.bars import BarHistory, VendorFileHistory
+from barloom.streaming.indicators import EnrichedHistory
+from barloom.streaming.runner import follow, watch_folder
+from barloom.streaming.ticks import LatestPrices, TickBars
+
+# Each kind of live table, and the input table whose rows it takes.
+_LIVE_TABLES = {
+    "bars": (BarHistory, "hourly_bars"),
+    "indicators": (EnrichedHistory, "hourly_bars"),
+    "vendor-files": (VendorFileHistory, "bar_files"),
+    "tick-bars": (TickBars, "trade_ticks"),
+    "latest-prices": (LatestPrices, "trade_ticks"),
+}
 
 _ARGUMENTS = {
     "plan": {"choices": list(all_plans()), "metavar": "plan", "help": "a name from `barloom plans`"},
@@ -25,9 +40,14 @@ _ARGUMENTS = {
     "vendor_files": {"help": "folder of vendor CSV files"},
     "enriched": {"help": "folder of enriched bars, CSV or Parquet"},
     "models": {"help": "folder that holds one subfolder per model name"},
+    "kind": {"choices": list(_LIVE_TABLES), "help": "what to keep current"},
+    "inbox": {"help": "folder in which Parquet files of the feed, or vendor files, arrive"},
+    "table": {"help": "folder of the stored table"},
     "output": {"help": "folder for the result"},
     "--end": {"type": datetime.fromisoformat, "required": True, "help": "end of the period in UTC, such as 2025-06-19"},
     "--lookback-days": {"type": int, "default": LOOKBACK_DAYS, "help": "length of the period (default: %(default)s)"},
+    "--every": {"help": "keep running and look for files at this interval, such as '1 minute'"},
+    "--files-per-batch": {"type": int, "default": 1000, "help": "(default: %(default)s)"},
     "--name": {"default": DEFAULT_MODEL_NAME, "help": "model name (default: %(default)s)"},
     "--value": {"type": int, "default": 24, "help": "how many units to forecast (default: %(default)s)"},
     "--unit": {"choices": list(UNIT_HOURS), "default": "h", "help": "hours or days (default: %(default)s)"},
@@ -49,6 +69,36 @@ def _enrich(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return enrich.enrich_vendor_folder(spark, args.vendor_files, args.output)
 
 
+def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Account for every vendor file and for every line that cleaning drops."""
+    return enrich.audit_vendor_files(read_landed_files(spark, args.vendor_files), args.output)
+
+
+def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write the report on the daily quotes: swings, macro events, calendar effects and volume."""
+    quotes = type_daily_quotes(read_table(spark, args.data_dir, "daily_quotes"))
+    return exploration.explore_quotes(quotes, read_table(spark, args.data_dir, "macro_events"), args.output)
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add the bars that a stored history does not have yet, week by week."""
+    table = ingest.first_arrival_table(spark, args.table)
+    ingest.merge_weekly_batches(spark.read.schema(SCHEMAS["hourly_bars"]).parquet(args.downloads), table)
+    return table.read()
+
+
+def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Bring a live table up to date with the files that have arrived since the last time."""
+    kind, feed = _LIVE_TABLES[args.kind]
+    if feed == "bar_files":
+        stream = watch_landed_files(spark, args.inbox, args.files_per_batch)
+    else:
+        stream = watch_folder(spark, args.inbox, SCHEMAS[feed], args.files_per_batch)
+    table = kind(spark, args.table)
+    follow(stream, table, args.every).awaitTermination()
+    return table.read()
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train and save the high, low, volume and close models of every instrument."""
     return forecasting.train_close_models(forecasting.read_enriched(spark, args.enriched), args.models, args.name)
@@ -80,6 +130,10 @@ _COMMANDS = {
     "plan": (_plan, ["plan", "data_dir", "output"]),
     "ingest": (_ingest, ["downloads", "output", "--end", "--lookback-days"]),
     "enrich": (_enrich, ["vendor_files", "output"]),
+    "audit": (_audit, ["vendor_files", "output"]),
+    "explore": (_explore, ["data_dir", "output"]),
+    "merge": (_merge, ["downloads", "table"]),
+    "follow": (_follow, ["kind", "inbox", "table", "--every", "--files-per-batch"]),
     "train": (_train, ["enriched", "models", "--name"]),
     "forecast": (_forecast, ["enriched", "models", "output", "--name", "--value", "--unit"]),
     "answer": (_answer, ["requests", "enriched", "models", "output", "--name"]),

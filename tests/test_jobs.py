@@ -25,6 +25,8 @@ from barloom.plans import inputs
 from barloom.session import cut_lineage
 from barloom.sources.tables import read_table, table_path
 from barloom.sources.vendor_files import land_files
+from barloom.streaming.bars import VendorFileHistory
+from tests.awkward_tables import FIRST_ID
 from tests.support import assert_same_rows, column, to_pandas
 
 
@@ -225,3 +227,15 @@ def test_the_commands_chain_from_vendor_files_to_forecasts(spark, sample_dir, tm
     main(["train", enriched_csv, models])
     main(["forecast", enriched_csv, models, output, "--value", "2", "--unit", "d"])
     assert set(_counts(spark, Path(output), "series_id").values()) == {49}
+
+
+def test_following_a_landing_folder_takes_each_file_once(spark, awkward_dir, defined, tmp_path):
+    files, landing = read_table(spark, awkward_dir, "bar_files"), str(tmp_path / "landing")
+    history = VendorFileHistory(spark, str(tmp_path / "history"))
+    for arrivals in (f"file_id > {FIRST_ID}", f"file_id = {FIRST_ID}", "false"):
+        land_files(files.where(arrivals), landing)
+        main(["follow", "vendor-files", landing, history.folder])
+    assert_same_rows(history.read(), defined("stream_vendor_files", awkward_dir))
+    main(["audit", landing, str(tmp_path / "audit")])
+    dropped = spark.read.parquet(str(tmp_path / "audit/dropped_lines"))
+    assert_same_rows(history.rejects.read().where("line_no IS NOT NULL"), dropped)
