@@ -133,7 +133,8 @@ def _unsettled(members: DataFrame, classes: DataFrame, likeness: Likeness) -> Da
     members = cut_lineage(members.withColumn("outsider", F.col("class_id") != F.col("pivot_class")))
     nearest = cut_lineage(members.where("outsider").groupBy("bucket").agg(F.max("similarity").alias("nearest")))
     within_reach = F.col("similarity") - F.col("nearest") <= 1 - likeness.threshold + 1e-9
-    return members.join(nearest, "bucket").where(within_reach).select("bucket", "doc_id", "load", "class_id", "outsider")
+    candidates = members.join(nearest, "bucket").where(within_reach)
+    return candidates.select("bucket", "doc_id", "load", "class_id", "outsider")
 
 
 def _links_in_tiles(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:

@@ -48,7 +48,8 @@ def pack_documents(
     if not costs or min(costs) < 1:
         raise ValueError("At least one sequence length is needed, and all must be positive")
     longest, size = max(costs), F.col("n_tokens")
-    sizes = lengths.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(size).cast("long").alias("n_tokens"))
+    lengths = lengths.select(F.col("doc_id").cast("long"), size.cast("long"))
+    sizes = lengths.groupBy("doc_id").agg(F.max(size).alias("n_tokens"))
     offsets = F.explode(F.sequence(F.lit(0), size - 1, F.lit(longest)))
     pieces = sizes.where(F.isnotnull("doc_id") & (size > 0)).select("doc_id", offsets.alias("doc_offset"), size)
     pieces = cut_lineage(pieces.withColumn("n_tokens", F.least(size - F.col("doc_offset"), F.lit(longest))))

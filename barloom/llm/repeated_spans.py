@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 
 from barloom.llm.arrays import bounded_slices, flat_bytes, gathered, offsets_of, ranges, runs, scramble
 from barloom.llm.suffix_array import repeated_windows
-from barloom.llm.tables import text_or_empty
-from barloom.session import cut_lineage
+from barloom.llm.tables import digest, text_or_empty
 
 _SEGMENTS_PER_TEXT = 32
 _SEGMENTS_PER_SALT = 1000
 _SAMPLED_SHARE = 0.02
 _MAX_HOT_ANCHORS = 100_000
+_HEATS = 1024
 _SCAN_BYTES = 1 << 15
 _SORT_BYTES = 1 << 20
 _GATHER_BYTES = 16 << 20
@@ -49,11 +49,14 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
-    rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("data")).dropna()
+    rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("data"))
+    rows = rows.where(F.isnotnull("doc_id"))
+    # Everything below is one plan, in which all readers of the texts share this one shuffle of them.
     texts = rows.groupBy("doc_id").agg(F.max("data").alias("data"))
-    candidates = _shared_segments(_segments(texts, min_bytes), _hot_anchors(rows, min_bytes))
-    findings = cut_lineage(_search(candidates.join(texts, "doc_id"), min_bytes))
-    repeats = findings.where(F.isnull("undecided")).drop("undecided").union(_decide(findings, min_bytes))
+    copies = _whole_copies(texts, min_bytes)
+    segments = _segments(texts.join(copies, "doc_id", "left_anti"), min_bytes)
+    candidates = _shared_segments(segments, _hot_anchors(rows, min_bytes))
+    repeats = _decide(_search(candidates.join(texts, "doc_id"), min_bytes), min_bytes).union(copies)
 
     cut = texts.join(_merge(repeats, min_bytes), "doc_id", "left")
     cut = cut.withColumn("spans", F.coalesce("spans", F.array().cast(cut.schema["spans"].dataType)))
@@ -76,6 +79,14 @@ def drop_repeated_spans(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     return joined.select(*(f"`{name}`" for name in docs.columns))
 
 
+def _whole_copies(texts: DataFrame, width: int) -> DataFrame:
+    """All the windows of each text that equals an earlier one. They need no search, however many copies there are."""
+    digests = texts.select("doc_id", digest("data").alias("digest"), (F.length("data") - width + 1).alias("n_windows"))
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    copies = digests.join(firsts, "doc_id", "left_anti").where("n_windows > 0")
+    return copies.select("doc_id", F.lit(0).alias("start"), "n_windows")
+
+
 def _segments(texts: DataFrame, width: int) -> DataFrame:
     """Every window of every text, in runs of ``n_windows`` from ``start`` that have their ``anchor`` in one place."""
 
@@ -111,7 +122,8 @@ def _segments_from(first: int, data: np.ndarray, offsets: np.ndarray, width: int
     row = np.searchsorted(offsets, first + edges[:-1], "right") - 1
     inside = first + edges[:-1] + width <= offsets[row + 1]
     starts, row = edges[:-1][inside], row[inside]
-    return hashes[lowest[starts] & 0xFFFFFFFF].view(np.int64), row, first + starts - offsets[row], np.diff(edges)[inside]
+    anchors = hashes[lowest[starts] & 0xFFFFFFFF].view(np.int64)
+    return anchors, row, first + starts - offsets[row], np.diff(edges)[inside]
 
 
 def _hot_anchors(texts: DataFrame, width: int) -> DataFrame:
@@ -125,8 +137,9 @@ def _shared_segments(segments: DataFrame, hot_anchors: DataFrame) -> DataFrame:
     """The segments whose anchor is not unique, with a ``salt`` and whether the anchor is too ``crowded`` for a text."""
     salt = F.pmod(F.xxhash64("doc_id", "start"), F.col("salts")).cast("int")
     salted = segments.join(F.broadcast(hot_anchors), "anchor", "left").withColumn("salt", salt).drop("salts")
-    counted, hot = salted.withColumn("n", F.count("*").over(Window.partitionBy("anchor", "salt"))), F.isnotnull("salt")
-    return counted.where(hot | (F.col("n") > 1)).withColumn("crowded", hot | (F.col("n") > _SEGMENTS_PER_TEXT)).drop("n")
+    counted = salted.withColumn("n", F.count("*").over(Window.partitionBy("anchor", "salt")))
+    hot, n = F.isnotnull("salt"), F.col("n")
+    return counted.where(hot | (n > 1)).withColumn("crowded", hot | (n > _SEGMENTS_PER_TEXT)).drop("n")
 
 
 def _search(candidates: DataFrame, width: int) -> DataFrame:
@@ -202,13 +215,22 @@ def _finding_rows(
 
 
 def _decide(findings: DataFrame, width: int) -> DataFrame:
-    """The undecided windows that are not the first with their 128-bit digest."""
-    windows = findings.where(F.isnotnull("undecided")).withColumn("at", F.explode(F.expr("sequence(0, n_windows - 1)")))
-    digest = F.unhex(F.md5(F.substring("undecided", F.col("at") + 1, width)))
-    windows = windows.select(digest.alias("digest"), "doc_id", (F.col("start") + F.col("at")).alias("start"))
-    place = F.struct("doc_id", "start")
-    firsts = cut_lineage(windows.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1"))
-    return windows.join(firsts, "digest").where(place > F.col("first")).select("doc_id", "start", F.lit(1))
+    """The repeated runs, and the undecided windows that are not the first with their 128-bit digest."""
+    is_open = F.isnotnull("undecided")
+    places = F.sequence(F.lit(0), F.when(is_open, F.col("n_windows") - 1).otherwise(0))
+    windows = findings.withColumn("at", F.explode(places)).select(
+        "doc_id",
+        (F.col("start") + F.col("at")).alias("start"),
+        F.when(is_open, 1).otherwise(F.col("n_windows")).alias("n_windows"),
+        F.unhex(F.md5(F.substring("undecided", F.col("at") + 1, width))).alias("undecided"),
+    )
+    # Equal windows first meet in salted heats, whose winners then meet in a final. Decided rows only pass through.
+    draw = F.hash("doc_id", "start")
+    for heats in (_HEATS, 1):
+        heat = F.when(is_open, F.pmod(draw, F.lit(heats))).otherwise(F.col("doc_id"))
+        place = F.row_number().over(Window.partitionBy("undecided", heat).orderBy("doc_id", "start"))
+        windows = windows.withColumn("undecided", F.when(place == 1, F.col("undecided")))
+    return windows.where(~is_open).drop("undecided")
 
 
 def _merge(repeats: DataFrame, width: int) -> DataFrame:
