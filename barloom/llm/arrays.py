@@ -96,22 +96,23 @@ def gathered(items: Iterable[Item], size: Callable[[Item], int], enough: int) ->
         yield group
 
 
-def encode_by_word(
-    data: np.ndarray, offsets: np.ndarray, begins_word: np.ndarray, encode: Callable[[pa.Array], pa.Array]
-) -> tuple[np.ndarray, np.ndarray]:
-    """The token ids of texts and their offsets, where ``encode`` gives a list of ids for each distinct word.
-
-    Words begin at the start of every text and at the bytes marked in ``begins_word``.
-    """
+def cut_into_words(data: np.ndarray, offsets: np.ndarray, begins_word: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The words that begin at the start of every text and at the marked bytes, and the texts' offsets among them."""
     edge = np.append(begins_word, True)
     edge[offsets] = True
     edges = edge.nonzero()[0]
-    words = binary_array(data, edges).dictionary_encode()
-    ids, id_offsets = flat_values(encode(words.dictionary))
-    # Taking binary values copies each word's ids at once, which is much faster than taking lists.
-    packed = binary_array(ids.view(np.uint8), id_offsets * ids.itemsize)
-    taken, taken_offsets = flat_bytes(packed.take(words.indices))
-    return taken.view(ids.dtype), taken_offsets[np.searchsorted(edges, offsets)] // ids.itemsize
+    return binary_array(data, edges), np.searchsorted(edges, offsets)
+
+
+def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each sequence as one binary value of little-endian 32-bit integers, which Arrow copies far faster than a list."""
+    return binary_array(values.astype("<i4", copy=False).view(np.uint8), 4 * offsets)
+
+
+def joined(sequences: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of ``packed`` sequences, and the offsets of the ``groups`` of them that begin at the given indices."""
+    data, offsets = flat_bytes(sequences)
+    return data.view("<i4"), offsets[groups] // 4
 
 
 def append_to_each(values: np.ndarray, offsets: np.ndarray, value: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,81 +1,108 @@
 """Encoding with the tokenizers library, which is asked about each distinct word once instead of about every use."""
 
 import json
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, pre_tokenizers
 
-from barloom.llm.arrays import binary_array, encode_by_word, flat_bytes, list_array, offsets_of
+from barloom.llm.arrays import binary_array, bounded_slices, cut_into_words, flat_bytes, joined, offsets_of, packed
 
-_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 4096
+_REMEMBERED_BYTES = 12 << 20
+_BYTES_PER_CALL = 1 << 15
+_CACHED_BYTES = 1 << 19
+_WORDS_PER_RUN = 48
 # The first bytes of all white space in UTF-8.
 _MAY_BE_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+# A space and then Latin or Cyrillic letters, which the library's own pattern never splits.
+_PLAIN_WORD = r"\A [A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+\z"
+# How a byte-level token writes a space, and the other characters that occur in runs of white space.
+_SPACE, _BLANKS = "Ġ", "ĠĊĉčÂł"
 
 
 class WordEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for the tokenizer of a JSON definition.
 
-    Byte-level BPE never merges over the start of a white-space byte that something else follows, so its texts are cut
-    there and the ids of their words are remembered. Any other kind of tokenizer gets the texts whole.
+    Byte-level BPE never merges over the start of the last white-space byte before a word, nor between a letter and a
+    comma or full stop. So its texts are cut there, and the ids of the words are remembered. Any other kind of tokenizer
+    gets the texts whole.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        vocabulary, added = self._tokenizer.get_vocab(), self._tokenizer.get_added_tokens_decoder()
-        self.vocabulary_size = max(vocabulary.values()) + 1
         self._by_word = _is_plain_byte_bpe(json.loads(definition))
+        # Plain words can go to the model in runs, since no token spans two. That halves the library's time.
+        self._unsplit = Tokenizer(self._tokenizer.model)
+        self._unsplit.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
+        vocabulary, added = self._tokenizer.get_vocab(), self._tokenizer.get_added_tokens_decoder()
         # A byte-level token is written with one character for each byte.
-        self._token_bytes = np.zeros(self.vocabulary_size, np.int64)
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._token_bytes[list(added)] = [len(token.content.encode()) for token in added.values()]
         follows_cut = np.ones(256, bool)
         follows_cut[_MAY_BE_SPACE + [token.content.encode()[0] for token in added.values()]] = False
         self._follows_cut = follows_cut.tobytes()
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._word_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of an array of strings without nulls, and their offsets."""
+        """The ids of a non-empty array of strings without nulls, and their offsets."""
         if not self._by_word:
-            lists = [self._ids(text, pretokenized=False) for text in texts.to_pylist()]
+            lists = [_ids(self._tokenizer, text) for text in texts.to_pylist()]
             return np.concatenate(lists), offsets_of(np.array(list(map(len, lists))))
+        parts = [self._cut(texts[part]) for part in bounded_slices(pc.binary_length(texts).to_numpy(), _CACHED_BYTES)]
+        word_ids, ids, lengths = self._look_up([words.dictionary for words, _ in parts]), [], []
+        for words, word_offsets in parts:
+            own, offsets = joined(word_ids.take(words.indices), word_offsets)
+            ids.append(own)
+            lengths.append(np.diff(offsets))
+            word_ids = word_ids[len(words.dictionary) :]
+        return np.concatenate(ids), offsets_of(np.concatenate(lengths))
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         data, offsets = flat_bytes(texts)
         begins_word = (data == ord(" ")) | (data == ord("\n"))
         begins_word[:-1] &= np.frombuffer(data[1:].tobytes().translate(self._follows_cut), bool)
         # White space at the end of a text is followed by nothing, whatever the next text begins with.
         begins_word[offsets[offsets > 0] - 1] = False
-        return encode_by_word(data, offsets, begins_word, self._encode_words)
-
-    def _encode_words(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False)
-        found = np.array(list(map(self._known.get, words)), object)
-        missing = np.equal(found, None).nonzero()[0]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            asked = missing[first : first + _WORDS_PER_CALL]
-            found[asked] = self._ask(words[asked])
-        self._remember(words[missing], found[missing])
-        data, offsets = flat_bytes(pa.array(found, pa.large_binary()))
-        return list_array(data.view(np.int32), offsets // 4)
-
-    def _ask(self, words: np.ndarray) -> np.ndarray:
-        """The ids of each word, packed as bytes."""
-        ids = self._ids(list(map(bytes.decode, words)), pretokenized=True)
-        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(np.array(list(map(len, words)))))
-        return binary_array(ids.view(np.uint8), 4 * offsets).to_numpy(zero_copy_only=False)
-
-    def _remember(self, words: np.ndarray, ids: np.ndarray) -> None:
-        self._known.update(zip(words, ids))
+        begins_word[1:] |= ((data == ord(",")) | (data == ord(".")))[1:] & (data[:-1] - ord("a") < 26)
+        words, word_offsets = cut_into_words(data, offsets, begins_word)
+        return words.dictionary_encode(), word_offsets
+
+    def _look_up(self, word_lists: list[pa.Array]) -> pa.Array:
+        """The packed ids of the words of all lists."""
+        # Distinct words are numbered in the order of their first use, so the remembered ones keep their numbers.
+        numbered, known = pa.concat_arrays([self._words, *word_lists]).dictionary_encode(), len(self._words)
+        new = numbered.dictionary[known:]
+        plain = np.asarray(pc.match_substring_regex(new.cast(pa.large_string()), _PLAIN_WORD))
+        answers = [
+            new[:0],
+            *self._ask(self._tokenizer, new.filter(~plain), words_per_run=1),
+            *self._ask(self._unsplit, new.filter(plain), _WORDS_PER_RUN),
+        ]
+        in_order = pa.concat_arrays(answers).take(plain.argsort(kind="stable").argsort())
+        word_ids = pa.concat_arrays([self._word_ids, in_order])
         # Common words are met early, so it is the latest that are forgotten.
-        if len(self._known) > _REMEMBERED_WORDS:
-            for _ in range(len(self._known) - _REMEMBERED_WORDS * 3 // 4):
-                self._known.popitem()
+        kept = np.searchsorted(flat_bytes(numbered.dictionary)[1], _REMEMBERED_BYTES) - 1
+        self._words, self._word_ids = numbered.dictionary[:kept], word_ids[:kept]
+        return word_ids.take(numbered.indices[known:])
+
+    def _ask(self, tokenizer: Tokenizer, words: pa.Array, words_per_run: int) -> Iterator[pa.Array]:
+        """The packed ids of each word. The library returns those of many as one list, which their lengths divide."""
+        for part in bounded_slices(pc.binary_length(words).to_numpy(), _BYTES_PER_CALL):
+            data, offsets = flat_bytes(words[part])
+            runs = binary_array(data, np.append(offsets[:-1:words_per_run], len(data))).cast(pa.large_string())
+            ids = _ids(tokenizer, runs.to_numpy(zero_copy_only=False).tolist())
+            yield packed(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
 
-    def _ids(self, sequence: str | list[str], pretokenized: bool) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([sequence], pretokenized, add_special_tokens=False)
-        return np.array(encoding.ids, np.int32)
+def _ids(tokenizer: Tokenizer, text: str | list[str]) -> np.ndarray:
+    (encoding,) = tokenizer.encode_batch_fast([text], isinstance(text, list), add_special_tokens=False)
+    return np.array(encoding.ids, np.int32)
 
 
 def _is_plain_byte_bpe(definition: dict) -> bool:
@@ -87,11 +114,13 @@ def _is_plain_byte_bpe(definition: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and model.get("type") == "BPE"
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and not model.get("ignore_merges")
         and sum(len(token) == 1 for token in model["vocab"]) >= 256
+        and not any(_SPACE in token.lstrip(_BLANKS) for token in model["vocab"])
         and all(_is_plain_token(token) for token in definition.get("added_tokens", []))
     )
 
 
 def _is_plain_token(token: dict) -> bool:
     greedy = token["lstrip"] or token["rstrip"] or token["single_word"]
-    return not greedy and token["content"].split() == [token["content"]]
+    return not (greedy or token["content"].isalpha() or set(token["content"]) & set(" \n,."))

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 
-from barloom.llm.arrays import binary_array, encode_by_word, flat_bytes, list_array, offsets_of
+from barloom.llm.arrays import binary_array, cut_into_words, flat_bytes, joined, offsets_of, packed
 
 _SPACE_MARK = "▁"
 _NO_RANK = 1 << 30
@@ -93,7 +93,9 @@ class PieceModel:
             filled = np.diff(offsets) > 0
             data, offsets = np.insert(data, offsets[:-1][filled], ord(" ")), offsets + offsets_of(filled)
         space = data == ord(" ")
-        return encode_by_word(data, offsets, space & ~np.roll(space, 1), self._encode_words)
+        words, word_offsets = cut_into_words(data, offsets, space & ~np.roll(space, 1))
+        words = words.dictionary_encode()
+        return joined(self._encode_words(words.dictionary).take(words.indices), word_offsets)
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The texts of id sequences. Control ids give nothing, and each byte that is not UTF-8 gives U+FFFD."""
@@ -117,7 +119,7 @@ class PieceModel:
         for start, stop in zip(offsets[:-1][~short], offsets[1:][~short]):
             pieces[start:stop] = self._merge_by_heap(symbols[start:stop])
         left = pieces >= 0
-        return list_array(pieces[left], offsets_of(left)[offsets])
+        return packed(pieces[left], offsets_of(left)[offsets])
 
     def _symbols(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The id of each character, or of its bytes if it has none, and the words' offsets among those ids."""

@@ -1,13 +1,8 @@
 """Ready-made runs of the operators over a data folder. Each is a function of ``(spark, data_dir)``."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.llm.arrays import flat_values
 from barloom.llm.chat import format_conversations
 from barloom.llm.near_duplicates import near_duplicate_classes
 from barloom.llm.neighbours import build_index, search_index
@@ -18,7 +13,7 @@ from barloom.llm.repeated_spans import remove_repeated_spans
 from barloom.llm.sentence_pieces import decode_pieces, encode_pieces, piece_count
 from barloom.llm.sharding import assign_shards, equal_text_links
 from barloom.llm.tables import read_corpus_table, text_or_empty, tokenizer_file
-from barloom.llm.token_files import ids_checksum, read_token_files, write_token_files
+from barloom.llm.token_files import read_token_files, write_token_files
 from barloom.llm.url_filter import filter_urls, rule_table
 from barloom.session import new_work_folder
 
@@ -67,8 +62,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     text = text_or_empty().cast("binary")
     facts = docs.select("doc_id", (F.length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32"))
-    placed = facts.withColumn("law", F.lit("rows")).join(assign_shards(docs, equal_text_links(docs), shards=8), "doc_id")
-    return placed.withColumn("grown_shard", F.lit(None).cast("int"))
+    places = assign_shards(docs, equal_text_links(docs), shards=8).withColumn("grown_shard", F.lit(None).cast("int"))
+    return facts.withColumn("law", F.lit("rows")).join(places, "doc_id")
 
 
 def rendered_chats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,13 +98,7 @@ def repeated_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as range-coded token files; read back each one's place, length and checksum."""
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, offsets = flat_values(batch["ids"])
-            described = batch.drop_columns("ids").append_column("n_tokens", pa.array(np.diff(offsets)))
-            yield described.append_column("ids_crc32", pa.array(map(ids_checksum, np.split(ids, offsets[1:-1]))))
-
     folder = new_work_folder(spark, "token-files")
     write_token_files(read_corpus_table(spark, data_dir, "documents"), folder, tokenizer_file(BYTE_TOKENIZER), end_id=0)
-    return read_token_files(spark, folder).mapInArrow(describe, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    written = read_token_files(spark, folder, as_bytes=True)
+    return written.selectExpr("doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32")

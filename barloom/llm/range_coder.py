@@ -1,198 +1,178 @@
 """A range coder for token ids, driven by an adaptive mixture of order-0, order-1 and order-2 predictions.
 
-The probability of the next id is a weighted sum of four distributions: the id that last followed the previous two ids,
-the id that last followed the previous one, the frequencies of the block so far, and a flat one for ids that are new.
-The weights follow each prediction's share in the outcomes, separately for each pattern of agreement between them.
+The weight of the next id is the sum of three parts: its frequency in the block so far, a bonus if the previous id
+predicts it, and a bonus if the previous two do. Each context's bonus grows with the odds that it has been right.
 
-Every block starts from the same blank model, so it decodes on its own. That also makes the coder fast in NumPy: many
-blocks advance in lockstep, a lane each. Only integer and exactly rounded float operations are used, so any machine
-decodes what any other wrote.
+A block starts from a blank model, so it decodes on its own. Its ids are cut into lanes of consecutive ids that are
+coded in lockstep, which is what makes NumPy fast here, and the model learns from all lanes at set steps. Only integer
+arithmetic is used. A block holds, in this order:
+
+- the number of ids and their CRC-32, as little-endian 32-bit integers;
+- a deflated bitmap of the ids that occur, which numbers them as symbols;
+- the lanes' codes as little-endian 32-bit words, in the order in which the decoder asks for them.
 """
 
-from collections.abc import Sequence
+import struct
+import zlib
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 
-MAX_BLOCK_IDS = 1 << 14
-MAX_VOCABULARY = 1 << 20
+MAX_BLOCK_IDS = 1 << 21
 
-_TOTAL_BITS = 24
-_TOTAL = 1 << _TOTAL_BITS
-# The interval is widened by a 32-bit word whenever it gets narrower than this.
+_HEADER = "<II"
+_LANE_IDS = 512
+_LEARNING_STEPS = (1, 2, 4, 8, 16, 32, 64, 128, 256)
+_ORDER2_BITS = 16
+_MAX_BONUS = 1 << 24
+# A lane's interval is widened by one word whenever it gets narrower than this, which exceeds any total weight.
 _NARROW = 1 << 30
-_CONTEXT_BITS = 11
-_FIRST_COUNT = 16
-_LANES_PER_COUNT = 32
-_LEARNING_RATE = np.float32(1 / 48)
-# The most that the two context predictions may take of the total, and the most that new ids may.
-_CONTEXT_SHARE, _NEW_SHARE = np.float32(0.9 * _TOTAL), 0.75
-
-
-def encode_blocks(blocks: Sequence[np.ndarray], vocabulary: int) -> list[bytes]:
-    """The code of each non-empty block of ids below ``vocabulary``."""
-    lengths = np.array([len(block) for block in blocks])
-    model = _Mixture(lengths, vocabulary)
-    for lane, block in enumerate(blocks):
-        model.ids[lane, : len(block)] = block
-    ending = {length: (lengths == length).nonzero()[0] for length in set(lengths.tolist())}
-
-    # The code is the sum of all that was added to the interval's low end. Each word's part is kept apart until the end.
-    parts = np.zeros((len(blocks), model.steps * _TOTAL_BITS // 32 + 3), np.int64)
-    row_starts = np.arange(len(blocks)) * parts.shape[1]
-    cursor, n_words, flat_parts = row_starts.copy(), np.zeros(len(blocks), np.int64), parts.reshape(-1)
-    low, width, last = np.zeros(len(blocks), np.int64), np.full(len(blocks), _NARROW), np.zeros(len(blocks), np.int64)
-    for start, stop in model.epochs():
-        for step, entry in enumerate(model.recount(start, stop), start + 1):
-            below, size = model.advance(entry)
-            unit = width >> _TOTAL_BITS
-            low += unit * below
-            width = unit * size
-            if (lanes := ending.get(step)) is not None:
-                last[lanes], n_words[lanes] = low[lanes], cursor[lanes] - row_starts[lanes]
-            narrow = (width < _NARROW).nonzero()[0]
-            at = cursor[narrow]
-            flat_parts[at], cursor[narrow], low[narrow] = low[narrow], at + 1, 0
-            width[narrow] <<= 32
-    return [_sum_of_parts(np.append(row[:n], final)) for row, n, final in zip(parts, n_words, last)]
-
-
-def decode_blocks(codes: Sequence[bytes], lengths: np.ndarray, vocabulary: int) -> list[np.ndarray]:
-    """The inverse of ``encode_blocks``. A damaged code gives wrong ids in its own block, and no error."""
-    model = _Mixture(lengths, vocabulary)
-    sizes = np.array([len(code) // 4 for code in codes])
-    words = np.frombuffer(b"".join(code[: 4 * size] for code, size in zip(codes, sizes)) + bytes(4), ">u4")
-    words, cursor = words.astype(np.uint32), np.cumsum(sizes) - sizes
-    offset, width = words[cursor].astype(np.int64), np.full(len(codes), _NARROW)
-    for start, stop in model.epochs():
-        model.recount(start)
-        decoded = np.empty((stop - start, len(codes)), model.ids.dtype)
-        for row in decoded:
-            unit = width >> _TOTAL_BITS
-            below, size = model.advance(model.locate(offset // unit & (_TOTAL - 1)))
-            row[:] = model.previous
-            offset -= unit * below
-            width = unit * size
-            narrow = (width < _NARROW).nonzero()[0]
-            cursor[narrow] = at = cursor[narrow] + 1
-            offset[narrow] = offset[narrow] << 32 | words.take(at, mode="clip")
-            width[narrow] <<= 32
-        for first in range(start, stop, _LANES_PER_COUNT):
-            rows = decoded[first - start : first - start + _LANES_PER_COUNT]
-            model.ids[:, first : first + len(rows)] = rows.T
-    return [row[:length] for row, length in zip(model.ids, lengths)]
-
-
-def _sum_of_parts(parts: np.ndarray) -> bytes:
-    words, carries = (int.from_bytes(half.astype(">u4").tobytes(), "big") for half in (parts, parts >> 32))
-    return (words + (carries << 32)).to_bytes(4 * len(parts), "big")
-
-
-def _contexts(previous: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The table slots of the order-1 and order-2 contexts."""
-    mask = (1 << _CONTEXT_BITS) - 1
-    return previous & mask, (previous * 1237 + earlier) & mask
+
+# For each order, where the predicted symbols begin among the order-0 weights, and their bonuses.
+Bets = list[tuple[np.ndarray, np.ndarray]]
+
+
+def encode_block(ids: np.ndarray) -> bytes:
+    """The block for 1 to ``MAX_BLOCK_IDS`` non-negative ids."""
+    if not 0 < len(ids) <= MAX_BLOCK_IDS:
+        raise ValueError(f"A block holds 1 to {MAX_BLOCK_IDS} ids")
+    occurs = np.bincount(ids) > 0
+    model = _Mixture(len(ids), np.count_nonzero(occurs))
+    model.symbols.T[:] = np.resize((np.cumsum(occurs, dtype=np.int32) - 1).take(ids), model.symbols.T.shape)
+
+    # A lane's code is the sum of all that was added to its interval's low end. Each word's part is kept apart at first.
+    words, word_before = np.zeros((2, model.symbols.size + model.lanes), np.int64)
+    current, n_words = np.arange(model.lanes), model.lanes
+    low, width = np.zeros(model.lanes, np.int64), np.full(model.lanes, _NARROW)
+    for symbols, bets, total in model.steps():
+        (below, size), unit = model.interval(symbols, bets), width // total
+        low += unit * below
+        width = unit * size
+        narrow = (width < _NARROW).nonzero()[0]
+        finished, fresh = current[narrow], np.arange(n_words, n_words + len(narrow))
+        words[finished], word_before[fresh] = low[narrow], finished
+        current[narrow], low[narrow], n_words = fresh, 0, n_words + len(narrow)
+        width[narrow] <<= 32
+    words[current] = low
+
+    carrying = np.arange(n_words)
+    while len(carrying := carrying[words[carrying] >> 32 > 0]):
+        full = words[carrying]
+        words[carrying], carrying = full & 0xFFFFFFFF, word_before[carrying]
+        words[carrying] += full >> 32
+    header = struct.pack(_HEADER, len(ids), _checksum(ids)) + zlib.compress(np.packbits(occurs))
+    return header + words[:n_words].astype("<u4").tobytes()
+
+
+def decode_block(block: bytes) -> np.ndarray:
+    """The inverse of ``encode_block``. A damaged block is a ValueError."""
+    inflater = zlib.decompressobj()
+    try:
+        n_ids, checksum = struct.unpack_from(_HEADER, block)
+        bitmap = inflater.decompress(block[struct.calcsize(_HEADER) :])
+    except (struct.error, zlib.error) as error:
+        raise ValueError("A block of ids has a damaged header") from error
+    alphabet = np.unpackbits(np.frombuffer(bitmap, np.uint8)).nonzero()[0].astype(np.int32)
+    if not 0 < len(alphabet) <= n_ids <= MAX_BLOCK_IDS:
+        raise ValueError("A block of ids has a damaged header")
+
+    model = _Mixture(n_ids, len(alphabet))
+    most_words = model.symbols.size + model.lanes
+    words, n_words = np.frombuffer(inflater.unused_data.ljust(4 * most_words), "<u4", most_words), model.lanes
+    offset, width = words[:n_words].astype(np.int64), np.full(model.lanes, _NARROW)
+    for symbols, bets, total in model.steps():
+        unit = width // total
+        symbols[:] = model.locate((offset // unit).astype(np.int32), bets)
+        below, size = model.interval(symbols, bets)
+        offset -= unit * below
+        width = unit * size
+        narrow = (width < _NARROW).nonzero()[0]
+        offset[narrow] = offset[narrow] << 32 | words[n_words : n_words + len(narrow)]
+        width[narrow] <<= 32
+        n_words += len(narrow)
+    ids = alphabet.take(model.symbols).T.ravel()[:n_ids]
+    if _checksum(ids) != checksum:
+        raise ValueError("A block of ids fails its checksum")
+    return ids
+
+
+def _checksum(ids: np.ndarray) -> int:
+    return zlib.crc32(ids.astype("<u4"))
+
+
+class _Context:
+    """The successor that each slot of a table bets on. It is replaced when a whole round of lessons proves it wrong."""
+
+    def __init__(self, slots: int) -> None:
+        self.successor, self._hits, self._misses = np.zeros((3, slots), np.int64)
+        self.bonus = np.zeros(slots, np.int32)
+
+    def learn(self, slots: np.ndarray, symbols: np.ndarray, even_odds: int) -> None:
+        tries = np.bincount(slots, minlength=len(self.bonus))
+        tried = tries.nonzero()[0]
+        hits = np.bincount(slots[self.successor.take(slots) == symbols], minlength=len(self.bonus))[tried]
+        right, held = hits > 0, self.successor[tried]
+        self.successor[slots] = symbols
+        self.successor[tried[right]] = held[right]
+        self._hits[tried] = all_hits = (self._hits[tried] + hits) * right
+        self._misses[tried] = all_misses = (self._misses[tried] + tries[tried] - hits) * right
+        # An untried bet starts at odds of one to sixteen.
+        self.bonus[tried] = np.minimum(even_odds * (16 * all_hits + 1) // (16 * all_misses + 16), _MAX_BONUS)
 
 
 class _Mixture:
-    """The model of all lanes.
-
-    Order-0 frequencies are recounted whenever the block has doubled, by sorting its ids so far. An id's *entry* packs
-    the id with the range that its copies take in that sorted history; the range is empty for a new id. A context
-    predicts by naming a place in the history, so the mixed distribution is the history with two places widened.
-    """
-
-    def __init__(self, lengths: np.ndarray, vocabulary: int) -> None:
-        if lengths.min() < 1 or lengths.max() > MAX_BLOCK_IDS or vocabulary > MAX_VOCABULARY:
-            raise ValueError(f"A block holds 1 to {MAX_BLOCK_IDS} ids of a vocabulary of at most {MAX_VOCABULARY}")
-        lanes = np.arange(len(lengths), dtype=np.int32)
-        self.steps, self._vocabulary = int(lengths.max()), vocabulary
-        self.ids = np.zeros((len(lanes), self.steps), np.min_scalar_type(vocabulary))
-        self.previous, self._earlier = np.zeros_like(lanes), np.zeros_like(lanes)
-        self._lanes, self._table_rows, self._weight_rows = lanes, lanes << _CONTEXT_BITS, lanes << 2
-        self._successors = [np.full(len(lanes) << _CONTEXT_BITS, order, np.int16) for order in (1, 2)]
-        self._weights = [np.full(len(lanes) << 2, 0.05, np.float32) for _ in (1, 2)]
-        self._mood = self._weight_rows
-        self._novelty = np.ones(len(lanes), np.float32)
-
-    def epochs(self) -> list[tuple[int, int]]:
-        """The ranges of steps between recounts."""
-        starts = [0, *(_FIRST_COUNT << n for n in range(MAX_BLOCK_IDS.bit_length()) if _FIRST_COUNT << n < self.steps)]
-        return list(zip(starts, [*starts[1:], self.steps]))
-
-    def recount(self, known: int, stop: int | None = None) -> np.ndarray | None:
-        """Sort the first ``known`` ids. An encoder names a ``stop``, and gets the entries up to it, a row for a step."""
-        n_lanes, self._known = len(self._lanes), known
-        coming = np.empty((stop - known, n_lanes), np.int64) if stop else None
-        history = None if stop else np.zeros((n_lanes, max(known, 1)), np.int64)
-        spans = np.zeros(_LANES_PER_COUNT * self._vocabulary, np.int32)
-        for first in range(0, n_lanes, _LANES_PER_COUNT):
-            lanes = slice(first, first + _LANES_PER_COUNT)
-            ids = self.ids[lanes, : stop or known].astype(np.int32)
-            shift = self._lanes[: len(ids), None] * np.int32(self._vocabulary)
-            ordered = np.sort(ids[:, :known])
-            keys = (ordered + shift).ravel()
-            edges = np.concatenate([[True], keys[1:] != keys[:-1], [True]])[: len(keys) + 1].nonzero()[0]
-            counts, begins, distinct = np.diff(edges), edges[:-1] & (known - 1), keys[edges[:-1]]
-            spans[distinct] = packed = (begins + counts) << 16 | begins
-            found = spans.take(ids + shift)
-            spans[distinct] = 0
-            if stop:
-                coming[:, lanes] = (found[:, known:].astype(np.int64) << 32 | ids[:, known:]).T
-            elif known:
-                history[lanes] = (packed << 32).repeat(counts).reshape(ordered.shape) | ordered
-            # The places have moved, so the contexts learn the history again.
-            for table, slots in zip(self._successors, _contexts(ids[:, :known][:, 1:-1], ids[:, :known][:, :-2])):
-                table[(slots + self._table_rows[lanes, None]).ravel()] = found[:, 2:known].ravel()
-        self._history, self._history_rows = history, self._lanes * np.int32(known)
-        self._predict()
-        return coming
-
-    def locate(self, target: np.ndarray) -> np.ndarray:
-        """The entries whose intervals hold ``target``."""
-        target = target.astype(np.int32)
-        (first, second), (first_mass, second_mass), unit = self._places, self._masses, self._unit
-        swapped = second < first
-        past_first = target - first * unit - second_mass * swapped
-        past_second = target - second * unit - first_mass * ~swapped
-        widened = np.minimum(np.maximum(past_first, 0), first_mass) + np.minimum(np.maximum(past_second, 0), second_mass)
-        place = ((target - widened) / unit).astype(np.int32)
-        seen = self._history.take(place + self._history_rows, mode="clip")
-        new = np.minimum(((target - self._seen_mass) / self._new_size).astype(np.int64), self._vocabulary - 1)
-        return new + (seen - new) * (target < self._seen_mass)
-
-    def advance(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Learn from the next ids, and return where their intervals began and how wide they were."""
-        ids, span = entries.astype(np.int32), (entries >> 32).astype(np.int32)
-        begin, end, new = span & 0xFFFF, span >> 16, span == 0
-        below = begin * self._unit + new * (self._seen_mass + ids * self._new_size)
-        size, shares = (end - begin) * self._unit + new * self._new_size, []
-        for place, mass in zip(self._places, self._masses):
-            before = mass * (place < begin)
-            shares.append(mass * (place < end) - before)
-            below += before
-            size += shares[-1]
-
-        rate, place = _LEARNING_RATE / size.astype(np.float32), begin.astype(np.int16)
-        for weights, weight, share in zip(self._weights, self._current, shares):
-            weights[self._pattern] = weight * (1 - _LEARNING_RATE) + share.astype(np.float32) * rate
-        for table, slots in zip(self._successors, self._slots):
-            table[slots] = place
-        self._novelty += (new - self._novelty) * _LEARNING_RATE
-        self._mood = self._weight_rows + (shares[1] > 0) * np.int32(2)
-        self.previous, self._earlier = ids, self.previous
-        self._predict()
+    """The model of one block, and the block's ``symbols`` with a row for each step and a column for each lane."""
+
+    def __init__(self, n_ids: int, n_symbols: int) -> None:
+        self.lanes = -(-n_ids // _LANE_IDS)
+        # Two rows of zeros are the context of the first steps.
+        self._rows = np.zeros((-(-n_ids // self.lanes) + 2, self.lanes), np.intp)
+        self.symbols = self._rows[2:]
+        self._scale = max(8 * n_symbols, 1 << 16)
+        self._counts, self._contexts = np.zeros(n_symbols, np.int64), (_Context(n_symbols), _Context(1 << _ORDER2_BITS))
+        self._reweigh()
+
+    def steps(self) -> Iterator[tuple[np.ndarray, Bets, np.ndarray]]:
+        """Each step's row of ``symbols``, which a decoder must fill in, with the lanes' bets and total weights."""
+        ends = [step for step in _LEARNING_STEPS if step < len(self.symbols)]
+        for start, stop in pairwise([0, *ends, len(self.symbols)]):
+            for step in range(start, stop):
+                tables = zip(self._slots(step, step + 1), self._places, self._contexts)
+                bets = [(places.take(slots), context.bonus.take(slots)) for slots, places, context in tables]
+                yield self.symbols[step], bets, bets[0][1] + bets[1][1] + len(self._owners)
+            if stop < len(self.symbols):
+                self._learn(start, stop)
+
+    def interval(self, symbols: np.ndarray, bets: Bets) -> tuple[np.ndarray, np.ndarray]:
+        """The mixed weight of all lower symbols, and that of each symbol itself."""
+        below = begin = self._begins.take(symbols)
+        size = self._weights.take(symbols)
+        for place, bonus in bets:
+            below = below + bonus * (place < begin)
+            size += bonus * (place == begin)
         return below, size
 
-    def _predict(self) -> None:
-        self._slots = [(slots + self._table_rows).astype(np.intp) for slots in _contexts(self.previous, self._earlier)]
-        self._places = [table.take(slots).astype(np.int32) for table, slots in zip(self._successors, self._slots)]
-        # The weights depend on whether the two contexts agree, and on whether the longer one was right last time.
-        self._pattern = (self._mood + (self._places[0] == self._places[1])).astype(np.intp)
-        self._current = [np.maximum(weights.take(self._pattern), np.float32(1e-3)) for weights in self._weights]
-        scale = _CONTEXT_SHARE * bool(self._known)
-        self._masses = [(weight * scale).astype(np.int32) for weight in self._current]
-        widened = self._masses[0] + self._masses[1]
-        rest = (_TOTAL - self._vocabulary) - widened
-        extra = (rest.astype(np.float32) * self._novelty * np.float32(_NEW_SHARE / self._vocabulary)).astype(np.int32)
-        self._new_size, self._unit = extra + 1, (rest - extra * self._vocabulary) // max(self._known, 1)
-        self._seen_mass = self._unit * self._known + widened
+    def locate(self, target: np.ndarray, bets: Bets) -> np.ndarray:
+        """The symbols whose intervals hold ``target``. Taking out the bonuses leaves a place among order-0 weights."""
+        (first, first_bonus), (second, second_bonus) = bets
+        past_first = target - first - second_bonus * (second < first)
+        target = target - np.minimum(np.maximum(past_first, 0), first_bonus)
+        return self._owners.take(np.maximum(np.minimum(target, second), target - second_bonus), mode="clip")
+
+    def _slots(self, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
+        previous, earlier = self._rows[start + 1 : stop + 1].ravel(), self._rows[start:stop].ravel()
+        return previous, (previous * 40_503 + earlier) & ((1 << _ORDER2_BITS) - 1)
+
+    def _learn(self, start: int, stop: int) -> None:
+        symbols = self.symbols[start:stop].ravel()
+        self._counts += np.bincount(symbols, minlength=len(self._counts))
+        for context, slots in zip(self._contexts, self._slots(start, stop)):
+            context.learn(slots, symbols, self._scale)
+        self._reweigh()
+
+    def _reweigh(self) -> None:
+        self._weights = (self._counts * self._scale // max(self._counts.sum(), 1) + 1).astype(np.int32)
+        self._begins = np.cumsum(self._weights, dtype=np.int32) - self._weights
+        self._owners = np.arange(len(self._weights), dtype=np.int32).repeat(self._weights)
+        self._places = [self._begins.take(context.successor) for context in self._contexts]

@@ -5,15 +5,11 @@ whole documents that can be read on its own:
 
 - ``part``, ``offset``: the file's number, and how many ids come before the frame in that file;
 - ``n_ids``, ``doc_ids``, ``doc_lengths``: how many ids the frame holds, and whose they are;
-- ``vocabulary``, ``block_ids``: the bound on ids, and the length of all blocks but the last;
-- ``blocks``, ``checksums``: each block's range code, and the CRC-32 of its ids as little-endian 32-bit integers.
+- ``blocks``: those ids in the checksummed blocks of ``range_coder``, usually just one.
 """
 
 import math
-import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -23,38 +19,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from barloom.llm.arrays import append_to_each, bounded_batches, gathered, list_array, offsets_of
+from barloom.llm.arrays import append_to_each, bounded_batches, bounded_slices, list_array, offsets_of, packed
 from barloom.llm.byte_bpe import WordEncoder
-from barloom.llm.range_coder import decode_blocks, encode_blocks
+from barloom.llm.range_coder import MAX_BLOCK_IDS, decode_block, encode_block
 from barloom.llm.tables import unicode_text
 from barloom.sources.folders import require_complete
 
-FRAME_SCHEMA = (
-    "part int, offset long, n_ids long, doc_ids array<long>, doc_lengths array<long>,"
-    " vocabulary int, block_ids int, blocks array<binary>, checksums array<long>"
-)
+FRAME_SCHEMA = "part int, offset long, n_ids long, doc_ids array<long>, doc_lengths array<long>, blocks array<binary>"
 
-_FRAME_BYTES = 2 << 20
-# Enough blocks for the coder's lockstep to pay off, and few enough for about 150 MB of arrays.
-_IDS_AT_ONCE = 7_000_000
-
-
-@dataclass(frozen=True)
-class _Frame:
-    part: int
-    offset: int
-    doc_ids: np.ndarray
-    doc_lengths: np.ndarray
-    ids: np.ndarray
-
-
-def ids_checksum(ids: np.ndarray) -> int:
-    """The unsigned CRC-32 of ids as little-endian unsigned 32-bit integers."""
-    return zlib.crc32(ids.astype("<u4"))
+_BATCH_BYTES = 12 << 20
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 0, block_ids: int = 4096, file_bytes: int = 32 << 20
+    docs: DataFrame,
+    folder: str,
+    tokenizer_path: str,
+    end_id: int = 0,
+    block_ids: int = MAX_BLOCK_IDS,
+    file_bytes: int = 32 << 20,
 ) -> None:
     """Encode each whole ``text``, append ``end_id``, and write a file for about every ``file_bytes`` of text.
 
@@ -75,20 +57,31 @@ def write_token_files(
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "encoder" not in shared.value:
             shared.value["encoder"] = WordEncoder(shared.value["definition"])
-        encoder = shared.value["encoder"]
-        vocabulary = max(encoder.vocabulary_size, end_id + 1)
-        frames = _tokenized(batches, encoder, end_id, np.min_scalar_type(vocabulary))
-        for group in gathered(frames, lambda frame: len(frame.ids), _IDS_AT_ONCE):
-            yield from (pa.RecordBatch.from_pylist([row], schema) for row in _compressed(group, vocabulary, block_ids))
-
-    rows = ordered.select("doc_id", unicode_text().alias("text"), F.spark_partition_id().alias("part"))
-    rows.mapInArrow(compress, FRAME_SCHEMA).write.parquet(folder, compression="none")
-
-
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+        written = 0
+        for batch in bounded_batches(batches, _BATCH_BYTES, "text"):
+            ids, offsets = append_to_each(*shared.value["encoder"].encode(batch["text"]), end_id)
+            for rows in bounded_slices(np.diff(offsets), block_ids):
+                own = ids[offsets[rows.start] : offsets[rows.stop]]
+                frame = {
+                    "part": batch["part"][0].as_py(),
+                    "offset": written,
+                    "n_ids": len(own),
+                    "doc_ids": batch["doc_id"][rows].to_numpy(),
+                    "doc_lengths": np.diff(offsets)[rows],
+                    "blocks": [encode_block(own[at : at + block_ids]) for at in range(0, len(own), block_ids)],
+                }
+                written += len(own)
+                yield pa.RecordBatch.from_pylist([frame], schema)
+
+    parts = ordered.select("doc_id", unicode_text().alias("text"), F.spark_partition_id().alias("part"))
+    parts.mapInArrow(compress, FRAME_SCHEMA).write.parquet(folder, compression="none")
+
+
+def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
     """Every document that ``write_token_files`` wrote: ``doc_id``, ``start`` and ``ids``, without a shuffle.
 
-    ``start`` counts the ids of all documents before it. An unfinished folder and a damaged block are errors.
+    ``start`` counts the ids of all documents before it. ``ids`` is an array or, with ``as_bytes``, little-endian 32-bit
+    integers as a training loop maps them. An unfinished folder and a damaged block are errors.
     """
     require_complete(spark, folder, "token files")
     frames = spark.read.schema(FRAME_SCHEMA).parquet(folder)
@@ -97,53 +90,13 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     part_starts = offsets_of(np.array([totals.get(part, 0) for part in range(max(totals, default=0) + 1)]))
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for at in range(batch.num_rows) for row in batch[at : at + 1].to_pylist())
-        for group in gathered(rows, lambda row: row["n_ids"] + row["block_ids"], _IDS_AT_ONCE):
-            for row, ids in zip(group, _expanded(group)):
-                offsets = offsets_of(np.array(row["doc_lengths"]))
-                start = part_starts[row["part"]] + row["offset"] + offsets[:-1]
-                yield pa.record_batch({"doc_id": row["doc_ids"], "start": start, "ids": list_array(ids, offsets)})
-
-    return frames.mapInArrow(expand, "doc_id long, start long, ids array<int>")
-
-
-def _tokenized(batches: Iterator[pa.RecordBatch], encoder: WordEncoder, end_id: int, kind: np.dtype) -> Iterator[_Frame]:
-    written = 0
-    for batch in bounded_batches(batches, _FRAME_BYTES, "text"):
-        ids, offsets = append_to_each(*encoder.encode(batch["text"]), end_id)
-        yield _Frame(batch["part"][0].as_py(), written, np.array(batch["doc_id"]), np.diff(offsets), ids.astype(kind))
-        written += len(ids)
-
-
-def _compressed(frames: list[_Frame], vocabulary: int, block_ids: int) -> Iterator[dict]:
-    blocks = [np.split(frame.ids, range(block_ids, len(frame.ids), block_ids)) for frame in frames]
-    codes = iter(encode_blocks([block for own in blocks for block in own], vocabulary))
-    for frame, own in zip(frames, blocks):
-        yield {
-            "part": frame.part,
-            "offset": frame.offset,
-            "n_ids": len(frame.ids),
-            "doc_ids": frame.doc_ids,
-            "doc_lengths": frame.doc_lengths,
-            "vocabulary": vocabulary,
-            "block_ids": block_ids,
-            "blocks": list(islice(codes, len(own))),
-            "checksums": list(map(ids_checksum, own)),
-        }
-
-
-def _expanded(frames: list[dict]) -> Iterator[np.ndarray]:
-    """The checked ids of each frame."""
-    lengths = [
-        min(frame["block_ids"], frame["n_ids"] - at)
-        for frame in frames
-        for at in range(0, frame["n_ids"], frame["block_ids"])
-    ]
-    codes = [code for frame in frames for code in frame["blocks"]]
-    blocks = iter(decode_blocks(codes, np.array(lengths), frames[0]["vocabulary"]))
-    for frame in frames:
-        own = list(islice(blocks, len(frame["blocks"])))
-        for number, (block, checksum) in enumerate(zip(own, frame["checksums"])):
-            if ids_checksum(block) != checksum:
-                raise ValueError(f"Block {number} after id {frame['offset']} of part {frame['part']} fails its checksum")
-        yield np.concatenate(own, dtype=np.int32, casting="unsafe")
+        for frame in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+            ids, offsets = np.concatenate(list(map(decode_block, frame["blocks"]))), offsets_of(frame["doc_lengths"])
+            columns = {
+                "doc_id": frame["doc_ids"],
+                "start": part_starts[frame["part"]] + frame["offset"] + offsets[:-1],
+                "ids": packed(ids, offsets).cast(pa.binary()) if as_bytes else list_array(ids, offsets),
+            }
+            yield pa.record_batch(columns)
+
+    return frames.mapInArrow(expand, f"doc_id long, start long, ids {'binary' if as_bytes else 'array<int>'}")

@@ -26,7 +26,7 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     assert [row[0] for row in rows_of(good)] == [None, 1, 1, 2, 3, 20, 21, 30, 31]
     assert [row[0] for row in rows_of(unique)] == [None, 1, 1, 2, 3, 30, 31]
     left = CLEAN | {30: f"{prose(5)}\n"}
-    assert [row[:5] for row in rows_of(cut)] == [(doc_id, text, None, "web", len(text)) for doc_id, text in left.items()]
+    assert [row[:5] for row in rows_of(cut)] == [(*row, None, "web", len(row[1])) for row in left.items()]
     assert {row.doc_id for row in packed.collect()} == set(left)
     assert rows_of(corpus_pipeline.run(spark, folder)) == rows_of(packed)
 

@@ -42,7 +42,7 @@ def _brute_force(rows, width: int = 100) -> list[tuple]:
 def test_suffix_arrays_equal_sorted_suffixes(texts):
     data, offsets = flat_bytes(pa.array(texts))
     orders = [sorted(range(len(text)), key=lambda at: text[at:]) for text in texts]
-    assert suffix_arrays(data, offsets).tolist() == [first + at for first, order in zip(offsets, orders) for at in order]
+    assert suffix_arrays(data, offsets).tolist() == [first + at for first, own in zip(offsets, orders) for at in own]
 
 
 def test_report_on_the_sample(spark, sample_dir):

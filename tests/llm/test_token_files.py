@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from barloom.llm.arrays import list_array
 from barloom.llm.byte_bpe import WordEncoder
 from barloom.llm.queries import BYTE_TOKENIZER, token_file_index
-from barloom.llm.range_coder import MAX_BLOCK_IDS, MAX_VOCABULARY, decode_blocks, encode_blocks
+from barloom.llm.range_coder import MAX_BLOCK_IDS, decode_block, encode_block
 from barloom.llm.tables import read_corpus_table, tokenizer_file
 from barloom.llm.token_files import read_token_files, write_token_files
 from tests.llm.support import ODD_TEXTS, documents, prose, rows_of, with_clashing
@@ -37,35 +37,40 @@ def _by_library(rows) -> list[tuple]:
     return expected
 
 
-def _round_trip(blocks: list[np.ndarray], vocabulary: int) -> list[bytes]:
-    codes = encode_blocks(blocks, vocabulary)
-    decoded = decode_blocks(codes, np.array(list(map(len, blocks))), vocabulary)
-    assert [block.tolist() for block in decoded] == [block.tolist() for block in blocks]
-    return codes
+def _bits_per_id(ids: np.ndarray) -> float:
+    block = encode_block(ids)
+    np.testing.assert_array_equal(decode_block(block), ids)
+    return 8 * len(block) / len(ids)
 
 
 @settings(deadline=None, max_examples=60, database=None)
-@given(st.data(), st.sampled_from([1, 2, 256, 50_257, 65_536, MAX_VOCABULARY]))
-def test_any_blocks_come_back(data, vocabulary):
-    ids = st.integers(0, vocabulary - 1) | st.sampled_from([0, vocabulary // 2, vocabulary - 1])
-    blocks = data.draw(st.lists(st.lists(ids, min_size=1, max_size=40), min_size=1, max_size=4))
-    _round_trip([np.tile(block, data.draw(st.integers(1, 6))) for block in blocks], vocabulary)
+@given(st.lists(st.integers(0, 3) | st.integers(0, 300_000), min_size=1, max_size=60), st.integers(1, 50))
+def test_any_block_comes_back(ids, repeats):
+    _bits_per_id(np.tile(ids, repeats))
 
 
-def test_each_order_earns_its_keep_and_blocks_stand_alone():
-    draw = np.random.default_rng(0)
+def test_each_order_earns_its_keep():
+    draw, size = np.random.default_rng(0), 200_000
     alphabet = draw.choice(50_000, 16, replace=False)
+    # Every id follows from the two before it, but from neither alone.
     by_two = [0, 1]
-    while len(by_two) < MAX_BLOCK_IDS:
+    while len(by_two) < size:
         by_two.append((by_two[-1] + 11 * by_two[-2]) % 13)
-    noise, by_none = draw.integers(0, 50_000, 4096), draw.choice(alphabet, 4096)
-    # Every other id follows from the one before it, and the rest are random.
-    by_one = np.column_stack([by_none, by_none + 1]).ravel()[:4096]
-    blocks = [noise, by_none, by_one, alphabet[by_two]]
-    codes = _round_trip(blocks, 50_257)
-    bits = [8 * len(code) / len(block) for code, block in zip(codes, blocks)]
-    assert all(np.less(bits, [16.3, 4.4, 4.2, 0.5])), bits
-    assert _round_trip(blocks[2:3], 50_257) == codes[2:3]
+    noise, by_none = draw.integers(0, 50_000, MAX_BLOCK_IDS), draw.geometric(0.15, size)
+    # The draws hold 4.07 bits each. Each is followed by an id that it determines, so order 0 alone would need 5.07.
+    by_one = np.column_stack([by_none, by_none + 1000]).ravel()
+    bits = list(map(_bits_per_id, [noise, by_none, by_one, alphabet[by_two]]))
+    assert all(np.less(bits, [16.3, 4.4, 2.8, 0.5])), bits
+
+
+@pytest.mark.parametrize("place", [0, 3, 5, 12, 400, -200])
+def test_any_damage_to_a_block_is_noticed(place):
+    block = bytearray(encode_block(np.random.default_rng(0).geometric(0.01, 3000)))
+    with pytest.raises(ValueError, match="block of ids"):
+        decode_block(bytes(block[:place]))
+    block[place] ^= 0x10
+    with pytest.raises(ValueError, match="block of ids"):
+        decode_block(bytes(block))
 
 
 _FRAGMENTS = st.sampled_from([*" \n\t  \u0085.,'aé1<", "'s", " the", "\n\n", "<|endoftext|>"])
@@ -91,7 +96,7 @@ def test_odd_rows_over_several_files(spark, tmp_path):
     rows = [((at - 5) << 40, text) for at, text in enumerate([*ODD_TEXTS, prose(1, 60_000)])]
     rows += [(1 << 50, "again"), (1 << 50, "again"), (1 << 50, "other")]
     docs, folder = with_clashing(documents(spark, [*rows[::-1], (None, "no id")]), "part ids start"), f"{tmp_path}/ids"
-    write_token_files(docs, folder, tokenizer_file(BYTE_TOKENIZER), block_ids=100, file_bytes=100_000)
+    write_token_files(docs, folder, tokenizer_file(BYTE_TOKENIZER), block_ids=5000, file_bytes=100_000)
     assert len(list(Path(folder).glob("part-*"))) > 2
     assert rows_of(read_token_files(spark, folder)) == _by_library(rows)
 
@@ -100,9 +105,9 @@ def test_damage_and_mistaken_folders_are_reported(spark, tmp_path):
     docs, folder = documents(spark, [(1, prose(1))]), f"{tmp_path}/ids"
     write_token_files(docs, folder, tokenizer_file(BYTE_TOKENIZER), block_ids=100)
     # The damage is made up for the test: some bytes of the second block are overwritten.
-    damage = F.expr("transform(blocks, (code, at) -> if(at = 1, overlay(code, X'DEADBEEF', 20), code))")
+    damage = F.expr("transform(blocks, (code, at) -> if(at = 1, overlay(code, X'DEAD', length(code) - 20), code))")
     spark.read.parquet(folder).withColumn("blocks", damage).write.parquet(f"{tmp_path}/damaged")
-    with pytest.raises(PythonException, match="Block 1 after id 0 of part 0 fails its checksum"):
+    with pytest.raises(PythonException, match="fails its checksum"):
         read_token_files(spark, f"{tmp_path}/damaged").collect()
     with pytest.raises(FileNotFoundError):
         read_token_files(spark, f"{tmp_path}/missing")
