@@ -16,6 +16,9 @@ TREES_SCHEMA = "n_trees int, base double, split_on array<int>, split_at array<do
 # Feature values are summed in chunks of this many, which fit in the CPU's cache.
 _CACHED_VALUES = 65_536
 
+# The columns of some examples' features, and their labels.
+Sample = tuple[Sequence[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Trees:
@@ -37,6 +40,14 @@ class Trees:
             node = 2 * node + 1 + (features[example, self.split_on[tree, node]] > self.split_at[tree, node])
         return self.base + self.leaves[tree, node - n_splits].sum(axis=1)
 
+    def predict_by_column(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+        """``predict`` from the features' columns, reading only those that a tree splits on."""
+        total, own_order = self.base, np.arange(self.split_on.shape[1])[None]
+        for split_on, split_at, leaves in zip(self.split_on, self.split_at, self.leaves):
+            features = np.column_stack([columns[place] for place in split_on])
+            total = total + Trees(0.0, own_order, split_at[None], leaves[None]).predict(features)
+        return total
+
     def to_row(self) -> dict:
         """The columns of ``TREES_SCHEMA``."""
         arrays = {name: getattr(self, name).ravel().tolist() for name in ("split_on", "split_at", "leaves")}
@@ -44,8 +55,9 @@ class Trees:
 
     @classmethod
     def from_row(cls, row: dict) -> "Trees":
-        arrays = (np.reshape(row[name], (row["n_trees"], -1)) for name in ("split_on", "split_at", "leaves"))
-        return cls(row["base"], *arrays)
+        kinds = {"split_on": int, "split_at": float, "leaves": float}
+        arrays = (np.array(row[name], kind).reshape(row["n_trees"], -1) for name, kind in kinds.items())
+        return cls(np.nan if row["base"] is None else row["base"], *arrays)
 
 
 class _Splits:
@@ -54,14 +66,14 @@ class _Splits:
     Calendar features keep their value over long runs of examples, so those are stored and summed run by run.
     """
 
-    def __init__(self, features: np.ndarray, n_bins: int):
-        columns, n_examples = np.ascontiguousarray(features.T), len(features)
+    def __init__(self, columns: Sequence[np.ndarray], n_bins: int):
+        n_examples = len(columns[0])
         ranks = np.linspace(0, n_examples - 1, n_bins + 1).astype(int)
         edges = [np.unique(np.sort(values)[ranks]) for values in columns]
         self.threshold = np.concatenate(edges)
         self.feature = np.repeat(np.arange(len(edges)), [len(edge) for edge in edges])
         self._first_bins = np.searchsorted(self.feature, np.arange(len(edges)))
-        self._bins = np.empty(columns.shape, np.min_scalar_type(len(self.feature)))
+        self._bins = np.empty((len(columns), n_examples), np.min_scalar_type(len(self.feature)))
         for bins, values, edge, first in zip(self._bins, columns, edges, self._first_bins):
             bins[:] = first + edge.searchsorted(values)
 
@@ -140,16 +152,18 @@ class Boosting:
     leaf_penalty: float = 1.0
     n_bins: int = 32
 
-    def fit(self, train: tuple[np.ndarray, np.ndarray], valid: tuple[np.ndarray, np.ndarray]) -> Trees:
-        """The trees up to the best validation error. Either side is a pair of features and labels."""
-        (features, labels), (valid_features, valid_labels) = train, valid
-        splits, base = _Splits(features, self.n_bins), float(labels.mean() if np.ptp(labels) else labels[0])
+    def fit(self, train: Sample, valid: Sample) -> Trees:
+        """The trees up to the best validation error. If the labels' squares overflow, they predict NaN."""
+        (columns, labels), (valid_columns, valid_labels) = train, valid
+        if not np.isfinite(len(labels) * np.square(labels).sum()):
+            return Trees(np.nan, np.zeros((1, 1), int), np.zeros((1, 1)), np.zeros((1, 2)))
+        splits, base = _Splits(columns, self.n_bins), float(labels.mean() if np.ptp(labels) else labels[0])
         residuals, valid_residuals = _Residuals(splits, labels - base), valid_labels - base
         trees, errors, best = [], [], 0
         while len(trees) < min(self.max_trees, best + 1 + self.patience):
             chosen, leaves = residuals.subtract_tree(self.max_depth, self.learning_rate, self.leaf_penalty)
             trees.append((splits.feature[chosen], splits.threshold[chosen], leaves))
-            valid_residuals -= Trees(0.0, *(part[None] for part in trees[-1])).predict(valid_features)
+            valid_residuals -= Trees(0.0, *(part[None] for part in trees[-1])).predict_by_column(valid_columns)
             errors.append(np.square(valid_residuals).sum())
             if errors[-1] < errors[best]:
                 best = len(errors) - 1
@@ -159,4 +173,4 @@ class Boosting:
         """Fit on the first ``size`` examples for each size; the last fifth of them only decides when to stop."""
         for size in train_sizes:
             cut = size * 4 // 5
-            yield self.fit(examples.between(0, cut), examples.between(cut, size))
+            yield self.fit(examples.by_column(0, cut), examples.by_column(cut, size))

@@ -30,7 +30,7 @@ def fit_lines(examples: Examples, train_sizes: Sequence[int]) -> Iterator[Line]:
     """Fit, with an intercept, on the first ``size`` examples for each of the rising ``train_sizes``.
 
     Among equally good fits the one with the smallest slopes is taken. The examples so far are held as one small
-    triangular factor, so each is read once however many folds train on it.
+    triangular factor, so each is read once however many folds train on it. If their squares overflow, the line is NaN.
     """
     # Measuring from the first example makes a constant column exactly zero.
     origin = np.append(*examples.between(0, 1))
@@ -39,6 +39,9 @@ def fit_lines(examples: Examples, train_sizes: Sequence[int]) -> Iterator[Line]:
         for chunk in examples.in_chunks(done, size):
             rows = np.insert(np.column_stack(chunk) - origin, 0, 1.0, axis=1)
             factor = np.linalg.qr(np.vstack([factor, rows]), mode="r")
+        if not np.isfinite(np.square(factor).sum()):
+            yield Line(np.nan, np.full(len(origin) - 1, np.nan))
+            continue
         # The first row of the factor holds the means, and the others the centred columns.
         means = origin + factor[0, 1:] / factor[0, 0]
         slopes = _smallest_solution(factor[1:, 1:-1], factor[1:, -1], _CONSTANT * abs(means[:-1]) * np.sqrt(size))

@@ -1,4 +1,4 @@
-"""Relating a dated list of events to daily series. Every join is an equi-join, so the list may be of any size."""
+"""Relating a dated list of events to daily series. The list is kept by hand, and Spark broadcasts it while small."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,8 @@ from barloom.columns import KEYS, Names
 def events_in_span(df: DataFrame, events: DataFrame, keys: Names = KEYS, ts: str = "ts") -> DataFrame:
     """Each series with the events whose ``event_date`` lies from its ``first_date`` to its ``last_date``.
 
-    Spans and events meet on the calendar year, so a series is never compared with the events of other years.
+    Spans and events meet on the calendar year, so a series is never compared with the events of other years. There
+    are few years, so a list that is too large to broadcast would be joined in few tasks.
     """
     spans = df.groupBy(*keys).agg(F.min(ts).alias("first_date"), F.max(ts).alias("last_date"))
     span_years = spans.withColumn("_year", F.expr("explode(sequence(year(first_date), year(last_date)))"))

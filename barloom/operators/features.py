@@ -2,15 +2,14 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.columns import BAR_KEYS, INDICATORS
 from barloom.functions import times
-from barloom.functions.numeric import NEGLIGIBLE
-from barloom.functions.windows import whole_series
+from barloom.functions.numeric import NEGLIGIBLE, all_present
+from barloom.functions.windows import in_time_order, whole_series
 from barloom.operators.changes import difference
-from barloom.operators.cleaning import drop_incomplete
 from barloom.operators.ordering import last_observation
 from barloom.operators.outliers import repair_outliers
 from barloom.operators.scaling import minmax_scale, minmax_stats
@@ -30,18 +29,18 @@ VOLUME_CALENDAR = (
 )
 # What the close model knows about a bar besides its close and its indicators, in the order of its inputs.
 BAR_INPUTS = ("high_price", "low_price", "open_price", "volume")
-# The same knowledge, and the indicators, in a form that is comparable across instruments.
+# The same knowledge, and the indicators, in a form that is comparable across instruments: values and their units.
 SCALE_FREE_INPUTS = {
-    "rise": "(high_price - open_price) / typical_change",
-    "fall": "(open_price - low_price) / typical_change",
-    "activity": "coalesce(try_divide(volume, typical_volume), 0)",
+    "rise": ("high_price - open_price", "typical_change"),
+    "fall": ("open_price - low_price", "typical_change"),
+    "activity": ("volume", "typical_volume"),
 }
 SCALE_FREE_INDICATORS = {
-    "stretch": "(close_price - ema20) / typical_change",
-    "strength": "rsi14 / 100",
-    "unrest": "atr14 / typical_change",
-    "trend": "macd / typical_change",
-    "momentum": "macd_hist / typical_change",
+    "stretch": ("close_price - ema20", "typical_change"),
+    "strength": ("rsi14", "100"),
+    "unrest": ("atr14", "typical_change"),
+    "trend": ("macd", "typical_change"),
+    "momentum": ("macd_hist", "typical_change"),
 }
 
 _SCALED = {"year_scaled": "year_no"} | {col: col for col in ("month_sin", "month_cos", "hour_sin", "hour_cos")}
@@ -81,13 +80,14 @@ def calendar_features(df: DataFrame, ts: str = "ts") -> DataFrame:
     )
 
 
-def scaled_calendar(df: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """Add the ``VOLUME_CALENDAR`` columns, scaled to their range over each series' ``history``, by default ``df``.
+def scaled_calendar(df: DataFrame, history: DataFrame | None = None, learn_on: Column | None = None) -> DataFrame:
+    """Add the ``VOLUME_CALENDAR`` columns, scaled to their range over each series' ``history``.
 
-    Future hours must be scaled by the history, so that a model sees them as it saw its training rows.
+    Without one, the history is the rows of ``df`` where ``learn_on`` holds, by default all. Future hours must be scaled
+    by the history, so that a model sees them as it saw its training rows.
     """
     stats = None if history is None else minmax_stats(calendar_features(history), list(_SCALED.values()))
-    scaled = minmax_scale(calendar_features(df), _SCALED, stats=stats, min_range=NEGLIGIBLE)
+    scaled = minmax_scale(calendar_features(df), _SCALED, learn_on, stats, min_range=NEGLIGIBLE)
     return scaled.select(*df.columns, *VOLUME_CALENDAR)
 
 
@@ -101,9 +101,14 @@ def volume_features(bars: DataFrame, backfill: bool = False) -> DataFrame:
     return scaled_calendar(repaired_volumes(bars, backfill))
 
 
+def is_usable() -> Column:
+    """Whether models learn from an enriched bar: it has a volume and all indicators, so is none of the first 33."""
+    return all_present([*BAR_INPUTS, *INDICATORS])
+
+
 def usable_bars(enriched: DataFrame) -> DataFrame:
-    """The enriched bars that models learn from: those with a volume and all indicators, so none of the first 33."""
-    return drop_incomplete(enriched, [*BAR_INPUTS, *INDICATORS])
+    """The bars for which ``is_usable`` holds."""
+    return enriched.where(is_usable())
 
 
 def close_history(enriched: DataFrame) -> DataFrame:
@@ -111,20 +116,22 @@ def close_history(enriched: DataFrame) -> DataFrame:
     return usable_bars(difference(enriched, {"close_change": "close_price"})).dropna(subset=["close_change"])
 
 
-def scale_free_history(history: DataFrame, learn_on: Column, limit: float = 25.0) -> DataFrame:
+def scale_free_history(history: DataFrame, learn_on: Column) -> DataFrame:
     """Add ``change`` and the ``SCALE_FREE`` columns to a ``close_history``, for models that all series share.
 
-    Their unit is ``typical_change``, the mean size of the series' close changes where ``learn_on`` holds. Series
-    that never move there are left out. Values are held within ``limit`` units, so that a misprinted price in one
-    series cannot spoil the model for all the others.
+    Their unit is ``typical_change``, the mean size of the series' close changes where ``learn_on`` holds. A series that
+    is absent or flat there uses the mean over each row's earlier rows. Until it first moves, unit and values are 0.
     """
-    sizes = {"typical_change": F.abs("close_change"), "typical_volume": F.col("volume")}
-    typical = {name: F.avg(F.when(learn_on, size)).over(whole_series()) for name, size in sizes.items()}
-    formulas = {"change": "close_change / typical_change", **SCALE_FREE_INPUTS, **SCALE_FREE_INDICATORS}
-    moving = history.withColumns(typical).where("typical_change > 0")
-    return moving.withColumns(
-        {name: F.expr(f"least(greatest({formula}, -{limit}), {limit})") for name, formula in formulas.items()}
-    )
+    earlier = in_time_order().rowsBetween(Window.unboundedPreceding, -1)
+
+    def typical(size: Column) -> Column:
+        learned = F.nullifzero(F.avg(F.when(learn_on, size)).over(whole_series()))
+        return F.coalesce(learned, F.avg(size).over(earlier), F.lit(0.0))
+
+    units = {"typical_change": typical(F.abs("close_change")), "typical_volume": typical(F.col("volume"))}
+    formulas = {"change": ("close_change", "typical_change"), **SCALE_FREE_INPUTS, **SCALE_FREE_INDICATORS}
+    ratios = {name: F.expr(f"coalesce(try_divide({value}, {unit}), 0)") for name, (value, unit) in formulas.items()}
+    return history.withColumns(units).withColumns(ratios)
 
 
 def seed_next_bar(bars: DataFrame, history: DataFrame) -> DataFrame:

@@ -19,15 +19,13 @@ Series = dict[str, np.ndarray]
 Results = Iterable[Mapping[str, object]]
 
 _TASKS_PER_CORE = 3
-_MIN_TASK_BYTES = 1 << 20
 
 
 def _task_count(df: DataFrame) -> int:
-    """A few tasks for every core, and for a large table the session's full number of shuffle partitions."""
+    """The session's number of shuffle partitions, but at least a few for every core."""
     spark = df.sparkSession
-    estimated_bytes = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    by_size = min(estimated_bytes // _MIN_TASK_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return max(by_size, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
 def spread(df: DataFrame, keys: Names) -> DataFrame:

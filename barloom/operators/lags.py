@@ -1,6 +1,6 @@
 """Turning a series into supervised examples: each row is predicted from the rows before it."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,9 +12,6 @@ from barloom.functions.windows import in_time_order
 from barloom.operators.grouped import Series
 from barloom.operators.ordering import tail_per_series
 
-# Only corrupt values are larger. Their squares would overflow, and one such series must not fail a whole job.
-_LARGEST = 1e100
-
 
 @dataclass(frozen=True)
 class LagDesign:
@@ -50,7 +47,7 @@ class LagDesign:
 
     def matrix(self, series: Series) -> np.ndarray:
         """A series' ``columns`` side by side."""
-        return np.column_stack([series[col] for col in self.columns]).astype(float).clip(-_LARGEST, _LARGEST)
+        return np.column_stack([series[col] for col in self.columns]).astype(float)
 
     def features(self, matrix: np.ndarray) -> np.ndarray:
         """The features of every row of ``matrix`` that has enough rows before it.
@@ -61,11 +58,32 @@ class LagDesign:
         own = matrix[self.lags :, [self.columns.index(col) for col in self.current]]
         return np.concatenate([*(matrix[lag : lag + n_examples] for lag in range(self.lags)), own], axis=1)
 
+    def feature(self, matrix: np.ndarray, place: int) -> np.ndarray:
+        """One column of ``features``, without building the others."""
+        lag, source = divmod(place, len(self.columns))
+        if lag >= self.lags:
+            source = self.columns.index(self.feature_sources[place])
+        return matrix[lag : lag + len(matrix) - self.lags, source]
+
     def labels(self, matrix: np.ndarray) -> np.ndarray:
         """The labels that go with ``features``."""
         return matrix[self.lags :, 0]
 
 
+@dataclass(frozen=True)
+class _FeatureColumns(Sequence):
+    """The columns of a design's features, each made only when it is asked for."""
+
+    design: LagDesign
+    matrix: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.design.feature_sources)
+
+    def __getitem__(self, place: int) -> np.ndarray:
+        return self.design.feature(self.matrix, place)
+
+
 @dataclass(frozen=True)
 class Examples:
     """The examples of one series, numbered from 0. Only the stretch that is asked for is ever expanded."""
@@ -81,6 +99,11 @@ class Examples:
         rows = self.matrix[start : stop + self.design.lags]
         return self.design.features(rows), self.design.labels(rows)
 
+    def by_column(self, start: int, stop: int) -> tuple[Sequence[np.ndarray], np.ndarray]:
+        """``between`` with the features as a sequence of columns, which takes no more memory than the rows do."""
+        rows = np.asfortranarray(self.matrix[start : stop + self.design.lags])
+        return _FeatureColumns(self.design, rows), self.design.labels(rows)
+
     def in_chunks(self, start: int, stop: int, size: int = 4096) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """``between`` in pieces, so that memory does not grow with the number of features times the examples."""
         return (self.between(first, min(first + size, stop)) for first in range(start, stop, size))

@@ -2,7 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from barloom.forecasters.close import close_design
+from barloom.forecasters.volume import volume_design
 from barloom.models import arima, backtest
 from barloom.models.arima_estimation import Order, Sample, estimate
 from barloom.models.boosting import Boosting, Trees
@@ -11,7 +14,7 @@ from barloom.models.linear import fit_arx
 from barloom.models.trees import fit_gbt
 from barloom.operators.lags import Examples, LagDesign
 from tests import brute_force
-from tests.support import column, hour, hourly
+from tests.support import assert_same_rows, column, hour, hourly
 
 
 def _arma(ar: list[float], ma: list[float], size: int, seed: int = 0) -> np.ndarray:
@@ -103,13 +106,13 @@ def test_boosting_equals_an_exhaustive_search():
     expected = np.full(400, labels.mean())
     for _ in range(20):
         expected += 0.05 * _greedy_tree(features, labels - expected, 3)
-    trees = Boosting(max_trees=20).fit((features, labels), (features, labels))
+    trees = Boosting(max_trees=20).fit((features.T, labels), (features.T, labels))
     np.testing.assert_allclose(Trees.from_row(trees.to_row()).predict(features), expected, atol=1e-9)
 
 
 def test_boosting_keeps_only_the_trees_that_help_on_validation():
     features = np.arange(100.0)[:, None]
-    assert Boosting().fit((features, features[:, 0]), (features, features[::-1, 0])).n_trees == 1
+    assert Boosting().fit((features.T, features[:, 0]), (features.T, features[::-1, 0])).n_trees == 1
 
 
 def test_trees_need_an_example_on_both_sides(spark):
@@ -121,11 +124,34 @@ def test_trees_need_an_example_on_both_sides(spark):
     assert flat.valid_ratio is None
 
 
-def test_a_corrupt_series_does_not_fail_the_job(spark):
+def test_a_series_that_overflows_gives_nulls_and_does_not_fail_the_job(spark):
     values = _arma([0.8], [], 200)
-    rows, design = hourly(spark, corrupt=np.sign(values) * 1.7e308, sound=values), LagDesign("x", 2)
-    assert np.isfinite(column(fit_arx(rows, design), "slopes", "series_id")).all()
-    assert all(np.isfinite(leaves).all() for leaves in column(fit_gbt(rows, design), "leaves", "series_id"))
+    rows = hourly(spark, corrupt=np.sign(values) * 1.7e308, large=values * 1e120, sound=values)
+    design = LagDesign("x", 2)
+    corrupt, large, sound = column(fit_arx(rows, design), "slopes", "series_id")
+    assert corrupt == [None, None] and large == pytest.approx(sound)
+    corrupt, large, sound = column(fit_gbt(rows, design), "valid_ratio", "series_id")
+    assert corrupt is None and large == pytest.approx(sound)
+
+    candidates = {fit.__name__: backtest.Candidate(design, fit) for fit in (fit_lines, Boosting().fit_folds)}
+    tested = backtest.predict_folds(rows.where("series_id = 'corrupt'"), candidates, [backtest.holdout(hour(150))])
+    assert {(abs(row.label), row.prediction) for row in tested.collect()} == {(1.7e308, None)}
+
+
+@pytest.mark.parametrize("design", [close_design(3, for_trees=True), volume_design(2)], ids=["close", "volume"])
+def test_features_are_the_same_by_column_as_by_row(design):
+    examples = Examples(design, np.random.default_rng(0).normal(size=(30, len(design.columns))))
+    np.testing.assert_array_equal(np.column_stack(list(examples.by_column(4, 20)[0])), examples.between(4, 20)[0])
+
+
+def test_the_folds_of_one_series_can_run_in_several_tasks(spark):
+    def predictions(folds_per_task):
+        candidate = backtest.Candidate(LagDesign("x", 2), Boosting(max_trees=5).fit_folds, folds_per_task)
+        return backtest.predict_folds(rows, {"trees": candidate}, [backtest.WalkForward(8, 20, 0)])
+
+    rows = hourly(spark, a=_arma([0.8], [], 300))
+    assert predictions(1).select(F.spark_partition_id()).distinct().count() > 3
+    assert_same_rows(predictions(3), predictions(None), rtol=0, atol=0)
 
 
 @pytest.mark.parametrize("fit", [fit_lines, Boosting().fit_folds], ids=["linear", "trees"])
