@@ -1,6 +1,6 @@
 """Forecasts of the close, built on forecasts of the high, the low and the volume."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 from barloom.columns import BAR_KEYS, INDICATORS, KEYS
 from barloom.forecasters.base import TableForecaster
 from barloom.forecasters.price_range import RANGE_TARGETS, PriceRangeForecaster
-from barloom.forecasters.volume import HOURLY_LAGS, VolumeForecaster
-from barloom.functions.windows import in_time_order
+from barloom.forecasters.volume import HOURLY_LAGS, roll_forward, volume_design
+from barloom.functions.windows import in_time_order, so_far, whole_series
 from barloom.models.boosting import Boosting
 from barloom.models.trees import GBT_SCHEMA, fit_gbt, restore_trees
-from barloom.operators.changes import integrate
-from barloom.operators.features import BAR_INPUTS, close_history, usable_bars
+from barloom.operators.changes import difference, integrate
+from barloom.operators.features import BAR_INPUTS, close_history, is_usable, scaled_calendar, usable_bars
 from barloom.operators.grouped import Results, Series, apply_with_settings, spread
 from barloom.operators.horizons import align_forecasts
-from barloom.operators.indicators import STATE, final_states
+from barloom.operators.indicators import STATE, with_final_state
 from barloom.operators.lags import LagDesign
-from barloom.operators.ordering import tail_per_series
+from barloom.operators.outliers import repair_outliers
 from barloom.operators.running_averages import CLOSE, STANDARD_WINDOWS
+from barloom.session import cut_lineage
 
 _PRICE_LEVELS = ("high_price", "low_price", "open_price", "ema20")
 
@@ -44,6 +45,10 @@ class _OpenRelativeDesign(LagDesign):
         features[:, levels] -= features[:, [own_open]]
         return features
 
+    def feature(self, matrix: np.ndarray, place: int) -> np.ndarray:
+        values, (levels, own_open) = super().feature(matrix, place), self._places
+        return values - super().feature(matrix, own_open) if place in levels else values
+
 
 def close_design(lags: int, for_trees: bool = False) -> LagDesign:
     """A close change from the previous rows of ``close_history`` and its own high, low, open and volume.
@@ -59,8 +64,8 @@ class CloseForecaster(TableForecaster):
     """Four models per series, trained on enriched bars: ARIMA for "high" and "low", trees for "volume" and "close".
 
     Step by step, the next bar opens at the previous close, takes its high, low and volume from their forecasts and
-    its close from the predicted change, and advances the indicators. The close is held within the bar's other
-    prices, so that errors which feed on each other cannot run away over a long horizon.
+    its close from the predicted change, and advances the indicators. Nothing bounds that change, so over a long
+    horizon the close can drift away from the high and the low.
     """
 
     lags: int = HOURLY_LAGS
@@ -71,67 +76,78 @@ class CloseForecaster(TableForecaster):
     )
 
     @property
-    def _volume(self) -> VolumeForecaster:
-        return VolumeForecaster(self.lags, self.boosting, backfill=True)
+    def designs(self) -> dict[str, LagDesign]:
+        """What the trees of the targets "volume" and "close" see."""
+        volume = replace(volume_design(self.lags), target="repaired_volume")
+        return {"volume": volume, "close": close_design(self.lags, for_trees=True)}
 
     def fit(self, bars: DataFrame) -> DataFrame:
-        usable, design = usable_bars(bars), close_design(self.lags, for_trees=True)
+        # Fences and calendar ranges come from all bars, although only the usable ones are learned from.
+        repaired = repair_outliers(spread(bars, KEYS), "volume", backfill=True)
+        histories = {"volume": usable_bars(scaled_calendar(repaired)), "close": close_history(spread(bars, KEYS))}
+        models = PriceRangeForecaster().fit(usable_bars(bars)).withColumn("model_kind", F.lit("arima"))
+        for target, design in self.designs.items():
+            trees = fit_gbt(histories[target], design, self.boosting).drop("n_rows")
+            labelled = trees.withColumns({"target": F.lit(target), "model_kind": F.lit("trees")})
+            models = models.unionByName(labelled, allowMissingColumns=True)
+        sizes = bars.groupBy(*KEYS).agg(F.count_if(is_usable()).alias("n_rows"), F.max("ts").alias("trained_until"))
         # The last fifth of the rows validates the trees and must hold an example.
-        sizes = usable.groupBy("series_id").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 5 * self.lags)
-        ranges = PriceRangeForecaster().fit(usable).join(sizes, "series_id").withColumn("model_kind", F.lit("arima"))
-        closes = fit_gbt(close_history(spread(bars, KEYS)), design, self.boosting)
-        trees = self._volume.fit(usable).unionByName(closes.withColumn("target", F.lit("close")))
-        models = trees.withColumn("model_kind", F.lit("trees")).unionByName(ranges, allowMissingColumns=True)
-        return models.join(bars.groupBy("series_id").agg(F.max("ts").alias("trained_until")), "series_id")
+        return models.join(sizes.where(F.col("n_rows") > 5 * self.lags), "series_id")
 
     def predict(self, model: DataFrame, bars: DataFrame, horizon: DataFrame) -> DataFrame:
-        """The close ``forecast`` with its ``close_change``, the ``last_close`` and the other forecasts of its bar."""
-        usable, design = usable_bars(bars), close_design(self.lags, for_trees=True)
-        ranges = PriceRangeForecaster().predict(model, usable, horizon)
-        inputs = ranges.unionByName(self._volume.predict(model, usable, horizon))
-        future = align_forecasts(horizon, inputs, {**RANGE_TARGETS, "volume": "volume"})
-        recent = tail_per_series(close_history(bars).select(*BAR_KEYS, *design.columns), self.lags)
-        changes = _roll_out(
-            recent.unionByName(future, allowMissingColumns=True),
-            model.where("target = 'close'").join(final_states(bars), "series_id"),
-            design,
+        """The close ``forecast`` with its ``close_change``, the ``last_close`` and the other forecasts of its bar.
+
+        A series needs ``lags`` usable bars. The bars are read twice, for the range and for everything else.
+        """
+        horizon = cut_lineage(horizon)
+        # The range models keep the grid that they were fitted on, and follow every bar on it, with a volume or not.
+        since_warm_up = bars.withColumn("_begun", F.bool_or(is_usable()).over(so_far())).where("_begun")
+        future = align_forecasts(horizon, PriceRangeForecaster().predict(model, since_warm_up, horizon), RANGE_TARGETS)
+        changes = self._roll_out(self._latest_and_future(bars, future), model.where("model_kind = 'trees'"))
+        opening = F.when(F.expr("step_no > 1"), F.lag("forecast").over(in_time_order())).otherwise(F.col("last_close"))
+        return integrate(changes, "close_change", "last_close", "forecast").withColumn("open_forecast", opening)
+
+    def _latest_and_future(self, bars: DataFrame, future: DataFrame) -> DataFrame:
+        """The last ``lags`` usable bars and the future rows, with both designs' columns and the indicators' state.
+
+        All of it comes from windows over one partitioning, so only these few rows reach Python.
+        """
+        is_past = F.isnull("step_no")
+        rows = with_final_state(bars.unionByName(future, allowMissingColumns=True))
+        rows = repair_outliers(difference(rows, {"close_change": "close_price"}), "volume", backfill=True)
+        n_usable = F.count_if(is_usable())
+        rows = rows.withColumn("_n_later", n_usable.over(whole_series()) - n_usable.over(so_far()))
+        wanted = scaled_calendar(rows, learn_on=is_past).where(~is_past | is_usable() & (F.col("_n_later") < self.lags))
+        inputs = [col for design in self.designs.values() for col in design.columns]
+        return wanted.select(*BAR_KEYS, "step_no", STATE, *inputs)
+
+    def _roll_out(self, rows: DataFrame, models: DataFrame) -> DataFrame:
+        """Complete the future rows of each series one after the other, each from those before it."""
+        lags, designs, design = self.lags, self.designs, self.designs["close"]
+        open_at, volume_at, *indicators_at = map(design.columns.index, ("open_price", "volume", *INDICATORS))
+        passed_on = {"step_no": "step_no", "ts": "ts", "high_forecast": "high_price", "low_forecast": "low_price"}
+
+        def roll_out(series: Series, settings: list[dict]) -> Results:
+            if not lags == np.isnan(series["step_no"]).sum() < len(series["ts"]):
+                return
+            trees = {row["target"]: restore_trees(row, designs[row["target"]]) for row in settings}
+            matrix, state = design.matrix(series), series[STATE][0]
+            matrix[lags:, volume_at] = roll_forward(trees["volume"], designs["volume"], series)
+            for row in range(lags, len(matrix)):
+                matrix[row, open_at] = state[CLOSE]
+                (matrix[row, 0],) = trees["close"].predict(design.features(matrix[row - lags : row + 1]))
+                prices = state[CLOSE] + matrix[row, 0], series["high_price"][row], series["low_price"][row]
+                (state,) = STANDARD_WINDOWS.advance(state, np.array([prices]))
+                matrix[row, indicators_at] = np.ravel(STANDARD_WINDOWS.indicators(state[None]))
+            yield {
+                **{name: series[col][lags:] for name, col in passed_on.items()},
+                "last_close": series[STATE][0][CLOSE],
+                "volume_forecast": matrix[lags:, volume_at],
+                "close_change": design.labels(matrix),
+            }
+
+        result = (
+            "step_no int, ts timestamp_ntz, last_close double, high_forecast double, low_forecast double,"
+            " volume_forecast double, close_change double"
         )
-        previous_close = F.coalesce(F.lag("forecast").over(in_time_order()), "last_close")
-        return integrate(changes, "close_change", "last_close", "forecast").withColumn("open_forecast", previous_close)
-
-
-def _roll_out(rows: DataFrame, models: DataFrame, design: LagDesign) -> DataFrame:
-    """Complete the future rows of each series one after the other, each from those before it."""
-    lags, open_at = design.lags, design.columns.index("open_price")
-    indicators_at = [design.columns.index(col) for col in INDICATORS]
-    passed_on = {
-        "step_no": "step_no",
-        "ts": "ts",
-        "high_forecast": "high_price",
-        "low_forecast": "low_price",
-        "volume_forecast": "volume",
-    }
-
-    def roll_out(series: Series, settings: list[dict]) -> Results:
-        n_past = np.isnan(series["step_no"]).sum()
-        if n_past < lags:
-            return
-        trees, matrix = restore_trees(settings[0], design), design.matrix(series)
-        state = np.array(settings[0][STATE])
-        last_close = state[CLOSE]
-        for row in range(lags, len(matrix)):
-            opening, high, low = state[CLOSE], series["high_price"][row], series["low_price"][row]
-            matrix[row, open_at] = opening
-            (change,) = trees.predict(design.features(matrix[row - lags : row + 1]))
-            change = np.clip(change, min(opening, high, low) - opening, max(opening, high, low) - opening)
-            matrix[row, 0] = change
-            (state,) = STANDARD_WINDOWS.advance(state, np.array([[opening + change, high, low]]))
-            matrix[row, indicators_at] = np.ravel(STANDARD_WINDOWS.indicators(state[None]))
-        known = {name: series[col][lags:] for name, col in passed_on.items()}
-        yield {**known, "last_close": last_close, "close_change": design.labels(matrix)}
-
-    result = (
-        "step_no int, ts timestamp_ntz, last_close double, high_forecast double, low_forecast double,"
-        " volume_forecast double, close_change double"
-    )
-    return apply_with_settings(rows, models, roll_out, result, KEYS, "ts")
+        return apply_with_settings(rows, models, roll_out, result, KEYS, "ts")

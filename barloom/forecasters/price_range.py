@@ -5,9 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.columns import BAR_KEYS
 from barloom.forecasters.base import TableForecaster
 from barloom.models.arima import arima_forecast, fit_arima, pack_series
 from barloom.models.arima_estimation import Order
+from barloom.operators.grids import HOURS
 
 RANGE_TARGETS = {"high": "high_price", "low": "low_price"}
 RANGE_ORDER = Order(1, 1, 1)
@@ -30,9 +32,14 @@ class PriceRangeForecaster(TableForecaster):
         return fitted.select(*TARGET_KEYS, "params", "log_likelihood", "converged")
 
     def predict(self, model: DataFrame, bars: DataFrame, horizon: DataFrame) -> DataFrame:
-        lengths = horizon.groupBy("series_id").agg(F.max("step_no").alias("n_steps"))
-        settings = model.select(*TARGET_KEYS, "params").join(lengths, "series_id")
-        fitted = pack_series(bars, RANGE_TARGETS).join(settings, list(TARGET_KEYS))
-        forecasts = arima_forecast(fitted, self.order, F.col("n_steps")).select(*TARGET_KEYS, "step_no", "forecast")
-        # After a last bar that is off the grid, each step takes the forecast of the grid hour in which it falls.
-        return horizon.join(forecasts, ["series_id", "step_no"])
+        """Each time of the hourly ``horizon`` takes the forecast of the grid hour in which it falls."""
+        ends = horizon.groupBy("series_id").agg(HOURS.number(F.max("ts")).alias("horizon_end"))
+        by_target = F.map_from_entries(F.collect_list(F.struct("target", "params"))).alias("params")
+        settings = model.where(F.col("target").isin(*RANGE_TARGETS)).groupBy("series_id").agg(by_target)
+        packed = pack_series(bars, RANGE_TARGETS).join(settings.join(ends, "series_id"), "series_id")
+        fitted = packed.withColumn("params", F.expr("params[target]"))
+        n_steps = F.expr(f"(horizon_end - origin) DIV {HOURS.step} + 1 - known_until")
+        past_the_hour = F.expr(f"pmod(horizon_end - origin, {HOURS.step})")
+        time = HOURS.time_at(F.col("origin") + past_the_hour, F.col("position"))
+        forecasts = arima_forecast(fitted, self.order, n_steps).select(*TARGET_KEYS, time.alias("ts"), "forecast")
+        return horizon.join(forecasts, list(BAR_KEYS))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from barloom.columns import BAR_KEYS
 from barloom.functions.parsing import tidy_label
 from barloom.functions.times import add_hours
+from barloom.operators.grouped import spread
 from barloom.operators.reshape import salted_join
 
 # Hours in each accepted unit. "m" is refused because it could mean minutes or months.
@@ -19,6 +20,8 @@ UNIT_HOURS = {"h": 1, "d": 24}
 # Nothing is forecast further ahead than the 730 days of history that are downloaded.
 MAX_HOURS = 730 * 24
 
+_SALTS = 64
+
 
 def duration_hours(value: int, unit: str) -> int:
     """The hours in ``value`` units, or a ValueError that says why the duration is refused."""
@@ -47,25 +50,26 @@ def forecast_horizon(bars: DataFrame, value: int = 24, unit: str = "h") -> DataF
 def validate_requests(requests: DataFrame, bars: DataFrame, modelled: DataFrame | None = None) -> DataFrame:
     """Each request once, with its ``hours``, its series' ``last_ts`` and a ``refusal`` that is null if it is valid.
 
-    If a table of the ``modelled`` series is given, requests for other series are refused too.
+    If a table of the ``modelled`` series is given, requests for other series are refused too, and so are those for a
+    series whose ``has_history`` is false.
     """
-    offered, has_model = _last_times(bars), F.lit(True).alias("has_model")
     if modelled is None:
-        offered = offered.select("*", has_model)
+        offered = _last_times(bars).withColumn("has_history", F.lit(True))
     else:
-        offered = offered.join(modelled.select("series_id", has_model), "series_id", "left")
+        offered = _last_times(bars).join(modelled.select("series_id", "has_history"), "series_id", "left")
     units = ", ".join(f"'{unit}', {hours}" for unit, hours in UNIT_HOURS.items())
     refusal = f"""
         CASE WHEN unit_hours IS NULL THEN 'unknown_unit'
              WHEN hours IS NULL OR hours NOT BETWEEN 0 AND {MAX_HOURS} THEN 'bad_duration'
              WHEN last_ts IS NULL THEN 'unknown_series'
-             WHEN has_model IS NULL THEN 'no_model' END"""
+             WHEN has_history IS NULL THEN 'no_model'
+             WHEN NOT has_history THEN 'short_history' END"""
     return (
         salted_join(requests.distinct(), offered, ["series_id"], salt_by="request_id", how="left")
         .withColumn("unit_hours", F.expr(f"map({units})")[tidy_label(F.col("horizon_unit"))])
         .withColumn("hours", F.expr("bigint(horizon_value) * unit_hours"))
         .withColumn("refusal", F.expr(refusal))
-        .drop("unit_hours", "has_model")
+        .drop("unit_hours", "has_history")
     )
 
 
@@ -86,11 +90,16 @@ def answer_requests(validated: DataFrame, forecasts: DataFrame) -> DataFrame:
     """For every valid request, as many leading steps of its series' ``forecasts`` as it asks for.
 
     Requests meet a forecast while it is one array of at most ``MAX_HOURS + 1`` steps, so the answers, which far
-    outnumber both, are never shuffled.
+    outnumber both, are never shuffled. The requests for a popular series are dealt to several tasks, and only a task
+    that holds one gets the series' array, as far as it is needed there.
     """
     step = F.struct("step_no", *forecasts.drop("series_id", "step_no").columns)
     paths = forecasts.groupBy("series_id").agg(F.sort_array(F.collect_list(step)).alias("steps"))
-    matched = salted_join(validated.where("refusal IS NULL"), paths, ["series_id"], salt_by="request_id")
+    lot = ["series_id", "salt"]
+    dealt = validated.where("refusal IS NULL").withColumn("salt", F.pmod(F.hash("request_id"), F.lit(_SALTS)))
+    needed = dealt.groupBy(*lot).agg(F.max("hours").alias("hours")).join(paths, "series_id")
+    copies = needed.selectExpr(*lot, "slice(steps, 1, int(hours) + 1) AS steps")
+    matched = spread(dealt, lot).join(copies, lot)
     return matched.selectExpr("request_id", "series_id", "inline(slice(steps, 1, int(hours) + 1))")
 
 

@@ -10,11 +10,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from barloom.columns import KEYS, Names, doubles
+from barloom.functions.windows import in_time_order, so_far, whole_series
+from barloom.operators import running_averages as slots
 from barloom.operators.grouped import Results, Series, apply_to_series, extended_schema
 from barloom.operators.running_averages import NO_HISTORY, STANDARD_WINDOWS, STATE_SIZE, IndicatorWindows
 from barloom.session import cut_lineage
@@ -159,16 +161,40 @@ def resume_indicators(
     return _Scan(keys, _BAR_PRICES, windows).append_indicators(ordered, keep_state=True)
 
 
-def final_states(
-    bars: DataFrame, windows: IndicatorWindows = STANDARD_WINDOWS, keys: Names = KEYS, ts: str = "ts"
+def with_final_state(
+    enriched: DataFrame, windows: IndicatorWindows = STANDARD_WINDOWS, keys: Names = KEYS, ts: str = "ts"
 ) -> DataFrame:
-    """The ``STATE`` after the last of each series' complete bars, from which a forecast carries the indicators on."""
+    """Add to every row the ``STATE`` after its series' last close, from which a forecast carries the indicators on.
 
-    def advance(series: Series) -> Results:
-        prices = np.column_stack([series[col] for col in _BAR_PRICES])
-        yield {STATE: windows.advance(NO_HISTORY, prices)[-1].tolist()}
-
-    return apply_to_series(bars.select(*keys, ts, *_BAR_PRICES).dropna(), advance, f"{STATE} array<double>", keys, ts)
+    Past the warm-up, that bar's indicators show most of the state. The rest are sums of the close changes with
+    decaying weights, so unlike the indicators of every row this needs no recurrence.
+    """
+    series, close = whole_series(keys, ts), F.col("close_price")
+    steps = {
+        "_change": F.coalesce(close - F.lag(close).over(in_time_order(keys, ts)), F.lit(0.0)),
+        "_age": F.count(close).over(series) - F.count(close).over(so_far(keys, ts)),
+    }
+
+    def latest(col: str) -> Column:
+        return F.last(col, ignorenulls=True).over(series)
+
+    def decayed(value: str, slot: int) -> Column:
+        return F.sum(F.expr(value) * F.pow(1 - windows.weights[slot], F.col("_age"))).over(series)
+
+    ema_name, _, atr_name, line_name, signal_name, _ = windows.names
+    slow = latest("close_price") - (1 - windows.weights[slots.SLOW]) * decayed("_change", slots.SLOW)
+    state = {
+        slots.COUNT: F.count(close).over(series),
+        slots.CLOSE: latest("close_price"),
+        slots.EMA: latest(ema_name),
+        slots.FAST: slow + latest(line_name),
+        slots.SLOW: slow,
+        slots.SIGNAL: latest(signal_name),
+        slots.GAIN: windows.weights[slots.GAIN] * decayed("greatest(_change, 0)", slots.GAIN),
+        slots.LOSS: windows.weights[slots.LOSS] * decayed("greatest(-_change, 0)", slots.LOSS),
+        slots.TRUE_RANGE: latest(atr_name),
+    }
+    return enriched.withColumns(steps).withColumn(STATE, F.array(*map(state.get, range(STATE_SIZE)))).drop(*steps)
 
 
 def _add_only(df: DataFrame, prefix: str, windows: IndicatorWindows, prices: Names | str, **options) -> DataFrame:

@@ -8,9 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from barloom.operators.indicators import STATE, add_indicators, atr, ema, final_states, macd, rsi
+from barloom.operators.indicators import STATE, add_indicators, atr, ema, macd, rsi, with_final_state
 from barloom.operators.running_averages import NO_HISTORY, STANDARD_WINDOWS, IndicatorWindows
-from barloom.session import setting
 from tests.support import assert_same_rows, column, hourly
 
 CLOSES = [10, 11, 13, 12, 12, 15]
@@ -55,20 +54,19 @@ def test_a_price_that_never_moves_gives_exact_values(spark):
 @pytest.mark.parametrize("partitions", [3, 40])
 def test_a_hot_series_is_spread_over_tasks_with_the_same_results(spark, partitions):
     walk = 100 + np.cumsum(np.random.default_rng(1).normal(size=500))
-    values = hourly(spark, a=walk[:5], hot=[None] * 30 + list(walk), y=walk[:40], z=[7])
-    with (
-        setting(spark, "spark.sql.shuffle.partitions", partitions),
-        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
-    ):
-        split = add_indicators(values, prices="x", split_series=True)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    values = hourly(session, a=walk[:5], hot=[None] * 30 + list(walk), y=walk[:40], z=[7])
+    split = add_indicators(values, prices="x", split_series=True)
     largest = split.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert largest < 2 * values.count() / partitions
     assert_same_rows(split, add_indicators(values, prices="x"), rtol=1e-12, atol=1e-11)
 
 
 def test_the_final_state_is_that_of_the_last_row(spark):
-    bars = _as_bars(hourly(spark, a=CLOSES * 10))
-    assert final_states(bars).first()[STATE] == column(add_indicators(bars, keep_state=True), STATE)[-1]
+    enriched = add_indicators(_as_bars(hourly(spark, a=CLOSES * 10)), keep_state=True)
+    assert with_final_state(enriched).first()[STATE] == pytest.approx(column(enriched, STATE)[-1], rel=1e-13)
 
 
 @settings(deadline=None, database=None)
