@@ -15,6 +15,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Otherwise a small cached batch keeps all its shuffle partitions.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
@@ -48,23 +50,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    """Change a session setting for the duration of a block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` in the executors' cache while several actions read it."""
-    # Otherwise a small batch keeps all its shuffle partitions, and is later written as that many tiny files.
-    with setting(df.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True):
-        df.persist()
+    df.persist()
     try:
         yield df
     finally:

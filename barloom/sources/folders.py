@@ -1,6 +1,7 @@
 """Output folders on any file system that Spark can write to."""
 
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -27,6 +28,40 @@ def matching_names(spark: SparkSession, pattern: str) -> Iterator[str]:
     return (status.getPath().getName() for status in reversed(file_system.globStatus(location) or []))
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a glob. Their names stay in the JVM."""
+    file_system, location = _locate(spark, pattern)
+    return len(file_system.globStatus(location) or [])
+
+
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as Spark understands it: absolute, with its scheme, and percent-encoded."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """What ``write_note`` wrote, or None if there is no such file."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which appears at once or not at all, even on an object store."""
     file_system, location = _locate(spark, path)

@@ -1,25 +1,27 @@
 """A keyed Parquet table that takes batches of inserts and upserts, each exactly once.
 
-Every batch is written to a folder of its own and counts only once its marker file exists. So a batch costs what
-it changes and not what the table holds, a stopped write leaves the table as it was, and no file is ever rewritten
-or removed. Readers take the newest version of each key. One writer at a time is assumed.
+Every batch is written to a folder of its own, in Spark's date partitions, and counts only once its marker file exists.
+So a batch reads and writes only the dates that it touches, a stopped write leaves the table as it was, and no file is
+ever rewritten or removed. Readers take the newest version of each key. One writer at a time is assumed.
 """
 
 import re
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from datetime import date
+from itertools import takewhile
+from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.columns import Names
-from barloom.operators.slices import filter_time_range
 from barloom.session import cached
 from barloom.sources.folders import create_marker, matching_names, parquet_options
 
 VERSION = "version"
+PERIOD = "period"
 
 
 class _Commit(NamedTuple):
@@ -31,13 +33,17 @@ class _Commit(NamedTuple):
     label: str
 
 
+# What one commit wrote for the period that begins on an ISO date.
+_Part = tuple[_Commit, str]
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """The table in ``folder`` with the declared ``schema``, unique by ``keys``.
 
-    Each write has a ``label``; a second write with the same label is skipped. If the table has a time column
-    ``ts`` that never changes for a key, merges read only the span of time that their batch touches. The table
-    compacts itself whenever readers would have to open more than ``compact_after`` batches.
+    Each write has a ``label``; a second write with the same label is skipped. If the table has a time column ``ts``
+    that never changes for a key, it is partitioned by that column's day or month. The table compacts itself whenever
+    more than ``compact_after`` batches have piled up.
     """
 
     spark: SparkSession
@@ -45,7 +51,8 @@ class StoredTable:
     schema: str
     keys: Names
     ts: str | None = "ts"
-    compact_after: int = 256
+    period: Literal["day", "month"] = "month"
+    compact_after: int = 64
 
     def has_batch(self, label: str) -> bool:
         """Whether the write with this label is part of the table."""
@@ -53,17 +60,19 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change what the returned DataFrame holds."""
-        commits = self._live_commits()
-        rows = self._scan(commits)
-        return self.newest(rows) if any(commit.kind == "upsert" for commit in commits[1:]) else rows.drop(VERSION)
+        return self._current(self._live_parts())
 
     def read_batch(self, label: str) -> DataFrame:
         """The rows that one write added or changed."""
-        return self._scan(self._labelled(label)).drop(VERSION)
+        return self._scan([part for commit in self._labelled(label) for part in self._parts(commit)]).drop(VERSION)
+
+    def versions(self, since: date = date.min) -> DataFrame:
+        """Every stored ``VERSION`` of the rows in the periods from that of ``since`` on.
 
-    def versions(self) -> DataFrame:
-        """Every stored ``VERSION`` of every row. Narrowing these before ``newest`` keeps its shuffle small."""
-        return self._scan(self._live_commits())
+        Narrowing these before ``newest`` keeps its shuffle small.
+        """
+        first = since if self.period == "day" else since.replace(day=1)
+        return self._scan(self._live_parts(lambda period: period >= first.isoformat()))
 
     def newest(self, versions: DataFrame) -> DataFrame:
         """The newest of the given versions of each key."""
@@ -73,7 +82,8 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Store ``rows``, which are unique by key, in place of any earlier rows with their keys."""
-        self._write(rows, "upsert", label)
+        if not self.has_batch(label):
+            self._write(rows, "upsert", label)
 
     def insert_new(self, rows: DataFrame, label: str) -> None:
         """Store those of ``rows`` whose keys are not in the table yet."""
@@ -86,22 +96,28 @@ class StoredTable:
         """Upsert what ``combine`` makes of ``rows`` together with the stored rows that have the same keys."""
         if not self.has_batch(label):
             with cached(rows):
-                self.upsert(combine(self.newest(self._versions_matching(rows)).unionByName(rows)), label)
+                self._write(combine(self.newest(self._versions_matching(rows)).unionByName(rows)), "upsert", label)
 
     def compact(self) -> list[str]:
-        """Write the current rows as one batch, so that reads need no shuffle. Returns the folders this supersedes."""
-        superseded = [self._path(commit) for commit in self._live_commits()]
-        rows = self.read().repartitionByRange(self.ts, *self.keys) if self.ts else self.read()
-        self._write(rows, "snapshot", f"compaction-{uuid.uuid4().hex}")
-        return superseded
+        """Write the periods that changed since the last compaction anew, so that reads need no shuffle.
+
+        Returns the folders that this supersedes.
+        """
+        changed = {period for commit in self._recent_commits() for _, period in self._parts(commit)}
+        superseded = self._live_parts(changed.__contains__)
+        self._write(self._current(superseded), "snapshot", f"compaction-{uuid.uuid4().hex}")
+        return [f"{self._path(commit)}/{PERIOD}={period}" for commit, period in superseded]
+
+    def _period(self) -> Column:
+        day = F.col(self.ts).cast("date") if self.ts else F.lit(date(1970, 1, 1))
+        return (day if self.period == "day" else F.trunc(day, "month")).cast("string")
 
     def _versions_matching(self, cached_rows: DataFrame) -> DataFrame:
-        commits = self._live_commits()
-        stored = self._scan(commits)
-        if commits and self.ts:
+        periods = set()
+        if any(self._commits()):
             # This also fills the cache, so Spark knows the batch's true size and broadcasts it only if it is small.
-            first, last = cached_rows.selectExpr(f"string(min({self.ts}))", f"string(max({self.ts}))").first()
-            stored = filter_time_range(stored, first, last, "both", self.ts)
+            periods = {period for (period,) in cached_rows.select(self._period()).distinct().collect()}
+        stored = self._scan(self._live_parts(periods.__contains__))
         return stored.join(cached_rows.select(*self.keys), list(self.keys), "semi")
 
     def _commits(self, pattern: str = "*") -> Iterator[_Commit]:
@@ -114,33 +130,45 @@ class StoredTable:
             raise ValueError(f"A batch label may hold only letters, digits, '_', '-' and '.', unlike {label!r}")
         return [commit for commit in self._commits(f"*.{label}") if commit.label == label]
 
-    def _live_commits(self) -> list[_Commit]:
-        """The latest snapshot and the commits after it, oldest first."""
-        live = []
-        for commit in self._commits():
-            live.append(commit)
-            if commit.kind == "snapshot":
-                break
-        return live[::-1]
+    def _recent_commits(self) -> list[_Commit]:
+        """The commits after the latest snapshot, newest first."""
+        return list(takewhile(lambda commit: commit.kind != "snapshot", self._commits()))
+
+    def _parts(self, commit: _Commit) -> list[_Part]:
+        names = matching_names(self.spark, f"{self._path(commit)}/{PERIOD}=*")
+        return [(commit, name.removeprefix(f"{PERIOD}=")) for name in names]
+
+    def _live_parts(self, is_wanted: Callable[[str], bool] = bool) -> list[_Part]:
+        """For each wanted period, its latest snapshot and what was written since; newest first."""
+        compacted = {}
+        for snapshot in (commit for commit in self._commits("*.snapshot.*") if commit.kind == "snapshot"):
+            for part in self._parts(snapshot):
+                compacted.setdefault(part[1], part)
+        recent = [part for commit in self._recent_commits() for part in self._parts(commit)]
+        return [(commit, period) for commit, period in (*recent, *compacted.values()) if is_wanted(period)]
+
+    def _current(self, parts: list[_Part]) -> DataFrame:
+        rows, oldest = self._scan(parts), {period: commit for commit, period in parts}
+        has_replacements = any(commit.kind == "upsert" and commit != oldest[period] for commit, period in parts)
+        return self.newest(rows) if has_replacements else rows.drop(VERSION)
 
     def _path(self, commit: _Commit) -> str:
         return f"{self.folder}/{VERSION}={int(commit.version)}/attempt={commit.attempt}"
 
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        if not commits:
+    def _scan(self, parts: list[_Part]) -> DataFrame:
+        if not parts:
             return self.spark.createDataFrame([], f"{self.schema}, {VERSION} long").limit(0)
-        reader = self.spark.read.schema(f"{self.schema}, {VERSION} long, attempt string")
-        return reader.option("basePath", self.folder).parquet(*map(self._path, commits)).drop("attempt")
+        reader = self.spark.read.schema(f"{self.schema}, {VERSION} long, attempt string, {PERIOD} string")
+        stored = reader.option("basePath", self.folder).parquet(*{self._path(commit) for commit, _ in parts})
+        wanted = ", ".join(f"'{int(commit.version)} {period}'" for commit, period in parts)
+        return stored.where(f"concat_ws(' ', {VERSION}, {PERIOD}) IN ({wanted})").drop("attempt", PERIOD)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        if self.has_batch(label):
-            return
-        live = self._live_commits()
-        version = int(live[-1].version) + 1 if live else 0
-        commit = _Commit(f"{version:012d}", uuid.uuid4().hex, kind, label)
-        # Time order lets Parquet's statistics skip the row groups outside a later batch's span.
-        ordered = rows.sortWithinPartitions(self.ts) if self.ts else rows
-        ordered.write.options(**parquet_options(rows)).parquet(self._path(commit))
+        latest = next(self._commits(), None)
+        commit = _Commit(f"{int(latest.version) + 1 if latest else 0:012d}", uuid.uuid4().hex, kind, label)
+        # Rebalancing gives a small period one file, and a large one as many tasks as it needs.
+        dated = rows.withColumn(PERIOD, self._period()).hint("rebalance", PERIOD)
+        dated.write.options(**parquet_options(rows)).partitionBy(PERIOD).parquet(self._path(commit))
         create_marker(self.spark, f"{self.folder}/_commits/{'.'.join(commit)}")
-        if kind != "snapshot" and len(live) >= self.compact_after:
+        if len(self._recent_commits()) > self.compact_after:
             self.compact()

@@ -6,9 +6,11 @@
     2025-03-04 09:00:00+00:00,41.25,41.31,41.18,41.2,870
 
 The functions work on a table of ``file_id`` and ``body``. No line and no file, however damaged, makes them fail.
+Where files overlap the lowest id wins. Files in a folder that have no id come after those, in the order of their
+``file_path``.
 """
 
-from contextlib import AbstractContextManager
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,45 +20,46 @@ from barloom.functions.numeric import all_present
 from barloom.functions.parsing import scientific_number, utc_time
 from barloom.operators.cleaning import coerce_numeric
 from barloom.operators.reshape import evaluate_once, use_all_cores
-from barloom.session import setting
+from barloom.sources.folders import qualified_uri
+from barloom.sources.named_files import unescaped, write_named_files
 
+_FILE = ("file_path", "file_id")
 _HEADER_LINES = 3
 _LINE_END = r"\r?\n|\r\z"
 _TICKER_LINE = r"\A *Ticker *,([^,]*)"
-_ID_IN_PATH = r"/file_id=(-?[0-9]+)/[^/]*\z"
+_ID_IN_NAME = r"\Afile_id=(-?[0-9]+)\.csv\z"
+_SCHEME_AND_HOST = r"\A[^/]*:(//[^/]*)?"
 
 
 def land_files(files: DataFrame, folder: str) -> None:
-    """Add each ``body`` to a landing folder as a file of its own, under ``file_id=<id>``."""
-    bodies = files.select("file_id", F.coalesce("body", F.lit("")).alias("body"))
-    # The line end that the writer appends only adds a blank line, which readers ignore.
-    use_all_cores(bodies).write.mode("append").partitionBy("file_id").text(folder)
-
-
-def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within this block Spark lists many paths with one task per core, instead of one task per path."""
-    parallelism = spark.sparkContext.defaultParallelism
-    return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", parallelism)
-
-
-def _identify(texts: DataFrame) -> DataFrame:
-    path = F.col("_metadata.file_path")
-    landed_id = F.regexp_extract(path, _ID_IN_PATH, 1).try_cast("long")
-    body = F.when(F.col("value") != "\n", F.col("value"))
-    return texts.select(F.coalesce(landed_id, F.xxhash64(path)).alias("file_id"), body.alias("body"))
+    """Add each ``body`` to a landing folder as the file ``file_id=<id>.csv``."""
+    # Spark passes over files without any byte, so an empty body is landed as a line end.
+    body = F.coalesce(F.nullif("body", F.lit("")), F.lit("\n"))
+    named = files.select(F.format_string("file_id=%d.csv", "file_id").alias("name"), body.alias("body"))
+    write_named_files(named, folder)
+
+
+def _identify(texts: DataFrame, folder: str) -> DataFrame:
+    root = unquote(urlsplit(qualified_uri(texts.sparkSession, folder)).path).rstrip("/")
+    path = F.substr(unescaped(F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")), F.lit(len(root) + 2))
+    landed_id = F.regexp_extract("_metadata.file_name", _ID_IN_NAME, 1).try_cast("long")
+    return texts.select(
+        F.coalesce(landed_id, F.xxhash64(path)).alias("file_id"),
+        F.when(landed_id.isNull(), path).alias("file_path"),
+        F.nullif("value", F.lit("\n")).alias("body"),
+    )
 
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below ``folder``. One that is not in a ``file_id=<id>`` folder gets a hash of its path as its id."""
-    with batched_listing(spark):
-        return _identify(spark.read.text(folder, wholetext=True, recursiveFileLookup=True))
+    """The files below ``folder``. One without an id in its name gets its ``file_path`` and a hash of that."""
+    return _identify(spark.read.text(folder, wholetext=True, recursiveFileLookup=True), folder)
 
 
 def watch_landed_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """``read_landed_files`` as a stream that picks up each new file once."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # By default a file that arrives with a modification time more than a week old would be ignored.
-    return _identify(reader.option("maxFileAge", "36500d").text(folder, wholetext=True, recursiveFileLookup=True))
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
+    return _identify(reader.text(folder, wholetext=True, recursiveFileLookup=True), folder)
 
 
 def parse_lines(files: DataFrame) -> DataFrame:
@@ -67,11 +70,12 @@ def parse_lines(files: DataFrame) -> DataFrame:
     """
     ticker = F.trim(F.regexp_extract(F.get("lines", 1), _TICKER_LINE, 1))
     status = "CASE WHEN is_empty THEN 'empty' WHEN series_id IS NULL THEN 'bad_header' ELSE 'ok' END AS status"
+    path = F.col("file_path") if "file_path" in files.columns else F.lit(None).cast("string")
     lines = (
-        use_all_cores(files.select("file_id", "body"))
-        .select("file_id", F.expr("coalesce(body, '') = '' AS is_empty"), F.split("body", _LINE_END).alias("lines"))
+        use_all_cores(files.select("file_id", path.alias("file_path"), "body"))
+        .select(*_FILE, F.expr("coalesce(body, '') = '' AS is_empty"), F.split("body", _LINE_END).alias("lines"))
         .withColumn("series_id", F.nullif(ticker, F.lit("")))
-        .selectExpr("file_id", status, "series_id", "posexplode(IF(series_id IS NULL, array(''), lines)) AS (at, line)")
+        .selectExpr(*_FILE, status, "series_id", "posexplode(IF(series_id IS NULL, array(''), lines)) AS (at, line)")
         .where(f"at = 0 OR (at >= {_HEADER_LINES} AND line != '')")
         .withColumns({"line_no": F.col("at") + 1, "fields": F.split("line", ",")})
     )
@@ -83,12 +87,12 @@ def parse_lines(files: DataFrame) -> DataFrame:
 
 def kept_bars(lines: DataFrame) -> DataFrame:
     """The lines with a valid time and four prices, as typed bars. Repeated lines and times all stay."""
-    return lines.where("outcome = 'kept'").select("file_id", "line_no", "series_id", "ts", *BAR_VALUES)
+    return lines.where("outcome = 'kept'").select(*_FILE, "line_no", "series_id", "ts", *BAR_VALUES)
 
 
 def first_good_lines(bars: DataFrame) -> DataFrame:
-    """One of the ``kept_bars`` per series and time: that of the lowest file, then the lowest line."""
-    first = F.min(F.struct("file_id", "line_no", *BAR_VALUES)).alias("line")
+    """One of the ``kept_bars`` per series and time: that of the first file, then the lowest line."""
+    first = F.min(F.struct(*_FILE, "line_no", *BAR_VALUES)).alias("line")
     return bars.groupBy(*BAR_KEYS).agg(first).select(*BAR_KEYS, "line.*")
 
 

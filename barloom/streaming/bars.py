@@ -32,7 +32,8 @@ class VendorFileHistory(LiveTable):
 
     @property
     def bars(self) -> StoredTable:
-        schema = f"series_id string, ts timestamp_ntz, file_id long, line_no int, {doubles(BAR_VALUES)}"
+        source = "file_path string, file_id long, line_no int"
+        schema = f"series_id string, ts timestamp_ntz, {source}, {doubles(BAR_VALUES)}"
         return StoredTable(self.spark, f"{self.folder}/bars", schema, BAR_KEYS)
 
     @property
@@ -47,4 +48,4 @@ class VendorFileHistory(LiveTable):
             self.bars.merge(arrivals, vendor_files.first_good_lines, label)
 
     def read(self) -> DataFrame:
-        return self.bars.read()
+        return self.bars.read().drop("file_path")

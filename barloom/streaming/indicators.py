@@ -7,16 +7,15 @@ from barloom.columns import BAR_KEYS, BAR_VALUES, INDICATORS, doubles
 from barloom.functions.windows import in_time_order, so_far
 from barloom.operators.cleaning import blank_incomplete, dedupe_keep_first, drop_incomplete, first_arrivals
 from barloom.operators.indicators import STATE, resume_indicators
-from barloom.operators.ordering import last_observation
-from barloom.session import cached
-from barloom.sources.stored_table import VERSION, StoredTable
+from barloom.sources.stored_table import StoredTable
+from barloom.streaming.resuming import DAY_KEYS, resumed
 from barloom.streaming.runner import LiveTable
 
 
 class EnrichedHistory(LiveTable):
     """The clean bars of all downloads with their six indicators.
 
-    The last row of each day carries the state of the averages after it. A batch therefore recomputes a series only
+    The small table ``day_ends`` holds the state of the averages after each day. So a batch recomputes a series only
     from the day of its earliest new bar, rewrites only the rows from the first real change on, and leaves other
     series alone. Incomplete first arrivals are stored too, because they go on hiding later versions.
     """
@@ -27,27 +26,27 @@ class EnrichedHistory(LiveTable):
         schema = f"series_id string, ts timestamp_ntz, bar_id long, {values}, {STATE} array<double>"
         return StoredTable(self.spark, f"{self.folder}/bars", schema, BAR_KEYS)
 
+    @property
+    def day_ends(self) -> StoredTable:
+        schema = f"series_id string, day date, {STATE} array<double>"
+        return StoredTable(self.spark, f"{self.folder}/day_ends", schema, DAY_KEYS, ts=None)
+
     def apply(self, batch: DataFrame, label: str) -> None:
-        if self.bars.has_batch(label):
-            return
-        with cached(batch.groupBy("series_id").agg(F.expr("date(min(ts)) AS since"))) as starts:
-            # Counting fills the cache, so Spark knows its true size and broadcasts it only if it is small.
-            starts.count()
-            rows = self._rows_to_replay(blank_incomplete(first_arrivals(batch)), starts)
-            marks = {
-                "is_changed": F.bool_or("is_changed").over(so_far()),
-                "next_ts": F.lead("ts").over(in_time_order()),
-            }
+        marks = {"is_changed": F.bool_or("is_changed").over(so_far()), "next_ts": F.lead("ts").over(in_time_order())}
+        with resumed(batch, self.bars, self.day_ends) as (anchors, stored):
+            rows = self._rows_to_replay(blank_incomplete(first_arrivals(batch)), anchors, stored)
             replayed = resume_indicators(rows.withColumns(marks).sortWithinPartitions(*BAR_KEYS)).where("is_changed")
             at_end_of_day = F.expr(f"IF(date(next_ts) = date(ts), NULL, {STATE})")
             self.bars.upsert(replayed.withColumn(STATE, at_end_of_day).drop(*marks), label)
+        # Reading the states back gives the same ones even if the batch is replayed between the two writes.
+        states = self.bars.read_batch(label).where(F.isnotnull(STATE))
+        self.day_ends.upsert(states.selectExpr("series_id", "date(ts) AS day", STATE), label)
 
-    def _rows_to_replay(self, arrivals: DataFrame, starts: DataFrame) -> DataFrame:
+    @staticmethod
+    def _rows_to_replay(arrivals: DataFrame, anchors: DataFrame, stored: DataFrame) -> DataFrame:
         """The winning bars of each series from its start on, led by a row that holds only the state before them."""
-        stored = self.bars.versions().join(starts, "series_id")
-        earlier = stored.where(f"ts < since AND {STATE} IS NOT NULL").select(*BAR_KEYS, VERSION, STATE)
-        anchors = last_observation(earlier, ts=F.struct("ts", VERSION)).drop(VERSION)
-        later = stored.where("ts >= since").select(*arrivals.columns, F.col("bar_id").alias("stored_id"))
+        anchors = anchors.selectExpr("series_id", "cast(day AS timestamp_ntz) AS ts", STATE)
+        later = stored.select(*arrivals.columns, F.col("bar_id").alias("stored_id"))
         is_changed = F.expr("min(bar_id) IS DISTINCT FROM min(stored_id)")
         candidates = later.unionByName(arrivals, allowMissingColumns=True)
         winners = dedupe_keep_first(candidates, "bar_id", is_changed=is_changed).drop("stored_id")

@@ -9,19 +9,25 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.columns import BAR_KEYS, KEYS, doubles
-from barloom.functions.times import Moment
+from barloom.columns import BAR_KEYS, KEYS, doubles, named
+from barloom.functions.times import Moment, timestamp
+from barloom.functions.windows import in_time_order
 from barloom.models.linear import LINE_SCHEMA, fit_ar, linear_prediction
 from barloom.operators.cleaning import blank_incomplete, dedupe_keep_first, first_arrivals
 from barloom.operators.lags import lag_matrix
-from barloom.operators.metrics import regression_metrics
-from barloom.operators.ordering import tail_per_series
+from barloom.operators.ordering import last_observation, tail_per_series
 from barloom.operators.outliers import FENCES, iqr_fences, outside_fences
 from barloom.operators.slices import filter_time_range
 from barloom.sources.folders import is_complete, require_complete, write_table
 from barloom.sources.stored_table import StoredTable
+from barloom.streaming.resuming import DAY_KEYS, resumed
 from barloom.streaming.runner import LiveTable
 
+_SCORING_STATE = (
+    "series_id string, day date, latest array<double>, last_ts timestamp_ntz,"
+    " n_scored long, squared double, absolute double"
+)
+
 
 def _arrivals(downloads: DataFrame, cutoff: Moment, col: str) -> DataFrame:
     """One value of each first arrival from ``cutoff`` on; null if the bar is incomplete."""
@@ -66,26 +72,42 @@ class VolumeOutlierMonitor(LiveTable):
 
 @dataclass(frozen=True)
 class ForecastErrorMonitor(LiveTable):
-    """The running one-step errors, from ``cutoff`` on, of an autoregression fitted on each series' earlier closes."""
+    """The running one-step errors, from ``cutoff`` on, of an autoregression fitted on each series' earlier closes.
+
+    A late bar shifts the lags of the bars after it, so a series is scored anew from the day of its earliest new bar.
+    """
 
     cutoff: Moment
     lags: int = 9
 
     @property
     def closes(self) -> StoredTable:
-        """The last ``lags`` closes before the cutoff and all later ones; null for an incomplete first arrival."""
+        """The closes from the cutoff on; null for an incomplete first arrival."""
         schema = "series_id string, ts timestamp_ntz, bar_id long, close_price double"
         return StoredTable(self.spark, f"{self.folder}/closes", schema, BAR_KEYS)
 
+    @property
+    def day_ends(self) -> StoredTable:
+        """Where the scoring stood after each day: the ``latest`` closes, and the errors summed so far."""
+        return StoredTable(self.spark, f"{self.folder}/day_ends", _SCORING_STATE, DAY_KEYS, ts=None)
+
     @property
     def errors(self) -> StoredTable:
-        schema = "series_id string, n_scored long, last_ts timestamp_ntz, mse double, mae double"
-        return StoredTable(self.spark, f"{self.folder}/errors", schema, KEYS, ts=None)
+        """The last of each series' day ends."""
+        return StoredTable(self.spark, f"{self.folder}/errors", _SCORING_STATE, KEYS, ts=None)
 
     def prepare(self, clean_bars: DataFrame) -> None:
         """Store each series' model and the closes that its first predictions start from."""
-        history = filter_time_range(clean_bars, end=self.cutoff).select(*BAR_KEYS, "bar_id", "close_price")
-        self.closes.upsert(tail_per_series(history, self.lags), "history")
+        history = filter_time_range(clean_bars, end=self.cutoff).select(*BAR_KEYS, "close_price")
+        latest = F.expr("sort_array(collect_list(struct(ts, close_price))).close_price AS latest")
+        unscored = {
+            "day": F.date_sub(timestamp(self.cutoff).cast("date"), 1),
+            "last_ts": F.lit(None).cast("timestamp_ntz"),
+            "n_scored": F.lit(0).cast("long"),
+            **dict.fromkeys(("squared", "absolute"), F.lit(0.0)),
+        }
+        starts = tail_per_series(history, self.lags).groupBy("series_id").agg(latest)
+        self.day_ends.upsert(starts.withColumns(unscored), "history")
         if not is_complete(self.spark, f"{self.folder}/models"):
             write_table(fit_ar(history, "close_price", self.lags), f"{self.folder}/models")
 
@@ -96,15 +118,37 @@ class ForecastErrorMonitor(LiveTable):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         models = self.models()
-        self.closes.merge(_arrivals(batch, self.cutoff, "close_price"), _lowest_bar_id, label)
-
-        # A late bar shifts the lags of the bars after it, so the series in the batch are scored anew.
-        touched = self.closes.read_batch(label).select("series_id").distinct()
-        closes = self.closes.newest(self.closes.versions().join(touched, "series_id", "semi")).dropna()
-        examples = lag_matrix(closes, "close_price", self.lags).join(models, "series_id")
-        predicted = examples.withColumn("prediction", linear_prediction(F.col("features")))
-        scores = touched.join(regression_metrics(predicted, last_ts=F.max("ts")), "series_id", "left")
-        self.errors.upsert(scores.select("series_id", "n_scored", "last_ts", "mse", "mae"), label)
+        arrivals = _arrivals(batch, self.cutoff, "close_price").join(models, "series_id", "semi")
+        self.closes.merge(arrivals, _lowest_bar_id, label)
+        with resumed(self.closes.read_batch(label), self.closes, self.day_ends) as (anchors, stored):
+            self.day_ends.upsert(self._score(anchors, self.closes.newest(stored), models), label)
+        self.errors.upsert(last_observation(self.day_ends.read_batch(label), ts="day"), label)
+
+    def _score(self, anchors: DataFrame, closes: DataFrame, models: DataFrame) -> DataFrame:
+        """The day ends that follow the ``anchors``. A day with only incomplete bars repeats the one before."""
+        lead_in = anchors.select("series_id", "day", F.posexplode("latest").alias("place", "close_price"))
+        rows = lead_in.unionByName(closes.withColumn("day", F.expr("date(ts)")), allowMissingColumns=True)
+        rows = rows.withColumn("order", F.struct("ts", "place"))
+        examples = lag_matrix(rows.dropna(subset=["close_price"]), "close_price", self.lags, ts="order")
+        error = F.abs(F.col("label") - linear_prediction(F.col("features")))
+        latest = F.array_append(F.slice("features", 2, self.lags - 1), F.col("label"))
+        daily = examples.join(models, "series_id").select(
+            *DAY_KEYS,
+            latest.alias("latest"),
+            F.col("ts").alias("last_ts"),
+            F.lit(1).alias("n_scored"),
+            (error * error).alias("squared"),
+            error.alias("absolute"),
+        )
+        steps = anchors.unionByName(daily).unionByName(rows.select(*DAY_KEYS), allowMissingColumns=True)
+        totals = {
+            "latest": F.max_by("latest", F.struct("last_ts", F.isnotnull("latest"))),
+            "last_ts": F.max("last_ts"),
+            **{name: F.sum(name) for name in ("n_scored", "squared", "absolute")},
+        }
+        days = steps.groupBy(*DAY_KEYS).agg(*named(totals))
+        return days.withColumns({name: total.over(in_time_order(ts="day")) for name, total in totals.items()})
 
     def read(self) -> DataFrame:
-        return self.errors.read().where("n_scored > 0")
+        means = "squared / n_scored AS mse", "absolute / n_scored AS mae"
+        return self.errors.read().where("n_scored > 0").selectExpr("series_id", "n_scored", "last_ts", *means)

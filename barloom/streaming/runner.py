@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from barloom.sources.folders import count_matches
+
 _MAX_ROWS_PER_FILE = 2_000_000
 
 
@@ -59,5 +61,5 @@ def replay(feed: DataFrame, folder: str, batches: int) -> DataFrame:
     """A recorded feed as a stream of about ``batches`` batches, by way of a copy in the new ``folder``."""
     rows_per_batch = max(1, math.ceil(feed.count() / batches))
     feed.write.option("maxRecordsPerFile", min(rows_per_batch, _MAX_ROWS_PER_FILE)).parquet(folder)
-    n_files = len(feed.sparkSession.read.schema(feed.schema).parquet(folder).inputFiles())
+    n_files = count_matches(feed.sparkSession, f"{folder}/part-*")
     return watch_folder(feed.sparkSession, folder, feed.schema, max(1, round(n_files / batches)))

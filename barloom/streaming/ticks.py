@@ -17,7 +17,7 @@ class TickBars(LiveTable):
     @property
     def ticks(self) -> StoredTable:
         schema = "tick_id long, series_id string, ts timestamp_ntz, price double, quantity long"
-        return StoredTable(self.spark, f"{self.folder}/ticks", schema, ("tick_id",))
+        return StoredTable(self.spark, f"{self.folder}/ticks", schema, ("tick_id",), period="day")
 
     @property
     def bars(self) -> StoredTable:

@@ -1,5 +1,8 @@
 """Live tables reach the batch result however their input is cut up, repeated or interrupted."""
 
+from contextlib import contextmanager
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -65,6 +68,43 @@ def test_a_refresh_rewrites_only_the_rows_from_the_late_bar_on(spark, awkward_di
     assert_same_rows(history.read(), defined("bar_indicators", awkward_dir))
 
 
+@contextmanager
+def _unreadable_but_for(table: StoredTable, *periods: str):
+    """Deliberately damage the table's files of all other periods for a while, so that reading one would fail."""
+    files = [file for file in Path(table.folder).rglob("*.parquet") if not file.parent.name.endswith(periods)]
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file in files:
+        file.write_bytes(b"damaged")
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
+def test_a_batch_with_one_very_late_trade_reads_only_its_own_dates(spark, sample_dir, defined, tmp_path):
+    trades, table = read_table(spark, sample_dir, "trade_ticks"), TickBars(spark, str(tmp_path))
+    oldest, newest = (trades.where("price < 1e9").orderBy(order("ts")).first() for order in (F.asc, F.desc))
+    is_last = (F.col("tick_id") == oldest.tick_id) | (F.col("ts").cast("date") == newest.ts.date())
+    table.apply(trades.where(~is_last | (F.col("tick_id") == newest.tick_id)), "first")
+    with _unreadable_but_for(table.ticks, str(oldest.ts.date()), str(newest.ts.date())):
+        table.apply(trades.where(is_last), "last")
+    assert_same_rows(table.read(), defined("ticks_to_hourly_bars", sample_dir))
+
+
+def test_indicators_and_errors_resume_without_reading_earlier_months(spark, awkward_dir, defined, tmp_path):
+    downloads, history = read_table(spark, awkward_dir, "hourly_bars"), EnrichedHistory(spark, str(tmp_path / "bars"))
+    monitor, at_once = (ForecastErrorMonitor(spark, str(tmp_path / name), HOURLY_HOLDOUT) for name in ("two", "one"))
+    for errors in (monitor, at_once):
+        errors.prepare(clean_bars(downloads))
+    at_once.apply(downloads, "all")
+    for table, stored in ((history, history.bars), (monitor, monitor.closes)):
+        table.apply(downloads.where("ts < DATE '2025-06-01'"), "first")
+        with _unreadable_but_for(stored, "2025-06-01"):
+            table.apply(downloads.where("ts >= DATE '2025-06-01'"), "june")
+    assert_same_rows(history.read(), defined("bar_indicators", awkward_dir))
+    assert_same_rows(monitor.read(), at_once.read())
+
+
 def test_a_stream_that_dies_between_two_writes_resumes_exactly(spark, awkward_dir, defined, tmp_path, monkeypatch):
     stream = replay(read_table(spark, awkward_dir, "trade_ticks"), str(tmp_path / "feed"), batches=3)
     table, merge = TickBars(spark, str(tmp_path / "bars")), StoredTable.merge
