@@ -13,8 +13,8 @@ from barloom.jobs.full_run import ForecastRun
 from barloom.operators.horizons import UNIT_HOURS
 from barloom.plans.catalog import all_plans
 from barloom.session import build_session
-from barloom.sources.downloads import LOOKBACK_DAYS
-from barloom.sources.exports import type_daily_quotes
+from barloom.sources.downloads import LOOKBACK_DAYS, read_daily_batches
+from barloom.sources.exports import read_daily_quotes, type_daily_quotes
 from barloom.sources.folders import write_table
 from barloom.sources.tables import SCHEMAS, read_table
 from barloom.sources.vendor_files import read_landed_files, watch_landed_files
@@ -36,6 +36,10 @@ _ARGUMENTS = {
     "plan": {"choices": list(all_plans()), "metavar": "plan", "help": "a name from `barloom plans`"},
     "data_dir": {"help": "folder of input tables"},
     "downloads": {"help": "Parquet table of downloaded hourly bars"},
+    "batches": {"help": "folder with a Parquet table of downloads for each day, named batch_date=<day>"},
+    "daily_files": {"help": "folder of daily CSV exports, each named after its instrument"},
+    "monthly_files": {"help": "folder of monthly CSV exports, each named after its instrument"},
+    "instrument_files": {"help": "enriched CSV file named after its instrument, or a folder of them"},
     "requests": {"help": "Parquet table of forecast requests"},
     "vendor_files": {"help": "folder of vendor CSV files"},
     "enriched": {"help": "folder of enriched bars, CSV or Parquet"},
@@ -44,6 +48,7 @@ _ARGUMENTS = {
     "inbox": {"help": "folder in which Parquet files of the feed, or vendor files, arrive"},
     "table": {"help": "folder of the stored table"},
     "output": {"help": "folder for the result"},
+    "--daily-files": {"help": "take the quotes from these CSV exports instead of the data folder"},
     "--end": {"type": datetime.fromisoformat, "required": True, "help": "end of the period in UTC, such as 2025-06-19"},
     "--lookback-days": {"type": int, "default": LOOKBACK_DAYS, "help": "length of the period (default: %(default)s)"},
     "--every": {"help": "keep running and look for files at this interval, such as '1 minute'"},
@@ -64,6 +69,16 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return ingest.ingest_downloads(spark, args.downloads, args.output, args.end, args.lookback_days)
 
 
+def _stack(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Combine separately landed batches into one CSV history in which the earliest batch wins."""
+    return ingest.stack_batches(spark, read_daily_batches(spark, args.batches), args.output)
+
+
+def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Turn daily and monthly CSV exports into one typed, long table of prices."""
+    return exploration.import_exports(spark, args.daily_files, args.monthly_files, args.output)
+
+
 def _enrich(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean vendor files, add the technical indicators and write CSV."""
     return enrich.enrich_vendor_folder(spark, args.vendor_files, args.output)
@@ -76,7 +91,10 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the report on the daily quotes: swings, macro events, calendar effects and volume."""
-    quotes = type_daily_quotes(read_table(spark, args.data_dir, "daily_quotes"))
+    if args.daily_files:
+        quotes = read_daily_quotes(spark, args.daily_files)
+    else:
+        quotes = type_daily_quotes(read_table(spark, args.data_dir, "daily_quotes"))
     return exploration.explore_quotes(quotes, read_table(spark, args.data_dir, "macro_events"), args.output)
 
 
@@ -110,6 +128,12 @@ def _forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return write_table(forecasting.forecast_close(enriched, args.models, args.name, args.value, args.unit), args.output)
 
 
+def _forecast_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Train on enriched CSV files of one instrument each, save the models and write their forecast as Parquet."""
+    settings = args.models, args.name, args.value, args.unit
+    return write_table(forecasting.forecast_instrument_files(spark, args.instrument_files, *settings), args.output)
+
+
 def _answer(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer a table of forecast requests with saved models."""
     requests = spark.read.schema(SCHEMAS["forecast_requests"]).parquet(args.requests)
@@ -129,13 +153,16 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 _COMMANDS = {
     "plan": (_plan, ["plan", "data_dir", "output"]),
     "ingest": (_ingest, ["downloads", "output", "--end", "--lookback-days"]),
+    "stack": (_stack, ["batches", "output"]),
+    "import": (_import, ["daily_files", "monthly_files", "output"]),
     "enrich": (_enrich, ["vendor_files", "output"]),
     "audit": (_audit, ["vendor_files", "output"]),
-    "explore": (_explore, ["data_dir", "output"]),
+    "explore": (_explore, ["data_dir", "output", "--daily-files"]),
     "merge": (_merge, ["downloads", "table"]),
     "follow": (_follow, ["kind", "inbox", "table", "--every", "--files-per-batch"]),
     "train": (_train, ["enriched", "models", "--name"]),
     "forecast": (_forecast, ["enriched", "models", "output", "--name", "--value", "--unit"]),
+    "forecast-files": (_forecast_files, ["instrument_files", "models", "output", "--name", "--value", "--unit"]),
     "answer": (_answer, ["requests", "enriched", "models", "output", "--name"]),
     "run": (_run, ["downloads", "output", "--end", "--lookback-days", "--name", "--value", "--unit"]),
 }

@@ -1,6 +1,6 @@
 """Jobs on the formatted exports: loading them as typed tables, and the daily exploration report."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.operators import events, profiles
@@ -23,6 +23,12 @@ def load_panel_export(export: DataFrame, output_folder: str) -> DataFrame:
     return write_table(exports.type_currency_panel(export), f"{output_folder}/panel")
 
 
+def import_exports(spark: SparkSession, daily_folder: str, monthly_folder: str, output_folder: str) -> DataFrame:
+    """Write the CSV exports of two folders, a file for each instrument, as one long table of prices, and return it."""
+    quotes, panel = exports.read_daily_quotes(spark, daily_folder), exports.read_currency_panel(spark, monthly_folder)
+    return write_table(exports.long_price_history(quotes, panel), output_folder)
+
+
 def daily_moves(quotes: DataFrame) -> DataFrame:
     """Typed quotes with ``move_pct``, the percent move of the price."""
     return pct_change(quotes, "price", ts="quote_date")

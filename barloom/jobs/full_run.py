@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from barloom.columns import BAR_SCHEMA, ENRICHED_SCHEMA, doubles
 from barloom.forecasters.base import DEFAULT_MODEL_NAME, model_folder
+from barloom.functions.times import on_utc_clock
 from barloom.jobs.forecasting import FORECAST_VALUES, forecast_close, train_close_models
 from barloom.operators.cleaning import drop_incomplete, first_arrivals
 from barloom.operators.horizons import duration_hours
 from barloom.operators.indicators import add_indicators
 from barloom.sources.downloads import LOOKBACK_DAYS, read_bar_batches
-from barloom.sources.folders import is_complete, require_complete, write_table
+from barloom.sources.folders import is_complete, qualified_uri, read_note, require_complete, write_note, write_table
 
 STAGES = ("ingest", "enrich", "train", "forecast")
 
+_SOURCE_NOTE = "_run_source.txt"
 _SCHEMAS = {
     "ingest": f"{BAR_SCHEMA}, n_versions long",
     "enrich": ENRICHED_SCHEMA,
@@ -30,7 +32,8 @@ class ForecastRun:
     """Ingests the downloads before ``end``, enriches them, trains the models and forecasts ``value`` units ahead.
 
     Each stage reads only what the stages before it wrote to ``output_folder``. A restart skips the stages that
-    were written to their end, so a run over newer downloads needs a new folder.
+    were written to their end. It is refused if they were made from another input path or period, so a run over newer
+    downloads needs a new folder.
     """
 
     spark: SparkSession
@@ -61,6 +64,8 @@ class ForecastRun:
             "train": self._train,
             "forecast": self._forecast,
         }
+        if is_complete(self.spark, self.folders["ingest"]):
+            self._require_same_source()
         ran = []
         for stage in STAGES[: STAGES.index(until) + 1]:
             if ran or not is_complete(self.spark, self.folders[stage]):
@@ -101,7 +106,19 @@ class ForecastRun:
     def _models_dir(self) -> str:
         return f"{self.output_folder}/models"
 
+    @property
+    def _source(self) -> str:
+        path = qualified_uri(self.spark, self.downloads_path)
+        return f"the {self.lookback_days} days before {on_utc_clock(self.end)} of {path}"
+
+    def _require_same_source(self) -> None:
+        stored = read_note(self.spark, f"{self.output_folder}/{_SOURCE_NOTE}")
+        if stored != self._source:
+            found = f"{self.output_folder} holds a run over {stored or 'unknown downloads'}"
+            raise ValueError(f"{found}; choose another folder for {self._source}")
+
     def _ingest(self) -> None:
+        write_note(self.spark, f"{self.output_folder}/{_SOURCE_NOTE}", self._source)
         downloads = read_bar_batches(self.spark, self.downloads_path, self.end, self.lookback_days)
         write_table(first_arrivals(downloads, n_versions=F.count("*")).drop("bar_id"), self.folders["ingest"])
 

@@ -1,9 +1,9 @@
 """The model studies: backtests that show which kind of model is worth putting into production."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.columns import BAR_KEYS, KEYS, PANEL_KEYS, Names
@@ -17,7 +17,8 @@ from barloom.models.arima_estimation import Order
 from barloom.models.backtest import Candidate, Cutoffs, WalkForward, holdout
 from barloom.models.boosting import Boosting
 from barloom.models.least_squares import Line, fit_lines
-from barloom.operators.changes import integrate
+from barloom.operators.autocorrelation import correlogram
+from barloom.operators.changes import difference, integrate
 from barloom.operators.features import (
     SCALE_FREE_INDICATORS,
     SCALE_FREE_INPUTS,
@@ -28,10 +29,11 @@ from barloom.operators.features import (
 from barloom.operators.grids import Grid
 from barloom.operators.grouped import spread
 from barloom.operators.lags import Examples, LagDesign, lag_matrix_multi
-from barloom.operators.metrics import METRICS, regression_metrics
+from barloom.operators.metrics import METRICS, mean_over_folds, regression_metrics
 from barloom.operators.ordering import last_observation
 from barloom.operators.slices import filter_time_range
 from barloom.operators.splits import new_years, split_by_date
+from barloom.operators.stationarity import MIN_VALUES, adf_test
 from barloom.sources.folders import write_table
 
 
@@ -44,7 +46,7 @@ STUDY_LAGS = 3
 CLOSE_MODELS = {
     "no_change": Candidate(close_design(STUDY_LAGS), _predict_no_change),
     "linear": Candidate(close_design(STUDY_LAGS), fit_lines),
-    "trees": Candidate(close_design(STUDY_LAGS, for_trees=True), Boosting().fit_folds),
+    "trees": Candidate(close_design(STUDY_LAGS, for_trees=True), Boosting().fit_folds, folds_per_task=4),
 }
 
 
@@ -83,6 +85,20 @@ def close_fold_scores(enriched: DataFrame, model_name: str) -> DataFrame:
     return scores.select("series_id", "fold_no", "n_train", "test_start", "zero_mse", "n_trees", *METRICS)
 
 
+def report_close_holdout(enriched: DataFrame, model_name: str, holdout_start: Moment, output_folder: str) -> DataFrame:
+    """Write ``close_holdout`` as ``predictions``, which are returned, and each series' ``metrics``."""
+    predictions = write_table(close_holdout(enriched, model_name, holdout_start), f"{output_folder}/predictions")
+    write_table(regression_metrics(predictions), f"{output_folder}/metrics")
+    return predictions
+
+
+def report_close_folds(enriched: DataFrame, model_name: str, output_folder: str) -> DataFrame:
+    """Write ``close_fold_scores`` as ``folds``, which are returned, and their means per series as ``metrics``."""
+    folds = write_table(close_fold_scores(enriched, model_name), f"{output_folder}/folds")
+    write_table(mean_over_folds(folds), f"{output_folder}/metrics")
+    return folds
+
+
 def compare_close_models(enriched: DataFrame, holdout_start: Moment) -> DataFrame:
     """Rank the ``CLOSE_MODELS`` per series by their MSE on the same holdout."""
     scores = backtest.holdout_evaluate(close_history(spread(enriched, KEYS)), CLOSE_MODELS, holdout_start)
@@ -140,3 +156,44 @@ def arima_holdout(
     residuals = arima.arima_fitted(models, order, grid).where("residual IS NOT NULL")
     write_table(residuals.select(*keys, "ts", "actual", "prediction", "residual"), f"{output_folder}/residuals")
     return arima.arima_forecast(models, order, grid=grid).select(*keys, "target", "ts", "actual", "params", "forecast")
+
+
+def report_rolling_origins(df: DataFrame, col: str, order: Order, output_folder: str, **options) -> DataFrame:
+    """Write ``arima.rolling_origin_backtest`` as ``forecasts``, which are returned, and each series' ``metrics``."""
+    forecasts = write_table(arima.rolling_origin_backtest(df, col, order, **options), f"{output_folder}/forecasts")
+    write_table(regression_metrics(forecasts, "actual", "forecast"), f"{output_folder}/metrics")
+    return forecasts
+
+
+def identify_orders(df: DataFrame, lags: Mapping[str, tuple[int, int]], significance: float = 0.05) -> DataFrame:
+    """Suggest an ARIMA order for each series and ``target`` column, in the manner of Box and Jenkins.
+
+    ``diff_order`` is 0 if the unit-root test rejects on the levels (``level_p``), else 1 if it does on the changes
+    (``change_p``), else null, as are the other two then. ``ma_order`` and ``ar_order`` count the significant plain and
+    partial autocorrelations from lag 1 to the first that is not, among the ``lags`` as ``correlogram`` takes them.
+    """
+    changed = difference(df, {f"{col}_1": col for col in lags}).withColumnsRenamed({col: f"{col}_0" for col in lags})
+    measures = {f"{col}_{times}": counts for col, counts in lags.items() for times in (0, 1)}
+    parts = {"target": F.expr("left(measure, length(measure) - 2)"), "diff_order": F.expr("int(right(measure, 1))")}
+
+    def p_value(times: int) -> Column:
+        return F.max(F.when(F.col("diff_order") == times, F.col("p_value")))
+
+    def leading_run(kind: str) -> Column:
+        first_miss = F.min(F.when(F.expr(f"(abs({kind}) > {kind}_band) IS NOT TRUE"), F.col("lag_no")))
+        return F.coalesce(first_miss - 1, F.max("lag_no"))
+
+    tests = adf_test(changed, list(measures)).withColumns(parts).groupBy("series_id", "target")
+    decided = tests.agg(
+        p_value(0).alias("level_p"),
+        p_value(1).alias("change_p"),
+        F.min(F.when(F.col("p_value") < significance, F.col("diff_order"))).alias("diff_order"),
+    )
+    correlations = correlogram(changed, measures).withColumns(parts).groupBy("series_id", *parts)
+    plain_lags = F.coalesce(*(F.when(F.col("target") == col, plain) for col, (plain, _) in lags.items()))
+    ma_order = F.least(leading_run("acf"), plain_lags)
+    runs = correlations.agg(leading_run("pacf").alias("ar_order"), ma_order.alias("ma_order"))
+    sizes = df.groupBy("series_id").agg(F.count("*").alias("n_bars")).where(F.col("n_bars") > MIN_VALUES)
+    orders = [f"IF(diff_order IS NULL, NULL, coalesce({name}, 0)) AS {name}" for name in ("ar_order", "ma_order")]
+    study = sizes.join(decided, "series_id").join(runs, ["series_id", *parts], "left")
+    return study.selectExpr("series_id", "target", "n_bars", "level_p", "change_p", "diff_order", *orders)

@@ -6,11 +6,13 @@ observations serve only as actual values. Tasks then work on many such rows at o
 of short fits cheap.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -104,6 +106,41 @@ def fit_arima(packed: DataFrame, order: Order, keep_all: bool = False) -> DataFr
     return _extend(packed, packed.columns, added, lambda _, samples: arima_estimation.estimate(samples, order), accept)
 
 
+def compare_orders(packed: DataFrame, orders: Sequence[Order], keys: Names = KEYS) -> DataFrame:
+    """Fit every ``arima_order`` to each packed row, with ``aic``, ``bic``, ``hqic`` and the ``aic_rank`` among them.
+
+    So that orders with and without differencing compare, ``log_likelihood`` is always that of the known values given
+    the first, and ``params`` always has two AR and two MA places. Ties in the AIC go to fewer parameters.
+    """
+    fits = []
+    for order in orders:
+        terms = F.slice("params", 2, order.p), F.slice("params", 2 + order.p, order.q)
+        ar, ma = (F.slice(F.concat(own, F.lit([0.0, 0.0])), 1, 2) for own in terms)
+        padded = F.concat(F.slice("params", 1, 1), ar, ma, F.slice("params", -1, 1))
+        described = {
+            "arima_order": F.lit(f"{order.p},{order.d},{order.q}"),
+            "n_params": F.lit(order.p + order.q + 2 - order.d),
+            "log_likelihood": F.col("log_likelihood") - (0 if order.d else _first_log_density()),
+        }
+        fits.append(fit_arima(packed, order).withColumn("params", padded).withColumns(described))
+    penalties = {"aic": "2", "bic": "ln(n_obs - 1)", "hqic": "2 * ln(ln(n_obs - 1))"}
+    criteria = [f"n_params * {penalty} - 2 * log_likelihood AS {name}" for name, penalty in penalties.items()]
+    columns = [*keys, "target", "arima_order", "n_obs", "params", "log_likelihood", *criteria, "n_params"]
+    rank = F.row_number().over(Window.partitionBy(*keys, "target").orderBy(F.asc_nulls_last("aic"), "n_params"))
+    return reduce(DataFrame.union, fits).selectExpr(*columns).withColumn("aic_rank", rank).drop("n_params")
+
+
+def _first_log_density() -> Column:
+    """The log density of a row's first known value in the long-run distribution of its ARMA(2, 2) ``params``."""
+    mean, ar1, ar2, ma1, ma2, noise = (F.col("params")[place] for place in range(6))
+    ar_variance = F.try_divide(noise * (1 - ar2), (1 + ar2) * (1 - ar2 - ar1) * (1 - ar2 + ar1))
+    lag1 = F.try_divide(ar1, 1 - ar2)
+    variance = ar_variance * (1 + ma1**2 + ma2**2 + 2 * ma1 * (1 + ma2) * lag1 + 2 * ma2 * (ar1 * lag1 + ar2))
+    known = "filter(arrays_zip(positions, `values`), seen -> seen.positions >= known_from AND NOT isnan(seen.`values`))"
+    deviation = F.array_min(F.expr(known))["values"] - mean
+    return -(F.ln(2 * math.pi * variance) + F.try_divide(deviation**2, variance)) / 2
+
+
 def arima_predict(fitted: DataFrame, order: Order, start: Column, stop: Column, grid: Grid = HOURS) -> DataFrame:
     """One row per model and grid ``position`` from ``start`` to before ``stop``, at time ``ts``.
 
@@ -178,6 +215,8 @@ def rolling_origin_backtest(
         .withColumn("known_until", F.explode(F.sequence(first_origin, last_origin)))
         .withColumn("known_from", F.col("known_until") - window)
     )
+    own = "filter({}, (entry, at) -> positions[at] BETWEEN known_from AND known_until)"
+    windows = windows.withColumns({name: F.expr(own.format(f"`{name}`")) for name in ("positions", "values")})
     fitted = fit_arima(spread(windows, [*keys, "known_until"]), order)
     forecasts = arima_forecast(fitted, order, steps=1).select(
         *keys, "ts", "n_obs", F.isnull("actual").alias("is_gap"), "actual", "params", "forecast"

@@ -1,7 +1,6 @@
 """Typing, de-duplication and gap filling: from raw feed rows to one clean row per series and time."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,8 +51,11 @@ def impute_mean(df: DataFrame, col: str, keys: Names = KEYS, ts: str = "ts") ->
 
 def union_batches(batches: Sequence[DataFrame]) -> DataFrame:
     """Stack batches by column name, numbered from 0 in ``batch_no`` so that the earliest can win later."""
-    numbered = (batch.withColumn("batch_no", F.lit(number)) for number, batch in enumerate(batches))
-    return reduce(DataFrame.unionByName, numbered)
+    parts = [batch.withColumn("batch_no", F.lit(number)) for number, batch in enumerate(batches)]
+    # Pairwise, because Spark analyses both sides of every union anew.
+    while len(parts) > 1:
+        parts = [*parts[2:], parts[0].unionByName(parts[1])]
+    return parts[0]
 
 
 def dedupe_keep_first(df: DataFrame, order: str, keys: Names = BAR_KEYS, **totals: Column) -> DataFrame:

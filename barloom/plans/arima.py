@@ -3,20 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.columns import PANEL_KEYS
 from barloom.forecasters.price_range import RANGE_ORDER, RANGE_TARGETS, TARGET_KEYS
 from barloom.functions.numeric import leading_share
-from barloom.jobs.studies import arima_holdout
+from barloom.jobs.studies import arima_holdout, identify_orders, report_rolling_origins
 from barloom.models import arima
 from barloom.models.arima_estimation import Order
 from barloom.operators.grids import HOURS, MONTH_ENDS
-from barloom.operators.metrics import regression_metrics
+from barloom.operators.grouped import spread
 from barloom.operators.scaling import standardize
 from barloom.plans import inputs
 from barloom.plans.inputs import MONTHLY
-from barloom.session import new_work_folder
+from barloom.session import cut_lineage, new_work_folder
 from barloom.sources.folders import write_table
 
 _ARMA = Order(2, 0, 2)
+_MONTHLY_ORDERS = {"level": Order(2, 1, 2), "normalized_change": _ARMA}
+# How many autocorrelations and partial autocorrelations of each price are looked at.
+_STUDIED_LAGS = {"close": (200, 500), "high": (200, 200), "low": (200, 200)}
 _HOURLY_TRAIN_SHARE = 0.98
 _MONTHLY_TRAIN_SHARE = 0.6
 _COEFFICIENTS = ("params[1] AS phi", "params[2] AS theta")
@@ -30,6 +34,10 @@ def _standardized_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     return standardize(inputs.bars(spark, data_dir), {"z_score": "close_price"})
 
 
+def _monthly_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return standardize(inputs.panel_changes(spark, data_dir), {"level": "price"}, **MONTHLY)
+
+
 def high_low_arima_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ARIMA(1,1,1) parameters of every instrument's hourly highs and lows."""
     return _high_low_models(spark, data_dir).selectExpr(
@@ -56,11 +64,10 @@ def high_low_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_arima_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 40% of each monthly series as forecast from the rest, once as levels and once as normalised changes."""
-    measures = standardize(inputs.panel_changes(spark, data_dir), {"level": "price"}, **MONTHLY)
-    folder = new_work_folder(spark, "panel-arima")
+    measures, folder = _monthly_measures(spark, data_dir), new_work_folder(spark, "panel-arima")
     levels, changes = (
         arima_holdout(measures, col, order, MONTH_ENDS, _MONTHLY_TRAIN_SHARE, f"{folder}/{col}", **MONTHLY)
-        for col, order in {"level": Order(2, 1, 2), "normalized_change": _ARMA}.items()
+        for col, order in _MONTHLY_ORDERS.items()
     )
     return levels.unionByName(changes).withColumnsRenamed({"target": "measure", "ts": "month_end"})
 
@@ -74,6 +81,22 @@ def close_arma_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hour forecasts of the standardised close by an ARIMA(2,0,2) that is refitted every hour on ten days."""
     closes, folder = _standardized_closes(spark, data_dir), new_work_folder(spark, "rolling-origin")
-    forecasts = write_table(arima.rolling_origin_backtest(closes, "z_score", _ARMA), f"{folder}/forecasts")
-    write_table(regression_metrics(forecasts, "actual", "forecast"), f"{folder}/metrics")
-    return forecasts
+    return report_rolling_origins(closes, "z_score", _ARMA, folder)
+
+
+def identify_arima_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each instrument's close, high and low need differencing, and the AR and MA orders that they suggest."""
+    prices = inputs.bars(spark, data_dir).withColumnsRenamed({f"{name}_price": name for name in _STUDIED_LAGS})
+    return identify_orders(prices, _STUDIED_LAGS)
+
+
+def arima_order_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of three ARIMA orders fits each hourly close and monthly series best, by their information criteria."""
+    closes = _standardized_closes(spark, data_dir).dropna(subset=["z_score"]).withColumn("currency", F.lit("NONE"))
+    grids = arima.pack_series(closes, {"close": "z_score"}, HOURS, _HOURLY_TRAIN_SHARE, PANEL_KEYS)
+    for col in _MONTHLY_ORDERS:
+        values = _monthly_measures(spark, data_dir).dropna(subset=[col])
+        grids = grids.unionByName(arima.pack_series(values, {col: col}, MONTH_ENDS, _MONTHLY_TRAIN_SHARE, **MONTHLY))
+    orders = [RANGE_ORDER, *_MONTHLY_ORDERS.values()]
+    packed = cut_lineage(spread(grids, [*PANEL_KEYS, "target"]))
+    return arima.compare_orders(packed, orders, PANEL_KEYS).withColumnRenamed("target", "measure")

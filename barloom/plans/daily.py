@@ -6,6 +6,7 @@ from barloom.jobs import exploration
 from barloom.operators import events, ordering, profiles
 from barloom.plans import inputs
 from barloom.session import new_work_folder
+from barloom.sources import exports
 from barloom.sources.tables import read_table
 
 _EVENT = ("series_id", "macro_id", "event_date", "event_label")
@@ -20,6 +21,14 @@ def load_daily_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.load_quote_export(read_table(spark, data_dir, "daily_quotes"), new_work_folder(spark, "quotes"))
 
 
+def import_price_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily and monthly exports, as one CSV file per instrument, imported into a typed long table of prices."""
+    folder = new_work_folder(spark, "exports")
+    exports.write_daily_exports(read_table(spark, data_dir, "daily_quotes"), f"{folder}/daily")
+    exports.write_monthly_exports(read_table(spark, data_dir, "monthly_prices"), f"{folder}/monthly")
+    return exploration.import_exports(spark, f"{folder}/daily", f"{folder}/monthly", f"{folder}/prices")
+
+
 def explore_daily_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily report; returns its main table, in which big swings and event days are marked."""
     quotes, macro_events = inputs.quotes(spark, data_dir), read_table(spark, data_dir, "macro_events")

@@ -12,6 +12,7 @@ from barloom.operators.slices import filter_time_range
 from barloom.plans import inputs
 from barloom.session import new_work_folder
 from barloom.sources import vendor_files
+from barloom.sources.downloads import land_daily_batches, read_daily_batches
 from barloom.sources.tables import read_table, table_path
 from barloom.streaming.indicators import EnrichedHistory
 
@@ -31,6 +32,14 @@ def ingest_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.select(*BAR_KEYS, *BAR_VALUES, "chunk_no", "row_no")
 
 
+def stack_download_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's downloads, landed apart, as one ordered history per instrument in which the earliest batch wins."""
+    folder = new_work_folder(spark, "batches")
+    land_daily_batches(read_table(spark, data_dir, "hourly_bars"), f"{folder}/landing")
+    history = ingest.stack_batches(spark, read_daily_batches(spark, f"{folder}/landing"), f"{folder}/history")
+    return history.select(*BAR_KEYS, *history.drop(*BAR_KEYS).columns)
+
+
 def clean_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered, complete first arrival of every bar, on which all hourly analyses build."""
     return number_rows(clean_bars(read_table(spark, data_dir, "hourly_bars"))).drop("n_rows")
@@ -53,7 +62,7 @@ def metal_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_vendor_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable line of the vendor files as a typed bar, traceable to its file and line."""
-    return vendor_files.kept_bars(vendor_files.parse_lines(read_table(spark, data_dir, "bar_files")))
+    return vendor_files.kept_bars(vendor_files.parse_lines(read_table(spark, data_dir, "bar_files"))).drop("file_path")
 
 
 def vendor_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

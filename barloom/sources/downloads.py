@@ -1,12 +1,13 @@
 """Hourly bars as the vendor's calls returned them: overlapping chunks of a trailing period."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.times import periods_between, timestamp
 from barloom.operators.slices import filter_time_range
+from barloom.sources.folders import matching_names
 from barloom.sources.tables import SCHEMAS
 
 # The vendor serves hourly bars for the last 730 days, at most 60 days per call.
@@ -22,3 +23,15 @@ def read_bar_batches(
     downloads = filter_time_range(spark.read.schema(SCHEMAS["hourly_bars"]).parquet(path), start, end, "left")
     chunk_no = periods_between(timestamp(start), F.col("ts"), f"{chunk_days} days")
     return downloads.withColumn("chunk_no", chunk_no.cast("int"))
+
+
+def land_daily_batches(downloads: DataFrame, folder: str) -> None:
+    """Add downloads to a landing folder, which keeps each day of ``fetched_at`` apart as ``batch_date=<day>``."""
+    dated = downloads.withColumn("batch_date", F.col("fetched_at").cast("date")).hint("rebalance", "batch_date")
+    dated.write.mode("append").partitionBy("batch_date").parquet(folder)
+
+
+def read_daily_batches(spark: SparkSession, folder: str) -> dict[date, DataFrame]:
+    """The batches of a landing folder, by their day."""
+    reader, names = spark.read.schema(SCHEMAS["hourly_bars"]), matching_names(spark, f"{folder}/batch_date=*")
+    return {date.fromisoformat(name.removeprefix("batch_date=")): reader.parquet(f"{folder}/{name}") for name in names}

@@ -1,13 +1,15 @@
 """Formatted text exports: daily quotes, and monthly prices in several currencies."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.columns import Names
 from barloom.functions.parsing import decimal_comma_number, month_day_year
+from barloom.functions.windows import in_time_order
 from barloom.operators import cleaning
 from barloom.operators.reshape import evaluate_once, melt
-from barloom.sources.series_csv import series_of_file
+from barloom.sources.named_files import series_of_file, write_instrument_files
 
 CURRENCIES = ("USD", "EUR", "JPY", "CNY", "RUB")
 QUOTE_PRICES = ("price", "open_price", "high_price", "low_price")
@@ -25,24 +27,61 @@ _QUOTE_HEADINGS = {
 _PANEL_HEADINGS = {"Date": "price_date"} | {currency: currency.lower() for currency in CURRENCIES}
 
 
+def write_daily_exports(export: DataFrame, folder: str) -> None:
+    """Write a table of exported daily quotes as a CSV file for each instrument, with the cells as they are."""
+    write_instrument_files(export, folder, list(_QUOTE_HEADINGS), [*map(F.col, _QUOTE_HEADINGS.values())], "quote_id")
+
+
+def write_monthly_exports(export: DataFrame, folder: str) -> None:
+    """Write a table of exported monthly prices as a CSV file for each instrument, with the cells as they are."""
+    write_instrument_files(export, folder, list(_PANEL_HEADINGS), [*map(F.col, _PANEL_HEADINGS.values())], "entry_id")
+
+
 def _read_export_files(spark: SparkSession, path: str, row_id: str, headings: dict[str, str]) -> DataFrame:
-    # Reading each file in one piece makes the row ids rise in file order.
-    text = spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
-    return text.select(
-        F.monotonically_increasing_id().alias(row_id),
-        series_of_file(),
-        *(F.col(f"`{heading}`").alias(name) for heading, name in headings.items()),
-    )
+    """The records of the CSV files below ``path``, counted in ``row_id`` from 1 in each. One header serves them all."""
+    dialect = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False, "recursiveFileLookup": True}
+    try:
+        text = spark.read.csv(path, **dialect)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        # There is no file to take the header from.
+        text = spark.read.csv(path, schema=", ".join(f"`{heading}` string" for heading in headings), **dialect)
+    cells = [F.col(f"`{heading}`").alias(name) for heading, name in headings.items()]
+    # Reading each file in one piece makes these ids rise in file order.
+    records = text.select(F.monotonically_increasing_id().alias(row_id), series_of_file(), *cells)
+    return records.withColumn(row_id, F.row_number().over(in_time_order(ts=row_id)).cast("long"))
 
 
 def read_daily_quotes(spark: SparkSession, path: str) -> DataFrame:
-    """``type_daily_quotes`` of CSV exports, one per instrument and named after it."""
-    return type_daily_quotes(_read_export_files(spark, path, "quote_id", _QUOTE_HEADINGS))
+    """``type_daily_quotes`` of CSV exports, one per instrument and named after it, with each quote's ``record_no``."""
+    records = _read_export_files(spark, path, "quote_id", _QUOTE_HEADINGS)
+    return type_daily_quotes(records, numbered=True)
 
 
 def read_currency_panel(spark: SparkSession, path: str) -> DataFrame:
-    """``type_currency_panel`` of CSV exports, one per instrument and named after it."""
-    return type_currency_panel(_read_export_files(spark, path, "entry_id", _PANEL_HEADINGS))
+    """``type_currency_panel`` of CSV exports, one per instrument and named after it, with each ``record_no``."""
+    records = _read_export_files(spark, path, "entry_id", _PANEL_HEADINGS)
+    return type_currency_panel(records, numbered=True)
+
+
+def long_price_history(quotes: DataFrame, panel: DataFrame) -> DataFrame:
+    """What the two readers return as one table, with a row for each number; ``measure`` is its column's heading."""
+    numbers = {heading: "volume" if name == "vol" else name for heading, name in list(_QUOTE_HEADINGS.items())[1:]}
+    daily = melt(quotes, ["series_id", "quote_date", "record_no", "volume_filled"], numbers, "measure", "value")
+    return (
+        daily.where("value IS NOT NULL")
+        .selectExpr(
+            "series_id",
+            "'daily' AS frequency",
+            "quote_date AS price_date",
+            "measure",
+            "value",
+            "record_no",
+            "volume_filled AND measure = 'Vol.' AS is_filled",
+        )
+        .union(panel.selectExpr("series_id", "'monthly'", "price_date", "currency", "price", "record_no", "false"))
+    )
 
 
 def _first_per_date(typed: DataFrame, date_col: str, row_id: str) -> DataFrame:
@@ -50,29 +89,34 @@ def _first_per_date(typed: DataFrame, date_col: str, row_id: str) -> DataFrame:
     return cleaning.dedupe_keep_first(dated, row_id, keys=("series_id", date_col))
 
 
-def type_daily_quotes(export: DataFrame) -> DataFrame:
-    """One typed quote per series and valid date, the first exported; a missing volume takes the series' mean."""
+def type_daily_quotes(export: DataFrame, numbered: bool = False) -> DataFrame:
+    """One typed quote per series and valid date, the first exported; a missing volume takes the series' mean.
+
+    Here and for monthly prices, ``numbered`` adds the id of the exported row as ``record_no``.
+    """
     typed = (
         export.withColumnRenamed("vol", "volume")
         .transform(cleaning.clean_quote_columns, "quote_date", QUOTE_PRICES, ["change_pct"])
         .transform(cleaning.expand_volume_units)
     )
     quotes = cleaning.impute_mean(_first_per_date(typed, "quote_date", "quote_id"), "volume", ts="quote_date")
-    return quotes.select("series_id", "quote_date", *QUOTE_PRICES, "volume", "volume_filled", "change_pct")
+    columns = ["series_id", "quote_date", *QUOTE_PRICES, "volume", "volume_filled", "change_pct"]
+    return quotes.selectExpr(*columns, *(["quote_id AS record_no"] if numbered else []))
 
 
-def type_monthly_prices(export: DataFrame, currencies: Names = CURRENCIES) -> DataFrame:
+def type_monthly_prices(export: DataFrame, currencies: Names = CURRENCIES, numbered: bool = False) -> DataFrame:
     """One row per series and valid date, the first exported, with a price column named after each currency."""
     cells = [F.col(currency.lower()).alias(currency) for currency in currencies]
     dated = export.select("entry_id", "series_id", month_day_year(F.col("price_date")).alias("price_date"), *cells)
-    return _first_per_date(cleaning.clean_locale_numbers(dated, currencies), "price_date", "entry_id").drop("entry_id")
+    firsts = _first_per_date(cleaning.clean_locale_numbers(dated, currencies), "price_date", "entry_id")
+    return firsts.selectExpr("series_id", "price_date", *currencies, *(["entry_id AS record_no"] if numbered else []))
 
 
-def type_currency_panel(export: DataFrame, currencies: Names = CURRENCIES) -> DataFrame:
+def type_currency_panel(export: DataFrame, currencies: Names = CURRENCIES, numbered: bool = False) -> DataFrame:
     """``type_monthly_prices`` in long form: one row per series, ``currency`` and date that has a ``price``."""
-    wide = type_monthly_prices(export, currencies)
-    long = melt(wide, ["series_id", "price_date"], dict(zip(currencies, currencies)), "currency", "price")
-    return long.where("price IS NOT NULL").select("series_id", "currency", "price_date", "price")
+    wide, carried = type_monthly_prices(export, currencies, numbered), ["record_no"] if numbered else []
+    long = melt(wide, ["series_id", "price_date", *carried], dict(zip(currencies, currencies)), "currency", "price")
+    return long.where("price IS NOT NULL").select("series_id", "currency", "price_date", "price", *carried)
 
 
 def undated_rows(export: DataFrame, date_col: str) -> DataFrame:

@@ -1,15 +1,16 @@
 """Headed CSV with the time in its first column. It reads back exactly as it was written."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barloom.columns import KEYS, Names
+from barloom.columns import BAR_VALUES, INDICATORS, KEYS, Names
 from barloom.functions.parsing import utc_time
 from barloom.operators.cleaning import coerce_numeric
 from barloom.operators.ordering import sort_by_time
 from barloom.operators.reshape import evaluate_once
 from barloom.sources.folders import replacing
+from barloom.sources.named_files import series_of_file, write_instrument_files
 
 _DIALECT = {"header": True, "escape": '"'}
 _LOSSLESS = {
@@ -19,6 +20,8 @@ _LOSSLESS = {
 }
 # A quoted key may hold a line break, so a file is read by one task; this keeps that task's share small.
 _ROWS_PER_FILE = 1_000_000
+# The column headings of an enriched file that holds one instrument.
+_INSTRUMENT_HEADER = "Datetime,Close,High,Low,Open,Volume,EMA20,RSI14,ATR14,MACD,MACD_Signal,MACD_Hist"
 
 
 def write_series(df: DataFrame, folder: str, clustered: bool = False, keys: Names = KEYS, ts: str = "ts") -> None:
@@ -38,15 +41,15 @@ def read_series_csv(spark: SparkSession, path: str, schema: StructType | str, ke
     return rows.fillna("", subset=[key for key in keys if key in rows.columns])
 
 
-def series_of_file() -> Column:
-    """For files that hold one instrument each and are named after it: the file's name without its extension."""
-    stem = F.regexp_replace("_metadata.file_name", r"\.[^.]*\z", "")
-    # Spark reports the name in URL encoding, but leaves a plus sign as it is.
-    return F.url_decode(F.replace(stem, F.lit("+"), F.lit("%2B"))).alias("series_id")
+def write_instrument_csv(enriched: DataFrame, folder: str) -> None:
+    """Write enriched bars as other tools expect them: a file named after each instrument, with times to the second."""
+    time = F.concat(F.substring(F.col("ts").cast("string"), 1, 19), F.lit("+00:00"))
+    cells = [time, *map(F.col, (*BAR_VALUES, *INDICATORS))]
+    write_instrument_files(enriched, folder, _INSTRUMENT_HEADER.split(","), cells, order="ts")
 
 
-def read_instrument_csv(spark: SparkSession, path: str, cols: Names) -> DataFrame:
+def read_instrument_csv(spark: SparkSession, path: str, cols: Names = (*BAR_VALUES, *INDICATORS)) -> DataFrame:
     """Read files of one instrument each, as other tools write them: a header, then a time and ``cols`` by position."""
-    text = spark.read.csv(path, schema=", ".join(f"`{col}` string" for col in ("ts", *cols)))
+    text = spark.read.csv(path, schema=", ".join(f"`{col}` string" for col in ("ts", *cols)), recursiveFileLookup=True)
     timed = text.select(series_of_file(), evaluate_once(utc_time(F.col("ts"))).alias("ts"), *cols)
     return coerce_numeric(timed.dropna(subset=["ts"]), cols)

@@ -12,7 +12,7 @@ from barloom.plans.definitions import sql_definition
 from barloom.session import SHARED_FOLDER_SETTING, build_session
 from barloom.sources.tables import SCHEMAS, table_path
 from tests.awkward_tables import write_awkward_tables
-from tests.support import side_by_side, to_pandas
+from tests.support import scalable, side_by_side, to_pandas
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +36,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic sample of all input tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample data folder sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -64,9 +66,20 @@ def selected_plans(request) -> list[str]:
 
 
 @pytest.fixture(scope="module")
-def result_of(spark, data_dir, selected_plans):
+def checked_plan(spark):
+    """Runs a plan by name, and checks that all it returns, writes or checkpoints on the way is ``scalable``."""
+    frame = type(spark.range(0))
+    write, checkpoint = frame.write.fget, frame.checkpoint
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "write", property(lambda df: write(scalable(df))))
+        patch.setattr(frame, "checkpoint", lambda df: checkpoint(scalable(df)))
+        yield lambda name, folder: scalable(all_plans()[name](spark, folder))
+
+
+@pytest.fixture(scope="module")
+def result_of(checked_plan, data_dir, selected_plans):
     """The rows of one of the ``selected_plans`` over the data folder."""
-    with side_by_side(lambda name: to_pandas(all_plans()[name](spark, data_dir)), selected_plans) as result:
+    with side_by_side(lambda name: to_pandas(checked_plan(name, data_dir)), selected_plans) as result:
         yield result
 
 

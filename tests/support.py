@@ -1,5 +1,6 @@
 """Helpers for building small inputs and comparing tables."""
 
+import re
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 START = datetime(2024, 1, 1)
+# Pairing all rows, passing all rows through one task, and calling Python row by row.
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "BatchEvalPython")
 
 
 def hour(offset: float) -> datetime:
@@ -44,6 +47,17 @@ def side_by_side(compute: Callable[[str], object], names: list[str]) -> Iterator
         pool.shutdown(cancel_futures=True)
 
 
+def explained(df: DataFrame) -> str:
+    """The physical plan, as ``explain("formatted")`` prints it."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+def scalable(df: DataFrame) -> DataFrame:
+    """``df``, after asserting that its plan has no known way to break at scale."""
+    assert not re.findall("|".join(UNSCALABLE), explained(df))
+    return df
+
+
 def to_pandas(table: DataFrame | pa.Table | pd.DataFrame) -> pd.DataFrame:
     """Any of the three kinds of table as pandas, with dates as timestamps."""
     if isinstance(table, DataFrame):

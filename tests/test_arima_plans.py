@@ -4,7 +4,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from barloom.plans import arima
 from tests import brute_force
 from tests.support import assert_rows, each_series, to_pandas
 
@@ -32,6 +31,13 @@ def _standardized_grids(defined, data_dir: str):
             yield series, rows.ts.tolist(), (rows.close_price.to_numpy() - closes.mean()[series]) / closes.std()[series]
 
 
+def _monthly_grids(defined, data_dir: str):
+    for measure, source in {"level": "standardize_panel", "normalized_change": "volatility_normalized_changes"}.items():
+        for key, rows in each_series(defined(source, data_dir).dropna(), ["series_id", "currency"], "price_date"):
+            months = pd.date_range(rows.price_date.min(), rows.price_date.max(), freq="ME")
+            yield (*key, measure), months, rows.set_index("price_date").iloc[:, -1].reindex(months).to_numpy()
+
+
 @pytest.mark.plans("high_low_arima_fit", "high_low_arima_fitted", "high_low_arima_forecast")
 def test_high_and_low_models(result_of, data_dir, defined):
     fits = result_of("high_low_arima_fit").set_index(["series_id", "target"])
@@ -67,18 +73,13 @@ def test_high_and_low_models(result_of, data_dir, defined):
 def test_monthly_holdout(result_of, data_dir, defined):
     result = result_of("panel_arima_holdout")
     all_params = result.groupby(["series_id", "currency", "measure"]).params.first()
-    sources = {"level": "standardize_panel", "normalized_change": "volatility_normalized_changes"}
     expected, gains = [], []
-    for measure, source in sources.items():
-        for key, rows in each_series(defined(source, data_dir).dropna(), ["series_id", "currency"], "price_date"):
-            months = pd.date_range(rows.price_date.min(), rows.price_date.max(), freq="ME")
-            grid, n_train = rows.set_index("price_date").iloc[:, -1].reindex(months).to_numpy(), len(months) * 6 // 10
-            if _is_fittable(grid[:n_train]):
-                params = all_params[(*key, measure)]
-                means, _, gain = _examine(grid[:n_train], len(grid) - n_train, params, measure == "level")
-                later = range(n_train, len(grid))
-                expected += [(*key, measure, months[at], grid[at], params, means[at]) for at in later]
-                gains.append(gain)
+    for key, months, grid in _monthly_grids(defined, data_dir):
+        n_train = len(months) * 6 // 10
+        if _is_fittable(grid[:n_train]):
+            means, _, gain = _examine(grid[:n_train], len(grid) - n_train, all_params[key], key[2] == "level")
+            expected += [(*key, months[at], grid[at], all_params[key], means[at]) for at in range(n_train, len(grid))]
+            gains.append(gain)
     assert np.mean(np.array(gains) <= SLACK) >= 0.9
     assert_rows(result, expected, atol=1e-6)
 
@@ -99,8 +100,34 @@ def test_hourly_holdout(result_of, data_dir, defined):
     assert_rows(result, expected, atol=1e-6)
 
 
-def test_rolling_origin_backtest(spark, sample_dir, defined):
-    result = to_pandas(arima.rolling_origin_backtest(spark, sample_dir))
+@pytest.mark.plans("arima_order_comparison")
+def test_order_comparison(result_of, data_dir, defined):
+    result = result_of("arima_order_comparison")
+    all_params = result.set_index(["series_id", "currency", "measure", "arima_order"]).params
+    grids = {key: grid[: len(grid) * 6 // 10] for key, _, grid in _monthly_grids(defined, data_dir)}
+    for series, _, grid in _standardized_grids(defined, data_dir):
+        grids[series, "NONE", "close"] = grid[: len(grid) * 98 // 100]
+    expected, gains = [], []
+    for key, grid in grids.items():
+        seen = np.flatnonzero(~np.isnan(grid))
+        for order, k in {"1,1,1": 3, "2,1,2": 5, "2,0,2": 6}.items() if _is_fittable(grid) else ():
+            params, integrated, m = all_params[(*key, order)], order[2] == "1", len(seen) - 1
+            assert brute_force.is_admissible(params) and (k > 3 or not params[[0, 2, 4]].any())
+            candidates = brute_force.neighbours(params, integrated)
+            candidates = candidates[~candidates[:, [2, 4]].any(axis=1) | (k > 3)]
+            _, heights = brute_force.kalman_filter(grid, candidates, integrated)
+            height = heights[0] - brute_force.kalman_filter(grid[: seen[0] + 1], params, integrated)[1][0]
+            criteria = (k * penalty - 2 * height for penalty in (2, np.log(m), 2 * np.log(np.log(m))))
+            expected.append((*key, order, len(seen), params, height, *criteria))
+            gains.append(heights.max() - heights[0])
+    assert np.mean(np.array(gains) <= SLACK) >= 0.9
+    assert_rows(result.drop(columns="aic_rank"), expected, atol=2e-3)
+    ranks = result.sort_values(["series_id", "currency", "measure", "aic"]).aic_rank.tolist()
+    assert ranks == [1, 2, 3] * (len(result) // 3)
+
+
+def test_rolling_origin_backtest(checked_plan, sample_dir, defined):
+    result = to_pandas(checked_plan("rolling_origin_backtest", sample_dir))
     all_params = result.set_index(["series_id", "ts"]).params
     expected, gains, error_ratios = [], [], []
     for series, times, grid in _standardized_grids(defined, sample_dir):

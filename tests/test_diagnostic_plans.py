@@ -108,6 +108,27 @@ def test_bar_unit_roots(result_of, data_dir, defined):
     assert_rows(result_of("bar_unit_root_tests"), expected, atol=1e-7)
 
 
+@pytest.mark.plans("identify_arima_orders")
+def test_suggested_orders(result_of, data_dir, defined):
+    def leading_run(values, bands) -> int:
+        return int(np.cumprod(np.abs(values) > bands).sum())
+
+    expected = []
+    for key, bars in each_series(defined("clean_hourly_bars", data_dir)):
+        for price, partial_lags in zip(PRICES, (500, 200, 200)) if len(bars) >= 31 else ():
+            versions = [np.diff(bars[f"{price}_price"].to_numpy(), times) for times in (0, 1)]
+            p_values = [_unit_root_test(x)[-1] for x in versions]
+            times = next((times for times, p in enumerate(p_values) if p is not None and p < 0.05), None)
+            orders = None, None
+            if times is not None:
+                n = len(versions[times])
+                r = brute_force.autocorrelations(versions[times], min(partial_lags, n - 1))
+                partials, bands = brute_force.partial_autocorrelations(r[: n // 2]), brute_force.bartlett_bands(r, n)
+                orders = leading_run(partials, 1.96 / n**0.5), leading_run(r[:200], bands[:200])
+            expected.append((*key, price, len(bars), *p_values, times, *orders))
+    assert_rows(result_of("identify_arima_orders"), expected, atol=1e-7)
+
+
 @pytest.mark.plans("panel_unit_root_tests")
 def test_panel_unit_roots(result_of, data_dir, defined):
     changes = defined("volatility_normalized_changes", data_dir)

@@ -1,10 +1,13 @@
 """What the jobs write, and how they behave when they are rerun, interrupted or misdirected."""
 
 import json
+import re
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -13,9 +16,8 @@ from barloom.cli import main
 from barloom.forecasters.base import create_forecast, load_model, save_model, train_model
 from barloom.forecasters.close import CloseForecaster, close_design
 from barloom.forecasters.volume import volume_design
-from barloom.jobs import enrich, exploration, forecasting, ingest
+from barloom.jobs import enrich, exploration, forecasting, ingest, studies
 from barloom.jobs.full_run import ForecastRun
-from barloom.jobs.studies import arima_holdout
 from barloom.models.arima_estimation import Order
 from barloom.models.trees import restore_trees
 from barloom.operators.features import close_history, repaired_volumes, scaled_calendar, usable_bars
@@ -23,11 +25,16 @@ from barloom.operators.grids import HOURS
 from barloom.operators.indicators import add_indicators
 from barloom.plans import inputs
 from barloom.session import cut_lineage
+from barloom.sources import exports
+from barloom.sources.downloads import land_daily_batches
+from barloom.sources.folders import write_table
+from barloom.sources.series_csv import write_instrument_csv
 from barloom.sources.tables import read_table, table_path
 from barloom.sources.vendor_files import land_files
 from barloom.streaming.bars import VendorFileHistory
+from tests import brute_force
 from tests.awkward_tables import FIRST_ID
-from tests.support import assert_same_rows, column, to_pandas
+from tests.support import assert_rows, assert_same_rows, column, explained, to_pandas
 
 
 def _files(folder: Path) -> dict[Path, bytes]:
@@ -67,6 +74,17 @@ def test_ingest_can_be_rerun_and_writes_nothing_without_rows(spark, awkward_dir,
     assert _files(folder) == written
 
 
+def test_stacking_ignores_empty_batches_and_the_order_of_columns(spark, awkward_dir, defined, tmp_path):
+    downloads, folder = read_table(spark, awkward_dir, "hourly_bars"), tmp_path / "history"
+    batches = {date(2020, 1, 1): downloads.limit(0)}
+    assert ingest.stack_batches(spark, batches, str(folder)).isEmpty() and not folder.exists()
+    for at, (day,) in enumerate(downloads.selectExpr("date(fetched_at)").distinct().collect()):
+        columns = downloads.columns[at:] + downloads.columns[:at]
+        batches[day] = downloads.where(F.expr("date(fetched_at)") == day).select(columns)
+    expected = defined("stack_download_batches", awkward_dir)
+    assert_same_rows(ingest.stack_batches(spark, batches, str(folder)).select(*expected), expected)
+
+
 def test_weekly_merge_resumes_in_the_middle_of_a_week(spark, awkward_dir, defined, tmp_path):
     downloads, table = read_table(spark, awkward_dir, "hourly_bars"), ingest.first_arrival_table(spark, str(tmp_path))
     ingest.merge_weekly_batches(downloads.where("fetched_at < DATE '2025-05-13' AND series_id != 'FLAT'"), table)
@@ -113,11 +131,26 @@ def test_the_daily_report_writes_all_its_tables(spark, awkward_dir, defined, tmp
 
 
 def test_the_arima_study_writes_a_residual_per_training_value(spark, enriched, tmp_path):
-    arima_holdout(enriched, "close_price", Order(1, 0, 0), HOURS, 0.9, str(tmp_path))
+    studies.arima_holdout(enriched, "close_price", Order(1, 0, 0), HOURS, 0.9, str(tmp_path))
     sizes = dict(spark.read.parquet(str(tmp_path / "models")).select("series_id", "n_obs").collect())
     assert _counts(spark, tmp_path / "residuals", "series_id") == sizes
 
 
+def test_the_backtests_write_the_metrics_of_what_they_return(spark, enriched, tmp_path):
+    def written(report):
+        return spark.read.parquet(f"{tmp_path}/{report}/metrics").select("series_id", "mse", "mae", "mape", "r2")
+
+    def by_series(rows, score):
+        return [(series, *score(own)) for series, own in to_pandas(rows).dropna().groupby("series_id")]
+
+    rows = studies.report_close_holdout(enriched, "trees", inputs.HOURLY_HOLDOUT, f"{tmp_path}/holdout")
+    assert_rows(written("holdout"), by_series(rows, lambda own: brute_force.metrics(own.label.values, own.prediction)))
+    rows = studies.report_close_folds(enriched, "trees", f"{tmp_path}/folds")
+    assert_rows(written("folds"), by_series(rows, lambda own: own[["mse", "mae", "mape", "r2"]].mean()))
+    rows = studies.report_rolling_origins(enriched, "close_price", Order(1, 0, 0), f"{tmp_path}/origins", horizon=5)
+    assert_rows(written("origins"), by_series(rows, lambda own: brute_force.metrics(own.actual.values, own.forecast)))
+
+
 def test_saving_replaces_older_artifacts_with_one_per_target(spark, models_dir):
     artifacts = {folder.name for folder in (models_dir / "baseline_model").iterdir() if folder.is_dir()}
     assert artifacts == {f"target={target}" for target in ("high", "low", "volume", "close")}
@@ -145,10 +178,11 @@ def test_each_forecast_step_is_a_prediction_from_the_steps_before(spark, enriche
     forecast = cut_lineage(create_forecast(CloseForecaster(), unsaved_model, bars, 40, "h"))
     prices = [f"{price}_forecast AS {price}_price" for price in ("high", "low", "open")]
     future = forecast.selectExpr("series_id", "ts", "forecast AS close_price", *prices, "volume_forecast AS volume")
-    volumes = repaired_volumes(usable_bars(bars), backfill=True).unionByName(future.select("series_id", "ts", "volume"))
+    past_volumes = repaired_volumes(bars, backfill=True).join(usable_bars(bars), ["series_id", "ts"], "semi")
+    volumes = past_volumes.unionByName(future.select("series_id", "ts", "volume"))
     tables = {
         "close": (close_history(add_indicators(bars.select(future.columns).union(future))), close_design(25, True)),
-        "volume": (scaled_calendar(volumes, history=usable_bars(bars)), volume_design()),
+        "volume": (scaled_calendar(volumes, history=bars), volume_design()),
     }
     predicted = {}
     for target, (rows, design) in tables.items():
@@ -157,9 +191,36 @@ def test_each_forecast_step_is_a_prediction_from_the_steps_before(spark, enriche
         predicted[target] = restore_trees(model.asDict(), design).predict(features[-41:])
 
     steps = to_pandas(forecast).sort_values("ts")
-    reach = steps[["open_forecast", "high_forecast", "low_forecast"]].sub(steps.open_forecast, axis=0)
     assert steps.volume_forecast.tolist() == pytest.approx(predicted["volume"])
-    assert steps.close_change.tolist() == pytest.approx(predicted["close"].clip(reach.min(axis=1), reach.max(axis=1)))
+    assert steps.close_change.tolist() == pytest.approx(predicted["close"])
+
+
+@pytest.mark.parametrize("series", ["MAIN", "ENDS-OFF-GRID"])
+def test_high_and_low_follow_the_last_bars_even_if_those_lack_a_volume(enriched, unsaved_model, series):
+    bars = enriched.where(F.col("series_id") == series)
+    blanked = bars.withColumn("volume", F.expr("IF(ts < DATE '2025-05-01', volume, NULL)"))
+    steps = to_pandas(create_forecast(CloseForecaster(), unsaved_model, blanked)).sort_values("ts")
+    known = to_pandas(bars).set_index("ts").sort_index()
+    assert steps.ts.tolist() == pd.date_range(known.index[-1], periods=26, freq="h")[1:].tolist()
+    assert np.isfinite(steps.forecast).all()
+    hours = pd.date_range(known.index[0], steps.ts.max(), freq="h")
+    for target in ("high", "low"):
+        params = unsaved_model.where(F.col("series_id") == series).where(F.col("target") == target).first().params
+        (means,), _ = brute_force.kalman_filter(known[f"{target}_price"].reindex(hours).to_numpy(), params, True)
+        np.testing.assert_allclose(steps[f"{target}_forecast"], pd.Series(means, hours)[steps.ts.dt.floor("h")])
+
+
+def test_a_forecast_reads_the_bars_twice_after_finding_its_horizon(enriched, models_dir, tmp_path):
+    forecast = forecasting.forecast_close(write_table(enriched, str(tmp_path)), str(models_dir))
+    assert len(re.findall("ReadSchema: .*macd_hist", explained(forecast))) == 2
+
+
+def test_a_request_for_a_series_with_too_little_history_is_refused(spark, awkward_dir, enriched, models_dir, tmp_path):
+    requests = read_table(spark, awkward_dir, "forecast_requests").where("series_id IN ('MAIN', 'FLAT')")
+    shortened = enriched.where("series_id = 'FLAT' OR ts > TIMESTAMP_NTZ '2025-06-04 03:00:00'")
+    answers = forecasting.serve_requests(requests, shortened, str(models_dir), str(tmp_path))
+    assert set(column(answers, "series_id")) == {"FLAT"}
+    assert _counts(spark, tmp_path / "refused", "refusal")["short_history"] == 4
 
 
 def test_a_missing_model_folder_is_named_in_the_error(enriched, models_dir):
@@ -218,6 +279,33 @@ def test_a_restarted_run_skips_finished_stages_and_ends_like_an_unbroken_one(spa
     assert replace(broken, value=2).run() == ["forecast"]
 
 
+def test_a_restart_with_other_downloads_is_refused(spark, awkward_dir, sample_dir, tmp_path):
+    run = ForecastRun(spark, table_path(awkward_dir, "hourly_bars"), str(tmp_path), inputs.AS_OF)
+    run.run(until="ingest")
+    other_path = table_path(sample_dir, "hourly_bars")
+    for setting, value in {"end": datetime(2025, 7, 1), "lookback_days": 60, "downloads_path": other_path}.items():
+        with pytest.raises(ValueError, match="holds a run over the 730 days before 2025-06-19"):
+            replace(run, **{setting: value}).run()
+    assert run.run(until="ingest") == []
+
+
+def test_the_commands_take_batches_exports_and_instrument_files(spark, awkward_dir, enriched, defined, tmp_path):
+    land_daily_batches(read_table(spark, awkward_dir, "hourly_bars"), f"{tmp_path}/batches")
+    main(["stack", f"{tmp_path}/batches", f"{tmp_path}/history"])
+    assert any((tmp_path / "history").glob("*.csv"))
+
+    exports.write_daily_exports(read_table(spark, awkward_dir, "daily_quotes"), f"{tmp_path}/daily")
+    exports.write_monthly_exports(read_table(spark, awkward_dir, "monthly_prices"), f"{tmp_path}/monthly")
+    main(["import", f"{tmp_path}/daily", f"{tmp_path}/monthly", f"{tmp_path}/prices"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/prices"), defined("import_price_exports", awkward_dir))
+    main(["explore", awkward_dir, f"{tmp_path}/report", "--daily-files", f"{tmp_path}/daily"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/report/days"), defined("explore_daily_quotes", awkward_dir))
+
+    write_instrument_csv(enriched.where("series_id IN ('main', '')"), f"{tmp_path}/files")
+    main(["forecast-files", f"{tmp_path}/files", f"{tmp_path}/models", f"{tmp_path}/forecast", "--value", "3"])
+    assert _counts(spark, tmp_path / "forecast", "series_id") == {"main": 4}
+
+
 def test_the_commands_chain_from_vendor_files_to_forecasts(spark, sample_dir, tmp_path):
     landing, enriched_csv, models, output = (str(tmp_path / name) for name in ("landing", "csv", "models", "output"))
     land_files(read_table(spark, sample_dir, "bar_files"), landing)

@@ -16,6 +16,8 @@ from barloom.sources.folders import write_table
 from barloom.sources.series_csv import read_instrument_csv, read_series_csv, write_series
 from barloom.sources.stored_table import StoredTable
 from barloom.sources.tables import read_table
+from barloom.streaming.bars import VendorFileHistory
+from barloom.streaming.runner import catch_up
 from tests.awkward_tables import NBSP, QUOTED_KEY
 from tests.support import assert_same_rows, column, hourly
 
@@ -64,7 +66,7 @@ def test_daily_export_files_are_read_by_heading(spark, tmp_path):
         "1/6/2021,1,1,1,1,1,1%\n"
     )
     first, second, third = sorted(exports.read_daily_quotes(spark, str(tmp_path)).collect())
-    assert first == ("AU 1+2", date(2021, 1, 4), 1010, 1000, 1020, 995, 12_500, False, 1)
+    assert first == ("AU 1+2", date(2021, 1, 4), 1010, 1000, 1020, 995, 12_500, False, 1, 1)
     assert (second.volume, second.volume_filled, third.volume) == (606_250, True, 1_200_000)
 
 
@@ -72,7 +74,7 @@ def test_monthly_export_files_become_one_series_per_currency(spark, tmp_path):
     text = f'Date,USD,EUR,JPY,CNY,RUB\n3/29/2024,"1{NBSP}234,5","987,6",,#N/A,"98{NBSP}765,4"\n'
     (tmp_path / "AG.X.csv").write_text(text, encoding="utf-8")
     prices = {"EUR": 987.6, "RUB": 98765.4, "USD": 1234.5}
-    expected = [("AG.X", currency, date(2024, 3, 29), price) for currency, price in prices.items()]
+    expected = [("AG.X", currency, date(2024, 3, 29), price, 1) for currency, price in prices.items()]
     assert sorted(exports.read_currency_panel(spark, str(tmp_path)).collect()) == expected
 
 
@@ -83,7 +85,7 @@ def test_plain_vendor_files_keep_their_first_bar(spark, tmp_path):
         "2024-01-02 01:00:00+00:00,oops,102.5,101.0,101.5,900\n"
         "2024-01-02 02:00:00-05:00,102.25,103.0,101.5,102.0,\n"
     )
-    assert sorted(vendor_files.read_vendor_csv(spark, str(tmp_path)).drop("file_id").collect()) == [
+    assert sorted(vendor_files.read_vendor_csv(spark, str(tmp_path)).drop("file_id", "file_path").collect()) == [
         (4, "AAA", datetime(2024, 1, 2, 0), 101.5, 102, 100.5, 101, 1200),
         (6, "AAA", datetime(2024, 1, 2, 7), 102.25, 103, 101.5, 102, None),
     ]
@@ -92,10 +94,44 @@ def test_plain_vendor_files_keep_their_first_bar(spark, tmp_path):
 def test_landing_changes_nothing_that_the_audit_sees(spark, awkward_dir, tmp_path):
     files = read_table(spark, awkward_dir, "bar_files")
     vendor_files.land_files(files, str(tmp_path))
+    vendor_files.land_files(files.withColumn("body", F.lit("landed a second time")), str(tmp_path))
     landed = vendor_files.read_landed_files(spark, str(tmp_path))
     assert_same_rows(*(vendor_files.audit_files(vendor_files.parse_lines(side)) for side in (landed, files)))
 
 
+def test_the_number_of_landing_folders_does_not_follow_the_number_of_files(spark, tmp_path):
+    vendor_files.land_files(spark.range(-100, 100).selectExpr("id AS file_id", "'text' AS body"), str(tmp_path))
+    assert sum(path.is_dir() for path in tmp_path.rglob("*")) <= 16
+    assert column(vendor_files.read_landed_files(spark, str(tmp_path)), "file_id", "file_id") == list(range(-100, 100))
+
+
+def test_overlapping_plain_files_give_the_same_bars_in_any_folder_and_in_a_stream(spark, tmp_path):
+    results = []
+    for folder in (tmp_path / "one", tmp_path / "other 100% é"):
+        # The file that must win is written last, and each is longer than those that come before it.
+        for number, name in reversed(list(enumerate(["001.csv", "002 b.csv", "002.csv", "later/000.csv"], 1))):
+            lines = [f"2024-01-02 {at:02}:00:00,{number},9,1,1,5" for at in range(number)]
+            (folder / name).parent.mkdir(parents=True, exist_ok=True)
+            (folder / name).write_text("\n".join(["Price", "Ticker,AAA", "Datetime", *lines]))
+        bars = vendor_files.first_good_lines(vendor_files.read_vendor_csv(spark, str(folder)))
+        assert column(bars, "close_price") == [1, 2, 3, 4]
+        results.append(bars.drop("file_path"))
+    assert_same_rows(*results)
+    arriving = vendor_files.watch_landed_files(spark, str(folder), files_per_batch=2)
+    assert_same_rows(catch_up(arriving, VendorFileHistory(spark, str(tmp_path / "history"))), results[0])
+
+
+def test_any_instrument_comes_back_from_the_name_of_its_file(spark, tmp_path):
+    names = ["", "%", "%41", "_hidden", ".", "..", "a/b", "a:b*?[x]{y}", "A+B C", "a.csv", "x=1", QUOTED_KEY, "金"]
+    records = [(name, at, day) for name in names for at, day in enumerate([None, '"no"\r\ndate,', "1/31/2024"])]
+    export = spark.createDataFrame(records, "series_id string, entry_id long, price_date string").withColumns(
+        {currency.lower(): F.lit("1,5" if currency == "EUR" else None) for currency in exports.CURRENCIES}
+    )
+    exports.write_monthly_exports(export, str(tmp_path))
+    expected = [(name, "EUR", date(2024, 1, 31), 1.5, 3) for name in sorted(names)]
+    assert sorted(exports.read_currency_panel(spark, str(tmp_path)).collect()) == expected
+
+
 @pytest.fixture
 def table(spark, tmp_path) -> StoredTable:
     stored = StoredTable(spark, str(tmp_path), SCHEMA, BAR_KEYS)
@@ -140,6 +176,18 @@ def test_compaction_keeps_the_rows_and_the_memory_of_batches(spark, table):
     assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
 
 
+def test_compaction_leaves_unchanged_periods_alone(spark, table):
+    table.compact()
+    january = table.read().inputFiles()
+    in_march = hourly(spark, a=[3]).withColumn("ts", F.expr("ts + INTERVAL 70 DAYS"))
+    table.upsert(in_march, "second")
+    table.upsert(in_march.withColumn("x", F.lit(4.0)), "third")
+    assert [folder.rpartition("/")[2] for folder in table.compact()] == ["period=2024-03-01"] * 2
+    assert set(january) < set(table.read().inputFiles())
+    assert column(table.read(), "x") == [1, 2, 4]
+    assert column(table.versions(since=date(2024, 3, 20)), "x") == [4]
+
+
 def test_a_table_with_many_batches_compacts_itself(spark, table):
     eager = replace(table, compact_after=2)
     for value in (3, 4):
