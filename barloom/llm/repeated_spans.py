@@ -7,19 +7,21 @@ corpus fits no machine, so the suffixes are first dealt out in a way that keeps
    windows mostly share theirs, and travel together as one segment.
 2. Segments whose anchor occurs only once repeat nothing. That is most of a corpus, and their bytes never move.
 3. The segments of each other anchor form one text, whose suffix array shows the windows that start earlier too.
-4. An anchor with too many segments for one text is split into several. The windows that survive in their own text
-   then meet by their digests, so the result is exact however common a passage is.
+4. An anchor with too many segments for one text, or even for one task, is split. The windows that survive in their own
+   text are then compared directly, across tasks by their digests, so the result is exact however common a passage is.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.llm.arrays import bounded_slices, flat_bytes, gathered, offsets_of, ranges, runs, scramble
+from barloom.llm.arrays import binary_array, bounded_slices, flat_bytes, gathered, ranges, runs, scramble
 from barloom.llm.suffix_array import repeated_windows
 from barloom.llm.tables import digest, text_or_empty
 
@@ -27,7 +29,6 @@ _SEGMENTS_PER_TEXT = 32
 _SEGMENTS_PER_SALT = 1000
 _SAMPLED_SHARE = 0.02
 _MAX_HOT_ANCHORS = 100_000
-_HEATS = 1024
 _SCAN_BYTES = 1 << 15
 _SORT_BYTES = 1 << 20
 _GATHER_BYTES = 16 << 20
@@ -56,7 +57,7 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     copies = _whole_copies(texts, min_bytes)
     segments = _segments(texts.join(copies, "doc_id", "left_anti"), min_bytes)
     candidates = _shared_segments(segments, _hot_anchors(rows, min_bytes))
-    repeats = _decide(_search(candidates.join(texts, "doc_id"), min_bytes), min_bytes).union(copies)
+    repeats = _decide(_search(candidates.join(texts, "doc_id"), min_bytes)).union(copies)
 
     cut = texts.join(_merge(repeats, min_bytes), "doc_id", "left")
     cut = cut.withColumn("spans", F.coalesce("spans", F.array().cast(cut.schema["spans"].dataType)))
@@ -134,103 +135,85 @@ def _hot_anchors(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _shared_segments(segments: DataFrame, hot_anchors: DataFrame) -> DataFrame:
-    """The segments whose anchor is not unique, with a ``salt`` and whether the anchor is too ``crowded`` for a text."""
+    """The segments whose anchor is not unique, with a ``salt`` that is null unless the anchor is hot."""
     salt = F.pmod(F.xxhash64("doc_id", "start"), F.col("salts")).cast("int")
     salted = segments.join(F.broadcast(hot_anchors), "anchor", "left").withColumn("salt", salt).drop("salts")
     counted = salted.withColumn("n", F.count("*").over(Window.partitionBy("anchor", "salt")))
-    hot, n = F.isnotnull("salt"), F.col("n")
-    return counted.where(hot | (n > 1)).withColumn("crowded", hot | (n > _SEGMENTS_PER_TEXT)).drop("n")
+    return counted.where("n > 1 OR salt IS NOT NULL").drop("n")
 
 
 def _search(candidates: DataFrame, width: int) -> DataFrame:
-    """Runs of repeated windows and, with their bytes as ``undecided``, the runs that survive under a split anchor."""
+    """Runs of repeated windows, and the single windows that another task may hold too, with their bytes."""
     segment = F.substring("data", F.col("start") + 1, F.col("n_windows") + width - 1)
-    segments = candidates.select("anchor", "salt", "crowded", "doc_id", "start", segment.alias("segment"))
-    dealt = segments.repartition("anchor", "salt", F.when(F.col("crowded"), F.xxhash64("segment")))
+    segments = candidates.select("anchor", "salt", "doc_id", "start", segment.alias("segment"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_anchors(batches):
-            yield from _findings(batch, width)
+        for group in gathered(batches, lambda batch: batch.nbytes, _GATHER_BYTES):
+            yield from _findings(pa.concat_batches(group), width)
 
-    return dealt.drop("salt").sortWithinPartitions("anchor", "segment", "doc_id", "start").mapInArrow(search, _FINDING)
-
-
-def _whole_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted segments in large batches, between which only a crowded anchor is ever divided."""
-    held = []
-    for group in gathered(batches, lambda batch: batch.nbytes, _GATHER_BYTES):
-        rows = pa.concat_batches(group)
-        if held:
-            last = held[-1][-1:]
-            rest = 0 if last["crowded"][0].as_py() else pc.sum(pc.equal(rows["anchor"], last["anchor"][0])).as_py()
-            held, rows = [*held, rows[:rest]], rows[rest:]
-        if rows.num_rows:
-            yield from [pa.concat_batches(held)] if held else []
-            held = [rows]
-    yield from [pa.concat_batches(held)] if held else []
+    dealt = segments.repartition("anchor", "salt").sortWithinPartitions("anchor", "segment", "doc_id", "start")
+    return dealt.mapInArrow(search, _FINDING)
 
 
 def _findings(batch: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
     # Equal segments are neighbours, oldest first. The suffix array needs only that one, which the others repeat whole.
     is_copy = np.append(False, pc.equal(batch["segment"][1:], batch["segment"][:-1]))
     copies, distinct = batch.filter(is_copy), batch.filter(~is_copy)
-    yield _finding_rows(copies, 0, pc.binary_length(copies["segment"]).to_numpy() - width + 1)
+    yield _finding_rows(copies["doc_id"], copies["start"], pc.binary_length(copies["segment"]).to_numpy() - width + 1)
+
+    _, sizes = runs(distinct["anchor"].to_numpy())
+    rivals = distinct.filter((sizes > 1).repeat(sizes) | _may_lie_elsewhere(distinct))
+    for rows in bounded_slices(pc.binary_length(rivals["segment"]).to_numpy(), _SORT_BYTES):
+        yield from _sorted_findings(rivals[rows], width)
 
-    place = ranges(0, runs(distinct["anchor"].to_numpy())[1])
-    text_starts = np.append((place % _SEGMENTS_PER_TEXT == 0).nonzero()[0], distinct.num_rows)
-    for texts in bounded_slices(np.diff(flat_bytes(distinct["segment"])[1][text_starts]), _SORT_BYTES):
-        rows = distinct[text_starts[texts.start] : text_starts[texts.stop]]
-        yield from _sorted_findings(rows, text_starts[texts] - text_starts[texts.start], width)
 
+def _may_lie_elsewhere(rows: pa.RecordBatch) -> np.ndarray:
+    """Whether the anchor of each sorted row may have segments outside these rows."""
+    anchors = rows["anchor"].to_numpy()
+    return np.isin(anchors, anchors[[0, -1]]) | np.asarray(rows["salt"].is_valid())
 
-def _sorted_findings(rows: pa.RecordBatch, text_starts: np.ndarray, width: int) -> Iterator[pa.RecordBatch]:
-    data, offsets = flat_bytes(rows["segment"])
-    ages = np.lexsort((rows["start"].to_numpy(), rows["doc_id"].to_numpy())).argsort()
+
+def _sorted_findings(rows: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
+    (data, offsets), doc_ids, starts = flat_bytes(rows["segment"]), rows["doc_id"].to_numpy(), rows["start"].to_numpy()
+    _, sizes = runs(rows["anchor"].to_numpy())
+    text_starts = (ranges(0, sizes) % _SEGMENTS_PER_TEXT == 0).nonzero()[0]
+    ages = np.lexsort((starts, doc_ids)).argsort()
     repeated = repeated_windows(data, offsets, text_starts, ages, width)
 
-    counts = np.diff(offsets) - width + 1
-    owner = np.arange(rows.num_rows).repeat(counts)
-    firsts, lengths = runs(owner, repeated)
-    row, found = owner[firsts], repeated[firsts]
-    skipped = firsts - offsets_of(counts)[row]
-    yield _finding_rows(rows.take(row[found]), skipped[found], lengths[found])
+    counts, elsewhere = np.diff(offsets) - width + 1, _may_lie_elsewhere(rows)
+    owner, shift = np.arange(rows.num_rows).repeat(counts), ranges(0, counts)
+    survivors = (~repeated & (elsewhere | (sizes > _SEGMENTS_PER_TEXT).repeat(sizes))[owner]).nonzero()[0]
+    survivors = survivors[ages[owner[survivors]].argsort()]
+    contents = sliding_window_view(data, width)[offsets[owner[survivors]] + shift[survivors]]
+    windows = binary_array(contents.ravel(), np.arange(len(survivors) + 1) * width)
+    _, oldest = np.unique(windows.dictionary_encode().indices.to_numpy(), return_index=True)
+    repeated[np.delete(survivors, oldest)] = True
 
-    survives = ~found & rows["crowded"].to_numpy(zero_copy_only=False)[row]
-    row, skipped, lengths = row[survives], skipped[survives], lengths[survives]
-    undecided = [data[at : at + n].tobytes() for at, n in zip(offsets[row] + skipped, lengths + width - 1)]
-    yield _finding_rows(rows.take(row), skipped, lengths, undecided)
+    firsts, lengths = runs(owner, repeated)
+    firsts, lengths = firsts[repeated[firsts]], lengths[repeated[firsts]]
+    yield _finding_rows(doc_ids[owner[firsts]], starts[owner[firsts]] + shift[firsts], lengths)
+    undecided = oldest[elsewhere[owner[survivors[oldest]]]]
+    at = survivors[undecided]
+    yield _finding_rows(doc_ids[owner[at]], starts[owner[at]] + shift[at], np.ones_like(at), windows.take(undecided))
 
 
 def _finding_rows(
-    segments: pa.RecordBatch, skipped: np.ndarray | int, n_windows: np.ndarray, undecided: list[bytes] | None = None
+    doc_ids: ArrayLike, starts: ArrayLike, n_windows: np.ndarray, undecided: pa.Array | None = None
 ) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "doc_id": segments["doc_id"],
-            "start": pa.array(segments["start"].to_numpy() + skipped, pa.int32()),
-            "n_windows": pa.array(n_windows, pa.int32()),
-            "undecided": pa.array(undecided, pa.binary()) if undecided else pa.nulls(segments.num_rows, pa.binary()),
-        }
-    )
+    columns = [doc_ids, starts, n_windows, pa.nulls(len(n_windows)) if undecided is None else undecided]
+    schema = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "n_windows": pa.int32(), "undecided": pa.binary()})
+    return pa.record_batch(columns, schema.names).cast(schema)
 
 
-def _decide(findings: DataFrame, width: int) -> DataFrame:
-    """The repeated runs, and the undecided windows that are not the first with their 128-bit digest."""
-    is_open = F.isnotnull("undecided")
-    places = F.sequence(F.lit(0), F.when(is_open, F.col("n_windows") - 1).otherwise(0))
-    windows = findings.withColumn("at", F.explode(places)).select(
-        "doc_id",
-        (F.col("start") + F.col("at")).alias("start"),
-        F.when(is_open, 1).otherwise(F.col("n_windows")).alias("n_windows"),
-        F.unhex(F.md5(F.substring("undecided", F.col("at") + 1, width))).alias("undecided"),
-    )
-    # Equal windows first meet in salted heats, whose winners then meet in a final. Decided rows only pass through.
-    draw = F.hash("doc_id", "start")
-    for heats in (_HEATS, 1):
-        heat = F.when(is_open, F.pmod(draw, F.lit(heats))).otherwise(F.col("doc_id"))
-        place = F.row_number().over(Window.partitionBy("undecided", heat).orderBy("doc_id", "start"))
-        windows = windows.withColumn("undecided", F.when(place == 1, F.col("undecided")))
-    return windows.where(~is_open).drop("undecided")
+def _decide(findings: DataFrame) -> DataFrame:
+    """The repeated runs, and the undecided windows that are not the first with their 128-bit digest.
+
+    A batch hands on each distinct window once. Decided runs only pass through, which keeps the search to one reader.
+    """
+    digested, is_decided = findings.withColumn("undecided", F.unhex(F.md5("undecided"))), F.isnull("undecided")
+    equals = Window.partitionBy("undecided", F.when(is_decided, F.col("doc_id"))).orderBy("doc_id", "start")
+    placed = digested.withColumn("place", F.row_number().over(equals))
+    return placed.where(is_decided | (F.col("place") > 1)).drop("undecided", "place")
 
 
 def _merge(repeats: DataFrame, width: int) -> DataFrame:
