@@ -21,7 +21,7 @@ from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.llm.arrays import binary_array, bounded_slices, flat_bytes, gathered, ranges, runs, scramble
+from barloom.llm.arrays import binary_array, bounded_slices, flat_bytes, gathered, offsets_of, ranges, runs, scramble
 from barloom.llm.suffix_array import repeated_windows
 from barloom.llm.tables import digest, text_or_empty
 
@@ -57,16 +57,15 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     copies = _whole_copies(texts, min_bytes)
     segments = _segments(texts.join(copies, "doc_id", "left_anti"), min_bytes)
     candidates = _shared_segments(segments, _hot_anchors(rows, min_bytes))
-    repeats = _decide(_search(candidates.join(texts, "doc_id"), min_bytes)).union(copies)
+    repeats = _decide(_search(_with_bytes(candidates, texts, min_bytes), min_bytes)).union(copies)
 
     cut = texts.join(_merge(repeats, min_bytes), "doc_id", "left")
-    cut = cut.withColumn("spans", F.coalesce("spans", F.array().cast(cut.schema["spans"].dataType)))
     return cut.select(
         "doc_id",
         F.length("data").cast("long").alias("n_bytes"),
-        "spans",
-        _outside_spans(whole_characters=False).cast("binary").alias("kept"),
-        _outside_spans(whole_characters=True).alias("text"),
+        F.coalesce("spans", F.array().cast(cut.schema["spans"].dataType)).alias("spans"),
+        _outside_spans(whole_characters=False).alias("kept"),
+        _outside_spans(whole_characters=True).cast("string").alias("text"),
     )
 
 
@@ -142,10 +141,27 @@ def _shared_segments(segments: DataFrame, hot_anchors: DataFrame) -> DataFrame:
     return counted.where("n > 1 OR salt IS NOT NULL").drop("n")
 
 
-def _search(candidates: DataFrame, width: int) -> DataFrame:
+def _with_bytes(segments: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """Cut each ``segment`` from its text. SQL would copy the whole text for every one, which long texts cannot bear."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (data, offsets), wanted = flat_bytes(batch["data"]), batch["wanted"].flatten()
+            owners = batch["wanted"].value_parent_indices().to_numpy()
+            lengths = wanted.field("n_windows").to_numpy() + width - 1
+            for part in bounded_slices(lengths, _SORT_BYTES):
+                rows = pa.RecordBatch.from_struct_array(wanted[part]).drop_columns("n_windows")
+                contents = data[ranges(offsets[owners[part]] + rows["start"].to_numpy(), lengths[part])]
+                segment = binary_array(contents, offsets_of(lengths[part])).cast(pa.binary())
+                yield rows.append_column("doc_id", batch["doc_id"].take(owners[part])).append_column("segment", segment)
+
+    wanted = F.collect_list(F.struct("anchor", "salt", "start", "n_windows")).alias("wanted")
+    requests = segments.repartition("doc_id").groupBy("doc_id").agg(wanted).join(texts, "doc_id")
+    return requests.mapInArrow(cut, "anchor long, salt int, start int, doc_id long, segment binary")
+
+
+def _search(segments: DataFrame, width: int) -> DataFrame:
     """Runs of repeated windows, and the single windows that another task may hold too, with their bytes."""
-    segment = F.substring("data", F.col("start") + 1, F.col("n_windows") + width - 1)
-    segments = candidates.select("anchor", "salt", "doc_id", "start", segment.alias("segment"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in gathered(batches, lambda batch: batch.nbytes, _GATHER_BYTES):
@@ -227,17 +243,16 @@ def _merge(repeats: DataFrame, width: int) -> DataFrame:
 
 
 def _outside_spans(whole_characters: bool) -> Column:
-    """What is left of ``data`` between its ``spans``."""
-    data, spans = F.col("data"), F.col("spans")
-
-    def border(at: Column, step: int) -> Column:
-        moved = at + 3 * step
-        for distance in (2, 1, 0):
-            continues = F.substring(data, at + distance * step + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
-            moved = F.when(continues, moved).otherwise(at + distance * step)
-        return moved if whole_characters else at
-
-    begins = F.array_prepend(F.transform(spans["end"], lambda end: border(end, 1)), 0)
-    ends = F.array_append(F.transform(spans["start"], lambda start: border(start, -1)), F.length(data))
-    pieces = F.zip_with(begins, ends, lambda begin, end: F.substring(data, begin + 1, end - begin).cast("string"))
-    return F.array_join(pieces, "")
+    """What is left of ``data`` between its ``spans``. Texts without any are not sent to Python."""
+
+    def rest(data: bytes, spans: list[dict]) -> bytes:
+        begins, ends = [0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), len(data)]
+        pieces = (data[begin:end] for begin, end in zip(begins, ends))
+        return b"".join(piece.decode(errors="ignore").encode() if whole_characters else piece for piece in pieces)
+
+    @F.arrow_udf("binary")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        rests = [rest(text.as_py(), own.as_py()) if own.is_valid else None for text, own in zip(texts, spans)]
+        return pa.array(rests, pa.binary())
+
+    return F.coalesce(cut(F.when(F.isnotnull("spans"), F.col("data")), "spans"), "data")
