@@ -22,6 +22,7 @@ Measures = Mapping[str, Column]
 _WORD = r"[^\x20\x09-\x0D]+"
 _WORD_WITHOUT_LETTER = r"(?:^|[\x20\x09-\x0D])[^\x20\x09-\x0D\p{L}]++(?![^\x20\x09-\x0D])"
 _SYMBOL = r"[#*$%&|<>]"
+_SAMPLE_PARTITIONS = 4
 
 
 @dataclass(frozen=True)
@@ -87,7 +88,8 @@ def plan_cascade(
         return []
     fraction = min(1.0, sample_rows / max(docs.count(), 1))
     sample, measures = _measured(docs.select("text").sample(fraction=fraction, seed=0), report)
-    sample = cut_lineage(sample)
+    # In few partitions, so that a rule's time is its own work and not that of starting tasks.
+    sample = cut_lineage(sample.repartition(_SAMPLE_PARTITIONS))
     verdicts = [F.coalesce(rule.rejects(measures), F.lit(False)) for rule in rules]
     # A row for each combination of verdicts. This pass also warms up the code that is timed next.
     passing = sample.groupBy(F.array(*verdicts)).count().collect()
