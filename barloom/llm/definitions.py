@@ -26,7 +26,7 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
            AND word_chars BETWEEN 3 * n_words AND 10 * n_words
            AND 4 * n_symbols <= n_words
            AND 5 * len(list_filter(words, lambda word: NOT regexp_matches(word, '\pL'))) <= n_words
-           AND 10 * n_dup_lines <= 3 * len(lines)
+           AND (10 * n_dup_lines <= 3 * len(lines) OR n_dup_lines < 5)
            AND 10 * len(list_filter(lines, lambda line: regexp_matches(line, '(\.\.\.|…)[ \t\r]*$'))) <= 3 * len(lines)
            AND 10 * len(list_filter(lines, lambda line: regexp_matches(line, '^[ \t]*[-*•]'))) <= 9 * len(lines) AS kept
 FROM measured

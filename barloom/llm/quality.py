@@ -46,13 +46,14 @@ BASE_RULES = (
     Rule("too_short", lambda m: m["n_words"] < 50),
     Rule("repeated_phrases", lambda m: 100 * m["n_repeat_words"] > 50 * m["n_words"]),
 )
-# The limits on words and lines follow Rae et al. (2021). That on symbols is looser, since more characters count.
+# The limits on words and lines follow Rae et al. (2021). That on symbols is looser, since more characters count, and a
+# heading that comes back a few times does not condemn a text of few, long lines.
 RULES = (
     *BASE_RULES,
     Rule("odd_word_length", lambda m: ~m["word_chars"].between(3 * m["n_words"], 10 * m["n_words"])),
     Rule("many_symbols", lambda m: 100 * m["n_symbols"] > 25 * m["n_words"]),
     Rule("few_letters", lambda m: 100 * m["n_letterless_words"] > 20 * m["n_words"]),
-    Rule("repeated_lines", lambda m: 100 * m["n_dup_lines"] > 30 * m["n_lines"]),
+    Rule("repeated_lines", lambda m: (100 * m["n_dup_lines"] > 30 * m["n_lines"]) & (m["n_dup_lines"] >= 5)),
     Rule("cut_off_lines", lambda m: 100 * m["n_ellipsis_lines"] > 30 * m["n_lines"]),
     Rule("bullet_list", lambda m: 100 * m["n_bullet_lines"] > 90 * m["n_lines"]),
 )

@@ -53,8 +53,9 @@ def test_measures_by_hand(spark):
 
 @pytest.mark.parametrize("rules", [RULES, RULES[::-1]])
 def test_each_rule_catches_its_junk_in_any_order(spark, rules):
-    judged = run_cascade(documents(spark, enumerate([*JUNK.values(), prose(8, 50)])), rules)
-    assert [row[1] for row in rows_of(judged.select("doc_id", "rejected_by"))] == [*JUNK, None]
+    clean = [prose(8, 50), f"Home\n{prose(9)}\nHome"]
+    judged = run_cascade(documents(spark, enumerate([*JUNK.values(), *clean])), rules)
+    assert [row[1] for row in rows_of(judged.select("doc_id", "rejected_by"))] == [*JUNK, None, None]
 
 
 def test_later_rules_never_see_a_rejected_document(spark):
