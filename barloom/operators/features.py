@@ -96,9 +96,9 @@ def repaired_volumes(bars: DataFrame, backfill: bool = False) -> DataFrame:
     return repair_outliers(bars, "volume", backfill=backfill).selectExpr(*BAR_KEYS, "repaired_volume AS volume")
 
 
-def volume_features(bars: DataFrame, backfill: bool = False) -> DataFrame:
+def volume_features(bars: DataFrame) -> DataFrame:
     """The 18 columns of the volume model: ``repaired_volumes`` and the ``scaled_calendar``."""
-    return scaled_calendar(repaired_volumes(bars, backfill))
+    return scaled_calendar(repaired_volumes(bars))
 
 
 def is_usable() -> Column:

@@ -6,8 +6,8 @@ from contextlib import closing
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _SUCCESS_MARKER = "_SUCCESS"
-# How the entries of a finished or an interrupted write begin.
-_RESULT_NAMES = ("part-", "target=", "_temporary", ".spark-staging", _SUCCESS_MARKER)
+# The entries of a finished or an interrupted write.
+_RESULT_NAMES = "{part-,target=,_temporary,.spark-staging,_SUCCESS}*"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -15,11 +15,15 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
-def _entries(spark: SparkSession, path: str) -> list[str]:
-    """The names in a folder, or the name of a file."""
+def _foreign_entry(spark: SparkSession, path: str) -> str | None:
+    """The name of something at ``path`` that no write left there. Names are fetched only if there is such a thing."""
     file_system, location = _locate(spark, path)
-    statuses = file_system.listStatus(location) if file_system.exists(location) else []
-    return [status.getPath().getName() for status in statuses]
+    if not file_system.exists(location):
+        return None
+    results, statuses = spark._jvm.org.apache.hadoop.fs.GlobFilter(_RESULT_NAMES), file_system.listStatus(location)
+    if len(statuses) == len(file_system.listStatus(location, results)):
+        return None
+    return next((status.getPath().getName() for status in statuses if not results.accept(status.getPath())), None)
 
 
 def matching_names(spark: SparkSession, pattern: str) -> Iterator[str]:
@@ -82,9 +86,8 @@ def require_complete(spark: SparkSession, folder: str, content: str) -> None:
 
 def replacing(df: DataFrame, folder: str) -> DataFrameWriter:
     """A writer that replaces an earlier result in ``folder``, and refuses a folder that holds anything else."""
-    for name in _entries(df.sparkSession, folder):
-        if not name.startswith(_RESULT_NAMES):
-            raise FileExistsError(f"{folder} holds {name!r}, which is not an earlier result; choose another folder")
+    if name := _foreign_entry(df.sparkSession, folder):
+        raise FileExistsError(f"{folder} holds {name!r}, which is not an earlier result; choose another folder")
     return df.write.mode("overwrite").options(
         **{"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
     )
