@@ -56,35 +56,33 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness | None = None) ->
     """
     likeness = likeness or Likeness()
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text")).dropna()
-    digests = cut_lineage(texts.select("doc_id", digest("text").alias("digest")).groupBy("doc_id").agg(F.max("digest")))
-    digests = digests.toDF("doc_id", "digest")
-    originals = cut_lineage(digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
+    by_id = _sketches(texts, likeness).groupBy("doc_id").agg(F.max(F.struct("digest", "buckets")).alias("sketch"))
+    sketches = cut_lineage(by_id.select("doc_id", "sketch.*"))
+    first = F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")
+    originals = cut_lineage(sketches.groupBy("digest").agg(*first))
 
-    members = cut_lineage(_bucket_members(texts, originals, likeness))
+    members = cut_lineage(_bucket_members(originals))
     wanted = filter_by_ids(texts, members, keep=True)
     wanted = cut_lineage(wanted.groupBy("doc_id").agg(F.max_by("text", digest("text")).alias("text")))
-    members = members.where(F.col("doc_id") != F.col("pivot"))
-    compared = cut_lineage(_similarities(members.select("doc_id", "pivot").distinct(), wanted, likeness))
+    compared = cut_lineage(_compare_with_pivots(members, wanted, likeness))
     links = compared.where(F.col("similarity") >= likeness.threshold).select("doc_id", "pivot")
     classes = cut_lineage(connected_components(links.toDF("src", "dst")))
+    mergers = connected_components(_links_in_tiles(_with_classes(compared, classes), wanted, likeness))
 
-    unsettled = _unsettled(members.join(compared, ["doc_id", "pivot"]), classes, likeness)
-    more_links = cut_lineage(_links_in_tiles(unsettled, wanted, likeness))
-    if not more_links.isEmpty():
-        classes = connected_components(more_links.union(classes))
-
-    copies = digests.join(originals.toDF("digest", "node"), "digest").join(classes, "node", "left")
-    class_id = F.coalesce("component", "node")
-    return copies.select("doc_id", class_id.alias("class_id"), (class_id == F.col("doc_id")).alias("kept"))
+    labelled = sketches.select("doc_id", "digest").join(originals.selectExpr("digest", "doc_id AS node"), "digest")
+    for components in (classes, mergers):
+        labelled = labelled.join(components, "node", "left").selectExpr("doc_id", "coalesce(component, node) AS node")
+    return labelled.selectExpr("doc_id", "node AS class_id", "node = doc_id AS kept")
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness | None = None) -> DataFrame:
     """``docs`` without the ids that ``near_duplicate_classes`` does not keep. All other rows stay as they are."""
-    return filter_by_ids(docs, near_duplicate_classes(docs, likeness).where(~F.col("kept")), keep=False)
+    copies = near_duplicate_classes(docs, likeness).where("NOT kept").select("doc_id")
+    return filter_by_ids(docs, cut_lineage(copies), keep=False)
 
 
-def _bucket_members(texts: DataFrame, originals: DataFrame, likeness: Likeness) -> DataFrame:
-    """``bucket``, ``doc_id``, ``load`` and ``pivot`` for every band that an original shares with another."""
+def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The ``digest`` of every text, and the ``buckets`` that the bands of its signature name."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, _BATCH_BYTES, "text"):
@@ -93,17 +91,20 @@ def _bucket_members(texts: DataFrame, originals: DataFrame, likeness: Likeness)
             buckets = list_array(keys.ravel(), np.arange(len(keys) + 1) * likeness.bands)
             yield batch.drop_columns("text").append_column("buckets", buckets)
 
-    load = F.octet_length("text").cast("long") + _ROW_BYTES
-    described = texts.select("doc_id", digest("text").alias("digest"), load.alias("load"), "text")
-    sketches = described.mapInArrow(sketch, "doc_id long, digest binary, load long, buckets array<long>")
-    sketches = sketches.dropDuplicates(["doc_id", "digest"]).join(originals, ["doc_id", "digest"], "left_semi")
-    entries = cut_lineage(sketches.drop("digest")).select(F.explode("buckets").alias("bucket"), "doc_id", "load")
+    digested = texts.withColumn("digest", digest("text"))
+    return digested.mapInArrow(sketch, "doc_id long, digest binary, buckets array<long>")
+
+
+def _bucket_members(originals: DataFrame) -> DataFrame:
+    """Every original that shares a band with another, with the ``bucket`` and its ``pivot`` for each in ``shared``."""
+    entries = originals.select(F.explode("buckets").alias("bucket"), "doc_id")
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
-    return entries.join(cut_lineage(buckets.where("size > 1").drop("size")), "bucket")
+    shared = entries.join(cut_lineage(buckets.where("size > 1").drop("size")), "bucket")
+    return shared.groupBy("doc_id").agg(F.collect_list(F.struct("bucket", "pivot")).alias("shared"))
 
 
-def _similarities(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The exact ``similarity`` of every pair of ``doc_id`` and ``pivot``."""
+def _compare_with_pivots(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """For each ``doc_id`` and other ``pivot``: their common ``buckets``, its ``load`` and the exact ``similarity``."""
 
     def shingle_sets(column: pa.Array) -> list[np.ndarray]:
         hashes, offsets = numbered_shingles(column, likeness.shingle_words)
@@ -116,45 +117,50 @@ def _similarities(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> Dat
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, _BATCH_BYTES, "text", "pivot_text"):
             scores = list(map(jaccard, shingle_sets(batch["text"]), shingle_sets(batch["pivot_text"])))
-            yield batch.select(["doc_id", "pivot"]).append_column("similarity", pa.array(scores))
-
-    both = pairs.join(texts, "doc_id").join(texts.toDF("pivot", "pivot_text"), "pivot")
-    return both.mapInArrow(compare, "doc_id long, pivot long, similarity double")
+            yield batch.drop_columns(["text", "pivot_text"]).append_column("similarity", pa.array(scores))
 
+    pivots = F.array_remove(F.array_distinct("shared.pivot"), F.col("doc_id"))
+    pairs = members.join(texts, "doc_id").withColumn("pivot", F.explode(pivots))
+    pairs = pairs.withColumn("buckets", F.expr("filter(shared, band -> band.pivot = pivot).bucket"))
+    both = pairs.join(texts.toDF("pivot", "pivot_text"), "pivot").selectExpr(
+        "doc_id", "pivot", "buckets", f"bigint(length(text)) + {_ROW_BYTES} AS load", "text", "pivot_text"
+    )
+    return both.mapInArrow(compare, "doc_id long, pivot long, buckets array<long>, load long, similarity double")
 
-def _unsettled(members: DataFrame, classes: DataFrame, likeness: Likeness) -> DataFrame:
-    """The members of buckets in which two classes may yet be linked, with ``class_id`` and ``outsider``.
 
-    An outsider is not in the class of the bucket's pivot. Jaccard distance is a metric, so an insider that is much
-    nearer to the pivot than every outsider cannot match any of them, and is left out.
-    """
+def _with_classes(compared: DataFrame, classes: DataFrame) -> DataFrame:
+    """A row for each member of a ``bucket`` but its pivot, with its ``class_id``; an ``outsider`` lacks the pivot's."""
     for node, name in (("doc_id", "class_id"), ("pivot", "pivot_class")):
-        members = members.join(classes.toDF(node, name), node, "left").withColumn(name, F.coalesce(name, node))
-    members = cut_lineage(members.withColumn("outsider", F.col("class_id") != F.col("pivot_class")))
-    nearest = cut_lineage(members.where("outsider").groupBy("bucket").agg(F.max("similarity").alias("nearest")))
-    within_reach = F.col("similarity") - F.col("nearest") <= 1 - likeness.threshold + 1e-9
-    candidates = members.join(nearest, "bucket").where(within_reach)
-    return candidates.select("bucket", "doc_id", "load", "class_id", "outsider")
+        compared = compared.join(classes.toDF(node, name), node, "left").withColumn(name, F.coalesce(name, node))
+    marked = cut_lineage(compared.withColumn("outsider", F.col("class_id") != F.col("pivot_class")))
+    return marked.select(F.explode("buckets").alias("bucket"), "doc_id", "load", "similarity", "class_id", "outsider")
 
 
 def _links_in_tiles(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Links between classes, from comparing each block of a bucket's outsiders with each block of the bucket."""
+    """Links between classes, from comparing each block of a bucket's outsiders with each block of the bucket.
+
+    Jaccard distance is a metric, so a member that is much nearer to the pivot than every outsider cannot match any of
+    them, and is left out.
+    """
 
     def link(tile: pa.Table) -> pa.Table:
         shingles = numbered_shingles(tile["text"].combine_chunks(), likeness.shingle_words)
         return _spanning_links(_similar_pairs(*shingles, likeness.threshold), tile["class_id"].to_numpy())
 
-    members, outsider = cut_lineage(members), F.col("outsider")
+    outsider, similarity = F.col("outsider"), F.col("similarity")
     outer, inner = (F.sum(side.cast("int") * F.col("load")) / likeness.block_bytes for side in (outsider, ~outsider))
+    reach = F.max(F.when(outsider, similarity)) + (1 - likeness.threshold + 1e-9)
+    outer_class = F.when(outsider, F.col("class_id"))
     layout = members.groupBy("bucket").agg(
         F.ceil(outer).alias("outer_blocks"),
         F.ceil(inner).alias("inner_blocks"),
-        (F.min("class_id") < F.max("class_id")).alias("mixed"),
+        reach.alias("reach"),
+        ((F.min(outer_class) < F.max(outer_class)) | (F.min(F.when(~outsider, similarity)) <= reach)).alias("open"),
     )
+    within_reach = members.join(cut_lineage(layout.where("open")), "bucket").where("similarity <= reach")
     # Outsiders' blocks count up from 0 and insiders' down from -1, and two blocks of insiders never meet.
     n_outer, n_inner, draw = F.col("outer_blocks"), F.col("inner_blocks"), F.xxhash64("doc_id")
-    placed = members.join(cut_lineage(layout.where("mixed")), "bucket").join(texts, "doc_id")
-    placed = placed.select(
+    placed = within_reach.join(texts, "doc_id").select(
         "bucket",
         "class_id",
         "text",

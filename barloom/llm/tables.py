@@ -5,7 +5,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.session import cut_lineage
 from barloom.sources.tables import table_path
 
 SCHEMAS = {
@@ -50,8 +49,9 @@ def digest(value: Column | str) -> Column:
 def filter_by_ids(docs: DataFrame, ids: DataFrame, keep: bool) -> DataFrame:
     """The rows whose ``doc_id`` is among ``ids`` or, without ``keep``, those whose ``doc_id`` is not.
 
-    The ids are counted first. Up to ``MAX_BROADCAST_IDS`` they go to the texts; beyond that both sides are shuffled.
+    ``ids`` should be a checkpoint, because it is counted first. Up to ``MAX_BROADCAST_IDS`` the ids go to the texts;
+    beyond that both sides are shuffled.
     """
-    ids = cut_lineage(ids.select("doc_id").distinct())
+    ids = ids.select("doc_id")
     side = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
     return docs.join(side, "doc_id", "left_semi" if keep else "left_anti").select(docs["*"])
