@@ -1,25 +1,59 @@
 """Encoding with the tokenizers library, which is asked about each distinct word once instead of about every use."""
 
 import json
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from barloom.llm.arrays import binary_array, bounded_slices, cut_into_words, flat_bytes, joined, offsets_of, packed
-
-_REMEMBERED_BYTES = 12 << 20
+from barloom.llm.arrays import (
+    binary_array,
+    bounded_slices,
+    cut_into_words,
+    flat_bytes,
+    joined,
+    offsets_of,
+    packed,
+    scramble,
+)
+
+_REMEMBERED_BYTES = 32 << 20
+_SLOT_BITS = 23
 _BYTES_PER_CALL = 1 << 15
 _CACHED_BYTES = 1 << 19
 _WORDS_PER_RUN = 48
 # The first bytes of all white space in UTF-8.
 _MAY_BE_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-# A space and then Latin or Cyrillic letters, which the library's own pattern never splits.
-_PLAIN_WORD = r"\A [A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+\z"
-# How a byte-level token writes a space, and the other characters that occur in runs of white space.
-_SPACE, _BLANKS = "Ġ", "ĠĊĉčÂł"
+# A space or line feed and then Latin or Cyrillic letters, among which the library's own pattern makes no cut.
+_PLAIN_WORD = r"\A[ \n][A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+\z"
+# A token that could span two such words. Byte-level tokens write space, line feed and no-break space as Ġ, Ċ and Âł.
+_SPANNING_TOKEN = "[^ĠĊÂł][ĠĊ]|Ċ[^ĠĊÂ]"
+
+
+class _Memory:
+    """The packed ids of words, behind a hash table in which the first word to claim a slot keeps it."""
+
+    def __init__(self) -> None:
+        # Free slots point to the empty word, which is never looked for.
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._words = self._ids = pa.array([b""], pa.large_binary())
+
+    def recall(self, words: pa.Array, find: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of ``words``. ``find`` is asked for the distinct ones that are not remembered."""
+        slots = (_hashes(words) >> (64 - _SLOT_BITS)).view(np.int64)
+        numbers = self._slots.take(slots)
+        missing = np.asarray(pc.not_equal(self._words.take(numbers), words)).nonzero()[0]
+        new, claimed = words.take(missing).dictionary_encode(), missing[numbers[missing] == 0]
+        numbers[missing] = new.indices.to_numpy() + len(self._words)
+        ids = pa.concat_arrays([self._ids, find(new.dictionary)])
+        # Common words are met early, so a full memory simply stops learning.
+        if self._words.nbytes + new.dictionary.nbytes <= _REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new.dictionary]), ids
+            self._slots[slots[claimed]] = numbers[claimed]
+        return ids.take(numbers)
 
 
 class WordEncoder:
@@ -47,7 +81,7 @@ class WordEncoder:
         follows_cut = np.ones(256, bool)
         follows_cut[_MAY_BE_SPACE + [token.content.encode()[0] for token in added.values()]] = False
         self._follows_cut = follows_cut.tobytes()
-        self._words = self._word_ids = pa.array([], pa.large_binary())
+        self._memory = _Memory()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a non-empty array of strings without nulls, and their offsets."""
@@ -55,7 +89,8 @@ class WordEncoder:
             lists = [_ids(self._tokenizer, text) for text in texts.to_pylist()]
             return np.concatenate(lists), offsets_of(np.array(list(map(len, lists))))
         parts = [self._cut(texts[part]) for part in bounded_slices(pc.binary_length(texts).to_numpy(), _CACHED_BYTES)]
-        word_ids, ids, lengths = self._look_up([words.dictionary for words, _ in parts]), [], []
+        word_ids = self._memory.recall(pa.concat_arrays([words.dictionary for words, _ in parts]), self._find)
+        ids, lengths = [], []
         for words, word_offsets in parts:
             own, offsets = joined(word_ids.take(words.indices), word_offsets)
             ids.append(own)
@@ -73,23 +108,14 @@ class WordEncoder:
         words, word_offsets = cut_into_words(data, offsets, begins_word)
         return words.dictionary_encode(), word_offsets
 
-    def _look_up(self, word_lists: list[pa.Array]) -> pa.Array:
-        """The packed ids of the words of all lists."""
-        # Distinct words are numbered in the order of their first use, so the remembered ones keep their numbers.
-        numbered, known = pa.concat_arrays([self._words, *word_lists]).dictionary_encode(), len(self._words)
-        new = numbered.dictionary[known:]
+    def _find(self, new: pa.Array) -> pa.Array:
         plain = np.asarray(pc.match_substring_regex(new.cast(pa.large_string()), _PLAIN_WORD))
         answers = [
             new[:0],
             *self._ask(self._tokenizer, new.filter(~plain), words_per_run=1),
             *self._ask(self._unsplit, new.filter(plain), _WORDS_PER_RUN),
         ]
-        in_order = pa.concat_arrays(answers).take(plain.argsort(kind="stable").argsort())
-        word_ids = pa.concat_arrays([self._word_ids, in_order])
-        # Common words are met early, so it is the latest that are forgotten.
-        kept = np.searchsorted(flat_bytes(numbered.dictionary)[1], _REMEMBERED_BYTES) - 1
-        self._words, self._word_ids = numbered.dictionary[:kept], word_ids[:kept]
-        return word_ids.take(numbered.indices[known:])
+        return pa.concat_arrays(answers).take(plain.argsort(kind="stable").argsort(kind="stable"))
 
     def _ask(self, tokenizer: Tokenizer, words: pa.Array, words_per_run: int) -> Iterator[pa.Array]:
         """The packed ids of each word. The library returns those of many as one list, which their lengths divide."""
@@ -100,6 +126,15 @@ class WordEncoder:
             yield packed(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
 
+def _hashes(words: pa.Array) -> np.ndarray:
+    """A hash of the first and the last eight bytes of each non-empty word."""
+    data, offsets = flat_bytes(words)
+    eights = np.ndarray(len(data), "<i8", np.pad(data, (0, 8)), strides=(1,))
+    starts, surplus = offsets[:-1], np.maximum(8 - np.diff(offsets), 0)
+    first, last = (eights[at] << 8 * surplus for at in (starts, offsets[1:] - 8 + surplus))
+    return scramble(scramble(first) + last.view(np.uint64))
+
+
 def _ids(tokenizer: Tokenizer, text: str | list[str]) -> np.ndarray:
     (encoding,) = tokenizer.encode_batch_fast([text], isinstance(text, list), add_special_tokens=False)
     return np.array(encoding.ids, np.int32)
@@ -116,7 +151,7 @@ def _is_plain_byte_bpe(definition: dict) -> bool:
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and not model.get("ignore_merges")
         and sum(len(token) == 1 for token in model["vocab"]) >= 256
-        and not any(_SPACE in token.lstrip(_BLANKS) for token in model["vocab"])
+        and not any(re.search(_SPANNING_TOKEN, token) for token in model["vocab"])
         and all(_is_plain_token(token) for token in definition.get("added_tokens", []))
     )
 

@@ -22,7 +22,8 @@ import numpy as np
 MAX_BLOCK_IDS = 1 << 21
 
 _HEADER = "<II"
-_LANE_IDS = 512
+# Not a power of two, which would make turning lanes into steps thrash the cache.
+_LANE_IDS = 500
 _LEARNING_STEPS = (1, 2, 4, 8, 16, 32, 64, 128, 256)
 _ORDER2_BITS = 16
 _MAX_BONUS = 1 << 24
@@ -39,7 +40,8 @@ def encode_block(ids: np.ndarray) -> bytes:
         raise ValueError(f"A block holds 1 to {MAX_BLOCK_IDS} ids")
     occurs = np.bincount(ids) > 0
     model = _Mixture(len(ids), np.count_nonzero(occurs))
-    model.symbols.T[:] = np.resize((np.cumsum(occurs, dtype=np.int32) - 1).take(ids), model.symbols.T.shape)
+    numbered = (np.cumsum(occurs, dtype=np.int32) - 1)[ids]
+    model.symbols.T[:] = np.pad(numbered, (0, model.symbols.size - len(ids)), "edge").reshape(model.lanes, -1)
 
     # A lane's code is the sum of all that was added to its interval's low end. Each word's part is kept apart at first.
     words, word_before = np.zeros((2, model.symbols.size + model.lanes), np.int64)
@@ -91,7 +93,7 @@ def decode_block(block: bytes) -> np.ndarray:
         offset[narrow] = offset[narrow] << 32 | words[n_words : n_words + len(narrow)]
         width[narrow] <<= 32
         n_words += len(narrow)
-    ids = alphabet.take(model.symbols).T.ravel()[:n_ids]
+    ids = alphabet[model.symbols].T.ravel()[:n_ids]
     if _checksum(ids) != checksum:
         raise ValueError("A block of ids fails its checksum")
     return ids
@@ -111,7 +113,7 @@ class _Context:
     def learn(self, slots: np.ndarray, symbols: np.ndarray, even_odds: int) -> None:
         tries = np.bincount(slots, minlength=len(self.bonus))
         tried = tries.nonzero()[0]
-        hits = np.bincount(slots[self.successor.take(slots) == symbols], minlength=len(self.bonus))[tried]
+        hits = np.bincount(slots[self.successor[slots] == symbols], minlength=len(self.bonus))[tried]
         right, held = hits > 0, self.successor[tried]
         self.successor[slots] = symbols
         self.successor[tried[right]] = held[right]
@@ -139,15 +141,15 @@ class _Mixture:
         for start, stop in pairwise([0, *ends, len(self.symbols)]):
             for step in range(start, stop):
                 tables = zip(self._slots(step, step + 1), self._places, self._contexts)
-                bets = [(places.take(slots), context.bonus.take(slots)) for slots, places, context in tables]
+                bets = [(places[slots], context.bonus[slots]) for slots, places, context in tables]
                 yield self.symbols[step], bets, bets[0][1] + bets[1][1] + len(self._owners)
             if stop < len(self.symbols):
                 self._learn(start, stop)
 
     def interval(self, symbols: np.ndarray, bets: Bets) -> tuple[np.ndarray, np.ndarray]:
         """The mixed weight of all lower symbols, and that of each symbol itself."""
-        below = begin = self._begins.take(symbols)
-        size = self._weights.take(symbols)
+        below = begin = self._begins[symbols]
+        size = self._weights[symbols]
         for place, bonus in bets:
             below = below + bonus * (place < begin)
             size += bonus * (place == begin)
@@ -175,4 +177,4 @@ class _Mixture:
         self._weights = (self._counts * self._scale // max(self._counts.sum(), 1) + 1).astype(np.int32)
         self._begins = np.cumsum(self._weights, dtype=np.int32) - self._weights
         self._owners = np.arange(len(self._weights), dtype=np.int32).repeat(self._weights)
-        self._places = [self._begins.take(context.successor) for context in self._contexts]
+        self._places = [self._begins[context.successor] for context in self._contexts]

@@ -8,7 +8,6 @@ whole documents that can be read on its own:
 - ``blocks``: those ids in the checksummed blocks of ``range_coder``, usually just one.
 """
 
-import math
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -31,14 +30,9 @@ _BATCH_BYTES = 12 << 20
 
 
 def write_token_files(
-    docs: DataFrame,
-    folder: str,
-    tokenizer_path: str,
-    end_id: int = 0,
-    block_ids: int = MAX_BLOCK_IDS,
-    file_bytes: int = 32 << 20,
+    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 0, block_ids: int = MAX_BLOCK_IDS
 ) -> None:
-    """Encode each whole ``text``, append ``end_id``, and write a file for about every ``file_bytes`` of text.
+    """Encode each whole ``text``, append ``end_id``, and write a file for each shuffle partition.
 
     ``tokenizer_path`` is a JSON file of the tokenizers library, and ``folder`` must not exist yet. A null or empty text
     is just the end id, and bytes that are not UTF-8 are read as U+FFFD. A long text spans blocks. Rows without a
@@ -48,8 +42,7 @@ def write_token_files(
     if end_id < 0:
         raise ValueError("end_id must not be negative")
     texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.isnotnull("doc_id"))
-    n_bytes = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 1
-    ordered = texts.repartitionByRange(math.ceil(n_bytes / file_bytes), "doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     # A worker keeps a broadcast value from task to task, and with it the encoder and the words that it has learnt.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
     schema = to_arrow_schema(StructType.fromDDL(FRAME_SCHEMA))

@@ -93,11 +93,11 @@ def test_query_on_the_sample_matches_the_library(spark, sample_dir):
 
 
 def test_odd_rows_over_several_files(spark, tmp_path):
-    rows = [((at - 5) << 40, text) for at, text in enumerate([*ODD_TEXTS, prose(1, 60_000)])]
+    rows = [((at - 5) << 40, text) for at, text in enumerate([prose(2, 20_000), *ODD_TEXTS, prose(1, 60_000)])]
     rows += [(1 << 50, "again"), (1 << 50, "again"), (1 << 50, "other")]
     docs, folder = with_clashing(documents(spark, [*rows[::-1], (None, "no id")]), "part ids start"), f"{tmp_path}/ids"
-    write_token_files(docs, folder, tokenizer_file(BYTE_TOKENIZER), block_ids=5000, file_bytes=100_000)
-    assert len(list(Path(folder).glob("part-*"))) > 2
+    write_token_files(docs, folder, tokenizer_file(BYTE_TOKENIZER), block_ids=5000)
+    assert len(list(Path(folder).glob("part-*"))) > 1
     assert rows_of(read_token_files(spark, folder)) == _by_library(rows)
 
 
