@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import pyarrow as pa
+import pytest
 
 from barloom.llm.chat import Template, format_conversations
 from barloom.llm.queries import rendered_chats
@@ -38,6 +39,7 @@ def _brute_force(rows) -> list[tuple]:
     return kept
 
 
+@pytest.mark.usefixtures("without_python")
 def test_query_on_the_sample(spark, sample_dir):
     turns = rows_of(read_corpus_table(spark, sample_dir, "conversations").select("conv_id", "turn", "role", "text"))
     assert rows_of(rendered_chats(spark, sample_dir)) == _brute_force(turns)

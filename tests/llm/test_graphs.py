@@ -35,6 +35,7 @@ def test_components_of_a_chain_a_star_and_random_edges(spark):
     assert rows_of(found) == sorted(expected.items())
 
 
+@pytest.mark.usefixtures("without_python")
 def test_query_on_the_sample_is_even_and_keeps_copies_together(spark, sample_dir):
     texts = dict(read_corpus_table(spark, sample_dir, "documents").select("doc_id", "text").collect())
     rows = rows_of(document_shards(spark, sample_dir))

@@ -24,6 +24,7 @@ JUNK = {
 }
 
 
+@pytest.mark.usefixtures("without_python")
 def test_report_on_the_sample_matches_sql_and_the_labels(spark, sample_dir):
     report = quality_report(spark, sample_dir).toArrow()
     assert_same_rows(report, by_sql(QUALITY_REPORT, documents=read_corpus_table(spark, sample_dir, "documents")))
