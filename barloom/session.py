@@ -15,6 +15,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and iterative jobs run the same plans again and again, and have more than the default 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Otherwise a small cached batch keeps all its shuffle partitions.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
