@@ -7,7 +7,11 @@ side, which leaves adaptive execution free to split the hub's partition.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.session import cut_lineage
+from barloom.session import cut_lineage, new_work_folder
+from barloom.sources.folders import write_table
+
+# The first steps go by the nodes' own order, which settles cliques and stars at once and ends at the smallest node.
+_ORDERED_STEPS = 4
 
 
 def simple_edges(edges: DataFrame) -> DataFrame:
@@ -28,30 +32,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each step every node gives way to whichever
     of itself and its neighbours draws the lowest hash, so even a long chain vanishes in logarithmically many steps.
     """
-    edges = cut_lineage(simple_edges(edges))
+    edges = _written(simple_edges(edges))
     steps = []
     while not edges.isEmpty():
         leaders = cut_lineage(_leaders(edges, len(steps)))
         for end in ("src", "dst"):
             edges = edges.join(leaders.toDF(end, "leader"), end).withColumn(end, F.col("leader")).drop("leader")
-        edges = cut_lineage(simple_edges(edges))
+        edges = _written(simple_edges(edges))
         steps.append(leaders)
-    if len(steps) <= 1:
-        return (steps[0] if steps else edges).toDF("node", "component")
 
-    labels = steps.pop()
-    for earlier in reversed(steps):
+    labels = steps[-1] if steps else edges.toDF("node", "leader")
+    for earlier in reversed(steps[:-1]):
         followed = earlier.join(labels.toDF("leader", "last"), "leader", "left")
         labels = followed.select("node", F.coalesce("last", "leader").alias("leader"))
+    if len(steps) <= _ORDERED_STEPS:
+        return labels.toDF("node", "component")
     labels = cut_lineage(labels)
     smallest = cut_lineage(labels.groupBy("leader").agg(F.min("node").alias("component")))
     return labels.join(smallest, "leader").select("node", "component")
 
 
+def _written(edges: DataFrame) -> DataFrame:
+    """A written table has its true size. A checkpoint keeps Spark's estimate, which every step would cube."""
+    return write_table(edges, new_work_folder(edges.sparkSession, "edges"))
+
+
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
     def drawn(end: str) -> Column:
-        # The first step goes by the nodes' own order, which settles cliques and most stars at once.
-        draw = F.xxhash64(end, F.lit(step)) if step else F.lit(0)
+        draw = F.lit(0) if step < _ORDERED_STEPS else F.xxhash64(end, F.lit(step))
         return F.struct(draw.alias("draw"), F.col(end).alias("node"))
 
     lowest = F.min(F.least(drawn("src"), drawn("dst")))
