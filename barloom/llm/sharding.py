@@ -40,15 +40,15 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int = 8, max_sweeps
     if shards < 1:
         raise ValueError("There must be at least one shard")
     ids = cut_lineage(docs.select("doc_id").dropna().distinct())
-    known = simple_edges(links).join(ids.toDF("src"), "src", "left_semi").join(ids.toDF("dst"), "dst", "left_semi")
-    edges = cut_lineage(both_ways(known).toDF("doc_id", "neighbour"))
+    known = links.join(ids.toDF("src"), "src", "left_semi").join(ids.toDF("dst"), "dst", "left_semi")
+    edges = cut_lineage(both_ways(simple_edges(known)).toDF("doc_id", "neighbour"))
     linked = cut_lineage(edges.select("doc_id").distinct())
     room = [full - used for full, used in zip(_even(ids.count(), shards), _even(linked.count(), shards))]
 
     dealt = number_at_random(linked, "doc_id", "turn")
-    placed = dealt.select("doc_id", (F.col("turn") % shards).cast("int").alias("shard"))
+    placed = cut_lineage(dealt.select("doc_id", (F.col("turn") % shards).cast("int").alias("shard")))
     for sweep in range(max_sweeps):
-        wishes = cut_lineage(_without_conflicts(cut_lineage(_wishes(placed, edges, sweep)), edges, sweep))
+        wishes = cut_lineage(_wishes(placed, edges, sweep))
         # At most one row for each pair of shards.
         routes = wishes.where("target != shard").groupBy("shard", "target").count().collect()
         demand = {(shard, target): count for shard, target, count in routes}
@@ -82,29 +82,27 @@ def _constant(value: object, kind: str) -> Column:
 
 
 def _wishes(placed: DataFrame, edges: DataFrame, sweep: int) -> DataFrame:
-    """Each linked document's ``shard``, the ``target`` with most of its neighbours, and the ``gain`` in uncut links."""
-    neighbours = edges.join(placed.toDF("neighbour", "shard"), "neighbour").select("doc_id", "shard")
-    ballots = neighbours.withColumn("own", F.lit(False)).union(placed.withColumn("own", F.lit(True)))
-    own = F.col("own")
-    tally = ballots.groupBy("doc_id", "shard").agg(F.count_if(~own).alias("votes"), F.max(own).alias("own"))
-    return tally.groupBy("doc_id").agg(
-        F.max(F.when(own, F.col("shard"))).alias("shard"),
-        F.max_by("shard", F.struct("votes", own, F.xxhash64("doc_id", "shard", F.lit(sweep)))).alias("target"),
-        (F.max("votes") - F.max(F.when(own, F.col("votes")))).alias("gain"),
-    )
-
+    """Each linked document's ``shard``, the ``target`` with most of its neighbours, and the ``gain`` in uncut links.
 
-def _without_conflicts(wishes: DataFrame, edges: DataFrame, sweep: int) -> DataFrame:
-    """The wishes that still gain if the neighbours with more to gain move first. Else pairs would swap for ever."""
-    precedence = F.struct("gain", F.xxhash64("doc_id", F.lit(sweep)))
-    ranked = wishes.select("doc_id", "shard", "target", precedence.alias("precedence"))
-    theirs = ranked.toDF("neighbour", "their_shard", "their_target", "their_precedence")
-    goes_first = F.col("their_precedence") > F.col("precedence")
-    met_in = F.when(goes_first, F.col("their_target")).otherwise(F.col("their_shard"))
-    gain = F.count_if(met_in == F.col("target")) - F.count_if(met_in == F.col("shard"))
-    pairs = edges.join(ranked, "doc_id").join(theirs, "neighbour")
-    recounted = pairs.groupBy("doc_id", "shard", "target").agg(gain.alias("gain"))
-    return recounted.withColumn("target", F.when(F.col("gain") > 0, F.col("target")).otherwise(F.col("shard")))
+    Two neighbours that both moved would only swap places, so a document follows only to where a senior neighbour is.
+    In even sweeps the lower id is the senior, and in odd ones the higher.
+    """
+    senior = (F.col("neighbour") < F.col("doc_id")) == (sweep % 2 == 0)
+    neighbours = edges.join(placed.toDF("neighbour", "shard"), "neighbour")
+    ballots = neighbours.select("doc_id", "shard", F.lit(False).alias("own"), senior.alias("eligible"))
+    ballots, own = ballots.union(placed.select("doc_id", "shard", F.lit(True), F.lit(True))), F.col("own")
+    tally = ballots.groupBy("doc_id", "shard").agg(
+        F.count_if(~own).alias("votes"), F.max(own).alias("own"), F.max("eligible").alias("eligible")
+    )
+    return (
+        tally.where("eligible")
+        .groupBy("doc_id")
+        .agg(
+            F.max(F.when(own, F.col("shard"))).alias("shard"),
+            F.max_by("shard", F.struct("votes", own, F.xxhash64("doc_id", "shard", F.lit(sweep)))).alias("target"),
+            (F.max("votes") - F.max(F.when(own, F.col("votes")))).alias("gain"),
+        )
+    )
 
 
 def _quotas(demand: Mapping[Route, int], room: list[int]) -> tuple[dict[Route, int], list[int]]:
