@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.llm.graphs import connected_components
-from barloom.session import cut_lineage
+from barloom.session import cut_lineage, new_work_folder
+from barloom.sources.folders import write_table
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -51,11 +52,12 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     edges = parsed.select(F.col("address").alias("src"), F.explode("aliases").alias("dst"))
     if redirects is not None:
         edges = edges.union(redirects.select(_address(F.col("src")), _address(F.col("dst"))))
-    edges = cut_lineage(edges.where("src != '' AND dst != ''"))
-
+    # Both tables are read several times, in part, so they are stored by column and with their true sizes.
+    folder = new_work_folder(pages.sparkSession, "url-filter")
+    edges = write_table(edges.where("src != '' AND dst != ''"), f"{folder}/edges")
     addresses = parsed.select("address").union(edges.select(F.explode(F.array("src", "dst"))))
-    ruled = cut_lineage(_best_rules(addresses.where("address != ''"), rules))
-    judged = parsed.join(cut_lineage(_with_aliases(ruled, edges)), "address", "left")
+    ruled = write_table(_best_rules(addresses.where("address != ''"), rules), f"{folder}/ruled")
+    judged = parsed.join(_with_aliases(ruled, edges), "address", "left")
     return judged.select(
         "page_id",
         _host(F.col("address")).alias("host"),
@@ -84,12 +86,12 @@ def _best_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _with_aliases(ruled: DataFrame, edges: DataFrame) -> DataFrame:
     """``ruled``, and a row with the ``blocked_alias`` for every other address that a block reaches."""
-    allowed, blocked = (ruled.where(F.col("verdict") == verdict).select("address") for verdict in (ALLOW, BLOCK))
+    allowed = ruled.where(F.col("verdict") == ALLOW).select("address")
     for end in ("src", "dst"):
         edges = edges.join(allowed.toDF(end), end, "left_anti")
-    components = cut_lineage(connected_components(edges).toDF("address", "component"))
-    culprits = components.join(blocked, "address").groupBy("component").agg(F.min("address").alias("blocked_alias"))
-    reached = components.join(cut_lineage(culprits), "component").join(blocked, "address", "left_anti")
+    aliases = cut_lineage(connected_components(edges).toDF("address", "component").join(ruled, "address", "left"))
+    culprits = aliases.where(F.isnotnull("verdict")).groupBy("component").agg(F.min("address").alias("blocked_alias"))
+    reached = aliases.where(F.isnull("verdict")).join(cut_lineage(culprits), "component")
     inherited = reached.select("address", "blocked_alias", F.lit(BLOCK).alias("verdict"))
     return ruled.unionByName(inherited, allowMissingColumns=True)
 
