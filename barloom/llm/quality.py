@@ -59,9 +59,8 @@ RULES = (
 )
 
 
-def text_measures(text: Column) -> dict[str, Column]:
-    """Counts over a whole text. Each is an expression of its own, so a rule pays only for those that it reads."""
-    words = F.regexp_extract_all(text, F.lit(_WORD), 0)
+def text_measures(text: Column, words: Column) -> dict[str, Column]:
+    """Counts over a whole text and its words. Each is an expression of its own, so a rule pays only for its own."""
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
     measures = {
         "n_words": F.size(words),
@@ -83,18 +82,18 @@ def plan_cascade(
     """Order ``rules`` by rejection per cost on a random sample of about ``sample_rows`` documents.
 
     Rules overlap, so each place goes to the rule that rejects most of what the earlier ones let through, per second.
-    The measures in ``report`` are computed for every document anyway, and cost a rule nothing.
+    The words, and the measures in ``report``, are computed for every document anyway, and cost a rule nothing.
     """
     if not rules:
         return []
     fraction = min(1.0, sample_rows / max(docs.count(), 1))
-    sample, measures = _measured(docs.select("text").sample(fraction=fraction, seed=0), report)
+    sample = _with_measures(docs.select("text").sample(fraction=fraction, seed=0), report)
     # In few partitions, so that a rule's time is its own work and not that of starting tasks.
     sample = cut_lineage(sample.repartition(_SAMPLE_PARTITIONS))
-    verdicts = [F.coalesce(rule.rejects(measures), F.lit(False)) for rule in rules]
+    verdicts = [_first_objection([rule], report).isNotNull() for rule in rules]
     # A row for each combination of verdicts. This pass also warms up the code that is timed next.
     passing = sample.groupBy(F.array(*verdicts)).count().collect()
-    idle = min(_seconds(sample, F.octet_length("text") > 0) for _ in range(2))
+    idle = min(_seconds(sample, _first_objection([], report)) for _ in range(2))
     costs = {at: max(_seconds(sample, verdict) - idle, idle / 10) for at, verdict in enumerate(verdicts)}
 
     steps = []
@@ -110,10 +109,8 @@ def plan_cascade(
 
 def run_cascade(docs: DataFrame, rules: Sequence[Rule], report: Names = ()) -> DataFrame:
     """``judge_quality`` with the rules in the order given."""
-    measured, measures = _measured(docs, report)
-    verdicts = [F.when(rule.rejects(measures), rule.name) for rule in rules]
-    rejected_by = F.coalesce(*verdicts, F.lit(None).cast("string"))
-    return measured.withColumn("rejected_by", rejected_by).withColumn("kept", F.isnull("rejected_by"))
+    judged = _with_measures(docs, report).withColumn("rejected_by", _first_objection(rules, report))
+    return judged.withColumn("kept", F.isnull("rejected_by"))
 
 
 def judge_quality(
@@ -130,16 +127,28 @@ def judge_quality(
 
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 2000) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with their own columns untouched."""
-    _, measures = _measured(docs, ())
     steps = plan_cascade(docs, rules, sample_rows=sample_rows)
-    return docs.where(F.coalesce(*(F.when(step.rule.rejects(measures), False) for step in steps), F.lit(True)))
+    return docs.where(_first_objection([step.rule for step in steps], ()).isNull())
 
 
-def _measured(docs: DataFrame, report: Names) -> tuple[DataFrame, Measures]:
-    """``docs`` with the reported measures as columns, and all measures as the rules should read them."""
-    measures = text_measures(text_or_empty())
-    measured = docs.withColumns({name: measures[name] for name in report})
-    return measured, {"text": text_or_empty(), **measures, **{name: F.col(name) for name in report}}
+def _words() -> Column:
+    return F.regexp_extract_all(text_or_empty(), F.lit(_WORD), 0)
+
+
+def _with_measures(docs: DataFrame, report: Names) -> DataFrame:
+    measures = text_measures(text_or_empty(), _words())
+    return docs.withColumns({name: measures[name] for name in report})
+
+
+def _first_objection(rules: Sequence[Rule], report: Names) -> Column:
+    """The name of the first rule that rejects a row, or null. The rules share one list of the words."""
+
+    def judge(words: Column) -> Column:
+        measures = {"text": text_or_empty(), **text_measures(text_or_empty(), words)}
+        measures |= {name: F.col(name) for name in report}
+        return F.coalesce(*(F.when(rule.rejects(measures), rule.name) for rule in rules), F.lit(None).cast("string"))
+
+    return _once(_words(), judge)
 
 
 def _seconds(sample: DataFrame, verdict: Column) -> float:
