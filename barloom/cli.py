@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.forecasters.base import DEFAULT_MODEL_NAME
 from barloom.jobs import enrich, exploration, forecasting, ingest
 from barloom.jobs.full_run import ForecastRun
+from barloom.jobs.refresh import refresh_files
 from barloom.operators.horizons import UNIT_HOURS
 from barloom.plans.catalog import all_plans
 from barloom.session import build_session
@@ -39,6 +40,7 @@ _ARGUMENTS = {
     "batches": {"help": "folder with a Parquet table of downloads for each day, named batch_date=<day>"},
     "daily_files": {"help": "folder of daily CSV exports, each named after its instrument"},
     "monthly_files": {"help": "folder of monthly CSV exports, each named after its instrument"},
+    "bar_files": {"help": "folder of CSV files of plain bars, each named after its instrument"},
     "instrument_files": {"help": "enriched CSV file named after its instrument, or a folder of them"},
     "requests": {"help": "Parquet table of forecast requests"},
     "vendor_files": {"help": "folder of vendor CSV files"},
@@ -59,6 +61,10 @@ _ARGUMENTS = {
 }
 
 
+def _read(spark: SparkSession, table: str, path: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[table]).parquet(path)
+
+
 def _plan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made analysis and write its result as Parquet."""
     return write_table(all_plans()[args.plan](spark, args.data_dir), args.output)
@@ -74,6 +80,12 @@ def _stack(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return ingest.stack_batches(spark, read_daily_batches(spark, args.batches), args.output)
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Replace each instrument's bar file and enriched file with those of the trailing period."""
+    downloads = _read(spark, "hourly_bars", args.downloads)
+    return refresh_files(downloads, args.bar_files, args.instrument_files, args.end, args.lookback_days)
+
+
 def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Turn daily and monthly CSV exports into one typed, long table of prices."""
     return exploration.import_exports(spark, args.daily_files, args.monthly_files, args.output)
@@ -101,7 +113,7 @@ def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add the bars that a stored history does not have yet, week by week."""
     table = ingest.first_arrival_table(spark, args.table)
-    ingest.merge_weekly_batches(spark.read.schema(SCHEMAS["hourly_bars"]).parquet(args.downloads), table)
+    ingest.merge_weekly_batches(_read(spark, "hourly_bars", args.downloads), table)
     return table.read()
 
 
@@ -136,7 +148,7 @@ def _forecast_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _answer(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer a table of forecast requests with saved models."""
-    requests = spark.read.schema(SCHEMAS["forecast_requests"]).parquet(args.requests)
+    requests = _read(spark, "forecast_requests", args.requests)
     enriched = forecasting.read_enriched(spark, args.enriched)
     return forecasting.serve_requests(requests, enriched, args.models, args.output, args.name)
 
@@ -154,6 +166,7 @@ _COMMANDS = {
     "plan": (_plan, ["plan", "data_dir", "output"]),
     "ingest": (_ingest, ["downloads", "output", "--end", "--lookback-days"]),
     "stack": (_stack, ["batches", "output"]),
+    "refresh": (_refresh, ["downloads", "bar_files", "instrument_files", "--end", "--lookback-days"]),
     "import": (_import, ["daily_files", "monthly_files", "output"]),
     "enrich": (_enrich, ["vendor_files", "output"]),
     "audit": (_audit, ["vendor_files", "output"]),

@@ -15,7 +15,8 @@ _SCIENTIFIC = _DECIMAL + r"(?:[eE][+-]?[0-9]+)?"
 _YEAR = r"(?!0000)[0-9]{4}"
 _MONTH_DAY_YEAR = r"([0-9]{1,2})/([0-9]{1,2})/(" + _YEAR + ")"
 _HOUR_MINUTE = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
-_OFFSET_TIME = _YEAR + r"-[0-9]{2}-[0-9]{2} " + _HOUR_MINUTE + r":[0-5][0-9](?:[+-]" + _HOUR_MINUTE + ")?"
+_TIME = _YEAR + r"-[0-9]{2}-[0-9]{2} " + _HOUR_MINUTE + r":[0-5][0-9]"
+_OFFSET = r"(?:[+-]" + _HOUR_MINUTE + ")?"
 
 
 def _is(text: Column, pattern: str) -> Column:
@@ -65,7 +66,15 @@ def utc_time(text: Column) -> Column:
     minutes = F.substring(text, 21, 2).try_cast("int") * 60 + F.substring(text, 24, 2).try_cast("int")
     sign = F.substring(text, 20, 1)
     offset = F.when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0)
-    return F.when(_is(text, _OFFSET_TIME), local - F.expr("INTERVAL 1 MINUTE") * offset)
+    return F.when(_is(text, _TIME + _OFFSET), local - F.expr("INTERVAL 1 MINUTE") * offset)
+
+
+def precise_utc_time(text: Column) -> Column:
+    """``utc_time`` for text in which the seconds may have up to six decimals."""
+    decimals = r"(?<=:[0-5][0-9]:[0-5][0-9])\.([0-9]{1,6})"
+    micros = F.rpad(F.regexp_extract(text, decimals, 1), 6, "0").cast("int")
+    precise = utc_time(F.regexp_replace(text, decimals, "")) + F.expr("INTERVAL 1 MICROSECOND") * micros
+    return F.when(text.contains("."), precise).otherwise(utc_time(text))
 
 
 def tidy_label(text: Column) -> Column:

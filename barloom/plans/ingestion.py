@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.columns import BAR_KEYS, BAR_VALUES, INDICATORS
+from barloom.functions.times import on_utc_clock
 from barloom.jobs import enrich, ingest
+from barloom.jobs.refresh import refresh_files
 from barloom.operators import profiles
 from barloom.operators.cleaning import clean_bars
 from barloom.operators.ordering import number_rows
 from barloom.operators.slices import filter_time_range
 from barloom.plans import inputs
-from barloom.session import new_work_folder
+from barloom.session import cut_lineage, new_work_folder
 from barloom.sources import vendor_files
 from barloom.sources.downloads import land_daily_batches, read_daily_batches
 from barloom.sources.tables import read_table, table_path
@@ -109,3 +111,13 @@ def refresh_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     history.apply(later, "refresh")
     refreshed = history.read().select(*BAR_KEYS, "close_price", *INDICATORS)
     return refreshed.join(known, list(BAR_KEYS), "left").fillna({"is_new": True})
+
+
+def refresh_instrument_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched file of every instrument after a second refresh; ``n_old_bars`` is its length after the first."""
+    folder, (earlier, _) = new_work_folder(spark, "files"), _earlier_and_later_runs(spark, data_dir)
+    folders = f"{folder}/bars", f"{folder}/enriched"
+    old = refresh_files(earlier, *folders, on_utc_clock(inputs.REFRESH_START))
+    lengths = cut_lineage(old.groupBy("series_id").agg(F.count("*").alias("n_old_bars")))
+    new = refresh_files(read_table(spark, data_dir, "hourly_bars"), *folders, inputs.AS_OF)
+    return new.join(lengths, "series_id", "left").fillna({"n_old_bars": 0})

@@ -1,62 +1,45 @@
-"""Files whose name says what they hold, such as one CSV file per instrument.
+"""Files whose name says what they hold, such as one CSV file per instrument."""
 
-Spark's writers choose their own file names, so executors write these files themselves, through PyArrow. That reaches
-shared disks, HDFS, S3 and Google Cloud Storage.
-"""
-
-import posixpath
 import re
-import uuid
-from collections.abc import Iterator
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from barloom.columns import Names
 from barloom.sources.folders import create_folder, qualified_uri
-
-# Up to this many folders are listed without a Spark job.
-_SUBFOLDERS = 16
-_EMPTY_NAME = "%"
+from barloom.sources.named_file_sink import EMPTY_NAME, NamedFileSink
 
 
-def write_named_files(files: DataFrame, folder: str) -> None:
-    """Write each ``body`` as the UTF-8 file ``name``, in one of a few subfolders of ``folder``.
+def write_named_files(rows: DataFrame, folder: str, suffix: str, header: str = "", replace: bool = True) -> None:
+    """Write the ``text`` of the rows as UTF-8 files called ``name`` and ``suffix``, in a few subfolders of ``folder``.
 
-    A file appears whole or not at all. One that is there already stays as it is, so a task can safely run again.
+    The rows of a file must follow each other in one partition. Each file appears whole, and none does unless all could
+    be written. A file that is there already gives way to the new one or, without ``replace``, stays as it is.
     """
-    create_folder(files.sparkSession, folder)
-    uri = re.sub("^s3a:", "s3:", qualified_uri(files.sparkSession, folder))
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            for subfolder, name, body in zip(*batch.columns):
-                parent = posixpath.join(root, f"{subfolder.as_py():02}")
-                if store.get_file_info(f"{parent}/{name}").type == fs.FileType.NotFound:
-                    store.create_dir(parent)
-                    draft = f"{parent}/.{uuid.uuid4().hex}"
-                    with store.open_output_stream(draft) as stream:
-                        stream.write(body.as_buffer())
-                    store.move(draft, f"{parent}/{name}")
-            yield batch.select(["name"])
-
-    placed = files.select(F.pmod(F.hash("name"), F.lit(_SUBFOLDERS)), "name", F.coalesce("body", F.lit("")))
-    placed.toDF("subfolder", "name", "body").mapInArrow(write, "name string").write.format("noop").mode("append").save()
-
-
-def write_instrument_files(rows: DataFrame, folder: str, header: Names, cells: list[Column], order: str) -> None:
-    """Write a headed CSV file for each ``series_id``, named after it, with a record of ``cells`` for each row.
-
-    A file is put together in memory, as a reader of one-instrument files would hold it.
+    spark = rows.sparkSession
+    create_folder(spark, folder)
+    # Spark looks a Python data source up in the thread's active session, which need not be that of the rows.
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+    spark.dataSource.register(NamedFileSink)
+    writer = rows.select("name", "text").write.format(NamedFileSink.name()).mode("overwrite" if replace else "append")
+    writer.options(uri=re.sub("^s3a:", "s3:", qualified_uri(spark, folder)), suffix=suffix, header=header).save()
+
+
+def write_instrument_files(
+    rows: DataFrame, folder: str, header: Names, cells: list[Column], order: str, clustered: bool = False
+) -> None:
+    """Replace the headed CSV file of each ``series_id``, named after it, with a record of ``cells`` for each row.
+
+    Files of other instruments stay. Pass ``clustered`` if each series already lies in one partition in its ``order``,
+    as after ``add_indicators``, to save a shuffle and a sort.
     """
-    record = F.concat(F.concat_ws(",", *map(_csv_cell, cells)), F.lit("\n"))
-    records = F.sort_array(F.collect_list(F.struct(order, record.alias("record"))))["record"]
-    body = F.concat(F.lit(",".join(header) + "\n"), F.array_join(records, ""))
-    files = rows.groupBy("series_id").agg(body.alias("body"))
-    write_named_files(files.withColumn("name", F.concat(_escaped(F.col("series_id")), F.lit(".csv"))), folder)
+    ordered = rows if clustered else rows.repartition("series_id").sortWithinPartitions("series_id", order)
+    kinds = [field.dataType for field in rows.select(*cells).schema]
+    texts = [_quoted(cell) if isinstance(kind, StringType) else cell.cast("string") for cell, kind in zip(cells, kinds)]
+    record = F.concat(F.array_join(F.array(*texts), ",", null_replacement=""), F.lit("\n"))
+    records = ordered.select(F.col("series_id").alias("name"), record.alias("text"))
+    write_named_files(records, folder, ".csv", ",".join(header) + "\n")
 
 
 def unescaped(text: Column) -> Column:
@@ -68,18 +51,9 @@ def series_of_file() -> Column:
     """For files that hold one instrument each: the file's name without its extension and its percent escapes."""
     # Spark reports the name with escapes of its own.
     stem = unescaped(F.regexp_replace("_metadata.file_name", r"\.[^.]*\z", ""))
-    return F.when(stem == _EMPTY_NAME, "").otherwise(unescaped(stem)).alias("series_id")
-
-
-def _escaped(text: Column) -> Column:
-    """``text`` as a file name that is valid everywhere, and that Spark neither hides nor takes for a pattern."""
-    name = F.url_encode(text)
-    for pattern, escape in ((r"\+", "%20"), (r"\*", "%2A"), (r"\A\.", "%2E"), (r"\A_", "%5F"), (r"\A\z", _EMPTY_NAME)):
-        name = F.regexp_replace(name, pattern, escape)
-    return name
+    return F.when(stem == EMPTY_NAME, "").otherwise(unescaped(stem)).alias("series_id")
 
 
-def _csv_cell(value: Column) -> Column:
-    text = F.coalesce(value.cast("string"), F.lit(""))
+def _quoted(text: Column) -> Column:
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)

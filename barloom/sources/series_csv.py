@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.columns import BAR_VALUES, INDICATORS, KEYS, Names
-from barloom.functions.parsing import utc_time
+from barloom.functions.parsing import precise_utc_time
 from barloom.operators.cleaning import coerce_numeric
 from barloom.operators.ordering import sort_by_time
 from barloom.operators.reshape import evaluate_once
@@ -20,8 +20,9 @@ _LOSSLESS = {
 }
 # A quoted key may hold a line break, so a file is read by one task; this keeps that task's share small.
 _ROWS_PER_FILE = 1_000_000
-# The column headings of an enriched file that holds one instrument.
-_INSTRUMENT_HEADER = "Datetime,Close,High,Low,Open,Volume,EMA20,RSI14,ATR14,MACD,MACD_Signal,MACD_Hist"
+_ENRICHED_VALUES = (*BAR_VALUES, *INDICATORS)
+# The headings of those columns in a file that holds one instrument.
+_HEADINGS = "Close,High,Low,Open,Volume,EMA20,RSI14,ATR14,MACD,MACD_Signal,MACD_Hist"
 
 
 def write_series(df: DataFrame, folder: str, clustered: bool = False, keys: Names = KEYS, ts: str = "ts") -> None:
@@ -41,15 +42,26 @@ def read_series_csv(spark: SparkSession, path: str, schema: StructType | str, ke
     return rows.fillna("", subset=[key for key in keys if key in rows.columns])
 
 
-def write_instrument_csv(enriched: DataFrame, folder: str) -> None:
-    """Write enriched bars as other tools expect them: a file named after each instrument, with times to the second."""
-    time = F.concat(F.substring(F.col("ts").cast("string"), 1, 19), F.lit("+00:00"))
-    cells = [time, *map(F.col, (*BAR_VALUES, *INDICATORS))]
-    write_instrument_files(enriched, folder, _INSTRUMENT_HEADER.split(","), cells, order="ts")
+def write_instrument_csv(bars: DataFrame, folder: str, cols: Names = _ENRICHED_VALUES, clustered: bool = False) -> None:
+    """Replace each instrument's file as other tools expect it: named after it, with a time and ``cols`` on each line.
+
+    Times have the offset +00:00, and decimals only where needed. ``clustered`` is as in ``write_instrument_files``.
+    """
+    headings = dict(zip(_ENRICHED_VALUES, _HEADINGS.split(",")))
+    header = ["Datetime", *(headings.get(col, col) for col in cols)]
+    cells = [F.concat(F.col("ts").cast("string"), F.lit("+00:00")), *map(F.col, cols)]
+    write_instrument_files(bars, folder, header, cells, "ts", clustered)
 
 
-def read_instrument_csv(spark: SparkSession, path: str, cols: Names = (*BAR_VALUES, *INDICATORS)) -> DataFrame:
-    """Read files of one instrument each, as other tools write them: a header, then a time and ``cols`` by position."""
+def read_instrument_csv(
+    spark: SparkSession, path: str, cols: Names = _ENRICHED_VALUES, numbered: bool = False
+) -> DataFrame:
+    """Read files of one instrument each, as other tools write them: a header, then a time and ``cols`` by position.
+
+    ``numbered`` adds ``record``, which orders the lines by the path of their file and by their place in it.
+    """
     text = spark.read.csv(path, schema=", ".join(f"`{col}` string" for col in ("ts", *cols)), recursiveFileLookup=True)
-    timed = text.select(series_of_file(), evaluate_once(utc_time(F.col("ts"))).alias("ts"), *cols)
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = text.select(series_of_file(), "ts", *cols, *([place.alias("record")] if numbered else []))
+    timed = lines.withColumn("ts", evaluate_once(precise_utc_time(F.col("ts"))))
     return coerce_numeric(timed.dropna(subset=["ts"]), cols)

@@ -32,11 +32,11 @@ _SCHEME_AND_HOST = r"\A[^/]*:(//[^/]*)?"
 
 
 def land_files(files: DataFrame, folder: str) -> None:
-    """Add each ``body`` to a landing folder as the file ``file_id=<id>.csv``."""
+    """Add each ``body`` to a landing folder as the file ``file_id=<id>.csv``, unless that has landed before."""
     # Spark passes over files without any byte, so an empty body is landed as a line end.
     body = F.coalesce(F.nullif("body", F.lit("")), F.lit("\n"))
-    named = files.select(F.format_string("file_id=%d.csv", "file_id").alias("name"), body.alias("body"))
-    write_named_files(named, folder)
+    named = files.select(F.format_string("file_id=%d", "file_id").alias("name"), body.alias("text"))
+    write_named_files(named, folder, ".csv", replace=False)
 
 
 def _identify(texts: DataFrame, folder: str) -> DataFrame:
