@@ -197,6 +197,37 @@ def with_final_state(
     return enriched.withColumns(steps).withColumn(STATE, F.array(*map(state.get, range(STATE_SIZE)))).drop(*steps)
 
 
+def advance_indicators(bars: DataFrame, windows: IndicatorWindows = STANDARD_WINDOWS) -> DataFrame:
+    """For bars that each hold the ``STATE`` before them: the state after them, and their six indicators.
+
+    A single step of the recurrences is plain arithmetic, so this needs no Python. The states must be past the warm-up.
+    """
+    state, (close, high, low) = F.col(STATE), map(F.col, _BAR_PRICES)
+    previous = state[slots.CLOSE]
+    true_range = F.greatest(high - low, F.abs(high - previous), F.abs(low - previous))
+
+    def moved(slot: int, value: Column) -> Column:
+        return state[slot] + windows.weights[slot] * (value - state[slot])
+
+    after = {slot: moved(slot, close) for slot in (slots.EMA, slots.FAST, slots.SLOW)}
+    after |= {
+        slots.COUNT: state[slots.COUNT] + 1,
+        slots.CLOSE: close,
+        slots.SIGNAL: moved(slots.SIGNAL, after[slots.FAST] - after[slots.SLOW]),
+        slots.GAIN: moved(slots.GAIN, F.greatest(close - previous, F.lit(0.0))),
+        slots.LOSS: moved(slots.LOSS, F.greatest(previous - close, F.lit(0.0))),
+        slots.TRUE_RANGE: moved(slots.TRUE_RANGE, true_range),
+    }
+    advanced = bars.withColumn(STATE, F.array(*map(after.get, range(STATE_SIZE))))
+    return advanced.withColumns(dict(zip(windows.names, _indicators_of(state))))
+
+
+def _indicators_of(state: Column) -> tuple[Column, ...]:
+    gain, loss, line = state[slots.GAIN], state[slots.LOSS], state[slots.FAST] - state[slots.SLOW]
+    strength = F.when(loss > 0, 100 * gain / (gain + loss)).otherwise(100.0)
+    return state[slots.EMA], strength, state[slots.TRUE_RANGE], line, state[slots.SIGNAL], line - state[slots.SIGNAL]
+
+
 def _add_only(df: DataFrame, prefix: str, windows: IndicatorWindows, prices: Names | str, **options) -> DataFrame:
     """Add the indicators whose names start with ``prefix``, leaving any others that ``df`` has as they are."""
     others = [name for name in windows.names if not name.startswith(prefix)]

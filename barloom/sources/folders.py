@@ -72,6 +72,11 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Say that everything in ``folder`` has been written, as Spark does at the end of a write."""
+    create_marker(spark, f"{folder}/{_SUCCESS_MARKER}")
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to ``folder`` ran to its end."""
     file_system, location = _locate(spark, f"{folder}/{_SUCCESS_MARKER}")
