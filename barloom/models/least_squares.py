@@ -1,6 +1,6 @@
 """Least squares for one series, on designs whose columns may be exactly collinear."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -36,16 +36,30 @@ def fit_lines(examples: Examples, train_sizes: Sequence[int]) -> Iterator[Line]:
     origin = np.append(*examples.between(0, 1))
     factor = np.zeros((1, len(origin) + 1))
     for done, size in pairwise([0, *train_sizes]):
-        for chunk in examples.in_chunks(done, size):
-            rows = np.insert(np.column_stack(chunk) - origin, 0, 1.0, axis=1)
-            factor = np.linalg.qr(np.vstack([factor, rows]), mode="r")
-        if not np.isfinite(np.square(factor).sum()):
-            yield Line(np.nan, np.full(len(origin) - 1, np.nan))
-            continue
-        # The first row of the factor holds the means, and the others the centred columns.
-        means = origin + factor[0, 1:] / factor[0, 0]
-        slopes = _smallest_solution(factor[1:, 1:-1], factor[1:, -1], _CONSTANT * abs(means[:-1]) * np.sqrt(size))
-        yield Line(means[-1] - means[:-1] @ slopes, slopes)
+        factor = add_examples(factor, examples.in_chunks(done, size), origin)
+        yield solve_factor(factor, origin, size)
+
+
+def stack_factors(*parts: np.ndarray) -> np.ndarray:
+    """The triangular factor of the rows behind all parts, each some rows or a factor. Their order does not matter."""
+    return np.linalg.qr(np.vstack(parts), mode="r")
+
+
+def add_examples(factor: np.ndarray, chunks: Iterable[tuple[np.ndarray, np.ndarray]], origin: np.ndarray) -> np.ndarray:
+    """``factor`` with more rows of a constant, features and a label, the last two measured from ``origin``."""
+    for chunk in chunks:
+        factor = stack_factors(factor, np.insert(np.column_stack(chunk) - origin, 0, 1.0, axis=1))
+    return factor
+
+
+def solve_factor(factor: np.ndarray, origin: np.ndarray, size: int) -> Line:
+    """The line through the ``size`` examples that ``add_examples`` has put into ``factor``."""
+    if not np.isfinite(np.square(factor).sum()):
+        return Line(np.nan, np.full(len(origin) - 1, np.nan))
+    # The first row of the factor holds the means, and the others the centred columns.
+    means = origin + factor[0, 1:] / factor[0, 0]
+    slopes = _smallest_solution(factor[1:, 1:-1], factor[1:, -1], _CONSTANT * abs(means[:-1]) * np.sqrt(size))
+    return Line(means[-1] - means[:-1] @ slopes, slopes)
 
 
 def _svd(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

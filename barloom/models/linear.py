@@ -1,11 +1,14 @@
-"""Linear autoregressions, one per series."""
+"""Linear autoregressions, one per series: fitted in one task, or for series without a bound, across many."""
+
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.columns import KEYS, Names
-from barloom.models.least_squares import fit_lines
+from barloom.models.least_squares import add_examples, fit_lines, solve_factor, stack_factors
+from barloom.operators.blocks import Block, Blocks, Summary, lead_beyond
 from barloom.operators.grouped import Results, Series, apply_to_series
 from barloom.operators.lags import Examples, LagDesign
 
@@ -36,6 +39,68 @@ def fit_ar(df: DataFrame, col: str, lags: int = 9, keys: Names = KEYS, ts: str =
     return fit_arx(df, LagDesign(col, lags), keys, ts)
 
 
+def fit_blocks(blocks: Blocks, design: LagDesign, until_row: Column | None = None) -> DataFrame:
+    """``n_train``, ``intercept`` and ``slopes`` as ``fit_arx`` finds them, from blocks that overlap by the lags.
+
+    Every block is reduced to the small triangular factor of its examples, and factors merge into factors (Demmel et
+    al., 2012), which unlike sums of squares loses no precision. Only rows before ``until_row`` train, and a series
+    needs one example.
+    """
+    width = len(design.feature_sources) + 2
+
+    def summarise(block: Block) -> Summary:
+        # Measuring from the series' first row makes a constant column exactly zero.
+        origin = np.array([block[f"{col}_first"] for col in (*design.feature_sources, design.target)])
+        examples, start, stop = _own_examples(block, design, 0, block["_until"])
+        factor = add_examples(np.zeros((1, width)), examples.in_chunks(start, stop), origin)
+        return [factor.ravel(), np.array([float(stop - start)]), origin]
+
+    def merge(left: Summary, right: Summary) -> Summary:
+        factor = stack_factors(left[0].reshape(-1, width), right[0].reshape(-1, width))
+        return [factor.ravel(), left[1] + right[1], left[2]]
+
+    def finish(_n_rows: int, summary: Summary) -> dict:
+        factor, (n_train,), origin = summary
+        line = solve_factor(factor.reshape(-1, width), origin, n_train)
+        return {"n_train": int(n_train), "intercept": line.intercept, "slopes": line.slopes}
+
+    table = blocks.table.withColumn("_until", F.col("n_rows") if until_row is None else until_row)
+    training = replace(blocks, table=table.where(F.col("_until") > F.greatest("first_row", F.lit(design.lags))))
+    return training.reduce(summarise, merge, finish, "n_train long, intercept double, slopes array<double>")
+
+
+def score_blocks(blocks: Blocks, lines: DataFrame, design: LagDesign, from_row: Column) -> DataFrame:
+    """The one-step ``mse`` and ``mae`` of the lines of ``fit_blocks``, and the ``no_change_mse`` to set them against.
+
+    They are taken over the ``n_test`` examples that lie, lags and all, in the rows from ``from_row`` on.
+    """
+    latest = (design.lags - 1) * len(design.columns)
+
+    def summarise(block: Block) -> Summary:
+        examples, start, stop = _own_examples(block, design, block["_from"], block["n_rows"])
+        sums, intercept = np.zeros(4), np.float64(block["intercept"])
+        for features, labels in examples.in_chunks(start, stop):
+            errors, changes = labels - intercept - features @ block["slopes"], labels - features[:, latest]
+            sums += len(labels), errors @ errors, abs(errors).sum(), changes @ changes
+        return [sums]
+
+    def finish(_n_rows: int, summary: Summary) -> dict:
+        n_test, *sums = summary[0]
+        means = (total / n_test if n_test else None for total in sums)
+        return {"n_test": int(n_test), **dict(zip(("mse", "mae", "no_change_mse"), means))}
+
+    tested = blocks.join(lines.withColumn("_from", from_row), F.col("_from"))
+    result = "n_test long, mse double, mae double, no_change_mse double"
+    return tested.reduce(summarise, lambda left, right: [left[0] + right[0]], finish, result)
+
+
+def _own_examples(block: Block, design: LagDesign, from_row: int, until_row: int) -> tuple[Examples, int, int]:
+    """A block's examples, and the range of those that lie within the given rows and have one of its own as label."""
+    examples, first_held = Examples(design, design.matrix(block)), block["first_row"] - block["n_lead"]
+    start = max(lead_beyond(block, design.lags), from_row - first_held)
+    return examples, start, max(min(len(examples), until_row - first_held - design.lags), start)
+
+
 def linear_prediction(features: Column) -> Column:
     """The row's ``intercept`` and ``slopes`` applied to an array that starts with the matching features."""
     terms = F.transform("slopes", lambda slope, index: slope * features[index])

@@ -1,18 +1,20 @@
 """Autocorrelations, partial autocorrelations and the Ljung-Box test.
 
-Each operator takes several columns, analyses the non-null values of each, and names the column in ``measure``.
+Most operators take several columns, analyse the non-null values of each, and name the column in ``measure``. They hold
+one series in a task; ``white_noise_test`` is for series that are too long for that.
 """
 
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.columns import KEYS, Names
+from barloom.columns import KEYS, Names, named
 from barloom.functions.distributions import chi_squared_upper_tail
 from barloom.functions.numeric import NEGLIGIBLE
 from barloom.functions.windows import in_time_order, so_far
+from barloom.operators.blocks import BLOCK_ROWS, Block, Summary, in_blocks
 from barloom.operators.grouped import Results, Series, apply_to_series, present
 
 # The two-sided 95% point of the normal distribution.
@@ -66,15 +68,19 @@ def correlogram(
 
     result = "measure string, n_values long, lag_no int, acf double, pacf double"
     correlations = apply_to_series(df.select(*keys, ts, *lags), correlate, result, keys, ts)
-    shorter_lags = in_time_order([*keys, "measure"], "lag_no").rowsBetween(Window.unboundedPreceding, -1)
-    bartlett_factor = 1 + 2 * F.coalesce(F.expr("sum(acf * acf)").over(shorter_lags), F.lit(0.0))
-    white_noise_band = Z_95 / F.sqrt("n_values")
-    return correlations.withColumns(
-        {
-            "acf_band": white_noise_band * F.sqrt(bartlett_factor),
-            "pacf_band": F.when(F.isnotnull("pacf"), white_noise_band),
-        }
-    )
+    partial_band = F.when(F.isnotnull("pacf"), Z_95 / F.sqrt("n_values"))
+    return correlations.withColumns({"acf_band": _bartlett_band([*keys, "measure"]), "pacf_band": partial_band})
+
+
+def _bartlett_band(keys: Names) -> Column:
+    shorter_lags = in_time_order(keys, "lag_no").rowsBetween(Window.unboundedPreceding, -1)
+    factor = 1 + 2 * F.coalesce(F.expr("sum(acf * acf)").over(shorter_lags), F.lit(0.0))
+    return Z_95 / F.sqrt("n_values") * F.sqrt(factor)
+
+
+def _q_stat(keys: Names) -> Column:
+    weighted_squares = F.expr("sum(acf * acf / (n_values - lag_no))").over(so_far(keys, "lag_no"))
+    return weighted_squares * F.expr("n_values * (n_values + 2D)")
 
 
 def acf(
@@ -94,7 +100,47 @@ def pacf(df: DataFrame, lags: Mapping[str, int | None], keys: Names = KEYS, ts:
 def ljung_box(df: DataFrame, cols: Names, lags: int = 20, keys: Names = KEYS, ts: str = "ts") -> DataFrame:
     """The Ljung-Box (1978) white-noise statistic ``q_stat`` and its ``p_value`` at every lag up to ``lags``."""
     table = correlogram(df, dict.fromkeys(cols, (lags, 0)), keys=keys, ts=ts)
-    weighted_squares = F.expr("sum(acf * acf / (n_values - lag_no))").over(so_far([*keys, "measure"], "lag_no"))
-    q_stat = weighted_squares * F.expr("n_values * (n_values + 2D)")
-    tested = table.select(*keys, "measure", "lag_no", q_stat.alias("q_stat"))
+    tested = table.select(*keys, "measure", "lag_no", _q_stat([*keys, "measure"]).alias("q_stat"))
+    return tested.withColumn("p_value", chi_squared_upper_tail(F.col("q_stat"), F.col("lag_no")))
+
+
+def white_noise_test(
+    df: DataFrame,
+    col: str,
+    lags: int = 200,
+    tested_lags: int = 20,
+    of_changes: bool = False,
+    keys: Names = KEYS,
+    order: Names = ("ts",),
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """``acf`` and, up to ``tested_lags``, ``ljung_box`` of a column or ``of_changes`` in it, for series of any length.
+
+    Every pair of values belongs to the block of the later one, whose overlap holds the earlier. Blocks are centred on
+    the mean of the whole series, so their sums of products simply add up. Values that do not vary give no rows.
+    """
+
+    def summarise(block: Block) -> Summary:
+        values, n_own, mean = block[col], len(block[col]) - block["n_lead"], block[f"{col}_mean"]
+        if of_changes:
+            values, mean = np.diff(values), (block[f"{col}_last"] - block[f"{col}_first"]) / (block["n_rows"] - 1)
+        size, centred = 1 << (len(values) + lags).bit_length(), values - mean
+        own = np.where(np.arange(len(values)) >= len(values) - n_own, centred, 0.0)
+        products = np.fft.irfft(np.fft.rfft(own, size) * np.fft.rfft(centred, size).conj(), size)
+        return [products[: lags + 1], np.array([values.max(initial=-np.inf), -values.min(initial=np.inf)])]
+
+    def merge(left: Summary, right: Summary) -> Summary:
+        return [left[0] + right[0], np.maximum(left[1], right[1])]
+
+    def finish(n_rows: int, summary: Summary) -> dict:
+        (products, extremes), n = summary, n_rows - of_changes
+        return {"n_values": n, "acfs": products[1:n] / products[0] if extremes.sum() >= NEGLIGIBLE else []}
+
+    blocks = in_blocks(df, [col], lags + of_changes, keys, order, block_rows, min_rows=2)
+    totals = blocks.reduce(summarise, merge, finish, "n_values long, acfs array<double>")
+    # The window below then finds its series together, without a shuffle of one row for each lag.
+    table = totals.repartition(*keys).selectExpr(*keys, "n_values", "posexplode(acfs) AS (lag_no, acf)")
+    table = table.withColumn("lag_no", F.col("lag_no") + 1)
+    tests = {"band": _bartlett_band(keys), "q_stat": F.when(F.col("lag_no") <= tested_lags, _q_stat(keys))}
+    tested = table.select(*keys, "lag_no", "n_values", "acf", *named(tests))
     return tested.withColumn("p_value", chi_squared_upper_tail(F.col("q_stat"), F.col("lag_no")))

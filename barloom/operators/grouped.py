@@ -21,7 +21,7 @@ Results = Iterable[Mapping[str, object]]
 _TASKS_PER_CORE = 3
 
 
-def _task_count(df: DataFrame) -> int:
+def task_count(df: DataFrame) -> int:
     """The session's number of shuffle partitions, but at least a few for every core."""
     spark = df.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -33,7 +33,7 @@ def spread(df: DataFrame, keys: Names) -> DataFrame:
 
     Windows and groupings by the same keys that follow need no further shuffle.
     """
-    return df.repartition(_task_count(df), *keys)
+    return df.repartition(task_count(df), *keys)
 
 
 def extended_schema(df: DataFrame, kept: Names, added: str) -> StructType:
@@ -74,12 +74,20 @@ def apply_with_settings(
         results = task(_to_series(rows, keys, ts), own_settings.to_pylist())
         return _to_table(dict(zip(keys, key)), results, arrow_schema)
 
-    tasks = _task_count(df)
+    tasks = task_count(df)
     # Fresh column identities let both sides descend from the same DataFrame.
     left, right = (side.toDF(*side.columns).repartition(tasks, *keys).groupBy(*keys) for side in (df, settings))
     return left.cogroup(right).applyInArrow(run, schema)
 
 
+def series_bounds(batch: pa.RecordBatch, keys: Names) -> list[int]:
+    """Where each series begins in a batch that is sorted by ``keys`` and not empty, and where the last one ends."""
+    changes = np.zeros(len(batch) - 1, dtype=bool)
+    for col in keys:
+        changes |= np.diff(batch[col].dictionary_encode(null_encoding="encode").indices) != 0
+    return [0, *(np.flatnonzero(changes) + 1).tolist(), len(batch)]
+
+
 def present(values: np.ndarray) -> np.ndarray:
     """The values that were not null."""
     return values[~np.isnan(values)]

@@ -10,14 +10,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from barloom.columns import KEYS, Names, doubles
 from barloom.functions.windows import in_time_order, so_far, whole_series
 from barloom.operators import running_averages as slots
-from barloom.operators.grouped import Results, Series, apply_to_series, extended_schema
+from barloom.operators.grouped import Results, Series, apply_to_series, extended_schema, series_bounds
 from barloom.operators.running_averages import NO_HISTORY, STANDARD_WINDOWS, STATE_SIZE, IndicatorWindows
 from barloom.session import cut_lineage
 
@@ -50,7 +50,7 @@ class _Scan:
         for batch in filter(len, batches):
             prices = np.column_stack([batch[col].to_numpy(zero_copy_only=False) for col in self.prices]).astype(float)
             runs = []
-            for start, end in pairwise(self._series_bounds(batch)):
+            for start, end in pairwise(series_bounds(batch, self.keys)):
                 previous_key, key = key, [batch[col][start].as_py() for col in self.keys]
                 if key != previous_key:
                     given = batch[STATE][start].as_py() if STATE in batch.column_names else None
@@ -62,12 +62,6 @@ class _Scan:
                 state = states[-1]
             yield batch, runs
 
-    def _series_bounds(self, batch: pa.RecordBatch) -> list[int]:
-        changes = np.zeros(len(batch) - 1, dtype=bool)
-        for col in self.keys:
-            changes |= np.diff(batch[col].dictionary_encode(null_encoding="encode").indices) != 0
-        return [0, *(np.flatnonzero(changes) + 1).tolist(), len(batch)]
-
     def append_indicators(self, ordered: DataFrame, keep_state: bool) -> DataFrame:
         """The rows with their indicators and, if wanted, the state after each."""
         kept = [col for col in ordered.columns if col not in (STATE, *self.windows.names)]
@@ -128,6 +122,7 @@ def add_indicators(
     order: Names = ("ts",),
     keep_state: bool = False,
     split_series: bool = False,
+    clustered: bool = False,
 ) -> DataFrame:
     """Add the six indicators, by default ``ema20, rsi14, atr14, macd, macd_signal, macd_hist``.
 
@@ -138,9 +133,15 @@ def add_indicators(
     ``split_series`` is for series without a bound on their length, such as trades. It cuts the sorted table into
     partitions of equal size, whatever the series, and takes two passes: the first finds the state with which each
     partition is entered, the second computes all partitions side by side.
+
+    ``clustered`` is for a table that keeps each series together already, such as a published one: it is not shuffled.
     """
     scan = _Scan(keys, [prices] * 3 if isinstance(prices, str) else prices, windows)
     rows = df.drop(STATE)
+    if clustered:
+        # A window shuffles only if it must, and keeps Spark from splitting a bucket's file between tasks.
+        numbered = rows.withColumn("_row", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        return scan.append_indicators(numbered.sortWithinPartitions(*keys, *order), keep_state).drop("_row")
     if not split_series:
         return scan.append_indicators(rows.repartition(*keys).sortWithinPartitions(*keys, *order), keep_state)
     ordered = rows.orderBy(*keys, *order).withColumn("_row", F.monotonically_increasing_id())

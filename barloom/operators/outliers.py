@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from barloom.columns import KEYS, Names
 from barloom.functions.windows import whole_series
 from barloom.operators.grids import interpolate_time
+from barloom.operators.quantiles import exact_quantiles
 from barloom.operators.reshape import salted_join
 from barloom.session import cut_lineage
 
@@ -31,6 +32,11 @@ def iqr_fences(df: DataFrame, col: str, k: float = 1.5, keys: Names = KEYS) -> D
     return _with_fences(quartiles, k)
 
 
+def selected_fences(df: DataFrame, col: str, k: float = 1.5, keys: Names = KEYS) -> DataFrame:
+    """``iqr_fences`` for series of any size, with ``n_rows`` and ``n_values``. A series without values has nulls."""
+    return _with_fences(exact_quantiles(df, col, _QUARTILES, keys).withColumnRenamed("quantiles", "_quartiles"), k)
+
+
 def iqr_outliers(df: DataFrame, col: str, k: float = 1.5, keys: Names = KEYS, ts: str = "ts") -> DataFrame:
     """Add the series' exact quartiles and fences to every row, and ``is_outlier``."""
     quartiles = df.withColumn("_quartiles", F.percentile(col, _QUARTILES).over(whole_series(keys, ts)))

@@ -35,3 +35,14 @@ def salted_join(
     dealt = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(salts)))
     copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_by_size(rows: DataFrame, per_key: DataFrame, keys: Names, size: str, n_largest: int = 10_000) -> DataFrame:
+    """Join a stored table with one row per key, whose column ``size`` counts the key's ``rows``.
+
+    The ``n_largest`` keys are broadcast, so their rows stay where they are. Every other key then holds at most one
+    ``n_largest``-th of all rows, and those are shuffled.
+    """
+    largest = F.broadcast(per_key.orderBy(F.desc(size), *keys).limit(n_largest))
+    others = rows.join(largest, list(keys), "anti").join(per_key, list(keys))
+    return rows.join(largest, list(keys)).unionByName(others)

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from barloom.columns import KEYS, Names
 from barloom.functions.distributions import normal_cdf
+from barloom.operators.blocks import Block, Blocks, Summary, lead_beyond
 from barloom.operators.grouped import Results, Series, apply_to_series, present
 from barloom.operators.regression import PERFECT_FIT, ols_residuals
 
@@ -46,11 +47,16 @@ _ONE_SERIES = _ResponseSurface(-18.83, -1.61, 2.74, (2.1659, 1.4412, 0.038269),
 _TWO_SERIES = _ResponseSurface(-18.86, -2.62, 0.92, (2.92, 1.5012, 0.039796), (2.1945, 0.64695, -0.29198, -0.042377))
 
 
-def _regression(values: np.ndarray, lags: int, constant: bool) -> np.ndarray:
-    """The triangular QR factor of the columns: constant, previous value, ``lags`` earlier changes, change."""
+def _regression(values: np.ndarray, lags: int, origin: float | None) -> np.ndarray:
+    """The triangular QR factor of the columns: constant, previous value, ``lags`` earlier changes, change.
+
+    Values are measured from ``origin``. Without one there is no constant.
+    """
+    level, factor = values[lags:-1], np.empty((0, lags + 2 + (origin is not None)))
+    if not len(level):
+        return factor
     changes = sliding_window_view(np.diff(values), lags + 1)[:, ::-1]
-    level, factor = values[lags:-1], np.empty((0, lags + 2 + constant))
-    fixed = np.column_stack([np.ones_like(level), level - level[0]] if constant else [level])
+    fixed = np.column_stack([level] if origin is None else [np.ones_like(level), level - origin])
     for first in range(0, len(level), _CHUNK_ROWS):
         rows = slice(first, first + _CHUNK_ROWS)
         chunk = np.hstack([fixed[rows], changes[rows, 1:], changes[rows, :1]])
@@ -58,26 +64,39 @@ def _regression(values: np.ndarray, lags: int, constant: bool) -> np.ndarray:
     return factor
 
 
-def _is_degenerate(values: np.ndarray, factor: np.ndarray) -> bool:
+def _is_degenerate(factor: np.ndarray, first_value: float, extent: float) -> bool:
     """Whether the values are constant up to rounding, or their regression is singular or perfect."""
     unexplained, lengths = abs(np.diag(factor)), np.linalg.norm(factor, axis=0)
-    is_constant = np.ptp(values) <= _SINGULAR * abs(values[0])
+    is_constant = extent <= _SINGULAR * abs(first_value)
     is_singular = (unexplained <= _SINGULAR * lengths).any()
     return is_constant or is_singular or unexplained[-1] ** 2 <= PERFECT_FIT * lengths[-1] ** 2
 
 
+def _longest_lag(n: int, max_lag: int | None) -> int:
+    """Schwert's rule unless ``max_lag`` is given, within what the series can support."""
+    return min(math.ceil(12 * (n / 100) ** 0.25) if max_lag is None else max_lag, n // 2 - 2)
+
+
 def _dickey_fuller(values: np.ndarray, max_lag: int | None, choose_lag: bool, constant: bool) -> dict:
-    n, level_column = len(values), int(constant)
-    # Schwert's rule for the longest lag, within what the series can support.
-    lags = min(math.ceil(12 * (n / 100) ** 0.25) if max_lag is None else max_lag, n // 2 - 2)
-    factor = _regression(values, lags, constant)
-    if _is_degenerate(values, factor):
+    lags, origin = _longest_lag(len(values), max_lag), values[0] if constant else None
+    factor = _regression(values, lags, origin)
+    return _statistic(factor, values[: lags + 1], len(values), np.ptp(values), choose_lag, origin)
+
+
+def _statistic(
+    factor: np.ndarray, head: np.ndarray, n: int, extent: float, choose_lag: bool, origin: float | None
+) -> dict:
+    """The test of ``n`` values, from their regression with the longest lag and the ``head`` that it only lags."""
+    lags, level_column = len(head) - 1, int(origin is not None)
+    if _is_degenerate(factor, head[0], extent):
         return {"used_lag": None, "n_obs": None, "tau": None}
     if choose_lag:
         # The candidates are nested, so the last column of one factor holds the residual sums of them all.
         residual_sums = np.cumsum(factor[::-1, -1] ** 2)[::-1][level_column + 1 :]
         lags = int(np.argmin((n - 1 - lags) * np.log(residual_sums) + 2 * np.arange(lags + 1)))
-        factor = _regression(values, lags, constant)
+        # The chosen regression has fewer columns of the same rows, and a few more rows at the start.
+        kept = factor[:, [*range(level_column + 1 + lags), -1]]
+        factor = np.linalg.qr(np.vstack([kept, _regression(head, lags, origin)]), mode="r")
     n_obs = n - 1 - lags
     inverse_row = np.linalg.inv(factor[:-1, :-1])[level_column]
     coefficient = inverse_row @ factor[:-1, -1]
@@ -110,6 +129,40 @@ def adf_test(
     return statistics.withColumn("p_value", _ONE_SERIES.p_value(F.col("tau")))
 
 
+def adf_overlap(max_lag: int | None = None) -> Column:
+    """An overlap of blocks that is enough for ``adf_test_blocks``."""
+    return F.floor(12 * (F.col("n_rows") / 100) ** 0.25) + 3 if max_lag is None else F.lit(max_lag + 1)
+
+
+def adf_test_blocks(blocks: Blocks, col: str, max_lag: int | None = None, choose_lag: bool = True) -> DataFrame:
+    """``adf_test`` of one column for series of any length.
+
+    Each block gives the triangular factor of its rows in the widest regression. The merged factor holds every shorter
+    regression too, so the search for the lag and the refit with it take no second pass.
+    """
+
+    def summarise(block: Block) -> Summary:
+        lags, own = _longest_lag(block["n_rows"], max_lag), block[col][block["n_lead"] :]
+        factor = _regression(block[col][lead_beyond(block, lags + 1) :], lags, block[f"{col}_first"])
+        head = np.zeros(lags + 1)
+        part = head[block["first_row"] :][: len(own)]
+        part[:] = own[: len(part)]
+        return [factor.ravel(), head, np.array([own.max(), -own.min()])]
+
+    def merge(left: Summary, right: Summary) -> Summary:
+        rows = np.append(left[0], right[0]).reshape(-1, len(left[1]) + 2)
+        factor = np.linalg.qr(rows, mode="r") if len(rows) else rows
+        return [factor.ravel(), left[1] + right[1], np.maximum(left[2], right[2])]
+
+    def finish(n_rows: int, summary: Summary) -> dict:
+        factor, head, extremes = summary
+        return _statistic(factor.reshape(-1, len(head) + 2), head, n_rows, extremes.sum(), choose_lag, head[0])
+
+    testable = replace(blocks, table=blocks.table.where(F.col("n_rows") >= MIN_VALUES))
+    statistics = testable.reduce(summarise, merge, finish, "used_lag int, n_obs long, tau double")
+    return statistics.withColumn("p_value", _ONE_SERIES.p_value(F.col("tau")))
+
+
 def cointegration_test(
     df: DataFrame, pairs: Mapping[str, tuple[str, str]], keys: Names = KEYS, ts: str = "ts"
 ) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.jobs import trade_feed
+from barloom.operators.autocorrelation import white_noise_test
 from barloom.operators.bars import TICK_ORDER, ohlcv_bars
 from barloom.operators.cleaning import clean_ticks
 from barloom.operators.indicators import add_indicators
 from barloom.operators.outliers import FENCES, approx_fence_summary
 from barloom.operators.profiles import approx_daily_profile
+from barloom.session import new_work_folder
 from barloom.sources.tables import read_table
 
 
@@ -36,3 +39,25 @@ def approx_trade_size_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_tick_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap daily profile of each instrument's trade prices."""
     return approx_daily_profile(clean_ticks(read_table(spark, data_dir, "trade_ticks"), carried=()))
+
+
+def screen_trade_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trades of each hour, and how much of its volume, lie outside the exact fences on trade size."""
+    return trade_feed.screen_trades(read_table(spark, data_dir, "trade_ticks"), new_work_folder(spark, "screening"))
+
+
+def tick_random_walk_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether trade prices are a random walk: a unit-root test, and an autoregression's errors against no change."""
+    return trade_feed.study_random_walk(read_table(spark, data_dir, "trade_ticks"))
+
+
+def tick_size_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether knowing the sizes of the latest trades predicts a trade's price better than their prices alone."""
+    return trade_feed.study_trade_sizes(read_table(spark, data_dir, "trade_ticks"))
+
+
+def tick_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """200 autocorrelations of the price changes from trade to trade, with Ljung-Box tests of the first 20."""
+    ticks = clean_ticks(read_table(spark, data_dir, "trade_ticks"), carried=())
+    tests = white_noise_test(ticks, "price", of_changes=True, order=TICK_ORDER)
+    return tests.withColumnRenamed("n_values", "n_changes")

@@ -5,9 +5,11 @@ from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from barloom.columns import Names
+
 _SUCCESS_MARKER = "_SUCCESS"
 # The entries of a finished or an interrupted write.
-_RESULT_NAMES = "{part-,target=,_temporary,.spark-staging,_SUCCESS}*"
+_RESULT_NAMES = "{part-,target=,outcome=,_temporary,.spark-staging,_SUCCESS}*"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -38,6 +40,12 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(location) or [])
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` in full: absolute and with its scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """``path`` as Spark understands it: absolute, with its scheme, and percent-encoded."""
     file_system, location = _locate(spark, path)
@@ -103,7 +111,7 @@ def parquet_options(df: DataFrame) -> dict[str, bool]:
     return {f"parquet.enable.dictionary#{name}": False for name, kind in df.dtypes if kind == "double"}
 
 
-def write_table(df: DataFrame, folder: str) -> DataFrame:
+def write_table(df: DataFrame, folder: str, partition_by: Names = ()) -> DataFrame:
     """Replace ``folder`` with ``df`` as Parquet and return the written table, which no longer depends on ``df``."""
-    replacing(df, folder).options(**parquet_options(df)).parquet(folder)
+    replacing(df, folder).options(**parquet_options(df)).parquet(folder, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
