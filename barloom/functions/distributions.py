@@ -28,3 +28,9 @@ def student_t_two_sided(t: Column, degrees: Column) -> Column:
 def chi_squared_upper_tail(statistic: Column, degrees: Column) -> Column:
     """The probability of a chi-squared value of at least ``statistic``."""
     return F.when(statistic < math.inf, _special("Gamma", "regularizedGammaQ", degrees / 2, statistic / 2))
+
+
+def variance_ratio_two_sided(ratio: Column, degrees: Column) -> Column:
+    """Twice the smaller tail of the F distribution that has the same ``degrees`` above and below the line."""
+    nearer_end = F.least(ratio, F.lit(1.0)) / (1 + ratio)
+    return F.when(ratio < math.inf, 2 * _special("Beta", "regularizedBeta", nearer_end, degrees / 2, degrees / 2))

@@ -17,14 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from barloom.columns import KEYS, Names
-from barloom.functions.numeric import leading_share
-from barloom.models import arima_estimation
+from barloom.columns import KEYS, Names, named
+from barloom.functions.distributions import normal_cdf
+from barloom.functions.numeric import finite, leading_share
+from barloom.models import arima_estimation, arima_inference
 from barloom.models.arima_estimation import Order, Sample
+from barloom.operators.autocorrelation import Z_95
 from barloom.operators.cleaning import impute_mean
 from barloom.operators.grids import HOURS, Grid, place_on_grid
 from barloom.operators.grouped import extended_schema, spread
 from barloom.operators.reshape import melt
+from barloom.operators.residuals import check_residuals
 
 MIN_OBSERVATIONS = 30
 
@@ -114,15 +117,12 @@ def compare_orders(packed: DataFrame, orders: Sequence[Order], keys: Names = KEY
     """
     fits = []
     for order in orders:
-        terms = F.slice("params", 2, order.p), F.slice("params", 2 + order.p, order.q)
-        ar, ma = (F.slice(F.concat(own, F.lit([0.0, 0.0])), 1, 2) for own in terms)
-        padded = F.concat(F.slice("params", 1, 1), ar, ma, F.slice("params", -1, 1))
         described = {
             "arima_order": F.lit(f"{order.p},{order.d},{order.q}"),
             "n_params": F.lit(order.p + order.q + 2 - order.d),
             "log_likelihood": F.col("log_likelihood") - (0 if order.d else _first_log_density()),
         }
-        fits.append(fit_arima(packed, order).withColumn("params", padded).withColumns(described))
+        fits.append(fit_arima(packed, order).withColumn("params", _padded_params(order)).withColumns(described))
     penalties = {"aic": "2", "bic": "ln(n_obs - 1)", "hqic": "2 * ln(ln(n_obs - 1))"}
     criteria = [f"n_params * {penalty} - 2 * log_likelihood AS {name}" for name, penalty in penalties.items()]
     columns = [*keys, "target", "arima_order", "n_obs", "params", "log_likelihood", *criteria, "n_params"]
@@ -130,6 +130,13 @@ def compare_orders(packed: DataFrame, orders: Sequence[Order], keys: Names = KEY
     return reduce(DataFrame.union, fits).selectExpr(*columns).withColumn("aic_rank", rank).drop("n_params")
 
 
+def _padded_params(order: Order) -> Column:
+    """``params`` with two AR and two MA places, whatever the order."""
+    terms = F.slice("params", 2, order.p), F.slice("params", 2 + order.p, order.q)
+    ar, ma = (F.slice(F.concat(own, F.lit([0.0, 0.0])), 1, 2) for own in terms)
+    return F.concat(F.slice("params", 1, 1), ar, ma, F.slice("params", -1, 1))
+
+
 def _first_log_density() -> Column:
     """The log density of a row's first known value in the long-run distribution of its ARMA(2, 2) ``params``."""
     mean, ar1, ar2, ma1, ma2, noise = (F.col("params")[place] for place in range(6))
@@ -141,6 +148,55 @@ def _first_log_density() -> Column:
     return -(F.ln(2 * math.pi * variance) + F.try_divide(deviation**2, variance)) / 2
 
 
+def coefficient_table(fitted: DataFrame, order: Order, keys: Names = KEYS, observed: bool = False) -> DataFrame:
+    """A row per model and ``term``: its ``estimate`` and ``std_error``, the test against zero and the 95% interval.
+
+    The errors come from the outer products of the scores or, if ``observed``, from the Hessian of the likelihood. They
+    are null where the data cannot tell the terms apart, as when an AR and an MA root cancel. For a root next to the
+    unit circle they are given, but the normal approximation behind the tests is poor.
+    """
+
+    def measure(chunk: pa.RecordBatch, known: list[Sample]) -> list[dict]:
+        errors = arima_inference.standard_errors(known, np.array(chunk["params"].to_pylist()), order, observed)
+        return [{"errors": own} for own in errors]
+
+    model = [*keys, "target"]
+    measured = _extend(fitted, [*model, "n_obs", "params"], "errors array<double>", measure)
+    terms = measured.select("*", F.posexplode(F.lit(arima_inference.terms(order))).alias("place", "term"))
+    values = f"params[place + {order.d}] AS estimate", "nanvl(errors[place], NULL) AS std_error"
+    estimate, error = F.col("estimate"), F.col("std_error")
+    tests = {
+        "z_stat": F.try_divide(estimate, error),
+        "p_value": 2 * normal_cdf(-F.abs(F.try_divide(estimate, error))),
+        "ci_low": estimate - Z_95 * error,
+        "ci_high": estimate + Z_95 * error,
+    }
+    return terms.selectExpr(*model, "term", "n_obs", *values).select("*", *named(tests))
+
+
+def standardized_errors(fitted: DataFrame, order: Order, keys: Names = KEYS) -> DataFrame:
+    """A row per model and known value, by ``error_no``: its one-step ``error`` in standard deviations.
+
+    These grow over a gap, so under the model the errors are independent and standard normal despite the gaps.
+    """
+
+    def measure(chunk: pa.RecordBatch, known: list[Sample]) -> list[dict]:
+        errors = arima_inference.standardized_errors(known, np.array(chunk["params"].to_pylist()), order)
+        return [{"errors": own} for own in errors]
+
+    measured = _extend(fitted, [*keys, "target"], "errors array<double>", measure).repartition(*keys, "target")
+    errors = measured.selectExpr(*keys, "target", "posexplode(errors) AS (error_no, error)")
+    return errors.withColumn("error", finite("error"))
+
+
+def residual_checks(fitted: DataFrame, order: Order, keys: Names = KEYS) -> DataFrame:
+    """``check_residuals`` of the ``standardized_errors`` of stored models, with ``params`` as in ``compare_orders``."""
+    model = [*keys, "target"]
+    checks = check_residuals(standardized_errors(fitted, order, keys), "error", model, "error_no").drop("n_errors")
+    described = {"n_errors": F.col("n_obs") - order.d, "params": _padded_params(order)}
+    return fitted.select(*model, *named(described)).join(checks, model, "left")
+
+
 def arima_predict(fitted: DataFrame, order: Order, start: Column, stop: Column, grid: Grid = HOURS) -> DataFrame:
     """One row per model and grid ``position`` from ``start`` to before ``stop``, at time ``ts``.
 

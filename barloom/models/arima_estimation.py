@@ -36,7 +36,7 @@ class Order:
 
     def process(self, coefficients: np.ndarray) -> kalman.Process:
         """The process of the AR then MA ``coefficients``, of shape (p + q, candidates, series)."""
-        ar, ma = np.zeros((2, max(self.p, self.q), *coefficients.shape[1:]))
+        ar, ma = np.zeros((2, max(self.p, self.q), *coefficients.shape[1:]), coefficients.dtype)
         ar[: self.p], ma[: self.q] = coefficients[: self.p], coefficients[self.p :]
         return kalman.Process(ar, ma, bool(self.d))
 
@@ -57,7 +57,7 @@ class Sample(NamedTuple):
     values: np.ndarray
 
 
-def _align(samples: Sequence[Sample], order: Order, means: Sequence[float]) -> tuple[np.ndarray, np.ndarray]:
+def align(samples: Sequence[Sample], order: Order, means: Sequence[float]) -> tuple[np.ndarray, np.ndarray]:
     """Pad the samples to one length: the gap before each observation, and its change or deviation from the mean."""
     shape = len(samples), max(len(sample.values) for sample in samples)
     gaps, data = np.zeros(shape, dtype=np.int64), np.zeros(shape)
@@ -139,7 +139,7 @@ def estimate(samples: Sequence[Sample], order: Order) -> list[dict]:
     A sample without a likelihood, such as a constant one, gets zero coefficients and is not converged.
     """
     centres = np.array([0.0 if order.d else sample.values.mean() for sample in samples])
-    gaps, data = _align(samples, order, centres)
+    gaps, data = align(samples, order, centres)
     search = _Search(order, gaps, data)
     search.run()
     _, shift, variance = (np.nan_to_num(part[0]) for part in _profile(order, search.points[:, None], gaps, data))
@@ -160,7 +160,7 @@ def predict(
 ) -> list[np.ndarray]:
     """Per sample, the conditional mean at each target position given the observations before that position."""
     means, process = params[:, 0], order.process(params[:, 1:-1].T[:, None])
-    states = kalman.filtered_states(process, *_align(samples, order, means))[:, 0]
+    states = kalman.filtered_states(process, *align(samples, order, means))[:, 0]
     steps = kalman.transition(process)[0][:, :, 0]
     predictions = []
     for row, ((positions, values), wanted) in enumerate(zip(samples, targets)):

@@ -39,8 +39,9 @@ class _Stretch(NamedTuple):
         return _Stretch(*(part[..., times] for part in self))
 
 
-def _blank(size: int, width: int, batch: tuple[int, ...]) -> _Stretch:
-    return _Stretch(*(np.zeros(shape + batch) for shape in [(size, width), (size, size), (width, width), ()]))
+def _blank(process: Process, width: int, n_times: int) -> _Stretch:
+    size, batch, kind = len(process.ar), (*process.ar.shape[1:], n_times), process.ar.dtype
+    return _Stretch(*(np.zeros(shape + batch, kind) for shape in [(size, width), (size, size), (width, width), ()]))
 
 
 def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -108,7 +109,7 @@ def _join_prefixes(stretches: _Stretch) -> _Stretch:
 def transition(process: Process) -> tuple[np.ndarray, np.ndarray]:
     """One grid step of (state, observed value): its matrix and the covariance of its noise."""
     size = len(process.ar)
-    step = np.zeros((size + 1, size + 1, *process.ar.shape[1:]))
+    step = np.zeros((size + 1, size + 1, *process.ar.shape[1:]), process.ar.dtype)
     step[:size, 0], step[size, 0], step[size, size] = process.ar, 1, process.integrated
     step[range(size - 1), range(1, size)] = 1
     loading = np.concatenate([process.ar + process.ma, np.ones_like(process.ar[:1])])
@@ -122,7 +123,7 @@ def _stationary_start(process: Process, width: int) -> _Stretch:
     batch = step.shape[:-2]
     lyapunov = np.eye(size * size) - np.einsum("...ik,...jl->...ijkl", step, step).reshape(*batch, size * size, -1)
     spread = np.linalg.solve(lyapunov, noise.reshape(*batch, -1, 1)).reshape(*batch, 1, size, size)
-    return _blank(size, width, (*batch, 1))._replace(spread=np.moveaxis(spread, (-2, -1), (0, 1)))
+    return _blank(process, width, 1)._replace(spread=np.moveaxis(spread, (-2, -1), (0, 1)))
 
 
 def _jumps(process: Process, lengths: np.ndarray) -> list[np.ndarray]:
@@ -154,7 +155,7 @@ def _filter(process: Process, gaps: np.ndarray, data: np.ndarray, length: int) -
     lengths, which = np.unique(gaps, return_inverse=True)
     jumps, which = _jumps(process, lengths), which + len(lengths) * np.arange(len(gaps))[:, None, None]
 
-    move, spread, cost, log_det = _blank(size, size + len(data), (*process.ar.shape[1:], gaps.shape[1]))
+    move, spread, cost, log_det = _blank(process, size + len(data), gaps.shape[1])
     move[range(size), range(size)] = 1
     for time in range(length):
         step, noise = (part.take(which[..., time], axis=-1) for part in jumps)
@@ -181,3 +182,16 @@ def filtered_states(process: Process, gaps: np.ndarray, values: np.ndarray) -> n
     size = len(process.ar)
     prefixes = _join_prefixes(_filter(process, gaps, values[None], length=1))
     return _join(_stationary_start(process, size + 1), prefixes).move[:, size]
+
+
+def innovations(process: Process, gaps: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The one-step error of every observation in each ``data`` column, and its variance for noise of unit variance."""
+    size = len(process.ar)
+    start = _stationary_start(process, size + len(data))
+    after = _join(start, _join_prefixes(_filter(process, gaps, data, length=1)))
+    move, spread = (np.concatenate([first, later[..., :-1]], axis=-1) for first, later in zip(start[:2], after[:2]))
+    lengths, which = np.unique(gaps, return_inverse=True)
+    which = which + len(lengths) * np.arange(len(gaps))[:, None]
+    view, noise = (part[size:].take(which, axis=-1) for part in _jumps(process, lengths))
+    variances = _dot(_dot(view, spread), _transposed(view))[0, 0] + noise[0, size]
+    return data[:, None] - _dot(view, move[:, size:])[0], variances

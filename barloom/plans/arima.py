@@ -1,9 +1,12 @@
 """Fitting, forecasting with and backtesting ARIMA models."""
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.columns import PANEL_KEYS
+from barloom.columns import PANEL_KEYS, Names
 from barloom.forecasters.price_range import RANGE_ORDER, RANGE_TARGETS, TARGET_KEYS
 from barloom.functions.numeric import leading_share
 from barloom.jobs.studies import arima_holdout, identify_orders, report_rolling_origins
@@ -38,6 +41,32 @@ def _monthly_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return standardize(inputs.panel_changes(spark, data_dir), {"level": "price"}, **MONTHLY)
 
 
+def _close_grids(spark: SparkSession, data_dir: str) -> DataFrame:
+    closes = _standardized_closes(spark, data_dir).dropna(subset=["z_score"]).withColumn("currency", F.lit("NONE"))
+    return arima.pack_series(closes, {"close": "z_score"}, HOURS, _HOURLY_TRAIN_SHARE, PANEL_KEYS)
+
+
+def _monthly_grids(spark: SparkSession, data_dir: str, col: str) -> DataFrame:
+    values = _monthly_measures(spark, data_dir).dropna(subset=[col])
+    return arima.pack_series(values, {col: col}, MONTH_ENDS, _MONTHLY_TRAIN_SHARE, **MONTHLY)
+
+
+def _summarize_all_models(
+    spark: SparkSession, data_dir: str, summarize: Callable[[DataFrame, Order, Names], DataFrame]
+) -> DataFrame:
+    """Fit and store the hourly and monthly models of the other plans, and ``summarize`` those of each order."""
+    bars = inputs.bars(spark, data_dir).withColumn("currency", F.lit("NONE"))
+    grids = {
+        RANGE_ORDER: arima.pack_series(bars, RANGE_TARGETS, keys=PANEL_KEYS),
+        _ARMA: _close_grids(spark, data_dir).unionByName(_monthly_grids(spark, data_dir, "normalized_change")),
+        _MONTHLY_ORDERS["level"]: _monthly_grids(spark, data_dir, "level"),
+    }
+    fits = [arima.fit_arima(packed, order).withColumn("order", F.lit(str(order))) for order, packed in grids.items()]
+    models = write_table(reduce(DataFrame.unionByName, fits), new_work_folder(spark, "arima-models"))
+    summaries = [summarize(models.where(F.col("order") == str(order)), order, PANEL_KEYS) for order in grids]
+    return reduce(DataFrame.unionByName, summaries).withColumnRenamed("target", "measure")
+
+
 def high_low_arima_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ARIMA(1,1,1) parameters of every instrument's hourly highs and lows."""
     return _high_low_models(spark, data_dir).selectExpr(
@@ -92,11 +121,23 @@ def identify_arima_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arima_order_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of three ARIMA orders fits each hourly close and monthly series best, by their information criteria."""
-    closes = _standardized_closes(spark, data_dir).dropna(subset=["z_score"]).withColumn("currency", F.lit("NONE"))
-    grids = arima.pack_series(closes, {"close": "z_score"}, HOURS, _HOURLY_TRAIN_SHARE, PANEL_KEYS)
-    for col in _MONTHLY_ORDERS:
-        values = _monthly_measures(spark, data_dir).dropna(subset=[col])
-        grids = grids.unionByName(arima.pack_series(values, {col: col}, MONTH_ENDS, _MONTHLY_TRAIN_SHARE, **MONTHLY))
+    monthly = (_monthly_grids(spark, data_dir, col) for col in _MONTHLY_ORDERS)
+    grids = reduce(DataFrame.unionByName, monthly, _close_grids(spark, data_dir))
     orders = [RANGE_ORDER, *_MONTHLY_ORDERS.values()]
     packed = cut_lineage(spread(grids, [*PANEL_KEYS, "target"]))
     return arima.compare_orders(packed, orders, PANEL_KEYS).withColumnRenamed("target", "measure")
+
+
+def arima_coefficient_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which terms of the hourly and monthly ARIMA models matter: their standard errors, tests and 95% intervals."""
+    return _summarize_all_models(spark, data_dir, arima.coefficient_table)
+
+
+def arima_residual_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the errors of the hourly and monthly ARIMA models are independent, normal and of constant variance."""
+    return _summarize_all_models(spark, data_dir, arima.residual_checks)
+
+
+def high_low_arima_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A second opinion on the coefficients of the high and low models, with errors from the likelihood's curvature."""
+    return arima.coefficient_table(_high_low_models(spark, data_dir), RANGE_ORDER, observed=True)

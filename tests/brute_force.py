@@ -37,6 +37,11 @@ def chi_squared_tail(statistic: float, degrees: int) -> float:
     return 1 - scale * _integral(lambda root: root ** (degrees - 1) * np.exp(-(root**2) / 2), min(statistic**0.5, 20))
 
 
+def variance_ratio_two_sided(ratio: float, degrees: int) -> float:
+    """With equal degrees of freedom, an F value maps to a Student t value (Cacoullos, 1965)."""
+    return t_two_sided(math.sqrt(degrees) / 2 * (ratio**0.5 - ratio**-0.5), degrees)
+
+
 def ols(design: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
     """Coefficients, their standard errors and the residual sum of squares."""
     inverse = np.linalg.pinv(design)
@@ -109,7 +114,17 @@ def walk_forward(features: np.ndarray, labels: np.ndarray, min_train: int) -> di
 
 
 def kalman_filter(grid: np.ndarray, params: np.ndarray, integrated: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Step through a grid with NaN gaps in Harvey's state-space form; returns predictions and the log-likelihood.
+    """The predictions of ``kalman_steps``, and the log-likelihood."""
+    predictions, variances = kalman_steps(grid, params, integrated)
+    return predictions, np.nansum(log_densities(grid, predictions, variances), axis=1)
+
+
+def log_densities(grid: np.ndarray, means: np.ndarray, variances: np.ndarray) -> np.ndarray:
+    return -(np.log(2 * np.pi * variances) + (grid - means) ** 2 / variances) / 2
+
+
+def kalman_steps(grid: np.ndarray, params: np.ndarray, integrated: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Step through a grid with NaN gaps in Harvey's state-space form; returns predictions and their error variances.
 
     Each row of ``params`` is a mean, as many AR as MA coefficients, and a noise variance.
     """
@@ -129,17 +144,16 @@ def kalman_filter(grid: np.ndarray, params: np.ndarray, integrated: bool) -> tup
 
     first = np.flatnonzero(~np.isnan(grid))[0] + 1 if integrated else 0
     state[:, size] = grid[first - 1] if integrated else 0
-    predictions, log_likelihood = np.full((count, len(grid)), np.nan), np.zeros(count)
+    predictions, variances = np.full((2, count, len(grid)), np.nan)
     for at in range(first, len(grid)):
         predictions[:, at] = mean + state @ view
         if not np.isnan(grid[at]):
             error, covariance = grid[at] - predictions[:, at], spread @ view
-            error_variance = covariance @ view
-            log_likelihood -= (np.log(2 * np.pi * error_variance) + error**2 / error_variance) / 2
+            error_variance = variances[:, at] = covariance @ view
             state = state + covariance * (error / error_variance)[:, None]
             spread = spread - covariance[:, :, None] * covariance[:, None] / error_variance[:, None, None]
         state, spread = (step @ state[..., None])[..., 0], step @ spread @ step.mT + noise
-    return predictions, log_likelihood
+    return predictions, variances
 
 
 def is_admissible(params: np.ndarray) -> bool:
