@@ -8,15 +8,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.forecasters.base import DEFAULT_MODEL_NAME
-from barloom.jobs import enrich, exploration, forecasting, ingest
+from barloom.jobs import enrich, exploration, forecasting, ingest, trade_feed
 from barloom.jobs.full_run import ForecastRun
 from barloom.jobs.refresh import refresh_files
+from barloom.operators.charts import chart_summary
 from barloom.operators.horizons import UNIT_HOURS
 from barloom.plans.catalog import all_plans
 from barloom.session import build_session
 from barloom.sources.downloads import LOOKBACK_DAYS, read_daily_batches
 from barloom.sources.exports import read_daily_quotes, type_daily_quotes
 from barloom.sources.folders import write_table
+from barloom.sources.series_store import read_published
 from barloom.sources.tables import SCHEMAS, read_table
 from barloom.sources.vendor_files import read_landed_files, watch_landed_files
 from barloom.streaming.bars import BarHistory, VendorFileHistory
@@ -42,6 +44,8 @@ _ARGUMENTS = {
     "monthly_files": {"help": "folder of monthly CSV exports, each named after its instrument"},
     "bar_files": {"help": "folder of CSV files of plain bars, each named after its instrument"},
     "instrument_files": {"help": "enriched CSV file named after its instrument, or a folder of them"},
+    "trades": {"help": "Parquet table of trades"},
+    "instruments": {"help": "Parquet table of instruments"},
     "requests": {"help": "Parquet table of forecast requests"},
     "vendor_files": {"help": "folder of vendor CSV files"},
     "enriched": {"help": "folder of enriched bars, CSV or Parquet"},
@@ -55,6 +59,10 @@ _ARGUMENTS = {
     "--lookback-days": {"type": int, "default": LOOKBACK_DAYS, "help": "length of the period (default: %(default)s)"},
     "--every": {"help": "keep running and look for files at this interval, such as '1 minute'"},
     "--files-per-batch": {"type": int, "default": 1000, "help": "(default: %(default)s)"},
+    "--buckets": {"type": int, "help": "number of files (default: the session's shuffle partitions)"},
+    "--metals": {"nargs": "+", "help": "names of metals (default: all on offer)"},
+    "--days": {"type": int, "default": 7, "help": "how many days to forecast (default: %(default)s)"},
+    "--shared-name": {"default": forecasting.SHARED_MODEL_NAME, "help": "model name (default: %(default)s)"},
     "--name": {"default": DEFAULT_MODEL_NAME, "help": "model name (default: %(default)s)"},
     "--value": {"type": int, "default": 24, "help": "how many units to forecast (default: %(default)s)"},
     "--unit": {"choices": list(UNIT_HOURS), "default": "h", "help": "hours or days (default: %(default)s)"},
@@ -77,7 +85,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _stack(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Combine separately landed batches into one CSV history in which the earliest batch wins."""
-    return ingest.stack_batches(spark, read_daily_batches(spark, args.batches), args.output)
+    return ingest.stack_batches(read_daily_batches(spark, args.batches), args.output)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -117,6 +125,21 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return table.read()
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the clean history by instrument and time, in place of the one published before."""
+    return ingest.publish_history(_read(spark, "hourly_bars", args.downloads), args.table, args.buckets)
+
+
+def _chart(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write the figures for every instrument's price chart from a published history."""
+    return write_table(chart_summary(read_published(spark, args.table)), args.output)
+
+
+def _screen(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Quarantine the trades whose size lies outside their instrument's interquartile fences."""
+    return trade_feed.screen_trades(_read(spark, "trade_ticks", args.trades), args.output)
+
+
 def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Bring a live table up to date with the files that have arrived since the last time."""
     kind, feed = _LIVE_TABLES[args.kind]
@@ -140,6 +163,24 @@ def _forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return write_table(forecasting.forecast_close(enriched, args.models, args.name, args.value, args.unit), args.output)
 
 
+def _train_shared(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Train and save one close model for all instruments."""
+    enriched = forecasting.read_enriched(spark, args.enriched)
+    return forecasting.train_shared_model(enriched, args.models, args.shared_name)
+
+
+def _forecast_shared(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Forecast every instrument, new and short ones too, with the saved shared model."""
+    settings = args.models, args.output, args.shared_name, args.value, args.unit
+    return forecasting.forecast_shared_close(forecasting.read_enriched(spark, args.enriched), *settings)
+
+
+def _forecast_metals(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Forecast the price of metals day by day with saved models."""
+    tables = forecasting.read_enriched(spark, args.enriched), _read(spark, "instruments", args.instruments)
+    return forecasting.forecast_metals(*tables, args.models, args.output, args.metals, args.days, args.name)
+
+
 def _forecast_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train on enriched CSV files of one instrument each, save the models and write their forecast as Parquet."""
     settings = args.models, args.name, args.value, args.unit
@@ -172,9 +213,15 @@ _COMMANDS = {
     "audit": (_audit, ["vendor_files", "output"]),
     "explore": (_explore, ["data_dir", "output", "--daily-files"]),
     "merge": (_merge, ["downloads", "table"]),
+    "publish": (_publish, ["downloads", "table", "--buckets"]),
+    "chart": (_chart, ["table", "output"]),
+    "screen": (_screen, ["trades", "output"]),
     "follow": (_follow, ["kind", "inbox", "table", "--every", "--files-per-batch"]),
     "train": (_train, ["enriched", "models", "--name"]),
     "forecast": (_forecast, ["enriched", "models", "output", "--name", "--value", "--unit"]),
+    "train-shared": (_train_shared, ["enriched", "models", "--shared-name"]),
+    "forecast-shared": (_forecast_shared, ["enriched", "models", "output", "--shared-name", "--value", "--unit"]),
+    "metals": (_forecast_metals, ["enriched", "instruments", "models", "output", "--metals", "--days", "--name"]),
     "forecast-files": (_forecast_files, ["instrument_files", "models", "output", "--name", "--value", "--unit"]),
     "answer": (_answer, ["requests", "enriched", "models", "output", "--name"]),
     "run": (_run, ["downloads", "output", "--end", "--lookback-days", "--name", "--value", "--unit"]),

@@ -1,18 +1,18 @@
 """Turning overlapping downloads into a bar history: rebuilt in full, or kept as a stored table."""
 
-from collections.abc import Mapping
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.columns import BAR_KEYS, BAR_SCHEMA, BAR_VALUES, doubles
 from barloom.functions.times import Moment, timestamp
-from barloom.operators.cleaning import coerce_numeric, dedupe_keep_first, drop_incomplete, first_arrivals, union_batches
+from barloom.operators.cleaning import clean_bars, coerce_numeric, dedupe_keep_first, drop_incomplete, first_arrivals
 from barloom.operators.ordering import number_rows
 from barloom.operators.slices import filter_time_range
 from barloom.sources.downloads import LOOKBACK_DAYS, read_bar_batches
 from barloom.sources.series_csv import read_series_csv, write_series
+from barloom.sources.series_store import publish_series, read_published
 from barloom.sources.stored_table import StoredTable
 
 INGESTED_SCHEMA = f"{BAR_SCHEMA}, chunk_no int, row_no long"
@@ -37,22 +37,27 @@ def ingest_downloads(
     return read_series_csv(spark, output_folder, INGESTED_SCHEMA)
 
 
-def stack_batches(spark: SparkSession, batches: Mapping[date, DataFrame], output_folder: str) -> DataFrame:
-    """Write separately downloaded batches as one CSV history, and return what that reads back as.
+def stack_batches(batches: DataFrame, output_folder: str) -> DataFrame:
+    """Write downloads that came in batches, each with its ``batch_date``, as one CSV history, and read that back.
 
     A bar comes whole from the earliest batch that holds it, and there from the lowest ``bar_id``. ``n_batches`` and
     ``n_copies`` count the batches and the rows that hold it. If all batches are empty, nothing is written.
     """
-    days = sorted(batches)
-    dated = [batches[day].select(*BAR_KEYS, F.lit(day).alias("batch_date"), "bar_id", *BAR_VALUES) for day in days]
-    if not dated or (stacked := union_batches(dated)).isEmpty():
+    spark, rows = batches.sparkSession, batches.select(*BAR_KEYS, "batch_date", "bar_id", *BAR_VALUES)
+    if rows.isEmpty():
         return spark.createDataFrame([], STACKED_SCHEMA)
-    per_batch = dedupe_keep_first(stacked, "bar_id", [*BAR_KEYS, "batch_no"], n_copies=F.count("*"))
-    winners = dedupe_keep_first(per_batch, "batch_no", n_batches=F.count("*"), n_copies=F.sum("n_copies"))
-    write_series(number_rows(coerce_numeric(winners)).drop("batch_no", "n_rows"), output_folder, clustered=True)
+    per_batch = dedupe_keep_first(rows, "bar_id", [*BAR_KEYS, "batch_date"], n_copies=F.count("*"))
+    winners = dedupe_keep_first(per_batch, "batch_date", n_batches=F.count("*"), n_copies=F.sum("n_copies"))
+    write_series(number_rows(coerce_numeric(winners)).drop("n_rows"), output_folder, clustered=True)
     return read_series_csv(spark, output_folder, STACKED_SCHEMA)
 
 
+def publish_history(downloads: DataFrame, folder: str, buckets: int | None = None) -> DataFrame:
+    """Publish the clean bars, so that all later analyses are spared both the cleaning and the shuffle by instrument."""
+    publish_series(clean_bars(downloads), folder, buckets)
+    return read_published(downloads.sparkSession, folder)
+
+
 def first_arrival_table(spark: SparkSession, folder: str) -> StoredTable:
     """A history whose rows never change, with the ``batch_week`` that brought each."""
     schema = f"series_id string, ts timestamp_ntz, bar_id long, {doubles(BAR_VALUES)}, batch_week date"

@@ -8,6 +8,7 @@ from barloom.functions.times import on_utc_clock
 from barloom.jobs import enrich, ingest
 from barloom.jobs.refresh import refresh_files
 from barloom.operators import profiles
+from barloom.operators.charts import chart_summary
 from barloom.operators.cleaning import clean_bars
 from barloom.operators.ordering import number_rows
 from barloom.operators.slices import filter_time_range
@@ -38,7 +39,7 @@ def stack_download_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's downloads, landed apart, as one ordered history per instrument in which the earliest batch wins."""
     folder = new_work_folder(spark, "batches")
     land_daily_batches(read_table(spark, data_dir, "hourly_bars"), f"{folder}/landing")
-    history = ingest.stack_batches(spark, read_daily_batches(spark, f"{folder}/landing"), f"{folder}/history")
+    history = ingest.stack_batches(read_daily_batches(spark, f"{folder}/landing"), f"{folder}/history")
     return history.select(*BAR_KEYS, *history.drop(*BAR_KEYS).columns)
 
 
@@ -121,3 +122,9 @@ def refresh_instrument_files(spark: SparkSession, data_dir: str) -> DataFrame:
     lengths = cut_lineage(old.groupBy("series_id").agg(F.count("*").alias("n_old_bars")))
     new = refresh_files(read_table(spark, data_dir, "hourly_bars"), *folders, inputs.AS_OF)
     return new.join(lengths, "series_id", "left").fillna({"n_old_bars": 0})
+
+
+def publish_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures for each instrument's price chart over five periods, from a history stored by instrument and time."""
+    history = ingest.publish_history(read_table(spark, data_dir, "hourly_bars"), new_work_folder(spark, "published"))
+    return chart_summary(history)

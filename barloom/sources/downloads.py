@@ -1,13 +1,12 @@
 """Hourly bars as the vendor's calls returned them: overlapping chunks of a trailing period."""
 
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.times import periods_between, timestamp
 from barloom.operators.slices import filter_time_range
-from barloom.sources.folders import matching_names
 from barloom.sources.tables import SCHEMAS
 
 # The vendor serves hourly bars for the last 730 days, at most 60 days per call.
@@ -31,7 +30,6 @@ def land_daily_batches(downloads: DataFrame, folder: str) -> None:
     dated.write.mode("append").partitionBy("batch_date").parquet(folder)
 
 
-def read_daily_batches(spark: SparkSession, folder: str) -> dict[date, DataFrame]:
-    """The batches of a landing folder, by their day."""
-    reader, names = spark.read.schema(SCHEMAS["hourly_bars"]), matching_names(spark, f"{folder}/batch_date=*")
-    return {date.fromisoformat(name.removeprefix("batch_date=")): reader.parquet(f"{folder}/{name}") for name in names}
+def read_daily_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of all batches of a landing folder with their ``batch_date``, in one scan however many there are."""
+    return spark.read.schema(f"{SCHEMAS['hourly_bars']}, batch_date date").parquet(folder)

@@ -3,7 +3,7 @@
 import json
 import re
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -75,14 +75,23 @@ def test_ingest_can_be_rerun_and_writes_nothing_without_rows(spark, awkward_dir,
 
 
 def test_stacking_ignores_empty_batches_and_the_order_of_columns(spark, awkward_dir, defined, tmp_path):
-    downloads, folder = read_table(spark, awkward_dir, "hourly_bars"), tmp_path / "history"
-    batches = {date(2020, 1, 1): downloads.limit(0)}
-    assert ingest.stack_batches(spark, batches, str(folder)).isEmpty() and not folder.exists()
+    downloads, folder, landing = read_table(spark, awkward_dir, "hourly_bars"), tmp_path / "history", f"{tmp_path}/in"
+    write_table(downloads.limit(0), f"{landing}/batch_date=2020-01-01")
+    assert ingest.stack_batches(read_daily_batches(spark, landing), str(folder)).isEmpty() and not folder.exists()
     for at, (day,) in enumerate(downloads.selectExpr("date(fetched_at)").distinct().collect()):
         columns = downloads.columns[at:] + downloads.columns[:at]
-        batches[day] = downloads.where(F.expr("date(fetched_at)") == day).select(columns)
+        write_table(downloads.where(F.expr("date(fetched_at)") == day).select(columns), f"{landing}/batch_date={day}")
     expected = defined("stack_download_batches", awkward_dir)
-    assert_same_rows(ingest.stack_batches(spark, batches, str(folder)).select(*expected), expected)
+    assert_same_rows(ingest.stack_batches(read_daily_batches(spark, landing), str(folder)).select(*expected), expected)
+
+
+def test_any_number_of_batches_is_one_scan(spark, awkward_dir, tmp_path):
+    downloads = read_table(spark, awkward_dir, "hourly_bars").selectExpr("*", "int(bar_id % 30) AS day")
+    land_daily_batches(downloads.withColumn("fetched_at", F.expr("ts - day * INTERVAL 1 DAY")).limit(90), str(tmp_path))
+    batches = read_daily_batches(spark, str(tmp_path))
+    assert len(list(tmp_path.glob("batch_date=*"))) > 40
+    assert explained(batches).count("ReadSchema") == 1
+    assert batches.where("batch_date = date(fetched_at)").count() == 90
 
 
 def test_weekly_merge_resumes_in_the_middle_of_a_week(spark, awkward_dir, defined, tmp_path):
@@ -237,6 +246,25 @@ def test_every_request_is_answered_or_refused_once(spark, awkward_dir, enriched,
     assert _counts(spark, tmp_path / "refused", "refusal") == refusals
 
 
+def test_a_metal_has_the_forecast_of_its_leading_instrument(spark, enriched, models_dir, tmp_path):
+    metals = {"MAIN": " Gold", "main": "gold", "ENDS-OFF-GRID": "SILVER", "NEW-YEAR": "tin", "UNQUOTED": "zinc"}
+    instruments = spark.createDataFrame(list(metals.items()), "series_id string, metal string")
+    tables = enriched, instruments, str(models_dir), str(tmp_path)
+    answers = to_pandas(forecasting.forecast_metals(*tables, days=2))
+    hours = to_pandas(forecasting.forecast_close(enriched, str(models_dir), value=48))
+    leaders, expected = {"MAIN": "gold", "ENDS-OFF-GRID": "silver"}, []
+    for row in hours[hours.series_id.isin(leaders) & (hours.step_no % 24 == 0)].itertuples():
+        prices = row.last_close, row.close_forecast, 100 * (row.close_forecast / row.last_close - 1)
+        expected.append((leaders[row.series_id], row.step_no // 24, row.series_id, "ok", row.ts, *prices))
+    assert_rows(answers[answers.metal != "tin"], expected)
+    tin = answers[answers.metal == "tin"]
+    assert tin.status.tolist() == ["no_model"] * 2 and tin[["close_forecast", "move_pct"]].isna().all(axis=None)
+
+    fewer = forecasting.forecast_metals(*tables, ["gold ", "GOLD", "Zinc", "wood"], days=1)
+    assert_same_rows(fewer, answers[(answers.metal == "gold") & (answers.day_no == 1)], rtol=0, atol=0)
+    assert _counts(spark, tmp_path / "refused", "metal") == {"zinc": 1, "wood": 1}
+
+
 class _OverallMean:
     """A forecaster that shares nothing with the library's own but the four methods."""
 
