@@ -48,3 +48,52 @@ SELECT page_id, host, path, arg_max(domain || prefix, length(domain || prefix))
 FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
 GROUP BY page_id, host, path
 """
+
+SIMILARITY_COMPONENTS = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS lowered,
+           regexp_extract_all(lowered, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), words AS (
+    SELECT doc_id, len(words) AS n_words, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM texts
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id,
+           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS s
+    FROM words QUALIFY place <= greatest(n_words - 3, 1)
+), sizes AS MATERIALIZED (
+    SELECT doc_id, count(DISTINCT s) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), links AS MATERIALIZED (
+    SELECT src, dst, shared, a.n + b.n - shared AS either
+    FROM (SELECT a.doc_id AS src, b.doc_id AS dst, count(*) AS shared FROM shingles a JOIN shingles b USING (s)
+          GROUP BY ALL)
+    JOIN sizes a ON a.doc_id = src JOIN sizes b ON b.doc_id = dst
+    WHERE 100 * shared >= 85 * either
+), reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, dst FROM reached JOIN links ON src = other
+)
+SELECT doc_id, n AS n_shingles, (SELECT min(other) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
+       coalesce((SELECT min(dst) FROM links WHERE src = doc_id AND shared = either), doc_id) AS set_id
+FROM sizes
+"""
+
+INFILLING_REPORT = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS body, length(body) AS n,
+           list_transform([1, 9, 17, 25], lambda place: ('0x' || substr(sha256('1:' || doc_id), place, 8))::BIGINT) AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+           CASE WHEN n = 0 OR regexp_matches(body, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+), marked AS (
+    SELECT *, '<P>' || substr(body, 1, low) AS p, '<M>' || substr(body, low + 1, high - low) AS m,
+           '<S>' || substr(body, high + 1) AS s
+    FROM cut
+)
+SELECT doc_id, n, form, IF(form = 'plain', NULL, low) AS prefix_chars,
+       IF(form = 'plain', NULL, high - low) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN p || s || m WHEN 'spm' THEN s || p || m ELSE body END) AS output_sha256,
+       sha256(body) AS restored_sha256
+FROM marked
+"""

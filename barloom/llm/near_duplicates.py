@@ -18,16 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.arrays import bounded_batches, list_array, runs
+from barloom.llm.arrays import bounded_batches, list_array
 from barloom.llm.dart_minhash import band_keys, numbered_shingles, shingle_hashes, signatures, weighted_sets
 from barloom.llm.graphs import connected_components
 from barloom.llm.tables import digest, filter_by_ids, text_or_empty
+from barloom.llm.tiles import LINK_SCHEMA, ROW_BYTES, shared_counts, similar_pairs, spanning_links
 from barloom.session import cut_lineage
 
 _BATCH_BYTES = 1 << 20
-_MATRIX_CELLS = 1 << 22
-# What a text weighs in a block besides its bytes, which bounds the rows of a tile as well as its size.
-_ROW_BYTES = 2048
 
 
 @dataclass(frozen=True)
@@ -123,7 +121,7 @@ def _compare_with_pivots(members: DataFrame, texts: DataFrame, likeness: Likenes
     pairs = members.join(texts, "doc_id").withColumn("pivot", F.explode(pivots))
     pairs = pairs.withColumn("buckets", F.expr("filter(shared, band -> band.pivot = pivot).bucket"))
     both = pairs.join(texts.toDF("pivot", "pivot_text"), "pivot").selectExpr(
-        "doc_id", "pivot", "buckets", f"bigint(length(text)) + {_ROW_BYTES} AS load", "text", "pivot_text"
+        "doc_id", "pivot", "buckets", f"bigint(length(text)) + {ROW_BYTES} AS load", "text", "pivot_text"
     )
     return both.mapInArrow(compare, "doc_id long, pivot long, buckets array<long>, load long, similarity double")
 
@@ -144,8 +142,8 @@ def _links_in_tiles(members: DataFrame, texts: DataFrame, likeness: Likeness) ->
     """
 
     def link(tile: pa.Table) -> pa.Table:
-        shingles = numbered_shingles(tile["text"].combine_chunks(), likeness.shingle_words)
-        return _spanning_links(_similar_pairs(*shingles, likeness.threshold), tile["class_id"].to_numpy())
+        shared = shared_counts(*numbered_shingles(tile["text"].combine_chunks(), likeness.shingle_words))
+        return spanning_links(similar_pairs(shared, likeness.threshold), tile["class_id"].to_numpy())
 
     outsider, similarity = F.col("outsider"), F.col("similarity")
     outer, inner = (F.sum(side.cast("int") * F.col("load")) / likeness.block_bytes for side in (outsider, ~outsider))
@@ -168,31 +166,4 @@ def _links_in_tiles(members: DataFrame, texts: DataFrame, likeness: Likeness) ->
         F.explode(F.sequence(F.when(outsider, -n_inner).otherwise(0), n_outer - 1)).alias("partner"),
     )
     tiles = placed.withColumns({"block": F.least("block", "partner"), "partner": F.greatest("block", "partner")})
-    return tiles.groupBy("bucket", "block", "partner").applyInArrow(link, "src long, dst long")
-
-
-def _similar_pairs(hashes: np.ndarray, offsets: np.ndarray, threshold: float) -> np.ndarray:
-    """Which of the sets are similar enough, from the product of their incidence matrix with itself."""
-    sizes, order = np.diff(offsets), np.argsort(hashes)
-    _, holders = runs(hashes[order])
-    rows = np.repeat(np.arange(len(sizes)), sizes)[order][np.repeat(holders > 1, holders)]
-    holders = holders[holders > 1]
-    columns = np.repeat(np.arange(len(holders)), holders)
-
-    shared, step = np.zeros((len(sizes), len(sizes)), np.int32), _MATRIX_CELLS // len(sizes)
-    for first in range(0, len(holders), step):
-        part = slice(*np.searchsorted(columns, [first, first + step]))
-        incidence = np.zeros((len(sizes), min(step, len(holders) - first)), np.float32)
-        incidence[rows[part], columns[part] - first] = 1
-        shared += (incidence @ incidence.T).astype(np.int32)
-    return np.array([common / (size + sizes - common) >= threshold for size, common in zip(sizes, shared)])
-
-
-def _spanning_links(similar: np.ndarray, classes: np.ndarray) -> pa.Table:
-    """The fewest links that join the classes of all similar pairs."""
-    classes, links = classes.copy(), []
-    for row in (similar & (classes[:, None] != classes)).any(axis=1).nonzero()[0]:
-        others = np.setdiff1d(classes[similar[row]], classes[row])
-        links += [{"src": classes[row], "dst": other} for other in others]
-        classes[np.isin(classes, others)] = classes[row]
-    return pa.Table.from_pylist(links, pa.schema({"src": pa.int64(), "dst": pa.int64()}))
+    return tiles.groupBy("bucket", "block", "partner").applyInArrow(link, LINK_SCHEMA)

@@ -4,18 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.llm.chat import format_conversations
+from barloom.llm.fill_in_middle import fill_in_middle, restored_text
+from barloom.llm.jaccard_join import jaccard_components
 from barloom.llm.near_duplicates import near_duplicate_classes
 from barloom.llm.neighbours import build_index, search_index
 from barloom.llm.packing import pack_documents
 from barloom.llm.piece_model import PieceModel
 from barloom.llm.quality import BASE_RULES, judge_quality
 from barloom.llm.repeated_spans import remove_repeated_spans
+from barloom.llm.scans import with_totals
 from barloom.llm.sentence_pieces import decode_pieces, encode_pieces, piece_count
 from barloom.llm.sharding import assign_shards, equal_text_links
 from barloom.llm.tables import read_corpus_table, text_or_empty, tokenizer_file
 from barloom.llm.token_files import read_token_files, write_token_files
 from barloom.llm.url_filter import filter_urls, rule_table
+from barloom.llm.vector_codes import encode_vectors, finite_vectors, train_codebooks
 from barloom.session import new_work_folder
+from barloom.sources.folders import write_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -102,3 +107,36 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     write_token_files(read_corpus_table(spark, data_dir, "documents"), folder, tokenizer_file(BYTE_TOKENIZER), end_id=0)
     written = read_token_files(spark, folder, as_bytes=True)
     return written.selectExpr("doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def similarity_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of four-word shingles, and its component among the pairs that share 85% of theirs."""
+    return jaccard_components(read_corpus_table(spark, data_dir, "documents"))
+
+
+def infilling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for filling in the middle, with digests of the new text and of what it restores to."""
+    return fill_in_middle(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        F.col("prefix_units").alias("prefix_chars"),
+        F.col("middle_units").alias("middle_chars"),
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored_text(), 256).alias("restored_sha256"),
+    )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each finite embedding as a code of 16 bytes, with its error, that of its label and the codebooks' digest."""
+    vectors = finite_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+    codebooks = train_codebooks(vectors)
+    encoded = encode_vectors(vectors, codebooks).select("vec_id", "label", "code", "error")
+    codes = write_table(encoded, new_work_folder(spark, "codes"))
+    return with_totals(codes, "label", "vec_id", label_error=(F.sum, F.col("error"))).select(
+        "vec_id",
+        F.translate(F.hex("code"), "ABCDEF", "abcdef").alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.digest()).alias("codebooks_sha256"),
+    )

@@ -1,4 +1,6 @@
-"""Running sums and row numbers over groups of any size, in DataFrame operations only."""
+"""Totals, running sums and row numbers over groups of any size, in DataFrame operations only."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,6 +8,22 @@ from pyspark.sql import functions as F
 from barloom.columns import Names
 
 
+def with_totals(df: DataFrame, key: str, salt_by: str, **totals: tuple[Callable, Column]) -> DataFrame:
+    """Add, for each ``name=(combine, value)``, the sum, minimum or maximum of the value over the rows of the same key.
+
+    A group is dealt by ``salt_by`` into as many shares as there are shuffle partitions. Only the shares' totals meet in
+    one task, and each goes back to its own share. ``df`` is read twice, and null is a key like any other.
+    """
+    salts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(salts)))
+    shares = dealt.groupBy(F.col(key).alias("_key"), F.col("_salt").alias("_share"))
+    partial = shares.agg(*(combine(value).alias(name) for name, (combine, value) in totals.items()))
+    group = Window.partitionBy("_key")
+    whole = partial.withColumns({name: combine(name).over(group) for name, (combine, _) in totals.items()})
+    is_own = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_salt") == F.col("_share"))
+    return dealt.join(whole, is_own).drop("_salt", "_key", "_share")
+
+
 def sum_before(df: DataFrame, value: Column, name: str, by: Names, cell: Names, order: Names) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the earlier rows of the group ``by``, ordered by ``cell`` and ``order``.
 
