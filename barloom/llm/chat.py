@@ -9,11 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.llm.scans import sum_before
+from barloom.llm.scans import in_ranges, sum_before
 from barloom.llm.tables import digest, text_or_empty
 from barloom.session import cut_lineage
 
 _TURN_ORDER = ("turn", "role", "digest")
+# What a turn weighs besides its bytes, which bounds the turns of a part as well as its size.
+_TURN_BYTES = 1024
+_MAX_BROADCAST_CUTS = 200_000
 
 
 @dataclass(frozen=True)
@@ -26,13 +29,16 @@ class Template:
     trained_roles: tuple[str, ...] = ("assistant",)
 
 
-def format_conversations(turns: DataFrame, template: Template | None = None, turns_per_part: int = 4096) -> DataFrame:
+def format_conversations(turns: DataFrame, template: Template | None = None, part_bytes: int = 4 << 20) -> DataFrame:
     """Render the conversations that no longer one begins with, and of equal conversations the lowest ``conv_id``.
 
-    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. The result has ``conv_id``, ``part``, ``n_turns``,
-    ``n_copies`` (how often the whole conversation was logged), ``text`` and ``loss_spans``: the ``start`` and ``end``,
-    in characters from 0, of each trained role's text and closing marker. A conversation is one row, part 0, unless its
-    turn numbers reach ``turns_per_part``; it then goes on in further parts, so that no task holds an endless one.
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. The result has ``conv_id``, ``part``, ``n_parts``,
+    ``n_turns``, ``n_copies`` (how often the whole conversation was logged), ``text`` and ``loss_spans``: the ``start``
+    and ``end``, in characters from 0, of each trained role's text and closing marker.
+
+    A conversation is one row unless it outweighs ``part_bytes``, at 1 KB a turn plus its text, which by default is far
+    beyond any context window. So that no task holds an endless one, its text then goes on in further rows, and the
+    ``n_parts`` of them, from part 0, make one text.
 
     Conversations are compared on their sequence of roles and whole texts; turn numbers only order them. A null turn
     comes first, and ties go by role and the text's digest. A null role is ``unknown`` and a null text is empty. A
@@ -42,34 +48,54 @@ def format_conversations(turns: DataFrame, template: Template | None = None, tur
     template = template or Template()
     turns = turns.where(F.isnotnull("conv_id")).select(
         "conv_id",
-        F.floor(F.greatest("turn", F.lit(0)) / turns_per_part).alias("part"),
         "turn",
         F.coalesce("role", F.lit("unknown")).alias("role"),
         digest(text_or_empty()).alias("digest"),
         text_or_empty().alias("text"),
     )
-    outline = cut_lineage(turns.drop("text").distinct())
-    parts = outline.select("conv_id", "part").distinct().join(cut_lineage(_maximal(outline)), "conv_id")
+    weighed = turns.withColumn("weight", F.octet_length("text").cast("long") + _TURN_BYTES).drop("text").distinct()
+    outline = in_ranges(weighed, "conv_id", *_TURN_ORDER)
+    cuts = _cuts(outline, part_bytes)
+    parts = _in_parts(outline, cuts).select("conv_id", "part", "n_parts").distinct()
+    parts = parts.join(cut_lineage(_maximal(outline)), "conv_id")
     # A set collapses repeated rows before the shuffle, and the join and the rendering reuse its partitioning.
-    gathered = turns.groupBy("conv_id", "part").agg(F.collect_set(F.struct("turn", "role", "text")).alias("turns"))
-    kept = gathered.join(parts, ["conv_id", "part"]).select("conv_id", "part", "n_copies", F.inline("turns"))
+    own_turns = F.collect_set(F.struct("turn", "role", "text")).alias("turns")
+    gathered = _in_parts(turns, cuts).groupBy("conv_id", "part").agg(own_turns)
+    kept = gathered.join(parts, ["conv_id", "part"]).select(*parts.columns, F.inline("turns"))
     return _render(kept.withColumn("digest", digest("text")), template)
 
 
+def _roll(outline: DataFrame, value: Column, name: str) -> DataFrame:
+    return sum_before(outline, value, name, ["conv_id"], ["_range"], _TURN_ORDER)
+
+
+def _cuts(outline: DataFrame, part_bytes: int) -> DataFrame:
+    """For the few conversations of several parts, the turns after which a part ends, as ``cuts``."""
+    before, weight = F.col("before"), F.col("weight")
+    endless = outline.groupBy("conv_id").agg(F.sum(weight).alias("total")).where(F.col("total") > part_bytes)
+    fills_part = F.floor((before + weight) / part_bytes) > F.floor(before / part_bytes)
+    last_turns = _roll(outline, weight, "before").where(fills_part).join(endless, "conv_id")
+    last_turns = cut_lineage(last_turns.where(before + weight < F.col("total")).select("conv_id", *_TURN_ORDER))
+    cuts = last_turns.groupBy("conv_id").agg(F.collect_list(F.struct(*_TURN_ORDER)).alias("cuts"))
+    return F.broadcast(cuts) if last_turns.count() <= _MAX_BROADCAST_CUTS else cut_lineage(cuts)
+
+
+def _in_parts(turns: DataFrame, cuts: DataFrame) -> DataFrame:
+    earlier = F.filter("cuts", lambda cut: cut < F.struct(*_TURN_ORDER))
+    counts = {"part": F.zeroifnull(F.array_size(earlier)), "n_parts": F.zeroifnull(F.array_size("cuts")) + 1}
+    return turns.join(cuts, "conv_id", "left").withColumns(counts)
+
+
 def _maximal(outline: DataFrame) -> DataFrame:
     """``conv_id`` and ``n_copies`` of the conversations to keep.
 
-    A prefix's hash is the sum of 88-bit hashes of its turns and their positions, so it rolls on from part to part.
+    A prefix's hash is the sum of 88-bit hashes of its turns and their positions, so it rolls on from task to task.
     """
-
-    def roll(df: DataFrame, value: Column, name: str) -> DataFrame:
-        return sum_before(df, value, name, ["conv_id"], ["part"], _TURN_ORDER)
-
     digits = F.sha2(F.concat_ws(":", "position", F.hex("digest"), "role"), 256)
     high, low = (F.conv(F.substring(digits, at, n), 16, 10).cast("decimal(19)") for at, n in ((1, 15), (16, 7)))
-    numbered = roll(outline, F.lit(1), "position")
+    numbered = _roll(outline, F.lit(1), "position")
     hashed = cut_lineage(numbered.withColumn("step", (high * 16**7 + low).cast("decimal(27)")))
-    prefixes = roll(hashed, F.col("step"), "hash").select("hash").distinct()
+    prefixes = _roll(hashed, F.col("step"), "hash").select("hash").distinct()
     wholes = hashed.groupBy("conv_id").agg(F.sum("step").alias("hash"))
     distinct = wholes.groupBy("hash").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     return distinct.join(prefixes, "hash", "left_anti").drop("hash")
@@ -88,6 +114,7 @@ def _render(turns: DataFrame, template: Template) -> DataFrame:
     placed = written.withColumn("end", F.sum(F.length("text")).over(so_far) - len(template.separator))
     span = F.struct((F.col("end") - F.col("body")).alias("start"), "end")
     return placed.groupBy("conv_id", "part").agg(
+        F.max("n_parts").alias("n_parts"),
         F.count("*").alias("n_turns"),
         F.max("n_copies").alias("n_copies"),
         F.array_join(F.sort_array(F.collect_list(F.struct("end", "text")))["text"], "").alias("text"),

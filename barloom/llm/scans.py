@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.columns import Names
+from barloom.session import cut_lineage
 
 
 def with_totals(df: DataFrame, key: str, salt_by: str, **totals: tuple[Callable, Column]) -> DataFrame:
@@ -40,6 +41,11 @@ def sum_before(df: DataFrame, value: Column, name: str, by: Names, cell: Names,
     return df.join(offsets, keys).withColumn(name, F.col(name) + earlier(value, keys, order))
 
 
+def in_ranges(df: DataFrame, *order: Column | str) -> DataFrame:
+    """A stored copy of ``df`` with ``_range``, which cuts the ``order`` into cells of equal size for ``sum_before``."""
+    return cut_lineage(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+
+
 def number_at_random(df: DataFrame, key: str, name: str, by: Names = (), first: Names = ()) -> DataFrame:
     """Add ``name``, which counts each group's rows from 0, ordered by ``first`` and a hash of the unique ``key``."""
     cell_bits = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 3

@@ -35,7 +35,7 @@ def _brute_force(rows) -> list[tuple]:
                 start = len(rendered := f"{rendered}<|im_start|>{role}\n")
                 rendered += f"{text}<|im_end|>\n"
                 spans += [(start, len(rendered) - 1)] * (role == "assistant")
-            kept.append((conv_id, 0, len(log), copies[log], rendered, spans))
+            kept.append((conv_id, 0, 1, len(log), copies[log], rendered, spans))
     return kept
 
 
@@ -56,16 +56,24 @@ def test_snapshots_and_copies_go_while_branches_stay(spark):
 
 def test_an_endless_conversation_is_compared_whole_and_rendered_in_parts(spark):
     rows = _logged(1, "abcdefg") + _logged(2, "abcde", first=2) + _logged(3, "def")
-    found = rows_of(format_conversations(_turns(spark, rows), turns_per_part=3))
-    assert [row[:3] for row in found] == [(1, 0, 3), (1, 1, 3), (1, 2, 1), (3, 0, 3)]
-    assert "".join(row[4] for row in found[:3]) == _brute_force(rows)[0][4]
+    found = rows_of(format_conversations(_turns(spark, rows), part_bytes=3 * 1025))
+    assert [row[:4] for row in found] == [(1, 0, 3, 3), (1, 1, 3, 3), (1, 2, 3, 1), (3, 0, 1, 3)]
+    assert "".join(row[5] for row in found[:3]) == _brute_force(rows)[0][5]
+
+
+def test_turn_numbers_only_order_the_turns(spark):
+    spaced = [(1, turn, "user", "a") for turn in (-(2**62), 4095, 4096, 2**62)]
+    tied = [(2, 7, "user", f"{at:04}") for at in range(5000)]
+    found = rows_of(format_conversations(_turns(spark, spaced + tied)))
+    assert found[:1] == _brute_force(spaced)
+    assert [row[:4] for row in found[1:]] == [(2, 0, 2, 4081), (2, 1, 2, 919)]
 
 
 def test_odd_rows(spark):
     rows = [(1, 5, "user", "x]][[y"), (1, 5, "assistant", "é🙂"), (1, 5, "assistant", "é🙂"), (1, None, None, None)]
-    turns = with_clashing(_turns(spark, [*rows, (None, 0, "user", "lost")]), "part digest hash position end")
+    turns = with_clashing(_turns(spark, [*rows, (None, 0, "user", "lost")]), "part digest hash position end cuts")
     assert rows_of(format_conversations(turns, BRIEF)) == [
-        (1, 0, 3, 1, "[[unknown\n]][[assistant\né🙂]][[user\nx] ][ [y]]", [(24, 28)])
+        (1, 0, 1, 3, 1, "[[unknown\n]][[assistant\né🙂]][[user\nx] ][ [y]]", [(24, 28)])
     ]
 
 

@@ -72,7 +72,7 @@ def test_similar_sets_share_a_signature_that_reaches_both(seed, size, percent, f
         own |= {draw.randrange(size, 4 * size) for _ in range(int(size * chance / 2))}
     found = _signatures(sets, sorted(frequent), percent)
     for a, b, _ in _links(dict(enumerate(sets)), percent):
-        assert any(reach >= len(sets[b]) and found[b].get(value, 0) >= len(sets[a]) for value, reach in found[a].items())
+        assert any(reach >= len(sets[b]) and found[b].get(key, 0) >= len(sets[a]) for key, reach in found[a].items())
 
 
 def test_combinations_keep_apart_unrelated_sets_of_frequent_tokens():
