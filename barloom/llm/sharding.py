@@ -1,19 +1,20 @@
 """Shards of equal size that keep linked documents together, by balanced label propagation in DataFrame operations only.
 
-The method follows Ugander and Backstrom (2013). Linked documents start in random shards, and in each sweep wish for
-the shard that holds most of their neighbours. Quotas grant those wishes that fit: opposite moves cancel out, and the
-rest may use a shard's spare room. Documents without links cut no edge anywhere, so they fill what room is left.
+The method follows Ugander and Backstrom (2013). Linked documents start beside their lowest neighbour, and in each sweep
+wish for the shard that holds most of their neighbours. Quotas grant those wishes that fit: moves around any cycle of
+shards cancel out, and chains of moves may end in spare room. Documents without links cut no edge anywhere, so they
+fill what room is left.
 """
 
 import json
 from collections.abc import Mapping
-from itertools import accumulate
+from itertools import accumulate, count, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.graphs import both_ways, simple_edges
-from barloom.llm.scans import number_at_random
+from barloom.llm.scans import in_ranges, number_at_random, sum_before
 from barloom.llm.tables import digest, text_or_empty
 from barloom.session import cut_lineage
 
@@ -27,11 +28,12 @@ def equal_text_links(docs: DataFrame) -> DataFrame:
     return digests.join(cut_lineage(groups.where("copies > 1")), "digest").where("src != dst").select("src", "dst")
 
 
-def assign_shards(docs: DataFrame, links: DataFrame, shards: int = 8, max_sweeps: int = 10) -> DataFrame:
+def assign_shards(docs: DataFrame, links: DataFrame, shards: int = 8, max_sweeps: int | None = None) -> DataFrame:
     """Every ``doc_id`` with its ``shard`` and its ``slot``, which counts a shard's documents from 0 in shuffled order.
 
     The shards' row counts are at most one apart, so a linked group that is larger than a shard is split. The sweeps end
-    when no document can move, or after ``max_sweeps``. Ties are broken by hashes of the ids, so reruns agree.
+    when neither kind cuts fewer links any more, or after ``max_sweeps`` if that is given, and the best assignment
+    stands. Ties are broken by hashes of the ids, so reruns agree.
 
     ``links`` has the ids ``src`` and ``dst``. Their direction and repeats do not matter, and loops and links to null or
     unknown ids are ignored. Of ``docs`` only ``doc_id`` is read: rows without one take no part, rows that share one
@@ -42,25 +44,17 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int = 8, max_sweeps
     ids = cut_lineage(docs.select("doc_id").dropna().distinct())
     known = links.join(ids.toDF("src"), "src", "left_semi").join(ids.toDF("dst"), "dst", "left_semi")
     edges = cut_lineage(both_ways(simple_edges(known)).toDF("doc_id", "neighbour"))
-    linked = cut_lineage(edges.select("doc_id").distinct())
-    room = [full - used for full, used in zip(_even(ids.count(), shards), _even(linked.count(), shards))]
+    linked = cut_lineage(edges.groupBy("doc_id").agg(F.least("doc_id", F.min("neighbour")).alias("lowest")))
+    sizes = _even(linked.count(), shards)
+    room = [full - used for full, used in zip(_even(ids.count(), shards), sizes)]
 
-    dealt = number_at_random(linked, "doc_id", "turn")
-    placed = cut_lineage(dealt.select("doc_id", (F.col("turn") % shards).cast("int").alias("shard")))
-    for sweep in range(max_sweeps):
-        wishes = cut_lineage(_wishes(placed, edges, sweep))
-        # At most one row for each pair of shards.
-        routes = wishes.where("target != shard").groupBy("shard", "target").count().collect()
-        demand = {(shard, target): count for shard, target, count in routes}
-        quotas, room = _quotas(demand, room)
-        if not any(quotas.values()):
-            placed = wishes.select("doc_id", "shard")
-            break
-        placed = _move(wishes, {route: quota for route, quota in quotas.items() if quota < demand[route]})
+    # In this order the documents with one lowest neighbour follow each other, so only the shards' ends split any.
+    in_line = in_ranges(linked.withColumn("draw", F.xxhash64("lowest")), "draw", "doc_id")
+    dealt = sum_before(in_line, F.lit(1), "turn", [], ["_range"], ["draw", "doc_id"])
+    placed, room = _propagate(cut_lineage(dealt.select("doc_id", _shard_of_turn(sizes))), edges, room, max_sweeps)
 
     unlinked = number_at_random(ids.join(linked, "doc_id", "left_anti"), "doc_id", "turn")
-    full_shards = F.filter(_constant(list(accumulate(room)), "array<long>"), lambda end: end <= F.col("turn"))
-    everything = cut_lineage(placed.union(unlinked.select("doc_id", F.size(full_shards))))
+    everything = cut_lineage(placed.union(unlinked.select("doc_id", _shard_of_turn(room))))
     return number_at_random(everything, "doc_id", "slot", by=["shard"]).select("doc_id", "shard", "slot")
 
 
@@ -81,8 +75,34 @@ def _constant(value: object, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), kind)
 
 
+def _shard_of_turn(sizes: list[int]) -> Column:
+    """The ``shard`` in which a row's ``turn`` comes if the shards take so many rows one after the other."""
+    full_shards = F.filter(_constant(list(accumulate(sizes)), "array<long>"), lambda end: end <= F.col("turn"))
+    return F.size(full_shards).alias("shard")
+
+
+def _propagate(
+    placed: DataFrame, edges: DataFrame, room: list[int], max_sweeps: int | None
+) -> tuple[DataFrame, list[int]]:
+    """The assignment with the fewest cut links that the sweeps reach, and the room that it leaves."""
+    best, least_cut, best_sweep = None, None, 0
+    for sweep in count():
+        wishes = cut_lineage(_wishes(placed, edges, sweep))
+        # At most one row for each pair of shards.
+        routes = wishes.groupBy("shard", "target").agg(F.count("*"), F.sum("cut")).collect()
+        cut = sum(route[-1] for route in routes)
+        if best is None or cut < least_cut:
+            best, least_cut, best_sweep = (wishes.select("doc_id", "shard"), room), cut, sweep
+        if not cut or sweep in (best_sweep + 2, max_sweeps):
+            return best
+        demand = {(shard, target): wanted for shard, target, wanted, _ in routes if shard != target}
+        quotas, room = _quotas(demand, room)
+        limits = {route: quota for route, quota in quotas.items() if quota < demand[route]}
+        placed = _move(wishes, limits) if any(quotas.values()) else wishes.select("doc_id", "shard")
+
+
 def _wishes(placed: DataFrame, edges: DataFrame, sweep: int) -> DataFrame:
-    """Each linked document's ``shard``, the ``target`` with most of its neighbours, and the ``gain`` in uncut links.
+    """Each linked document's ``shard`` and ``cut`` links, the ``target`` with most neighbours, and the ``gain`` there.
 
     Two neighbours that both moved would only swap places, so a document follows only to where a senior neighbour is.
     In even sweeps the lower id is the senior, and in odd ones the higher.
@@ -94,27 +114,42 @@ def _wishes(placed: DataFrame, edges: DataFrame, sweep: int) -> DataFrame:
     tally = ballots.groupBy("doc_id", "shard").agg(
         F.count_if(~own).alias("votes"), F.max(own).alias("own"), F.max("eligible").alias("eligible")
     )
-    return (
-        tally.where("eligible")
-        .groupBy("doc_id")
-        .agg(
-            F.max(F.when(own, F.col("shard"))).alias("shard"),
-            F.max_by("shard", F.struct("votes", own, F.xxhash64("doc_id", "shard", F.lit(sweep)))).alias("target"),
-            (F.max("votes") - F.max(F.when(own, F.col("votes")))).alias("gain"),
-        )
+    votes, staying = F.when(F.col("eligible"), F.col("votes")), F.max(F.when(own, F.col("votes")))
+    return tally.groupBy("doc_id").agg(
+        F.max(F.when(own, F.col("shard"))).alias("shard"),
+        (F.sum("votes") - staying).alias("cut"),
+        F.max_by("shard", F.struct(votes, own, F.xxhash64("doc_id", "shard", F.lit(sweep)))).alias("target"),
+        (F.max(votes) - staying).alias("gain"),
     )
 
 
 def _quotas(demand: Mapping[Route, int], room: list[int]) -> tuple[dict[Route, int], list[int]]:
     """How many documents may take each route without overfilling a shard, and the room that is left afterwards."""
-    quotas, room = {}, list(room)
+    waiting, room = [{} for _ in room], list(room)
     for (shard, target), wanted in sorted(demand.items()):
-        swapped = min(wanted, demand.get((target, shard), 0))
-        extra = min(wanted - swapped, room[target])
-        room[target] -= extra
-        room[shard] += extra
-        quotas[shard, target] = swapped + extra
-    return quotas, room
+        waiting[shard][target] = wanted
+    for shard, target in sorted(demand):
+        while waiting[shard][target] and (onward := _way_on(waiting, room, shard, target)):
+            legs, end = list(pairwise([shard, *onward])), onward[-1]
+            moved = min(waiting[origin][goal] for origin, goal in legs)
+            moved = moved if end == shard else min(moved, room[end])
+            for origin, goal in legs:
+                waiting[origin][goal] -= moved
+            room[shard] += moved
+            room[end] -= moved
+    return {(shard, target): wanted - waiting[shard][target] for (shard, target), wanted in demand.items()}, room
+
+
+def _way_on(waiting: list[dict[int, int]], room: list[int], home: int, first: int) -> list[int]:
+    """The shortest chain of waiting moves from the shard ``first`` back ``home`` or to spare room; empty if none."""
+    ways, seen = [[first]], {first}
+    for way in ways:
+        if way[-1] == home or room[way[-1]]:
+            return way
+        onward = [shard for shard, wanted in waiting[way[-1]].items() if wanted and shard not in seen]
+        ways += [[*way, shard] for shard in onward]
+        seen.update(onward)
+    return []
 
 
 def _move(wishes: DataFrame, limits: Mapping[Route, int]) -> DataFrame:

@@ -7,11 +7,11 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from barloom.llm.graphs import connected_components
+from barloom.llm.graphs import both_ways, connected_components
 from barloom.llm.queries import document_shards
-from barloom.llm.sharding import assign_shards, cut_links, equal_text_links
+from barloom.llm.sharding import _propagate, assign_shards, cut_links, equal_text_links
 from barloom.llm.tables import read_corpus_table
-from tests.llm.support import documents, prose, rows_of, smallest_reachable, table, with_clashing
+from tests.llm.support import data_folder, documents, prose, rows_of, smallest_reachable, table, with_clashing
 
 
 def _links(spark, pairs):
@@ -56,6 +56,30 @@ def test_full_shards_still_trade_documents_to_cut_fewer_links(spark):
     assert cut_links(placed, links).count() < 0.2 * len({frozenset(pair) for pair in pairs if len(set(pair)) == 2})
 
 
+def test_groups_that_fit_the_shards_exactly_reach_the_known_optimum(spark):
+    docs = spark.range(8000).selectExpr("id AS doc_id", "string(id % 200) AS text")
+    links = equal_text_links(docs)
+    placed = assign_shards(docs, links)
+    _assert_even_and_gapless(rows_of(placed), range(8000), 8)
+    assert cut_links(placed, links).count() == 0
+
+
+def test_strays_in_full_shards_get_home_around_a_cycle_that_no_swap_solves(spark):
+    stars = _links(spark, [(doc_id // 10 * 10, doc_id) for doc_id in range(40) if doc_id % 10])
+    start = [(doc_id, (doc_id + 3) // 10 % 4) for doc_id in range(40)]
+    start = table(spark, start, doc_id=pa.int64(), shard=pa.int32())
+    placed, room = _propagate(start, both_ways(stars).toDF("doc_id", "neighbour"), [0] * 4, None)
+    assert rows_of(placed) == [(doc_id, doc_id // 10) for doc_id in range(40)] and room == [0] * 4
+
+
+def test_repeated_rows_take_one_slot_in_the_query(spark, tmp_path):
+    rows = [(doc_id, text, None, None, None) for doc_id, text in [(1, "a"), (1, "a"), (1, "abc"), (2, None)]]
+    assert [row[:2] for row in rows_of(document_shards(spark, data_folder(spark, tmp_path, documents=rows)))] == [
+        (1, 4),
+        (2, 1),
+    ]
+
+
 def test_odd_rows_and_a_group_larger_than_a_shard(spark):
     rows = [(at, "hot") for at in range(35)] + [(at, str(at)) for at in range(35, 98)]
     rows += [(98, None), (99, ""), (100, prose(1, 100_000))]
