@@ -15,9 +15,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.llm.arrays import list_array, offsets_of, ranges, runs
+from barloom.llm.lots import deal_into_lots
+from barloom.llm.piece_model import PieceModel
+from barloom.llm.sentence_pieces import encode_texts
+from barloom.llm.tables import unicode_text
 from barloom.session import cut_lineage
 
 _PLACEMENT = "sequence_id long, capacity long, position long, doc_id long, doc_offset long, n_tokens long"
+_SEQUENCE = (
+    "sequence_id long, capacity long, ids array<int>, doc_ids array<long>, doc_offsets array<long>, lengths array<long>"
+)
 
 
 def training_costs(
@@ -30,6 +38,52 @@ def training_costs(
     return {length: overhead + length + length * length / attention_parity for length in lengths}
 
 
+def pack_texts(
+    docs: DataFrame,
+    model: PieceModel,
+    costs: Mapping[int, float] | None = None,
+    pad_id: int = 0,
+    lot_bytes: int = 4 << 20,
+) -> DataFrame:
+    """Training sequences of the SentencePiece ids of all documents, each with its end id.
+
+    A sequence has exactly ``capacity`` ``ids``: its pieces, then ``pad_id``. For attention masks, each piece has its
+    entry in ``doc_ids``, ``doc_offsets`` and ``lengths``. Documents are cut and placed as in ``pack_documents``, in
+    lots of about ``lot_bytes``. One task encodes, packs and assembles a lot, so the texts move once and the ids never.
+
+    A null or empty text is its end id alone, and a very long one is cut into pieces. Pieces of equal length are taken
+    in id order. Rows without an id take no part, and rows that share one count once, with their greatest text. Other
+    columns are ignored, and an empty table gives an empty table.
+    """
+    costs = _checked(costs)
+    lots = deal_into_lots(docs.select(F.col("doc_id").cast("long"), unicode_text().alias("text")), lot_bytes)
+    longest, n_lots = max(costs), lots.count
+
+    def pack(key: tuple[pa.Scalar], lot: pa.Table) -> pa.Table:
+        encoded = encode_texts(lot["text"].combine_chunks(), model)
+        ids, offsets = encoded.values.to_numpy(), encoded.offsets.to_numpy().astype(np.int64)
+        n_pieces = -(-np.diff(offsets) // longest)
+        doc_ids, doc_offsets = lot["doc_id"].to_numpy().repeat(n_pieces), longest * ranges(0, n_pieces)
+        starts = offsets[:-1].repeat(n_pieces) + doc_offsets
+        lengths = np.minimum(offsets[1:].repeat(n_pieces) - starts, longest)
+
+        taken = np.lexsort((doc_offsets, doc_ids, -lengths))
+        sequence, position, capacity = best_fit(lengths[taken].tolist(), costs)
+        by_sequence = np.argsort(sequence, kind="stable")
+        firsts, counts = runs(sequence[by_sequence])
+        bounds = offsets_of(capacity[by_sequence[firsts]])
+        padded = np.full(bounds[-1], pad_id, np.int32)
+        for target, start, length in zip(bounds[sequence] + position, starts[taken], lengths[taken]):
+            padded[target : target + length] = ids[start : start + length]
+
+        pieces = {"doc_ids": doc_ids, "doc_offsets": doc_offsets, "lengths": lengths}
+        layout = {name: list_array(values[taken[by_sequence]], offsets_of(counts)) for name, values in pieces.items()}
+        sequences = {"sequence_id": np.arange(len(firsts)) * n_lots + key[0].as_py(), "capacity": np.diff(bounds)}
+        return pa.table({**sequences, "ids": list_array(padded, bounds), **layout})
+
+    return lots.table.groupBy("lot").applyInArrow(pack, _SEQUENCE)
+
+
 def pack_documents(
     lengths: DataFrame, costs: Mapping[int, float] | None = None, pieces_per_group: int = 20_000
 ) -> DataFrame:
@@ -44,9 +98,7 @@ def pack_documents(
     have nothing to place, rows that share an id count once with their greatest length, and other columns are ignored.
     An empty table gives an empty table.
     """
-    costs = dict(training_costs() if costs is None else costs)
-    if not costs or min(costs) < 1:
-        raise ValueError("At least one sequence length is needed, and all must be positive")
+    costs = _checked(costs)
     longest, size = max(costs), F.col("n_tokens")
     lengths = lengths.select(F.col("doc_id").cast("long"), size.cast("long"))
     sizes = lengths.groupBy("doc_id").agg(F.max(size).alias("n_tokens"))
@@ -66,23 +118,30 @@ def pack_documents(
 
 
 def assemble_sequences(placements: DataFrame, encoded: DataFrame, pad_id: int = 0) -> DataFrame:
-    """The sequences themselves, from ``pack_documents`` and a table with one row of ``ids`` for each ``doc_id``.
+    """The sequences of ``pack_texts`` for ids from any tokenizer: ``encoded``, placed by ``pack_documents``.
 
-    Each ``sequence_id`` has its padded ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces for attention masks.
+    Of the rows of ``encoded`` that share a ``doc_id`` the longest ``ids`` count, as they do in the placement, and of
+    those the greatest. Null and empty ``ids`` were not placed. Other columns are ignored, and the tables may be empty.
     """
+    longest = F.max_by("ids", F.struct(F.size("ids"), "ids")).alias("ids")
     piece = F.slice("ids", F.col("doc_offset").cast("int") + 1, F.col("n_tokens").cast("int"))
-    pieces = placements.join(encoded.select("doc_id", "ids"), "doc_id").withColumn("ids", piece)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "doc_id", "n_tokens", "ids")))
+    pieces = placements.drop("ids").join(encoded.groupBy("doc_id").agg(longest), "doc_id").withColumn("ids", piece)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "doc_id", "doc_offset", "n_tokens", "ids")))
     sequences = pieces.groupBy("sequence_id", "capacity").agg(in_order.alias("pieces"), F.sum("n_tokens").alias("used"))
     padding = F.array_repeat(F.lit(pad_id), (F.col("capacity") - F.col("used")).cast("int"))
-    return sequences.select(
-        "sequence_id",
-        F.concat(F.flatten("pieces.ids"), padding).alias("ids"),
-        F.col("pieces.doc_id").alias("doc_ids"),
-        F.col("pieces.n_tokens").alias("lengths"),
+    return sequences.withColumn("ids", F.concat(F.flatten("pieces.ids"), padding)).selectExpr(
+        *("sequence_id", "capacity", "ids"),
+        *("pieces.doc_id AS doc_ids", "pieces.doc_offset AS doc_offsets", "pieces.n_tokens AS lengths"),
     )
 
 
+def _checked(costs: Mapping[int, float] | None) -> dict[int, float]:
+    costs = dict(training_costs() if costs is None else costs)
+    if not costs or min(costs) < 1:
+        raise ValueError("At least one sequence length is needed, and all must be positive")
+    return costs
+
+
 def best_fit(sizes: Iterable[int], costs: Mapping[int, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each piece in the order given: its sequence's number, its position there, and the sequence's final length."""
     by_token_cost = sorted(costs, key=lambda length: (costs[length] / length, -length))

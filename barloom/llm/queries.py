@@ -8,16 +8,16 @@ from barloom.llm.fill_in_middle import fill_in_middle, restored_text
 from barloom.llm.jaccard_join import jaccard_components
 from barloom.llm.near_duplicates import near_duplicate_classes
 from barloom.llm.neighbours import build_index, search_index
-from barloom.llm.packing import pack_documents
+from barloom.llm.packing import pack_texts
 from barloom.llm.piece_model import PieceModel
 from barloom.llm.quality import BASE_RULES, judge_quality
 from barloom.llm.repeated_spans import remove_repeated_spans
 from barloom.llm.scans import with_totals
-from barloom.llm.sentence_pieces import decode_pieces, encode_pieces, piece_count
+from barloom.llm.sentence_pieces import round_trip_pieces
 from barloom.llm.sharding import assign_shards, equal_text_links
 from barloom.llm.tables import read_corpus_table, text_or_empty, tokenizer_file
 from barloom.llm.token_files import read_token_files, write_token_files
-from barloom.llm.url_filter import filter_urls, rule_table
+from barloom.llm.url_filter import filter_urls, mirror_links, rule_table
 from barloom.llm.vector_codes import encode_vectors, finite_vectors, train_codebooks
 from barloom.session import new_work_folder
 from barloom.sources.folders import write_table
@@ -42,7 +42,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's count of SentencePiece ids, with digests of the ids and of the text that they decode to."""
     model = PieceModel.load(tokenizer_file(PIECE_MODEL))
-    decoded = decode_pieces(encode_pieces(read_corpus_table(spark, data_dir, "documents"), model), model)
+    decoded = round_trip_pieces(read_corpus_table(spark, data_dir, "documents"), model)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -52,21 +52,20 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the SentencePiece ids of every document lie in training sequences of 512 to 8,192 tokens."""
-    return pack_texts(read_corpus_table(spark, data_dir, "documents"))
-
-
-def pack_texts(docs: DataFrame) -> DataFrame:
-    """``packed_documents`` for any table of ``doc_id`` and ``text``."""
-    n_tokens = piece_count(PieceModel.load(tokenizer_file(PIECE_MODEL)))
-    return pack_documents(docs.select("doc_id", n_tokens.alias("n_tokens")))
+    """The SentencePiece ids of all documents as padded training sequences of 512 to 8,192 tokens."""
+    return pack_texts(read_corpus_table(spark, data_dir, "documents"), PieceModel.load(tokenizer_file(PIECE_MODEL)))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in eight shards of equal row counts that keep equal texts together, with its checksum."""
+    """Each document's place in eight shards of equal row counts that keep equal texts together, with its checksum.
+
+    Rows that share an id count once, with their longest text.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
     text = text_or_empty().cast("binary")
-    facts = docs.select("doc_id", (F.length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32"))
+    own = F.struct((F.length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32"))
+    facts = docs.select("doc_id", own.alias("own")).groupBy("doc_id").agg(F.max("own").alias("own"))
+    facts = facts.select("doc_id", "own.*")
     places = assign_shards(docs, equal_text_links(docs), shards=8).withColumn("grown_shard", F.lit(None).cast("int"))
     return facts.withColumn("law", F.lit("rows")).join(places, "doc_id")
 
@@ -81,6 +80,12 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_urls(read_corpus_table(spark, data_dir, "pages"), rule_table(spark, **URL_RULES))
 
 
+def mirrored_page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``page_verdicts`` in which a block also reaches the pages that carry the very same article."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return filter_urls(pages, rule_table(spark, **URL_RULES), mirror_links(pages))
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic measures, whether it fails the rules on length and repetition, and whether it is kept."""
     judged = judge_quality(read_corpus_table(spark, data_dir, "documents"), report=QUALITY_MEASURES)

@@ -26,14 +26,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, add_bos: bool = False, add
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        lists = []
-        for ids, offsets in _encoded_parts(texts, model):
-            if add_bos:
-                ids, offsets = np.insert(ids, offsets[:-1], model.bos_id), offsets + np.arange(len(offsets))
-            if add_eos:
-                ids, offsets = append_to_each(ids, offsets, model.eos_id)
-            lists.append(list_array(ids, offsets))
-        return pa.concat_arrays(lists)
+        return encode_texts(texts, model, add_bos, add_eos)
 
     return docs.withColumn("ids", encode(unicode_text()))
 
@@ -41,17 +34,27 @@ def encode_pieces(docs: DataFrame, model: PieceModel, add_bos: bool = False, add
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """``encoded`` with the text of each row's ``ids`` as ``decoded``, as the sentencepiece library decodes them.
 
-    Null or empty ``ids`` give the empty text, and an id outside the vocabulary is an error. Rows are treated as in
-    ``encode_pieces``, and an earlier ``decoded`` is replaced.
+    Null or empty ``ids`` give the empty text, a null among them is passed over, and an id outside the vocabulary is an
+    error. Rows are treated as in ``encode_pieces``, and an earlier ``decoded`` is replaced.
     """
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        lists = lists.fill_null(pa.scalar([], lists.type)) if lists.null_count else lists
-        parts = bounded_slices(pc.list_value_length(lists).to_numpy(), _BATCH_IDS)
-        return pa.concat_arrays([model.decode(*flat_values(lists[part])) for part in parts])
+        return _decode_lists(lists, model)
 
-    return encoded.withColumn("decoded", decode("ids"))
+    return encoded.withColumn("decoded", decode(F.coalesce(F.array_compact("ids"), F.array())))
+
+
+def round_trip_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """``decode_pieces`` of ``encode_pieces``. Chaining those two would make Spark encode once for each column."""
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = encode_texts(texts, model)
+        return pa.StructArray.from_arrays([ids, _decode_lists(ids, model)], ["ids", "decoded"])
+
+    both = round_trip(unicode_text())
+    return docs.withColumns({"ids": both["ids"], "decoded": both["decoded"]})
 
 
 def piece_count(model: PieceModel) -> Column:
@@ -64,5 +67,22 @@ def piece_count(model: PieceModel) -> Column:
     return count(unicode_text())
 
 
+def encode_texts(texts: pa.Array, model: PieceModel, add_bos: bool = False, add_eos: bool = True) -> pa.Array:
+    """Inside a task: the lists of ids of some texts, none of them null."""
+    lists = []
+    for ids, offsets in _encoded_parts(texts, model):
+        if add_bos:
+            ids, offsets = np.insert(ids, offsets[:-1], model.bos_id), offsets + np.arange(len(offsets))
+        if add_eos:
+            ids, offsets = append_to_each(ids, offsets, model.eos_id)
+        lists.append(list_array(ids, offsets))
+    return pa.concat_arrays(lists)
+
+
+def _decode_lists(lists: pa.Array, model: PieceModel) -> pa.Array:
+    parts = bounded_slices(pc.list_value_length(lists).to_numpy(), _BATCH_IDS)
+    return pa.concat_arrays([model.decode(*flat_values(lists[part])) for part in parts])
+
+
 def _encoded_parts(texts: pa.Array, model: PieceModel) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     return (model.encode(texts[part]) for part in bounded_slices(pc.binary_length(texts).to_numpy(), _BATCH_BYTES))

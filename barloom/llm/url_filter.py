@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.llm.graphs import connected_components
+from barloom.llm.scans import with_totals
+from barloom.llm.tables import digest
+from barloom.operators.reshape import evaluate_once
 from barloom.session import cut_lineage, new_work_folder
 from barloom.sources.folders import write_table
 
@@ -21,6 +24,7 @@ _URL = r"://([^/?#]*)([^?#]*)([^#]*)"
 _LINK_OR_META = r"(?is)<(?:!--.*?(?:-->|\z)|((?:link|meta)\s[^<>]*+))"
 _CANONICAL = r"""(?is)^link(?=.*\srel\s*=\s*["']?canonical\b).*?\shref\s*=\s*["']?\s*([^"'\s]+)"""
 _REFRESH = r"""(?is)^meta(?=.*\shttp-equiv\s*=\s*["']?refresh\b).*?[;,]\s*url\s*=\s*["']?([^"'\s]+)"""
+_ARTICLE = r"(?is)\A(?>.*?<article[\s>])(.*)</article\s*>"
 
 
 def rule_table(spark: SparkSession, block: Sequence[str] = (), allow: Sequence[str] = ()) -> DataFrame:
@@ -32,6 +36,19 @@ def rule_table(spark: SparkSession, block: Sequence[str] = (), allow: Sequence[s
     return listed.select(*parts, verdict).toDF("host", "path", "verdict")
 
 
+def mirror_links(pages: DataFrame, min_bytes: int = 200) -> DataFrame:
+    """The canonical links that mirrors fail to declare, for use as ``redirects``: from ``src`` to its original ``dst``.
+
+    Pages mirror each other if all from their first ``<article>`` to their last ``</article>`` is the same, byte for
+    byte, and at least ``min_bytes`` long, since unrelated sites share stubs such as "Not found". The lowest URL stands
+    for the original. Pages without a URL or an article have no mirror.
+    """
+    articles = pages.select("url", evaluate_once(F.regexp_extract("html", _ARTICLE, 1)).alias("article"))
+    articles = articles.where(F.col("url").contains("://") & (F.octet_length("article") >= max(min_bytes, 1)))
+    digests = cut_lineage(articles.select(F.col("url").alias("src"), digest("article").alias("digest")))
+    return with_totals(digests, "digest", "src", dst=(F.min, F.col("src"))).where("src != dst").select("src", "dst")
+
+
 def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
     """Judge every row of ``pages``: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``blocked_alias``.
 

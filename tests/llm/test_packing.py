@@ -1,5 +1,7 @@
 """Variable-capacity best fit against a plain version, and the layout of the packed sequences."""
 
+from itertools import accumulate
+
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -7,10 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from barloom.llm.packing import assemble_sequences, best_fit, pack_documents, training_costs
+from barloom.llm.packing import assemble_sequences, best_fit, pack_documents, pack_texts, training_costs
+from barloom.llm.piece_model import PieceModel
 from barloom.llm.queries import PIECE_MODEL, packed_documents
 from barloom.llm.tables import read_corpus_table, tokenizer_file
-from tests.llm.support import rows_of, table, with_clashing
+from tests.llm.support import ODD_TEXTS, documents, prose, rows_of, table, with_clashing
 
 # A token is cheapest in a sequence of 16.
 COSTS = {4: 6, 8: 10, 16: 17, 32: 40}
@@ -50,12 +53,51 @@ def test_lengths_are_mixed_and_shrunk_by_hand():
     assert capacity.tolist() == [32, 16, 32, 8, 16, 8]
 
 
-def test_query_on_the_sample_places_all_tokens_with_little_padding(spark, sample_dir):
+def _library_ids(texts) -> dict[int, list[int]]:
     library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
-    docs = read_corpus_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
-    placements = packed_documents(spark, sample_dir).toPandas()
-    _assert_sound(placements, {doc_id: len(library.encode(text or "")) + 1 for doc_id, text in docs}, training_costs())
-    assert placements.n_tokens.sum() > 0.99 * placements.groupby("sequence_id").capacity.first().sum()
+    return {doc_id: library.encode(text or "", add_eos=True) for doc_id, text in texts}
+
+
+def _unpacked(sequences: list[tuple], capacities, pad_id: int) -> dict[int, list[int]]:
+    """The ids of each document, put together from its pieces. Each sequence must be as short as it can be."""
+    assert len({sequence[0] for sequence in sequences}) == len(sequences)
+    pieces, found = [], {}
+    for _, capacity, ids, doc_ids, doc_offsets, lengths in sequences:
+        assert len(ids) == capacity == min(length for length in capacities if length >= sum(lengths))
+        assert set(ids[sum(lengths) :]) <= {pad_id}
+        pieces += zip(doc_ids, doc_offsets, (ids[end - size : end] for end, size in zip(accumulate(lengths), lengths)))
+    for doc_id, offset, ids in sorted(pieces):
+        assert len(found.setdefault(doc_id, [])) == offset
+        found[doc_id] += ids
+    return found
+
+
+def test_query_on_the_sample_packs_the_ids_of_the_library_like_plain_best_fit(spark, sample_dir):
+    encoded = _library_ids(read_corpus_table(spark, sample_dir, "documents").select("doc_id", "text").collect())
+    sequences = rows_of(packed_documents(spark, sample_dir))
+    assert _unpacked(sequences, training_costs(), pad_id=0) == encoded
+    assert sum(map(len, encoded.values())) > 0.99 * sum(sequence[1] for sequence in sequences)
+
+    plain = []
+    for size in sorted((len(ids[at : at + 8192]) for ids in encoded.values() for at in range(0, len(ids), 8192)))[::-1]:
+        if not any(room >= size for room, _ in plain):
+            plain.append([next(length for length in (2048, 4096, 8192) if length >= size), []])
+        tightest = min((sequence for sequence in plain if sequence[0] >= size), key=lambda sequence: sequence[0])
+        tightest[0] -= size
+        tightest[1].append(size)
+    assert len(sequences) == len(plain)
+    assert sorted(lengths[0] for *_, lengths in sequences) == sorted(lengths[0] for _, lengths in plain)
+
+
+def test_odd_texts_in_many_lots(spark):
+    model = PieceModel.load(tokenizer_file(PIECE_MODEL))
+    rows = [*enumerate(ODD_TEXTS * 3), (-1, prose(1, 30_000))]
+    docs = documents(spark, [*rows, *rows[-5:], (-1, "a lesser text"), (None, "no id")])
+    docs = with_clashing(docs, "lot ids capacity lengths")
+    sequences = rows_of(pack_texts(docs, model, COSTS, pad_id=-1, lot_bytes=30_000))
+    assert _unpacked(sequences, COSTS, pad_id=-1) == _library_ids(rows)
+    assert sequences == rows_of(pack_texts(docs.repartition(3), model, COSTS, pad_id=-1, lot_bytes=30_000))
+    assert pack_texts(documents(spark, []), model).collect() == []
 
 
 def test_odd_rows_in_many_groups(spark):
@@ -68,12 +110,14 @@ def test_odd_rows_in_many_groups(spark):
 
 
 def test_sequences_hold_the_ids_and_padding(spark):
-    encoded = table(spark, [(1, [1] * 10), (2, [2] * 3), (3, [3])], doc_id=pa.int64(), ids=pa.list_(pa.int32()))
+    rows = [(1, [1] * 10), (2, [2] * 3), (3, [3]), (1, [1] * 10), (2, [7]), (2, None), (4, None), (5, []), (None, [6])]
+    encoded = with_clashing(table(spark, rows, doc_id=pa.int64(), ids=pa.list_(pa.int32())), "capacity position used")
     placements = pack_documents(encoded.withColumn("n_tokens", F.size("ids")), {4: 5, 8: 8})
     assert rows_of(assemble_sequences(placements, encoded, pad_id=9)) == [
-        (0, [1] * 8, [1], [8]),
-        (1, [2, 2, 2, 1, 1, 3, 9, 9], [2, 1, 3], [3, 2, 1]),
+        (0, 8, [1] * 8, [1], [0], [8]),
+        (1, 8, [2, 2, 2, 1, 1, 3, 9, 9], [2, 1, 3], [0, 8, 0], [3, 2, 1]),
     ]
+    assert assemble_sequences(placements.limit(0), encoded.limit(0)).collect() == []
 
 
 def test_empty_table_and_bad_lengths(spark):

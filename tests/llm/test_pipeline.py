@@ -1,7 +1,11 @@
 """The corpus pipeline on documents with planted junk, copies and passages, all made up for the test."""
 
+import pytest
+import sentencepiece
+
 import corpus_pipeline
-from barloom.llm.tables import read_corpus_table
+from barloom.llm.queries import PIECE_MODEL
+from barloom.llm.tables import read_corpus_table, tokenizer_file
 from barloom.sources.folders import write_table
 from tests.llm.support import data_folder, edited, prose, rows_of, with_clashing
 
@@ -27,9 +31,33 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     assert [row[0] for row in rows_of(unique)] == [None, 1, 1, 2, 3, 30, 31]
     left = CLEAN | {30: f"{prose(5)}\n"}
     assert [row[:5] for row in rows_of(cut)] == [(*row, None, "web", len(row[1])) for row in left.items()]
-    assert {row.doc_id for row in packed.collect()} == set(left)
+    library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
+    assert {doc_id for row in packed.collect() for doc_id in row.doc_ids} == set(left)
+    tokens = [token for row in packed.collect() for token in row.ids[: sum(row.lengths)]]
+    assert sorted(tokens) == sorted(token for text in left.values() for token in library.encode(text, add_eos=True))
     assert rows_of(corpus_pipeline.run(spark, folder)) == rows_of(packed)
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        ("quality_rules", [None, 3, 3, 4]),
+        ("near_dedup", [None, 1, 3, 3]),
+        ("suffix_array_dedup", [1, 2, 3]),
+        ("best_fit_packing", [1, 2, 3, 4]),
+    ],
+)
+def test_each_stage_alone_takes_odd_rows(spark, tmp_path, stage, kept):
+    texts = [(1, None), (2, ""), (3, CLEAN[3]), (3, CLEAN[3]), (4, CLEAN[3]), (None, prose(7))]
+    folder = data_folder(spark, tmp_path, documents=[(*row, None, None, None) for row in texts])
+    docs = with_clashing(read_corpus_table(spark, folder, "documents"), "kept rejected_by digest data spans lot ids")
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, folder)
+    if stage == "best_fit_packing":
+        assert sorted({doc_id for row in result.collect() for doc_id in row.doc_ids}) == kept
+    else:
+        assert result.columns == docs.columns
+        assert [(row[0], *row[5:]) for row in rows_of(result)] == [(doc_id, *["extra"] * 7) for doc_id in kept]
+
+
 def test_empty_table(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, documents=[])).collect() == []

@@ -1,6 +1,7 @@
 """The merge rounds against the sentencepiece library."""
 
 import hashlib
+import re
 import random
 
 import numpy as np
@@ -16,6 +17,7 @@ from barloom.llm.queries import PIECE_MODEL, piece_round_trip
 from barloom.llm.sentence_pieces import decode_pieces, encode_pieces, piece_count
 from barloom.llm.tables import read_corpus_table, tokenizer_file
 from tests.llm.support import ODD_TEXTS, documents, prose, rows_of, table, with_clashing
+from tests.support import explained
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +63,9 @@ def test_query_on_the_sample_matches_the_library(spark, sample_dir, library):
         return doc_id, len(ids), *(hashlib.sha256(value.encode()).hexdigest() for value in written)
 
     docs = read_corpus_table(spark, sample_dir, "documents").select("doc_id", "text")
-    assert rows_of(piece_round_trip(spark, sample_dir)) == [described(*row) for row in rows_of(docs)]
+    result = piece_round_trip(spark, sample_dir)
+    assert len(re.findall(r"(?:round_trip|encode|decode)\(", explained(result))) == 1
+    assert rows_of(result) == [described(*row) for row in rows_of(docs)]
 
 
 def test_odd_rows(spark, model, library):
@@ -76,8 +80,8 @@ def test_broken_bytes_and_null_ids(spark, model, library):
     # A text that is made up for the test and deliberately not UTF-8.
     broken = encode_pieces(spark.sql("SELECT cast(X'61FF62' AS string) AS text"), model, add_eos=False)
     assert broken.first()["ids"] == library.encode("a�b")
-    lists = table(spark, [(None,), ([],)], ids=pa.list_(pa.int32()))
-    assert rows_of(decode_pieces(lists, model).select("decoded")) == [("",), ("",)]
+    lists = table(spark, [(None,), ([],), ([None],), ([None, *library.encode("kept")],)], ids=pa.list_(pa.int32()))
+    assert rows_of(decode_pieces(lists, model).select("decoded")) == [("",), ("",), ("",), ("kept",)]
 
 
 def test_empty_table(spark, model):
