@@ -8,23 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.llm.near_duplicates import drop_near_duplicates
+from barloom.llm.packing import pack_texts
+from barloom.llm.piece_model import PieceModel
 from barloom.llm.quality import drop_low_quality
-from barloom.llm.queries import pack_texts
+from barloom.llm.queries import PIECE_MODEL
 from barloom.llm.repeated_spans import drop_repeated_spans
-from barloom.llm.tables import read_corpus_table
+from barloom.llm.tables import read_corpus_table, tokenizer_file
 from barloom.session import new_work_folder
 from barloom.sources.folders import write_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows that pass all quality rules, unchanged. Null and empty texts fail them; each repeated row is judged."""
+    """The rows that pass all quality rules, unchanged in all their columns, whatever those are called.
+
+    Texts of any length are judged whole, and null and empty ones fail. Each repeated row is judged on its own.
+    """
     return drop_low_quality(docs)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every class of exact and near copies, the rows with its lowest ``doc_id``, unchanged.
+    """Of every class of exact and near copies, the rows with its lowest ``doc_id``, unchanged in all their columns.
 
-    Null and empty texts are one class. Rows without an id stay, since no class holds them.
+    Texts of any length are compared whole, and null and empty ones are one class. Repeated rows share their fate, and
+    rows without an id stay, since no class holds them.
     """
     return drop_near_duplicates(docs)
 
@@ -32,17 +38,19 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document without what repeats 100 bytes or more of earlier text, and with ``n_chars`` counted anew.
 
-    Rows that lose all their text go, as do rows without an id. Repeated rows become one, and a null text is empty.
+    Texts of any length are searched whole. Rows that lose all their text go, as do rows without an id. Repeated rows
+    become one, and a null text is empty. Other columns stay, whatever they are called.
     """
     return drop_repeated_spans(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each document's tokens lie in sequences of 512 to 8,192 tokens, a row for each piece of a document.
+    """The documents' SentencePiece ids as padded sequences of 512 to 8,192 tokens, with the origin of each piece.
 
-    A null or empty text is its end id alone, and a very long one is cut into pieces. Each id is packed once.
+    A null or empty text is its end id alone, and a very long one is cut into pieces. Each id is packed once, and rows
+    without one are not. Other columns are ignored, whatever they are called.
     """
-    return pack_texts(docs)
+    return pack_texts(docs, PieceModel.load(tokenizer_file(PIECE_MODEL)))
 
 
 STAGES = [
