@@ -24,14 +24,16 @@ from pyspark.sql import functions as F
 from barloom.llm.arrays import binary_array, bounded_slices, flat_bytes, gathered, offsets_of, ranges, runs, scramble
 from barloom.llm.suffix_array import repeated_windows
 from barloom.llm.tables import digest, text_or_empty
+from barloom.operators.reshape import evaluate_once
 
 _SEGMENTS_PER_TEXT = 32
 _SEGMENTS_PER_SALT = 1000
 _SAMPLED_SHARE = 0.02
 _MAX_HOT_ANCHORS = 100_000
 _SCAN_BYTES = 1 << 15
+_CUT_BYTES = 1 << 18
 _SORT_BYTES = 1 << 20
-_GATHER_BYTES = 16 << 20
+_GATHER_BYTES = 4 << 20
 
 _SEGMENT = "anchor long, doc_id long, start int, n_windows int"
 _FINDING = "doc_id long, start int, n_windows int, undecided binary"
@@ -74,7 +76,9 @@ def drop_repeated_spans(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
 
     Other columns stay as they are; of rows that share an id they come from any one.
     """
-    cleaned = remove_repeated_spans(docs, min_bytes).where("size(spans) = 0 OR text != ''").select("doc_id", "text")
+    # A filter that Spark pushed down would cut every text twice, in two Python workers for each task.
+    cut = remove_repeated_spans(docs, min_bytes).withColumn("text", evaluate_once(F.col("text")))
+    cleaned = cut.where("size(spans) = 0 OR text != ''").select("doc_id", "text")
     joined = docs.drop("text").dropDuplicates(["doc_id"]).join(cleaned, "doc_id")
     return joined.select(*(f"`{name}`" for name in docs.columns))
 
@@ -149,7 +153,7 @@ def _with_bytes(segments: DataFrame, texts: DataFrame, width: int) -> DataFrame:
             (data, offsets), wanted = flat_bytes(batch["data"]), batch["wanted"].flatten()
             owners = batch["wanted"].value_parent_indices().to_numpy()
             lengths = wanted.field("n_windows").to_numpy() + width - 1
-            for part in bounded_slices(lengths, _SORT_BYTES):
+            for part in bounded_slices(lengths, _CUT_BYTES):
                 rows = pa.RecordBatch.from_struct_array(wanted[part]).drop_columns("n_windows")
                 contents = data[ranges(offsets[owners[part]] + rows["start"].to_numpy(), lengths[part])]
                 segment = binary_array(contents, offsets_of(lengths[part])).cast(pa.binary())
@@ -245,14 +249,26 @@ def _merge(repeats: DataFrame, width: int) -> DataFrame:
 def _outside_spans(whole_characters: bool) -> Column:
     """What is left of ``data`` between its ``spans``. Texts without any are not sent to Python."""
 
-    def rest(data: bytes, spans: list[dict]) -> bytes:
-        begins, ends = [0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), len(data)]
-        pieces = (data[begin:end] for begin, end in zip(begins, ends))
-        return b"".join(piece.decode(errors="ignore").encode() if whole_characters else piece for piece in pieces)
-
     @F.arrow_udf("binary")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rests = [rest(text.as_py(), own.as_py()) if own.is_valid else None for text, own in zip(texts, spans)]
-        return pa.array(rests, pa.binary())
+        parts = bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), _CUT_BYTES)
+        return pa.concat_arrays([_without(texts[rows], spans[rows], whole_characters) for rows in parts])
 
     return F.coalesce(cut(F.when(F.isnotnull("spans"), F.col("data")), "spans"), "data")
+
+
+def _without(texts: pa.Array, spans: pa.Array, whole_characters: bool) -> pa.Array:
+    """Each text without its spans, by a mask over all their bytes; null where the text is."""
+    (data, offsets), bounds = flat_bytes(texts), spans.flatten()
+    n_spans = pc.list_value_length(spans).fill_null(0).to_numpy()
+    origins = offsets[:-1].repeat(n_spans)
+    edges = np.column_stack([origins + bounds.field(side).to_numpy() for side in ("start", "end")])
+    if whole_characters:
+        inside_character = np.append(data & 0xC0 == 0x80, False)
+        inside_character[offsets] = False
+        for _ in range(3):
+            edges += inside_character[edges] * [-1, 1]
+    edges = np.maximum.accumulate(np.concatenate([[0], edges.ravel(), [len(data)]]))
+    stays = (np.arange(len(edges) - 1) % 2 == 0).repeat(np.diff(edges))
+    removed_before = offsets_of(np.diff(edges)[1::2])[offsets_of(n_spans)]
+    return pc.if_else(texts.is_valid(), binary_array(data[stays], offsets - removed_before).cast(pa.binary()), None)

@@ -13,16 +13,17 @@ import numpy as np
 
 from barloom.llm.arrays import offsets_of, ranges, runs
 
+_WINDOWS_AT_ONCE = 4096
+
 
 def suffix_arrays(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The positions in ``data``, text by text, each text's in the order of its suffixes."""
+    """The positions in ``data``, text by text, each text's in the order of its suffixes. They must fit 32 bits."""
     lengths = np.diff(offsets)
     # A sentinel below all bytes stands before each text and after the last one.
     sentinels = offsets + np.arange(len(offsets))
-    owner = np.repeat(np.arange(len(offsets)), np.append(lengths + 1, 1))
+    owner = np.repeat(np.arange(len(offsets), dtype=np.int32), np.append(lengths + 1, 1))
     symbols = np.insert(data.astype(np.int16) + 1, offsets, 0)
-    group, smaller = _lyndon_groups(owner << 9 | symbols, sentinels)
-    order = _emit(group, smaller, sentinels)
+    order = _emit(*_lyndon_groups(owner << 9 | symbols, sentinels), sentinels)
     return np.delete(order - owner - 1, sentinels)
 
 
@@ -33,10 +34,10 @@ def _lyndon_groups(symbols: np.ndarray, sentinels: np.ndarray) -> tuple[np.ndarr
     risen are not struck out. The positions that are still to be processed form a doubly linked list.
     """
     n = len(symbols)
-    log, logged = np.empty(2 * n, np.int64), n
+    log, logged = np.empty(2 * n, np.int32), n
     log[:n] = np.argsort(symbols, kind="stable")
-    group, smaller, size, listed_at, listed, ending_at = (np.zeros(n, np.int64) for _ in range(6))
-    left, right = np.arange(-1, n - 1), np.arange(1, n + 1)
+    group, smaller, size, listed_at, listed, ending_at = (np.zeros(n, np.int32) for _ in range(6))
+    left, right = np.arange(-1, n - 1, dtype=np.int32), np.arange(1, n + 1, dtype=np.int32)
 
     def open_groups(names: np.ndarray, sizes: np.ndarray, members: np.ndarray, places: np.ndarray) -> None:
         group[members] = names.repeat(sizes)
@@ -63,7 +64,7 @@ def _lyndon_groups(symbols: np.ndarray, sentinels: np.ndarray) -> tuple[np.ndarr
         right[parents], left[beyond] = beyond, parents
 
         # Parents leave for the top of their group, those with more children above those with fewer.
-        origin = group[parents]
+        origin = group[parents].astype(np.int64)
         key = origin * n + children
         order = key.argsort(kind="stable")
         parents, origin = parents[order], origin[order]
@@ -80,7 +81,7 @@ def _lyndon_groups(symbols: np.ndarray, sentinels: np.ndarray) -> tuple[np.ndarr
 
 
 def _emit(group: np.ndarray, smaller: np.ndarray, sentinels: np.ndarray) -> np.ndarray:
-    order, front, placed = np.zeros(len(group), np.int64), np.arange(len(group)), np.zeros(len(group), bool)
+    order, front, placed = np.zeros_like(group), np.arange(len(group), dtype=np.int32), np.zeros(len(group), bool)
     placed[sentinels] = True
     # Each text begins with its empty suffix, which the slot of its sentinel stands for.
     slot, last_slot, suffix = sentinels[:-1].copy(), sentinels[1:] - 1, sentinels[1:] - 1
@@ -111,14 +112,16 @@ def repeated_windows(
     text begins, and the segment of lowest age is the oldest. Equal windows are neighbours in a text's suffix array.
     """
     counts = np.diff(offsets) - width + 1
-    number = np.full(len(data), -1)
+    number = np.full(len(data), -1, np.int32)
     number[ranges(offsets[:-1], counts)] = np.arange(counts.sum())
     text_offsets = np.append(offsets[text_starts], len(data))
     order = suffix_arrays(data, text_offsets)
     order = order[number[order] >= 0]
 
-    windows = np.ndarray(len(data) - width + 1, f"V{width}", data, strides=(1,))[order]
-    differs = np.append(True, windows[1:].view(f"S{width}") != windows[:-1].view(f"S{width}"))
+    windows, differs = np.ndarray(len(data) - width + 1, f"V{width}", data, strides=(1,)), np.ones(len(order), bool)
+    for first in range(1, len(order), _WINDOWS_AT_ONCE):
+        neighbours = windows[order[first - 1 : first + _WINDOWS_AT_ONCE]].view(f"S{width}")
+        differs[first : first + _WINDOWS_AT_ONCE] = neighbours[1:] != neighbours[:-1]
     differs[offsets_of(counts)[text_starts]] = True
     age = ages.repeat(counts)[number[order]]
     repeated = np.empty(len(order), bool)
