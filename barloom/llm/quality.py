@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from barloom.columns import Names
 from barloom.llm.tables import text_or_empty
+from barloom.operators.reshape import evaluate_once
 from barloom.session import cut_lineage
 
 Measures = Mapping[str, Column]
@@ -109,7 +110,20 @@ def plan_cascade(
 
 def run_cascade(docs: DataFrame, rules: Sequence[Rule], report: Names = ()) -> DataFrame:
     """``judge_quality`` with the rules in the order given."""
-    judged = _with_measures(docs, report).withColumn("rejected_by", _first_objection(rules, report))
+
+    def judge(words: Column) -> Column:
+        measures = text_measures(text_or_empty(), words)
+
+        def with_verdict(reported: Column) -> Column:
+            known = measures | {name: reported[name] for name in report}
+            return reported.withField("rejected_by", _objection(rules, known))
+
+        return _once(F.struct(*(measures[name].alias(name) for name in report)), with_verdict)
+
+    # The report and the rules are one expression, so that they share one list of the words.
+    names = [*report, "rejected_by"]
+    outcomes = docs.withColumn(names[0], evaluate_once(_once(_words(), judge)))
+    judged = outcomes.withColumns({name: F.col(names[0])[name] for name in names})
     return judged.withColumn("kept", F.isnull("rejected_by"))
 
 
@@ -142,13 +156,13 @@ def _with_measures(docs: DataFrame, report: Names) -> DataFrame:
 
 def _first_objection(rules: Sequence[Rule], report: Names) -> Column:
     """The name of the first rule that rejects a row, or null. The rules share one list of the words."""
+    known = {name: F.col(name) for name in report}
+    return _once(_words(), lambda words: _objection(rules, text_measures(text_or_empty(), words) | known))
 
-    def judge(words: Column) -> Column:
-        measures = {"text": text_or_empty(), **text_measures(text_or_empty(), words)}
-        measures |= {name: F.col(name) for name in report}
-        return F.coalesce(*(F.when(rule.rejects(measures), rule.name) for rule in rules), F.lit(None).cast("string"))
 
-    return _once(_words(), judge)
+def _objection(rules: Sequence[Rule], measures: Measures) -> Column:
+    measures = {"text": text_or_empty(), **measures}
+    return F.coalesce(*(F.when(rule.rejects(measures), rule.name) for rule in rules), F.lit(None).cast("string"))
 
 
 def _seconds(sample: DataFrame, verdict: Column) -> float:

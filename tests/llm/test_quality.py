@@ -1,4 +1,7 @@
-"""The quality cascade against SQL, hand-counted texts and the labels."""
+"""The quality cascade against SQL, plain Python, hand-counted texts and the labels."""
+
+import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +11,7 @@ from barloom.llm.quality import RULES, Rule, drop_low_quality, judge_quality, pl
 from barloom.llm.queries import QUALITY_MEASURES, quality_report
 from barloom.llm.tables import read_corpus_table
 from tests.llm.support import ODD_TEXTS, by_sql, data_folder, documents, prose, rows_of, with_clashing
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, explained
 
 LINES = [prose(seed, 12) for seed in range(10)]
 # Junk that is made up for the tests, one text for each rule.
@@ -40,6 +43,34 @@ def test_report_on_odd_texts_matches_sql(spark, tmp_path):
     assert_same_rows(quality_report(spark, folder), expected)
 
 
+def _plain_report(doc_id: int, text: str) -> tuple:
+    words = re.findall(r"(?a)\S+", text)
+    lines = [line for line in text.split("\n") if re.search(r"(?a)\S", line)]
+    triples = list(zip(words, words[1:], words[2:]))
+    counts = Counter(triples)
+    repeated = {at + shift for at, triple in enumerate(triples) if counts[triple] > 1 for shift in range(3)}
+    n, chars, symbols = len(words), sum(map(len, words)), sum(map(text.count, "#*$%&|<>"))
+    copies, base_failed = len(lines) - len(set(lines)), n < 50 or len(repeated) > n / 2
+    objections = [
+        not 3 * n <= chars <= 10 * n,
+        symbols > n / 4,
+        sum(not any(map(str.isalpha, word)) for word in words) > n / 5,
+        copies >= 5 and 10 * copies > 3 * len(lines),
+        10 * sum(line.rstrip(" \t\r").endswith(("...", "…")) for line in lines) > 3 * len(lines),
+        10 * sum(line.lstrip(" \t")[0] in "-*•" for line in lines) > 9 * len(lines),
+    ]
+    return doc_id, n, chars, symbols, copies, len(repeated), base_failed, not base_failed and not any(objections)
+
+
+def test_report_matches_plain_python_and_splits_each_text_once(spark, sample_dir, tmp_path):
+    sample = read_corpus_table(spark, sample_dir, "documents").toArrow()["text"].to_pylist()
+    texts = [*ODD_TEXTS, *JUNK.values(), *sample]
+    folder = data_folder(spark, tmp_path, documents=[(at, text, None, None, None) for at, text in enumerate(texts)])
+    report = quality_report(spark, folder)
+    assert explained(report).count(r"[^\x20\x09-\x0D]+, 0)") == 1
+    assert rows_of(report) == [_plain_report(at, text or "") for at, text in enumerate(texts)]
+
+
 def test_measures_by_hand(spark):
     texts = ["a b c x a b c", "a a a a", "é#\n \né#\n \né# ", "ab c d a bc d", None]
     measured = run_cascade(documents(spark, enumerate(texts)), [], QUALITY_MEASURES).select("doc_id", *QUALITY_MEASURES)
