@@ -20,8 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from barloom.columns import KEYS, Names, named
 from barloom.functions.windows import so_far, whole_series
 from barloom.operators.grouped import extended_schema, series_bounds, spread, task_count
-from barloom.session import new_work_folder
-from barloom.sources.folders import write_table
+from barloom.session import cut_lineage
 
 BLOCK_ROWS = 32_768
 
@@ -108,9 +107,9 @@ def in_blocks(
     ``overlap`` may be an expression in ``n_rows``. Rows with a null in ``cols`` are left out, and ``order`` must tell
     the rows of a series apart. Only the sort shuffles single rows; all later steps move them packed in arrays.
     """
-    folder = new_work_folder(df.sparkSession, "blocks")
-    # Range bounds come from a sample, so everything below must read one stored copy of the runs.
-    runs = write_table(_sorted_runs(df.dropna(subset=list(cols)), cols, keys, order), f"{folder}/runs")
+    # Range bounds come from a sample, so everything below must read one stored copy of the runs. A checkpoint is read
+    # row by row, where Parquet would load thousands of these large rows at once.
+    runs = cut_lineage(_sorted_runs(df.dropna(subset=list(cols)), cols, keys, order))
     places = _places(runs, cols, keys).where(F.col("n_rows") >= min_rows).withColumn("_overlap", F.lit(overlap))
     start, first_row = F.expr("_row + _shift"), F.col("block_no") * block_rows
     last_served = F.least(start + F.col("_size") - 1 + F.col("_overlap"), F.col("n_rows") - 1)
@@ -126,7 +125,7 @@ def in_blocks(
     layout = {"first_row": first_row, "n_lead": F.least(first_row, "_overlap")}
     values = {col: F.flatten(F.col("_runs")[col]) for col in cols}
     table = gathered.select(*keys, "block_no", "n_rows", *named(layout | values), *described)
-    return Blocks(write_table(table, f"{folder}/blocks"), keys, block_rows)
+    return Blocks(cut_lineage(table), keys, block_rows)
 
 
 def lead_beyond(block: Block, lags: int) -> int:
