@@ -2,15 +2,16 @@
 
 Every batch is written to a folder of its own, in Spark's date partitions, and counts only once its marker file exists.
 So a batch reads and writes only the dates that it touches, a stopped write leaves the table as it was, and no file is
-ever rewritten or removed. Readers take the newest version of each key. One writer at a time is assumed.
+ever rewritten or removed. Each batch also notes which partitions are live after it, so nothing lists the older ones.
+Readers take the newest version of each key. One writer at a time is assumed.
 """
 
+import json
 import re
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import date
-from itertools import takewhile
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from barloom.columns import Names
 from barloom.session import cached
-from barloom.sources.folders import create_marker, matching_names, parquet_options
+from barloom.sources.folders import create_marker, matching_names, parquet_options, read_note, write_note
 
 VERSION = "version"
 PERIOD = "period"
@@ -103,10 +104,10 @@ class StoredTable:
 
         Returns the folders that this supersedes.
         """
-        changed = {period for commit in self._recent_commits() for _, period in self._parts(commit)}
+        changed = {period for commit, period in self._live_parts() if commit.kind != "snapshot"}
         superseded = self._live_parts(changed.__contains__)
         self._write(self._current(superseded), "snapshot", f"compaction-{uuid.uuid4().hex}")
-        return [f"{self._path(commit)}/{PERIOD}={period}" for commit, period in superseded]
+        return self._folders(superseded)
 
     def _period(self) -> Column:
         day = F.col(self.ts).cast("date") if self.ts else F.lit(date(1970, 1, 1))
@@ -130,22 +131,15 @@ class StoredTable:
             raise ValueError(f"A batch label may hold only letters, digits, '_', '-' and '.', unlike {label!r}")
         return [commit for commit in self._commits(f"*.{label}") if commit.label == label]
 
-    def _recent_commits(self) -> list[_Commit]:
-        """The commits after the latest snapshot, newest first."""
-        return list(takewhile(lambda commit: commit.kind != "snapshot", self._commits()))
-
     def _parts(self, commit: _Commit) -> list[_Part]:
         names = matching_names(self.spark, f"{self._path(commit)}/{PERIOD}=*")
         return [(commit, name.removeprefix(f"{PERIOD}=")) for name in names]
 
     def _live_parts(self, is_wanted: Callable[[str], bool] = bool) -> list[_Part]:
         """For each wanted period, its latest snapshot and what was written since; newest first."""
-        compacted = {}
-        for snapshot in (commit for commit in self._commits("*.snapshot.*") if commit.kind == "snapshot"):
-            for part in self._parts(snapshot):
-                compacted.setdefault(part[1], part)
-        recent = [part for commit in self._recent_commits() for part in self._parts(commit)]
-        return [(commit, period) for commit, period in (*recent, *compacted.values()) if is_wanted(period)]
+        latest = next(self._commits(), None)
+        live = json.loads(read_note(self.spark, f"{self._path(latest)}/_live.json")) if latest else []
+        return [(_Commit(*commit), period) for commit, period in live if is_wanted(period)]
 
     def _current(self, parts: list[_Part]) -> DataFrame:
         rows, oldest = self._scan(parts), {period: commit for commit, period in parts}
@@ -155,13 +149,14 @@ class StoredTable:
     def _path(self, commit: _Commit) -> str:
         return f"{self.folder}/{VERSION}={int(commit.version)}/attempt={commit.attempt}"
 
+    def _folders(self, parts: list[_Part]) -> list[str]:
+        return [f"{self._path(commit)}/{PERIOD}={period}" for commit, period in parts]
+
     def _scan(self, parts: list[_Part]) -> DataFrame:
         if not parts:
             return self.spark.createDataFrame([], f"{self.schema}, {VERSION} long").limit(0)
         reader = self.spark.read.schema(f"{self.schema}, {VERSION} long, attempt string, {PERIOD} string")
-        stored = reader.option("basePath", self.folder).parquet(*{self._path(commit) for commit, _ in parts})
-        wanted = ", ".join(f"'{int(commit.version)} {period}'" for commit, period in parts)
-        return stored.where(f"concat_ws(' ', {VERSION}, {PERIOD}) IN ({wanted})").drop("attempt", PERIOD)
+        return reader.option("basePath", self.folder).parquet(*self._folders(parts)).drop("attempt", PERIOD)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         latest = next(self._commits(), None)
@@ -169,6 +164,10 @@ class StoredTable:
         # Rebalancing gives a small period one file, and a large one as many tasks as it needs.
         dated = rows.withColumn(PERIOD, self._period()).hint("rebalance", PERIOD)
         dated.write.options(**parquet_options(rows)).partitionBy(PERIOD).parquet(self._path(commit))
+        own = self._parts(commit)
+        rewritten = {period for _, period in own if kind == "snapshot"}
+        live = own + self._live_parts(lambda period: period not in rewritten)
+        write_note(self.spark, f"{self._path(commit)}/_live.json", json.dumps(live))
         create_marker(self.spark, f"{self.folder}/_commits/{'.'.join(commit)}")
-        if len(self._recent_commits()) > self.compact_after:
+        if len({batch for batch, _ in live if batch.kind != "snapshot"}) > self.compact_after:
             self.compact()

@@ -29,7 +29,7 @@ class EnrichedHistory(LiveTable):
     @property
     def day_ends(self) -> StoredTable:
         schema = f"series_id string, day date, {STATE} array<double>"
-        return StoredTable(self.spark, f"{self.folder}/day_ends", schema, DAY_KEYS, ts=None)
+        return StoredTable(self.spark, f"{self.folder}/day_ends", schema, DAY_KEYS, ts="day")
 
     def apply(self, batch: DataFrame, label: str) -> None:
         marks = {"is_changed": F.bool_or("is_changed").over(so_far()), "next_ts": F.lead("ts").over(in_time_order())}

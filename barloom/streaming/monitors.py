@@ -89,7 +89,7 @@ class ForecastErrorMonitor(LiveTable):
     @property
     def day_ends(self) -> StoredTable:
         """Where the scoring stood after each day: the ``latest`` closes, and the errors summed so far."""
-        return StoredTable(self.spark, f"{self.folder}/day_ends", _SCORING_STATE, DAY_KEYS, ts=None)
+        return StoredTable(self.spark, f"{self.folder}/day_ends", _SCORING_STATE, DAY_KEYS, ts="day")
 
     @property
     def errors(self) -> StoredTable:

@@ -13,16 +13,25 @@ from barloom.sources.stored_table import VERSION, StoredTable
 
 DAY_KEYS = ("series_id", "day")
 
+_LONGEST_CLOSURE_DAYS = 14
+
 
 @contextmanager
 def resumed(arrivals: DataFrame, rows: StoredTable, day_ends: StoredTable) -> Iterator[tuple[DataFrame, DataFrame]]:
     """For each series in ``arrivals``: its last day end before the day of its earliest, and its stored rows since.
 
-    The rows come in all their versions, and no partition of them before the earliest such day is read.
+    The rows come in all their versions, and no partition of them before the earliest such day is read. Day ends are
+    looked for in the months around that day, and in all others only if a series is new or has long been silent.
     """
     with cached(arrivals.groupBy("series_id").agg(F.expr("date(min(ts)) AS since"))) as starts:
+
+        def ends_from(first_day: date) -> DataFrame:
+            return day_ends.versions(first_day).join(starts, "series_id").where("day < since").drop("since")
+
         # This also fills the cache, so Spark knows its true size and broadcasts it only if it is small.
-        earliest = starts.orderBy("since").first()
-        earlier = day_ends.versions().join(starts, "series_id").where("day < since").drop("since")
-        later = rows.versions(earliest.since if earliest else date.max).join(starts, "series_id").where("ts >= since")
+        earliest = next((row.since for row in starts.orderBy("since").take(1)), date.max)
+        earlier = ends_from(date.fromordinal(max(earliest.toordinal() - _LONGEST_CLOSURE_DAYS, 1)))
+        if not starts.join(earlier, "series_id", "anti").isEmpty():
+            earlier = ends_from(date.min)
+        later = rows.versions(earliest).join(starts, "series_id").where("ts >= since")
         yield last_observation(earlier, ts=F.struct("day", VERSION)).drop(VERSION), later.drop("since")

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from barloom.operators.cleaning import clean_bars
+from barloom.operators.indicators import add_indicators
 from barloom.plans.inputs import HOURLY_HOLDOUT
 from barloom.sources.stored_table import StoredTable
 from barloom.sources.tables import SCHEMAS, read_table
@@ -105,6 +106,19 @@ def test_indicators_and_errors_resume_without_reading_earlier_months(spark, awkw
     assert_same_rows(monitor.read(), at_once.read())
 
 
+def test_an_on_time_batch_reads_no_old_day_ends_but_a_long_silent_series_does(spark, awkward_dir, defined, tmp_path):
+    downloads = read_table(spark, awkward_dir, "hourly_bars").where("series_id = 'MAIN'")
+    history, expected = EnrichedHistory(spark, str(tmp_path)), defined("bar_indicators", awkward_dir)
+    history.apply(downloads.where("ts < DATE '2025-05-21'"), "first")
+    with _unreadable_but_for(history.day_ends, "2025-05-01"):
+        history.apply(downloads.where("ts >= DATE '2025-05-21'"), "on-time")
+    assert_same_rows(history.read(), expected[expected.series_id == "MAIN"])
+
+    next_year = downloads.where("ts < DATE '2025-02-01'").withColumn("ts", F.expr("ts + INTERVAL 365 DAYS"))
+    history.apply(next_year, "after-a-silence")
+    assert_same_rows(history.read(), add_indicators(clean_bars(downloads.union(next_year))).drop("bar_id"))
+
+
 def test_a_stream_that_dies_between_two_writes_resumes_exactly(spark, awkward_dir, defined, tmp_path, monkeypatch):
     stream = replay(read_table(spark, awkward_dir, "trade_ticks"), str(tmp_path / "feed"), batches=3)
     table, merge = TickBars(spark, str(tmp_path / "bars")), StoredTable.merge
