@@ -1,8 +1,10 @@
 """Files whose name says what they hold, such as one CSV file per instrument."""
 
 import re
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -11,19 +13,34 @@ from barloom.sources.folders import create_folder, qualified_uri
 from barloom.sources.named_file_sink import EMPTY_NAME, NamedFileSink
 
 
-def write_named_files(rows: DataFrame, folder: str, suffix: str, header: str = "", replace: bool = True) -> None:
+def write_named_files(rows: DataFrame, folder: str, suffix: str, header: str = "") -> None:
     """Write the ``text`` of the rows as UTF-8 files called ``name`` and ``suffix``, in a few subfolders of ``folder``.
 
-    The rows of a file must follow each other in one partition. Each file appears whole, and none does unless all could
-    be written. A file that is there already gives way to the new one or, without ``replace``, stays as it is.
+    The rows of a file must follow each other in one partition. Each file appears whole, in place of any older one of
+    its name, and none does unless all could be written.
     """
     spark = rows.sparkSession
-    create_folder(spark, folder)
     # Spark looks a Python data source up in the thread's active session, which need not be that of the rows.
     spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
     spark.dataSource.register(NamedFileSink)
-    writer = rows.select("name", "text").write.format(NamedFileSink.name()).mode("overwrite" if replace else "append")
-    writer.options(uri=re.sub("^s3a:", "s3:", qualified_uri(spark, folder)), suffix=suffix, header=header).save()
+    writer = rows.select("name", "text").write.format(NamedFileSink.name()).mode("overwrite")
+    writer.options(uri=_prepared(spark, folder), suffix=suffix, header=header).save()
+
+
+def add_named_files(rows: DataFrame, folder: str, suffix: str) -> None:
+    """``write_named_files`` for files that never change: one that is there already stays as it is.
+
+    A task can then safely run again, so each publishes its own files, and the driver has none to move.
+    """
+    files = rows.select("name", "text")
+    sink, schema = NamedFileSink({"uri": _prepared(rows.sparkSession, folder), "suffix": suffix}), files.schema
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        writer = sink.writer(schema, overwrite=False)
+        writer.commit([writer.write(batches)])
+        return iter(())
+
+    files.mapInArrow(write, schema).write.format("noop").mode("append").save()
 
 
 def write_instrument_files(
@@ -54,6 +71,12 @@ def series_of_file() -> Column:
     return F.when(stem == EMPTY_NAME, "").otherwise(unescaped(stem)).alias("series_id")
 
 
+def _prepared(spark: SparkSession, folder: str) -> str:
+    """Create the folder, and return its address for PyArrow."""
+    create_folder(spark, folder)
+    return re.sub("^s3a:", "s3:", qualified_uri(spark, folder))
+
+
 def _quoted(text: Column) -> Column:
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)

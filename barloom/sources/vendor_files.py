@@ -21,7 +21,7 @@ from barloom.functions.parsing import scientific_number, utc_time
 from barloom.operators.cleaning import coerce_numeric
 from barloom.operators.reshape import evaluate_once, use_all_cores
 from barloom.sources.folders import qualified_uri
-from barloom.sources.named_files import unescaped, write_named_files
+from barloom.sources.named_files import add_named_files, unescaped
 
 _FILE = ("file_path", "file_id")
 _HEADER_LINES = 3
@@ -36,7 +36,7 @@ def land_files(files: DataFrame, folder: str) -> None:
     # Spark passes over files without any byte, so an empty body is landed as a line end.
     body = F.coalesce(F.nullif("body", F.lit("")), F.lit("\n"))
     named = files.select(F.format_string("file_id=%d", "file_id").alias("name"), body.alias("text"))
-    write_named_files(named, folder, ".csv", replace=False)
+    add_named_files(named, folder, ".csv")
 
 
 def _identify(texts: DataFrame, folder: str) -> DataFrame:
