@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from barloom.columns import BAR_KEYS, KEYS, named
 from barloom.functions.numeric import leading_share
 from barloom.models.linear import fit_blocks, score_blocks
+from barloom.models.long_series import coefficient_tests_blocks, walk_forward_blocks
 from barloom.operators import stationarity
 from barloom.operators.bars import TICK_ORDER
 from barloom.operators.blocks import BLOCK_ROWS, Blocks, in_blocks
 from barloom.operators.cleaning import clean_ticks
 from barloom.operators.lags import LagDesign
+from barloom.operators.long_gaps import interpolate_in_cells
 from barloom.operators.outliers import FENCES, outside_fences, selected_fences
 from barloom.operators.reshape import join_by_size
-from barloom.session import cut_lineage
+from barloom.session import cut_lineage, new_work_folder
 from barloom.sources.folders import write_table
 
 MIN_TRADES = 50
@@ -47,6 +49,21 @@ def screen_trades(ticks: DataFrame, output_folder: str, k: float = 1.5) -> DataF
     return write_table(hours.join(fences, "series_id").select(*BAR_KEYS, *FENCES, *totals), f"{output_folder}/hours")
 
 
+def repair_trades(ticks: DataFrame, output_folder: str, k: float = 1.5) -> DataFrame:
+    """Mend the sizes that ``screen_trades`` would quarantine, for studies that cannot do without any trade.
+
+    Writes the ``fences``, and writes and returns all ``trades`` once, with ``is_outlier`` and a ``repaired_quantity``
+    in which outliers and missing sizes are interpolated in time. It is null before an instrument's first good size.
+    """
+    trades = ticks.select("tick_id", *BAR_KEYS, "quantity").distinct()
+    trades = write_table(trades, new_work_folder(ticks.sparkSession, "trades"))
+    fences = write_table(selected_fences(trades, "quantity", k), f"{output_folder}/fences")
+    is_outlier = outside_fences("quantity")
+    marks = {"is_outlier": is_outlier, "repaired_quantity": F.when(~is_outlier, F.col("quantity").cast("double"))}
+    blanked = join_by_size(trades, fences, KEYS, "n_rows").select(*trades.columns, *named(marks))
+    return write_table(interpolate_in_cells(blanked, "repaired_quantity", order=TICK_ORDER), f"{output_folder}/trades")
+
+
 def study_random_walk(
     ticks: DataFrame, lags: int = 9, train_share: float = 0.8, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
@@ -76,14 +93,34 @@ def study_trade_sizes(
     A price is predicted from the prices before it, and then also from their sizes and its own, as logarithms. Where
     sizes matter, ``mse`` is below ``prices_only_mse``. ``size_slope`` is the weight of the trade's own size.
     """
-    sized = clean_ticks(ticks).where("quantity > 0").withColumn("log_size", F.ln("quantity"))
-    design = LagDesign("price", lags, ("log_size",), ("log_size",))
-    blocks = in_blocks(sized, design.columns, lags, KEYS, TICK_ORDER, block_rows, MIN_TRADES)
+    blocks, design = _prices_and_sizes(ticks, lags, block_rows)
     plain = _backtest(blocks, LagDesign("price", lags), train_share).selectExpr("series_id", "mse AS prices_only_mse")
     scores = "n_train", "n_test", "element_at(slopes, -1) AS size_slope", "mse", "prices_only_mse", "no_change_mse"
     return _backtest(blocks, design, train_share).join(plain, "series_id").selectExpr("series_id", *scores)
 
 
+def cross_validate_trades(
+    ticks: DataFrame, lags: int = 9, n_folds: int = 10, gap: int = 24, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """Walk-forward folds of an autoregression on the prices of each instrument with at least 50 trades.
+
+    One holdout can flatter a model by luck. The folds show whether it beats no change throughout the feed.
+    """
+    blocks = in_blocks(clean_ticks(ticks, ()), ["price"], lags, KEYS, TICK_ORDER, block_rows, MIN_TRADES)
+    return walk_forward_blocks(blocks, LagDesign("price", lags), n_folds, gap)
+
+
+def weigh_trade_terms(ticks: DataFrame, lags: int = 3, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Which earlier prices and sizes matter in the model of ``study_trade_sizes``, fitted on all trades."""
+    return coefficient_tests_blocks(*_prices_and_sizes(ticks, lags, block_rows))
+
+
+def _prices_and_sizes(ticks: DataFrame, lags: int, block_rows: int) -> tuple[Blocks, LagDesign]:
+    sized = clean_ticks(ticks).where("quantity > 0").withColumn("log_size", F.ln("quantity"))
+    design = LagDesign("price", lags, ("log_size",), ("log_size",))
+    return in_blocks(sized, design.columns, lags, KEYS, TICK_ORDER, block_rows, MIN_TRADES), design
+
+
 def _backtest(blocks: Blocks, design: LagDesign, train_share: float) -> DataFrame:
     cut = leading_share(F.col("n_rows"), train_share)
     lines = cut_lineage(fit_blocks(blocks, design, until_row=cut))

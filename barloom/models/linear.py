@@ -51,7 +51,7 @@ def fit_blocks(blocks: Blocks, design: LagDesign, until_row: Column | None = Non
     def summarise(block: Block) -> Summary:
         # Measuring from the series' first row makes a constant column exactly zero.
         origin = np.array([block[f"{col}_first"] for col in (*design.feature_sources, design.target)])
-        examples, start, stop = _own_examples(block, design, 0, block["_until"])
+        examples, start, stop = own_examples(block, design, 0, block["_until"])
         factor = add_examples(np.zeros((1, width)), examples.in_chunks(start, stop), origin)
         return [factor.ravel(), np.array([float(stop - start)]), origin]
 
@@ -77,7 +77,7 @@ def score_blocks(blocks: Blocks, lines: DataFrame, design: LagDesign, from_row:
     latest = (design.lags - 1) * len(design.columns)
 
     def summarise(block: Block) -> Summary:
-        examples, start, stop = _own_examples(block, design, block["_from"], block["n_rows"])
+        examples, start, stop = own_examples(block, design, block["_from"], block["n_rows"])
         sums, intercept = np.zeros(4), np.float64(block["intercept"])
         for features, labels in examples.in_chunks(start, stop):
             errors, changes = labels - intercept - features @ block["slopes"], labels - features[:, latest]
@@ -94,7 +94,7 @@ def score_blocks(blocks: Blocks, lines: DataFrame, design: LagDesign, from_row:
     return tested.reduce(summarise, lambda left, right: [left[0] + right[0]], finish, result)
 
 
-def _own_examples(block: Block, design: LagDesign, from_row: int, until_row: int) -> tuple[Examples, int, int]:
+def own_examples(block: Block, design: LagDesign, from_row: int, until_row: int) -> tuple[Examples, int, int]:
     """A block's examples, and the range of those that lie within the given rows and have one of its own as label."""
     examples, first_held = Examples(design, design.matrix(block)), block["first_row"] - block["n_lead"]
     start = max(lead_beyond(block, design.lags), from_row - first_held)

@@ -46,6 +46,11 @@ def screen_trade_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return trade_feed.screen_trades(read_table(spark, data_dir, "trade_ticks"), new_work_folder(spark, "screening"))
 
 
+def repair_trade_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade with its size interpolated in time where that is missing or outside the exact fences."""
+    return trade_feed.repair_trades(read_table(spark, data_dir, "trade_ticks"), new_work_folder(spark, "repair"))
+
+
 def tick_random_walk_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether trade prices are a random walk: a unit-root test, and an autoregression's errors against no change."""
     return trade_feed.study_random_walk(read_table(spark, data_dir, "trade_ticks"))
@@ -56,6 +61,16 @@ def tick_size_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return trade_feed.study_trade_sizes(read_table(spark, data_dir, "trade_ticks"))
 
 
+def tick_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten walk-forward folds of a nine-lag autoregression on every instrument's trades, each against no change."""
+    return trade_feed.cross_validate_trades(read_table(spark, data_dir, "trade_ticks"))
+
+
+def tick_coefficient_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the latest prices and sizes matter for a trade's price, by errors that allow for changing variance."""
+    return trade_feed.weigh_trade_terms(read_table(spark, data_dir, "trade_ticks"))
+
+
 def tick_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """200 autocorrelations of the price changes from trade to trade, with Ljung-Box tests of the first 20."""
     ticks = clean_ticks(read_table(spark, data_dir, "trade_ticks"), carried=())

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from barloom.jobs import trade_feed
 from barloom.models.linear import fit_arx, fit_blocks
+from barloom.models.long_series import coefficient_tests_blocks, walk_forward_blocks
 from barloom.operators.autocorrelation import white_noise_test
 from barloom.operators.bars import TICK_ORDER
 from barloom.operators.blocks import in_blocks
 from barloom.operators.cleaning import clean_ticks
+from barloom.operators.grids import interpolate_time
 from barloom.operators.lags import LagDesign
+from barloom.operators.long_gaps import interpolate_in_cells
 from barloom.operators.quantiles import exact_quantiles
 from barloom.operators.reshape import join_by_size
 from barloom.sources.tables import read_table, table_path
@@ -59,6 +62,29 @@ def _random_walk_studies(folder: str) -> list[tuple]:
     return rows
 
 
+def _folds(series: str, x: np.ndarray, lags: int, n_folds: int, gap: int) -> list[tuple]:
+    (features, labels), rows = brute_force.examples(x, lags), []
+    n_test = len(labels) // (n_folds + 1)
+    for fold_no in range(n_folds if n_test else 0):
+        start = len(labels) - (n_folds - fold_no) * n_test
+        if (n_train := start - gap) >= 2 * (lags + 1):
+            test = slice(start, start + n_test)
+            predicted = brute_force.line_predictions((features[:n_train], labels[:n_train]), features[test])
+            squares = (np.mean((labels[test] - guess) ** 2) for guess in (predicted, features[test, -1]))
+            rows.append((series, fold_no, n_train, n_test, *squares))
+    return rows
+
+
+def _coefficients(series: str, terms: list[str], features: np.ndarray, labels: np.ndarray) -> list[tuple]:
+    """The textbook errors and the sandwich errors, both from the pseudo-inverse of the whole design."""
+    design, line = np.insert(features, 0, 1, axis=1), np.append(*brute_force.smallest_line(features, labels))
+    plain = robust = np.full(len(terms), np.nan)
+    if np.linalg.matrix_rank(np.column_stack([design, labels])) > len(terms):
+        plain = brute_force.ols(design, labels)[1]
+        robust = np.sqrt(np.linalg.pinv(design) ** 2 @ (labels - design @ line) ** 2)
+    return [(series, len(labels), *row) for row in zip(terms, line, plain, robust, line / robust)]
+
+
 @pytest.fixture
 def scattered(spark):
     """A session that deals even a small table over many partitions and small Arrow batches."""
@@ -94,6 +120,48 @@ def test_size_study_equals_separate_regressions(result_of, data_dir):
     assert_rows(result_of("tick_size_study"), expected, rtol=1e-7, atol=1e-7)
 
 
+@pytest.mark.plans("tick_walk_forward")
+def test_walk_forward_equals_a_separate_fit_for_each_fold(result_of, data_dir):
+    prices = {series: trades.price.to_numpy() for series, trades in _trades(data_dir).items() if len(trades) >= 50}
+    expected = [row for series, x in prices.items() for row in _folds(series, x, 9, 10, 24)]
+    assert_rows(result_of("tick_walk_forward"), expected, rtol=1e-7, atol=1e-7)
+
+
+@pytest.mark.plans("tick_coefficient_tests")
+def test_coefficient_tests_equal_the_textbook_formulas(result_of, data_dir):
+    terms = ["intercept", *(f"{col}_lag{lag}" for lag in (3, 2, 1) for col in ("price", "log_size")), "log_size"]
+    expected = []
+    for series, trades in _trades(data_dir).items():
+        if len(sized := trades[trades.quantity > 0]) >= 50:
+            rows = np.column_stack([sized.price, np.log(sized.quantity)])
+            expected += _coefficients(series, terms, *brute_force.examples(rows, 3, n_current=1))
+    result = result_of("tick_coefficient_tests")
+    assert_rows(result.drop(columns="p_value"), expected, rtol=1e-6, atol=1e-7)
+    tested = result.dropna(subset="t_stat")
+    tails = [brute_force.t_two_sided(row.t_stat, row.n_obs - len(terms)) for row in tested.itertuples()]
+    np.testing.assert_allclose(tested.p_value, tails, atol=1e-8)
+
+
+@pytest.mark.parametrize("gap", [0, 70])
+def test_folds_that_cross_blocks_and_gaps_longer_than_a_fold(scattered, gap):
+    walk = 1e4 + np.cumsum(np.random.default_rng(3).normal(size=333))
+    values = {"walk": walk, "short": walk[:20], "flat": np.full(120, 0.1), "untested": walk[:8], "no_example": walk[:3]}
+    blocks = in_blocks(hourly(scattered, **values), ["x"], 5, block_rows=17)
+    expected = [row for name, x in values.items() for row in _folds(name, x, 3, 5, gap)]
+    assert_rows(walk_forward_blocks(blocks, LagDesign("x", 3), 5, gap), expected)
+
+
+def test_errors_of_coefficients_add_up_over_blocks_and_are_null_where_undefined(scattered):
+    noise = np.random.default_rng(4).normal(size=400) * np.repeat([1, 30, 1, 1], 100)
+    values = {"uneven": 50 + noise, "flat": np.full(40, 0.5), "straight": np.arange(40.0), "three_examples": noise[:5]}
+    blocks = in_blocks(hourly(scattered, **values, no_example=[1, 2]), ["x"], 2, block_rows=13)
+    result = to_pandas(coefficient_tests_blocks(blocks, LagDesign("x", 2)))
+    terms = ["intercept", "x_lag2", "x_lag1"]
+    expected = [row for name, x in values.items() for row in _coefficients(name, terms, *brute_force.examples(x, 2))]
+    assert_rows(result.drop(columns="p_value"), expected)
+    assert set(result.dropna(subset="p_value").series_id) == {"uneven"}
+
+
 def test_blocks_shorter_than_the_lags_in_many_partitions_change_nothing(scattered, awkward_dir):
     ticks = read_table(scattered, awkward_dir, "trade_ticks")
     tests = white_noise_test(clean_ticks(ticks), "price", of_changes=True, order=TICK_ORDER, block_rows=150)
@@ -162,6 +230,20 @@ def test_quantiles_equal_a_full_sort_when_a_series_spans_many_partitions(scatter
     assert all("_cell" in line for line in plan.splitlines() if "windowspecdefinition" in line)
 
 
+def test_gaps_that_span_many_partitions_are_filled_as_in_one(scattered):
+    values = {"long": [None] * 90 + [1] + [None] * 400 + [9, None, 2] + [None] * 90, "none": [None] * 3, "one": [5]}
+    rows = hourly(scattered, **values, patchy=[at**2 if at % 7 < 3 else None for at in range(150)])
+    rows = rows.where("hour(ts) != 5 OR x IS NOT NULL")
+    filled = interpolate_in_cells(rows, "x")
+    assert_same_rows(filled, interpolate_time(rows, "x"))
+    assert len(filled.inputFiles()) == 7
+
+
+def test_repaired_sizes_do_not_depend_on_the_partitions(scattered, awkward_dir, defined, tmp_path):
+    repaired = trade_feed.repair_trades(read_table(scattered, awkward_dir, "trade_ticks"), str(tmp_path))
+    assert_same_rows(repaired, defined("repair_trade_sizes", awkward_dir))
+
+
 def test_only_the_largest_keys_are_broadcast_and_no_row_is_lost(spark):
     rows = spark.range(200).selectExpr("id", "string(floor(sqrt(id))) AS series_id")
     sizes = rows.groupBy("series_id").count()
