@@ -63,6 +63,7 @@ _ARGUMENTS = {
     "--metals": {"nargs": "+", "help": "names of metals (default: all on offer)"},
     "--days": {"type": int, "default": 7, "help": "how many days to forecast (default: %(default)s)"},
     "--shared-name": {"default": forecasting.SHARED_MODEL_NAME, "help": "model name (default: %(default)s)"},
+    "--combined-name": {"default": forecasting.COMBINED_MODEL_NAME, "help": "model name (default: %(default)s)"},
     "--name": {"default": DEFAULT_MODEL_NAME, "help": "model name (default: %(default)s)"},
     "--value": {"type": int, "default": 24, "help": "how many units to forecast (default: %(default)s)"},
     "--unit": {"choices": list(UNIT_HOURS), "default": "h", "help": "hours or days (default: %(default)s)"},
@@ -140,6 +141,11 @@ def _screen(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return trade_feed.screen_trades(_read(spark, "trade_ticks", args.trades), args.output)
 
 
+def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Interpolate the sizes of trades that are missing or lie outside their instrument's interquartile fences."""
+    return trade_feed.repair_trades(_read(spark, "trade_ticks", args.trades), args.output)
+
+
 def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Bring a live table up to date with the files that have arrived since the last time."""
     kind, feed = _LIVE_TABLES[args.kind]
@@ -175,6 +181,17 @@ def _forecast_shared(spark: SparkSession, args: argparse.Namespace) -> DataFrame
     return forecasting.forecast_shared_close(forecasting.read_enriched(spark, args.enriched), *settings)
 
 
+def _train_all(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Train the models of every long instrument and the shared model, and save them as one."""
+    return forecasting.train_for_all(forecasting.read_enriched(spark, args.enriched), args.models, args.combined_name)
+
+
+def _forecast_all(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Forecast every instrument that has a bar: by its own models, else the shared one, else as no change."""
+    settings = args.models, args.output, args.combined_name, args.value, args.unit
+    return forecasting.forecast_all(forecasting.read_enriched(spark, args.enriched), *settings)
+
+
 def _forecast_metals(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Forecast the price of metals day by day with saved models."""
     tables = forecasting.read_enriched(spark, args.enriched), _read(spark, "instruments", args.instruments)
@@ -216,11 +233,14 @@ _COMMANDS = {
     "publish": (_publish, ["downloads", "table", "--buckets"]),
     "chart": (_chart, ["table", "output"]),
     "screen": (_screen, ["trades", "output"]),
+    "repair": (_repair, ["trades", "output"]),
     "follow": (_follow, ["kind", "inbox", "table", "--every", "--files-per-batch"]),
     "train": (_train, ["enriched", "models", "--name"]),
     "forecast": (_forecast, ["enriched", "models", "output", "--name", "--value", "--unit"]),
     "train-shared": (_train_shared, ["enriched", "models", "--shared-name"]),
     "forecast-shared": (_forecast_shared, ["enriched", "models", "output", "--shared-name", "--value", "--unit"]),
+    "train-all": (_train_all, ["enriched", "models", "--combined-name"]),
+    "forecast-all": (_forecast_all, ["enriched", "models", "output", "--combined-name", "--value", "--unit"]),
     "metals": (_forecast_metals, ["enriched", "instruments", "models", "output", "--metals", "--days", "--name"]),
     "forecast-files": (_forecast_files, ["instrument_files", "models", "output", "--name", "--value", "--unit"]),
     "answer": (_answer, ["requests", "enriched", "models", "output", "--name"]),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from barloom.forecasters.autoregression import AutoregressionForecaster
 from barloom.forecasters.base import Forecaster, create_forecast
 from barloom.forecasters.close import CloseForecaster
+from barloom.forecasters.fallback import close_with_fallbacks
 from barloom.forecasters.shared_close import SharedCloseForecaster
 from barloom.forecasters.volume import HOURLY_LAGS, VolumeForecaster
 from barloom.ml.params import Configurable, Setting, Stage
@@ -125,3 +126,14 @@ class SharedCloseTrees(_BoostedTrees):
 
     def forecaster(self) -> Forecaster:
         return SharedCloseForecaster(*self._layout())
+
+
+class CloseWithFallbacks(_BoostedTrees):
+    """``CloseTrees`` for long series, ``SharedCloseTrees`` for short ones, and the last close for the very shortest."""
+
+    sharedLags = Setting(SharedCloseForecaster.lags, "how many earlier bars a prediction of the shared model uses")
+
+    def forecaster(self) -> Forecaster:
+        lags, boosting = self._layout()
+        shared = SharedCloseForecaster(self.getOrDefault("sharedLags"), boosting)
+        return close_with_fallbacks(CloseForecaster(lags, boosting), shared)
