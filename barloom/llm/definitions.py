@@ -49,7 +49,7 @@ FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_wi
 GROUP BY page_id, host, path
 """
 
-SIMILARITY_COMPONENTS = r"""
+SIMILARITY_LINK_COUNTS = r"""
 WITH RECURSIVE texts AS (
     SELECT doc_id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS lowered,
            regexp_extract_all(lowered, '[^\x20\x09-\x0D]+') AS words
@@ -72,9 +72,11 @@ WITH RECURSIVE texts AS (
     SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, dst FROM reached JOIN links ON src = other
 )
 SELECT doc_id, n AS n_shingles, (SELECT min(other) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-       coalesce((SELECT min(dst) FROM links WHERE src = doc_id AND shared = either), doc_id) AS set_id
+       coalesce((SELECT min(dst) FROM links WHERE src = doc_id AND shared = either), doc_id) AS set_id,
+       (SELECT count(*) FROM links WHERE src = doc_id AND dst != src) AS n_links
 FROM sizes
 """
+SIMILARITY_COMPONENTS = f"SELECT * EXCLUDE (n_links) FROM ({SIMILARITY_LINK_COUNTS})"
 
 INFILLING_REPORT = """
 WITH drawn AS (

@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.arrays import binary_array, bounded_slices, list_array, scramble
+from barloom.functions.windows import so_far
+from barloom.llm.arrays import binary_array, bounded_slices, flat_values, list_array, scramble
 from barloom.llm.graphs import connected_components
 from barloom.llm.lots import deal_into_lots
 from barloom.llm.prefix_signatures import signatures
@@ -65,21 +66,18 @@ def jaccard_components(docs: DataFrame, settings: JoinSettings | None = None) ->
     linked. Rows without a ``doc_id`` take no part, and rows that share one count once, with their greatest text. Other
     columns are ignored, and an empty table gives an empty table.
     """
-    join = _Join(docs, settings or JoinSettings())
-    pivot, n_blocks = F.col("pivot"), F.col("n_blocks")
-    own = F.when(F.col("doc_id") == pivot, F.sequence(F.lit(0), n_blocks - 1)).otherwise(F.array(_block(n_blocks)))
-    in_blocks = join.members.withColumns({"class_id": F.col("doc_id"), "partner": F.lit(0)})
-    classes = join.written(connected_components(join.span(in_blocks.withColumn("block", F.explode(own)))), "classes")
+    return _components(_Join(docs, settings or JoinSettings()))
 
-    large = _with_class(join.members.where(n_blocks > 1), classes, "doc_id")
-    of_pivot = F.when(F.col("doc_id") == pivot, F.col("class_id"))
-    marked = with_totals(join.written(large, "large"), "pivot", "doc_id", pivot_class=(F.max, of_pivot))
-    mergers = connected_components(join.span(join.tiles(marked, ~F.col("class_id").eqNullSafe(F.col("pivot_class")))))
 
-    labelled = join.sketches.select("doc_id", "n_shingles").join(join.sets.select("doc_id", "set_id"), "doc_id", "left")
-    labelled = _with_class(labelled.withColumn("set_id", F.coalesce("set_id", "doc_id")), classes, "set_id")
-    merged = _with_class(labelled, mergers, "class_id")
-    return merged.selectExpr("doc_id", "n_shingles", "class_id AS component_id", "set_id")
+def jaccard_link_counts(docs: DataFrame, settings: JoinSettings | None = None) -> DataFrame:
+    """``jaccard_components`` with ``n_links``: with how many other documents each one is linked, its copies included.
+
+    It tells the hub of a component from a document that hangs on by one link. The count is exact, and no pair is ever
+    written out. Copies and close near copies are counted in linear time, however many there are; the rest of a crowd
+    is compared in tiles. Documents are treated as in ``jaccard_components``, and one without shingles has no links.
+    """
+    join = _Join(docs, settings or JoinSettings())
+    return _components(join).join(_link_counts(join), "doc_id", "left").fillna({"n_links": 0})
 
 
 def jaccard_links(docs: DataFrame, settings: JoinSettings | None = None) -> DataFrame:
@@ -124,18 +122,31 @@ class _Join:
     def written(self, df: DataFrame, name: str) -> DataFrame:
         return write_table(df, f"{self._folder}/{name}")
 
+    def blocks(self, members: DataFrame) -> DataFrame:
+        """The members in the blocks of their crowd, each of which also holds the pivot."""
+        is_pivot, n_blocks = F.col("doc_id") == F.col("pivot"), F.col("n_blocks")
+        own = F.when(is_pivot, F.sequence(F.lit(0), n_blocks - 1)).otherwise(F.array(_block(n_blocks)))
+        return members.withColumn("partner", F.lit(0)).withColumn("block", F.explode(own))
+
     def tiles(self, members: DataFrame, is_open: Column) -> DataFrame:
         """The members in tiles of two blocks, such that each open member meets every other one of its crowd.
 
-        Blocks of open members count up from 0 and the others down from -1, and two of the latter never meet.
+        Blocks of open members count up from 0 and the others down from -1, and two of the latter never meet. A
+        member's own block is its ``home``.
         """
         sides = {"n_open": is_open, "n_settled": ~is_open}
         loads = {name: (F.sum, side.cast("long") * F.col("load")) for name, side in sides.items()}
         sized = with_totals(members, "pivot", "doc_id", **loads).where("n_open > 0")
         n_open, n_settled = (F.ceil(F.col(name) / self.settings.block_bytes) for name in loads)
-        placed = sized.withColumn("block", F.when(is_open, _block(n_open)).otherwise(-1 - _block(n_settled)))
+        placed = sized.withColumn("home", F.when(is_open, _block(n_open)).otherwise(-1 - _block(n_settled)))
         paired = placed.withColumn("partner", F.explode(F.sequence(-n_settled * is_open.cast("long"), n_open - 1)))
-        return paired.withColumns({"block": F.least("block", "partner"), "partner": F.greatest("block", "partner")})
+        return paired.withColumns({"block": F.least("home", "partner"), "partner": F.greatest("home", "partner")})
+
+    def tiles_between_classes(self, members: DataFrame) -> DataFrame:
+        """``tiles`` in which the open members are those that have another ``class_id`` than their pivot."""
+        of_pivot = F.when(F.col("doc_id") == F.col("pivot"), F.col("class_id"))
+        marked = with_totals(members, "pivot", "doc_id", pivot_class=(F.max, of_pivot))
+        return self.tiles(marked, ~F.col("class_id").eqNullSafe(F.col("pivot_class")))
 
     def span(self, tiles: DataFrame) -> DataFrame:
         """For each tile, the fewest links that join the ``class_id``s of all its similar pairs."""
@@ -149,6 +160,65 @@ class _Join:
         return spread(tiles.select(*_TILE, "class_id", "text"), _TILE).groupBy(*_TILE).applyInArrow(link, LINK_SCHEMA)
 
 
+def _components(join: _Join) -> DataFrame:
+    in_blocks = join.blocks(join.members.withColumn("class_id", F.col("doc_id")))
+    classes = join.written(connected_components(join.span(in_blocks)), "classes")
+    large = join.written(_with_class(join.members.where("n_blocks > 1"), classes, "doc_id"), "large")
+    mergers = connected_components(join.span(join.tiles_between_classes(large)))
+
+    labelled = join.sketches.select("doc_id", "n_shingles").join(join.sets.select("doc_id", "set_id"), "doc_id", "left")
+    labelled = _with_class(labelled.withColumn("set_id", F.coalesce("set_id", "doc_id")), classes, "set_id")
+    merged = _with_class(labelled, mergers, "class_id")
+    return merged.selectExpr("doc_id", "n_shingles", "class_id AS component_id", "set_id")
+
+
+def _link_counts(join: _Join) -> DataFrame:
+    """The ``n_links`` of each document with signatures: those within its clique by a sum, and the others in tiles."""
+    width, threshold = join.settings.shingle_words, join.settings.percent / 100
+
+    def count(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+        home, clique, n_copies = (tile[name].to_numpy() for name in ("home", "class_id", "n_copies"))
+        linked = similar_pairs(shared_counts(*shingle_sets(tile["text"], width)), threshold)
+        linked &= clique[:, None] != clique
+        # A pair can meet many times. It counts in the first crowd that holds both, and in the tile of their two blocks.
+        linked &= shared_counts(*flat_values(tile["crowds"].combine_chunks())) == 1
+        linked &= (home[:, None] != home) | (key[1] == key[2])
+        counts = np.array([n_copies[partners].sum() for partners in linked])
+        return pa.table({"doc_id": tile["doc_id"], "count": counts}).filter(counts > 0)
+
+    copies = join.sets.groupBy(F.col("set_id").alias("doc_id")).agg(F.count("*").alias("n_copies"))
+    originals = join.written(_with_class(copies, _cliques(join), "doc_id"), "cliques")
+    crowds = F.collect_list("pivot").over(so_far(["doc_id"], "pivot"))
+    members = join.written(join.members.join(originals, "doc_id").withColumn("crowds", crowds), "clique-members")
+    tiles = join.tiles_between_classes(members).select(*_TILE, "home", "crowds", "text", *originals.columns)
+    outside = spread(tiles, _TILE).groupBy(*_TILE).applyInArrow(count, "doc_id long, count long")
+
+    sized = with_totals(originals, "class_id", "doc_id", size=(F.sum, F.col("n_copies")))
+    totals = sized.selectExpr("doc_id", "size - 1 AS count").unionByName(outside).groupBy("doc_id")
+    by_original = join.sets.join(join.written(totals.agg(F.sum("count").alias("count")), "counts"), "doc_id", "left")
+    return with_totals(by_original, "set_id", "doc_id", n_links=(F.max, F.col("count"))).select("doc_id", "n_links")
+
+
+def _cliques(join: _Join) -> DataFrame:
+    """Each ``doc_id`` within half the allowed distance of the pivot of a large crowd, with that of the largest.
+
+    The Jaccard distance is a metric, so any two sets with the same pivot here are linked without being compared.
+    """
+    width, percent = join.settings.shingle_words, join.settings.percent
+
+    def near_pivot(block: pa.Table) -> pa.Table:
+        hashes, offsets = shingle_sets(block["text"], width)
+        sizes = np.diff(offsets)
+        of_pivot = hashes[(block["doc_id"].to_numpy() == block["pivot"].to_numpy()).repeat(sizes)]
+        shared = np.add.reduceat(np.isin(hashes, of_pivot), offsets[:-1], dtype=np.int64)
+        is_near = 200 * shared >= (100 + percent) * (sizes + len(of_pivot) - shared)
+        return block.select(["doc_id", "pivot", "n_blocks"]).filter(is_near)
+
+    blocks = join.blocks(join.members.where("n_blocks > 1")).select(*_TILE, "doc_id", "n_blocks", "text")
+    near = spread(blocks, _TILE).groupBy(*_TILE).applyInArrow(near_pivot, "doc_id long, pivot long, n_blocks long")
+    return near.groupBy("doc_id").agg(F.max(F.struct("n_blocks", "pivot"))["pivot"].alias("pivot"))
+
+
 def _sketches(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     """Each document's size and signatures, and the 128-bit ``digest`` of its set if it has any signature."""
     lots = deal_into_lots(texts, settings.lot_bytes)

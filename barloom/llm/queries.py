@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barloom.llm.chat import format_conversations
 from barloom.llm.fill_in_middle import fill_in_middle, restored_text
-from barloom.llm.jaccard_join import jaccard_components
+from barloom.llm.jaccard_join import jaccard_components, jaccard_link_counts
 from barloom.llm.near_duplicates import near_duplicate_classes
 from barloom.llm.neighbours import build_index, search_index
 from barloom.llm.packing import pack_texts
@@ -119,6 +119,11 @@ def similarity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_components(read_corpus_table(spark, data_dir, "documents"))
 
 
+def similarity_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``similarity_components`` with the number of documents that each one is directly linked with."""
+    return jaccard_link_counts(read_corpus_table(spark, data_dir, "documents"))
+
+
 def infilling_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each document is cut for filling in the middle, with digests of the new text and of what it restores to."""
     return fill_in_middle(read_corpus_table(spark, data_dir, "documents")).select(

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from barloom.llm import definitions, queries
 from barloom.llm.arrays import offsets_of, scramble
-from barloom.llm.jaccard_join import JoinSettings, jaccard_components, jaccard_links
+from barloom.llm.jaccard_join import JoinSettings, jaccard_components, jaccard_link_counts, jaccard_links
 from barloom.llm.lots import deal_into_lots
 from barloom.llm.prefix_signatures import signatures
 from barloom.llm.shingle_counts import level_of, levels_of, shared_shingles, shingle_sets
@@ -41,6 +41,12 @@ def _components(texts: dict) -> list[tuple]:
     return [(doc_id, len(own), lowest[doc_id], first.get(own, doc_id)) for doc_id, own in sets.items()]
 
 
+def _link_counts(texts: dict) -> list[tuple]:
+    links = _links({doc_id: _shingles(text) for doc_id, text in texts.items()})
+    counts = Counter(end for link in links for end in link[:2])
+    return [(*row, counts[row[0]]) for row in _components(texts)]
+
+
 def _signatures(sets: list[set[int]], frequent: list[int], percent: int) -> list[dict[int, int]]:
     """The reach of each signature of each set."""
     counts = Counter(token for own in sets for token in own)
@@ -111,6 +117,18 @@ def test_no_link_between_different_sets_is_lost(spark, corpus):
     assert_rows(jaccard_links(documents(spark, corpus.items()), CRAMPED), _links(originals))
 
 
+def test_link_counts_equal_those_of_all_pairs_in_cliques_copies_and_odd_rows(spark, corpus):
+    close = [edited(prose(7, 400), at) for at in range(0, 400, 10)]
+    texts = corpus | dict(enumerate([*close, *close[:5], *[*corpus.values()][::9] * 2, *ODD_TEXTS, *ODD_TEXTS], 2**40))
+    rows = [*texts.items(), *list(texts.items())[:4], (None, close[0])]
+    docs = with_clashing(documents(spark, rows), "home crowds count size n_copies n_links class_id")
+    assert rows_of(jaccard_link_counts(docs, CRAMPED)) == _link_counts(texts)
+
+
+def test_link_counts_of_an_empty_table(spark):
+    assert jaccard_link_counts(documents(spark, [])).collect() == []
+
+
 def test_odd_rows(spark):
     long, words = prose(5, 40_000), prose(6, 23).split()
     texts = [*ODD_TEXTS, *ODD_TEXTS, "One two", "ONE\tTWO\n", "one two three", "É", "é", long, edited(long, 7, 30_000)]
@@ -133,3 +151,8 @@ def test_the_query_matches_its_sql(spark, sample_dir):
     expected = by_sql(definitions.SIMILARITY_COMPONENTS, documents=read_corpus_table(spark, sample_dir, "documents"))
     assert len(set(expected["component_id"].to_pylist())) < len(set(expected["set_id"].to_pylist())) < len(expected)
     assert_same_rows(queries.similarity_components(spark, sample_dir), expected)
+
+
+def test_the_link_counts_match_their_sql(spark, sample_dir):
+    expected = by_sql(definitions.SIMILARITY_LINK_COUNTS, documents=read_corpus_table(spark, sample_dir, "documents"))
+    assert_same_rows(queries.similarity_link_counts(spark, sample_dir), expected)
