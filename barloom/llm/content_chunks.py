@@ -30,6 +30,8 @@ _WINDOW = 16
 _CUT_BELOW = 1 << 8
 _SHORTEST, _LONGEST = 32, 4096
 _SCAN_BYTES = 1 << 17
+# What remembering a chunk costs besides its bytes. For short texts that is most of the memo.
+_ENTRY_BYTES = 128
 
 
 def chunk_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -67,7 +69,7 @@ class ChunkMemo:
             inner = np.add.reduceat(self.inner_starts(data, offsets), offsets[:-1], dtype=np.int32)
             packed = inner << 16 | data[offsets[:-1]].astype(np.int32) << 8 | data[offsets[1:] - 1]
             self._known.update(zip(part, packed.tolist()))
-            self._held += len(data)
+            self._held += len(data) + _ENTRY_BYTES * len(part)
             self.bytes_summarised += len(data)
         packed = np.fromiter(map(self._known.get, chunks), np.int64, len(chunks))
         if self._held > self._capacity:

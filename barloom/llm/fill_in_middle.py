@@ -13,13 +13,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.columns import Names
 from barloom.llm.arrays import binary_array, bounded_batches, flat_bytes
 from barloom.llm.content_chunks import UNITS, ChunkMemo, UnitIndex
 from barloom.llm.tables import unicode_text
+from barloom.operators.grouped import extended_schema
 
 _PARTS = ("prefix", "middle", "suffix")
 # The order in which each form writes the parts.
 _FORMS = {"psm": ("prefix", "suffix", "middle"), "spm": ("suffix", "prefix", "middle")}
+_RESULT = ("doc_id", "n_units", "form", "prefix_units", "middle_units", "text")
 _BATCH_BYTES = 1 << 20
 
 
@@ -52,7 +55,7 @@ class Infilling:
         return self.markers[_PARTS.index(part)]
 
 
-def fill_in_middle(docs: DataFrame, settings: Infilling | None = None) -> DataFrame:
+def fill_in_middle(docs: DataFrame, settings: Infilling | None = None, carried: Names = ()) -> DataFrame:
     """A row for each row: ``doc_id``, ``n_units``, ``form``, ``prefix_units``, ``middle_units`` and the new ``text``.
 
     Both cuts are drawn evenly from 0 to ``n_units``, so any part may be empty; equal draws give an empty middle. The
@@ -60,25 +63,29 @@ def fill_in_middle(docs: DataFrame, settings: Infilling | None = None) -> DataFr
     for the documents that are not drawn, and for those that are empty, hold a marker or have no ``doc_id``.
 
     Texts of any length are cut whole. A null text is empty, and bytes that are not UTF-8 are read as U+FFFD. Repeated
-    rows give repeated rows, other columns are ignored, and an empty table gives an empty table.
+    rows give repeated rows, and an empty table gives an empty table. The ``carried`` columns follow unchanged, which
+    saves joining the texts back to them, unless they are named like one of the result. Other columns are ignored.
     """
     settings = settings or Infilling()
+    hidden = {f"carried_{at}": name for at, name in enumerate(carried) if name.lower() not in _RESULT}
     digits = F.sha2(F.concat(F.lit(f"{settings.seed}:"), F.col("doc_id").cast("string")), 256)
     first, second, chance, order = (F.conv(F.substring(digits, at, 8), 16, 10).cast("long") for at in (1, 9, 17, 25))
     text = F.col("text")
     is_unfit = F.greatest(text == "", *(text.contains(marker) for marker in settings.markers))
     drawn_form = F.when(order % 100 < settings.spm_percent, "spm").otherwise("psm")
     form = F.when(~is_unfit & (chance % 100 < settings.percent), drawn_form).otherwise("plain")
-    texts = docs.select(F.col("doc_id").cast("long"), unicode_text().alias("text"))
+    others = [F.col(f"`{name.replace('`', '``')}`").alias(alias) for alias, name in hidden.items()]
+    texts = docs.select(F.col("doc_id").cast("long"), unicode_text().alias("text"), *others)
     draws = {"form": form, "first": F.zeroifnull(first), "second": F.zeroifnull(second)}
-    cut = _cut(texts.withColumns(draws), settings)
+    cut = _cut(texts.withColumns(draws), ["doc_id", "form", *hidden], settings)
 
     written = F.when(F.col("form") == "plain", F.concat(*_PARTS))
     for name, parts in _FORMS.items():
         pieces = [piece for part in parts for piece in (F.lit(settings.marker(part)), F.col(part))]
         written = written.when(F.col("form") == name, F.concat(*pieces))
     lengths = [F.when(F.col("form") != "plain", F.col(name)).alias(name) for name in ("prefix_units", "middle_units")]
-    return cut.select("doc_id", "n_units", "form", *lengths, written.alias("text"))
+    others = [F.col(alias).alias(name) for alias, name in hidden.items()]
+    return cut.select("doc_id", "n_units", "form", *lengths, written.alias("text"), *others)
 
 
 def restored_text(settings: Infilling | None = None) -> Column:
@@ -94,7 +101,7 @@ def restored_text(settings: Infilling | None = None) -> Column:
     return restored
 
 
-def _cut(texts: DataFrame, settings: Infilling) -> DataFrame:
+def _cut(texts: DataFrame, kept: Names, settings: Infilling) -> DataFrame:
     """Each text as its three parts, cut after ``first`` and ``second`` units, both modulo one more than it has."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +114,7 @@ def _cut(texts: DataFrame, settings: Infilling) -> DataFrame:
             pieces = binary_array(data, borders).cast(pa.string())
             parts = {name: pieces.take(np.arange(at, len(pieces), 3)) for at, name in enumerate(_PARTS)}
             lengths = {"n_units": index.counts, "prefix_units": low, "middle_units": high - low}
-            yield pa.record_batch({"doc_id": batch["doc_id"], "form": batch["form"], **lengths, **parts})
+            yield pa.record_batch({name: batch[name] for name in kept} | lengths | parts)
 
     lengths, parts = "n_units long, prefix_units long, middle_units long", "prefix string, middle string, suffix string"
-    return texts.mapInArrow(cut, f"doc_id long, form string, {lengths}, {parts}")
+    return texts.mapInArrow(cut, extended_schema(texts, kept, f"{lengths}, {parts}"))
