@@ -100,7 +100,8 @@ def encode_vectors(vectors: DataFrame, codebooks: Codebooks) -> DataFrame:
     def encode(embeddings: pa.Array) -> pa.Array:
         _, entries, errors = codebooks.assign(embeddings.drop_null())
         codes = binary_array(entries.T.astype(np.uint8).ravel(), len(entries) * np.arange(len(errors) + 1))
-        columns = (_with_gaps(values, embeddings) for values in (codes.cast(pa.binary()), pa.array(errors)))
+        is_present = np.asarray(embeddings.is_valid())
+        columns = (_with_gaps(values, is_present) for values in (codes.cast(pa.binary()), pa.array(errors)))
         return pa.StructArray.from_arrays(list(columns), ["code", "error"])
 
     fits = (F.size("embedding") == codebooks.dimension) & _is_in_range(codebooks.scale) & bool(codebooks.entries.size)
@@ -109,17 +110,23 @@ def encode_vectors(vectors: DataFrame, codebooks: Codebooks) -> DataFrame:
 
 
 def decode_vectors(encoded: DataFrame, codebooks: Codebooks) -> DataFrame:
-    """``encoded`` with the vector that each ``code`` stands for as ``decoded``, which is null where the code is."""
+    """``encoded`` with the vector that each ``code`` stands for as ``decoded``, in place of any column of that name.
+
+    Every row stays. The vector is null for a code that is null or cannot come from these codebooks, because it has
+    another length or names an entry that they lack.
+    """
+    n_parts, n_entries, _ = codebooks.entries.shape
 
     @F.arrow_udf("array<float>")
     def decode(codes: pa.Array) -> pa.Array:
-        n_parts, present = len(codebooks.entries), codes.drop_null()
-        entries = codebooks.entries[np.arange(n_parts), flat_bytes(present)[0].reshape(len(present), n_parts)]
+        indexes = flat_bytes(codes.fill_null(bytes(n_parts)))[0].reshape(len(codes), n_parts)
+        is_known = np.asarray(codes.is_valid()) & (indexes < n_entries).all(axis=1)
+        entries = codebooks.entries[np.arange(n_parts), indexes[is_known]]
         # Both the components and their means were rounded down, by half a step each on average.
         values = ((entries + 1) / codebooks.scale).astype(np.float32).ravel()
-        return _with_gaps(list_array(values, offsets_of(np.full(len(present), codebooks.dimension))), codes)
+        return _with_gaps(list_array(values, offsets_of(np.full(len(entries), codebooks.dimension))), is_known)
 
-    return encoded.withColumn("decoded", decode("code"))
+    return encoded.withColumn("decoded", decode(F.when(F.length("code") == n_parts, F.col("code"))))
 
 
 def _parts(vectors: np.ndarray, n_parts: int, scale: int) -> np.ndarray:
@@ -132,9 +139,8 @@ def _is_in_range(scale: int) -> Column:
     return F.forall("embedding", lambda value: F.abs(value.cast("double")) * F.size("embedding") * scale < 2**29)
 
 
-def _with_gaps(values: pa.Array, like: pa.Array) -> pa.Array:
-    """The ``values`` of the rows of ``like`` that are not null, with nulls in the places of the others."""
-    is_present = np.asarray(like.is_valid())
+def _with_gaps(values: pa.Array, is_present: np.ndarray) -> pa.Array:
+    """The ``values`` of the rows that are present, with nulls in the places of the others."""
     return values.take(pa.array(is_present.cumsum() - 1, mask=~is_present))
 
 

@@ -104,6 +104,17 @@ def test_stored_codebooks_decode_near_the_originals_and_rounds_help(spark, tmp_p
     assert errors[1] < 0.8 * errors[0] < 0.2 * originals.var()
 
 
+@pytest.mark.parametrize("n_entries", [3, 256])
+def test_codes_of_other_codebooks_decode_to_null_and_shift_no_neighbour(spark, n_entries):
+    codebooks = Codebooks(np.arange(2 * n_entries).reshape(2, n_entries, 1), scale=1)
+    # Made up for the test: a code that is too short and one that is too long add up to two of the right length.
+    codes = [b"\1", b"\0\2", b"\1\1\1", b"", None, b"\0\xff", b"\2\0", b"\2\0"]
+    encoded = with_clashing(table(spark, enumerate(codes), vec_id=pa.int64(), code=pa.binary()), "decoded").coalesce(1)
+    last_entry, repeated = [1, 512] if n_entries == 256 else None, [3, n_entries + 1]
+    expected = [None, [1, n_entries + 3], None, None, None, last_entry, repeated, repeated]
+    assert rows_of(decode_vectors(encoded, codebooks).drop("code")) == list(enumerate(expected))
+
+
 def test_nothing_to_train_on(spark, tmp_path):
     assert queries.embedding_codes(spark, data_folder(spark, tmp_path, embeddings=[])).collect() == []
     codebooks = train_codebooks(_vectors(spark, [(1, None)]), n_parts=2)
