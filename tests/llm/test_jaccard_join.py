@@ -119,7 +119,8 @@ def test_no_link_between_different_sets_is_lost(spark, corpus):
 
 def test_link_counts_equal_those_of_all_pairs_in_cliques_copies_and_odd_rows(spark, corpus):
     close = [edited(prose(7, 400), at) for at in range(0, 400, 10)]
-    texts = corpus | dict(enumerate([*close, *close[:5], *[*corpus.values()][::9] * 2, *ODD_TEXTS, *ODD_TEXTS], 2**40))
+    copies = close[:5] + list(corpus.values())[::9] * 2
+    texts = corpus | dict(enumerate([*close, *copies, *ODD_TEXTS, *ODD_TEXTS], 2**40))
     rows = [*texts.items(), *list(texts.items())[:4], (None, close[0])]
     docs = with_clashing(documents(spark, rows), "home crowds count size n_copies n_links class_id")
     assert rows_of(jaccard_link_counts(docs, CRAMPED)) == _link_counts(texts)
