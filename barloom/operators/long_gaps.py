@@ -1,41 +1,19 @@
 """Filling the gaps of series that no task can hold."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.columns import KEYS, Names, named
+from barloom.columns import KEYS, Names
 from barloom.functions.times import micros_between
-from barloom.functions.windows import next_present
-from barloom.session import new_work_folder
-from barloom.sources.folders import write_table
+from barloom.operators.cells import with_nearest_known
 
 
 def interpolate_in_cells(df: DataFrame, col: str, keys: Names = KEYS, order: Names = ("ts",)) -> DataFrame:
     """``interpolate_time`` for series of any size. ``order`` begins with the time, and must tell a series' rows apart.
 
-    The rows are cut into cells, ranges of equal size. Only each cell's first and last known value meet in one task,
-    which tells every cell the nearest known values outside it, however many empty cells lie between.
-
     Leading nulls stay. Trailing ones, and those between two values of the same instant, take the value before them.
     """
-    # Range bounds come from a sample, so both passes must read one stored copy of the cells.
-    ranged = df.repartitionByRange(*keys, *order).withColumn("_cell", F.spark_partition_id())
-    ranged = write_table(ranged, new_work_folder(df.sparkSession, "gaps"))
-    rows = ranged.withColumn("_known", F.when(F.isnotnull(col), F.struct(*order, F.col(col).alias("_value"))))
-
-    cell = [*keys, "_cell"]
-    across, within = Window.partitionBy(*keys).orderBy("_cell"), Window.partitionBy(*cell).orderBy(*order)
-    ends = rows.groupBy(*cell).agg(F.min("_known").alias("_first"), F.max("_known").alias("_last"))
-    outside = {
-        "_before": F.last("_last", ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, -1)),
-        "_after": next_present("_first").over(across),
-    }
-    nearest = {
-        "_before": F.coalesce(F.last("_known", ignorenulls=True).over(within), "_before"),
-        "_after": F.coalesce(next_present("_known").over(within), "_after"),
-    }
-    framed = rows.join(ends.select(*cell, *named(outside)), cell).withColumns(nearest)
-
+    framed = with_nearest_known(df, col, keys, order)
     ts, before, after = order[0], F.col("_before"), F.col("_after")
     share = F.try_divide(micros_between(before[ts], F.col(ts)), micros_between(before[ts], after[ts]))
     between = before["_value"] + (after["_value"] - before["_value"]) * share

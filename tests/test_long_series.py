@@ -85,16 +85,6 @@ def _coefficients(series: str, terms: list[str], features: np.ndarray, labels: n
     return [(series, len(labels), *row) for row in zip(terms, line, plain, robust, line / robust)]
 
 
-@pytest.fixture
-def scattered(spark):
-    """A session that deals even a small table over many partitions and small Arrow batches."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", 7)
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 11)
-    return session
-
-
 @pytest.mark.plans("tick_autocorrelation")
 def test_tick_autocorrelations_equal_the_direct_sums(result_of, data_dir):
     assert_rows(result_of("tick_autocorrelation"), _tick_autocorrelations(data_dir))
