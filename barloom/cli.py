@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.forecasters.base import DEFAULT_MODEL_NAME
-from barloom.jobs import enrich, exploration, forecasting, ingest, trade_feed
+from barloom.jobs import enrich, exploration, forecasting, ingest, proxy_markets, trade_feed
 from barloom.jobs.full_run import ForecastRun
 from barloom.jobs.refresh import refresh_files
 from barloom.operators.charts import chart_summary
@@ -146,6 +146,17 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return trade_feed.repair_trades(_read(spark, "trade_ticks", args.trades), args.output)
 
 
+def _screen_prices(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Quarantine the trades whose price is far from that of the trades around them."""
+    return trade_feed.screen_prices(_read(spark, "trade_ticks", args.trades), args.output)
+
+
+def _proxies(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Match every trade with its proxy market's latest, and test whether the two stay tied and which moves first."""
+    ticks, instruments = _read(spark, "trade_ticks", args.trades), _read(spark, "instruments", args.instruments)
+    return proxy_markets.study_proxy_markets(ticks, instruments, args.output)
+
+
 def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Bring a live table up to date with the files that have arrived since the last time."""
     kind, feed = _LIVE_TABLES[args.kind]
@@ -234,6 +245,8 @@ _COMMANDS = {
     "chart": (_chart, ["table", "output"]),
     "screen": (_screen, ["trades", "output"]),
     "repair": (_repair, ["trades", "output"]),
+    "screen-prices": (_screen_prices, ["trades", "output"]),
+    "proxies": (_proxies, ["trades", "instruments", "output"]),
     "follow": (_follow, ["kind", "inbox", "table", "--every", "--files-per-batch"]),
     "train": (_train, ["enriched", "models", "--name"]),
     "forecast": (_forecast, ["enriched", "models", "output", "--name", "--value", "--unit"]),

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from barloom.columns import BAR_KEYS, KEYS, named
 from barloom.functions.numeric import leading_share
 from barloom.models.linear import fit_blocks, score_blocks
-from barloom.models.long_series import coefficient_tests_blocks, walk_forward_blocks
+from barloom.models.long_series import coefficient_tests_blocks, lag_orders_blocks, walk_forward_blocks
 from barloom.operators import stationarity
 from barloom.operators.bars import TICK_ORDER
 from barloom.operators.blocks import BLOCK_ROWS, Blocks, in_blocks
 from barloom.operators.cleaning import clean_ticks
 from barloom.operators.lags import LagDesign
 from barloom.operators.long_gaps import interpolate_in_cells
+from barloom.operators.misprints import mark_misprints
 from barloom.operators.outliers import FENCES, outside_fences, selected_fences
 from barloom.operators.reshape import join_by_size
 from barloom.session import cut_lineage, new_work_folder
@@ -64,6 +65,34 @@ def repair_trades(ticks: DataFrame, output_folder: str, k: float = 1.5) -> DataF
     return write_table(interpolate_in_cells(blanked, "repaired_quantity", order=TICK_ORDER), f"{output_folder}/trades")
 
 
+def screen_prices(ticks: DataFrame, output_folder: str, reach: int = 5, max_ratio: float = 1.25) -> DataFrame:
+    """Quarantine the trades whose price is not positive, or is far from that of the ``reach`` trades on either side.
+
+    Writes and returns each trade with a finite price once, with its ``local_median``, in either ``trades/outcome=kept``
+    or ``trades/outcome=quarantined``.
+    """
+    marked = mark_misprints(clean_ticks(ticks, ()), "price", reach, max_ratio, order=TICK_ORDER)
+    judged = marked.withColumn("outcome", F.when(F.col("is_misprint"), "quarantined").otherwise("kept"))
+    return write_table(judged.drop("is_misprint"), f"{output_folder}/trades", partition_by=["outcome"])
+
+
+def sound_trades(ticks: DataFrame, output_folder: str) -> DataFrame:
+    """The trades that ``screen_prices`` keeps. One price that is ten times too high can outweigh all real moves."""
+    return screen_prices(ticks, output_folder).where("outcome = 'kept'").drop("local_median", "outcome")
+
+
+def choose_lag_orders(
+    ticks: DataFrame, output_folder: str, max_lags: int = 20, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """How many earlier prices an autoregression needs, for each instrument with enough ``sound_trades`` to tell.
+
+    Writes the screened ``trades``, and writes and returns the ``orders`` up to ``max_lags`` with their criteria.
+    """
+    trades, min_rows = sound_trades(ticks, output_folder), max_lags + LagDesign("price", max_lags).min_examples
+    blocks = in_blocks(trades, ["price"], max_lags, KEYS, TICK_ORDER, block_rows, min_rows)
+    return write_table(lag_orders_blocks(blocks, "price", max_lags), f"{output_folder}/orders")
+
+
 def study_random_walk(
     ticks: DataFrame, lags: int = 9, train_share: float = 0.8, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:

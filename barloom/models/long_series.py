@@ -1,4 +1,4 @@
-"""Judging the linear models of series that no task can hold: walk-forward folds, and tests of the coefficients.
+"""Judging the linear models of series that no task can hold: walk-forward folds, lag orders and tests of terms.
 
 The triangular factor of some examples gives the line through them, and also the squared error of any other line on
 them. Factors of stretches of a series therefore answer for every fold at once, however long the stretches are.
@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.distributions import student_t_two_sided
+from barloom.functions.distributions import chi_squared_upper_tail, student_t_two_sided
 from barloom.models.least_squares import Line, add_examples, solve_factor, stack_factors
 from barloom.models.linear import own_examples
 from barloom.operators.blocks import Block, Blocks, Summary
@@ -22,6 +22,8 @@ from barloom.session import cut_lineage
 # A column is redundant if the ones before it leave less than this share of its length unexplained.
 _SINGULAR = 1e-9
 _FOLD = "fold_no: int, n_train: long, n_test: long, mse: double, no_change_mse: double"
+_ORDER = "n_obs: long, lags: int, pacf: double, aic: double, bic: double, best_by_aic: boolean, best_by_bic: boolean"
+_CAUSE = "cause: string, n_obs: long, explained_share: double, wald_stat: double"
 
 
 def walk_forward_blocks(blocks: Blocks, design: LagDesign, n_folds: int = 10, gap: int = 24) -> DataFrame:
@@ -94,6 +96,61 @@ def coefficient_tests_blocks(blocks: Blocks, design: LagDesign) -> DataFrame:
     return tested.withColumn("p_value", student_t_two_sided(F.col("t_stat"), F.col("n_obs") - len(terms)))
 
 
+def lag_orders_blocks(blocks: Blocks, col: str, max_lags: int) -> DataFrame:
+    """Per series and number of ``lags`` from 0: the ``aic`` and ``bic`` of that autoregression, and which is best.
+
+    ``pacf`` is the coefficient of its oldest lag, the partial autocorrelation by least squares. All orders are fitted
+    on the same ``n_obs`` examples and are nested, so one pass and one factor answer for them all. The lower order wins
+    a tie. A series gives no rows if its longest regression is singular or perfect.
+    """
+
+    def finish(n: int, factors: list[np.ndarray], _origin: np.ndarray) -> dict:
+        newest_first = stack_factors(factors[0][:, [0, *range(max_lags, 0, -1), -1]])
+        if not _is_regular(newest_first):
+            return {"orders": []}
+        labels, orders = newest_first[:, -1], np.arange(max_lags + 1)
+        misfit = n * np.log(np.cumsum(labels[::-1] ** 2)[::-1][1:] / n)
+        scores = {"aic": misfit + 2 * (orders + 1), "bic": misfit + np.log(n) * (orders + 1)}
+        best = {f"best_by_{name}": orders == score.argmin() for name, score in scores.items()}
+        table = {"lags": orders, "pacf": np.append(np.nan, (labels / np.diag(newest_first))[1:-1]), **scores, **best}
+        return {"orders": [{"n_obs": n, **dict(zip(table, row))} for row in zip(*table.values())]}
+
+    design, result = LagDesign(col, max_lags), f"orders array<struct<{_ORDER}>>"
+    by_series = _reduce_stretches(blocks, design, lambda n: [(0, n)], finish, result)
+    return by_series.select(*blocks.keys, F.inline("orders"))
+
+
+def causality_tests_blocks(blocks: Blocks, one: str, other: str, lags: int) -> DataFrame:
+    """Per series, for either column as the ``cause``: do its last ``lags`` values help to predict the other column?
+
+    ``explained_share`` is the part of the squared error that they remove, and a small ``p_value`` says that this is no
+    chance. Both regressions have one more lag, which is not tested. That keeps ``wald_stat`` chi-squared on levels with
+    a unit root (Toda and Yamamoto, 1995), and the blocks must overlap by as much. The two tests take one pass together.
+    Their results are null where the regression is singular or perfect.
+    """
+    if lags < 1:
+        raise ValueError(f"At least one lag must be tested, not {lags}")
+    design = LagDesign(one, lags + 1, (other,), (other,))
+    terms = [*_terms(design), one]
+
+    def test(n: int, factor: np.ndarray, cause: str, effect: str) -> dict:
+        tested = [f"{cause}_lag{lag}" for lag in range(1, lags + 1)]
+        kept = [term for term in terms if term not in (*tested, cause, effect)]
+        ordered = stack_factors(factor[:, [terms.index(term) for term in (*kept, *tested, effect)]])
+        if not _is_regular(ordered):
+            return {"cause": cause, "n_obs": n}
+        gained, left = np.square(ordered[len(kept) : -1, -1]).sum(), ordered[-1, -1] ** 2
+        wald_stat = gained / left * (n - len(kept) - lags)
+        return {"cause": cause, "n_obs": n, "explained_share": gained / (gained + left), "wald_stat": wald_stat}
+
+    def finish(n: int, factors: list[np.ndarray], _origin: np.ndarray) -> dict:
+        return {"tests": [test(n, factors[0], one, other), test(n, factors[0], other, one)]}
+
+    by_series = _reduce_stretches(blocks, design, lambda n: [(0, n)], finish, f"tests array<struct<{_CAUSE}>>")
+    tests = by_series.select(*blocks.keys, F.inline("tests"))
+    return tests.withColumn("p_value", chi_squared_upper_tail(F.col("wald_stat"), F.lit(lags)))
+
+
 def _reduce_stretches(
     blocks: Blocks,
     design: LagDesign,
@@ -135,12 +192,16 @@ def _squared_error(line: Line, factor: np.ndarray, origin: np.ndarray) -> float:
     return np.square(factor @ weights).sum()
 
 
+def _is_regular(factor: np.ndarray) -> bool:
+    """Whether no feature of ``factor`` is redundant, and nor is its label."""
+    is_square = len(factor) == factor.shape[1]
+    return is_square and (abs(np.diag(factor)) > _SINGULAR * np.linalg.norm(factor, axis=0)).all()
+
+
 def _inverse(factor: np.ndarray) -> np.ndarray:
     """The inverse of the factor of the constant and the features; NaN if a feature or the label is redundant."""
-    width = factor.shape[1]
-    if len(factor) == width and (abs(np.diag(factor)) > _SINGULAR * np.linalg.norm(factor, axis=0)).all():
-        return np.linalg.inv(factor[:-1, :-1])
-    return np.full((width - 1, width - 1), np.nan)
+    n_terms = factor.shape[1] - 1
+    return np.linalg.inv(factor[:-1, :-1]) if _is_regular(factor) else np.full((n_terms, n_terms), np.nan)
 
 
 def _terms(design: LagDesign) -> list[str]:

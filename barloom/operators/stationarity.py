@@ -15,6 +15,7 @@ from barloom.functions.distributions import normal_cdf
 from barloom.operators.blocks import Block, Blocks, Summary, lead_beyond
 from barloom.operators.grouped import Results, Series, apply_to_series, present
 from barloom.operators.regression import PERFECT_FIT, ols_residuals
+from barloom.session import cut_lineage
 
 MIN_VALUES = 30
 
@@ -140,27 +141,35 @@ def adf_test_blocks(blocks: Blocks, col: str, max_lag: int | None = None, choose
     Each block gives the triangular factor of its rows in the widest regression. The merged factor holds every shorter
     regression too, so the search for the lag and the refit with it take no second pass.
     """
+    statistics = _unit_root_blocks(blocks, col, max_lag, choose_lag, constant=True)
+    return statistics.withColumn("p_value", _ONE_SERIES.p_value(F.col("tau")))
+
+
+def _testable(blocks: Blocks) -> Blocks:
+    return replace(blocks, table=blocks.table.where(F.col("n_rows") >= MIN_VALUES))
+
 
+def _unit_root_blocks(blocks: Blocks, col: str, max_lag: int | None, choose_lag: bool, constant: bool) -> DataFrame:
     def summarise(block: Block) -> Summary:
         lags, own = _longest_lag(block["n_rows"], max_lag), block[col][block["n_lead"] :]
-        factor = _regression(block[col][lead_beyond(block, lags + 1) :], lags, block[f"{col}_first"])
+        origin = block[f"{col}_first"] if constant else None
+        factor = _regression(block[col][lead_beyond(block, lags + 1) :], lags, origin)
         head = np.zeros(lags + 1)
         part = head[block["first_row"] :][: len(own)]
         part[:] = own[: len(part)]
         return [factor.ravel(), head, np.array([own.max(), -own.min()])]
 
     def merge(left: Summary, right: Summary) -> Summary:
-        rows = np.append(left[0], right[0]).reshape(-1, len(left[1]) + 2)
+        rows = np.append(left[0], right[0]).reshape(-1, len(left[1]) + 1 + constant)
         factor = np.linalg.qr(rows, mode="r") if len(rows) else rows
         return [factor.ravel(), left[1] + right[1], np.maximum(left[2], right[2])]
 
     def finish(n_rows: int, summary: Summary) -> dict:
         factor, head, extremes = summary
-        return _statistic(factor.reshape(-1, len(head) + 2), head, n_rows, extremes.sum(), choose_lag, head[0])
+        factor = factor.reshape(-1, len(head) + 1 + constant)
+        return _statistic(factor, head, n_rows, extremes.sum(), choose_lag, head[0] if constant else None)
 
-    testable = replace(blocks, table=blocks.table.where(F.col("n_rows") >= MIN_VALUES))
-    statistics = testable.reduce(summarise, merge, finish, "used_lag int, n_obs long, tau double")
-    return statistics.withColumn("p_value", _ONE_SERIES.p_value(F.col("tau")))
+    return _testable(blocks).reduce(summarise, merge, finish, "used_lag int, n_obs long, tau double")
 
 
 def cointegration_test(
@@ -174,3 +183,40 @@ def cointegration_test(
     residuals = ols_residuals(df, pairs, keys, ts).fillna(0.0, subset=list(pairs))
     statistics = _unit_root_statistics(residuals, list(pairs), None, True, False, keys, ts)
     return statistics.withColumn("p_value", _TWO_SERIES.p_value(F.col("tau")))
+
+
+def cointegration_test_blocks(blocks: Blocks, y: str, x: str) -> DataFrame:
+    """``cointegration_test`` for series of any length, with the line's ``intercept``, ``slope`` and ``residual_sd``.
+
+    One pass finds the line and a second tests its residuals, which are never stored. The blocks must have
+    ``adf_overlap``. All results are null if ``x`` is constant; those of the test also if the line fits perfectly.
+    """
+    lines = cut_lineage(_lines_blocks(_testable(blocks), y, x))
+    fitted = blocks.join(lines.where("residual_sd > 0"), F.lit(0))
+    residuals = F.zip_with(y, x, lambda value, other: value - F.col("intercept") - F.col("slope") * other)
+    tested = replace(fitted, table=fitted.table.withColumn("_residual", residuals).drop(y, x))
+    statistics = _unit_root_blocks(tested, "_residual", None, True, constant=False).drop("n_rows")
+    return lines.join(statistics, list(blocks.keys), "left").withColumn("p_value", _TWO_SERIES.p_value(F.col("tau")))
+
+
+def _lines_blocks(blocks: Blocks, y: str, x: str) -> DataFrame:
+    def triangle(*rows: np.ndarray) -> np.ndarray:
+        return np.linalg.qr(np.concatenate([np.zeros(9), *map(np.ravel, rows)]).reshape(-1, 3), mode="r").ravel()
+
+    def summarise(block: Block) -> Summary:
+        # Measuring from the series' first row makes a constant column exactly zero.
+        origin = np.array([block[f"{x}_first"], block[f"{y}_first"]])
+        own = np.column_stack([block[x], block[y]])[block["n_lead"] :]
+        return [triangle(np.insert(own - origin, 0, 1.0, axis=1)), origin]
+
+    def finish(n_rows: int, summary: Summary) -> dict:
+        factor = summary[0].reshape(3, 3)
+        if not factor[1, 1]:
+            return {"intercept": None, "slope": None, "residual_sd": None}
+        slope, (x_mean, y_mean) = factor[1, 2] / factor[1, 1], summary[1] + factor[0, 1:] / factor[0, 0]
+        explained, unexplained = factor[1:, 2] ** 2
+        variance = unexplained / (n_rows - 2) if unexplained > PERFECT_FIT * (explained + unexplained) else 0.0
+        return {"intercept": y_mean - slope * x_mean, "slope": slope, "residual_sd": math.sqrt(variance)}
+
+    result = "intercept double, slope double, residual_sd double"
+    return blocks.reduce(summarise, lambda left, right: [triangle(left[0], right[0]), left[1]], finish, result)

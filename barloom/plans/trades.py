@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.jobs import trade_feed
+from barloom.jobs import proxy_markets, trade_feed
 from barloom.operators.autocorrelation import white_noise_test
 from barloom.operators.bars import TICK_ORDER, ohlcv_bars
 from barloom.operators.cleaning import clean_ticks
@@ -51,6 +51,32 @@ def repair_trade_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return trade_feed.repair_trades(read_table(spark, data_dir, "trade_ticks"), new_work_folder(spark, "repair"))
 
 
+def screen_trade_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every priced trade, kept or quarantined as a misprint by the median of the eleven trades around it."""
+    return trade_feed.screen_prices(read_table(spark, data_dir, "trade_ticks"), new_work_folder(spark, "misprints"))
+
+
+def tick_proxy_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sound trade of an instrument that has a proxy market, with the proxy's latest price within an hour."""
+    ticks, instruments = (read_table(spark, data_dir, table) for table in ("trade_ticks", "instruments"))
+    return proxy_markets.match_proxy_trades(ticks, instruments, new_work_folder(spark, "proxies"))
+
+
+def tick_proxy_cointegration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each instrument's trades track its proxy market, and whether the two stay tied in the long run."""
+    return proxy_markets.study_tracking(tick_proxy_prices(spark, data_dir))
+
+
+def tick_price_leadership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a proxy's latest prices predict its instrument's next trade, and the other way round."""
+    return proxy_markets.study_leadership(tick_proxy_prices(spark, data_dir))
+
+
+def tick_lag_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partial autocorrelations and information criteria of up to 20 lags, over every instrument's sound trades."""
+    return trade_feed.choose_lag_orders(read_table(spark, data_dir, "trade_ticks"), new_work_folder(spark, "orders"))
+
+
 def tick_random_walk_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether trade prices are a random walk: a unit-root test, and an autoregression's errors against no change."""
     return trade_feed.study_random_walk(read_table(spark, data_dir, "trade_ticks"))
