@@ -12,7 +12,7 @@ from barloom.operators.ordering import number_rows
 from barloom.operators.slices import filter_time_range
 from barloom.sources.downloads import LOOKBACK_DAYS, read_bar_batches
 from barloom.sources.series_csv import read_series_csv, write_series
-from barloom.sources.series_store import publish_series, read_published
+from barloom.sources.series_store import publish_series, read_published, revise_published
 from barloom.sources.stored_table import StoredTable
 
 INGESTED_SCHEMA = f"{BAR_SCHEMA}, chunk_no int, row_no long"
@@ -58,6 +58,12 @@ def publish_history(downloads: DataFrame, folder: str, buckets: int | None = Non
     return read_published(downloads.sparkSession, folder)
 
 
+def revise_history(downloads: DataFrame, folder: str) -> DataFrame:
+    """Merge the clean bars of newer downloads into the published history, where they replace those of their times."""
+    revise_published(clean_bars(downloads), folder)
+    return read_published(downloads.sparkSession, folder)
+
+
 def first_arrival_table(spark: SparkSession, folder: str) -> StoredTable:
     """A history whose rows never change, with the ``batch_week`` that brought each."""
     schema = f"series_id string, ts timestamp_ntz, bar_id long, {doubles(BAR_VALUES)}, batch_week date"

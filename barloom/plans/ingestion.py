@@ -128,3 +128,10 @@ def publish_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures for each instrument's price chart over five periods, from a history stored by instrument and time."""
     history = ingest.publish_history(read_table(spark, data_dir, "hourly_bars"), new_work_folder(spark, "published"))
     return chart_summary(history)
+
+
+def revise_published_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A published history after newer downloads were merged into its buckets, without a shuffle of the stored bars."""
+    folder, (earlier, later) = new_work_folder(spark, "published"), _earlier_and_later_runs(spark, data_dir)
+    ingest.publish_history(earlier, folder)
+    return ingest.revise_history(later, folder)

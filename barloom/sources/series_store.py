@@ -8,7 +8,8 @@ and a session that has never seen the table declares it from there.
 import json
 from posixpath import basename
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from barloom.columns import KEYS, Names
 from barloom.sources.editions import current_edition, new_edition
@@ -20,18 +21,44 @@ def publish_series(df: DataFrame, folder: str, buckets: int | None = None, keys:
 
     A bucket is one file and one task of later jobs. By default there are as many as the session has shuffle partitions.
     """
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    _write_edition(df.repartition(buckets, *keys), folder, buckets, keys, ts)
+
+
+def revise_published(changes: DataFrame, folder: str) -> None:
+    """Publish the table in ``folder`` anew, with ``changes`` added or in place of the rows of their series and times.
+
+    ``changes`` has the table's columns, and one row for a series and time. Only the changes are shuffled: each task
+    reads one bucket, merges its share of them in and writes the bucket again. Applying them twice does no harm.
+    """
+    stored, layout = _open(changes.sparkSession, folder)
+    if sorted(changes.dtypes) != sorted(stored.dtypes):
+        raise ValueError(f"The changes must have the published columns {stored.dtypes}, not {changes.dtypes}")
+    buckets, keys, ts = layout["buckets"], layout["keys"], layout["ts"]
+    dealt = changes.repartition(buckets, *keys).withColumn("_is_old", F.lit(False))
+    # A union keeps the partitioning of its sides, but Spark sees that only if the columns have lost the table's name.
+    versions = stored.toDF(*stored.columns).withColumn("_is_old", F.lit(True)).unionByName(dealt)
+    version_no = F.row_number().over(Window.partitionBy(*keys, ts).orderBy("_is_old"))
+    revised = versions.withColumn("_version_no", version_no).where("_version_no = 1").select(*stored.columns)
+    _write_edition(revised, folder, buckets, keys, ts)
+
+
+def read_published(spark: SparkSession, folder: str) -> DataFrame:
+    """The table that was last published in ``folder``. Publishing again does not change what this DataFrame holds."""
+    return _open(spark, folder)[0]
+
+
+def _write_edition(df: DataFrame, folder: str, buckets: int, keys: Names, ts: str) -> None:
+    """Buckets and partitions go by the same hash, so with as many of either, each task writes exactly one bucket."""
     spark = df.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     with new_edition(spark, folder) as edition:
-        # Buckets and partitions go by the same hash, so each task writes exactly one bucket.
-        writer = df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys, ts)
+        writer = df.write.bucketBy(buckets, *keys).sortBy(*keys, ts)
         writer.options(**parquet_options(df)).saveAsTable(_table_name(edition), "parquet", path=_rows(spark, edition))
         layout = {"schema": df.schema.toDDL(), "buckets": buckets, "keys": list(keys), "ts": ts}
         write_note(spark, f"{edition}/layout.json", json.dumps(layout))
 
 
-def read_published(spark: SparkSession, folder: str) -> DataFrame:
-    """The table that was last published in ``folder``. Publishing again does not change what this DataFrame holds."""
+def _open(spark: SparkSession, folder: str) -> tuple[DataFrame, dict]:
     edition = current_edition(spark, folder, "published table")
     layout = json.loads(read_note(spark, f"{edition}/layout.json"))
     keys = ", ".join(f"`{key}`" for key in layout["keys"])
@@ -41,7 +68,7 @@ def read_published(spark: SparkSession, folder: str) -> DataFrame:
         f" CLUSTERED BY ({keys}) SORTED BY ({keys}, `{layout['ts']}`) INTO {int(layout['buckets'])} BUCKETS"
         f" LOCATION '{location}'"
     )
-    return spark.table(_table_name(edition))
+    return spark.table(_table_name(edition)), layout
 
 
 def _table_name(edition: str) -> str:

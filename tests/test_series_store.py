@@ -12,7 +12,7 @@ from barloom.operators.charts import chart_summary
 from barloom.operators.indicators import add_indicators
 from barloom.operators.outliers import repair_outliers
 from barloom.operators.stationarity import adf_test
-from barloom.sources.series_store import publish_series, read_published
+from barloom.sources.series_store import publish_series, read_published, revise_published
 from barloom.sources.tables import table_path
 from tests.support import assert_same_rows, column, explained, hourly
 
@@ -82,3 +82,21 @@ def test_publishing_again_replaces_the_table_only_if_it_succeeds(spark, tmp_path
     publish_series(hourly(spark, a=[5]), str(tmp_path), buckets=2)
     assert column(read_published(spark, str(tmp_path)), "x") == [5]
     assert column(first, "x") == [1, 2, 3]
+
+
+def test_revising_shuffles_only_the_changes_and_keeps_the_layout(spark, tmp_path, monkeypatch):
+    folder, plans, write = str(tmp_path), [], type(spark.range(0)).write.fget
+    publish_series(hourly(spark, a=[1, 2, 3], b=[4], c=[5]), folder, buckets=5)
+    before, changes = read_published(spark, folder), hourly(spark, a=[None], b=[6, 7], new=[8])
+    monkeypatch.setattr(type(before), "write", property(lambda df: plans.append(explained(df)) or write(df)))
+    for columns in (changes.columns, changes.columns[::-1]):
+        revise_published(changes.select(*columns), folder)
+        revised = read_published(spark, folder)
+        assert plans[-1].count("hashpartitioning") == 1
+        assert column(revised, "x") == [None, 2, 3, 6, 7, 5, 8]
+        assert column(revised.where("series_id = 'b'"), "x") == [6, 7]
+    series_by_file = [pd.read_parquet(file).series_id.unique() for file in revised.inputFiles()]
+    assert sorted(series for file in series_by_file for series in file) == ["a", "b", "c", "new"]
+    assert column(before, "x") == [1, 2, 3, 4, 5]
+    with pytest.raises(ValueError, match="published columns"):
+        revise_published(changes.withColumn("x", F.col("x").cast("string")), folder)
