@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.forecasters.base import DEFAULT_MODEL_NAME
-from barloom.jobs import enrich, exploration, forecasting, ingest, proxy_markets, trade_feed
+from barloom.jobs import enrich, exploration, forecasting, ingest, proxy_markets, trade_feed, upkeep
 from barloom.jobs.full_run import ForecastRun
 from barloom.jobs.refresh import refresh_files
 from barloom.operators.charts import chart_summary
@@ -50,6 +50,7 @@ _ARGUMENTS = {
     "vendor_files": {"help": "folder of vendor CSV files"},
     "enriched": {"help": "folder of enriched bars, CSV or Parquet"},
     "models": {"help": "folder that holds one subfolder per model name"},
+    "new_name": {"help": "name under which the updated models are saved"},
     "kind": {"choices": list(_LIVE_TABLES), "help": "what to keep current"},
     "inbox": {"help": "folder in which Parquet files of the feed, or vendor files, arrive"},
     "table": {"help": "folder of the stored table"},
@@ -65,6 +66,7 @@ _ARGUMENTS = {
     "--shared-name": {"default": forecasting.SHARED_MODEL_NAME, "help": "model name (default: %(default)s)"},
     "--combined-name": {"default": forecasting.COMBINED_MODEL_NAME, "help": "model name (default: %(default)s)"},
     "--name": {"default": DEFAULT_MODEL_NAME, "help": "model name (default: %(default)s)"},
+    "--stale-after": {"type": int, "default": upkeep.STALE_AFTER_BARS, "help": "unseen bars (default: %(default)s)"},
     "--value": {"type": int, "default": 24, "help": "how many units to forecast (default: %(default)s)"},
     "--unit": {"choices": list(UNIT_HOURS), "default": "h", "help": "hours or days (default: %(default)s)"},
 }
@@ -131,6 +133,11 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return ingest.publish_history(_read(spark, "hourly_bars", args.downloads), args.table, args.buckets)
 
 
+def _revise(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge newer downloads into a published history."""
+    return ingest.revise_history(_read(spark, "hourly_bars", args.downloads), args.table)
+
+
 def _chart(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the figures for every instrument's price chart from a published history."""
     return write_table(chart_summary(read_published(spark, args.table)), args.output)
@@ -174,6 +181,12 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return forecasting.train_close_models(forecasting.read_enriched(spark, args.enriched), args.models, args.name)
 
 
+def _retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Save the models under a new name, refitted for the instruments that are new or have many unseen bars."""
+    settings = args.models, args.new_name, args.name, args.stale_after
+    return upkeep.retrain_stale(forecasting.read_enriched(spark, args.enriched), *settings)
+
+
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Forecast every instrument with saved models and write the result as Parquet."""
     enriched = forecasting.read_enriched(spark, args.enriched)
@@ -186,6 +199,12 @@ def _train_shared(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return forecasting.train_shared_model(enriched, args.models, args.shared_name)
 
 
+def _explain_shared(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write how much the saved shared model relies on each of its inputs."""
+    enriched = forecasting.read_enriched(spark, args.enriched)
+    return write_table(upkeep.weigh_shared_inputs(enriched, args.models, args.shared_name), args.output)
+
+
 def _forecast_shared(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Forecast every instrument, new and short ones too, with the saved shared model."""
     settings = args.models, args.output, args.shared_name, args.value, args.unit
@@ -242,6 +261,7 @@ _COMMANDS = {
     "explore": (_explore, ["data_dir", "output", "--daily-files"]),
     "merge": (_merge, ["downloads", "table"]),
     "publish": (_publish, ["downloads", "table", "--buckets"]),
+    "revise": (_revise, ["downloads", "table"]),
     "chart": (_chart, ["table", "output"]),
     "screen": (_screen, ["trades", "output"]),
     "repair": (_repair, ["trades", "output"]),
@@ -249,8 +269,10 @@ _COMMANDS = {
     "proxies": (_proxies, ["trades", "instruments", "output"]),
     "follow": (_follow, ["kind", "inbox", "table", "--every", "--files-per-batch"]),
     "train": (_train, ["enriched", "models", "--name"]),
+    "retrain": (_retrain, ["enriched", "models", "new_name", "--name", "--stale-after"]),
     "forecast": (_forecast, ["enriched", "models", "output", "--name", "--value", "--unit"]),
     "train-shared": (_train_shared, ["enriched", "models", "--shared-name"]),
+    "explain-shared": (_explain_shared, ["enriched", "models", "output", "--shared-name"]),
     "forecast-shared": (_forecast_shared, ["enriched", "models", "output", "--shared-name", "--value", "--unit"]),
     "train-all": (_train_all, ["enriched", "models", "--combined-name"]),
     "forecast-all": (_forecast_all, ["enriched", "models", "output", "--combined-name", "--value", "--unit"]),

@@ -75,6 +75,11 @@ class CloseForecaster(TableForecaster):
         f"model_kind string, trained_until timestamp_ntz, {PriceRangeForecaster.model_columns}, {GBT_SCHEMA}"
     )
 
+    @property
+    def min_rows(self) -> int:
+        """The usable bars that a series needs: their last fifth validates the trees and must hold an example."""
+        return 5 * self.lags + 1
+
     @property
     def designs(self) -> dict[str, LagDesign]:
         """What the trees of the targets "volume" and "close" see."""
@@ -91,8 +96,7 @@ class CloseForecaster(TableForecaster):
             labelled = trees.withColumns({"target": F.lit(target), "model_kind": F.lit("trees")})
             models = models.unionByName(labelled, allowMissingColumns=True)
         sizes = bars.groupBy(*KEYS).agg(F.count_if(is_usable()).alias("n_rows"), F.max("ts").alias("trained_until"))
-        # The last fifth of the rows validates the trees and must hold an example.
-        return models.join(sizes.where(F.col("n_rows") > 5 * self.lags), "series_id")
+        return models.join(sizes.where(F.col("n_rows") >= self.min_rows), "series_id")
 
     def predict(self, model: DataFrame, bars: DataFrame, horizon: DataFrame) -> DataFrame:
         """The close ``forecast`` with its ``close_change``, the ``last_close`` and the other forecasts of its bar.
