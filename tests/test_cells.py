@@ -11,7 +11,7 @@ from barloom.functions.windows import in_time_order
 from barloom.operators.as_of import as_of_join
 from barloom.operators.cells import rolling_in_cells
 from barloom.operators.misprints import mark_misprints
-from tests.support import assert_same_rows, each_series, hour, hourly, scalable, to_pandas
+from tests.support import assert_same_rows, column, each_series, hour, hourly, scalable, to_pandas
 
 FEED = "series_id string, ts timestamp_ntz, id long, x double"
 ORDER = ("ts", "id")
@@ -80,6 +80,11 @@ def test_rows_of_one_key_and_instant_are_spread_over_all_cells(scattered):
     assert to_pandas(scattered.read.parquet(*joined.inputFiles()))["_cell"].value_counts().max() < 200
 
 
+def test_a_feed_joined_to_itself_finds_the_row_before(scattered):
+    rows = hourly(scattered, a=[1, 2, 3], b=[4])
+    assert column(as_of_join(rows, rows, same_instant=False), "matched_x") == [None, 1, 2, None]
+
+
 def test_arguments_that_make_no_sense_are_refused(spark):
     rows = hourly(spark, one=[1])
     with pytest.raises(ValueError, match="another prefix"):
