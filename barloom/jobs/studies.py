@@ -34,6 +34,7 @@ from barloom.operators.ordering import last_observation
 from barloom.operators.slices import filter_time_range
 from barloom.operators.splits import new_years, split_by_date
 from barloom.operators.stationarity import MIN_VALUES, adf_test
+from barloom.session import new_work_folder
 from barloom.sources.folders import write_table
 
 
@@ -132,7 +133,11 @@ def backtest_forecaster(
     known = filter_time_range(bars, end=origin)
     forecasts = create_forecast(forecaster, train_model(forecaster, known, models_dir), known, value, unit)
     last_known = last_observation(known.selectExpr(*BAR_KEYS, "close_price AS no_change")).drop("ts")
-    outcomes = forecasts.select(*BAR_KEYS, "forecast").join(bars, list(BAR_KEYS)).join(last_known, "series_id")
+    # Once stored, the forecasts are known to be few, and no condition of the joins is pushed into their plan.
+    stored = write_table(forecasts.select(*BAR_KEYS, "forecast"), new_work_folder(bars.sparkSession, "backtest"))
+    # A forecast lies after its series' last known bar, so it can only meet a bar from the origin on.
+    followed = filter_time_range(bars, start=origin, inclusive="left")
+    outcomes = stored.join(followed, list(BAR_KEYS)).join(last_known, "series_id")
     no_change_mae = F.expr("avg(abs(close_price - no_change))")
     return regression_metrics(outcomes, "close_price", "forecast", no_change_mae=no_change_mae).drop("zero_mse")
 
