@@ -1,17 +1,24 @@
 """Which features a fitted MLlib model relies on."""
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.columns import KEYS, Names, named
-from barloom.operators.grouped import spread
+from barloom.models.mllib_trees import Node, from_model
+from barloom.operators.grouped import extended_schema, series_bounds, spread
 from barloom.operators.quantiles import exact_quantiles
 from barloom.session import cut_lineage
 
 IMPORTANCE_SCHEMA = "feature string, n_examples long, gain_share double, error_ratio double, median_ratio double"
 
+_PAIR = ("_values", "_others")
+
 
 def permutation_importance(
     trees: GBTRegressionModel, examples: DataFrame, names: Names, keys: Names = KEYS, ts: str = "ts"
@@ -23,20 +30,38 @@ def permutation_importance(
     not matter, and null if there was no error. A few wild predictions can make up most of that, so rank features by
     ``median_ratio``, the median of the series' own factors.
 
-    Values move within a series, in an order that only the times decide. The shuffled copies of an example are made,
-    scored and summed in one task, and never stored or moved.
+    Values move within a series, in an order that only the times decide. No example is copied for that: each tree is
+    applied once to a batch of examples, and again only along the splits that a shuffled feature can change.
     """
-    squared_error = F.col("weight") * (F.col("label") - F.col("prediction")) ** 2
-    own = {"_values": vector_to_array(F.col("features")), "_error": squared_error}
-    scored = trees.transform(spread(examples, keys)).select(*keys, ts, "label", "weight", *named(own))
+    roots, rates = from_model(trees), trees.treeWeights
+    schema = extended_schema(examples, keys, "_place int, _count long, _shuffled_error double, _error double")
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            own, others = (batch[col].flatten().to_numpy().reshape(len(batch), -1).T.copy() for col in _PAIR)
+            predictions, changes = np.zeros(len(batch)), np.zeros_like(own)
+            for root, rate in zip(roots, rates):
+                plain, shuffled = _predict(root, own, others)
+                predictions += rate * plain
+                for place, values in shuffled.items():
+                    changes[place] += rate * (values - plain)
+            misses, weights = batch["label"].to_numpy() - predictions, batch["weight"].to_numpy()
+            bounds = np.array(series_bounds(batch, keys))
+            sums = [np.add.reduceat(weights * miss**2, bounds[:-1], axis=-1) for miss in (misses - changes, misses)]
+            places = np.arange(len(own), dtype=np.int32)[:, None]
+            firsts, *columns = map(np.ravel, np.broadcast_arrays(bounds[:-1], places, np.diff(bounds), *sums))
+            yield pa.record_batch([*(batch[key].take(firsts) for key in keys), *columns], names=schema.names)
 
     ring = Window.partitionBy(*keys).orderBy(F.xxhash64(ts), ts)
-    paired = scored.withColumn("_others", F.coalesce(F.lead("_values").over(ring), F.first("_values").over(ring)))
-    copies = paired.select("*", F.posexplode("_others").alias("_place", "_other"))
-    swapped = F.transform("_values", lambda value, at: F.when(at == F.col("_place"), F.col("_other")).otherwise(value))
-    rescored = trees.transform(copies.withColumn("features", array_to_vector(swapped)))
-    sums = {"_count": F.count("*"), "_shuffled_error": F.sum(squared_error), "_error": F.sum("_error")}
-    by_series = cut_lineage(rescored.groupBy(*keys, "_place").agg(*named(sums)))
+    inputs = {
+        "label": F.zeroifnull("label"),
+        "weight": F.zeroifnull(F.when(F.isnotnull("label"), F.col("weight"))),
+        "_values": vector_to_array(F.col("features")),
+    }
+    rows = spread(examples, keys).select(*keys, ts, *named(inputs))
+    paired = rows.withColumn("_others", F.coalesce(F.lead("_values").over(ring), F.first("_values").over(ring)))
+    sums = {name: F.sum(name) for name in ("_count", "_shuffled_error", "_error")}
+    by_series = cut_lineage(paired.mapInArrow(score, schema).groupBy(*keys, "_place").agg(*named(sums)))
 
     ratios = by_series.withColumn("_ratio", _ratio(F.col("_shuffled_error"), F.col("_error")))
     medians = exact_quantiles(ratios, "_ratio", [0.5], ["_place"]).selectExpr("_place", "quantiles[0] AS median_ratio")
@@ -49,5 +74,20 @@ def permutation_importance(
     return by_series.groupBy("_place").agg(*named(totals)).join(medians, "_place").drop("_place")
 
 
+def _predict(node: Node, own: np.ndarray, others: np.ndarray) -> tuple[np.ndarray | float, dict[int, np.ndarray]]:
+    """A tree's values for the ``own`` columns, and for each feature in it, with that one taken from the ``others``."""
+    if not node.children:
+        return node.value, {}
+    (left, left_shuffled), (right, right_shuffled) = (_predict(child, own, others) for child in node.children)
+    goes_left = node.goes_left(own[node.feature])
+    sides = dict.fromkeys([*left_shuffled, *right_shuffled], goes_left)
+    sides[node.feature] = node.goes_left(others[node.feature])
+    shuffled = {
+        place: np.where(side, left_shuffled.get(place, left), right_shuffled.get(place, right))
+        for place, side in sides.items()
+    }
+    return np.where(goes_left, left, right), shuffled
+
+
 def _ratio(shuffled_error: Column, error: Column) -> Column:
     return F.nanvl(F.try_divide(shuffled_error, error), F.lit(None))
