@@ -10,7 +10,7 @@ from barloom.forecasters.shared_close import SharedCloseForecaster
 from barloom.jobs.forecasting import SHARED_MODEL_NAME
 from barloom.models.importance import IMPORTANCE_SCHEMA, permutation_importance
 from barloom.operators.features import is_usable
-from barloom.session import new_work_folder
+from barloom.session import new_work_folder, wide_expressions
 from barloom.sources.folders import write_table
 
 # About a month of a market that trades around the clock.
@@ -54,7 +54,8 @@ def weigh_shared_inputs(enriched: DataFrame, models_dir: str, name: str = SHARED
         return enriched.sparkSession.createDataFrame([], IMPORTANCE_SCHEMA)
     features, assembler, trees = model.pipeline.stages
     frames = SharedCloseForecaster(model.lags).frames(enriched).where("NOT is_train")
-    return permutation_importance(trees, assembler.transform(features.transform(frames)), assembler.getInputCols())
+    with wide_expressions(enriched.sparkSession):
+        return permutation_importance(trees, assembler.transform(features.transform(frames)), assembler.getInputCols())
 
 
 def _actions(enriched: DataFrame, models: DataFrame, min_rows: int, stale_after: int) -> DataFrame:
