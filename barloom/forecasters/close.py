@@ -37,17 +37,21 @@ class _OpenRelativeDesign(LagDesign):
     @cached_property
     def _places(self) -> tuple[np.ndarray, int]:
         sources = np.array(self.feature_sources)
-        own_open = np.flatnonzero(sources == "open_price")[-1]
+        own_open = int(np.flatnonzero(sources == "open_price")[-1])
         return np.setdiff1d(np.flatnonzero(np.isin(sources, _PRICE_LEVELS)), own_open), own_open
 
+    @cached_property
+    def _levels(self) -> frozenset[int]:
+        return frozenset(self._places[0].tolist())
+
     def features(self, matrix: np.ndarray) -> np.ndarray:
         features, (levels, own_open) = super().features(matrix), self._places
         features[:, levels] -= features[:, [own_open]]
         return features
 
     def feature(self, matrix: np.ndarray, place: int) -> np.ndarray:
-        values, (levels, own_open) = super().feature(matrix, place), self._places
-        return values - super().feature(matrix, own_open) if place in levels else values
+        values = super().feature(matrix, place)
+        return values - super().feature(matrix, self._places[1]) if place in self._levels else values
 
 
 def close_design(lags: int, for_trees: bool = False) -> LagDesign:

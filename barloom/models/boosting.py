@@ -6,6 +6,7 @@ with several cluster-wide jobs per tree; ``models.shared`` uses it for that purp
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -15,6 +16,8 @@ TREES_SCHEMA = "n_trees int, base double, split_on array<int>, split_at array<do
 
 # Feature values are summed in chunks of this many, which fit in the CPU's cache.
 _CACHED_VALUES = 65_536
+# As many features as have room for their bins in one 64-bit number are tried as a bundle.
+_BUNDLE = 8
 
 # The columns of some examples' features, and their labels.
 Sample = tuple[Sequence[np.ndarray], np.ndarray]
@@ -34,6 +37,13 @@ def leaf_numbers(goes_right: np.ndarray) -> np.ndarray:
     return leaves[0]
 
 
+def _predict_tree(
+    columns: Sequence[np.ndarray], split_on: np.ndarray, split_at: np.ndarray, leaves: np.ndarray
+) -> np.ndarray:
+    goes_right = [columns[place] > threshold for place, threshold in zip(split_on.tolist(), split_at.tolist())]
+    return leaves.take(leaf_numbers(np.array(goes_right)))
+
+
 @dataclass(frozen=True)
 class Trees:
     """Complete binary trees, one per row. Node i has the children 2i + 1 and 2i + 2; larger values go right."""
@@ -56,10 +66,9 @@ class Trees:
 
     def predict_by_column(self, columns: Sequence[np.ndarray]) -> np.ndarray:
         """``predict`` from the features' columns, reading only those that a tree splits on."""
-        total, own_order = self.base, np.arange(self.split_on.shape[1])[None]
-        for split_on, split_at, leaves in zip(self.split_on, self.split_at, self.leaves):
-            features = np.column_stack([columns[place] for place in split_on])
-            total = total + Trees(0.0, own_order, split_at[None], leaves[None]).predict(features)
+        total = self.base
+        for tree in zip(self.split_on, self.split_at, self.leaves):
+            total = total + _predict_tree(columns, *tree)
         return total
 
     def to_row(self) -> dict:
@@ -77,7 +86,8 @@ class Trees:
 class _Splits:
     """The splits worth trying, at quantiles of each feature, in one flat list; and the bin of every value.
 
-    Calendar features keep their value over long runs of examples, so those are stored and summed run by run.
+    Calendar features keep their value over long runs of examples, so those are stored and summed run by run. The
+    hours of neighbouring rows occur in few combinations, so those are summed once for a whole bundle of features.
     """
 
     def __init__(self, columns: Sequence[np.ndarray], n_bins: int):
@@ -89,35 +99,81 @@ class _Splits:
         self._first_bins = np.searchsorted(self.feature, np.arange(len(edges)))
         self._bins = np.empty((len(columns), n_examples), np.min_scalar_type(len(self.feature)))
         for bins, values, edge, first in zip(self._bins, columns, edges, self._first_bins):
-            bins[:] = first + edge.searchsorted(values)
+            bins[:] = first + bin_numbers(values, edge[:-1])
 
         is_steady = np.count_nonzero(np.diff(self._bins), axis=1) < n_examples / 8
-        self._unsteady, steady = self._bins[~is_steady].T.copy(), self._bins[is_steady].ravel()
+        self._bundle(np.flatnonzero(~is_steady), np.bincount(self.feature) <= min(n_bins, 256))
+        steady = self._bins[is_steady].ravel()
         starts = np.flatnonzero(np.append(steady[:1] >= 0, steady[1:] != steady[:-1]))
-        self._runs = steady[starts], starts % n_examples, starts % n_examples + np.diff(starts, append=len(steady))
-
-    def sends_right(self, split: np.ndarray, node: np.ndarray) -> np.ndarray:
-        """Whether each example goes right at the split of its node."""
-        places = (self.feature[split] * len(node)).take(node) + np.arange(len(node))
-        return self._bins.take(places) > split.take(node)
-
-    def left_sums(self, weights: np.ndarray, is_member: np.ndarray) -> np.ndarray:
-        """For every split, the summed weight of the members that it sends left."""
-        members, width, (run_bins, starts, ends) = np.flatnonzero(is_member), self._unsteady.shape[1], self._runs
-        own, sums = weights.take(members), np.zeros(len(self.feature))
-        if len(run_bins):
-            running = np.append(0, np.cumsum(weights * is_member))
-            sums += np.bincount(run_bins, running.take(ends) - running.take(starts), len(sums))
+        lengths, run_bins = np.diff(starts, append=len(steady)), steady[starts].astype(np.intp)
+        order = np.argsort(run_bins, kind="stable")
+        starts = starts[order] % n_examples
+        self._runs = *np.unique(run_bins[order], return_index=True), starts, starts + lengths[order]
+
+    def _bundle(self, features: np.ndarray, has_few_values: np.ndarray) -> None:
+        """Note the ``_slots`` that each example adds to: a bin, or a combination of bins that is shared out later."""
+        slots, tried = [self._bins[features[~has_few_values[features]]]], features[has_few_values[features]]
+        self._n_slots, shares = len(self.feature), [np.zeros((2, 0), np.intp)]
+        for first in range(0, len(tried), _BUNDLE):
+            bins = self._bins[tried[first : first + _BUNDLE]]
+            packed = np.zeros((bins.shape[1], _BUNDLE), np.uint8)
+            packed[:, : len(bins)] = bins.T
+            _, samples, combination = np.unique(packed.view(np.uint64)[:, 0], return_index=True, return_inverse=True)
+            if len(samples) > len(combination) / 4:
+                slots.append(bins)
+                continue
+            own = self._n_slots + np.arange(len(samples))
+            shares.append([bins[:, samples].ravel(), np.tile(own, len(bins))])
+            slots.append(own.astype(np.min_scalar_type(own[-1]))[combination])
+            self._n_slots += len(samples)
+        self._slots, (bins, sources) = np.vstack(slots).T.copy(), np.hstack(shares)
+        order = np.argsort(bins)
+        self._shares = *np.unique(bins[order], return_index=True), sources[order]
+
+    def sends_right(self, split: int) -> np.ndarray:
+        """Whether each example goes right at the split."""
+        return self._bins[self.feature[split]] > split
+
+    def left_sums(self, members: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """For every split, the summed whole ``weights`` of those of the examples ``members`` that it sends left."""
+        width, sums = self._slots.shape[1], np.zeros(self._n_slots)
         size = 1 + _CACHED_VALUES // (width + 1)
         for first in range(0, len(members), size):
-            bins = self._unsteady.take(members[first : first + size], axis=0)
-            sums += np.bincount(bins.ravel(), own[first : first + size].repeat(width), len(sums))
-        sums[self._first_bins[1:]] -= own.sum()
-        return sums.cumsum()
+            slots = self._slots.take(members[first : first + size], axis=0)
+            sums += np.bincount(slots.ravel(), weights[first : first + size].repeat(width), len(sums))
+        # Running sums of integers are several times faster than those of floats.
+        sums, (bins, firsts, sources) = sums.astype(np.int64), self._shares
+        if len(bins):
+            sums[bins] = np.add.reduceat(sums.take(sources), firsts)
+        bins, firsts, starts, ends = self._runs
+        if len(bins):
+            running = np.zeros(len(self._slots) + 1, np.int64)
+            running[1:][members] = weights
+            running = running.cumsum()
+            sums[bins] = np.add.reduceat(running.take(ends) - running.take(starts), firsts)
+        sums[self._first_bins[1:]] -= int(weights.sum())
+        return sums[: len(self.feature)].cumsum().astype(float)
+
+
+class _Node(NamedTuple):
+    """Some examples, with their count and their residual sum left of every split."""
+
+    is_member: np.ndarray
+    counts: np.ndarray
+    sums: np.ndarray
+
+    def best_split(self, penalty: float) -> int:
+        # The last split sends every example left, so it holds the node's totals.
+        gains, right, sizes = np.square(self.sums), self.sums[-1] - self.sums, self.counts + penalty
+        gains /= sizes
+        right *= right
+        right /= np.subtract(sizes[-1], self.counts, out=sizes)
+        gains += right
+        return int(gains.argmax())
 
 
 class _Residuals:
-    """What is left to learn, kept together with its sums left of every split.
+    """What is left to learn, kept together with the count and the sum of the residuals left of every split.
 
     An example weighs one large unit plus its residual as a whole number. Sums of such weights are exact, and one
     pass yields both the count of the examples (the units) and their residual sum (the remainder).
@@ -127,32 +183,47 @@ class _Residuals:
         self._splits, self._unit = splits, 2.0 ** (51 - len(residuals).bit_length())
         self._quantum = 4 * np.sqrt(len(residuals) * np.square(residuals).sum()) / self._unit or 1.0
         self._weights = self._unit + np.rint(residuals / self._quantum)
-        self._root = splits.left_sums(self._weights, np.ones(len(residuals), dtype=bool))
+        self._root = self._node(np.ones(len(residuals), dtype=bool))
 
     def subtract_tree(self, depth: int, rate: float, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-        """Grow the best tree level by level and subtract its predictions; return its splits and its leaves."""
-        node, level, chosen = np.zeros(len(self._weights), dtype=np.intp), self._root[None], []
-        for _ in range(depth):
-            counts, sums = self._unpack(level)
-            # The last split sends every example left, so it holds the node's totals.
-            gains = sums**2 / (counts + penalty) + (sums[:, -1:] - sums) ** 2 / (counts[:, -1:] + penalty - counts)
-            chosen.append(gains.argmax(axis=1))
-            node = 2 * node + self._splits.sends_right(chosen[-1], node)
-            # Only the smaller child is summed up; its sibling is what remains of the parent.
-            smaller = 2 * np.arange(len(level)) + (2 * counts[range(len(level)), chosen[-1]] > counts[:, -1])
-            level = level.repeat(2, axis=0)
-            for child in smaller:
-                level[child] = self._splits.left_sums(self._weights, node == child)
-                level[child ^ 1] -= level[child]
-        counts, sums = self._unpack(level)
-        steps = np.rint(rate * sums[:, -1] / (counts[:, -1] + penalty))
-        self._weights -= steps.take(node)
-        self._root -= steps @ counts
-        return np.concatenate(chosen), steps * self._quantum
-
-    def _unpack(self, weight_sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        counts = np.rint(weight_sums * (1 / self._unit))
-        return counts, weight_sums - counts * self._unit
+        """Grow the best tree and subtract its predictions; return its splits and its leaves.
+
+        Nodes are taken one at a time and depth first, which keeps their arrays in the CPU's cache.
+        """
+        chosen, steps = np.zeros(2**depth - 1, dtype=np.intp), np.zeros(2**depth)
+        goes_right = np.empty((len(chosen), len(self._weights)), dtype=bool)
+        # Two sibling leaves both take the step of the larger, so only the smaller one's examples need a pass.
+        shared_steps, extra_steps, waiting = 0.0, np.zeros_like(steps), [(0, self._root)]
+        while waiting:
+            number, node = waiting.pop()
+            split = chosen[number] = node.best_split(penalty)
+            goes_right[number] = self._splits.sends_right(split)
+            counts, sums = ((part[split], part[-1] - part[split]) for part in (node.counts, node.sums))
+            smaller, first_child = int(counts[0] > counts[1]), 2 * number + 1
+            if first_child < len(chosen):
+                # Only the smaller child is summed up; its sibling is what remains of the parent.
+                child = self._node(node.is_member & (goes_right[number] if smaller else ~goes_right[number]))
+                sibling = _Node(node.is_member ^ child.is_member, node.counts - child.counts, node.sums - child.sums)
+                waiting += [(first_child + smaller, child), (first_child + 1 - smaller, sibling)]
+            else:
+                leaf = first_child - len(chosen)
+                own = [np.rint(rate * total / (n + penalty)) if n else 0.0 for n, total in zip(counts, sums)]
+                steps[leaf : leaf + 2] = own
+                shared_steps += own[1 - smaller] * node.counts
+                extra_steps[leaf + smaller] = own[smaller] - own[1 - smaller]
+        leaves = leaf_numbers(goes_right).astype(np.intp)
+        extras = extra_steps.take(leaves)
+        (members,) = (extras != 0).nonzero()
+        self._weights -= steps.take(leaves)
+        self._root.sums[:] -= shared_steps + self._splits.left_sums(members, extras.take(members))
+        return chosen, steps * self._quantum
+
+    def _node(self, is_member: np.ndarray) -> _Node:
+        (members,) = is_member.nonzero()
+        sums = self._splits.left_sums(members, self._weights.take(members))
+        counts = np.rint(sums * (1 / self._unit))
+        sums -= counts * self._unit
+        return _Node(is_member, counts, sums)
 
 
 @dataclass(frozen=True)
@@ -177,7 +248,7 @@ class Boosting:
         while len(trees) < min(self.max_trees, best + 1 + self.patience):
             chosen, leaves = residuals.subtract_tree(self.max_depth, self.learning_rate, self.leaf_penalty)
             trees.append((splits.feature[chosen], splits.threshold[chosen], leaves))
-            valid_residuals -= Trees(0.0, *(part[None] for part in trees[-1])).predict_by_column(valid_columns)
+            valid_residuals -= _predict_tree(valid_columns, *trees[-1])
             errors.append(np.square(valid_residuals).sum())
             if errors[-1] < errors[best]:
                 best = len(errors) - 1
