@@ -25,14 +25,17 @@ from barloom.models.arima_estimation import Order, Sample
 from barloom.operators.autocorrelation import Z_95
 from barloom.operators.cleaning import impute_mean
 from barloom.operators.grids import HOURS, Grid, place_on_grid
-from barloom.operators.grouped import extended_schema, spread
+from barloom.operators.grouped import extended_schema, spread, task_count
 from barloom.operators.reshape import melt
 from barloom.operators.residuals import check_residuals
+from barloom.session import cut_lineage
 
 MIN_OBSERVATIONS = 30
 
 # Series are estimated together up to this many padded observations, which keeps the arrays in the CPU's cache.
 _CHUNK_OBSERVATIONS = 12_000
+# A task of a rolling backtest gets windows of about this many hours in all, since they reach Python in one batch.
+_TASK_OBSERVATIONS = 200_000
 
 
 def _pack(placed: DataFrame, targets: Mapping[str, str], keys: Names) -> DataFrame:
@@ -266,14 +269,15 @@ def rolling_origin_backtest(
     first_origin, last_origin = leading_share(F.col("n_grid"), train_share), F.col("n_grid") - horizon
     placed = place_on_grid(df.select(*keys, ts, col), HOURS, keys, ts)
     recent = placed.where(F.col("position").between(first_origin - window, last_origin) & (first_origin <= last_origin))
-    windows = (
-        _pack(recent, {col: col}, keys)
-        .withColumn("known_until", F.explode(F.sequence(first_origin, last_origin)))
-        .withColumn("known_from", F.col("known_until") - window)
-    )
+    packed = cut_lineage(_pack(recent, {col: col}, keys))
+    n_windows = packed.agg(F.sum(last_origin - first_origin + 1)).first()[0] or 0
+    n_tasks = max(task_count(df), math.ceil(n_windows * window / _TASK_OBSERVATIONS))
+    origins = packed.withColumn("known_until", F.explode(F.sequence(first_origin, last_origin)))
+    windows = origins.withColumn("known_from", F.col("known_until") - window)
     own = "filter({}, (entry, at) -> positions[at] BETWEEN known_from AND known_until)"
     windows = windows.withColumns({name: F.expr(own.format(f"`{name}`")) for name in ("positions", "values")})
-    fitted = fit_arima(spread(windows, [*keys, "known_until"]), order)
+    # Storing the fits leaves each task one Python worker, where fitting and forecasting at once would need two.
+    fitted = cut_lineage(fit_arima(windows.repartition(n_tasks, *keys, "known_until"), order))
     forecasts = arima_forecast(fitted, order, steps=1).select(
         *keys, "ts", "n_obs", F.isnull("actual").alias("is_gap"), "actual", "params", "forecast"
     )

@@ -7,7 +7,6 @@ logarithmic number of array operations, shared by all the series and candidate p
 Matrices keep their rows and columns in the first two axes; the others run over candidates, series and time.
 """
 
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -126,21 +125,22 @@ def _stationary_start(process: Process, width: int) -> _Stretch:
     return _blank(process, width, 1)._replace(spread=np.moveaxis(spread, (-2, -1), (0, 1)))
 
 
+def _jump(known: dict[int, tuple[np.ndarray, np.ndarray]], count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``transition`` over ``count`` grid steps, from those already ``known``, to which it is added."""
+    if count not in known:
+        head = 1 << (count - 1).bit_length() - 1
+        (first, first_noise), (second, second_noise) = _jump(known, head), _jump(known, count - head)
+        known[count] = _dot(second, first), _dot(_dot(second, first_noise), _transposed(second)) + second_noise
+    return known[count]
+
+
 def _jumps(process: Process, lengths: np.ndarray) -> list[np.ndarray]:
     """The ``transition`` over each number of grid steps in ``lengths``. Zero steps change and tell nothing."""
     size, one_step = len(process.ar), transition(process)
     standstill = np.zeros_like(one_step)
     standstill[0, range(size), range(size)] = standstill[1, size, size] = 1
-
-    @cache
-    def steps(count: int) -> tuple[np.ndarray, np.ndarray]:
-        if count <= 1:
-            return one_step if count else standstill
-        head = 1 << (count - 1).bit_length() - 1
-        (first, first_noise), (second, second_noise) = steps(head), steps(count - head)
-        return _dot(second, first), _dot(_dot(second, first_noise), _transposed(second)) + second_noise
-
-    step, noise = (np.stack(parts, axis=-1) for parts in zip(*map(steps, lengths.tolist())))
+    known = {0: standstill, 1: one_step}
+    step, noise = (np.stack(parts, axis=-1) for parts in zip(*(_jump(known, count) for count in lengths.tolist())))
     return [part.reshape(*part.shape[:3], -1) for part in (step[:, :size], noise)]
 
 
