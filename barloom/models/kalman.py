@@ -144,26 +144,39 @@ def _jumps(process: Process, lengths: np.ndarray) -> list[np.ndarray]:
     return [part.reshape(*part.shape[:3], -1) for part in (step[:, :size], noise)]
 
 
-def _filter(process: Process, gaps: np.ndarray, data: np.ndarray, length: int) -> _Stretch:
-    """Cut the series into stretches of ``length`` observations and run the Kalman filter on all side by side.
+def _in_stretches(
+    process: Process, gaps: np.ndarray, data: np.ndarray, length: int
+) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The series' ``_jumps``; and by series, stretch and time in it, which of them leads there, and the data.
 
     ``gaps`` (series, time) counts the grid steps since the previous observation; 0 marks padding.
     """
-    size, padding = len(process.ar), [(0, 0), (0, -gaps.shape[1] % length)]
+    padding = [(0, 0), (0, -gaps.shape[1] % length)]
     gaps = np.pad(gaps, padding).reshape(len(gaps), -1, length)
     data = np.pad(data, [(0, 0), *padding]).reshape(len(data), 1, *gaps.shape)
     lengths, which = np.unique(gaps, return_inverse=True)
-    jumps, which = _jumps(process, lengths), which + len(lengths) * np.arange(len(gaps))[:, None, None]
+    return _jumps(process, lengths), which + len(lengths) * np.arange(len(gaps))[:, None, None], data
+
+
+def _observe(step: np.ndarray, noise: np.ndarray, spread: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The variance of the next observation, the gain of its error, and the state's covariance after it."""
+    size, joint = len(spread), _dot(_dot(step, spread), _transposed(step)) + noise
+    variance = joint[size, size]
+    gain = joint[:size, size, None] / variance
+    return variance, gain, joint[:size, :size] - gain * joint[size, :size]
 
-    move, spread, cost, log_det = _blank(process, size + len(data), gaps.shape[1])
+
+def _filter(process: Process, gaps: np.ndarray, data: np.ndarray, length: int) -> _Stretch:
+    """Cut the series into stretches of ``length`` observations and run the Kalman filter on all side by side."""
+    size, (jumps, which, data) = len(process.ar), _in_stretches(process, gaps, data, length)
+    move, spread, cost, log_det = _blank(process, size + len(data), which.shape[1])
     move[range(size), range(size)] = 1
     for time in range(length):
         step, noise = (part.take(which[..., time], axis=-1) for part in jumps)
-        mean, joint = _dot(step, move), _dot(_dot(step, spread), _transposed(step)) + noise
-        error, variance = -mean[size], joint[size, size]
+        mean, (variance, gain, spread) = _dot(step, move), _observe(step, noise, spread)
+        error = -mean[size]
         error[size:] += data[..., time]
-        gain = joint[:size, size, None] / variance
-        move, spread = mean[:size] + gain * error, joint[:size, :size] - gain * joint[size, :size]
+        move = mean[:size] + gain * error
         cost += error[:, None] * (error / variance)
         log_det += np.log(variance)
     return _Stretch(move, spread, cost, log_det)
@@ -185,13 +198,21 @@ def filtered_states(process: Process, gaps: np.ndarray, values: np.ndarray) -> n
 
 
 def innovations(process: Process, gaps: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The one-step error of every observation in each ``data`` column, and its variance for noise of unit variance."""
+    """The one-step error of every observation in each ``data`` column, and its variance for noise of unit variance.
+
+    Joins cost several times as much as filter steps, so they only find the state with which each stretch is entered.
+    """
     size = len(process.ar)
     start = _stationary_start(process, size + len(data))
-    after = _join(start, _join_prefixes(_filter(process, gaps, data, length=1)))
+    after = _join(start, _join_prefixes(_filter(process, gaps, data, _STRETCH_LENGTH)))
     move, spread = (np.concatenate([first, later[..., :-1]], axis=-1) for first, later in zip(start[:2], after[:2]))
-    lengths, which = np.unique(gaps, return_inverse=True)
-    which = which + len(lengths) * np.arange(len(gaps))[:, None]
-    view, noise = (part[size:].take(which, axis=-1) for part in _jumps(process, lengths))
-    variances = _dot(_dot(view, spread), _transposed(view))[0, 0] + noise[0, size]
-    return data[:, None] - _dot(view, move[:, size:])[0], variances
+    jumps, which, data = _in_stretches(process, gaps, data, _STRETCH_LENGTH)
+    state, errors, variances = move[:, size:], [], []
+    for time in range(_STRETCH_LENGTH):
+        step, noise = (part.take(which[..., time], axis=-1) for part in jumps)
+        mean, (variance, gain, spread) = _dot(step, state), _observe(step, noise, spread)
+        errors.append(data[..., time] - mean[size])
+        variances.append(variance.copy())
+        state = mean[:size] + gain * errors[-1]
+    by_time = (np.stack(parts, axis=-1).reshape(*parts[0].shape[:-1], -1) for parts in (errors, variances))
+    return tuple(part[..., : gaps.shape[1]] for part in by_time)
