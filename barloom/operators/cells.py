@@ -5,6 +5,7 @@ ends of a series' cells ever meet in one task, to settle what lies across the bo
 series apart.
 """
 
+import math
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -15,6 +16,9 @@ from barloom.functions.windows import next_present
 from barloom.session import new_work_folder
 from barloom.sources.folders import write_table
 
+# A task sorts the rows of its cells, which take many times the room in memory that they do in a shuffle.
+_TASK_ROWS = 125_000
+
 
 def with_nearest_known(df: DataFrame, col: str, keys: Names, order: Names) -> DataFrame:
     """Add ``_before``, the last row up to this one whose ``col`` is not null, and ``_after``, the first such after it.
@@ -56,7 +60,10 @@ def rolling_in_cells(
     def near_end(n_rows: int) -> Column:
         return F.isnull(F.lag("_cell", n_rows).over(within)) | F.isnull(F.lead("_cell", n_rows).over(within))
 
-    rows = _in_cells(df, keys, order).withColumns({"_leaves": near_end(reach), "_is_reached": near_end(2 * reach)})
+    cells = _in_cells(df, keys, order)
+    n_tasks = max(math.ceil(cells.count() / _TASK_ROWS), df.sparkSession.sparkContext.defaultParallelism)
+    dealt = cells.repartition(n_tasks, *keys, "_cell")
+    rows = dealt.withColumns({"_leaves": near_end(reach), "_is_reached": near_end(2 * reach)})
     inner = rows.withColumns(dict(columns(within))).where("NOT _leaves")
     outer = rows.where("_is_reached").withColumns(dict(columns(across))).where("_leaves")
     return inner.unionByName(outer).drop("_cell", "_leaves", "_is_reached")
