@@ -61,7 +61,8 @@ def write_instrument_files(
 
 def unescaped(text: Column) -> Column:
     """``text`` with its percent escapes undone; as it is if they are not valid."""
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+    # This runs for every line of a file, and most names have nothing to undo.
+    return F.coalesce(F.when(text.contains("%"), F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))), text)
 
 
 def series_of_file() -> Column:

@@ -62,6 +62,8 @@ def read_instrument_csv(
     """
     text = spark.read.csv(path, schema=", ".join(f"`{col}` string" for col in ("ts", *cols)), recursiveFileLookup=True)
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = text.select(series_of_file(), "ts", *cols, *([place.alias("record")] if numbered else []))
+    # Checking that a number is finite uses it twice, so the text is parsed in a step of its own before.
+    numbers = [text[col].try_cast("double").alias(col) for col in cols]
+    lines = text.select(series_of_file(), "ts", *numbers, *([place.alias("record")] if numbered else []))
     timed = lines.withColumn("ts", evaluate_once(precise_utc_time(F.col("ts"))))
     return coerce_numeric(timed.dropna(subset=["ts"]), cols)
