@@ -81,10 +81,13 @@ class StoredTable:
         values = [F.expr(f"max_by(`{col}`, {VERSION}) AS `{col}`") for col in columns if col not in self.keys]
         return versions.groupBy(*self.keys).agg(*values).select(*columns)
 
-    def upsert(self, rows: DataFrame, label: str) -> None:
-        """Store ``rows``, which are unique by key, in place of any earlier rows with their keys."""
+    def upsert(self, rows: DataFrame, label: str, rebalance: bool = True) -> None:
+        """Store ``rows``, which are unique by key, in place of any earlier rows with their keys.
+
+        Without ``rebalance`` they are not shuffled, and each of their partitions writes a file for every period in it.
+        """
         if not self.has_batch(label):
-            self._write(rows, "upsert", label)
+            self._write(rows, "upsert", label, rebalance)
 
     def insert_new(self, rows: DataFrame, label: str) -> None:
         """Store those of ``rows`` whose keys are not in the table yet."""
@@ -158,11 +161,13 @@ class StoredTable:
         reader = self.spark.read.schema(f"{self.schema}, {VERSION} long, attempt string, {PERIOD} string")
         return reader.option("basePath", self.folder).parquet(*self._folders(parts)).drop("attempt", PERIOD)
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
+    def _write(self, rows: DataFrame, kind: str, label: str, rebalance: bool = True) -> None:
         latest = next(self._commits(), None)
         commit = _Commit(f"{int(latest.version) + 1 if latest else 0:012d}", uuid.uuid4().hex, kind, label)
-        # Rebalancing gives a small period one file, and a large one as many tasks as it needs.
-        dated = rows.withColumn(PERIOD, self._period()).hint("rebalance", PERIOD)
+        dated = rows.withColumn(PERIOD, self._period())
+        if rebalance:
+            # This gives a small period one file, and a large one as many tasks as it needs.
+            dated = dated.hint("rebalance", PERIOD)
         dated.write.options(**parquet_options(rows)).partitionBy(PERIOD).parquet(self._path(commit))
         own = self._parts(commit)
         rewritten = {period for _, period in own if kind == "snapshot"}

@@ -1,5 +1,7 @@
 """An enriched bar table that stays current as downloads arrive, late ones included."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,10 @@ from barloom.sources.stored_table import StoredTable
 from barloom.streaming.resuming import DAY_KEYS, resumed
 from barloom.streaming.runner import LiveTable
 
+# Each task writes files of its own, so a batch takes another core only for so many rows.
+_FEWEST_TASK_ROWS = 50_000
+_MOST_TASK_ROWS = 750_000
+
 
 class EnrichedHistory(LiveTable):
     """The clean bars of all downloads with their six indicators.
@@ -34,23 +40,32 @@ class EnrichedHistory(LiveTable):
     def apply(self, batch: DataFrame, label: str) -> None:
         marks = {"is_changed": F.bool_or("is_changed").over(so_far()), "next_ts": F.lead("ts").over(in_time_order())}
         with resumed(batch, self.bars, self.day_ends) as (anchors, stored):
-            rows = self._rows_to_replay(blank_incomplete(first_arrivals(batch)), anchors, stored)
+            n_tasks = self._task_count(batch.count() + stored.count())
+            rows = self._rows_to_replay(blank_incomplete(first_arrivals(batch)), anchors, stored, n_tasks)
             replayed = resume_indicators(rows.withColumns(marks).sortWithinPartitions(*BAR_KEYS)).where("is_changed")
             at_end_of_day = F.expr(f"IF(date(next_ts) = date(ts), NULL, {STATE})")
-            self.bars.upsert(replayed.withColumn(STATE, at_end_of_day).drop(*marks), label)
+            self.bars.upsert(replayed.withColumn(STATE, at_end_of_day).drop(*marks), label, rebalance=False)
         # Reading the states back gives the same ones even if the batch is replayed between the two writes.
         states = self.bars.read_batch(label).where(F.isnotnull(STATE))
         self.day_ends.upsert(states.selectExpr("series_id", "date(ts) AS day", STATE), label)
 
+    def _task_count(self, n_rows: int) -> int:
+        busy_cores = min(self.spark.sparkContext.defaultParallelism, n_rows // _FEWEST_TASK_ROWS)
+        return max(math.ceil(n_rows / _MOST_TASK_ROWS), busy_cores, 1)
+
     @staticmethod
-    def _rows_to_replay(arrivals: DataFrame, anchors: DataFrame, stored: DataFrame) -> DataFrame:
-        """The winning bars of each series from its start on, led by a row that holds only the state before them."""
+    def _rows_to_replay(arrivals: DataFrame, anchors: DataFrame, stored: DataFrame, n_tasks: int) -> DataFrame:
+        """The winning bars of each series from its start on, led by a row that holds only the state before them.
+
+        One shuffle by series serves the choice among versions, the indicators and the write.
+        """
         anchors = anchors.selectExpr("series_id", "cast(day AS timestamp_ntz) AS ts", STATE)
         later = stored.select(*arrivals.columns, F.col("bar_id").alias("stored_id"))
-        is_changed = F.expr("min(bar_id) IS DISTINCT FROM min(stored_id)")
         candidates = later.unionByName(arrivals, allowMissingColumns=True)
-        winners = dedupe_keep_first(candidates, "bar_id", is_changed=is_changed).drop("stored_id")
-        return winners.unionByName(anchors, allowMissingColumns=True)
+        rows = candidates.unionByName(anchors, allowMissingColumns=True).repartition(n_tasks, "series_id")
+        # An anchor lies on an earlier day than all the bars, so it is alone at its time.
+        totals = {"is_changed": F.expr("min(bar_id) IS DISTINCT FROM min(stored_id)"), STATE: F.first(STATE)}
+        return dedupe_keep_first(rows, "bar_id", **totals).drop("stored_id")
 
     def read(self) -> DataFrame:
         return drop_incomplete(self.bars.read()).drop("bar_id", STATE)
