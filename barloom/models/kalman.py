@@ -12,6 +12,8 @@ from typing import NamedTuple
 import numpy as np
 
 _STRETCH_LENGTH = 32
+# Next to a unit root a series starts with a variance above this, from which filter steps lose digits that joins keep.
+_VAGUE_VARIANCE = 1e3
 
 
 class Process(NamedTuple):
@@ -198,17 +200,24 @@ def filtered_states(process: Process, gaps: np.ndarray, values: np.ndarray) -> n
 
 
 def innovations(process: Process, gaps: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The one-step error of every observation in each ``data`` column, and its variance for noise of unit variance.
+    """The one-step error of every observation in each ``data`` column, and its variance for noise of unit variance."""
+    whole, first = _innovations(process, gaps, data, _STRETCH_LENGTH), slice(_STRETCH_LENGTH)
+    is_vague = abs(_stationary_start(process, 1).spread[0, 0]) > _VAGUE_VARIANCE
+    if is_vague.any():
+        for part, joined in zip(whole, _innovations(process, gaps[:, first], data[..., first], length=1)):
+            np.copyto(part[..., first], joined, where=is_vague)
+    return whole
 
-    Joins cost several times as much as filter steps, so they only find the state with which each stretch is entered.
-    """
+
+def _innovations(process: Process, gaps: np.ndarray, data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Joins cost several filter steps each, so they only find the state before each stretch of ``length``."""
     size = len(process.ar)
     start = _stationary_start(process, size + len(data))
-    after = _join(start, _join_prefixes(_filter(process, gaps, data, _STRETCH_LENGTH)))
+    after = _join(start, _join_prefixes(_filter(process, gaps, data, length)))
     move, spread = (np.concatenate([first, later[..., :-1]], axis=-1) for first, later in zip(start[:2], after[:2]))
-    jumps, which, data = _in_stretches(process, gaps, data, _STRETCH_LENGTH)
+    jumps, which, data = _in_stretches(process, gaps, data, length)
     state, errors, variances = move[:, size:], [], []
-    for time in range(_STRETCH_LENGTH):
+    for time in range(length):
         step, noise = (part.take(which[..., time], axis=-1) for part in jumps)
         mean, (variance, gain, spread) = _dot(step, state), _observe(step, noise, spread)
         errors.append(data[..., time] - mean[size])
