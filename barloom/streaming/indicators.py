@@ -16,6 +16,7 @@ from barloom.streaming.runner import LiveTable
 # Each task writes files of its own, so a batch takes another core only for so many rows.
 _FEWEST_TASK_ROWS = 50_000
 _MOST_TASK_ROWS = 750_000
+_MIN_TASKS = 2
 
 
 class EnrichedHistory(LiveTable):
@@ -51,7 +52,7 @@ class EnrichedHistory(LiveTable):
 
     def _task_count(self, n_rows: int) -> int:
         busy_cores = min(self.spark.sparkContext.defaultParallelism, n_rows // _FEWEST_TASK_ROWS)
-        return max(math.ceil(n_rows / _MOST_TASK_ROWS), busy_cores, 1)
+        return max(math.ceil(n_rows / _MOST_TASK_ROWS), busy_cores, _MIN_TASKS)
 
     @staticmethod
     def _rows_to_replay(arrivals: DataFrame, anchors: DataFrame, stored: DataFrame, n_tasks: int) -> DataFrame:
