@@ -4,8 +4,10 @@ Every instrument gets trees of its own, fitted inside one task. MLlib can only f
 with several cluster-wide jobs per tree; ``models.shared`` uses it for that purpose.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +20,10 @@ TREES_SCHEMA = "n_trees int, base double, split_on array<int>, split_at array<do
 _CACHED_VALUES = 65_536
 # As many features as have room for their bins in one 64-bit number are tried as a bundle.
 _BUNDLE = 8
+# The joint bins of this many pairs of features fit in the CPU's cache.
+_CACHED_PAIRS = 20
+# Trees split on the same few features again and again, so this many columns are kept once they are made.
+_KEPT_COLUMNS = 32
 
 # The columns of some examples' features, and their labels.
 Sample = tuple[Sequence[np.ndarray], np.ndarray]
@@ -37,10 +43,14 @@ def leaf_numbers(goes_right: np.ndarray) -> np.ndarray:
     return leaves[0]
 
 
+def _remembering(columns: Sequence[np.ndarray]) -> Callable[[int], np.ndarray]:
+    return lru_cache(_KEPT_COLUMNS)(columns.__getitem__)
+
+
 def _predict_tree(
-    columns: Sequence[np.ndarray], split_on: np.ndarray, split_at: np.ndarray, leaves: np.ndarray
+    column: Callable[[int], np.ndarray], split_on: np.ndarray, split_at: np.ndarray, leaves: np.ndarray
 ) -> np.ndarray:
-    goes_right = [columns[place] > threshold for place, threshold in zip(split_on.tolist(), split_at.tolist())]
+    goes_right = [column(place) > threshold for place, threshold in zip(split_on.tolist(), split_at.tolist())]
     return leaves.take(leaf_numbers(np.array(goes_right)))
 
 
@@ -66,9 +76,9 @@ class Trees:
 
     def predict_by_column(self, columns: Sequence[np.ndarray]) -> np.ndarray:
         """``predict`` from the features' columns, reading only those that a tree splits on."""
-        total = self.base
+        total, column = self.base, _remembering(columns)
         for tree in zip(self.split_on, self.split_at, self.leaves):
-            total = total + _predict_tree(columns, *tree)
+            total = total + _predict_tree(column, *tree)
         return total
 
     def to_row(self) -> dict:
@@ -83,6 +93,52 @@ class Trees:
         return cls(np.nan if row["base"] is None else row["base"], *arrays)
 
 
+def _repeated(weights: np.ndarray, width: int) -> np.ndarray:
+    """``weights.repeat(width)``, which filling rows does several times faster."""
+    rows = np.empty((len(weights), width))
+    rows[:] = weights[:, None]
+    return rows.ravel()
+
+
+def _slot_sums(slots: np.ndarray, members: np.ndarray, weights: np.ndarray, n_slots: int) -> np.ndarray:
+    """Add the weight of each member to all the slots in its row."""
+    width, sums = slots.shape[1], None
+    size = 1 + _CACHED_VALUES // (width + 1)
+    for first in range(0, len(members), size):
+        own = slots.take(members[first : first + size], axis=0)
+        more = np.bincount(own.ravel(), _repeated(weights[first : first + size], width), n_slots)
+        sums = more if sums is None else np.add(sums, more, out=sums)
+    return np.zeros(n_slots) if sums is None else sums
+
+
+class _Pairs:
+    """Features two by two. An example adds to one joint bin for both, which pays once there are many examples."""
+
+    def __init__(self, bins: np.ndarray, features: np.ndarray, size: int):
+        n_blocks = math.ceil(len(features) / (2 * _CACHED_PAIRS))
+        width = math.ceil(len(features) / (2 * n_blocks))
+        self._ones, self._n_joint = np.ones(size), size * width * size
+        self._joint = np.empty((n_blocks, bins.shape[1], width), np.min_scalar_type(self._n_joint))
+        # Where each bin of each feature lies in the result of ``sums``.
+        self.places = np.zeros((len(bins), size), np.intp)
+        places, kind = np.arange(n_blocks * 2 * width * size).reshape(n_blocks, 2, -1), self._joint.dtype
+        offsets = np.arange(0, width * size, size, dtype=kind)[:, None]
+        for block, (first, second) in enumerate(np.resize(features, (n_blocks, 2, width))):
+            self._joint[block] = (bins[first].astype(kind) * (width * size) + offsets + bins[second]).T
+            self.places[first] = places[block, 0].reshape(size, width).T
+            self.places[second] = places[block, 1].reshape(width, size)
+
+    def sums(self, members: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The summed ``weights`` of the ``members`` in every bin of every feature."""
+        (n_blocks, _, width), size = self._joint.shape, len(self._ones)
+        repeated, sums = _repeated(weights, width), np.empty((n_blocks, 2, width * size))
+        for block in range(n_blocks):
+            joint = np.bincount(self._joint[block].take(members, axis=0).ravel(), repeated, self._n_joint)
+            joint.reshape(-1, size).dot(self._ones, out=sums[block, 0])
+            self._ones.dot(joint.reshape(size, -1), out=sums[block, 1])
+        return sums.ravel()
+
+
 class _Splits:
     """The splits worth trying, at quantiles of each feature, in one flat list; and the bin of every value.
 
@@ -93,56 +149,83 @@ class _Splits:
     def __init__(self, columns: Sequence[np.ndarray], n_bins: int):
         n_examples = len(columns[0])
         ranks = np.linspace(0, n_examples - 1, n_bins + 1).astype(int)
-        edges = [np.unique(np.sort(values)[ranks]) for values in columns]
+        self._bins, edges = np.empty((len(columns), n_examples), np.min_scalar_type(n_bins)), []
+        is_steady, is_new = np.empty(len(columns), dtype=bool), np.ones(len(ranks), dtype=bool)
+        for place, bins in enumerate(self._bins):
+            values = columns[place]
+            quantiles = np.sort(values).take(ranks)
+            is_new[1:] = (quantiles[1:] != quantiles[:-1]) & ~np.isnan(quantiles[:-1])
+            edges.append(quantiles[is_new])
+            bins[:] = bin_numbers(values, edges[-1][:-1])
+            is_steady[place] = np.count_nonzero(bins[1:] != bins[:-1]) < n_examples / 8
         self.threshold = np.concatenate(edges)
         self.feature = np.repeat(np.arange(len(edges)), [len(edge) for edge in edges])
         self._first_bins = np.searchsorted(self.feature, np.arange(len(edges)))
-        self._bins = np.empty((len(columns), n_examples), np.min_scalar_type(len(self.feature)))
-        for bins, values, edge, first in zip(self._bins, columns, edges, self._first_bins):
-            bins[:] = first + bin_numbers(values, edge[:-1])
 
-        is_steady = np.count_nonzero(np.diff(self._bins), axis=1) < n_examples / 8
-        self._bundle(np.flatnonzero(~is_steady), np.bincount(self.feature) <= min(n_bins, 256))
-        steady = self._bins[is_steady].ravel()
+        single = self._bundle(np.flatnonzero(~is_steady), np.bincount(self.feature) <= min(n_bins, 256))
+        self._pair(single, len(ranks))
+        steady = self._numbered_bins(is_steady).ravel()
         starts = np.flatnonzero(np.append(steady[:1] >= 0, steady[1:] != steady[:-1]))
         lengths, run_bins = np.diff(starts, append=len(steady)), steady[starts].astype(np.intp)
         order = np.argsort(run_bins, kind="stable")
         starts = starts[order] % n_examples
         self._runs = *np.unique(run_bins[order], return_index=True), starts, starts + lengths[order]
 
-    def _bundle(self, features: np.ndarray, has_few_values: np.ndarray) -> None:
-        """Note the ``_slots`` that each example adds to: a bin, or a combination of bins that is shared out later."""
-        slots, tried = [self._bins[features[~has_few_values[features]]]], features[has_few_values[features]]
-        self._n_slots, shares = len(self.feature), [np.zeros((2, 0), np.intp)]
+    def _numbered_bins(self, features: np.ndarray) -> np.ndarray:
+        """The bins of some features, as places in the flat list."""
+        return self._bins[features] + self._first_bins[features, None].astype(np.min_scalar_type(len(self.feature)))
+
+    def _bundle(self, features: np.ndarray, has_few_values: np.ndarray) -> np.ndarray:
+        """Note the ``_slots`` that each example adds to: a bin, or a combination of bins that is shared out later.
+
+        Returns the features that stay single, whose slots come first.
+        """
+        single, tried = features[~has_few_values[features]], features[has_few_values[features]]
+        self._n_slots, shares, slots = len(self.feature), [np.zeros((2, 0), np.intp)], []
         for first in range(0, len(tried), _BUNDLE):
-            bins = self._bins[tried[first : first + _BUNDLE]]
+            bins = self._numbered_bins(tried[first : first + _BUNDLE])
             packed = np.zeros((bins.shape[1], _BUNDLE), np.uint8)
             packed[:, : len(bins)] = bins.T
             _, samples, combination = np.unique(packed.view(np.uint64)[:, 0], return_index=True, return_inverse=True)
             if len(samples) > len(combination) / 4:
-                slots.append(bins)
+                single = np.append(single, tried[first : first + _BUNDLE])
                 continue
             own = self._n_slots + np.arange(len(samples))
             shares.append([bins[:, samples].ravel(), np.tile(own, len(bins))])
             slots.append(own.astype(np.min_scalar_type(own[-1]))[combination])
             self._n_slots += len(samples)
-        self._slots, (bins, sources) = np.vstack(slots).T.copy(), np.hstack(shares)
+        self._slots, (bins, sources) = np.vstack([self._numbered_bins(single), *slots]).T.copy(), np.hstack(shares)
         order = np.argsort(bins)
         self._shares = *np.unique(bins[order], return_index=True), sources[order]
+        return single
+
+    def _pair(self, single: np.ndarray, size: int) -> None:
+        """Prepare to sum the ``single`` features in pairs, if there are enough examples to fill their joint bins."""
+        self._paired_from = size * size // 4 if len(single) > 1 else math.inf
+        if len(self._slots) >= self._paired_from:
+            self._pairs, self._combinations = _Pairs(self._bins, single, size), self._slots[:, len(single) :].copy()
+            own_bins = np.arange(len(self.feature)) - self._first_bins[self.feature]
+            self._pair_places = self._pairs.places[self.feature, own_bins]
 
     def sends_right(self, split: int) -> np.ndarray:
         """Whether each example goes right at the split."""
-        return self._bins[self.feature[split]] > split
+        feature = self.feature.item(split)
+        return self._bins[feature] > split - self._first_bins.item(feature)
+
+    def _sums_by_slot(self, members: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        if len(members) < self._paired_from:
+            return _slot_sums(self._slots, members, weights, self._n_slots)
+        paired = self._pairs.sums(members, weights).take(self._pair_places)
+        if len(paired) == self._n_slots:
+            return paired
+        sums = _slot_sums(self._combinations, members, weights, self._n_slots)
+        sums[: len(paired)] = paired
+        return sums
 
     def left_sums(self, members: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """For every split, the summed whole ``weights`` of those of the examples ``members`` that it sends left."""
-        width, sums = self._slots.shape[1], np.zeros(self._n_slots)
-        size = 1 + _CACHED_VALUES // (width + 1)
-        for first in range(0, len(members), size):
-            slots = self._slots.take(members[first : first + size], axis=0)
-            sums += np.bincount(slots.ravel(), weights[first : first + size].repeat(width), len(sums))
         # Running sums of integers are several times faster than those of floats.
-        sums, (bins, firsts, sources) = sums.astype(np.int64), self._shares
+        sums, (bins, firsts, sources) = self._sums_by_slot(members, weights).astype(np.int64), self._shares
         if len(bins):
             sums[bins] = np.add.reduceat(sums.take(sources), firsts)
         bins, firsts, starts, ends = self._runs
@@ -164,10 +247,10 @@ class _Node(NamedTuple):
 
     def best_split(self, penalty: float) -> int:
         # The last split sends every example left, so it holds the node's totals.
-        gains, right, sizes = np.square(self.sums), self.sums[-1] - self.sums, self.counts + penalty
+        gains, right, sizes = np.square(self.sums), self.sums.item(-1) - self.sums, self.counts + penalty
         gains /= sizes
         right *= right
-        right /= np.subtract(sizes[-1], self.counts, out=sizes)
+        right /= np.subtract(sizes.item(-1), self.counts, out=sizes)
         gains += right
         return int(gains.argmax())
 
@@ -198,7 +281,7 @@ class _Residuals:
             number, node = waiting.pop()
             split = chosen[number] = node.best_split(penalty)
             goes_right[number] = self._splits.sends_right(split)
-            counts, sums = ((part[split], part[-1] - part[split]) for part in (node.counts, node.sums))
+            counts, sums = [(part.item(split), part.item(-1) - part.item(split)) for part in (node.counts, node.sums)]
             smaller, first_child = int(counts[0] > counts[1]), 2 * number + 1
             if first_child < len(chosen):
                 # Only the smaller child is summed up; its sibling is what remains of the parent.
@@ -244,11 +327,11 @@ class Boosting:
             return Trees(np.nan, np.zeros((1, 1), int), np.zeros((1, 1)), np.zeros((1, 2)))
         splits, base = _Splits(columns, self.n_bins), float(labels.mean() if np.ptp(labels) else labels[0])
         residuals, valid_residuals = _Residuals(splits, labels - base), valid_labels - base
-        trees, errors, best = [], [], 0
+        trees, errors, best, valid_column = [], [], 0, _remembering(valid_columns)
         while len(trees) < min(self.max_trees, best + 1 + self.patience):
             chosen, leaves = residuals.subtract_tree(self.max_depth, self.learning_rate, self.leaf_penalty)
             trees.append((splits.feature[chosen], splits.threshold[chosen], leaves))
-            valid_residuals -= _predict_tree(valid_columns, *trees[-1])
+            valid_residuals -= _predict_tree(valid_column, *trees[-1])
             errors.append(np.square(valid_residuals).sum())
             if errors[-1] < errors[best]:
                 best = len(errors) - 1
