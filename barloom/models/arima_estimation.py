@@ -70,10 +70,10 @@ def align(samples: Sequence[Sample], order: Order, means: Sequence[float]) -> tu
 
 def _profile(order: Order, points: np.ndarray, gaps: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, ...]:
     """The log-likelihood at each point, with the best shift of the mean and the best noise variance there."""
-    columns = data[None] if order.d else np.stack([data, gaps > 0])
     count = np.count_nonzero(gaps, axis=1)
     with np.errstate(all="ignore"):
-        products, log_det = kalman.squared_errors(order.process(order.coefficients(points)), gaps, columns)
+        process = order.process(order.coefficients(points))
+        products, log_det = kalman.squared_errors(process, gaps, data[None], with_ones=not order.d)
         shift = np.zeros_like(log_det) if order.d else products[0, 1] / products[1, 1]
         variance = (products[0, 0] - shift * products[0, -1]) / count
         log_likelihood = -(count * (np.log(2 * np.pi * variance) + 1) + log_det) / 2

@@ -7,10 +7,13 @@ logarithmic number of array operations, shared by all the series and candidate p
 Matrices keep their rows and columns in the first two axes; the others run over candidates, series and time.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
+from barloom.models.buffers import short_buffers
+
 _STRETCH_LENGTH = 32
 # Next to a unit root a series starts with a variance above this, from which filter steps lose digits that joins keep.
 _VAGUE_VARIANCE = 1e3
@@ -156,39 +159,102 @@ def _in_stretches(
     padding = [(0, 0), (0, -gaps.shape[1] % length)]
     gaps = np.pad(gaps, padding).reshape(len(gaps), -1, length)
     data = np.pad(data, [(0, 0), *padding]).reshape(len(data), 1, *gaps.shape)
-    lengths, which = np.unique(gaps, return_inverse=True)
-    return _jumps(process, lengths), which + len(lengths) * np.arange(len(gaps))[:, None, None], data
+    lengths = np.union1d(gaps[gaps != 1], [1])
+    which = lengths.searchsorted(gaps) + len(lengths) * np.arange(len(gaps))[:, None, None]
+    return _jumps(process, lengths), which, data
 
 
 def _observe(step: np.ndarray, noise: np.ndarray, spread: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The variance of the next observation, the gain of its error, and the state's covariance after it."""
-    size, joint = len(spread), _dot(_dot(step, spread), _transposed(step)) + noise
+    size, joint = len(spread), _dot(_dot(step, spread), _transposed(step))
+    joint += noise
     variance = joint[size, size]
     gain = joint[:size, size, None] / variance
     return variance, gain, joint[:size, :size] - gain * joint[size, :size]
 
 
-def _filter(process: Process, gaps: np.ndarray, data: np.ndarray, length: int) -> _Stretch:
+def _courses(which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted stretches are on one course while their jumps agree. By time and stretch: does it lead one, and which."""
+    leads = np.ones(which.shape, dtype=bool)
+    leads[:, 1:] = np.logical_or.accumulate(which[:, 1:] != which[:, :-1])
+    return leads, leads.cumsum(axis=1) - 1
+
+
+def _pick(parts: Sequence[np.ndarray], places: np.ndarray) -> Sequence[np.ndarray]:
+    """Repeat each course for the rising ``places`` that name it. All are named, so as many places change nothing."""
+    return parts if len(places) == parts[0].shape[-2] else [part.take(places, axis=-2) for part in parts]
+
+
+def _filter(process: Process, gaps: np.ndarray, data: np.ndarray, length: int, with_ones: bool = False) -> _Stretch:
     """Cut the series into stretches of ``length`` observations and run the Kalman filter on all side by side."""
-    size, (jumps, which, data) = len(process.ar), _in_stretches(process, gaps, data, length)
-    move, spread, cost, log_det = _blank(process, size + len(data), which.shape[1])
+    jumps, which, data = _in_stretches(process, gaps, data, length)
+    which, data = which.reshape(-1, length).T, data.reshape(len(data), -1, length).transpose(2, 0, 1)
+    ones = np.pad(gaps > 0, [(0, 0), (0, -gaps.shape[1] % length)]).reshape(-1, length).T
+    order = np.lexsort(which[::-1])
+    jumps = [np.ascontiguousarray(part.swapaxes(-1, -2)) for part in jumps]
+    ones = ones[:, None, order, None][:, : int(with_ones)].astype(float)
+    with short_buffers():
+        filtered = _filter_sorted(jumps, which[:, order], data[..., order, None], ones)
+    by_series = np.argsort(order).reshape(len(gaps), -1)
+    return _Stretch(*(part.swapaxes(-1, -2).take(by_series, axis=-1) for part in filtered))
+
+
+def _filter_sorted(jumps: list[np.ndarray], which: np.ndarray, data: np.ndarray, ones: np.ndarray) -> _Stretch:
+    """Filter stretches that are sorted by their jumps. Here time is the first axis, and candidates are the last.
+
+    Most of the filter depends on the gaps alone, and markets close at the same hours week after week. So that part is
+    computed once for each of the ``_courses``, and only the ``data`` columns are followed through every stretch.
+    """
+    (_, size, _, n_candidates), (leads, courses) = jumps[0].shape, _courses(which)
+    n_own, n_shared = data.shape[1], size + ones.shape[1]
+
+    def zeros(count: int, *shapes: tuple[int, ...]) -> list[np.ndarray]:
+        return [np.zeros((*shape, count, n_candidates), jumps[0].dtype) for shape in shapes]
+
+    move, spread, cost, log_det = zeros(leads[0].sum(), (size, n_shared), (size, size), (n_shared, n_shared), ())
+    own_move, own_cost, above, below = zeros(
+        which.shape[1], (size, n_own), (n_own, n_own), (n_shared, n_own), (n_own, n_shared)
+    )
     move[range(size), range(size)] = 1
-    for time in range(length):
-        step, noise = (part.take(which[..., time], axis=-1) for part in jumps)
+    for time, course in enumerate(courses):
+        (leaders,) = leads[time].nonzero()
+        move, spread, cost, log_det = _pick([move, spread, cost, log_det], courses[max(time - 1, 0), leaders])
+        step, noise = (part.take(which[time, leaders], axis=-2) for part in jumps)
         mean, (variance, gain, spread) = _dot(step, move), _observe(step, noise, spread)
         error = -mean[size]
-        error[size:] += data[..., time]
-        move = mean[:size] + gain * error
-        cost += error[:, None] * (error / variance)
+        error[size:] += ones[time].take(leaders, axis=1)
+        move = gain * error
+        move += mean[:size]
+        weighted = error / variance
+        cost += error[:, None] * weighted
         log_det += np.log(variance)
-    return _Stretch(move, spread, cost, log_det)
 
+        step, gain, variance, error, weighted = _pick([step, gain, variance, error, weighted], course)
+        mean = _dot(step, own_move)
+        own_error = data[time].repeat(n_candidates, axis=-1) - mean[size]
+        own_move = gain * own_error
+        own_move += mean[:size]
+        own_weighted = own_error / variance
+        own_cost += own_error[:, None] * own_weighted
+        above += error[:, None] * own_weighted
+        below += own_error[:, None] * weighted
+
+    move, spread, cost, log_det = _pick([move, spread, cost, log_det], courses[-1])
+    columns = np.r_[:size, n_shared : n_shared + n_own, size:n_shared]
+    cost = np.vstack([np.hstack([cost, above]), np.hstack([below, own_cost])])
+    return _Stretch(np.hstack([move, own_move])[:, columns], spread, cost[np.ix_(columns, columns)], log_det)
 
-def squared_errors(process: Process, gaps: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The summed products of the standardised one-step errors of the ``data`` columns, and their log variances."""
+
+def squared_errors(
+    process: Process, gaps: np.ndarray, data: np.ndarray, with_ones: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
+    """The summed products of the standardised one-step errors of the ``data`` columns, and their log variances.
+
+    ``with_ones`` adds a last column that is 1 at every observation, which shows the effect of a mean.
+    """
     size = len(process.ar)
-    observed = _join_all(_filter(process, gaps, data, _STRETCH_LENGTH))
-    whole = _join(_stationary_start(process, size + len(data)), observed)
+    observed = _join_all(_filter(process, gaps, data, _STRETCH_LENGTH, with_ones))
+    whole = _join(_stationary_start(process, len(observed.cost)), observed)
     return whole.cost[size:, size:, ..., 0], whole.log_det[..., 0]
 
 
