@@ -32,8 +32,8 @@ from barloom.session import cut_lineage
 
 MIN_OBSERVATIONS = 30
 
-# Series are estimated together up to this many padded observations, which keeps the arrays in the CPU's cache.
-_CHUNK_OBSERVATIONS = 12_000
+# Series are estimated together up to this many padded observations, which bounds the arrays of the filter.
+_CHUNK_OBSERVATIONS = 48_000
 # A task of a rolling backtest gets windows of about this many hours in all, since they reach Python in one batch.
 _TASK_OBSERVATIONS = 200_000
 

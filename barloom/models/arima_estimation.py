@@ -8,6 +8,7 @@ from typing import NamedTuple
 import numpy as np
 
 from barloom.models import kalman
+from barloom.models.buffers import reuse_freed_memory
 
 # The search runs over unbounded values whose tanh are partial autocorrelations, so every point that it visits is
 # stationary and invertible (Jones, 1980). The limit keeps roots about 1e-5 away from the unit circle.
@@ -138,6 +139,7 @@ def estimate(samples: Sequence[Sample], order: Order) -> list[dict]:
 
     A sample without a likelihood, such as a constant one, gets zero coefficients and is not converged.
     """
+    reuse_freed_memory()
     centres = np.array([0.0 if order.d else sample.values.mean() for sample in samples])
     gaps, data = align(samples, order, centres)
     search = _Search(order, gaps, data)

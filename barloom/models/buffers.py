@@ -1,4 +1,4 @@
-"""How NumPy steps through the arrays of a model's inner loops."""
+"""How NumPy allocates and steps through the arrays of a model's inner loops."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -6,6 +6,8 @@ from contextlib import contextmanager
 import numpy as np
 
 _SHORT_BUFFER = 256
+# glibc adapts to freed blocks of up to 32 MB.
+_LARGE_BLOCK_BYTES = 30 << 20
 
 
 @contextmanager
@@ -16,3 +18,11 @@ def short_buffers() -> Iterator[None]:
         yield
     finally:
         np.setbufsize(usual)
+
+
+def reuse_freed_memory() -> None:
+    """Keep temporary arrays from being handed back to the system and faulted in again, page by page, at every step.
+
+    glibc keeps twice the largest block that was ever freed, so this frees a large one without touching it.
+    """
+    np.empty(_LARGE_BLOCK_BYTES, np.uint8)
