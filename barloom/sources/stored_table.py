@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barloom.columns import Names
@@ -76,10 +76,12 @@ class StoredTable:
         return self._scan(self._live_parts(lambda period: period >= first.isoformat()))
 
     def newest(self, versions: DataFrame) -> DataFrame:
-        """The newest of the given versions of each key."""
-        columns = [col for col in versions.columns if col != VERSION]
-        values = [F.expr(f"max_by(`{col}`, {VERSION}) AS `{col}`") for col in columns if col not in self.keys]
-        return versions.groupBy(*self.keys).agg(*values).select(*columns)
+        """The newest of the given versions of each key.
+
+        The few versions of a key lie in different files, so reducing them before the shuffle would only widen the rows.
+        """
+        successor = F.lead(VERSION).over(Window.partitionBy(*self.keys).orderBy(VERSION))
+        return versions.withColumn("_successor", successor).where("_successor IS NULL").drop("_successor", VERSION)
 
     def upsert(self, rows: DataFrame, label: str, rebalance: bool = True) -> None:
         """Store ``rows``, which are unique by key, in place of any earlier rows with their keys.

@@ -69,4 +69,5 @@ class EnrichedHistory(LiveTable):
         return dedupe_keep_first(rows, "bar_id", **totals).drop("stored_id")
 
     def read(self) -> DataFrame:
-        return drop_incomplete(self.bars.read()).drop("bar_id", STATE)
+        # An incomplete bar is stored without any price, so a reader that wants only the close need not move the others.
+        return drop_incomplete(self.bars.read(), ["close_price"]).drop("bar_id", STATE)

@@ -15,3 +15,12 @@ def test_bars_are_shuffled_twice_and_never_with_their_indicators(spark, awkward_
     shuffled = re.findall(r"\) Exchange\nInput (.*)", plans[0])
     assert len(shuffled) == 2
     assert not any("ema20" in columns for columns in shuffled)
+
+
+def test_reading_refreshed_bars_shuffles_only_the_wanted_columns(spark, awkward_dir, tmp_path):
+    downloads, history = read_table(spark, awkward_dir, "hourly_bars"), EnrichedHistory(spark, str(tmp_path))
+    history.apply(downloads.where("bar_id % 2 = 0"), "first")
+    history.apply(downloads.where("bar_id % 2 = 1"), "late")
+    plan = explained(history.read().select("series_id", "ts", "close_price", "ema20"))
+    (shuffled,) = re.findall(r"\) Exchange\nInput (.*)", plan)
+    assert re.findall(r"(\w+)#", shuffled) == ["series_id", "ts", "close_price", "ema20", "version"]
