@@ -67,9 +67,13 @@ def unescaped(text: Column) -> Column:
 
 def series_of_file() -> Column:
     """For files that hold one instrument each: the file's name without its extension and its percent escapes."""
+    name = F.col("_metadata.file_name")
+    reported = F.regexp_replace(name, r"\.[^.]*\z", "")
     # Spark reports the name with escapes of its own.
-    stem = unescaped(F.regexp_replace("_metadata.file_name", r"\.[^.]*\z", ""))
-    return F.when(stem == EMPTY_NAME, "").otherwise(unescaped(stem)).alias("series_id")
+    stem = unescaped(reported)
+    decoded = F.when(stem == EMPTY_NAME, "").otherwise(unescaped(stem))
+    # Decoding evaluates the pattern six times for every line, so plain names go around it.
+    return F.when(name.contains("%"), decoded).otherwise(reported).alias("series_id")
 
 
 def _prepared(spark: SparkSession, folder: str) -> str:
