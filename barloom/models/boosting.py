@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from barloom.models.buffers import short_buffers
+from barloom.models.buffers import aligned_rows, reuse_freed_memory, short_buffers
 from barloom.operators.lags import Examples, FeatureColumns
 
 TREES_SCHEMA = "n_trees int, base double, split_on array<int>, split_at array<double>, leaves array<double>"
@@ -24,10 +24,14 @@ _CACHED_VALUES = 65_536
 _BUNDLE = 8
 # The joint bins of this many pairs of features fit in the CPU's cache.
 _CACHED_PAIRS = 36
+# If the features use this share of their bins, all get the full number of splits.
+_NEARLY_FULL = 0.75
 # Lags share their runs if that takes a table of at most this many cells for each run that it saves.
 _CELLS_PER_RUN = 4
 # Trees split on the same few features again and again, so this many columns are kept once they are made.
 _KEPT_COLUMNS = 48
+# Up to this many trees are scored at once.
+_SCORED_TREES = 10
 # The folds of a series are fitted side by side up to this many examples in all.
 _SIDE_BY_SIDE_EXAMPLES = 131_072
 
@@ -63,12 +67,15 @@ class _Scorer:
         self.spans, self._owners = _spans(sizes), np.arange(len(parts)).repeat(sizes)
 
     def predict(self, split_on: np.ndarray, split_at: np.ndarray, leaves: np.ndarray) -> np.ndarray:
-        """The predictions of one tree per row and part, in the parts' ``spans``."""
-        goes_right = np.empty((split_on.shape[1], len(self._owners)), dtype=bool)
-        for part, span, places, thresholds in zip(self._parts, self.spans, split_on.tolist(), split_at.tolist()):
+        """From trees by round and part, a row of predictions for each round, in the parts' ``spans``."""
+        n_rounds, n_parts, n_splits = split_on.shape
+        goes_right = np.empty((n_splits * n_rounds, len(self._owners)), dtype=bool)
+        by_part = (nodes.transpose(1, 2, 0).reshape(n_parts, -1).tolist() for nodes in (split_on, split_at))
+        for part, span, places, thresholds in zip(self._parts, self.spans, *by_part):
             for sides, place, threshold in zip(goes_right[:, span], places, thresholds):
                 np.greater(self._column(place)[part], threshold, out=sides)
-        return leaves.take(self._owners * leaves.shape[1] + leaf_numbers(goes_right).astype(np.intp))
+        firsts = (n_splits + 1) * (n_parts * np.arange(n_rounds)[:, None] + self._owners)
+        return leaves.take(firsts + leaf_numbers(goes_right.reshape(n_splits, -1)).reshape(firsts.shape))
 
 
 @dataclass(frozen=True)
@@ -109,8 +116,9 @@ class Trees:
     def predict_by_column(self, columns: Sequence[np.ndarray]) -> np.ndarray:
         """``predict`` from the features' columns, reading only those that a tree splits on."""
         total, scorer = self.base, _Scorer(columns, [slice(None)])
-        for tree in zip(self.split_on[:, None], self.split_at[:, None], self.leaves[:, None]):
-            total = total + scorer.predict(*tree)
+        for first in range(0, self.n_trees, _SCORED_TREES):
+            some = (part[first : first + _SCORED_TREES, None] for part in (self.split_on, self.split_at, self.leaves))
+            total = sum(scorer.predict(*some), total)
         return total
 
     def to_row(self) -> dict:
@@ -234,17 +242,22 @@ class _Splits:
                 is_new[1:] = (quantiles[1:] != quantiles[:-1]) & ~np.isnan(quantiles[:-1])
                 own_edges.append(quantiles[is_new])
                 bins[span] = bin_numbers(values[:size], own_edges[-1][:-1])
-        n_edges = np.array([list(map(len, own)) for own in edges])
+        n_edges = n_used = np.array([list(map(len, own)) for own in edges])
+        self._triangle = None
+        if n_used.mean() >= _NEARLY_FULL * (n_bins + 1):
+            # With as many splits for every feature, one matrix product gives all their running sums.
+            edges = [[own.take(np.arange(n_bins + 1), mode="clip") for own in of_fit] for of_fit in edges]
+            n_edges, self._triangle = np.full_like(n_used, n_bins + 1), np.triu(np.ones((n_bins + 1, n_bins + 1)))
         self.per_fit = int(n_edges.sum(axis=1).max())
         places, firsts = np.arange(self.per_fit), n_edges.cumsum(axis=1) - n_edges
         features = [own.searchsorted(places, "right") - 1 for own in firsts]
         self.feature = np.concatenate(features)
         self.threshold = np.concatenate([np.concatenate(own).take(places, mode="clip") for own in edges])
         self._own_bins = np.concatenate([places - first[feature] for first, feature in zip(firsts, features)])
-        self._padding = np.flatnonzero(places >= n_edges.sum(axis=1, keepdims=True))
+        self._padding = np.flatnonzero(self._own_bins >= np.take_along_axis(n_used, np.array(features), 1).ravel())
         self._own_bins[self._padding] = n_bins
         self._first_bins = firsts + self.per_fit * np.arange(len(edges))[:, None]
-        return n_edges
+        return n_used
 
     def _numbered_bins(self, features: np.ndarray) -> np.ndarray:
         """The bins of some features, as places in the flat list."""
@@ -306,6 +319,10 @@ class _Splits:
         for split, span in zip(splits.tolist(), self.spans):
             np.greater(self._bins[self.feature.item(split), span], self._own_bins.item(split), out=goes_right[span])
 
+    def goes_right(self, split: int) -> np.ndarray:
+        """Whether each example of the only fit goes right at a split."""
+        return self._bins[self.feature.item(split)] > self._own_bins.item(split)
+
     def _sums_by_slot(self, members: np.ndarray, weights: np.ndarray) -> np.ndarray:
         if len(members) < self._paired_from:
             return _slot_sums(self._slots, members, weights, self._n_slots)
@@ -317,10 +334,18 @@ class _Splits:
         sums[: len(paired)] = paired
         return sums
 
+    def _running_sums(self, sums: np.ndarray) -> np.ndarray:
+        """Add to the sum in each bin those of its feature's earlier bins."""
+        if self._triangle is not None:
+            return sums.reshape(-1, len(self._triangle)).dot(self._triangle).ravel()
+        # Running sums of integers are several times faster than those of floats.
+        sums, firsts = sums.astype(np.int64), self._first_bins.ravel()
+        sums[firsts[1:]] -= np.add.reduceat(sums, firsts)[:-1]
+        return sums.cumsum().astype(float)
+
     def left_sums(self, members: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """For every split, the summed whole ``weights`` of those of the rising ``members`` that it sends left."""
-        # Running sums of integers are several times faster than those of floats.
-        sums, (bins, firsts, sources) = self._sums_by_slot(members, weights).astype(np.int64), self._shares
+        sums, (bins, firsts, sources) = self._sums_by_slot(members, weights), self._shares
         if len(bins):
             sums[bins] = np.add.reduceat(sums.take(sources), firsts)
         sums, (bins, firsts, starts, ends) = sums[: len(self.feature)], self._runs
@@ -329,9 +354,7 @@ class _Splits:
             running[1:][members] = weights
             running = running.cumsum()
             sums[bins] = np.add.reduceat(running.take(ends) - running.take(starts), firsts)
-        firsts = self._first_bins.ravel()
-        sums[firsts[1:]] -= np.add.reduceat(sums, firsts)[:-1]
-        left = sums.cumsum().astype(float)
+        left = self._running_sums(sums)
         if self._shared_runs:
             runs, splits, places = self._shared_runs
             left[splits] = runs.left_sums(members, weights).take(places)
@@ -401,7 +424,7 @@ class _Residuals:
                 continue
             in_smaller_leaf |= in_smaller
             for fit, (side, sizes, sums) in enumerate(zip(smaller, counts, _both_sides(node.sums, best))):
-                own = [round(rate * total / (n + penalty), 0) if n else 0.0 for n, total in zip(sizes, sums)]
+                own = _leaf_steps(sizes, sums, rate, penalty)
                 steps[fit, leaf], steps[fit, leaf + 1] = own
                 larger_steps[fit, 0], extra_steps[fit, leaf + side] = own[1 - side], own[side] - own[1 - side]
             shared_steps += larger_steps * node.counts
@@ -421,6 +444,70 @@ class _Residuals:
         return _Node(is_member, counts, sums)
 
 
+class _SingleResiduals(_Residuals):
+    """The same for one fit. Its choices are plain numbers, and each node has rows of its own that all trees reuse."""
+
+    _counts = _sums = ()
+
+    def subtract_trees(self, depth: int, rate: float, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+        if len(self._counts) != (n_inner := 2**depth - 1):
+            self._make_room(n_inner)
+        counts, sums, waiting = self._counts, self._sums, [(0, self._root.is_member)]
+        chosen, steps, extra_steps, larger_steps = [0] * n_inner, *np.zeros((3, n_inner + 1))
+        *turns, in_smaller_leaf = np.zeros((depth + 1, len(self._weights)), dtype=bool)
+        while waiting:
+            node, is_member = waiting.pop()
+            chosen[node] = best = self._best_split(counts[node], sums[node], penalty)
+            is_right = is_member & self._splits.goes_right(best)
+            turns[(node + 1).bit_length() - 1] |= is_right
+            sides, n_left, left = (is_member ^ is_right, is_right), counts[node].item(best), sums[node].item(best)
+            sizes, totals = (n_left, counts[node].item(-1) - n_left), (left, sums[node].item(-1) - left)
+            side = int(sizes[0] > sizes[1])
+            if (leaf := 2 * node + 1 - n_inner) < 0:
+                smaller, larger = 2 * node + 1 + side, 2 * node + 2 - side
+                self._sum_up(sides[side], counts[smaller], sums[smaller])
+                np.subtract(counts[node], counts[smaller], counts[larger])
+                np.subtract(sums[node], sums[smaller], sums[larger])
+                waiting += (larger, sides[1 - side]), (smaller, sides[side])
+                continue
+            in_smaller_leaf |= sides[side]
+            steps[leaf], steps[leaf + 1] = own = _leaf_steps(sizes, totals, rate, penalty)
+            larger_steps[leaf], extra_steps[leaf + side] = own[1 - side], own[side] - own[1 - side]
+        leaves, (members,) = turns[0].astype(np.min_scalar_type(n_inner)), in_smaller_leaf.nonzero()
+        for turn in turns[1:]:
+            leaves += leaves + turn.view(np.uint8)
+        self._weights -= steps.take(leaves)
+        sums[0] -= larger_steps[::2] @ self._last_counts
+        sums[0] -= self._splits.left_sums(members, extra_steps.take(leaves.take(members)))
+        return np.array([chosen]), steps * self._quanta
+
+    def _make_room(self, n_nodes: int) -> None:
+        counts, sums, spare = np.split(aligned_rows(2 * n_nodes + 3, self._splits.per_fit), [n_nodes, 2 * n_nodes])
+        counts[:1], sums[:1] = self._root.counts, self._root.sums
+        self._root, self._last_counts = _Node(self._root.is_member, counts[:1], sums[:1]), counts[n_nodes // 2 :]
+        self._counts, self._sums, self._spare = list(counts), list(sums), list(spare)
+
+    def _best_split(self, counts: np.ndarray, sums: np.ndarray, penalty: float) -> int:
+        gains, right, sizes = self._spare
+        np.square(sums, gains)
+        gains /= np.add(counts, penalty, sizes)
+        np.square(np.subtract(sums.item(-1), sums, right), right)
+        right /= np.subtract(sizes.item(-1), counts, sizes)
+        gains += right
+        return int(gains.argmax())
+
+    def _sum_up(self, is_member: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> None:
+        (members,), unit = is_member.nonzero(), self._units.item()
+        weights = self._splits.left_sums(members, self._weights.take(members))
+        np.rint(np.multiply(weights, 1 / unit, counts), counts)
+        np.subtract(weights, np.multiply(counts, unit, sums), sums)
+
+
+def _leaf_steps(sizes: Sequence[float], sums: Sequence[float], rate: float, penalty: float) -> list[float]:
+    """What leaves of some ``sizes`` and residual ``sums`` predict, as whole numbers."""
+    return [round(rate * total / (n + penalty), 0) if n else 0.0 for n, total in zip(sizes, sums)]
+
+
 def _both_sides(totals: np.ndarray, splits: np.ndarray) -> list[tuple[float, float]]:
     """For each fit, what a node's counts or sums come to left and right of its split."""
     lefts = [totals.item(place) for place in enumerate(splits.tolist())]
@@ -471,23 +558,33 @@ class Boosting:
         return (next(grown) if is_grown else failed for is_grown in is_sound)
 
     def _grow(self, train: Sample, valid: Sample, sizes: Sequence[int], parts: Sequence[slice]) -> list[Trees]:
+        reuse_freed_memory()
         (columns, labels), (valid_columns, valid_labels) = train, valid
         bases = [float(labels[:size].mean() if np.ptp(labels[:size]) else labels[0]) for size in sizes]
         with short_buffers():
             splits, scorer = _Splits(columns, self.n_bins, sizes), _Scorer(valid_columns, parts)
-        residuals = _Residuals(splits, [labels[:size] - base for size, base in zip(sizes, bases)])
+        kind = _SingleResiduals if len(sizes) == 1 else _Residuals
+        residuals = kind(splits, [labels[:size] - base for size, base in zip(sizes, bases)])
         valid_residuals = np.concatenate([valid_labels[part] - base for part, base in zip(parts, bases)])
         rounds, growing, lowest, n_trees = [], list(range(len(sizes))), {}, {}
+        settings = self.max_depth, self.learning_rate, self.leaf_penalty
         while growing:
+            # No fit can stop before its patience has run out, so the trees until then are scored together.
+            first_stop = min(self.max_trees, min(n_trees.get(fit, 1) for fit in growing) + self.patience)
+            n_due = min(max(first_stop - len(rounds), 1), _SCORED_TREES)
             with short_buffers():
-                chosen, leaves = residuals.subtract_trees(self.max_depth, self.learning_rate, self.leaf_penalty)
-                rounds.append((splits.feature[chosen], splits.threshold[chosen], leaves))
-                valid_residuals -= scorer.predict(*rounds[-1])
-            squares = np.square(valid_residuals)
+                chosen, leaves = map(np.array, zip(*(residuals.subtract_trees(*settings) for _ in range(n_due))))
+                grown = splits.feature[chosen], splits.threshold[chosen], leaves
+                predictions = scorer.predict(*grown)
+            for trees, predicted in zip(zip(*grown), predictions):
+                rounds.append(trees)
+                valid_residuals -= predicted
+                squares = np.square(valid_residuals)
+                for fit in growing:
+                    error = squares[scorer.spans[fit]].sum()
+                    if fit not in lowest or error < lowest[fit]:
+                        lowest[fit], n_trees[fit] = error, len(rounds)
             for fit in growing.copy():
-                error = squares[scorer.spans[fit]].sum()
-                if fit not in lowest or error < lowest[fit]:
-                    lowest[fit], n_trees[fit] = error, len(rounds)
                 if len(rounds) >= min(self.max_trees, n_trees[fit] + self.patience):
                     growing.remove(fit)
                     residuals.finish(fit)
