@@ -115,7 +115,7 @@ class CloseForecaster(TableForecaster):
     def predict(self, model: DataFrame, bars: DataFrame, horizon: DataFrame) -> DataFrame:
         """The close ``forecast`` with its ``close_change``, the ``last_close`` and the other forecasts of its bar.
 
-        A series needs ``lags`` usable bars. The bars are read twice, for the range and for everything else.
+        A series needs ``lags`` usable bars. The bars are read three times: for the range, the calendar and the rest.
         """
         horizon = cut_lineage(horizon)
         # The range models keep the grid that they were fitted on, and follow every bar on it, with a volume or not.
@@ -128,16 +128,16 @@ class CloseForecaster(TableForecaster):
     def _latest_and_future(self, bars: DataFrame, future: DataFrame) -> DataFrame:
         """The last ``lags`` usable bars and the future rows, with both designs' columns and the indicators' state.
 
-        All of it comes from windows over one partitioning, so only these few rows reach Python.
+        Every window copies whole rows, so the wide columns come last, and the calendar only for the few rows that stay.
         """
         is_past = F.isnull("step_no")
-        rows = with_final_state(bars.unionByName(future, allowMissingColumns=True))
-        rows = repair_outliers(difference(rows, {"close_change": "close_price"}), "volume", backfill=True)
+        rows = difference(bars.unionByName(future, allowMissingColumns=True), {"close_change": "close_price"})
         n_usable = F.count_if(is_usable())
         rows = rows.withColumn("_n_later", n_usable.over(whole_series()) - n_usable.over(so_far()))
-        wanted = scaled_calendar(rows, learn_on=is_past).where(~is_past | is_usable() & (F.col("_n_later") < self.lags))
+        rows = with_final_state(repair_outliers(rows, "volume", backfill=True))
+        wanted = rows.where(~is_past | is_usable() & (F.col("_n_later") < self.lags))
         inputs = [col for design in self.designs.values() for col in design.columns]
-        return wanted.select(*BAR_KEYS, "step_no", STATE, *inputs)
+        return scaled_calendar(wanted, history=bars).select(*BAR_KEYS, "step_no", STATE, *inputs)
 
     def _roll_out(self, rows: DataFrame, models: DataFrame) -> DataFrame:
         """Complete the future rows of each series one after the other, each from those before it."""
