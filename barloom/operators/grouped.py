@@ -71,7 +71,7 @@ def apply_with_settings(
     def run(key, rows, own_settings):
         if not rows.num_rows or not own_settings.num_rows:
             return arrow_schema.empty_table()
-        results = task(_to_series(rows, keys, ts), own_settings.to_pylist())
+        results = task(_to_series(rows, keys, ts), _to_rows(own_settings))
         return _to_table(dict(zip(keys, key)), results, arrow_schema)
 
     tasks = task_count(df)
@@ -98,6 +98,18 @@ def _to_series(rows: pa.Table, keys: Names, ts: str) -> Series:
     return {name: rows[name].to_numpy() for name in rows.column_names}
 
 
+def _to_rows(table: pa.Table) -> list[dict]:
+    """``table.to_pylist()``, without the Arrow object that it makes for each of the thousands of numbers in a model."""
+    return [dict(zip(table.column_names, map(_to_value, cells))) for cells in zip(*table.columns)]
+
+
+def _to_value(cell: pa.Scalar) -> object:
+    if pa.types.is_list(cell.type) and cell.is_valid and not (values := cell.values).null_count:
+        if pa.types.is_integer(values.type) or pa.types.is_floating(values.type):
+            return values.to_numpy().tolist()
+    return cell.as_py()
+
+
 def _to_table(key: dict[str, pa.Scalar], results: Results, schema: pa.Schema) -> pa.Table:
     batches = []
     for result in results:
