@@ -24,7 +24,7 @@ _CACHED_VALUES = 65_536
 _BUNDLE = 8
 # The joint bins of this many pairs of features fit in the CPU's cache.
 _CACHED_PAIRS = 36
-# If the features use this share of their bins, all get the full number of splits.
+# If the features use this share of their bins, each is padded to the full number of splits.
 _NEARLY_FULL = 0.75
 # Lags share their runs if that takes a table of at most this many cells for each run that it saves.
 _CELLS_PER_RUN = 4
@@ -159,9 +159,9 @@ class _Pairs:
         width = math.ceil(len(features) / (2 * n_blocks))
         self._ones, self._n_joint = np.ones(size), size * width * size
         self._joint = np.empty((n_blocks, bins.shape[1], width), np.min_scalar_type(self._n_joint))
-        # Where each bin of each feature lies in a row of ``sums``.
-        self.places, self.n_places = np.zeros((len(bins), size), np.intp), n_blocks * 2 * width * size
-        places, kind = np.arange(self.n_places).reshape(n_blocks, 2, -1), self._joint.dtype
+        # Where each bin of each feature lies in a row of ``sums``. Other features get its last place, which stays 0.
+        places, kind = np.arange(n_blocks * 2 * width * size).reshape(n_blocks, 2, -1), self._joint.dtype
+        self.places, self.n_places = np.full((len(bins), size), places.size), places.size + 1
         offsets = np.arange(0, width * size, size, dtype=kind)[:, None]
         for block, (first, second) in enumerate(np.resize(features, (n_blocks, 2, width))):
             self._joint[block] = (bins[first].astype(kind) * (width * size) + offsets + bins[second]).T
@@ -171,7 +171,8 @@ class _Pairs:
     def sums(self, members: np.ndarray, weights: np.ndarray, bounds: list[int]) -> np.ndarray:
         """For the ``members`` between each two ``bounds``, their summed ``weights`` in every bin of every feature."""
         (n_blocks, _, width), size = self._joint.shape, len(self._ones)
-        sums = np.zeros((len(bounds) - 1, n_blocks, 2, width * size))
+        rows = np.zeros((len(bounds) - 1, self.n_places))
+        sums = rows[:, :-1].reshape(len(rows), n_blocks, 2, width * size)
         for row, (start, stop) in enumerate(pairwise(bounds)):
             if start == stop:
                 continue
@@ -180,7 +181,7 @@ class _Pairs:
                 joint = np.bincount(self._joint[block].take(own, axis=0).ravel(), repeated, self._n_joint)
                 joint.reshape(-1, size).dot(self._ones, out=sums[row, block, 0])
                 self._ones.dot(joint.reshape(size, -1), out=sums[row, block, 1])
-        return sums.reshape(len(sums), self.n_places)
+        return rows
 
 
 class _SharedRuns:
@@ -215,15 +216,17 @@ class _Splits:
         self.sizes = list(sizes) or [len(columns[0])]
         self.spans, n_examples = _spans(self.sizes), sum(self.sizes)
         self._bounds = np.cumsum([0, *self.sizes])
-        n_edges = self._bin(columns, n_bins)
+        n_edges, size = self._bin(columns, n_bins), n_bins + 1
         n_changes = np.array([np.count_nonzero(bins[1:] != bins[:-1]) for bins in self._bins])
         is_steady, self._shared_runs = n_changes < n_examples / 8, None
+        is_shared, shared_places = np.zeros_like(is_steady), 0
+        if isinstance(columns, FeatureColumns) and len(self.sizes) == 1:
+            is_shared, shared_places = self._share_runs(columns, is_steady, n_changes + 1)
+        self._lay_out(is_shared, shared_places, size)
         # The bins of several fits do not have room in a bundle.
         has_few_values = (n_edges[0] <= min(n_bins, 256)) & (len(self.sizes) == 1)
-        self._pair(self._bundle(np.flatnonzero(~is_steady), has_few_values), n_bins + 1)
-        if isinstance(columns, FeatureColumns) and len(self.sizes) == 1:
-            is_steady &= ~self._share_runs(columns, is_steady, n_changes + 1)
-        steady = self._numbered_bins(is_steady).ravel()
+        self._pair(self._bundle(np.flatnonzero(~is_steady), has_few_values), ~is_shared, size)
+        steady = self._numbered_bins(is_steady & ~is_shared).ravel()
         starts = np.flatnonzero(np.append(steady[:1] >= 0, steady[1:] != steady[:-1]))
         lengths, run_bins = np.diff(starts, append=len(steady)), steady[starts]
         order = np.argsort(run_bins, kind="stable")
@@ -232,36 +235,44 @@ class _Splits:
 
     def _bin(self, columns: Sequence[np.ndarray], n_bins: int) -> np.ndarray:
         """Note the splits and every value's bin within its feature. Returns the count of bins by fit and feature."""
-        ranks = [np.linspace(0, size - 1, n_bins + 1).astype(int) for size in self.sizes]
         self._bins = np.empty((len(columns), sum(self.sizes)), np.min_scalar_type(n_bins))
-        edges, is_new = [[] for _ in self.sizes], np.ones(n_bins + 1, dtype=bool)
-        for place, bins in enumerate(self._bins):
-            values = columns[place]
-            for size, span, own_ranks, own_edges in zip(self.sizes, self.spans, ranks, edges):
-                quantiles = np.sort(values[:size]).take(own_ranks)
-                is_new[1:] = (quantiles[1:] != quantiles[:-1]) & ~np.isnan(quantiles[:-1])
-                own_edges.append(quantiles[is_new])
-                bins[span] = bin_numbers(values[:size], own_edges[-1][:-1])
-        n_edges = n_used = np.array([list(map(len, own)) for own in edges])
-        self._triangle = None
-        if n_used.mean() >= _NEARLY_FULL * (n_bins + 1):
-            # With as many splits for every feature, one matrix product gives all their running sums.
-            edges = [[own.take(np.arange(n_bins + 1), mode="clip") for own in of_fit] for of_fit in edges]
-            n_edges, self._triangle = np.full_like(n_used, n_bins + 1), np.triu(np.ones((n_bins + 1, n_bins + 1)))
-        self.per_fit = int(n_edges.sum(axis=1).max())
-        places, firsts = np.arange(self.per_fit), n_edges.cumsum(axis=1) - n_edges
-        features = [own.searchsorted(places, "right") - 1 for own in firsts]
-        self.feature = np.concatenate(features)
-        self.threshold = np.concatenate([np.concatenate(own).take(places, mode="clip") for own in edges])
-        self._own_bins = np.concatenate([places - first[feature] for first, feature in zip(firsts, features)])
-        self._padding = np.flatnonzero(self._own_bins >= np.take_along_axis(n_used, np.array(features), 1).ravel())
-        self._own_bins[self._padding] = n_bins
-        self._first_bins = firsts + self.per_fit * np.arange(len(edges))[:, None]
-        return n_used
+        quantiles = np.empty((len(self.sizes), len(columns), n_bins + 1))
+        is_new, together = np.ones(quantiles.shape, dtype=bool), 1 + _CACHED_VALUES // max(self.sizes)
+        ranks = [np.linspace(0, size - 1, n_bins + 1).astype(int) for size in self.sizes]
+        for first in range(0, len(columns), together):
+            some = slice(first, first + together)
+            block = np.array([columns[place] for place in range(len(columns))[some]])
+            for fit, (size, span) in enumerate(zip(self.sizes, self.spans)):
+                quantiles[fit, some] = own = np.sort(block[:, :size]).take(ranks[fit], axis=1)
+                is_new[fit, some, 1:] = (own[:, 1:] != own[:, :-1]) & ~np.isnan(own[:, :-1])
+                for bins, values, edges, wanted in zip(self._bins[some, span], block[:, :size], own, is_new[fit, some]):
+                    bins[:] = bin_numbers(values, edges[wanted][:-1])
+        self._list_splits(quantiles, is_new)
+        return is_new.sum(axis=2)
+
+    def _list_splits(self, quantiles: np.ndarray, is_new: np.ndarray) -> None:
+        """Make a split of each of the ``quantiles`` by fit and feature that ``is_new``."""
+        (n_fits, _, size), n_edges = is_new.shape, is_new.sum(axis=2, keepdims=True)
+        # Where few bins are unused, trying them too is cheaper than picking out the others.
+        tried = [np.flatnonzero(own) for own in (np.arange(size) < n_edges) | (is_new.mean() >= _NEARLY_FULL)]
+        self.per_fit = max(map(len, tried))
+        places = np.concatenate([own.take(np.arange(self.per_fit), mode="clip") for own in tried])
+        self.feature, self._own_bins = np.divmod(places, size)
+        edges = np.sort(np.where(is_new, quantiles, quantiles[..., -1:]), kind="stable")
+        self.threshold = edges[np.arange(n_fits).repeat(self.per_fit), self.feature, self._own_bins]
+
+    def _lay_out(self, is_shared: np.ndarray, shared_places: np.ndarray | int, size: int) -> None:
+        """Give each fit's features a row of ``size`` bins in a grid, whose running sums are then one matrix product."""
+        n_fits, rows = len(self.sizes), np.cumsum(~is_shared) - 1
+        self._first_bins = size * (rows + (rows[-1] + 1) * np.arange(n_fits)[:, None])
+        self._n_cells, self._triangle = int(n_fits * (rows[-1] + 1) * size), np.triu(np.ones((size, size)))
+        places = self._first_bins[np.arange(n_fits).repeat(self.per_fit), self.feature] + self._own_bins
+        places[is_shared[self.feature]] = self._n_cells + shared_places
+        self._places = None if np.array_equal(places, np.arange(self._n_cells)) else places
 
     def _numbered_bins(self, features: np.ndarray) -> np.ndarray:
-        """The bins of some features, as places in the flat list."""
-        bins = self._bins[features].astype(np.min_scalar_type(len(self.feature)))
+        """The bins of some features, as cells of the grid."""
+        bins = self._bins[features].astype(np.min_scalar_type(self._n_cells))
         for span, firsts in zip(self.spans, self._first_bins):
             bins[:, span] += firsts[features, None].astype(bins.dtype)
         return bins
@@ -272,7 +283,7 @@ class _Splits:
         Returns the features that stay single, whose slots come first.
         """
         single, tried = features[~has_few_values[features]], features[has_few_values[features]]
-        self._n_slots, shares, slots = len(self.feature), [np.zeros((2, 0), np.intp)], []
+        self._n_slots, shares, slots = self._n_cells, [np.zeros((2, 0), np.intp)], []
         for first in range(0, len(tried), _BUNDLE):
             bins = self._numbered_bins(tried[first : first + _BUNDLE])
             packed = np.zeros((bins.shape[1], _BUNDLE), np.uint8)
@@ -290,16 +301,18 @@ class _Splits:
         self._shares = *np.unique(bins[order], return_index=True), sources[order]
         return single
 
-    def _pair(self, single: np.ndarray, size: int) -> None:
+    def _pair(self, single: np.ndarray, in_grid: np.ndarray, size: int) -> None:
         """Prepare to sum the ``single`` features in pairs, if there are enough examples to fill their joint bins."""
         self._paired_from = len(self.sizes) * size * size // 4 if len(single) > 1 else math.inf
         if len(self._slots) >= self._paired_from:
             self._pairs, self._combinations = _Pairs(self._bins, single, size), self._slots[:, len(single) :].copy()
-            fits = np.arange(len(self.feature)) // self.per_fit
-            self._pair_places = fits * self._pairs.n_places + self._pairs.places[self.feature, self._own_bins]
+            firsts = self._pairs.n_places * np.arange(len(self.sizes))[:, None]
+            self._pair_places = (firsts + self._pairs.places[in_grid].ravel()).ravel()
 
-    def _share_runs(self, columns: FeatureColumns, is_steady: np.ndarray, n_runs: np.ndarray) -> np.ndarray:
-        """Prepare to sum the steady features that are plain lags together, if that pays; return which are."""
+    def _share_runs(
+        self, columns: FeatureColumns, is_steady: np.ndarray, n_runs: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray | int]:
+        """Sum steady features that are plain lags together, if that pays. Returns which, and where their sums lie."""
         (rows, sources), matrix, lags = columns.design.origins(), columns.matrix, columns.design.lags
         is_shared = is_steady & (sources >= 0)
         (splits,) = is_shared[self.feature].nonzero()
@@ -309,10 +322,12 @@ class _Splits:
         values = matrix[:, np.unique(sources[is_shared])]
         bounds = np.flatnonzero(np.r_[True, (values[1:] != values[:-1]).any(axis=1), True])
         if not 0 < len(numbers) * len(bounds) <= _CELLS_PER_RUN * n_runs[is_shared].sum():
-            return np.zeros_like(is_shared)
+            return np.zeros_like(is_shared), 0
         goes_left = np.array([(matrix[bounds[:-1], source] <= at) | math.isnan(at) for source, at in numbers])
-        self._shared_runs = _SharedRuns(bounds, goes_left, lags), splits, condition * (lags + 1) + lags - rows[features]
-        return is_shared
+        whole_rows = goes_left.view(f"V{len(bounds) - 1}")[:, 0]
+        _, distinct, alike = np.unique(whole_rows, return_index=True, return_inverse=True)
+        self._shared_runs = _SharedRuns(bounds, goes_left[distinct], lags)
+        return is_shared, alike[condition] * (lags + 1) + lags - rows[features]
 
     def send_right(self, splits: np.ndarray, goes_right: np.ndarray) -> None:
         """Fill in whether each example goes right at the split of its fit."""
@@ -327,38 +342,27 @@ class _Splits:
         if len(members) < self._paired_from:
             return _slot_sums(self._slots, members, weights, self._n_slots)
         paired = self._pairs.sums(members, weights, members.searchsorted(self._bounds).tolist()).take(self._pair_places)
-        paired[self._padding] = 0
         if len(paired) == self._n_slots:
             return paired
         sums = _slot_sums(self._combinations, members, weights, self._n_slots)
         sums[: len(paired)] = paired
         return sums
 
-    def _running_sums(self, sums: np.ndarray) -> np.ndarray:
-        """Add to the sum in each bin those of its feature's earlier bins."""
-        if self._triangle is not None:
-            return sums.reshape(-1, len(self._triangle)).dot(self._triangle).ravel()
-        # Running sums of integers are several times faster than those of floats.
-        sums, firsts = sums.astype(np.int64), self._first_bins.ravel()
-        sums[firsts[1:]] -= np.add.reduceat(sums, firsts)[:-1]
-        return sums.cumsum().astype(float)
-
     def left_sums(self, members: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """For every split, the summed whole ``weights`` of those of the rising ``members`` that it sends left."""
         sums, (bins, firsts, sources) = self._sums_by_slot(members, weights), self._shares
         if len(bins):
             sums[bins] = np.add.reduceat(sums.take(sources), firsts)
-        sums, (bins, firsts, starts, ends) = sums[: len(self.feature)], self._runs
+        sums, (bins, firsts, starts, ends) = sums[: self._n_cells], self._runs
         if len(bins):
             running = np.zeros(len(self._slots) + 1, np.int64)
             running[1:][members] = weights
             running = running.cumsum()
             sums[bins] = np.add.reduceat(running.take(ends) - running.take(starts), firsts)
-        left = self._running_sums(sums)
+        left = sums.reshape(-1, len(self._triangle)).dot(self._triangle).ravel()
         if self._shared_runs:
-            runs, splits, places = self._shared_runs
-            left[splits] = runs.left_sums(members, weights).take(places)
-        return left
+            left = np.concatenate([left, self._shared_runs.left_sums(members, weights).ravel()])
+        return left if self._places is None else left.take(self._places)
 
 
 class _Node(NamedTuple):
